@@ -6,9 +6,11 @@ into one participant. Each operator here therefore has a second plan with the sa
 spreads a group over many tasks. ``needs_splitting`` measures which one a table calls for.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gazeframe.functions.quoting import identifiers
@@ -16,7 +18,8 @@ from gazeframe.operators.tables import derive, join_null_safe, over, summarize
 from gazeframe.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.gazeframe.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 500_000
+MAX_BROADCAST_ROWS_SETTING = "spark.gazeframe.maxBroadcastRows"
+_DEFAULT_MAX_ROWS = "500000"
 
 # A salted key has at most this many slots, each taking this many neighbouring values in turn.
 _SLOTS = 4096
@@ -25,15 +28,52 @@ _SLOT_WIDTH = 256
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task is given."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, _DEFAULT_MAX_ROWS))
 
 
-def needs_splitting(df: DataFrame, keys: Sequence[str], size: str = "count(*)") -> bool:
+def needs_splitting(df: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group is too large for one task. This runs a job, so ``df`` should be stored."""
-    largest = summarize(df, keys, size=size).selectExpr("max(size)").first()[0]
+    largest = summarize(df, keys, size="count(*)").selectExpr("max(size)").first()[0]
     return (largest or 0) > max_group_rows(df.sparkSession)
 
 
+@dataclass(frozen=True)
+class Measured:
+    """A stored table with its number of rows, so that plans can be chosen by its real size."""
+
+    df: DataFrame
+    n_rows: int
+    facts: Mapping[str, Any]
+
+    def needs_splitting(self, keys: Sequence[str]) -> bool:
+        """Whether some group is too large for one task; a small table is not even read."""
+        return self.n_rows > max_group_rows(self.df.sparkSession) and needs_splitting(self.df, keys)
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the table is small enough to broadcast, and the session allows broadcasts."""
+        conf = self.df.sparkSession.conf
+        allowed = not conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        return allowed and self.n_rows <= int(conf.get(MAX_BROADCAST_ROWS_SETTING, _DEFAULT_MAX_ROWS))
+
+    def as_lookup(self) -> DataFrame:
+        """The table as the small side of a join: broadcast if it fits, else hashed per partition.
+
+        Left to itself, Spark would go by file sizes, and might broadcast the other side: raw gaze
+        data is a hundred times larger in memory than on disk.
+        """
+        return self.df.hint("broadcast" if self.fits_broadcast else "shuffle_hash")
+
+
+def measure(df: DataFrame, /, **facts: str) -> Measured:
+    """Materialize ``df``, taking its row count and the SQL aggregates ``facts`` on the way."""
+    observation = Observation()
+    named = (F.expr(f"{sql} AS {name}") for name, sql in {"n_rows": "count(*)", **facts}.items())
+    stored = materialize(df.observe(observation, *named))
+    found = observation.get
+    return Measured(stored, found.pop("n_rows"), found)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from gazeframe.design import MIXED, SINGLE
 from gazeframe.functions.quoting import identifiers, literal, literals
 from gazeframe.functions.text import name_field, recode
-from gazeframe.operators.groups import lookup_join
+from gazeframe.operators.groups import Measured, lookup_join
 from gazeframe.operators.tables import derive, over, summarize
 from gazeframe.sources.raw import frame_times
 
@@ -131,7 +131,7 @@ def _codes(frames: Iterable[str]) -> str:
 
 
 def unpivot_frames(
-    lines: DataFrame, span: tuple[int, int] | None = None, trials: DataFrame | None = None
+    lines: DataFrame, span: tuple[int, int] | None = None, trials: Measured | None = None
 ) -> DataFrame:
     """One row per line and frame, with the frame's ``time_from_noun`` and ``code``.
 
@@ -142,7 +142,10 @@ def unpivot_frames(
     others = f"* EXCEPT ({identifiers(frame_times(lines.columns))})"
     packed = lines.selectExpr(others, f"{_codes(times)} AS codes")
     if trials is not None:
-        packed = packed.select("line_no", "codes").join(trials, "line_no")
+        packed = packed.select("line_no", "codes").join(trials.as_lookup(), "line_no")
+        if trials.fits_broadcast:
+            # So few lines are read by a task or two, but they unfold into work for all cores.
+            packed = packed.repartition(lines.sparkSession.sparkContext.defaultParallelism, "line_no")
     frames = packed.selectExpr("* EXCEPT (codes)", "posexplode(codes) AS (frame, code)")
     clock = f"CAST(array({literals(times.values())}) AS array<bigint>)"
     return derive(frames, time_from_noun=f"{clock}[frame]").drop("frame")

@@ -53,19 +53,16 @@ def _both_eyes(cols: PupilColumns) -> str:
 
 def align_to_onset(
     samples: DataFrame,
-    onsets: DataFrame,
-    keys: Sequence[str],
     onset: str,
     cols: PupilColumns = PUPIL,
     before: int = BASELINE_MS,
     until: int = LAST_TRIAL_MS,
 ) -> DataFrame:
-    """Start a second clock at each stimulus's own onset; a stimulus without one is dropped.
+    """Start a second clock at the time in the ``onset`` column, which differs between stimuli.
 
     Keeps the samples from ``before`` ms ahead of the onset to ``until`` ms into the trial.
     """
-    timed = samples.join(onsets.select(*keys, onset), list(keys))
-    timed = derive(timed, **{cols.event_time: f"{cols.time} - {onset}"})
+    timed = derive(samples, **{cols.event_time: f"{cols.time} - {onset}"})
     return timed.where(f"{cols.event_time} >= {-before} AND {cols.time} <= {until}")
 
 

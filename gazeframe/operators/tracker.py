@@ -1,15 +1,17 @@
 """From an eye tracker's log to numbered trials and classified gaze samples.
 
 A trial is a run of log rows that show one video, so finding trials looks like sorting every
-participant's rows. Instead, the log is read twice and never sorted:
+participant's rows. Instead, the log is only ever scanned:
 
-1. ``index_trials`` condenses neighbouring rows map-side and cuts the condensed log into *pieces*:
-   the part of a trial that lies in one chunk of 1024 log positions. Numbering, name repairs and
-   lookups all happen on pieces, of which there are a few hundred times fewer than rows.
-2. ``trial_samples`` joins the rows to their pieces. The chunk is part of the join key, so no key
+1. ``index_trials`` condenses it map-side into *pieces*: the part of a trial that lies in one chunk
+   of 512 log positions, with a bitmap of its samples. Name repairs, numbering and lookups all
+   happen on pieces, of which there are a few hundred times fewer than rows.
+2. ``trial_samples`` joins the rows to their pieces by chunk. That reads no text column, and no key
    is hot, whichever participant or video dominates the log.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from gazeframe.design import TRIAL_TYPES
@@ -17,10 +19,9 @@ from gazeframe.functions.numbers import finite
 from gazeframe.functions.quoting import literals
 from gazeframe.functions.text import name_field, strip_patterns
 from gazeframe.operators.aoi import aoi_hits
-from gazeframe.operators.copies import POSITION, WORD, count_once
-from gazeframe.operators.groups import attach_group_stats, lookup_join, max_group_rows, run_id
-from gazeframe.operators.tables import derive, over, summarize
-from gazeframe.sources.scratch import materialize
+from gazeframe.operators.copies import BIT, POSITION, WORD
+from gazeframe.operators.groups import Measured, attach_group_stats, lookup_join, measure, run_id
+from gazeframe.operators.tables import append, derive, over, summarize
 
 # The log's other rows are event markers, which carry no measurements.
 IS_SAMPLE = "studio_event IS NULL"
@@ -32,8 +33,9 @@ MAX_VALIDITY = 1
 _VIDEO_EXTENSION = r"\.wmv\z"
 _LANGUAGE_TAGS = ("Fr", "Eng")
 
-_CHUNK_BITS = 10
-_CHUNK = f"shiftright({POSITION}, {_CHUNK_BITS})"
+_WORDS_PER_CHUNK = 8
+_CHUNK = f"shiftright({WORD}, 3)"
+_WORD_IN_CHUNK = f"int({WORD} & {_WORDS_PER_CHUNK - 1})"
 _SHOWING = ("recording_name", "media_name")
 
 TRIAL_COLUMNS = (
@@ -77,14 +79,8 @@ def parse_recording(df: DataFrame) -> DataFrame:
 
 
 def experimental_videos(df: DataFrame, media_fixes: DataFrame) -> DataFrame:
-    """Correct and parse ``media_name``, and drop fillers, attention getters and blank screens.
-
-    The name as it stands in the log is kept as ``logged_name``.
-    """
-    named = derive(
-        parse_recording(df).withColumnRenamed("media_name", "logged_name"),
-        media_name=strip_patterns("logged_name", [_VIDEO_EXTENSION]),
-    )
+    """Correct and parse ``media_name``, and drop fillers, attention getters and blank screens."""
+    named = derive(parse_recording(df), media_name=strip_patterns("media_name", [_VIDEO_EXTENSION]))
     return (
         named.join(media_fixes, ["media_name", "study_order"], "left")
         .transform(derive, media_name="coalesce(fixed_name, media_name)")
@@ -100,55 +96,45 @@ def experimental_videos(df: DataFrame, media_fixes: DataFrame) -> DataFrame:
     )
 
 
-def _cut_pieces(log: DataFrame, media_fixes: DataFrame, grain: str) -> DataFrame:
-    """Cut each participant's chunks into runs, taking equally named rows of a ``grain`` together.
-
-    That is right unless another video falls between such rows. Then their ranges of positions
-    overlap, and the piece is marked ``tangled``.
-    """
-    stretches = summarize(
-        derive(log.where("media_name IS NOT NULL"), grain=grain),
-        ["grain", *_SHOWING],
+def _condense(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One piece per chunk and ``keys``."""
+    words = (
+        f"bit_or(IF({IS_SAMPLE} AND {_WORD_IN_CHUNK} = {word}, {BIT}, 0L))"
+        for word in range(_WORDS_PER_CHUNK)
+    )
+    pieces = summarize(
+        rows,
+        ["chunk", *keys],
         first_seq=f"min({POSITION})",
         last_seq=f"max({POSITION})",
         first_ms=f"min(IF({IS_SAMPLE}, recording_timestamp, NULL))",
         last_ms=f"max(IF({IS_SAMPLE}, recording_timestamp, NULL))",
-        n_samples=count_once(IS_SAMPLE),
+        sample_bits=f"array({', '.join(words)})",
         n_delivered=f"count_if({IS_SAMPLE})",
     )
+    counts = (f"bit_count(sample_bits[{word}])" for word in range(_WORDS_PER_CHUNK))
+    return derive(pieces, n_samples=" + ".join(counts))
+
+
+def _cut_pieces(log: DataFrame, media_fixes: DataFrame) -> Measured:
+    """Cut every participant's part of every chunk into runs.
+
+    Nearly always, equally named rows of a chunk form one run. The exception is A, B, A within a
+    few seconds, which shows as overlapping ranges of positions. Only such chunks are read again
+    and cut row by row.
+    """
+    rows = derive(log, chunk=_CHUNK)
     in_chunk = ["study_id", "chunk"]
-    runs = (
-        experimental_videos(stretches, media_fixes)
-        .transform(derive, chunk=f"shiftright(first_seq, {_CHUNK_BITS})")
-        .transform(derive, overlaps=f"first_seq < lag(last_seq) {over(in_chunk, ['first_seq'])}")
-        .transform(run_id, in_chunk, ["first_seq"], _SHOWING, "run")
-    )
-    return summarize(
-        runs,
-        [*in_chunk, "run", *_SHOWING, "logged_name", "trial_type", "target", "target_side"],
-        first_seq="min(first_seq)",
-        last_seq="max(last_seq)",
-        first_ms="min(first_ms)",
-        last_ms="max(last_ms)",
-        n_samples="sum(n_samples)",
-        has_copies="bool_or(n_delivered > n_samples)",
-        tangled="count_if(overlaps) > 0",
-    ).drop("run")
-
-
-def _untangle(pieces: DataFrame, log: DataFrame, media_fixes: DataFrame) -> DataFrame:
-    """Cut the chunks with tangled pieces again, this time row by row."""
-    chunks = materialize(pieces.where("tangled").select("chunk").distinct())
-    rows = derive(log, chunk=_CHUNK).join(chunks, "chunk", "left_semi")
-    recut = _cut_pieces(rows, media_fixes, grain=POSITION)
-    return materialize(pieces.join(chunks, "chunk", "left_anti").unionByName(recut))
-
-
-def _assess(pieces: DataFrame) -> tuple[bool, bool]:
-    """Whether any piece is tangled, and whether any participant has too many for one task."""
-    participants = summarize(pieces, ["study_id"], n="count(*)", tangled="bool_or(tangled)")
-    tangled, most = participants.selectExpr("bool_or(tangled)", "max(n)").first()
-    return bool(tangled), (most or 0) > max_group_rows(pieces.sparkSession)
+    overlaps = f"first_seq < lag(last_seq) {over(in_chunk, ['first_seq'])}"
+    rough = derive(experimental_videos(_condense(rows, _SHOWING), media_fixes), tangled=overlaps)
+    pieces = measure(rough, n_tangled="count_if(tangled)")
+    if not pieces.facts["n_tangled"]:
+        return pieces
+    chunks = measure(pieces.df.where("tangled").select("chunk").distinct()).as_lookup()
+    named = experimental_videos(rows.join(chunks, "chunk", "left_semi"), media_fixes)
+    runs = run_id(named, in_chunk, [POSITION], _SHOWING, "run")
+    recut = _condense(runs, ["study_id", "run", *_SHOWING, "trial_type", "target", "target_side"])
+    return measure(append([pieces.df.join(chunks, "chunk", "left_anti"), recut.drop("run")]))
 
 
 def index_trials(log: DataFrame, roster: DataFrame, media_fixes: DataFrame) -> DataFrame:
@@ -156,24 +142,26 @@ def index_trials(log: DataFrame, roster: DataFrame, media_fixes: DataFrame) -> D
 
     ``trial_number`` counts a participant's runs, markers included, so a skipped video leaves a
     gap. ``trial_number_type`` counts, per trial type, only the trials that have samples.
-    ``trial_start`` is the time of the trial's earliest sample.
+    ``trial_start`` is the time of the trial's earliest sample, and ``trial_size`` their number.
     """
-    pieces = materialize(_cut_pieces(log, media_fixes, grain=WORD))
-    tangled, split = _assess(pieces)
-    if tangled:
-        pieces = _untangle(pieces, log, media_fixes)
-        _, split = _assess(pieces)
+    pieces = _cut_pieces(log, media_fixes)
+    split = pieces.needs_splitting(["study_id"])
     salt_by = "chunk" if split else None
     in_order = ["first_seq"]
-    of_type = ["study_id", "trial_type"]
     return (
-        lookup_join(pieces.drop("tangled"), roster, ["study_id"], "inner", salt_by)
+        lookup_join(pieces.df, roster, ["study_id"], "inner", salt_by)
         .transform(run_id, ["study_id"], in_order, _SHOWING, "number", split)
         .where("n_samples > 0")
-        .transform(run_id, of_type, in_order, ["number"], "ordinal", split)
-        .transform(attach_group_stats, ["study_id", "number"], salt_by, trial_start="min(first_ms)")
+        .transform(run_id, ["study_id", "trial_type"], in_order, ["number"], "ordinal", split)
+        .transform(
+            attach_group_stats,
+            ["study_id", "number"],
+            salt_by,
+            trial_start="min(first_ms)",
+            trial_size="sum(n_samples)",
+        )
         .transform(derive, trial_number="int(number)", trial_number_type="int(ordinal)")
-        .drop("number", "ordinal")
+        .drop("number", "ordinal", "tangled", "study_order")
     )
 
 
@@ -182,21 +170,22 @@ def list_trials(index: DataFrame) -> DataFrame:
     return summarize(index, TRIAL_COLUMNS, trial_end="max(last_ms)", n_samples="sum(n_samples)")
 
 
-def trial_samples(log: DataFrame, index: DataFrame) -> DataFrame:
+def trial_samples(log: DataFrame, index: Measured) -> DataFrame:
     """Each sample of the indexed trials once, with its piece's columns and ``time_from_zero``.
 
-    The index knows which pieces were delivered more than once, so only their rows are shuffled
-    to remove the copies. It should be a stored table, whose size decides the kind of join.
+    The index knows which pieces had rows delivered twice, so only those pieces' rows are shuffled
+    to remove the copies.
     """
-    rows = derive(log.where(IS_SAMPLE), chunk=_CHUNK).withColumnRenamed("media_name", "logged_name")
     placed = (
-        rows.join(index, ["chunk", "recording_name", "logged_name"])
+        derive(log.drop(*index.df.columns), chunk=_CHUNK)
+        .join(index.as_lookup(), "chunk")
         .where(f"{POSITION} >= first_seq AND {POSITION} <= last_seq")
+        .where(f"sample_bits[{_WORD_IN_CHUNK}] & {BIT} != 0")
         .transform(derive, time_from_zero="recording_timestamp - trial_start")
     )
     # Copies agree in time as well; with it in the key, time filters can run before the shuffle.
-    repeated = placed.where("has_copies").dropDuplicates([POSITION, "time_from_zero"])
-    return placed.where("NOT has_copies").union(repeated)
+    repeated = placed.where("n_delivered > n_samples").dropDuplicates([POSITION, "time_from_zero"])
+    return placed.where("n_delivered = n_samples").union(repeated)
 
 
 def flag_trackloss(df: DataFrame, max_validity: int = MAX_VALIDITY) -> DataFrame:

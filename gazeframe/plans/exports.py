@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gazeframe.design import CODED, COVARIATES, NOUN_ONSET_MS, SITES, TRACKED
 from gazeframe.operators import aoi, gaze, hand_coded, roster, tracker
+from gazeframe.operators.groups import Measured, measure
 from gazeframe.operators.tables import derive, stack_labelled
 from gazeframe.session import side_by_side
 from gazeframe.sources.raw import read_table
-from gazeframe.sources.scratch import materialize
 
 GAZE_COLUMNS = (
     "study_id",
@@ -44,10 +44,13 @@ class Exports:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """One raw table, read with its declared schema."""
-        return read_table(self.spark, self.data_dir, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.data_dir, name)
+        return self._tables[name]
 
     @cached_property
     def tracked_roster(self) -> DataFrame:
@@ -83,30 +86,34 @@ class Exports:
         counts = {TRACKED: self.tracked_exclusions, CODED: self.coded_exclusions}
         return roster.merge_counts(counts, "reason")
 
-    def index_log(self, log: DataFrame) -> DataFrame:
+    def index_log(self, log: DataFrame) -> Measured:
         """The stored index of the kept participants' trials in a tracker log, with their boxes."""
         listed = self.tracked_roster.selectExpr("study_id", "study_language", *COVARIATES)
         index = tracker.index_trials(log, listed, self.table("media_fixes"))
         boxes = aoi.settle_boxes(self.table("aoi_boxes"))
-        return materialize(aoi.attach_boxes(index, self.table("picture_pairs"), boxes))
+        index = aoi.attach_boxes(index, self.table("picture_pairs"), boxes)
+        return measure(index, longest_trial="coalesce(max(trial_size), 0)")
 
     @cached_property
-    def trial_index(self) -> DataFrame:
+    def trial_index(self) -> Measured:
         """The index of the whole tracker export."""
         return self.index_log(self.table("tracker_samples"))
 
+    def indexed_samples(self, index: Measured) -> DataFrame:
+        """The classified samples of all or part of ``trial_index``, with its columns."""
+        return tracker.classify_samples(tracker.trial_samples(self.table("tracker_samples"), index))
+
     @cached_property
     def tracker_samples(self) -> DataFrame:
         """The tracked site's classified samples, with the participants' covariates."""
-        samples = tracker.trial_samples(self.table("tracker_samples"), self.trial_index)
-        return _with_covariates(tracker.classify_samples(samples), tracker.SAMPLE_COLUMNS)
+        return _with_covariates(self.indexed_samples(self.trial_index), tracker.SAMPLE_COLUMNS)
 
     @cached_property
-    def chosen_lines(self) -> DataFrame:
+    def chosen_lines(self) -> Measured:
         """The hand-coded line that counts for each trial."""
         listed = self.coded_roster.selectExpr("study_id", "study_language", *COVARIATES)
         lines, orders = self.table("coded_trials"), self.table("trial_orders")
-        return materialize(hand_coded.choose_lines(lines, listed, orders))
+        return measure(hand_coded.choose_lines(lines, listed, orders))
 
     def coded_samples(self, span: tuple[int, int] | None = None) -> DataFrame:
         """The coded site's samples, with the participants' covariates; only a ``span`` if given."""
@@ -116,7 +123,7 @@ class Exports:
     @cached_property
     def recorded_trials(self) -> DataFrame:
         """The keys of both sites' trials that have any samples."""
-        sources = {TRACKED: self.trial_index, CODED: self.chosen_lines}
+        sources = {TRACKED: self.trial_index.df, CODED: self.chosen_lines.df}
         keys = {site: df.select("study_id", "trial_number") for site, df in sources.items()}
         return stack_labelled("site", keys).distinct()
 

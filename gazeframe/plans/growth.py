@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gazeframe.design import COVARIATES, MIXED, PARTICIPANT, SINGLE, TRIAL
 from gazeframe.operators import model_tables
-from gazeframe.operators.groups import lookup_join, needs_splitting
+from gazeframe.operators.groups import lookup_join
 from gazeframe.operators.mixed_models import Fit, MixedModel, MixedModelFitter, predict
 from gazeframe.operators.model_terms import code_contrast, indicator, orthogonal_time
 from gazeframe.operators.tables import derive
 from gazeframe.plans import growth_models as models
-from gazeframe.plans.exports import Exports
-from gazeframe.plans.looking import BinnedLooking, binned_proportions
-from gazeframe.sources.scratch import materialize
+from gazeframe.plans.looking import BinnedLooking, analyse_bins
 from gazeframe.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -46,10 +44,14 @@ class GrowthFits:
 
 
 class Growth:
-    """Growth curves over binned proportions, with the covariates of a roster."""
+    """Growth curves of the target's ``prop`` per trial and bin, with the covariates of a roster.
 
-    def __init__(self, proportions: DataFrame, roster: DataFrame) -> None:
-        self._bins = materialize(proportions.where("aoi = 'target'").selectExpr(*_OBSERVED))
+    ``split`` must be set if a participant has too many trials for one task.
+    """
+
+    def __init__(self, target_bins: DataFrame, roster: DataFrame, split: bool) -> None:
+        self._bins = target_bins.selectExpr(*_OBSERVED)
+        self._salt_by = "trial_number" if split else None
         self.participants = (
             roster.selectExpr(*PARTICIPANT, *COVARIATES)
             .transform(_with_contrast, "site_c")
@@ -58,10 +60,9 @@ class Growth:
         )
 
     @classmethod
-    def from_exports(cls, exports: Exports) -> Self:
-        """Model the raw exports directly, without storing the earlier stages."""
-        looking = BinnedLooking.from_exports(exports)
-        return cls(looking.binned_proportions, looking.roster)
+    def from_looking(cls, looking: BinnedLooking) -> Self:
+        """Model a looking analysis directly, without storing its tables."""
+        return cls(looking.target_bins, looking.roster, looking.lopsided)
 
     @cached_property
     def observations(self) -> DataFrame:
@@ -73,10 +74,6 @@ class Growth:
             single=indicator("trial_type", SINGLE),
         )
 
-    @cached_property
-    def _salt_by(self) -> str | None:
-        return "trial_number" if needs_splitting(self._bins, PARTICIPANT) else None
-
     @cached_property
     def table(self) -> DataFrame:
         """The model table: every bin with its time polynomials, contrasts and covariates."""
@@ -114,7 +111,7 @@ class Growth:
 
 def model_growth(spark: SparkSession, data_dir: str) -> Growth:
     """The growth curves of a folder of raw tables, under the default gates."""
-    return Growth.from_exports(Exports(spark, data_dir))
+    return Growth.from_looking(analyse_bins(spark, data_dir))
 
 
 def store_growth(growth: Growth, store: TableStore) -> dict[str, DataFrame]:
@@ -138,7 +135,7 @@ def _store_ladder(store: TableStore, name: str, fitted: GrowthFits, **others: Da
 
 def orthogonal_time_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orthonormal polynomials up to degree seven over the time bins that occur."""
-    return orthogonal_time(binned_proportions(spark, data_dir), "bin_start", BASIS_DEGREE)
+    return orthogonal_time(analyse_bins(spark, data_dir).target_bins, "bin_start", BASIS_DEGREE)
 
 
 def growth_curve_table(

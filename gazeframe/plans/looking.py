@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gazeframe.design import BIN_MS, COVARIATES, GATES, PARTICIPANT, SITES, TRIAL, Gates
 from gazeframe.operators import gaze
-from gazeframe.operators.groups import needs_splitting
+from gazeframe.operators.groups import Measured, measure
 from gazeframe.operators.summaries import mean_se
 from gazeframe.operators.tables import derive, over, summarize
 from gazeframe.plans.exports import Exports
@@ -45,14 +45,18 @@ class Looking:
         return gaze.count_looks(self.samples, _TRIAL_FACTS)
 
     @cached_property
+    def _trials(self) -> Measured:
+        return measure(gaze.score_trials(self._count_trials(), self.gates.max_loss))
+
+    @property
     def trials(self) -> DataFrame:
         """Every trial with samples in the response window, scored and gated by its trackloss."""
-        return materialize(gaze.score_trials(self._count_trials(), self.gates.max_loss))
+        return self._trials.df
 
     @cached_property
     def lopsided(self) -> bool:
         """Whether a participant has so many trials that joins by participant must be salted."""
-        return needs_splitting(self.trials, PARTICIPANT)
+        return self._trials.needs_splitting(PARTICIPANT)
 
     @cached_property
     def participants(self) -> DataFrame:
@@ -129,11 +133,15 @@ class BinnedLooking(Looking):
     def _count_trials(self) -> DataFrame:
         return gaze.add_up_looks(self._bins, _TRIAL_FACTS)
 
+    @cached_property
+    def target_bins(self) -> DataFrame:
+        """The analysed trials' counts per bin, with the target's share ``prop``."""
+        return gaze.looking_share(gaze.keep_trials(self._bins, self.analysed_trials))
+
     @cached_property
     def binned_proportions(self) -> DataFrame:
         """Each analysed trial's share of looking at either picture per bin, with its transforms."""
-        bins = gaze.keep_trials(self._bins, self.analysed_trials)
-        shares = gaze.aoi_proportions(bins, [*TRIAL, "bin_start", "trial_type"])
+        shares = gaze.aoi_proportions(self.target_bins, [*TRIAL, "bin_start", "trial_type"])
         numbered = derive(shares, time_bin=f"bin_start div {BIN_MS}")
         return numbered.select(*TRIAL, "time_bin", "aoi", "bin_start", "trial_type", *_SHARES)
 
@@ -143,6 +151,11 @@ def analyse_looking(spark: SparkSession, data_dir: str) -> Looking:
     return Looking.from_exports(Exports(spark, data_dir))
 
 
+def analyse_bins(spark: SparkSession, data_dir: str) -> BinnedLooking:
+    """The same with time bins."""
+    return BinnedLooking.from_exports(Exports(spark, data_dir))
+
+
 def store_looking(
     looking: BinnedLooking, exclusion_counts: DataFrame, store: TableStore
 ) -> dict[str, DataFrame]:
@@ -213,12 +226,12 @@ def trial_proportions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binned_proportions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares of looking and their transforms per analysed trial and 100 ms bin."""
-    return BinnedLooking.from_exports(Exports(spark, data_dir)).binned_proportions
+    return analyse_bins(spark, data_dir).binned_proportions
 
 
 def bin_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trials and participants support each time bin of the growth curves."""
-    usable = binned_proportions(spark, data_dir).where("aoi = 'target' AND prop IS NOT NULL")
+    usable = analyse_bins(spark, data_dir).target_bins.where("prop IS NOT NULL")
     curve = ["site", "trial_type"]
     support = summarize(
         usable, [*curve, "bin_start"], n_trials="count(*)", n_participants="count(DISTINCT study_id)"

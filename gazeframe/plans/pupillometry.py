@@ -4,6 +4,7 @@ Only the tracked site measures pupils, and only trials that pass the gaze gates
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 from typing import Self
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gazeframe.design import NOUN_ONSET_MS, PUPIL, SINGLE, TRACKED, TRIAL_TYPES
 from gazeframe.functions.quoting import literal
 from gazeframe.operators import pupil
-from gazeframe.operators.groups import needs_splitting
+from gazeframe.operators.groups import max_group_rows
 from gazeframe.operators.model_terms import indicator
 from gazeframe.operators.pupil import Epoch
 from gazeframe.operators.regression import fit_lines, linear_model
@@ -37,45 +38,51 @@ EPOCHS = (ARTICLE, NOUN)
 PLOTTED = (Epoch("article", _ARTICLE_CLOCK, 0, 2500), Epoch("noun", _NOUN_CLOCK, -500, 1998))
 
 _TRIAL = list(PUPIL.trial_key)
-_SENTENCE = ("target", "study_language", "trial_type")
+_SENTENCE = ["target", "study_language", "trial_type"]
 _SAMPLE = ("sample_seq", *_TRIAL, "trial_type", "time_from_zero", "time_from_article")
 _AT_TRACKED_SITE = f"site = {literal(TRACKED)}"
 
 
+def with_onsets(df: DataFrame, gaze_trials: DataFrame, onsets: DataFrame) -> DataFrame:
+    """The tracked rows that belong to one of the gaze trials, with its sentence's article onset."""
+    analysed = df.join(gaze_trials.where(_AT_TRACKED_SITE).select(*_TRIAL), _TRIAL, "left_semi")
+    return analysed.join(onsets.where(_AT_TRACKED_SITE).drop("site"), _SENTENCE)
+
+
 class Pupillometry:
-    """The cleaning steps of the pupil signal.
+    """The cleaning steps of the pupil signal, for samples that carry their ``article_onset``.
 
     ``gaze_trials`` has one row per trial of the gaze analysis. ``split`` must be set if a trial
     has too many samples for one task.
     """
 
-    def __init__(
-        self, samples: DataFrame, gaze_trials: DataFrame, onsets: DataFrame, split: bool
-    ) -> None:
+    def __init__(self, samples: DataFrame, gaze_trials: DataFrame, split: bool) -> None:
         self.gaze_trials = gaze_trials.where(_AT_TRACKED_SITE)
-        self._samples = samples.join(self.gaze_trials.select(*_TRIAL), _TRIAL, "left_semi")
-        self._onsets = onsets.where(_AT_TRACKED_SITE)
+        timed = pupil.align_to_onset(samples, "article_onset")
+        self._timed = timed.selectExpr(*_SAMPLE, "article_onset", "pupil_left", "pupil_right")
         self._split = split
 
     @classmethod
     def from_exports(cls, exports: Exports, looking: Looking | None = None) -> Self:
         """Clean the raw export directly. Pass ``looking`` if the gates have been applied already."""
-        looking = looking or Looking.from_exports(exports, [TRACKED])
-        split = needs_splitting(exports.trial_index, _TRIAL, size="sum(n_samples)")
-        onsets = exports.table("article_onsets")
-        return cls(exports.tracker_samples, looking.analysed_trials, onsets, split)
+        trials = (looking or Looking.from_exports(exports, [TRACKED])).analysed_trials
+        index = exports.trial_index
+        # Trials are picked on the index, before any sample is read. That can only make it smaller.
+        picked = replace(index, df=with_onsets(index.df, trials, exports.table("article_onsets")))
+        split = index.facts["longest_trial"] > max_group_rows(exports.spark)
+        return cls(exports.indexed_samples(picked), trials, split)
 
     @cached_property
     def aligned(self) -> DataFrame:
         """The samples around the article and the noun, of the trials with usable pupil data."""
-        timed = pupil.align_to_onset(self._samples, self._onsets, _SENTENCE, "article_onset")
-        timed = timed.selectExpr(*_SAMPLE, "article_onset", "pupil_left", "pupil_right")
-        return pupil.require_pupil_coverage(timed, split=self._split)
+        return pupil.require_pupil_coverage(self._timed, split=self._split)
 
     @cached_property
     def regressed(self) -> DataFrame:
-        """Each eye as predicted from the other, and the mean of the two."""
-        averaged = pupil.mean_pupil(pupil.regress_eyes(self.aligned, split=self._split))
+        """The aligned samples with each eye as predicted from the other, and the mean of the two."""
+        # Trials don't affect each other, and in this order both steps share one window pass.
+        fitted = pupil.regress_eyes(self._timed, split=self._split)
+        averaged = pupil.mean_pupil(pupil.require_pupil_coverage(fitted, split=self._split))
         return averaged.selectExpr(*_SAMPLE, "left_fit", "right_fit", "mean_pupil")
 
     @cached_property

@@ -104,10 +104,10 @@ def _looking_topics(means: DataFrame, score_matrix: DataFrame) -> dict[str, Data
     }
 
 
-def _growth_topics(proportions: DataFrame, roster: DataFrame) -> dict[str, DataFrame]:
+def _growth_topics(growth: Growth) -> dict[str, DataFrame]:
     quoted = {name: growth_models.PUBLISHED[name] for name in _QUOTED_MODELS}
-    fits = Growth(proportions, roster).fit(quoted).fits
-    effects = model_tables.fixed_effects(roster.sparkSession, fits)
+    fits = growth.fit(quoted).fits
+    effects = model_tables.fixed_effects(growth.participants.sparkSession, fits)
     return {"growth_curve": _quote_tests(effects, ["model", "term"], "b", digits=4)}
 
 
@@ -132,13 +132,13 @@ def report_inline_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     exports = Exports(spark, data_dir)
     looking = BinnedLooking.from_exports(exports)
-    proportions, roster = looking.binned_proportions, materialize(looking.analysed_roster)
+    growth, roster = Growth.from_looking(looking), materialize(looking.analysed_roster)
     onsets = exports.table("article_onsets")
     sections = (
         lambda: _participant_topics(roster, exports.exclusion_counts),
         lambda: _method_topics(roster, looking.participant_trackloss, onsets),
         lambda: _looking_topics(looking.condition_means, looking.score_matrix),
-        lambda: _growth_topics(proportions, roster),
+        lambda: _growth_topics(growth),
         lambda: _pupil_topics(
             pupillometry.Pupillometry.from_exports(exports, looking),
             exports.table("pupil_exclusions"),

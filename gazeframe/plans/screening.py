@@ -29,7 +29,7 @@ def coded_line_audit(
     """Every hand-coded line's fate. Unused lines are stored whole in ``quarantined_lines``."""
     exports, store = Exports(spark, data_dir), TableStore(spark, output_dir)
     lines, orders = exports.table("coded_trials"), exports.table("trial_orders")
-    fates = hand_coded.line_fates(lines, exports.coded_roster, orders, exports.chosen_lines)
+    fates = hand_coded.line_fates(lines, exports.coded_roster, orders, exports.chosen_lines.df)
     fates = store.write("coded_line_audit", fates)
     unused = fates.where("fate != 'used'").select("line_no", "fate")
     store.write("quarantined_lines", lines.join(unused, "line_no"))

@@ -14,6 +14,9 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Gaze logs compress to a few bytes per row, so small files deserve several tasks as well.
     "spark.sql.files.openCostInBytes": "256k",
+    # One analysis compiles a few hundred classes, and the next needs mostly the same ones.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -54,7 +54,7 @@ class TrialRefresher:
 
     def _score(self, rows: DataFrame, participants: DataFrame) -> DataFrame:
         index = self._exports.index_log(rows.join(participants, "study_id", "left_semi"))
-        samples = tracker.classify_samples(tracker.trial_samples(rows.drop("study_id"), index))
+        samples = tracker.classify_samples(tracker.trial_samples(rows, index))
         in_window = gaze.response_window(combine_sites({TRACKED: samples}), self._gates.window)
         return gaze.score_trials(gaze.count_looks(in_window, _TRIAL_FACTS), self._gates.max_loss)
 

@@ -1,6 +1,9 @@
 """Helpers shared by the tests: DuckDB over a folder of raw tables, and comparing tables."""
 
 import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -12,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from gazeframe.operators.tables import small_table
 from gazeframe.plans import plain_sql
+from gazeframe.plans.catalog import QUERIES
 from gazeframe.sources.raw import SCHEMAS, table_path
 
 
@@ -51,9 +55,9 @@ def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def keyed(df: DataFrame, *keys: str) -> dict:
+def keyed(df: DataFrame | pa.Table, *keys: str) -> dict:
     """The rows as dictionaries under their key, which must be unique."""
-    rows = [row.asDict() for row in df.collect()]
+    rows = (df.toArrow() if isinstance(df, DataFrame) else df).to_pylist()
     found = {row[keys[0]] if len(keys) == 1 else tuple(row[k] for k in keys): row for row in rows}
     assert len(found) == len(rows)
     assert not any(isinstance(v, float) and math.isnan(v) for row in rows for v in row.values())
@@ -79,3 +83,31 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-10, err_msg=name)
         else:
             assert got.equals(wanted), name
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the duration of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def run_queries(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, pa.Table]:
+    """The results of several queries. They run a few at a time, since each leaves cores idle."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        tables = pool.map(lambda name: QUERIES[name](spark, data_dir).toArrow(), names)
+        return dict(zip(names, tables, strict=True))
+
+
+def raw_rows(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
+    """Rows of a raw table; the columns that they leave out are NULL."""
+    return small_table(spark, rows, SCHEMAS[table])
