@@ -11,6 +11,14 @@ from gazeframe.functions.quoting import literal
 # Stricter than a cast, which also takes '12f', '0x1p3' and 'Infinity'.
 _DECIMAL_NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
+# Means and differences that are equal on paper come out about 1e-16 apart.
+_ROUNDING_ERROR = 1e-12
+
+
+def varies_sql(value: str) -> str:
+    """The SQL aggregate that tells whether values differ by more than rounding error."""
+    return f"(max({value}) - min({value}) > {literal(_ROUNDING_ERROR)})"
+
 
 def is_finite_sql(value: str) -> str:
     """SQL that is true for a finite number and false otherwise, also for NULL."""

@@ -7,36 +7,41 @@ many copies one row has.
 
 from pyspark.sql import DataFrame
 
+from gazeframe.operators.groups import Measured, measure
 from gazeframe.operators.tables import derive, summarize
-from gazeframe.sources.scratch import materialize
 
 POSITION = "sample_seq"
 WORD = f"shiftright({POSITION}, 6)"
 BIT = f"shiftleft(1L, int({POSITION} & 63))"
 
 
+def bitmap(condition: str = "true") -> str:
+    """The SQL aggregate that gives the bits of the rows meeting ``condition`` within one word."""
+    return f"bit_or(IF({condition}, {BIT}, 0L))"
+
+
 def count_once(condition: str = "true") -> str:
     """The SQL aggregate that counts the different rows meeting ``condition`` within one word."""
-    return f"bit_count(bit_or(IF({condition}, {BIT}, 0L)))"
+    return f"bit_count({bitmap(condition)})"
 
 
 def position_bitmap(rows: DataFrame) -> DataFrame:
     """Per ``word``: the ``bits`` of the positions that occur, and ``n_rows`` counting repeats."""
-    return summarize(derive(rows, word=WORD), ["word"], bits=f"bit_or({BIT})", n_rows="count(*)")
+    return summarize(derive(rows, word=WORD), ["word"], bits=bitmap(), n_rows="count(*)")
 
 
-def keep_unseen(rows: DataFrame, suspects: DataFrame) -> DataFrame:
+def keep_unseen(rows: DataFrame, suspects: Measured) -> DataFrame:
     """Keep one copy of each row that has not been seen before.
 
     ``suspects`` lists every ``word`` that holds a repeat, with the bits ``seen`` earlier. Only the
     rows in those words are compared with each other; all others pass straight through.
     """
-    rows = derive(rows, word=WORD)
-    checked = rows.join(suspects, "word").where(f"seen & {BIT} = 0").dropDuplicates([POSITION])
-    return rows.join(suspects, "word", "left_anti").unionByName(checked.drop("seen")).drop("word")
+    rows, words = derive(rows, word=WORD), suspects.as_lookup()
+    checked = rows.join(words, "word").where(f"seen & {BIT} = 0").dropDuplicates([POSITION])
+    return rows.join(words, "word", "left_anti").unionByName(checked.drop("seen")).drop("word")
 
 
 def drop_copies(rows: DataFrame) -> DataFrame:
     """Keep one copy of each row."""
     repeats = position_bitmap(rows).where("n_rows > bit_count(bits)")
-    return keep_unseen(rows, materialize(repeats.selectExpr("word", "0L AS seen")))
+    return keep_unseen(rows, measure(repeats.selectExpr("word", "0L AS seen")))

@@ -65,11 +65,11 @@ class Measured:
         return self.df.hint("broadcast" if self.fits_broadcast else "shuffle_hash")
 
 
-def measure(df: DataFrame, /, **facts: str) -> Measured:
+def measure(df: DataFrame, path: str | None = None, /, **facts: str) -> Measured:
     """Materialize ``df``, taking its row count and the SQL aggregates ``facts`` on the way."""
     observation = Observation()
     named = (F.expr(f"{sql} AS {name}") for name, sql in {"n_rows": "count(*)", **facts}.items())
-    stored = materialize(df.observe(observation, *named))
+    stored = materialize(df.observe(observation, *named), path)
     found = observation.get
     return Measured(stored, found.pop("n_rows"), found)
 
@@ -150,6 +150,8 @@ def run_id(
 ) -> DataFrame:
     """Number each group's runs of equal ``values`` from 1: A, A, B, A gives 1, 1, 2, 3."""
     label = f"struct({identifiers(values)})"
+    if not split and list(values) == list(order[: len(values)]):
+        return derive(df, **{out: f"bigint(dense_rank() {over(keys, values)})"})
     if not split:
         flagged = derive(df, _starts=f"int(NOT {label} <=> lag({label}) {over(keys, order)})")
         return running_total(flagged, keys, order, out, "_starts").drop("_starts")

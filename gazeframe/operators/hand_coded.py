@@ -5,12 +5,12 @@ read only afterwards, and only those that the caller's time span needs.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from gazeframe.design import MIXED, SINGLE
-from gazeframe.functions.quoting import identifiers, literal, literals
+from gazeframe.functions.quoting import identifiers, literals
 from gazeframe.functions.text import name_field, recode
 from gazeframe.operators.groups import Measured, lookup_join
 from gazeframe.operators.tables import derive, over, summarize
@@ -24,6 +24,15 @@ LOST_CODES = (".", "-")
 _IS_HEADER = "sub_num <=> 'Sub Num'"
 _IS_MALFUNCTION = "prescreen_notes <=> 'Equipment Malfunction'"
 
+_DESCRIBING = (
+    "line_no",
+    "sub_num",
+    "prescreen_notes",
+    "order_name",
+    "condition_name",
+    "target_side",
+    "target_image",
+)
 SAMPLE_COLUMNS = (
     "study_id",
     "trial_number",
@@ -56,32 +65,29 @@ def label_trial_type(lines: DataFrame) -> DataFrame:
 
 
 def _place_lines(lines: DataFrame, trial_orders: DataFrame) -> DataFrame:
-    """The describing columns of every line, with its ``trial_number`` if a running order has it."""
-    described = lines.selectExpr(
-        "line_no",
-        "sub_num",
-        "prescreen_notes",
-        "order_name",
-        "condition_name",
-        "target_side",
-        "sub_num AS study_id",
-        "target_image AS target",
+    """Add each line's participant and target, and its ``trial_number`` if a running order has it."""
+    described = derive(
+        label_trial_type(lines),
+        study_id="sub_num",
+        target="target_image",
+        study_order=name_field("order_name", 1),
     )
-    described = derive(label_trial_type(described), study_order=name_field("order_name", 1))
-    slot = ["study_order", "target", "target_side", "trial_type"]
-    return described.join(trial_orders, slot, "left")
+    return described.join(trial_orders, ["study_order", "target", "target_side", "trial_type"], "left")
 
 
-def choose_lines(lines: DataFrame, roster: DataFrame, trial_orders: DataFrame) -> DataFrame:
+def choose_lines(
+    lines: DataFrame, roster: DataFrame, trial_orders: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
     """One row per coded trial of the listed participants, with the roster's columns.
 
-    ``line_no`` names the line that counts: of several codings of a trial, the last.
+    ``line_no`` names the line that counts: of several codings of a trial, the last. The ``carry``
+    columns are copied from it.
     """
-    placed = drop_export_artifacts(_place_lines(lines, trial_orders))
+    usable = drop_export_artifacts(lines.selectExpr(*_DESCRIBING, *carry))
     trials = summarize(
-        placed.where("trial_number IS NOT NULL"),
+        _place_lines(usable, trial_orders).where("trial_number IS NOT NULL"),
         ["study_id", "trial_number"],
-        last="max(struct(line_no, trial_type, target))",
+        last=f"max(struct({identifiers(['line_no', 'trial_type', 'target', *carry])}))",
     ).select("study_id", "trial_number", "last.*")
     # A participant now has at most one row per trial number of the design.
     ordinal = f"row_number() {over(['study_id', 'trial_type'], ['trial_number'])}"
@@ -94,7 +100,7 @@ def line_fates(
     """Tell for every line that it is among the ``chosen`` ones, or the first reason why not."""
     listed = roster.selectExpr("study_id", "true AS listed")
     judged = (
-        _place_lines(lines, trial_orders)
+        _place_lines(lines.selectExpr(*_DESCRIBING), trial_orders)
         .transform(lookup_join, listed, ["study_id"], salt_by="line_no")
         .join(chosen.selectExpr("line_no", "true AS chosen"), "line_no", "left")
         .transform(
@@ -112,13 +118,12 @@ def line_fates(
 
 
 def unplaced_lines(lines: DataFrame, roster: DataFrame, trial_orders: DataFrame) -> DataFrame:
-    """The listed participants' whole lines that match no trial of any running order."""
-    unplaced = (
-        drop_export_artifacts(_place_lines(lines, trial_orders))
-        .where("trial_number IS NULL")
-        .transform(lookup_join, roster.select("study_id"), ["study_id"], "left_semi", "line_no")
-    )
-    return lines.join(unplaced.select("line_no"), "line_no", "left_semi")
+    """The listed participants' whole lines that match no trial of any running order.
+
+    ``roster`` should be a stored table, so that Spark can broadcast it or split a hot id.
+    """
+    unplaced = _place_lines(drop_export_artifacts(lines), trial_orders).where("trial_number IS NULL")
+    return unplaced.join(roster, "study_id", "left_semi").selectExpr(*lines.columns)
 
 
 def _frames_within(lines: DataFrame, span: tuple[int, int] | None) -> dict[str, int]:
@@ -154,12 +159,14 @@ def unpivot_frames(
 def count_codes(lines: DataFrame, span: tuple[int, int] | None = None) -> DataFrame:
     """Add how many of each line's frames in ``span`` are NULL, on either picture, or anything else."""
     frames = _frames_within(lines, span)
-    kinds = {"n_missing": None, "n_target": TARGET_CODE, "n_distractor": DISTRACTOR_CODE}
-    counts = {
-        name: f"size(filter({_codes(frames)}, code -> code <=> {literal(code)}))"
-        for name, code in kinds.items()
+    without = {
+        "n_missing": "array_compact(_codes)",
+        "n_target": f"array_remove(_codes, '{TARGET_CODE}')",
+        "n_distractor": f"array_remove(_codes, '{DISTRACTOR_CODE}')",
     }
-    return derive(derive(lines, **counts), n_other=" - ".join([str(len(frames)), *counts]))
+    counts = {name: f"size(_codes) - size({others})" for name, others in without.items()}
+    counted = derive(lines.selectExpr("*", f"{_codes(frames)} AS _codes"), **counts).drop("_codes")
+    return derive(counted, n_other=" - ".join([str(len(frames)), *counts]))
 
 
 def decode_looks(frames: DataFrame) -> DataFrame:

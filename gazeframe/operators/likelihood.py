@@ -22,6 +22,9 @@ _NO_RESIDUAL = 1e-12
 # Newton's method takes over from Fisher scoring once the variances change by less than this share.
 _NEWTON_RANGE = 0.3
 
+# A variance this many standard errors above zero needs no second search from zero.
+_CLEARLY_POSITIVE_Z = 4
+
 
 class NoMaximumError(ArithmeticError):
     """The fixed terms are collinear, or the model leaves no residual variance."""
@@ -117,6 +120,13 @@ class Likelihood:
             step = _bounded_step(gradient, self._observed * np.outer(free, free), self.ratios)
         return self.ratios + step, float(-gradient @ step / 2)
 
+    def rival_starts(self) -> list[np.ndarray]:
+        """These ratios with one, or all, of those set to zero that are not clearly above it."""
+        squared_z = self.ratios**2 * self._expected.diagonal() / 2
+        doubtful = (self.ratios > 0) & (squared_z < _CLEARLY_POSITIVE_Z**2)
+        masks = list(np.diag(doubtful)[doubtful]) + [doubtful] * bool(doubtful.sum() > 1)
+        return [np.where(mask, 0.0, self.ratios) for mask in masks]
+
     @property
     def standard_errors(self) -> np.ndarray:
         """The coefficients' generalised least-squares standard errors."""

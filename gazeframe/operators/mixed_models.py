@@ -9,7 +9,8 @@ computed where their rows lie, and stay a DataFrame.
 import logging
 import sys
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -73,22 +74,33 @@ class MixedModel:
         return self.requires.union(*map(factors, self.fixed + self.random))
 
 
+_Point = tuple[MixedModel, np.ndarray]
+
+
+class Rows(NamedTuple):
+    """What identifies the data of a fit; ``checksum`` sums a hash of the participants' keys."""
+
+    n_obs: int
+    n_participants: int
+    checksum: int
+
+
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model. ``optimum`` is ``None`` if it cannot be fitted.
-
-    ``rows`` identifies the data: it counts observations and participants, and sums a hash of the
-    participants' keys.
-    """
+    """A fitted model. ``optimum`` is ``None`` if it cannot be fitted."""
 
     model: MixedModel
-    rows: tuple[int, int, int]
+    rows: Rows
     optimum: Likelihood | None = None
     converged: bool = False
 
+    def is_better_than(self, other: Self) -> bool:
+        """Whether the deviance is lower by more than the rounding error of its sums."""
+        return self.deviance < other.deviance - 1e-10 * self.n_obs
+
     @property
     def n_obs(self) -> int:
-        return self.rows[0]
+        return self.rows.n_obs
 
     @property
     def n_params(self) -> int:
@@ -189,48 +201,64 @@ class MixedModelFitter:
             )
         )
 
-    def _evaluate(self, points: Mapping[MixedModel, np.ndarray]) -> Iterator[Fit]:
-        """Evaluate each model at its variance ratios, in one pass over the participants."""
+    def _evaluate(self, points: Sequence[_Point]) -> Iterator[Fit]:
+        """Evaluate models at given variance ratios, all in one pass over the participants."""
         layout = self._layout
 
         def measure(batch: pa.RecordBatch) -> np.ndarray:
             tallies = np.column_stack([batch["n_obs"], np.ones(batch.num_rows), batch["key_hash"]])
             vectors = []
-            for model, ratios in points.items():
+            for model, ratios in points:
                 used, zz, zc, cc = layout.unpack(batch, model)
                 vectors += [tallies[used].sum(axis=0), participant_sums(zz, zc, cc, ratios)]
             return np.concatenate(vectors)
 
-        ends = np.cumsum([3 + sums_length(len(m.random), len(m.fixed)) for m in points])
+        ends = np.cumsum([3 + sums_length(len(m.random), len(m.fixed)) for m, _ in points])
         total = sum_over_batches(self._table, measure)
         vectors = np.split(np.zeros(ends[-1]) if total is None else total, ends[:-1])
-        for (model, ratios), vector in zip(points.items(), vectors, strict=True):
-            rows = tuple(map(int, vector[:3]))
+        for (model, ratios), vector in zip(points, vectors, strict=True):
+            rows = Rows(*map(int, vector[:3]))
             try:
-                yield Fit(model, rows, Likelihood(vector[3:], ratios, len(model.fixed), rows[0]))
+                yield Fit(model, rows, Likelihood(vector[3:], ratios, len(model.fixed), rows.n_obs))
             except (NoMaximumError, np.linalg.LinAlgError) as reason:
                 log.warning("cannot fit %s: %s", " + ".join(model.fixed), reason)
                 yield Fit(model, rows)
 
-    def fit(self, models: Sequence[MixedModel]) -> dict[MixedModel, Fit]:
-        """Maximise the models' likelihoods side by side. One that fails doesn't stop the others."""
-        best: dict[MixedModel, Fit] = {}
-        points = {model: np.ones(len(model.random)) for model in models}
+    def _descend(self, starts: Sequence[_Point]) -> list[Fit]:
+        """Follow the deviance downhill from every start. A step that goes uphill is halved."""
+        best: dict[int, Fit] = {}
+        pending = dict(enumerate(starts))
         for _ in range(MAX_PASSES):
-            if not points:
+            if not pending:
                 break
-            tried, points = self._evaluate(points), {}
-            for fit in tried:
-                model, here = fit.model, fit.optimum
+            tried = dict(zip(pending, self._evaluate(list(pending.values())), strict=True))
+            pending = {}
+            for search, fit in tried.items():
+                here, before = fit.optimum, best.get(search)
                 if here is None:
-                    best[model] = fit
-                elif model in best and here.deviance > best[model].deviance + 1e-10 * fit.n_obs:
-                    points[model] = (here.ratios + best[model].optimum.ratios) / 2
+                    best[search] = fit
+                elif before and before.is_better_than(fit):
+                    pending[search] = (fit.model, (here.ratios + before.optimum.ratios) / 2)
                 else:
                     ratios, gain = here.propose()
-                    best[model] = Fit(model, fit.rows, here, converged=gain < _TOLERANCE)
-                    if not best[model].converged:
-                        points[model] = ratios
+                    best[search] = replace(fit, converged=gain < _TOLERANCE)
+                    if not best[search].converged:
+                        pending[search] = (fit.model, ratios)
+        return list(best.values())
+
+    def fit(self, models: Sequence[MixedModel]) -> dict[MixedModel, Fit]:
+        """Maximise the models' likelihoods side by side. One that fails doesn't stop the others.
+
+        Few participants of very unequal size can give the likelihood a second peak near a variance
+        of zero. So where the data leave that open, the search is repeated from there.
+        """
+        starts = [(model, np.ones(len(model.random))) for model in dict.fromkeys(models)]
+        best = {fit.model: fit for fit in self._descend(starts)}
+        fitted = [fit for fit in best.values() if fit.optimum]
+        restarts = [(fit.model, ratios) for fit in fitted for ratios in fit.optimum.rival_starts()]
+        for rival in self._descend(restarts):
+            if rival.optimum and rival.is_better_than(best[rival.model]):
+                best[rival.model] = rival
         return best
 
     def random_effects(self, fit: Fit) -> DataFrame:

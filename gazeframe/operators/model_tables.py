@@ -71,7 +71,7 @@ def variance_components(spark: SparkSession, fits: Mapping[str, Fit]) -> DataFra
     """Per model: the variance and SD of each random term and the residual, and how the fit ended."""
     rows = (
         {"model": name, "term": term, "variance": value, "sd": value and math.sqrt(value)}
-        | {"n_obs": fit.n_obs, "n_participants": fit.rows[1], **_status(fit)}
+        | {"n_obs": fit.n_obs, "n_participants": fit.rows.n_participants, **_status(fit)}
         for name, fit in fits.items()
         for term, value in fit.variances.items()
     )

@@ -1,94 +1,91 @@
-"""Views of raw tracker samples for watching a study while it runs.
+"""Summaries of raw tracker samples for watching a study while it runs.
 
-The samples must be free of repeats. Every result can be merged with an earlier one by applying
-the same merging function to both together, which is how the streaming jobs keep them current.
+Each has a function that labels the samples, the keys and conditions to count them by, and a
+function that merges such counts. Merging a result with further counts gives the result for all
+rows, which is how the streaming jobs keep their tables current.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from gazeframe.design import GATES
 from gazeframe.functions.numbers import floor_to, is_finite_sql
-from gazeframe.operators import gaze
-from gazeframe.operators.aoi import attach_boxes
+from gazeframe.functions.quoting import literal
 from gazeframe.operators.tables import derive, over, summarize
-from gazeframe.operators.tracker import classify_samples, experimental_videos, flag_trackloss
+from gazeframe.operators.tracker import flag_trackloss
 
 STRETCH_SECONDS = 10
-MAX_GAP_MS = 500
-
 STRETCH = ("recording_name", "window_start")
+STRETCH_COUNTS = {"n_samples": "true", "n_lost": "trackloss"}
+
 VIDEO = ("recording_name", "media_name", "trial_type")
+VIDEO_COUNTS = {
+    "n_samples": "true",
+    "n_usable": "NOT trackloss",
+    "n_target": "target_look",
+    "n_distractor": "distractor_look",
+}
+
+MAX_GAP_MS = 500
 SESSION_VIDEO = ("recording_name", "recording_start", "media_name")
+SLOT = (*SESSION_VIDEO, "slot")
+SLOT_SPAN = {"first_ms": "min(recording_timestamp)", "last_ms": "max(recording_timestamp)"}
+SLOT_COUNTS = {
+    "n_samples": "true",
+    "n_both_eyes": f"{is_finite_sql('pupil_left')} AND {is_finite_sql('pupil_right')}",
+}
 
 _HOUR_MS = 3_600_000
 
 
-def _sums(*counts: str) -> dict[str, str]:
+def _sums(counts: Iterable[str]) -> dict[str, str]:
     return {name: f"sum({name})" for name in counts}
 
 
-def count_stretches(samples: DataFrame, seconds: int = STRETCH_SECONDS) -> DataFrame:
-    """All and lost samples per recording and stretch of wall-clock time."""
-    timed = derive(
-        flag_trackloss(samples),
-        moment="recording_start + recording_timestamp * INTERVAL '0.001' SECOND",
-    )
-    windowed = derive(timed, window_start=f"window(moment, '{seconds} seconds').start")
-    return summarize(windowed, STRETCH, n_samples="count(*)", n_lost="count_if(trackloss)")
+def label_stretches(samples: DataFrame, seconds: int = STRETCH_SECONDS) -> DataFrame:
+    """Flag trackloss, and add ``window_start``, the sample's stretch of wall-clock time."""
+    moment = "recording_start + recording_timestamp * INTERVAL '0.001' SECOND"
+    timed = derive(flag_trackloss(samples), moment=moment)
+    return derive(timed, window_start=f"window(moment, '{seconds} seconds').start")
 
 
 def merge_stretches(counts: DataFrame, max_loss: float = GATES.max_loss) -> DataFrame:
     """Add up counts of the same stretch, and raise an ``alert`` where too much gaze is lost."""
-    totals = summarize(counts, STRETCH, **_sums("n_samples", "n_lost"))
-    return derive(derive(totals, loss="n_lost / n_samples"), alert=f"loss > {max_loss}D")
-
-
-def count_video_looks(
-    samples: DataFrame, media_fixes: DataFrame, pairs: DataFrame, rectangles: DataFrame
-) -> DataFrame:
-    """Samples, usable samples and looks at either picture, per recording and corrected video."""
-    shown = attach_boxes(experimental_videos(samples, media_fixes), pairs, rectangles)
-    counts = gaze.count_looks(gaze.prepare_gaze(classify_samples(shown)), VIDEO)
-    return derive(counts, n_usable="n_samples - n_lost").drop("n_lost")
+    totals = derive(summarize(counts, STRETCH, **_sums(STRETCH_COUNTS)), loss="n_lost / n_samples")
+    return derive(totals, alert=f"loss > {literal(max_loss)}")
 
 
 def merge_video_looks(counts: DataFrame) -> DataFrame:
     """Add up counts of the same recording and video, with the target's share ``prop``."""
-    totals = summarize(counts, VIDEO, **_sums("n_samples", "n_usable", "n_target", "n_distractor"))
+    totals = summarize(counts, VIDEO, **_sums(VIDEO_COUNTS))
     return derive(totals, prop="try_divide(n_target, n_usable)")
 
 
-def _fuse(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    counts = _sums("n_samples", "n_both_eyes")
-    fused = summarize(spans, keys, first_ms="min(first_ms)", last_ms="max(last_ms)", **counts)
-    return fused.select(*SESSION_VIDEO, "first_ms", "last_ms", *counts)
+def label_slots(samples: DataFrame, max_gap: int = MAX_GAP_MS) -> DataFrame:
+    """Give the samples of any video a ``slot`` of time, too short to hold a gap between showings."""
+    shown = samples.where("media_name IS NOT NULL")
+    return derive(shown, slot=floor_to("recording_timestamp", max_gap))
 
 
-def merge_showings(
-    spans: DataFrame, max_gap: int = MAX_GAP_MS, within: Sequence[str] = ()
-) -> DataFrame:
-    """Join a video's spans that overlap or lie at most ``max_gap`` ms apart."""
-    keys, order = [*SESSION_VIDEO, *within], ["first_ms"]
-    earlier = over(keys, order, "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+def _join_spans(spans: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
+    earlier = over(keys, ["first_ms"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     flagged = derive(spans, opens=f"IF(first_ms - max(last_ms) {earlier} > {max_gap}, 1, 0)")
-    return _fuse(derive(flagged, showing=f"sum(opens) {over(keys, order)}"), [*keys, "showing"])
-
-
-def find_showings(samples: DataFrame, max_gap: int = MAX_GAP_MS) -> DataFrame:
-    """The continuous showings of each video in each session, cut off at every full hour.
-
-    Samples within one slot of ``max_gap`` ms cannot have a gap between them, so they are combined
-    map-side. Only slots get sorted, an hour's worth at a time. ``merge_showings`` mends the cuts.
-    """
-    spans = derive(
-        samples.where("media_name IS NOT NULL"),
-        slot=floor_to("recording_timestamp", max_gap),
-        first_ms="recording_timestamp",
-        last_ms="recording_timestamp",
-        n_samples="1",
-        n_both_eyes=f"int({is_finite_sql('pupil_left')} AND {is_finite_sql('pupil_right')})",
-    )
-    slots = derive(_fuse(spans, [*SESSION_VIDEO, "slot"]), hour=floor_to("first_ms", _HOUR_MS))
-    return merge_showings(slots, max_gap, within=["hour"])
+    return summarize(
+        derive(flagged, showing=f"sum(opens) {over(keys, ['first_ms'])}"),
+        [*keys, "showing"],
+        first_ms="min(first_ms)",
+        last_ms="max(last_ms)",
+        **_sums(SLOT_COUNTS),
+    ).drop("showing")
+
+
+def merge_slots(slots: DataFrame, max_gap: int = MAX_GAP_MS) -> DataFrame:
+    """Join slots into showings, an hour at a time, so that no task sorts an endless session."""
+    hours = derive(slots, hour=floor_to("first_ms", _HOUR_MS))
+    return _join_spans(hours, [*SESSION_VIDEO, "hour"], max_gap).drop("hour")
+
+
+def merge_showings(spans: DataFrame, max_gap: int = MAX_GAP_MS) -> DataFrame:
+    """Join a session's spans of one video that overlap or lie at most ``max_gap`` ms apart."""
+    return _join_spans(spans, SESSION_VIDEO, max_gap)

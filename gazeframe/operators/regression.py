@@ -5,7 +5,7 @@ size depends on the number of terms alone.
 """
 
 import sys
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazeframe.functions.distributions import f_tail, t_critical, t_tail
+from gazeframe.functions.numbers import varies_sql
 from gazeframe.operators.t_tests import CONFIDENCE
 from gazeframe.operators.tables import derive, summarize
 
@@ -37,7 +38,7 @@ def _solve_per_group(
     """Give ``solve`` each group's complete rows as a count, means and centred cross-products."""
     names = [f"_{i}" for i in range(len(columns))]
     values = (f"double({sql}) AS {name}" for sql, name in zip(columns, names, strict=True))
-    varies = {name: f"min({name}) < max({name})" for name in names}
+    varies = {name: varies_sql(name) for name in names}
     pairs = (sorted((a, b)) for a in names for b in names)
     covariances = (f"IF({varies[a]} AND {varies[b]}, covar_pop({a}, {b}), 0)" for a, b in pairs)
     moments = summarize(
@@ -153,9 +154,9 @@ def fit_lines(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFram
         mean_y="avg(_y)",
         min_x="min(_x)",
         max_x="max(_x)",
-        sxx="IF(min(_x) < max(_x), regr_sxx(_y, _x), 0)",
+        sxx=f"IF({varies_sql('_x')}, regr_sxx(_y, _x), 0)",
         sxy="regr_sxy(_y, _x)",
-        syy="IF(min(_y) < max(_y), regr_syy(_y, _x), 0)",
+        syy=f"IF({varies_sql('_y')}, regr_syy(_y, _x), 0)",
     )
     return derive(
         sums,

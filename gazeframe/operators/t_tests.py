@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gazeframe.functions.distributions import t_critical, t_p_value
+from gazeframe.functions.numbers import varies_sql
 from gazeframe.functions.quoting import literal
 from gazeframe.operators.tables import derive, summarize
 
@@ -38,8 +39,7 @@ def t_test_one_sample(
 
     ``others`` are further SQL aggregates to report beside the test.
     """
-    # Unlike a variance, the range of equal values is exactly zero.
-    varies = f"min({value}) < max({value})"
+    varies = varies_sql(value)
     moments = summarize(
         df,
         by,
@@ -91,7 +91,7 @@ def t_test_welch(
         own = f"IF({group} = {literal(one)}, {value}, NULL)"
         moments[f"n_{one}"] = f"count({own})"
         moments[f"mean_{one}"] = f"avg({own})"
-        variance = f"var_samp({own}) * int(min({own}) < max({own}))"
+        variance = f"var_samp({own}) * int({varies_sql(own)})"
         moments[f"error_{one}"] = f"try_divide({variance}, count({own}))"
     a, b = levels
     error = f"nullif(error_{a} + error_{b}, 0)"

@@ -4,8 +4,8 @@ A trial is a run of log rows that show one video, so finding trials looks like s
 participant's rows. Instead, the log is only ever scanned:
 
 1. ``index_trials`` condenses it map-side into *pieces*: the part of a trial that lies in one chunk
-   of 512 log positions, with a bitmap of its samples. Name repairs, numbering and lookups all
-   happen on pieces, of which there are a few hundred times fewer than rows.
+   of 256 log positions, with a bitmap of its samples. Name repairs, numbering and lookups all
+   happen on pieces, of which there are about two hundred times fewer than rows.
 2. ``trial_samples`` joins the rows to their pieces by chunk. That reads no text column, and no key
    is hot, whichever participant or video dominates the log.
 """
@@ -33,8 +33,8 @@ MAX_VALIDITY = 1
 _VIDEO_EXTENSION = r"\.wmv\z"
 _LANGUAGE_TAGS = ("Fr", "Eng")
 
-_WORDS_PER_CHUNK = 8
-_CHUNK = f"shiftright({WORD}, 3)"
+_WORDS_PER_CHUNK = 4
+_CHUNK = f"shiftright({WORD}, 2)"
 _WORD_IN_CHUNK = f"int({WORD} & {_WORDS_PER_CHUNK - 1})"
 _SHOWING = ("recording_name", "media_name")
 
@@ -116,6 +116,11 @@ def _condense(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return derive(pieces, n_samples=" + ".join(counts))
 
 
+def video_pieces(log: DataFrame, media_fixes: DataFrame) -> DataFrame:
+    """One piece per chunk, recording and experimental video, with the video's parsed name."""
+    return experimental_videos(_condense(derive(log, chunk=_CHUNK), _SHOWING), media_fixes)
+
+
 def _cut_pieces(log: DataFrame, media_fixes: DataFrame) -> Measured:
     """Cut every participant's part of every chunk into runs.
 
@@ -123,15 +128,15 @@ def _cut_pieces(log: DataFrame, media_fixes: DataFrame) -> Measured:
     few seconds, which shows as overlapping ranges of positions. Only such chunks are read again
     and cut row by row.
     """
-    rows = derive(log, chunk=_CHUNK)
     in_chunk = ["study_id", "chunk"]
     overlaps = f"first_seq < lag(last_seq) {over(in_chunk, ['first_seq'])}"
-    rough = derive(experimental_videos(_condense(rows, _SHOWING), media_fixes), tangled=overlaps)
+    rough = derive(video_pieces(log, media_fixes), tangled=overlaps)
     pieces = measure(rough, n_tangled="count_if(tangled)")
     if not pieces.facts["n_tangled"]:
         return pieces
     chunks = measure(pieces.df.where("tangled").select("chunk").distinct()).as_lookup()
-    named = experimental_videos(rows.join(chunks, "chunk", "left_semi"), media_fixes)
+    rows = derive(log, chunk=_CHUNK).join(chunks, "chunk", "left_semi")
+    named = experimental_videos(rows.dropDuplicates([POSITION]), media_fixes)
     runs = run_id(named, in_chunk, [POSITION], _SHOWING, "run")
     recut = _condense(runs, ["study_id", "run", *_SHOWING, "trial_type", "target", "target_side"])
     return measure(append([pieces.df.join(chunks, "chunk", "left_anti"), recut.drop("run")]))
@@ -147,15 +152,15 @@ def index_trials(log: DataFrame, roster: DataFrame, media_fixes: DataFrame) -> D
     pieces = _cut_pieces(log, media_fixes)
     split = pieces.needs_splitting(["study_id"])
     salt_by = "chunk" if split else None
-    in_order = ["first_seq"]
+    of_type = ["study_id", "trial_type"]
     return (
         lookup_join(pieces.df, roster, ["study_id"], "inner", salt_by)
-        .transform(run_id, ["study_id"], in_order, _SHOWING, "number", split)
+        .transform(run_id, ["study_id"], ["first_seq"], _SHOWING, "number", split)
         .where("n_samples > 0")
-        .transform(run_id, ["study_id", "trial_type"], in_order, ["number"], "ordinal", split)
+        .transform(run_id, of_type, ["number", "first_seq"], ["number"], "ordinal", split)
         .transform(
             attach_group_stats,
-            ["study_id", "number"],
+            [*of_type, "number"],
             salt_by,
             trial_start="min(first_ms)",
             trial_size="sum(n_samples)",
@@ -170,18 +175,27 @@ def list_trials(index: DataFrame) -> DataFrame:
     return summarize(index, TRIAL_COLUMNS, trial_end="max(last_ms)", n_samples="sum(n_samples)")
 
 
+def join_pieces(log: DataFrame, pieces: Measured) -> DataFrame:
+    """The log's rows that are samples of one of the pieces, with that piece's columns."""
+    return (
+        derive(log.drop(*pieces.df.columns), chunk=_CHUNK)
+        .join(pieces.as_lookup(), "chunk")
+        .where(f"{POSITION} >= first_seq AND {POSITION} <= last_seq")
+        .where(f"sample_bits[{_WORD_IN_CHUNK}] & {BIT} != 0")
+    )
+
+
 def trial_samples(log: DataFrame, index: Measured) -> DataFrame:
     """Each sample of the indexed trials once, with its piece's columns and ``time_from_zero``.
 
     The index knows which pieces had rows delivered twice, so only those pieces' rows are shuffled
     to remove the copies.
     """
-    placed = (
-        derive(log.drop(*index.df.columns), chunk=_CHUNK)
-        .join(index.as_lookup(), "chunk")
-        .where(f"{POSITION} >= first_seq AND {POSITION} <= last_seq")
-        .where(f"sample_bits[{_WORD_IN_CHUNK}] & {BIT} != 0")
-        .transform(derive, time_from_zero="recording_timestamp - trial_start")
+    placed = derive(
+        join_pieces(log, index),
+        time_from_zero="recording_timestamp - trial_start",
+        pupil_left=finite("pupil_left"),
+        pupil_right=finite("pupil_right"),
     )
     # Copies agree in time as well; with it in the key, time filters can run before the shuffle.
     repeated = placed.where("n_delivered > n_samples").dropDuplicates([POSITION, "time_from_zero"])
@@ -198,6 +212,5 @@ def flag_trackloss(df: DataFrame, max_validity: int = MAX_VALIDITY) -> DataFrame
 
 
 def classify_samples(samples: DataFrame) -> DataFrame:
-    """Flag trackloss and looks on samples that carry their pictures' boxes, and clean the pupils."""
-    classified = aoi_hits(flag_trackloss(samples))
-    return derive(classified, pupil_left=finite("pupil_left"), pupil_right=finite("pupil_right"))
+    """Flag trackloss and looks on samples that carry their pictures' boxes."""
+    return aoi_hits(flag_trackloss(samples))

@@ -11,6 +11,7 @@ from gazeframe.operators.groups import Measured, measure
 from gazeframe.operators.tables import derive, stack_labelled
 from gazeframe.session import side_by_side
 from gazeframe.sources.raw import read_table
+from gazeframe.sources.scratch import materialize
 
 GAZE_COLUMNS = (
     "study_id",
@@ -86,11 +87,19 @@ class Exports:
         counts = {TRACKED: self.tracked_exclusions, CODED: self.coded_exclusions}
         return roster.merge_counts(counts, "reason")
 
+    @cached_property
+    def boxes(self) -> DataFrame:
+        """The rectangle that stands for each picture and side."""
+        return materialize(aoi.settle_boxes(self.table("aoi_boxes")))
+
     def index_log(self, log: DataFrame) -> Measured:
         """The stored index of the kept participants' trials in a tracker log, with their boxes."""
-        listed = self.tracked_roster.selectExpr("study_id", "study_language", *COVARIATES)
-        index = tracker.index_trials(log, listed, self.table("media_fixes"))
-        boxes = aoi.settle_boxes(self.table("aoi_boxes"))
+
+        def find_trials() -> DataFrame:
+            listed = self.tracked_roster.selectExpr("study_id", "study_language", *COVARIATES)
+            return tracker.index_trials(log, listed, self.table("media_fixes"))
+
+        index, boxes = side_by_side(self.spark, find_trials, lambda: self.boxes)
         index = aoi.attach_boxes(index, self.table("picture_pairs"), boxes)
         return measure(index, longest_trial="coalesce(max(trial_size), 0)")
 

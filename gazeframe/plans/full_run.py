@@ -13,7 +13,7 @@ from gazeframe.functions.quoting import literal
 from gazeframe.operators.groups import needs_splitting
 from gazeframe.operators.tables import stack_labelled
 from gazeframe.plans.exports import Exports, combine_sites
-from gazeframe.plans.figures import site_curves, store_figures
+from gazeframe.plans.figures import fitted_curves, store_figures
 from gazeframe.plans.growth import Growth, store_growth
 from gazeframe.plans.load import store_coded_site, store_tracked_site
 from gazeframe.plans.looking import BinnedLooking, store_looking
@@ -55,8 +55,8 @@ def _pupil(exports: Exports, store: TableStore) -> None:
 
 def _figures(_: Exports, store: TableStore) -> None:
     terms = store.read("growth_curve_analysis").where("model = 'site'").select("term", "estimate")
-    effects = store.read("site_model_effects")
-    curves = site_curves(store.read("growth_curve_table"), dict(terms.collect()), effects)
+    bins, effects = store.read("growth_curve_table"), store.read("site_model_effects")
+    curves = fitted_curves(bins, dict(terms.collect()), effects, by=["site"])
     store_figures(curves, store.read("looking_time_analysis"), store)
 
 

@@ -42,12 +42,16 @@ def store_coded_site(exports: Exports, store: TableStore) -> DataFrame:
     """Store the coded site's samples, roster, exclusions and stray lines; return the samples."""
     lines, orders = exports.table("coded_trials"), exports.table("trial_orders")
     roster = exports.coded_roster
+
+    def store_roster_and_strays() -> None:
+        kept = store.write("coded_roster", roster)
+        store.write("lines_without_trial", hand_coded.unplaced_lines(lines, kept, orders))
+
     samples, *_ = side_by_side(
         exports.spark,
         lambda: store.write("ingest_hand_coded", exports.coded_samples()),
-        lambda: store.write("coded_roster", roster),
         lambda: store.write("coded_exclusions", exports.coded_exclusions),
-        lambda: store.write("lines_without_trial", hand_coded.unplaced_lines(lines, roster, orders)),
+        store_roster_and_strays,
     )
     return samples
 

@@ -41,7 +41,8 @@ def count_backgrounds(roster: DataFrame) -> DataFrame:
     """Participants per level of each attribute, by site and overall. Unknown is a level, too."""
     derived = {
         "equal_proficiency": recode("prof_eng = prof_o", _YES_NO),
-        "from_birth": recode("(aoa_en | aoa_o) = 0", _YES_NO),
+        # Unlike AND, a product is unknown as soon as either age is.
+        "from_birth": recode("boolean(int(aoa_en = 0) * int(aoa_o = 0))", _YES_NO),
     }
     attributes = ["gender", "ethnicity", "child_dom_lang", "study_lang_dom", *derived]
     levels = melt(derive(roster, **derived), ["site"], attributes, "attribute", "string")

@@ -53,24 +53,29 @@ class Pupillometry:
     """The cleaning steps of the pupil signal, for samples that carry their ``article_onset``.
 
     ``gaze_trials`` has one row per trial of the gaze analysis. ``split`` must be set if a trial
-    has too many samples for one task.
+    has too many samples for one task. The ``carry`` columns stay on the samples at every step.
     """
 
-    def __init__(self, samples: DataFrame, gaze_trials: DataFrame, split: bool) -> None:
+    def __init__(
+        self, samples: DataFrame, gaze_trials: DataFrame, split: bool, carry: Sequence[str] = ()
+    ) -> None:
+        self._kept = (*_SAMPLE, *carry)
         self.gaze_trials = gaze_trials.where(_AT_TRACKED_SITE)
         timed = pupil.align_to_onset(samples, "article_onset")
-        self._timed = timed.selectExpr(*_SAMPLE, "article_onset", "pupil_left", "pupil_right")
+        self._timed = timed.selectExpr(*self._kept, "article_onset", "pupil_left", "pupil_right")
         self._split = split
 
     @classmethod
-    def from_exports(cls, exports: Exports, looking: Looking | None = None) -> Self:
+    def from_exports(
+        cls, exports: Exports, looking: Looking | None = None, carry: Sequence[str] = ()
+    ) -> Self:
         """Clean the raw export directly. Pass ``looking`` if the gates have been applied already."""
         trials = (looking or Looking.from_exports(exports, [TRACKED])).analysed_trials
         index = exports.trial_index
         # Trials are picked on the index, before any sample is read. That can only make it smaller.
         picked = replace(index, df=with_onsets(index.df, trials, exports.table("article_onsets")))
         split = index.facts["longest_trial"] > max_group_rows(exports.spark)
-        return cls(exports.indexed_samples(picked), trials, split)
+        return cls(exports.indexed_samples(picked), trials, split, carry)
 
     @cached_property
     def aligned(self) -> DataFrame:
@@ -83,14 +88,14 @@ class Pupillometry:
         # Trials don't affect each other, and in this order both steps share one window pass.
         fitted = pupil.regress_eyes(self._timed, split=self._split)
         averaged = pupil.mean_pupil(pupil.require_pupil_coverage(fitted, split=self._split))
-        return averaged.selectExpr(*_SAMPLE, "left_fit", "right_fit", "mean_pupil")
+        return averaged.selectExpr(*self._kept, "left_fit", "right_fit", "mean_pupil")
 
     @cached_property
     def corrected(self) -> DataFrame:
         """The smoothed signal, and its rise above the trial's baseline."""
         smoothed = pupil.hann_smooth(self.regressed, split=self._split)
         corrected = pupil.baseline_correct(smoothed, split=self._split)
-        return corrected.selectExpr(*_SAMPLE, "smoothed", "baseline", "dilation")
+        return corrected.selectExpr(*self._kept, "smoothed", "baseline", "dilation")
 
 
 def count_pupil_trials(samples: DataFrame) -> DataFrame:
@@ -243,6 +248,13 @@ def pupil_participant_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.where(f"nearest <= {GRID_STEP_MS}").drop("epoch", "nearest")
 
 
+def pupil_dominance_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smooth time courses after the noun, by trial type and by whose dominant language was heard."""
+    by = ["study_lang_dom"]
+    corrected = Pupillometry.from_exports(Exports(spark, data_dir), carry=by).corrected
+    return _smooth_epochs(corrected, [NOUN], [*by, "trial_type"]).drop("epoch", "nearest")
+
+
 def gaze_pupil_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trial type, how a trial's dilation after the noun relates to its target looking."""
     cleaned = _clean(spark, data_dir)

@@ -69,6 +69,9 @@ SCHEMAS = {
     "media_fixes": "media_name string, study_order string, fixed_name string",
 }
 
+# The stored types that the Parquet reader converts to a declared one without loss.
+_ALSO_READABLE = {"bigint": ("int",), "double": ("float", "int"), "timestamp_ntz": ("timestamp",)}
+
 
 class SchemaError(ValueError):
     """Raw tables are missing, lack a declared column or store it with another type."""
@@ -92,7 +95,7 @@ def _schema_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]
     return [
         f"{name}.{column} should be {declared} but is {stored.get(column, 'missing')}"
         for column, declared in read_table(spark, data_dir, name).dtypes
-        if stored.get(column) != declared
+        if stored.get(column) not in (declared, *_ALSO_READABLE.get(declared, ()))
     ]
 
 

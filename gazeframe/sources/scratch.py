@@ -34,13 +34,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 _scratch_folder = cache(make_transient_folder)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``df`` now, and return it as a Parquet table that lasts until the application ends.
 
     Unlike a cache, the table outlives lost executors and cuts the lineage. Its real size is also
-    known afterwards, so Spark broadcasts it in a join only while it is small enough.
+    known afterwards, so Spark broadcasts it in a join only while it is small enough. A job that
+    runs for weeks can name a ``path`` of its own to reuse, so that such tables don't pile up.
     """
     spark = df.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    path = path or f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

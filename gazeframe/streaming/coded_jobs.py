@@ -88,21 +88,23 @@ class CodedTrialScores(DeliveryJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         kept, orders = self._kept, self._exports.table("trial_orders")
-        counts = hand_coded.count_codes(batch, self._gates.window).selectExpr(
-            "line_no",
-            "n_target",
-            "n_target + n_distractor AS n_usable",
-            "n_missing + n_other AS n_lost",
-            "n_target + n_distractor + n_missing + n_other AS n_samples",
-        )
-        scores = gaze.score_trials(counts, self._gates.max_loss)
-        codings = scores.join(hand_coded.choose_lines(batch, kept, orders), "line_no")
-        strays = hand_coded.unplaced_lines(batch, kept, orders)
-        side_by_side(
-            self.spark,
-            lambda: self._table.merge(batch_id, codings, self._keep_last),
-            lambda: write_batch(strays, self._strays, batch_id),
-        )
+
+        def upsert_scores() -> None:
+            counted = hand_coded.count_codes(batch, self._gates.window)
+            counts = ("n_target", "n_distractor", "n_missing", "n_other")
+            codings = derive(
+                hand_coded.choose_lines(counted, kept, orders, carry=counts),
+                n_usable="n_target + n_distractor",
+                n_lost="n_missing + n_other",
+                n_samples=" + ".join(counts),
+            )
+            scores = gaze.score_trials(codings, self._gates.max_loss)
+            self._table.merge(batch_id, scores, self._keep_last)
+
+        def keep_strays() -> None:
+            write_batch(hand_coded.unplaced_lines(batch, kept, orders), self._strays, batch_id)
+
+        side_by_side(self.spark, upsert_scores, keep_strays)
 
     def result(self) -> DataFrame:
         return self._table.read()

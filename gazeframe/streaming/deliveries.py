@@ -19,6 +19,9 @@ class DeliveryJob(ABC):
     raw_table: ClassVar[str]
     output_mode: ClassVar[str] = "append"
 
+    # Spark prunes no columns once a batch has reached ``apply``, so a job names those it reads.
+    columns: ClassVar[tuple[str, ...]] = ("*",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -43,8 +46,9 @@ class DeliveryJob(ABC):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        stream = reader.parquet(inbox, recursiveFileLookup=True).select(*self.columns)
         return (
-            self.prepare(reader.parquet(inbox, recursiveFileLookup=True))
+            self.prepare(stream)
             .writeStream.foreachBatch(self.apply)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")

@@ -1,13 +1,15 @@
 """The two kinds of stored state: a table that deliveries update, and a ledger of seen samples."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gazeframe.operators.copies import keep_unseen, position_bitmap
+from gazeframe.functions.quoting import literal
+from gazeframe.operators.copies import WORD, bitmap, keep_unseen, position_bitmap
+from gazeframe.operators.groups import measure
 from gazeframe.operators.tables import append, derive, small_table, summarize
 from gazeframe.sources import files
 
@@ -37,9 +39,13 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return _read_or_empty(spark, path, f"{schema}, batch bigint")
 
 
+def _batch_path(path: str, batch_id: int) -> str:
+    return f"{path}/batch={batch_id}"
+
+
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Append one batch to such a table. Repeating the batch replaces its earlier attempt."""
-    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    rows.write.mode("overwrite").parquet(_batch_path(path, batch_id))
 
 
 class UpdatedTable:
@@ -119,27 +125,48 @@ class UpdatedTable:
 
 
 class SampleLedger:
-    """Remembers for good which tracker rows have arrived, at one bit per row."""
+    """Remembers for good which tracker rows have arrived, at one bit per row.
+
+    Each batch adds its own entries and consults only those of earlier batches, within its own range
+    of positions. Repeating a batch therefore gives the same answer.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._path = spark, path
 
-    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Record a batch, and return once each of its rows that no earlier batch had.
-
-        Only the ledger's entries within the batch's range of positions are read.
+    def _record(self, entries: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's bitmaps, and return them with the bits of their words ``seen`` earlier."""
+        stored = measure(entries, _batch_path(self._path, batch_id), low="min(word)", high="max(word)")
+        low, high = (literal(stored.facts[end]) for end in ("low", "high"))
+        earlier = read_batches(self._spark, self._path, "word bigint, bits bigint").where(
+            f"batch < {batch_id} AND word >= {low} AND word <= {high}"
+        )
+        seen = summarize(earlier, ["word"], seen="bit_or(bits)")
+        return stored.df.join(seen, "word", "left").fillna(0, ["seen"])
+
+    def unseen_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Record a batch, and return once each of its rows that no earlier batch had."""
+        words = self._record(position_bitmap(batch), batch_id)
+        suspects = words.where("n_rows > bit_count(bits & ~seen)").select("word", "seen")
+        return keep_unseen(batch, measure(suspects, f"{self._path}_twice"))
+
+    def count_unseen(
+        self,
+        batch: DataFrame,
+        batch_id: int,
+        keys: Sequence[str],
+        counts: Mapping[str, str],
+        **extremes: str,
+    ) -> DataFrame:
+        """Record a batch, and count those rows without ever listing them.
+
+        The result has a few rows per ``keys``, to be added up. ``counts`` maps names to conditions.
+        ``extremes`` are further aggregates, which a repeated row must not be able to change.
         """
-        write_batch(position_bitmap(batch).sortWithinPartitions("word"), self._path, batch_id)
-        ledger = read_batches(self._spark, self._path, "word bigint, bits bigint, n_rows bigint")
-        low, high = ledger.where(f"batch = {batch_id}").selectExpr("min(word)", "max(word)").first()
-        if low is None:
-            return batch
-        words = summarize(
-            ledger.where(f"batch <= {batch_id} AND word >= {low} AND word <= {high}"),
-            ["word"],
-            seen=f"bit_or(IF(batch < {batch_id}, bits, 0L))",
-            arrived=f"bit_or(IF(batch = {batch_id}, bits, 0L))",
-            n_arrived=f"sum(IF(batch = {batch_id}, n_rows, 0L))",
+        bitmaps = {name: bitmap(condition) for name, condition in counts.items()}
+        entries = summarize(
+            derive(batch, word=WORD), ["word", *keys], bits=bitmap(), **bitmaps, **extremes
         )
-        suspects = words.where("n_arrived > bit_count(arrived & ~seen)")
-        return keep_unseen(batch, suspects.select("word", "seen"))
+        news = self._record(entries, batch_id).where("bits & ~seen != 0")
+        counted = (f"bit_count({name} & ~seen) AS {name}" for name in counts)
+        return news.selectExpr(*keys, *counted, *extremes)

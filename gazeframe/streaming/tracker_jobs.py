@@ -1,15 +1,12 @@
 """Streaming jobs over the eye tracker's deliveries. Each counts a repeated row only once."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
-from gazeframe.operators import monitoring
-from gazeframe.operators.aoi import settle_boxes
+from gazeframe.operators import aoi, gaze, monitoring, tracker
+from gazeframe.operators.groups import measure
 from gazeframe.operators.tables import summarize
-from gazeframe.operators.tracker import IS_SAMPLE
-from gazeframe.sources.raw import SCHEMAS, read_table
-from gazeframe.sources.scratch import materialize
+from gazeframe.plans.exports import Exports
+from gazeframe.sources.raw import SCHEMAS
 from gazeframe.streaming.deliveries import DeliveryJob
 from gazeframe.streaming.state import (
     DEFAULT_BUCKETS,
@@ -24,6 +21,10 @@ from gazeframe.streaming.state import (
 LATE_AFTER_HOURS = 24
 DEFAULT_DAYS_PER_PARTITION = 28
 
+_IDENTITY = ("sample_seq", "recording_name", "studio_event")
+_CLOCK = ("recording_start", "recording_timestamp")
+_GAZE = ("gaze_point_x_adc_spx", "gaze_point_y_adc_spx", "validity_left", "validity_right")
+
 
 class _TrackerJob(DeliveryJob):
     raw_table = "tracker_samples"
@@ -32,15 +33,12 @@ class _TrackerJob(DeliveryJob):
         super().__init__(spark, folder)
         self._ledger = SampleLedger(spark, f"{folder}/seen")
 
-    def _new_samples(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return self._ledger.unseen(batch, batch_id).where(IS_SAMPLE)
-
 
 class TrackerLanding(_TrackerJob):
     """Lands every tracker row exactly once in ``<folder>/table``, however often or late it comes."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(self._ledger.unseen(batch, batch_id), f"{self.folder}/table", batch_id)
+        write_batch(self._ledger.unseen_rows(batch, batch_id), f"{self.folder}/table", batch_id)
 
     def result(self) -> DataFrame:
         return read_batches(self.spark, f"{self.folder}/table", SCHEMAS[self.raw_table]).drop("batch")
@@ -58,72 +56,82 @@ class TrackerLanding(_TrackerJob):
         )
 
 
-class TracklossMonitor(_TrackerJob):
+class _SampleSummary(_TrackerJob):
+    """Merges what each batch's new samples add into a table."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: str) -> None:
+        super().__init__(spark, folder)
+        self._table = UpdatedTable(spark, folder, schema, partition)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(tracker.IS_SAMPLE)
+
+    def result(self) -> DataFrame:
+        return self._table.read()
+
+
+class TracklossMonitor(_SampleSummary):
     """Keeps each recording's loss of gaze per ten seconds, and flags the stretches with too much."""
 
+    columns = (*_IDENTITY, *_CLOCK, *_GAZE)
+
     def __init__(
         self, spark: SparkSession, folder: str, days_per_partition: int = DEFAULT_DAYS_PER_PARTITION
     ) -> None:
-        super().__init__(spark, folder)
         schema = """recording_name string, window_start timestamp_ntz, n_samples bigint,
                     n_lost bigint, loss double, alert boolean"""
-        self._table = UpdatedTable(spark, folder, schema, by_days("window_start", days_per_partition))
+        super().__init__(spark, folder, schema, by_days("window_start", days_per_partition))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        counts = monitoring.count_stretches(self._new_samples(batch, batch_id))
+        keys, conditions = monitoring.STRETCH, monitoring.STRETCH_COUNTS
+        samples = monitoring.label_stretches(batch)
+        counts = self._ledger.count_unseen(samples, batch_id, keys, conditions)
         self._table.merge(batch_id, counts, monitoring.merge_stretches)
 
-    def result(self) -> DataFrame:
-        return self._table.read()
-
 
-class MediaShowings(_TrackerJob):
+class MediaShowings(_SampleSummary):
     """Keeps the continuous showings of each video, which reveal replays, early stops and gaps.
 
     A late row can extend a showing or join two; the replaced ones then vanish from the table.
     """
 
+    columns = (*_IDENTITY, *_CLOCK, "media_name", "pupil_left", "pupil_right")
+
     def __init__(
         self, spark: SparkSession, folder: str, days_per_partition: int = DEFAULT_DAYS_PER_PARTITION
     ) -> None:
-        super().__init__(spark, folder)
         schema = """recording_name string, recording_start timestamp_ntz, media_name string,
                     first_ms bigint, last_ms bigint, n_samples bigint, n_both_eyes bigint"""
-        partition = by_days("recording_start", days_per_partition)
-        self._table = UpdatedTable(spark, folder, schema, partition)
+        super().__init__(spark, folder, schema, by_days("recording_start", days_per_partition))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        showings = monitoring.find_showings(self._new_samples(batch, batch_id))
-        self._table.merge(batch_id, showings, monitoring.merge_showings)
-
-    def result(self) -> DataFrame:
-        return self._table.read()
+        keys, conditions = monitoring.SLOT, monitoring.SLOT_COUNTS
+        samples = monitoring.label_slots(batch)
+        slots = self._ledger.count_unseen(samples, batch_id, keys, conditions, **monitoring.SLOT_SPAN)
+        self._table.merge(batch_id, monitoring.merge_slots(slots), monitoring.merge_showings)
 
 
-class VideoLooks(_TrackerJob):
+class VideoLooks(_SampleSummary):
     """Keeps running totals of looks at either picture, per recording and video.
 
     The name fixes, picture pairs and boxes in ``data_dir`` are taken to stand still.
     """
 
+    columns = (*_IDENTITY, "media_name", "recording_timestamp", *_GAZE)
+
     def __init__(
         self, spark: SparkSession, folder: str, data_dir: str, n_buckets: int = DEFAULT_BUCKETS
     ) -> None:
-        super().__init__(spark, folder)
-        self._data_dir = data_dir
         schema = """recording_name string, media_name string, trial_type string, n_samples bigint,
                     n_usable bigint, n_target bigint, n_distractor bigint, prop double"""
-        self._table = UpdatedTable(spark, folder, schema, by_hash("recording_name", n_buckets))
-
-    @cached_property
-    def _design(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        names = ("media_fixes", "picture_pairs", "aoi_boxes")
-        fixes, pairs, boxes = (read_table(self.spark, self._data_dir, name) for name in names)
-        return fixes, pairs, materialize(settle_boxes(boxes))
+        super().__init__(spark, folder, schema, by_hash("recording_name", n_buckets))
+        self._exports = Exports(spark, data_dir)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        counts = monitoring.count_video_looks(self._new_samples(batch, batch_id), *self._design)
+        videos = tracker.video_pieces(batch, self._exports.table("media_fixes"))
+        videos = aoi.attach_boxes(videos, self._exports.table("picture_pairs"), self._exports.boxes)
+        shown = tracker.join_pieces(batch, measure(videos, f"{self.folder}/pieces"))
+        samples = gaze.prepare_gaze(tracker.classify_samples(shown))
+        keys, conditions = monitoring.VIDEO, monitoring.VIDEO_COUNTS
+        counts = self._ledger.count_unseen(samples, batch_id, keys, conditions)
         self._table.merge(batch_id, counts, monitoring.merge_video_looks)
-
-    def result(self) -> DataFrame:
-        return self._table.read()

@@ -27,6 +27,7 @@ NAMES = [
     "growth_participant_effects",
     "growth_predictions",
     "figure_tables",
+    "growth_main_curves",
     "growth_covariate_panels",
     "growth_education_curves",
     "growth_participant_curves",
@@ -242,6 +243,11 @@ def test_curves_per_site_and_participant(results, predicted):
     assert_curves(results["growth_participant_curves"].to_pandas(), fitted, ["site", "study_id"])
 
 
+def test_the_main_models_curves(results, predicted):
+    fitted = predicted(models.TRIAL_TYPE_MODEL).dropna(subset="prop")
+    assert_curves(results["growth_main_curves"].to_pandas(), fitted, [])
+
+
 def banded(values, low, high):
     return np.select([values < low, values > high], ["low", "high"], "middle")
 

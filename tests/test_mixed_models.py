@@ -109,6 +109,16 @@ def test_identical_participants_give_a_singular_fit(spark):
     assert set(tuples(fitter.random_effects(fits[BASE]), "re_intercept", "re_time")) == {(0, 0)}
 
 
+def test_the_higher_of_two_peaks_is_found(spark):
+    rows = simulate(8, [300, 4, 4, 4, 4], sds=(0.4, 0.4, 1))
+    fit = fit_all(spark, rows, BASE)[1][BASE]
+    check = dense(rows, BASE)
+    ratios = [0, 0.03, 0.1, 0.35, 1, 1.6, 3]
+    grid = (np.array([a, b, 1]) * fit.variances["residual"] for a in ratios for b in ratios)
+    assert fit.deviance <= min(check.solve(point)[0] for point in grid)
+    assert fit.variances["intercept"] == 0
+
+
 def test_a_collinear_model_does_not_stop_the_others(spark, rows):
     collinear = MixedModel(("intercept", "time", "twice"), RANDOM)
     fitter, fits = fit_all(spark, rows.assign(twice=2 * rows.time + 1), BASE, collinear)
