@@ -29,6 +29,11 @@ def recode(value: str, mapping: Mapping[Scalar, Scalar], default: Scalar = None)
     return F.expr(f"CASE {value} {cases} ELSE {literal(default)} END")
 
 
+def level_position(value: str, levels: Sequence[Scalar]) -> Column:
+    """A value's 1-based place in a declared order of levels, to sort by; NULL if it has none."""
+    return recode(value, {level: position for position, level in enumerate(levels, start=1)})
+
+
 def compose_key(parts: Sequence[str], separator: str = "_", missing: str = "NA") -> Column:
     """The parts joined into one label. A NULL part keeps its place as ``missing``."""
     shown = ", ".join(f"coalesce(string({part}), {literal(missing)})" for part in parts)

@@ -59,6 +59,18 @@ def add_up_looks(counts: DataFrame, keys: Sequence[str], cols: GazeColumns = GAZ
     return summarize(counts, keys, **{name: f"sum({name})" for name in _count_columns(cols)})
 
 
+def count_looks_with_bins(
+    samples: DataFrame, keys: Sequence[str], bin_ms: int = BIN_MS, cols: GazeColumns = GAZE
+) -> DataFrame:
+    """``count_looks`` with an array ``bins`` of the same counts per ``bin_start``.
+
+    The samples must be limited to a window of time, which bounds the array's length.
+    """
+    bins = count_looks(bin_time(samples, bin_ms, cols), [*keys, "bin_start"], cols)
+    totals = {name: f"sum({name})" for name in _count_columns(cols)}
+    return summarize(bins, keys, bins=f"collect_list(struct(bin_start, {', '.join(totals)}))", **totals)
+
+
 def looking_share(counts: DataFrame, cols: GazeColumns = GAZE) -> DataFrame:
     """Add ``prop``, the first area's share of the usable samples; NULL if there are none."""
     return derive(counts, prop=f"try_divide(n_{cols.aois[0]}, n_samples - n_lost)")

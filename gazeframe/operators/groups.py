@@ -6,8 +6,9 @@ into one participant. Each operator here therefore has a second plan with the sa
 spreads a group over many tasks. ``needs_splitting`` measures which one a table calls for.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from gazeframe.functions.quoting import identifiers
 from gazeframe.operators.tables import derive, join_null_safe, over, summarize
-from gazeframe.sources.scratch import materialize
+from gazeframe.session import side_by_side
+from gazeframe.sources.scratch import materialize, scratch_path
 
 MAX_GROUP_ROWS_SETTING = "spark.gazeframe.maxGroupRows"
 MAX_BROADCAST_ROWS_SETTING = "spark.gazeframe.maxBroadcastRows"
@@ -74,6 +76,18 @@ def measure(df: DataFrame, path: str | None = None, /, **facts: str) -> Measured
     return Measured(stored, found.pop("n_rows"), found)
 
 
+def measure_parts(spark: SparkSession, parts: Sequence[Callable[[], DataFrame]]) -> Measured:
+    """Build and materialize the parts of one table side by side, so that none waits for another."""
+    paths = [scratch_path(spark) for _ in parts]
+
+    def store(part: Callable[[], DataFrame], path: str) -> Measured:
+        return measure(part(), path)
+
+    stored = side_by_side(spark, *(partial(store, *job) for job in zip(parts, paths, strict=True)))
+    table = spark.read.schema(stored[0].df.schema).parquet(*paths)
+    return Measured(table, sum(part.n_rows for part in stored), facts={})
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

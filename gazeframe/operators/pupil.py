@@ -66,15 +66,25 @@ def align_to_onset(
     return timed.where(f"{cols.event_time} >= {-before} AND {cols.time} <= {until}")
 
 
-def require_pupil_coverage(
-    samples: DataFrame, cols: PupilColumns = PUPIL, split: bool = False
-) -> DataFrame:
-    """Keep the trials in which both eyes were seen before the onset, and again from it on."""
+def _both_eyes_span(cols: PupilColumns) -> dict[str, str]:
     seen_at = f"IF({_both_eyes(cols)}, {cols.event_time}, NULL)"
-    spans = _per_trial(samples, cols, split, _first=f"min({seen_at})", _last=f"max({seen_at})")
+    return {"_first": f"min({seen_at})", "_last": f"max({seen_at})"}
+
+
+def _spanning_the_onset(spans: DataFrame) -> DataFrame:
     return spans.where("_first < 0 AND _last >= 0").drop("_first", "_last")
 
 
+def require_pupil_coverage(samples: DataFrame, cols: PupilColumns = PUPIL, split: bool = False) -> DataFrame:
+    """Keep the samples of trials in which both eyes were seen before the onset, and from it on."""
+    return _spanning_the_onset(_per_trial(samples, cols, split, **_both_eyes_span(cols)))
+
+
+def covered_trials(samples: DataFrame, cols: PupilColumns = PUPIL) -> DataFrame:
+    """Just the trials that ``require_pupil_coverage`` keeps, found without shuffling samples."""
+    return _spanning_the_onset(summarize(samples, [*cols.trial_key, cols.condition], **_both_eyes_span(cols)))
+
+
 def regress_eyes(samples: DataFrame, cols: PupilColumns = PUPIL, split: bool = False) -> DataFrame:
     """Add ``left_fit`` and ``right_fit``: each eye as predicted from the other within its trial.
 

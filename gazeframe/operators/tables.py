@@ -72,6 +72,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(theirs), F.expr(same), how).drop(*theirs.values())
 
 
+def patch_values(df: DataFrame, patches: DataFrame, column: str, fixed: str) -> DataFrame:
+    """Replace ``column`` by a patch's ``fixed`` value where all the patch's other columns match."""
+    patched = df.join(patches, [key for key in patches.columns if key != fixed], "left")
+    return derive(patched, **{column: f"coalesce({fixed}, {column})"}).drop(fixed)
+
+
 def complete(
     df: DataFrame, levels: Mapping[str, Sequence[Scalar]], zeros: Sequence[str] = ()
 ) -> DataFrame:

@@ -3,10 +3,11 @@
 A trial is a run of log rows that show one video, so finding trials looks like sorting every
 participant's rows. Instead, the log is only ever scanned:
 
-1. ``index_trials`` condenses it map-side into *pieces*: the part of a trial that lies in one chunk
-   of 256 log positions, with a bitmap of its samples. Name repairs, numbering and lookups all
-   happen on pieces, of which there are about two hundred times fewer than rows.
-2. ``trial_samples`` joins the rows to their pieces by chunk. That reads no text column, and no key
+1. ``cut_pieces`` condenses it map-side into *pieces*: the part of a trial that lies in one chunk
+   of 256 log positions, with a bitmap of its samples.
+2. ``index_trials`` numbers the trials. Like name repairs and lookups, that happens on the pieces,
+   of which there are about two hundred times fewer than rows.
+3. ``trial_samples`` joins the rows to their pieces by chunk. That reads no text column, and no key
    is hot, whichever participant or video dominates the log.
 """
 
@@ -21,7 +22,7 @@ from gazeframe.functions.text import name_field, strip_patterns
 from gazeframe.operators.aoi import aoi_hits
 from gazeframe.operators.copies import BIT, POSITION, WORD
 from gazeframe.operators.groups import Measured, attach_group_stats, lookup_join, measure, run_id
-from gazeframe.operators.tables import append, derive, over, summarize
+from gazeframe.operators.tables import append, derive, over, patch_values, summarize
 
 # The log's other rows are event markers, which carry no measurements.
 IS_SAMPLE = "studio_event IS NULL"
@@ -81,19 +82,14 @@ def parse_recording(df: DataFrame) -> DataFrame:
 def experimental_videos(df: DataFrame, media_fixes: DataFrame) -> DataFrame:
     """Correct and parse ``media_name``, and drop fillers, attention getters and blank screens."""
     named = derive(parse_recording(df), media_name=strip_patterns("media_name", [_VIDEO_EXTENSION]))
-    return (
-        named.join(media_fixes, ["media_name", "study_order"], "left")
-        .transform(derive, media_name="coalesce(fixed_name, media_name)")
-        .transform(
-            derive,
-            target=name_field("media_name", 0),
-            trial_type=name_field("media_name", 1),
-            target_side=name_field("media_name", 2),
-        )
-        .transform(derive, trial_type=strip_patterns("trial_type", _LANGUAGE_TAGS))
-        .where(f"trial_type IN ({literals(TRIAL_TYPES)})")
-        .drop("fixed_name")
+    parsed = derive(
+        patch_values(named, media_fixes, "media_name", fixed="fixed_name"),
+        target=name_field("media_name", 0),
+        trial_type=name_field("media_name", 1),
+        target_side=name_field("media_name", 2),
     )
+    typed = derive(parsed, trial_type=strip_patterns("trial_type", _LANGUAGE_TAGS))
+    return typed.where(f"trial_type IN ({literals(TRIAL_TYPES)})")
 
 
 def _condense(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -121,7 +117,7 @@ def video_pieces(log: DataFrame, media_fixes: DataFrame) -> DataFrame:
     return experimental_videos(_condense(derive(log, chunk=_CHUNK), _SHOWING), media_fixes)
 
 
-def _cut_pieces(log: DataFrame, media_fixes: DataFrame) -> Measured:
+def cut_pieces(log: DataFrame, media_fixes: DataFrame) -> Measured:
     """Cut every participant's part of every chunk into runs.
 
     Nearly always, equally named rows of a chunk form one run. The exception is A, B, A within a
@@ -142,14 +138,13 @@ def _cut_pieces(log: DataFrame, media_fixes: DataFrame) -> Measured:
     return measure(append([pieces.df.join(chunks, "chunk", "left_anti"), recut.drop("run")]))
 
 
-def index_trials(log: DataFrame, roster: DataFrame, media_fixes: DataFrame) -> DataFrame:
+def index_trials(pieces: Measured, roster: DataFrame) -> DataFrame:
     """The pieces of the listed participants' trials, with trial facts and the roster's columns.
 
     ``trial_number`` counts a participant's runs, markers included, so a skipped video leaves a
     gap. ``trial_number_type`` counts, per trial type, only the trials that have samples.
     ``trial_start`` is the time of the trial's earliest sample, and ``trial_size`` their number.
     """
-    pieces = _cut_pieces(log, media_fixes)
     split = pieces.needs_splitting(["study_id"])
     salt_by = "chunk" if split else None
     of_type = ["study_id", "trial_type"]
@@ -188,7 +183,7 @@ def join_pieces(log: DataFrame, pieces: Measured) -> DataFrame:
 def trial_samples(log: DataFrame, index: Measured) -> DataFrame:
     """Each sample of the indexed trials once, with its piece's columns and ``time_from_zero``.
 
-    The index knows which pieces had rows delivered twice, so only those pieces' rows are shuffled
+    The index knows which pieces had rows delivered twice, so only those pieces' rows are compared
     to remove the copies.
     """
     placed = derive(

@@ -25,6 +25,9 @@ GAZE_COLUMNS = (
     "distractor_look",
 )
 
+# Columns of the trial index that no sample needs.
+_ONLY_FOR_LISTING = ("recording_name", "media_name", "first_ms", "last_ms", "distractor_side")
+
 
 def combine_sites(samples: Mapping[str, DataFrame]) -> DataFrame:
     """Append the sites' samples on the noun's clock, counting a look at neither picture as lost."""
@@ -94,28 +97,25 @@ class Exports:
 
     def index_log(self, log: DataFrame) -> Measured:
         """The stored index of the kept participants' trials in a tracker log, with their boxes."""
-
-        def find_trials() -> DataFrame:
-            listed = self.tracked_roster.selectExpr("study_id", "study_language", *COVARIATES)
-            return tracker.index_trials(log, listed, self.table("media_fixes"))
-
-        index, boxes = side_by_side(self.spark, find_trials, lambda: self.boxes)
-        index = aoi.attach_boxes(index, self.table("picture_pairs"), boxes)
-        return measure(index, longest_trial="coalesce(max(trial_size), 0)")
+        pieces, boxes, listed = side_by_side(
+            self.spark,
+            lambda: tracker.cut_pieces(log, self.table("media_fixes")),
+            lambda: self.boxes,
+            lambda: self.tracked_roster.selectExpr("study_id", "study_language", *COVARIATES),
+        )
+        index = aoi.attach_boxes(tracker.index_trials(pieces, listed), self.table("picture_pairs"), boxes)
+        return measure(index.drop(*_ONLY_FOR_LISTING), longest_trial="coalesce(max(trial_size), 0)")
 
     @cached_property
     def trial_index(self) -> Measured:
         """The index of the whole tracker export."""
         return self.index_log(self.table("tracker_samples"))
 
-    def indexed_samples(self, index: Measured) -> DataFrame:
-        """The classified samples of all or part of ``trial_index``, with its columns."""
-        return tracker.classify_samples(tracker.trial_samples(self.table("tracker_samples"), index))
-
     @cached_property
     def tracker_samples(self) -> DataFrame:
         """The tracked site's classified samples, with the participants' covariates."""
-        return _with_covariates(self.indexed_samples(self.trial_index), tracker.SAMPLE_COLUMNS)
+        samples = tracker.trial_samples(self.table("tracker_samples"), self.trial_index)
+        return _with_covariates(tracker.classify_samples(samples), tracker.SAMPLE_COLUMNS)
 
     @cached_property
     def chosen_lines(self) -> Measured:

@@ -34,7 +34,7 @@ def _load(exports: Exports, store: TableStore) -> None:
 def _looking(exports: Exports, store: TableStore) -> None:
     samples = {TRACKED: store.read("ingest_tracker"), CODED: store.read("ingest_hand_coded")}
     rosters = {TRACKED: store.read("tracked_roster"), CODED: store.read("coded_roster")}
-    looking = BinnedLooking(combine_sites(samples), stack_labelled("site", rosters))
+    looking = BinnedLooking.from_samples(combine_sites(samples), stack_labelled("site", rosters))
     store_looking(looking, exports.exclusion_counts, store)
 
 

@@ -86,9 +86,8 @@ def canonical_aois(spark: SparkSession, data_dir: str, output_dir: str | None =
 def tracker_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept participant's tracker log cut into numbered trials, without fillers."""
     exports = Exports(spark, data_dir)
-    log_rows, fixes = exports.table("tracker_samples"), exports.table("media_fixes")
-    index = tracker.index_trials(log_rows, exports.tracked_roster.select("study_id"), fixes)
-    return tracker.list_trials(index)
+    pieces = tracker.cut_pieces(exports.table("tracker_samples"), exports.table("media_fixes"))
+    return tracker.list_trials(tracker.index_trials(pieces, exports.tracked_roster.select("study_id")))
 
 
 def ingest_tracker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,18 +1,17 @@
 """The looking stage: quality gates, and shares of looking per trial, time bin and participant."""
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gazeframe.design import BIN_MS, COVARIATES, GATES, PARTICIPANT, SITES, TRIAL, Gates
 from gazeframe.operators import gaze
-from gazeframe.operators.groups import Measured, measure
+from gazeframe.operators.groups import Measured, measure_parts
 from gazeframe.operators.summaries import mean_se
-from gazeframe.operators.tables import derive, over, summarize
+from gazeframe.operators.tables import append, derive, over, summarize
 from gazeframe.plans.exports import Exports
-from gazeframe.sources.scratch import materialize
 from gazeframe.sources.store import TableStore
 
 TRIALS_PER_TYPE = 8
@@ -25,38 +24,44 @@ _MIXING_COST = "prop_single - prop_mixed AS difference"
 class Looking:
     """The gated analysis of combined gaze samples.
 
-    The samples are read once, into stored counts per trial. Everything else except
-    ``clean_samples`` is computed from those counts.
+    Each of the ``loaders`` gives some trials' samples, such as one site's. They are read once, side
+    by side, into stored counts per trial. Everything except ``clean_samples`` comes from those.
     """
 
-    def __init__(self, samples: DataFrame, roster: DataFrame, gates: Gates = GATES) -> None:
-        self.samples = gaze.response_window(samples, gates.window)
-        self.roster = roster
-        self.gates = gates
+    def __init__(self, loaders: Sequence[Callable[[], DataFrame]], roster: DataFrame, gates: Gates) -> None:
+        self.roster, self.gates = roster, gates
+        self._loaders = loaders
 
     @classmethod
-    def from_exports(
-        cls, exports: Exports, sites: Sequence[str] = SITES, gates: Gates = GATES
-    ) -> Self:
+    def from_samples(cls, samples: DataFrame, roster: DataFrame, gates: Gates = GATES) -> Self:
+        """Analyse a table of samples."""
+        return cls([lambda: samples], roster, gates)
+
+    @classmethod
+    def from_exports(cls, exports: Exports, sites: Sequence[str] = SITES, gates: Gates = GATES) -> Self:
         """Analyse the raw exports directly, without storing the samples in between."""
-        return cls(exports.gaze_samples(sites, gates.window), exports.roster(sites), gates)
+        loaders = [partial(exports.gaze_samples, [site], gates.window) for site in sites]
+        return cls(loaders, exports.roster(sites), gates)
 
-    def _count_trials(self) -> DataFrame:
-        return gaze.count_looks(self.samples, _TRIAL_FACTS)
+    def _count(self, samples: DataFrame) -> DataFrame:
+        return gaze.count_looks(samples, _TRIAL_FACTS)
 
     @cached_property
-    def _trials(self) -> Measured:
-        return measure(gaze.score_trials(self._count_trials(), self.gates.max_loss))
+    def _counts(self) -> Measured:
+        def count(load: Callable[[], DataFrame]) -> DataFrame:
+            return self._count(gaze.response_window(load(), self.gates.window))
+
+        return measure_parts(self.roster.sparkSession, [partial(count, load) for load in self._loaders])
 
-    @property
+    @cached_property
     def trials(self) -> DataFrame:
         """Every trial with samples in the response window, scored and gated by its trackloss."""
-        return self._trials.df
+        return gaze.score_trials(self._counts.df, self.gates.max_loss)
 
     @cached_property
     def lopsided(self) -> bool:
         """Whether a participant has so many trials that joins by participant must be salted."""
-        return self._trials.needs_splitting(PARTICIPANT)
+        return self._counts.needs_splitting(PARTICIPANT)
 
     @cached_property
     def participants(self) -> DataFrame:
@@ -76,7 +81,8 @@ class Looking:
     @cached_property
     def clean_samples(self) -> DataFrame:
         """The analysed trials' samples in the response window, lost ones included."""
-        return gaze.keep_trials(self.samples, self.analysed_trials)
+        samples = gaze.response_window(append(load() for load in self._loaders), self.gates.window)
+        return gaze.keep_trials(samples, self.analysed_trials)
 
     def only_analysed(self, df: DataFrame) -> DataFrame:
         """The analysed participants' rows of a table with only a few rows per participant."""
@@ -123,20 +129,15 @@ class Looking:
 
 
 class BinnedLooking(Looking):
-    """``Looking`` that also has time bins. It counts samples per bin, and adds bins up to trials."""
-
-    @cached_property
-    def _bins(self) -> DataFrame:
-        binned = gaze.bin_time(self.samples)
-        return materialize(gaze.count_looks(binned, [*_TRIAL_FACTS, "bin_start"]))
+    """``Looking`` in which each trial also carries its counts per time bin."""
 
-    def _count_trials(self) -> DataFrame:
-        return gaze.add_up_looks(self._bins, _TRIAL_FACTS)
+    def _count(self, samples: DataFrame) -> DataFrame:
+        return gaze.count_looks_with_bins(samples, _TRIAL_FACTS)
 
     @cached_property
     def target_bins(self) -> DataFrame:
         """The analysed trials' counts per bin, with the target's share ``prop``."""
-        return gaze.looking_share(gaze.keep_trials(self._bins, self.analysed_trials))
+        return gaze.looking_share(self.analysed_trials.selectExpr(*TRIAL, "trial_type", "inline(bins)"))
 
     @cached_property
     def binned_proportions(self) -> DataFrame:

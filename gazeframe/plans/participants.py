@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gazeframe.design import CODED, OVERALL, PARTICIPANT, SITES, TRACKED
 from gazeframe.functions.quoting import literals
-from gazeframe.functions.text import format_numbers, recode
+from gazeframe.functions.text import format_numbers, level_position, recode
 from gazeframe.operators.summaries import describe_by, equal_width_bins, melt
 from gazeframe.operators.t_tests import t_test_one_sample, t_test_welch
 from gazeframe.operators.tables import (
@@ -134,6 +134,7 @@ def attrition_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many participants and trials each site has left at every step towards the analysis."""
     exports = Exports(spark, data_dir)
     looking = Looking.from_exports(exports)
+    in_window = looking.participants
     lists = {TRACKED: "tracked_subjects", CODED: "coded_subjects"}
     listed = {site: exports.table(name).select("study_id") for site, name in lists.items()}
     recorded = summarize(exports.recorded_trials, PARTICIPANT, n_trials="count(*)")
@@ -142,8 +143,8 @@ def attrition_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         "listed": (stack_labelled("site", listed), "NULL"),
         "kept": (looking.roster, "NULL"),
         "recorded": (recorded, "n_trials"),
-        "in_window": (looking.participants, "n_trials"),
-        "low_trackloss": (looking.participants.where("n_passing > 0"), "n_passing"),
+        "in_window": (in_window, "n_trials"),
+        "low_trackloss": (in_window.where("n_passing > 0"), "n_passing"),
         "enough_trials": (looking.analysed_participants, "n_passing"),
     }
     members = {step: df.selectExpr("site", f"bigint({n}) AS n") for step, (df, n) in steps.items()}
@@ -151,10 +152,8 @@ def attrition_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         stack_labelled("step", members), ["site", "step"], n_participants="count(*)", n="sum(n)"
     )
     before_trials = literals(step for step, (_, n) in steps.items() if n == "NULL")
-    return complete(counts, {"site": SITES, "step": list(steps)}, ["n_participants", "n"]).selectExpr(
-        "site",
-        f"int(array_position(array({literals(steps)}), step)) AS step_number",
-        "step",
-        "n_participants",
-        f"IF(step IN ({before_trials}), NULL, n) AS n_trials",
-    )
+    return derive(
+        complete(counts, {"site": SITES, "step": list(steps)}, zeros=["n_participants", "n"]),
+        step_number=level_position("step", list(steps)),
+        n_trials=f"IF(step IN ({before_trials}), NULL, n)",
+    ).select("site", "step_number", "step", "n_participants", "n_trials")

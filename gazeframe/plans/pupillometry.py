@@ -21,6 +21,7 @@ from gazeframe.operators.smoothing import GRID_STEP_MS, smooth_curve
 from gazeframe.operators.summaries import box_summary
 from gazeframe.operators.t_tests import t_test_paired
 from gazeframe.operators.tables import derive, stack_labelled, summarize
+from gazeframe.operators.tracker import trial_samples
 from gazeframe.plans.exports import Exports
 from gazeframe.plans.looking import Looking
 from gazeframe.sources.scratch import materialize
@@ -75,7 +76,12 @@ class Pupillometry:
         # Trials are picked on the index, before any sample is read. That can only make it smaller.
         picked = replace(index, df=with_onsets(index.df, trials, exports.table("article_onsets")))
         split = index.facts["longest_trial"] > max_group_rows(exports.spark)
-        return cls(exports.indexed_samples(picked), trials, split, carry)
+        return cls(trial_samples(exports.table("tracker_samples"), picked), trials, split, carry)
+
+    @cached_property
+    def trials(self) -> DataFrame:
+        """The trials with usable pupil data."""
+        return pupil.covered_trials(self._timed)
 
     @cached_property
     def aligned(self) -> DataFrame:
@@ -98,9 +104,9 @@ class Pupillometry:
         return corrected.selectExpr(*self._kept, "smoothed", "baseline", "dilation")
 
 
-def count_pupil_trials(samples: DataFrame) -> DataFrame:
-    """How many trials of each type every participant has among the samples."""
-    trials = samples.select(*_TRIAL, "trial_type").distinct()
+def count_pupil_trials(rows: DataFrame) -> DataFrame:
+    """How many trials of each type every participant has in a table of trials or samples."""
+    trials = rows.select(*_TRIAL, "trial_type").distinct()
     return summarize(trials, ["study_id", "trial_type"], n_trials="count(*)")
 
 
@@ -179,13 +185,13 @@ def pupil_corrected_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pupil_trial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trials of each type every participant brings to the pupil analysis."""
-    return count_pupil_trials(pupil_aligned_samples(spark, data_dir))
+    return count_pupil_trials(_clean(spark, data_dir).trials)
 
 
 def pupil_trial_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the gaze analysis's trials that also enter the pupil analysis."""
     cleaned = _clean(spark, data_dir)
-    return retention(cleaned.gaze_trials, count_pupil_trials(cleaned.aligned))
+    return retention(cleaned.gaze_trials, count_pupil_trials(cleaned.trials))
 
 
 def pupil_condition_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from gazeframe.functions.numbers import lenient_number
-from gazeframe.functions.quoting import identifier, literal, literals
+from gazeframe.functions.quoting import identifier, literals
 
 UTF_8 = "utf-8"
 UTF_8_BOM = "utf-8-bom"

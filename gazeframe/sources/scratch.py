@@ -34,6 +34,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 _scratch_folder = cache(make_transient_folder)
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for files that last until the application ends."""
+    return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``df`` now, and return it as a Parquet table that lasts until the application ends.
 
@@ -42,6 +47,6 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     runs for weeks can name a ``path`` of its own to reuse, so that such tables don't pile up.
     """
     spark = df.sparkSession
-    path = path or f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    path = path or scratch_path(spark)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -26,7 +26,7 @@ def trial(who, number, kind, looks, site="tracked"):
 
 def analyse(spark, *trials):
     samples = frame(spark, SAMPLES, *(row for rows in trials for row in rows))
-    return Looking(samples, samples.select("site", "study_id").distinct())
+    return Looking.from_samples(samples, samples.select("site", "study_id").distinct())
 
 
 def test_a_look_at_neither_picture_is_lost(spark):
@@ -65,7 +65,7 @@ def test_trials_weigh_equally_and_both_types_are_required(spark):
     assert keyed(looking.participant_trackloss, "site")["tracked"]["trackloss"] == 3 / 17
     holes = ("single_1", "single_2", "single_3", "mixed_4", "n_extra")
     assert tuples(looking.score_matrix, *holes) == [(1.0, None, 0.0, 0.5, 1)]
-    again = Looking(looking.clean_samples, looking.roster)
+    again = Looking.from_samples(looking.clean_samples, looking.roster)
     assert tuples(again.clean_samples) == tuples(looking.clean_samples)
 
 

@@ -41,7 +41,10 @@ def fit_all(spark, rows, *models):
 
 def dense(rows, model):
     used = rows.dropna(subset=["y", *model.columns]).assign(intercept=1.0)
-    x, z = (np.column_stack([used[t.split(":")].prod(axis=1) for t in terms]) for terms in (model.fixed, model.random))
+    x, z = (
+        np.column_stack([used[term.split(":")].prod(axis=1) for term in terms])
+        for terms in (model.fixed, model.random)
+    )
     return brute_force.DenseMixedModel(x, z, used.y.to_numpy(), used.who.to_numpy())
 
 

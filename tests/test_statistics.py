@@ -91,13 +91,14 @@ def test_a_degenerate_linear_model_keeps_only_its_count(table, y, terms):
 
 def test_sums_of_squares_are_sequential(points, table):
     x, level, y = points
-    dummies = [f"int(level = {k})" for k in range(3)]
-    found = keyed(regression.factorial_anova(table, "y", {"x": ["x"], "f": dummies, "again": ["level"]}), "term")
+    terms = {"x": ["x"], "factor": [f"int(level = {k})" for k in range(3)], "again": ["level"]}
+    found = keyed(regression.factorial_anova(table, "y", terms), "term")
     after_x = brute_force.least_squares(y, x)[2]
     residual = brute_force.least_squares(y, x, level == 0, level == 1)[2]
     f = (after_x - residual) / 2 / (residual / 36)
     assert found["x"]["sum_sq"] == approx(40 * y.var() - after_x)
-    assert (found["f"]["df"], found["f"]["f"], found["f"]["p"]) == approx((2, f, brute_force.f_tail(f, 2, 36)))
+    factor = found["factor"]
+    assert (factor["df"], factor["f"], factor["p"]) == approx((2, f, brute_force.f_tail(f, 2, 36)))
     assert list(found["again"].values()) == ["again", 0, 0.0, None, None, None]
     assert list(found["residuals"].values()) == approx(["residuals", 36, residual, residual / 36, None, None])
 

@@ -148,7 +148,7 @@ def test_the_coded_curve_grows_with_each_delivery(deliver):
     header = {"line_no": 1, "sub_num": "Sub Num", "f_0": "0"}
     deliver(coded_jobs.CodedTimeCourse, [header, {"line_no": 2, "f_m33": "1", "f_m100": "0.5"}])
     job = deliver(coded_jobs.CodedTimeCourse, [{"line_no": 3, "f_m33": "1", "f_m67": "0"}])
-    curve = {key: tuple(row.values())[2:] for key, row in keyed(job.result(), "trial_type", "bin_start").items()}
+    curve = {row[:2]: row[2:] for row in tuples(job.result())}
     assert len(curve) == 79
     assert curve["Single", -100] == (2, 1, 3, 2 / 3)
     assert curve["Single", 0] == (0, 0, 6, None)
@@ -179,7 +179,7 @@ def test_an_older_decision_that_comes_late_changes_only_the_count(deliver, tiny_
     )
 
 
-def test_late_rows_renumber_trials_in_the_refreshed_table(spark, tiny_study, tiny_plain, tmp_path, monkeypatch):
+def test_late_rows_renumber_refreshed_trials(spark, tiny_study, tiny_plain, tmp_path, monkeypatch):
     def refresher():
         return TrialRefresher(spark, str(tmp_path), tiny_study)
 

@@ -90,9 +90,11 @@ def test_the_dominance_anova(results, table):
 
 
 def test_covariate_trends(results, table):
-    found, summary = keyed(results["covariate_trends"], "panel", "site", "trial_type", "point"), table("looking_time_analysis")
+    found = keyed(results["covariate_trends"], "panel", "site", "trial_type", "point")
+    summary = table("looking_time_analysis")
     panels = {"edu": ("edu_years", -1), "edu_over_10": ("edu_years", 10), "mix_over_15": ("lang_mix", 15)}
-    for (panel, (name, above)), site, kind in product(panels.items(), ["all", "coded", "tracked"], ["Mixed", "Single"]):
+    for panel, site, kind in product(panels, ["all", "coded", "tracked"], ["Mixed", "Single"]):
+        name, above = panels[panel]
         rows = summary[(summary[name] > above) & (summary.trial_type == kind)]
         rows = rows if site == "all" else rows[rows.site == site]
         if len(rows) < 3 or rows[name].nunique() < 2:

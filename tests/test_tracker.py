@@ -8,7 +8,7 @@ import pytest
 
 from gazeframe.operators import audits, tracker
 from gazeframe.operators.groups import MAX_BROADCAST_ROWS_SETTING, MAX_GROUP_ROWS_SETTING, measure
-from tests.support import frame, keyed, raw_rows, settings, tuples
+from tests.support import frame, raw_rows, settings, tuples
 
 A, B = "Otter_EngSingle_L.wmv", "Heron_FrMixed_R.wmv"
 
@@ -22,7 +22,8 @@ def index_of(spark, rows):
     roster = frame(spark, "study_id string", ("S1",), ("S2",))
     fix = {"media_name": "Oter_EngDraft_L", "study_order": "E1", "fixed_name": "Otter_EngSingle_L"}
     log = raw_rows(spark, "tracker_samples", rows)
-    return log, tracker.index_trials(log, roster, raw_rows(spark, "media_fixes", [fix]))
+    pieces = tracker.cut_pieces(log, raw_rows(spark, "media_fixes", [fix]))
+    return log, tracker.index_trials(pieces, roster)
 
 
 def test_markers_number_trials_but_do_not_start_their_clock(spark):
@@ -113,7 +114,7 @@ def test_the_data_dictionary_counts_repeated_rows_once(spark):
         )
     ]
     log = raw_rows(spark, "tracker_samples", rows + rows[2:])
-    found = {name: tuple(row.values())[1:] for name, row in keyed(audits.data_dictionary(log), "column_name").items()}
+    found = {row[0]: row[1:] for row in tuples(audits.data_dictionary(log))}
     assert found["sample_seq"] == ("numeric", 0, 11, 2.0**60, 2.0**60, None)
     assert found["pupil_left"] == ("numeric", 8, 2, 0.0, 3.5, None)
     assert found["pupil_right"] == ("numeric", 11, 0, None, None, None)
