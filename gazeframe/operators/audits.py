@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from gazeframe.functions.numbers import finite
 from gazeframe.functions.quoting import literals
+from gazeframe.functions.text import recode
 from gazeframe.operators.copies import POSITION, WORD, count_once
 from gazeframe.operators.summaries import melt
 from gazeframe.operators.tables import append, derive, over, summarize
@@ -35,7 +36,11 @@ def unmatched(counts: DataFrame, other: DataFrame, other_key: str, on: str = "ke
 
 
 def _distinct_values(log: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
-    return melt(log, [], columns, "column_name", kind).where("value IS NOT NULL").distinct()
+    # Until the rows are few, a column goes by its number, which hashes faster than its name.
+    cells = ", ".join(f"{number}, CAST({name} AS {kind})" for number, name in enumerate(columns))
+    values = log.selectExpr(f"stack({len(columns)}, {cells}) AS (number, value)")
+    distinct = values.where("value IS NOT NULL").distinct()
+    return derive(distinct, column_name=recode("number", dict(enumerate(columns))))
 
 
 def _profile_numbers(values: DataFrame) -> DataFrame:

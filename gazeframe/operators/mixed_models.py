@@ -290,26 +290,25 @@ class MixedModelFitter:
         return derive(estimated, **covariates).drop("covariates")
 
 
-def prediction(coefficients: Mapping[str, float | None], random: Sequence[str]) -> Column:
-    """A model's fixed terms plus the participant's own ``re_<term>`` for each random term.
+@dataclass(frozen=True)
+class Predictor:
+    """A fit's coefficients with its table of ``random_effects``, either of which may be stored."""
 
-    A participant without such effects gets the common curve.
-    """
-    weights = [(literal(value), term) for term, value in coefficients.items()]
-    weights += [(f"coalesce({identifier(_EFFECT + term)}, 0)", term) for term in random]
-    return F.expr(" + ".join(f"{weight} * {_product(factors(term))}" for weight, term in weights))
-
-
-def predict(
-    rows: DataFrame,
-    coefficients: Mapping[str, float | None],
-    effects: DataFrame,
-    keys: Sequence[str],
-    out: str,
-    salt_by: str | None = None,
-) -> DataFrame:
-    """Add each row's ``prediction``, from the ``effects`` that ``random_effects`` gave the fit."""
-    lacking = [name for name in effects.columns if name not in rows.columns]
-    joined = lookup_join(rows, effects.select(*keys, *lacking), keys, "left", salt_by)
-    random = [name.removeprefix(_EFFECT) for name in lacking if name.startswith(_EFFECT)]
-    return derive(joined, **{out: prediction(coefficients, random)}).drop(*lacking)
+    coefficients: Mapping[str, float | None]
+    effects: DataFrame
+
+    @property
+    def expression(self) -> Column:
+        """The prediction for a row joined to its effects. Without any, it is the common curve."""
+        own = [name for name in self.effects.columns if name.startswith(_EFFECT)]
+        weights = [(literal(value), term) for term, value in self.coefficients.items()]
+        weights += [(f"coalesce({identifier(name)}, 0)", name.removeprefix(_EFFECT)) for name in own]
+        return F.expr(" + ".join(f"{weight} * {_product(factors(term))}" for weight, term in weights))
+
+    def predict(
+        self, rows: DataFrame, keys: Sequence[str], out: str, salt_by: str | None = None
+    ) -> DataFrame:
+        """Add each row's prediction: the fixed terms plus its participant's own effects."""
+        lacking = [name for name in self.effects.columns if name not in rows.columns]
+        joined = lookup_join(rows, self.effects.select(*keys, *lacking), keys, "left", salt_by)
+        return derive(joined, **{out: self.expression}).drop(*lacking)

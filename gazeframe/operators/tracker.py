@@ -92,8 +92,8 @@ def experimental_videos(df: DataFrame, media_fixes: DataFrame) -> DataFrame:
     return typed.where(f"trial_type IN ({literals(TRIAL_TYPES)})")
 
 
-def _condense(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One piece per chunk and ``keys``."""
+def _condense(rows: DataFrame, keys: Sequence[str], copies: str = "1") -> DataFrame:
+    """One piece per chunk and ``keys``. Each row stands for ``copies`` delivered ones."""
     words = (
         f"bit_or(IF({IS_SAMPLE} AND {_WORD_IN_CHUNK} = {word}, {BIT}, 0L))"
         for word in range(_WORDS_PER_CHUNK)
@@ -106,7 +106,7 @@ def _condense(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         first_ms=f"min(IF({IS_SAMPLE}, recording_timestamp, NULL))",
         last_ms=f"max(IF({IS_SAMPLE}, recording_timestamp, NULL))",
         sample_bits=f"array({', '.join(words)})",
-        n_delivered=f"count_if({IS_SAMPLE})",
+        n_delivered=f"sum(IF({IS_SAMPLE}, {copies}, 0))",
     )
     counts = (f"bit_count(sample_bits[{word}])" for word in range(_WORDS_PER_CHUNK))
     return derive(pieces, n_samples=" + ".join(counts))
@@ -132,9 +132,10 @@ def cut_pieces(log: DataFrame, media_fixes: DataFrame) -> Measured:
         return pieces
     chunks = measure(pieces.df.where("tangled").select("chunk").distinct()).as_lookup()
     rows = derive(log, chunk=_CHUNK).join(chunks, "chunk", "left_semi")
-    named = experimental_videos(rows.dropDuplicates([POSITION]), media_fixes)
-    runs = run_id(named, in_chunk, [POSITION], _SHOWING, "run")
-    recut = _condense(runs, ["study_id", "run", *_SHOWING, "trial_type", "target", "target_side"])
+    row = ["chunk", POSITION, *_SHOWING, "recording_timestamp", "studio_event"]
+    once = summarize(rows, row, n="count(*)")
+    runs = run_id(experimental_videos(once, media_fixes), in_chunk, [POSITION], _SHOWING, "run")
+    recut = _condense(runs, ["study_id", "run", *_SHOWING, "trial_type", "target", "target_side"], copies="n")
     return measure(append([pieces.df.join(chunks, "chunk", "left_anti"), recut.drop("run")]))
 
 

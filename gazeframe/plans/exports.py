@@ -63,9 +63,9 @@ class Exports:
 
     @cached_property
     def coded_roster(self) -> DataFrame:
-        """The coded site's kept participants."""
+        """The coded site's kept participants. They take several steps to find, so they are stored."""
         lists = ("coded_subjects", "comprehension_scores", "keeper_decisions")
-        return roster.build_coded_roster(*map(self.table, lists))
+        return materialize(roster.build_coded_roster(*map(self.table, lists)))
 
     def roster(self, sites: Sequence[str] = SITES) -> DataFrame:
         """The kept participants of the given sites."""

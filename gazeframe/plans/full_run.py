@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gazeframe.design import CODED, PARTICIPANT, PUPIL, TRACKED
 from gazeframe.functions.quoting import literal
 from gazeframe.operators.groups import needs_splitting
+from gazeframe.operators.mixed_models import Predictor
 from gazeframe.operators.tables import stack_labelled
 from gazeframe.plans.exports import Exports, combine_sites
 from gazeframe.plans.figures import fitted_curves, store_figures
@@ -55,8 +56,8 @@ def _pupil(exports: Exports, store: TableStore) -> None:
 
 def _figures(_: Exports, store: TableStore) -> None:
     terms = store.read("growth_curve_analysis").where("model = 'site'").select("term", "estimate")
-    bins, effects = store.read("growth_curve_table"), store.read("site_model_effects")
-    curves = fitted_curves(bins, dict(terms.collect()), effects, by=["site"])
+    model = Predictor(dict(terms.collect()), store.read("site_model_effects"))
+    curves = fitted_curves(store.read("growth_curve_table"), model, by=["site"])
     store_figures(curves, store.read("looking_time_analysis"), store)
 
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gazeframe.design import COVARIATES, MIXED, PARTICIPANT, SINGLE, TRIAL
 from gazeframe.operators import model_tables
 from gazeframe.operators.groups import lookup_join
-from gazeframe.operators.mixed_models import Fit, MixedModel, MixedModelFitter, predict
+from gazeframe.operators.mixed_models import Fit, MixedModel, MixedModelFitter, Predictor
 from gazeframe.operators.model_terms import code_contrast, indicator, orthogonal_time
 from gazeframe.operators.tables import derive
 from gazeframe.plans import growth_models as models
@@ -38,9 +38,9 @@ class GrowthFits:
     fits: dict[str, Fit]
     parents: dict[str, tuple[str, Fit]]
 
-    def effects(self, name: str) -> DataFrame:
-        """Each participant's departure from one model's common curve."""
-        return self.fitter.random_effects(self.fits[name])
+    def predictor(self, name: str) -> Predictor:
+        """One model's coefficients, with each participant's departure from the common curve."""
+        return Predictor(self.fits[name].coefficients, self.fitter.random_effects(self.fits[name]))
 
 
 class Growth:
@@ -85,11 +85,8 @@ class Growth:
 
     def fit(self, named: Mapping[str, MixedModel], with_parents: bool = False) -> GrowthFits:
         """Fit models side by side, and log how each fit ended."""
-        covariates = frozenset(self.participants.columns)
-        parents = {}
-        for name in named.keys() & models.STEPS.keys() if with_parents else ():
-            parent = models.ladder_model(models.STEPS[name].parent)
-            parents[name] = replace(parent, requires=named[name].columns & covariates - parent.columns)
+        steps = [name for name in named if with_parents and name in models.STEPS]
+        parents = {name: models.parent_on_same_rows(name) for name in steps}
         wanted = [*named.values(), *parents.values()]
         fitter = MixedModelFitter(self.observations, self.participants, PARTICIPANT, "prop", wanted)
         fitted = fitter.fit(wanted)
@@ -100,12 +97,15 @@ class Growth:
         refits = {name: (models.STEPS[name].parent, fitted[model]) for name, model in parents.items()}
         return GrowthFits(fitter, fits, refits)
 
+    def predictor(self, name: str, family: Mapping[str, MixedModel]) -> Predictor:
+        """Fit just one model of a family, to predict with it."""
+        return self.fit({name: family[name]}).predictor(name)
+
     def predictions(self, named: Mapping[str, MixedModel]) -> DataFrame:
         """Every bin with one column of predictions per model, under the model's name."""
         fitted, rows = self.fit(named), self.observations
-        for name, fit in fitted.fits.items():
-            effects = fitted.effects(name)
-            rows = predict(rows, fit.coefficients, effects, PARTICIPANT, name, self._salt_by)
+        for name in named:
+            rows = fitted.predictor(name).predict(rows, PARTICIPANT, name, self._salt_by)
         return rows.select(*_OBSERVED, *named)
 
 
@@ -121,7 +121,7 @@ def store_growth(growth: Growth, store: TableStore) -> dict[str, DataFrame]:
         growth_curve_table=growth.table,
         growth_curve_analysis=model_tables.fixed_effects(store.spark, fitted.fits),
         growth_variances=model_tables.variance_components(store.spark, fitted.fits),
-        site_model_effects=fitted.effects("site"),
+        site_model_effects=fitted.predictor("site").effects,
     )
 
 
@@ -219,7 +219,7 @@ def growth_random_slope_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_participant_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each participant's level, slope and curvature depart from the main model's curve."""
-    return model_growth(spark, data_dir).fit({"m1": models.TRIAL_TYPE_MODEL}).effects("m1")
+    return model_growth(spark, data_dir).predictor("m1", models.PUBLISHED).effects
 
 
 def growth_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

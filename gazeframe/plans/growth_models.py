@@ -72,6 +72,12 @@ def ladder_model(name: str, *more: str) -> MixedModel:
     return ladder_model(STEPS[name].parent, *STEPS[name].added, *more)
 
 
+def parent_on_same_rows(name: str) -> MixedModel:
+    """The parent of one of the ``STEPS``, restricted to the rows that the step's model can use."""
+    parent = ladder_model(STEPS[name].parent)
+    return replace(parent, requires=ladder_model(name).columns - parent.columns)
+
+
 PUBLISHED = {name: ladder_model(name) for name in ("base", *_PUBLISHED_STEPS)}
 EXPLORATORY = {name: ladder_model(name) for name in _EXPLORATORY_STEPS}
 RANDOM_SLOPES = {

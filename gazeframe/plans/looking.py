@@ -20,6 +20,8 @@ _TRIAL_FACTS = (*TRIAL, "trial_type", "trial_number_type", "target")
 _SHARES = ("samples_in_aoi", "samples_total", "prop", "elog", "weight", "logit_adjusted", "arcsine")
 _MIXING_COST = "prop_single - prop_mixed AS difference"
 
+Loader = Callable[[], DataFrame]
+
 
 class Looking:
     """The gated analysis of combined gaze samples.
@@ -28,30 +30,35 @@ class Looking:
     by side, into stored counts per trial. Everything except ``clean_samples`` comes from those.
     """
 
-    def __init__(self, loaders: Sequence[Callable[[], DataFrame]], roster: DataFrame, gates: Gates) -> None:
-        self.roster, self.gates = roster, gates
-        self._loaders = loaders
+    def __init__(self, spark: SparkSession, loaders: Sequence[Loader], roster: Loader, gates: Gates) -> None:
+        self._spark, self._loaders, self._load_roster = spark, loaders, roster
+        self.gates = gates
 
     @classmethod
     def from_samples(cls, samples: DataFrame, roster: DataFrame, gates: Gates = GATES) -> Self:
         """Analyse a table of samples."""
-        return cls([lambda: samples], roster, gates)
+        return cls(samples.sparkSession, [lambda: samples], lambda: roster, gates)
 
     @classmethod
     def from_exports(cls, exports: Exports, sites: Sequence[str] = SITES, gates: Gates = GATES) -> Self:
         """Analyse the raw exports directly, without storing the samples in between."""
         loaders = [partial(exports.gaze_samples, [site], gates.window) for site in sites]
-        return cls(loaders, exports.roster(sites), gates)
+        return cls(exports.spark, loaders, partial(exports.roster, sites), gates)
+
+    @cached_property
+    def roster(self) -> DataFrame:
+        """The kept participants, before any gate."""
+        return self._load_roster()
 
     def _count(self, samples: DataFrame) -> DataFrame:
         return gaze.count_looks(samples, _TRIAL_FACTS)
 
     @cached_property
     def _counts(self) -> Measured:
-        def count(load: Callable[[], DataFrame]) -> DataFrame:
+        def count(load: Loader) -> DataFrame:
             return self._count(gaze.response_window(load(), self.gates.window))
 
-        return measure_parts(self.roster.sparkSession, [partial(count, load) for load in self._loaders])
+        return measure_parts(self._spark, [partial(count, load) for load in self._loaders])
 
     @cached_property
     def trials(self) -> DataFrame:
@@ -91,7 +98,8 @@ class Looking:
     @cached_property
     def analysed_roster(self) -> DataFrame:
         """The roster rows of the analysed participants."""
-        return self.only_analysed(self.roster)
+        analysed = self.analysed_participants.select(*PARTICIPANT)
+        return analysed.join(self.roster, list(PARTICIPANT))
 
     @cached_property
     def participant_trackloss(self) -> DataFrame:
@@ -112,8 +120,7 @@ class Looking:
     @cached_property
     def summary(self) -> DataFrame:
         """``condition_means`` with the participants' covariates."""
-        covariates = self.roster.select(*PARTICIPANT, *COVARIATES)
-        return self.condition_means.join(covariates, list(PARTICIPANT), "left")
+        return self.condition_means.join(self.roster.select(*PARTICIPANT, *COVARIATES), list(PARTICIPANT))
 
     @cached_property
     def trial_proportions(self) -> DataFrame:

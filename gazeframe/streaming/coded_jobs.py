@@ -1,7 +1,5 @@
 """Streaming jobs over the coded site's deliveries: hand-coded lines and inclusion decisions."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gazeframe.design import GATES, Gates
@@ -12,7 +10,6 @@ from gazeframe.operators.tables import append, derive, small_table, summarize
 from gazeframe.plans.exports import Exports
 from gazeframe.session import side_by_side
 from gazeframe.sources.raw import SCHEMAS, read_table
-from gazeframe.sources.scratch import materialize
 from gazeframe.sources.store import TableStore
 from gazeframe.streaming.deliveries import DeliveryJob
 from gazeframe.streaming.state import (
@@ -78,16 +75,12 @@ class CodedTrialScores(DeliveryJob):
                     n_target int, n_usable int, prop double, passes boolean"""
         self._table = UpdatedTable(spark, folder, schema, by_hash("study_id", n_buckets))
 
-    @cached_property
-    def _kept(self) -> DataFrame:
-        return materialize(self._exports.coded_roster.select("study_id"))
-
     def _keep_last(self, codings: DataFrame) -> DataFrame:
         trials = summarize(codings, ["study_id", "trial_number"], last=f"max(struct({self._SCORES}))")
         return trials.select("study_id", "trial_number", "last.*")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        kept, orders = self._kept, self._exports.table("trial_orders")
+        kept, orders = self._exports.coded_roster.select("study_id"), self._exports.table("trial_orders")
 
         def upsert_scores() -> None:
             counted = hand_coded.count_codes(batch, self._gates.window)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -83,23 +84,26 @@ class DenseMixedModel:
     y: np.ndarray
     groups: np.ndarray
 
+    @cached_property
+    def _members(self) -> dict:
+        return {group: np.flatnonzero(self.groups == group) for group in np.unique(self.groups)}
+
     def _covariances(self, variances):
-        for group in np.unique(self.groups):
-            rows = self.groups == group
+        for group, rows in self._members.items():
             z = self.z[rows]
             yield group, rows, z * variances[:-1] @ z.T + variances[-1] * np.eye(len(z))
 
     def solve(self, variances) -> tuple[float, np.ndarray, np.ndarray]:
         """The deviance, the coefficients and their variances."""
-        log_det, whitened = 0.0, []
+        log_det, products = 0.0, 0.0
         for _, rows, covariance in self._covariances(variances):
-            root = np.linalg.cholesky(covariance)
-            log_det += 2 * np.log(root.diagonal()).sum()
-            whitened.append(np.linalg.solve(root, np.column_stack([self.x[rows], self.y[rows]])))
-        x, y = np.vstack(whitened)[:, :-1], np.vstack(whitened)[:, -1]
-        beta = np.linalg.lstsq(x, y)[0]
-        deviance = log_det + np.square(y - x @ beta).sum() + len(y) * math.log(2 * math.pi)
-        return deviance, beta, np.linalg.inv(x.T @ x).diagonal()
+            both = np.column_stack([self.x[rows], self.y[rows]])
+            log_det += 2 * np.log(np.linalg.cholesky(covariance).diagonal()).sum()
+            products += both.T @ np.linalg.solve(covariance, both)
+        spread = np.linalg.inv(products[:-1, :-1])
+        beta = spread @ products[:-1, -1]
+        squares = products[-1, -1] - beta @ products[:-1, -1]
+        return log_det + squares + len(self.y) * math.log(2 * math.pi), beta, spread.diagonal()
 
     def effects(self, variances) -> dict:
         """Each group's conditional means."""

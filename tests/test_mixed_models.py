@@ -7,7 +7,7 @@ import pytest
 from pytest import approx
 
 from gazeframe.operators import model_tables, reduction
-from gazeframe.operators.mixed_models import MixedModel, MixedModelFitter, predict
+from gazeframe.operators.mixed_models import MixedModel, MixedModelFitter, Predictor
 from gazeframe.operators.reliability import Scope, intraclass_correlations
 from tests import brute_force
 from tests.support import keyed, tuples
@@ -88,7 +88,7 @@ def test_predictions_add_each_participants_conditional_means(spark, rows, fitted
     new = to_spark(spark, pd.DataFrame({"who": [0, 1], "time": [2.0, 2.0]}))
     words = rows.words[0]
     own = fits[FULL].optimum.coefficients @ [1, 2, words, 2 * words] + expected[0] @ [1, 2]
-    predicted = predict(new, fits[FULL].coefficients, effects, ["who"], "fit")
+    predicted = Predictor(fits[FULL].coefficients, effects).predict(new, ["who"], "fit")
     assert tuples(predicted) == [(0, 2.0, approx(own)), (1, 2.0, None)]
 
 
