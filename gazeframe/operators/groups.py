@@ -55,7 +55,7 @@ class Measured:
     def fits_broadcast(self) -> bool:
         """Whether the table is small enough to broadcast, and the session allows broadcasts."""
         conf = self.df.sparkSession.conf
-        allowed = not conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        allowed = not conf.get("spark.sql.autoBroadcastJoinThreshold").startswith(("-", "0"))
         return allowed and self.n_rows <= int(conf.get(MAX_BROADCAST_ROWS_SETTING, _DEFAULT_MAX_ROWS))
 
     def as_lookup(self) -> DataFrame:

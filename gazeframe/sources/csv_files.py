@@ -62,8 +62,10 @@ def _decode_windows(text: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(df: DataFrame, path: str, *, null: str = "NA", encoding: str = UTF_8) -> None:
-    """Write a folder of headed CSV files, one per partition, replacing an earlier export.
+def write_csv(
+    df: DataFrame, path: str, *, null: str = "NA", encoding: str = UTF_8, mode: str = "errorifexists"
+) -> None:
+    """Write a folder of headed CSV files, one per partition; ``mode`` is Spark's save mode.
 
     With ``utf-8-bom`` every file starts with a byte-order mark. With ``windows-1252`` each code
     point that the encoding lacks becomes one question mark.
@@ -76,7 +78,7 @@ def write_csv(df: DataFrame, path: str, *, null: str = "NA", encoding: str = UTF
         if re.search(r'[",\r\n]', first):
             raise ValueError(f"a byte-order mark cannot precede the quoted header {first!r}")
         df = df.toDF(_BYTE_ORDER_MARK + first, *others)
-    df.write.options(**_DIALECT, encoding=charset, nullValue=null).mode("overwrite").csv(path)
+    df.write.options(**_DIALECT, encoding=charset, nullValue=null).mode(mode).csv(path)
 
 
 def _reader(spark: SparkSession, encoding: str) -> DataFrameReader:

@@ -1,6 +1,8 @@
 """A folder of named stage tables: typed Parquet for later jobs, CSV for people."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +23,8 @@ class UnfinishedTableError(FileNotFoundError):
 class TableStore:
     """Writes each table to its own subfolder, where a rerun replaces it.
 
-    Nothing else in the folder is touched. Without a folder, the store takes a new one in the
-    session's shared checkpoint folder.
+    The store keeps a note per table, and never writes over a path for which it has none. Without a
+    folder, it takes a new one in the session's shared checkpoint folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
@@ -33,36 +35,51 @@ class TableStore:
         """The folder of one table."""
         return f"{self.folder}/{name}"
 
-    def _seal(self, name: str) -> str:
-        return f"{self.path(name)}/_schema.json"
+    def _note(self, name: str) -> str:
+        return self.path(f"_tables/{name}.json")
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Store a table with its types and column metadata, and return the stored rows.
+    @contextmanager
+    def _replacing(self, name: str, schema: StructType) -> Iterator[str]:
+        """Mark a table as unfinished while it is written, and note its schema once it is."""
+        path, note = self.path(name), self._note(name)
+        if files.exists(self.spark, path) and not files.exists(self.spark, note):
+            raise FileExistsError(f"{path} is in the way, and was not written by this library")
+        files.write_note(self.spark, note, {})
+        yield path
+        files.write_note(self.spark, note, schema.jsonValue())
+        log.info("wrote %s", path)
 
-        The schema is noted beside the files last of all, and marks the table as finished.
-        """
-        df.write.mode("overwrite").parquet(self.path(name))
-        files.write_note(self.spark, self._seal(name), df.schema.jsonValue())
-        log.info("wrote %s", self.path(name))
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Store a table with its types and column metadata, and return the stored rows."""
+        with self._replacing(name, df.schema) as path:
+            df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Store independent tables at the same time."""
         writes = (partial(self.write, name, df) for name, df in tables.items())
         return dict(zip(tables, side_by_side(self.spark, *writes), strict=True))
 
+    def export_csv(self, **tables: DataFrame) -> None:
+        """Write tables to ``csv/<name>`` as headed CSV with NA for NULL."""
+
+        def export(name: str, df: DataFrame) -> None:
+            with self._replacing(f"csv/{name}", df.schema) as path:
+                write_csv(df, path, mode="overwrite")
+
+        side_by_side(self.spark, *(partial(export, *table) for table in tables.items()))
+
+    def _schema(self, name: str) -> StructType | None:
+        note = files.read_note(self.spark, self._note(name))
+        return StructType.fromJson(note) if note and files.exists(self.spark, self.path(name)) else None
+
     def has(self, name: str) -> bool:
         """Whether the table has been written to the end."""
-        return bool(files.read_note(self.spark, self._seal(name)))
+        return self._schema(name) is not None
 
     def read(self, name: str) -> DataFrame:
         """Read a table with the schema that it was stored with, unless it is half written."""
-        schema = files.read_note(self.spark, self._seal(name))
-        if not schema:
+        schema = self._schema(name)
+        if schema is None:
             raise UnfinishedTableError(f"{self.path(name)} holds no finished table")
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(self.path(name))
-
-    def export_csv(self, **tables: DataFrame) -> None:
-        """Write tables to ``csv/<name>`` as headed CSV with NA for NULL."""
-        writes = (partial(write_csv, df, self.path(f"csv/{name}")) for name, df in tables.items())
-        side_by_side(self.spark, *writes)
+        return self.spark.read.schema(schema).parquet(self.path(name))

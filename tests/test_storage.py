@@ -15,7 +15,7 @@ from gazeframe.sources import files, scratch
 from gazeframe.sources.csv_files import read_csv
 from gazeframe.sources.raw import SchemaError, table_path
 from gazeframe.sources.store import TableStore, UnfinishedTableError
-from tests.support import PlainTables, assert_same_table, keyed, run_queries, tuples
+from tests.support import assert_same_table, keyed, run_queries, tuples
 
 
 def cluster_session(setting):
@@ -40,6 +40,8 @@ def test_a_rerun_replaces_a_table_and_nothing_else(spark, tmp_path):
     store.write("numbers", spark.range(5))
     store.write("numbers", spark.range(2))
     assert tuples(store.read("numbers")) == [(0,), (1,)]
+    with pytest.raises(FileExistsError):
+        store.write("mine.txt", spark.range(2))
     assert (tmp_path / "mine.txt").read_text() == "keep"
 
 
@@ -116,16 +118,66 @@ def test_a_restart_begins_at_the_unfinished_stage(resumed_run):
     assert resumed_run.ran == ["growth", "pupil", "figures"]
 
 
-def test_the_stored_tables_equal_the_queries(spark, tiny_study, resumed_run):
-    plain, stated = PlainTables(tiny_study), plain_sql.definitions()
+def test_the_stored_tables_equal_the_queries(spark, tiny_study, tiny_plain, resumed_run):
+    stated = plain_sql.definitions()
     direct = run_queries(spark, tiny_study, [n for n in resumed_run.listing if n not in stated])
     assert len(resumed_run.listing) == 20
     for name, entry in resumed_run.listing.items():
-        expected = plain[name] if name in stated else direct[name]
+        expected = tiny_plain[name] if name in stated else direct[name]
         assert entry["n_rows"] == expected.num_rows
         assert_same_table(resumed_run.store.read(name).select(*expected.column_names), expected)
 
 
+SIDE_TABLES = {
+    "invalid_aoi_boxes": "FROM invalid_aoi_boxes",
+    "tracked_exclusions": "SELECT reason, n_tracked AS n FROM exclusion_counts WHERE n > 0",
+    "coded_exclusions": "SELECT reason, n_coded AS n FROM exclusion_counts WHERE n > 0",
+    "lines_without_trial": """
+        SELECT c.* FROM coded_trials c JOIN coded_line_audit USING (line_no) WHERE fate = 'no_trial'""",
+    "ingest_tracker": """
+        SELECT sample_seq, edu_years, vocab_total, lang_mix
+        FROM ingest_tracker JOIN tracked_roster USING (study_id)""",
+    "pupil_trial_counts": "FROM pupil_trial_counts",
+    "pupil_epoch_samples": "SELECT epoch, sample_seq, dilation FROM pupil_epoch_samples",
+    "pupil_plot_samples": """
+        SELECT 'article' AS epoch, sample_seq, time_from_article AS epoch_time
+        FROM pupil_corrected_samples WHERE time_from_article BETWEEN 0 AND 2500
+        UNION ALL
+        SELECT 'noun', sample_seq, time_from_zero - 3000
+        FROM pupil_corrected_samples WHERE time_from_zero BETWEEN 2500 AND 4998""",
+    "participant_points": """
+        SELECT site, study_id, trial_type, prop, avg(prop) OVER kind AS mean,
+               stddev_samp(prop) OVER kind AS sd, min(prop) OVER kind AS min_value
+        FROM looking_time_analysis WINDOW kind AS (PARTITION BY trial_type)""",
+}
+
+
+@pytest.mark.parametrize("name", SIDE_TABLES)
+def test_the_stages_side_tables(resumed_run, tiny_plain, name):
+    expected = tiny_plain.query(SIDE_TABLES[name])
+    assert_same_table(resumed_run.store.read(name).select(*expected.column_names), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "sql"),
+    [
+        (
+            "coded_line_audit",
+            "quarantined_lines",
+            "SELECT c.*, fate FROM coded_trials c JOIN coded_line_audit USING (line_no) WHERE fate <> 'used'",
+        ),
+        (
+            "usable_trial_counts",
+            "eligible_trial_counts",
+            "SELECT site, study_id, trial_type, n_trials FROM looking_time_analysis",
+        ),
+    ],
+)
+def test_a_jobs_side_table(spark, tiny_study, tiny_plain, tmp_path, job, name, sql):
+    QUERIES[job](spark, tiny_study, str(tmp_path))
+    assert_same_table(TableStore(spark, str(tmp_path)).read(name), tiny_plain.query(sql))
+
+
 def test_summaries_are_exported_as_csv(spark, resumed_run):
     roster = resumed_run.store.read("analysed_roster")
     exported = read_csv(spark, resumed_run.store.path("csv/analysed_roster"), dict(roster.dtypes))
@@ -140,7 +192,7 @@ def test_only_outdated_stages_run_again(spark, own_copy, tmp_path, monkeypatch):
 
     assert len(stages_run()) == 5
     assert stages_run() == []
-    (tmp_path / "out/pupil_corrected_samples/_schema.json").unlink()
+    files.write_note(spark, str(tmp_path / "out/_tables/pupil_corrected_samples.json"), {})
     assert stages_run() == ["pupil", "figures"]
     fixes = table_path(own_copy, "media_fixes")
     pq.write_table(pq.read_table(fixes)[:1], fixes)
@@ -151,7 +203,7 @@ def test_the_command_line_stores_a_query_with_its_side_tables(spark, study, plai
     cli.main(["query", "canonical_aois", study, str(tmp_path), "--csv"])
     store = TableStore(spark, str(tmp_path))
     assert_same_table(store.read("canonical_aois"), plain["canonical_aois"])
-    assert store.read("side_tables/unsettled_aois").count() > 0
+    assert TableStore(spark, store.path("side_tables")).read("unsettled_aois").count() > 0
     assert list(Path(store.path("csv/canonical_aois")).glob("*.csv"))
 
 

@@ -12,7 +12,7 @@ from gazeframe.sources.raw import read_table
 from gazeframe.streaming import coded_jobs, tracker_jobs
 from gazeframe.streaming.refresh import TrialRefresher
 from gazeframe.streaming.state import UpdatedTable, by_hash
-from tests.support import PlainTables, assert_same_table, frame, keyed, raw_rows, settings, tuples
+from tests.support import assert_same_table, frame, keyed, raw_rows, settings, tuples
 
 START = datetime(2024, 3, 10, 2, 30, 4)
 
@@ -123,11 +123,6 @@ def test_a_late_row_joins_two_showings(deliver):
     assert tuples(job.result(), *shown) == [(0, 1001, 4, 1), (hour - 1, hour, 2, 0)]
 
 
-@pytest.fixture(scope="module")
-def tiny_plain(tiny_study):
-    return PlainTables(tiny_study)
-
-
 def overlapping(rows, key):
     """Two deliveries that share a third of the rows and ignore their order."""
     return [rows.where(f"pmod(hash({key}), 3) != {left_out}") for left_out in (0, 1)]
