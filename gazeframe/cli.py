@@ -26,6 +26,7 @@ STREAMS = {
 }
 
 _DATA_HELP = "folder with one <table>.parquet per raw table"
+_BUCKETS_HELP = "for tables partitioned by participant or recording"
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -41,20 +42,23 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return result
 
 
+def _given(args: argparse.Namespace, *names: str) -> dict[str, str | int]:
+    return {name: value for name in names if (value := getattr(args, name)) is not None}
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    kind = STREAMS[args.name]
-    if "data_dir" not in inspect.signature(kind).parameters:
-        job = kind(spark, args.folder)
-    elif args.data_dir:
-        job = kind(spark, args.folder, args.data_dir)
-    else:
-        raise SystemExit(f"{args.name} needs --data-dir")
+    kind, options = STREAMS[args.name], _given(args, "data_dir", "n_buckets", "days_per_partition")
+    try:
+        inspect.signature(kind).bind(spark, args.folder, **options)
+    except TypeError as mismatch:
+        raise SystemExit(f"wrong options for {args.name}: {mismatch}") from None
+    job = kind(spark, args.folder, **options)
     job.start(args.inbox, args.files_per_batch, args.every).awaitTermination()
     return job.result()
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    refresher = TrialRefresher(spark, args.folder, args.data_dir)
+    refresher = TrialRefresher(spark, args.folder, **_given(args, "data_dir", "n_buckets"))
     refresher.apply(args.name, spark.read.schema(SCHEMAS["tracker_samples"]).parquet(args.delivery))
     return refresher.result()
 
@@ -84,6 +88,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--data-dir", help=_DATA_HELP)
     stream.add_argument("--every", help="keep running and poll this often, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--n-buckets", type=int, help=_BUCKETS_HELP)
+    stream.add_argument("--days-per-partition", type=int, help="for tables partitioned by time")
     stream.set_defaults(action=_stream)
 
     refresh = commands.add_parser("refresh", help="rescore the participants in a tracker delivery")
@@ -91,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("delivery", help="the delivery's Parquet file or folder")
     refresh.add_argument("folder", help="folder for the raw rows and the trial table")
     refresh.add_argument("--data-dir", required=True, help=_DATA_HELP)
+    refresh.add_argument("--n-buckets", type=int, help=_BUCKETS_HELP)
     refresh.set_defaults(action=_refresh)
     return parser
 

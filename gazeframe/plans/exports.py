@@ -95,14 +95,19 @@ class Exports:
         """The rectangle that stands for each picture and side."""
         return materialize(aoi.settle_boxes(self.table("aoi_boxes")))
 
-    def index_log(self, log: DataFrame) -> Measured:
-        """The stored index of the kept participants' trials in a tracker log, with their boxes."""
+    def index_log(self, log: DataFrame, only: DataFrame | None = None) -> Measured:
+        """The stored index of the kept participants' trials in a tracker log, with their boxes.
+
+        ``only`` narrows it to the participants whose ``study_id`` it lists.
+        """
         pieces, boxes, listed = side_by_side(
             self.spark,
             lambda: tracker.cut_pieces(log, self.table("media_fixes")),
             lambda: self.boxes,
             lambda: self.tracked_roster.selectExpr("study_id", "study_language", *COVARIATES),
         )
+        if only is not None:
+            listed = listed.join(only, "study_id", "left_semi")
         index = aoi.attach_boxes(tracker.index_trials(pieces, listed), self.table("picture_pairs"), boxes)
         return measure(index.drop(*_ONLY_FOR_LISTING), longest_trial="coalesce(max(trial_size), 0)")
 

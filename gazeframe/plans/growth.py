@@ -16,6 +16,7 @@ from gazeframe.operators.model_terms import code_contrast, indicator, orthogonal
 from gazeframe.operators.tables import derive
 from gazeframe.plans import growth_models as models
 from gazeframe.plans.looking import BinnedLooking, analyse_bins
+from gazeframe.session import side_by_side
 from gazeframe.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -114,15 +115,22 @@ def model_growth(spark: SparkSession, data_dir: str) -> Growth:
     return Growth.from_looking(analyse_bins(spark, data_dir))
 
 
-def store_growth(growth: Growth, store: TableStore) -> dict[str, DataFrame]:
-    """Fit the final models, store every table of the growth stage and return them by name."""
-    fitted = growth.fit(models.FINAL)
-    return store.write_all(
-        growth_curve_table=growth.table,
-        growth_curve_analysis=model_tables.fixed_effects(store.spark, fitted.fits),
-        growth_variances=model_tables.variance_components(store.spark, fitted.fits),
-        site_model_effects=fitted.predictor("site").effects,
-    )
+def store_growth(growth: Growth, store: TableStore) -> DataFrame:
+    """Store every table of the growth stage, and return the final models' stored fixed effects."""
+    table = growth.table
+
+    def store_table() -> None:
+        store.export_csv(growth_curve_table=store.write("growth_curve_table", table))
+
+    def store_models() -> DataFrame:
+        fitted = growth.fit(models.FINAL)
+        return store.write_all(
+            growth_curve_analysis=model_tables.fixed_effects(store.spark, fitted.fits),
+            growth_variances=model_tables.variance_components(store.spark, fitted.fits),
+            site_model_effects=fitted.predictor("site").effects,
+        )["growth_curve_analysis"]
+
+    return side_by_side(store.spark, store_models, store_table)[0]
 
 
 def _store_ladder(store: TableStore, name: str, fitted: GrowthFits, **others: DataFrame) -> DataFrame:
@@ -155,10 +163,7 @@ def growth_curve_analysis(
     This is the whole growth stage: it also stores the model table, as Parquet and CSV, and each
     model's variances with whether its fit converged or is singular.
     """
-    store = TableStore(spark, output_dir)
-    stored = store_growth(model_growth(spark, data_dir), store)
-    store.export_csv(growth_curve_table=stored["growth_curve_table"])
-    return stored["growth_curve_analysis"]
+    return store_growth(model_growth(spark, data_dir), TableStore(spark, output_dir))
 
 
 def growth_trial_type_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from gazeframe.operators.groups import Measured, measure_parts
 from gazeframe.operators.summaries import mean_se
 from gazeframe.operators.tables import append, derive, over, summarize
 from gazeframe.plans.exports import Exports
+from gazeframe.session import side_by_side
 from gazeframe.sources.store import TableStore
 
 TRIALS_PER_TYPE = 8
@@ -88,8 +89,9 @@ class Looking:
     @cached_property
     def clean_samples(self) -> DataFrame:
         """The analysed trials' samples in the response window, lost ones included."""
-        samples = gaze.response_window(append(load() for load in self._loaders), self.gates.window)
-        return gaze.keep_trials(samples, self.analysed_trials)
+        trials = self.analysed_trials
+        samples = append(side_by_side(self._spark, *self._loaders))
+        return gaze.keep_trials(gaze.response_window(samples, self.gates.window), trials)
 
     def only_analysed(self, df: DataFrame) -> DataFrame:
         """The analysed participants' rows of a table with only a few rows per participant."""

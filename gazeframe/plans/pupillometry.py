@@ -24,6 +24,7 @@ from gazeframe.operators.tables import derive, stack_labelled, summarize
 from gazeframe.operators.tracker import trial_samples
 from gazeframe.plans.exports import Exports
 from gazeframe.plans.looking import Looking
+from gazeframe.session import side_by_side
 from gazeframe.sources.scratch import materialize
 from gazeframe.sources.store import TableStore
 
@@ -140,15 +141,21 @@ def store_pupillometry(
 ) -> DataFrame:
     """Store every table of the pupil stage, and return the stored window tests."""
     corrected = store.write("pupil_corrected_samples", cleaned.corrected)
-    stored = store.write_all(
-        pupil_trial_counts=count_pupil_trials(corrected),
-        pupil_epoch_samples=pupil.cut_epochs(corrected, EPOCHS),
-        pupil_plot_samples=pupil.cut_epochs(corrected, PLOTTED),
-        pupil_condition_means=pupil.epoch_means(corrected, EPOCHS),
-        pupil_window_means=pupil.window_means(corrected, EPOCHS),
-    )
-    tests = compare_windows(stored["pupil_window_means"], exclusions)
-    return store.write("pupillometry_analysis", tests.drop("ci_low", "ci_high"))
+
+    def store_tests() -> DataFrame:
+        means = store.write("pupil_window_means", pupil.window_means(corrected, EPOCHS))
+        tests = compare_windows(means, exclusions).drop("ci_low", "ci_high")
+        return store.write("pupillometry_analysis", tests)
+
+    def store_others() -> None:
+        store.write_all(
+            pupil_trial_counts=count_pupil_trials(corrected),
+            pupil_epoch_samples=pupil.cut_epochs(corrected, EPOCHS),
+            pupil_plot_samples=pupil.cut_epochs(corrected, PLOTTED),
+            pupil_condition_means=pupil.epoch_means(corrected, EPOCHS),
+        )
+
+    return side_by_side(store.spark, store_tests, store_others)[0]
 
 
 def _clean(spark: SparkSession, data_dir: str) -> Pupillometry:

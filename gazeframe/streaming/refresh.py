@@ -53,7 +53,7 @@ class TrialRefresher:
         return self._spark.read.schema(schema).parquet(f"{self._folder}/raw")
 
     def _score(self, rows: DataFrame, participants: DataFrame) -> DataFrame:
-        index = self._exports.index_log(rows.join(participants, "study_id", "left_semi"))
+        index = self._exports.index_log(rows, only=participants)
         samples = tracker.classify_samples(tracker.trial_samples(rows, index))
         in_window = gaze.response_window(combine_sites({TRACKED: samples}), self._gates.window)
         return gaze.score_trials(gaze.count_looks(in_window, _TRIAL_FACTS), self._gates.max_loss)

@@ -7,6 +7,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gazeframe import cli
 from gazeframe.sources import files
 from gazeframe.sources.raw import read_table
 from gazeframe.streaming import coded_jobs, tracker_jobs
@@ -113,6 +114,15 @@ def test_the_monitor_resumes_and_puts_late_rows_in_their_own_window(spark, deliv
     ]
 
 
+def test_the_command_line_runs_a_stream(spark, tmp_path, capsys):
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "job")
+    raw_rows(spark, "tracker_samples", [sample(1, 0)]).write.parquet(inbox)
+    with pytest.raises(SystemExit, match="data_dir"):
+        cli.main(["stream", "video_looks", inbox, folder])
+    cli.main(["stream", "media_showings", inbox, folder, "--days-per-partition", "1"])
+    assert "Study_S1_E1" in capsys.readouterr().out
+
+
 def test_a_late_row_joins_two_showings(deliver):
     hour = 3_600_000
     first = [sample(1, 0), sample(2, 500), sample(4, 1001), sample(5, hour - 1), sample(6, hour)]
@@ -185,8 +195,9 @@ def test_late_rows_renumber_refreshed_trials(spark, tiny_study, tiny_plain, tmp_
     stop_before_note(monkeypatch, "second.json")
     with pytest.raises(Stopped):
         refresher().apply("second", log.where(is_late))
+    log.where(is_late).write.parquet(str(tmp_path / "late"))
     for _ in range(2):
-        refresher().apply("second", log.where(is_late))
+        cli.main(["refresh", "second", str(tmp_path / "late"), str(tmp_path), "--data-dir", tiny_study])
     expected = tiny_plain.query(
         """SELECT study_id, trial_number, trial_number_type, l.n_samples, n_lost, passes
            FROM trial_trackloss l JOIN tracker_trials USING (study_id, trial_number)
