@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gazeframe.plans.catalog import QUERIES, stores_tables
 from gazeframe.plans.full_run import full_study_run
+from gazeframe.plans.report import report_inline_statistics
 from gazeframe.session import build_session
 from gazeframe.sources.raw import SCHEMAS
 from gazeframe.sources.store import TableStore
@@ -33,6 +34,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return full_study_run(spark, args.data_dir, args.output_dir)
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    statements = report_inline_statistics(spark, args.data_dir, args.run_dir)
+    TableStore(spark, args.run_dir).export_csv(report_inline_statistics=statements)
+    return statements
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query, store = QUERIES[args.name], TableStore(spark, args.output_dir)
     side_tables = {"output_dir": store.path("side_tables")} if stores_tables(query) else {}
@@ -74,6 +81,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("output_dir")
     run.set_defaults(action=_run)
 
+    report = commands.add_parser("report", help="export the numbers to quote from a finished run")
+    report.add_argument("data_dir", help=_DATA_HELP)
+    report.add_argument("run_dir", help="the run's output folder")
+    report.set_defaults(action=_report)
+
     query = commands.add_parser("query", help="compute one table from the raw tables and store it")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir", help=_DATA_HELP)

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gazeframe.design import CODED, PARTICIPANT, PUPIL, TRACKED
+from gazeframe.design import CODED, PUPIL, TRACKED
 from gazeframe.functions.quoting import literal
 from gazeframe.operators.groups import needs_splitting
 from gazeframe.operators.mixed_models import Predictor
@@ -17,7 +17,7 @@ from gazeframe.plans.exports import Exports, combine_sites
 from gazeframe.plans.figures import fitted_curves, store_figures
 from gazeframe.plans.growth import Growth, store_growth
 from gazeframe.plans.load import store_coded_site, store_tracked_site
-from gazeframe.plans.looking import BinnedLooking, store_looking
+from gazeframe.plans.looking import BinnedLooking, store_looking, stored_trials
 from gazeframe.plans.pupillometry import Pupillometry, store_pupillometry, with_onsets
 from gazeframe.session import side_by_side
 from gazeframe.sources import files
@@ -40,14 +40,12 @@ def _looking(exports: Exports, store: TableStore) -> None:
 
 
 def _growth(_: Exports, store: TableStore) -> None:
-    split = needs_splitting(store.read("trial_proportions"), PARTICIPANT)
-    target_bins = store.read("binned_proportions").where("aoi = 'target'")
-    store_growth(Growth(target_bins, store.read("analysed_roster"), split), store)
+    store_growth(Growth.from_store(store), store)
 
 
 def _pupil(exports: Exports, store: TableStore) -> None:
     samples = store.read("ingest_tracker")
-    gaze_trials = store.read("trial_proportions").where("aoi = 'target'")
+    gaze_trials = stored_trials(store)
     split = needs_splitting(samples, PUPIL.trial_key)
     samples = with_onsets(samples, gaze_trials, exports.table("article_onsets"))
     cleaned = Pupillometry(samples, gaze_trials, split)

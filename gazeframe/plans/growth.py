@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gazeframe.design import COVARIATES, MIXED, PARTICIPANT, SINGLE, TRIAL
 from gazeframe.operators import model_tables
-from gazeframe.operators.groups import lookup_join
+from gazeframe.operators.groups import lookup_join, needs_splitting
 from gazeframe.operators.mixed_models import Fit, MixedModel, MixedModelFitter, Predictor
 from gazeframe.operators.model_terms import code_contrast, indicator, orthogonal_time
 from gazeframe.operators.tables import derive
 from gazeframe.plans import growth_models as models
-from gazeframe.plans.looking import BinnedLooking, analyse_bins
+from gazeframe.plans.looking import BinnedLooking, analyse_bins, stored_trials
 from gazeframe.session import side_by_side
 from gazeframe.sources.store import TableStore
 
@@ -65,6 +65,13 @@ class Growth:
         """Model a looking analysis directly, without storing its tables."""
         return cls(looking.target_bins, looking.roster, looking.lopsided)
 
+    @classmethod
+    def from_store(cls, store: TableStore) -> Self:
+        """Model the tables that the looking stage has stored."""
+        target_bins = store.read("binned_proportions").where("aoi = 'target'")
+        split = needs_splitting(stored_trials(store), PARTICIPANT)
+        return cls(target_bins, store.read("analysed_roster"), split)
+
     @cached_property
     def observations(self) -> DataFrame:
         """Each trial's bins, with the model columns that vary within a participant."""

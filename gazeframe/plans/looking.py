@@ -183,6 +183,11 @@ def store_looking(
     )
 
 
+def stored_trials(store: TableStore) -> DataFrame:
+    """The analysed trials of a stored looking stage, one row each, with the target's ``prop``."""
+    return store.read("trial_proportions").where("aoi = 'target'")
+
+
 def looking_time_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,9 @@
 """The numbers that the study's report and its supplement quote in running text."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +19,57 @@ from gazeframe.operators.tables import append, stack_labelled, summarize, with_o
 from gazeframe.plans import growth_models, looking_statistics, participants, pupillometry
 from gazeframe.plans.exports import Exports
 from gazeframe.plans.growth import Growth
-from gazeframe.plans.looking import BinnedLooking
+from gazeframe.plans.looking import BinnedLooking, stored_trials
 from gazeframe.session import side_by_side
 from gazeframe.sources.scratch import materialize
-
-# The covariate models whose terms the report discusses, after the main model.
-_QUOTED_MODELS = ("m1", "m3", "m4", "m5", "m6")
+from gazeframe.sources.store import TableStore
+
+
+@dataclass(frozen=True)
+class StageTables:
+    """The tables from which the report quotes. The pupil samples are fetched only when needed."""
+
+    exports: Exports
+    analysed_roster: DataFrame
+    exclusion_counts: DataFrame
+    participant_trackloss: DataFrame
+    condition_means: DataFrame
+    score_matrix: DataFrame
+    gaze_trials: DataFrame
+    growth: Growth
+    corrected_samples: Callable[[], DataFrame]
+
+    @classmethod
+    def read(cls, exports: Exports, store: TableStore) -> Self:
+        """The tables that a full run has stored."""
+        return cls(
+            exports,
+            analysed_roster=store.read("analysed_roster"),
+            exclusion_counts=store.read("exclusion_counts"),
+            participant_trackloss=store.read("participant_trackloss"),
+            condition_means=store.read("looking_time_analysis"),
+            score_matrix=store.read("score_matrix"),
+            gaze_trials=stored_trials(store),
+            growth=Growth.from_store(store),
+            corrected_samples=lambda: store.read("pupil_corrected_samples"),
+        )
+
+    @classmethod
+    def build(cls, exports: Exports) -> Self:
+        """The same tables straight from the raw exports."""
+        looking = BinnedLooking.from_exports(exports)
+        cleaned = pupillometry.Pupillometry.from_exports(exports, looking)
+        return cls(
+            exports,
+            analysed_roster=materialize(looking.analysed_roster),
+            exclusion_counts=exports.exclusion_counts,
+            participant_trackloss=looking.participant_trackloss,
+            condition_means=looking.condition_means,
+            score_matrix=looking.score_matrix,
+            gaze_trials=looking.analysed_trials,
+            growth=Growth.from_looking(looking),
+            corrected_samples=lambda: materialize(cleaned.corrected.drop("smoothed", "baseline")),
+        )
 
 
 def _keyed(df: DataFrame, subject: Sequence[str], cells: Sequence[Column]) -> DataFrame:
@@ -42,24 +89,23 @@ def _quote_numbers(df: DataFrame, subject: Sequence[str], digits: int = 2) -> Da
     return _keyed(df, subject, cells)
 
 
+def _test_cells(statistic: str) -> list[Column]:
+    name = format_numbers(f"{statistic}(%s) = ", "df", digits=2, trim=True)
+    return [
+        _cell(statistic, statistic, F.concat(name, format_numbers("%s", statistic, digits=2))),
+        _cell("p", "p", F.concat(F.lit("p "), format_p("p", equals="= "))),
+    ]
+
+
 def _quote_tests(tests: DataFrame, subject: Sequence[str], symbol: str, digits: int = 2) -> DataFrame:
     """Three statements per t-test: the statistic, its p-value, and the estimate with its interval."""
-    df = format_numbers("t(%s) = ", "df", digits=2, trim=True)
-    p = F.concat(F.lit("p "), format_p("p", equals="= "))
-    interval = f"{symbol} = %s, 95%% CI [%s, %s]"
-    cells = [
-        _cell("t", "t", F.concat(df, format_numbers("%s", "t", digits=2))),
-        _cell("p", "p", p),
-        _cell(
-            "estimate",
-            "estimate",
-            format_numbers(interval, "estimate", "ci_low", "ci_high", digits=digits),
-        ),
-    ]
-    return _keyed(tests, subject, cells)
+    template = f"{symbol} = %s, 95%% CI [%s, %s]"
+    interval = format_numbers(template, "estimate", "ci_low", "ci_high", digits=digits)
+    return _keyed(tests, subject, [*_test_cells("t"), _cell("estimate", "estimate", interval)])
 
 
-def _participant_topics(roster: DataFrame, exclusions: DataFrame) -> dict[str, DataFrame]:
+def _participant_topics(tables: StageTables) -> dict[str, DataFrame]:
+    roster, exclusions = tables.analysed_roster, tables.exclusion_counts
     sizes = summarize(
         with_overall(roster, "site"),
         ["site"],
@@ -80,22 +126,24 @@ def _participant_topics(roster: DataFrame, exclusions: DataFrame) -> dict[str, D
     }
 
 
-def _method_topics(roster: DataFrame, trackloss: DataFrame, onsets: DataFrame) -> dict[str, DataFrame]:
-    leads = describe_by(onsets, f"({NOUN_ONSET_MS} - article_onset)").drop("n_missing")
-    losses = describe_by(trackloss, "(100 * trackloss)", ["site"]).drop("n_missing")
-    site_tests = participants.compare_sites(roster, trackloss)
+def _method_topics(tables: StageTables) -> dict[str, DataFrame]:
+    onsets = with_overall(tables.exports.table("article_onsets"), "site")
+    leads = describe_by(onsets, f"({NOUN_ONSET_MS} - article_onset)", ["site"])
+    losses = describe_by(tables.participant_trackloss, "(100 * trackloss)", ["site"])
+    site_tests = participants.compare_sites(tables.analysed_roster, tables.participant_trackloss)
     return {
-        "article_lead_ms": _quote_numbers(leads, [], digits=0),
-        "trackloss_percent": _quote_numbers(losses, ["site"]),
+        "article_lead_ms": _quote_numbers(leads.drop("n_missing"), ["site"], digits=0),
+        "trackloss_percent": _quote_numbers(losses.drop("n_missing"), ["site"]),
         "site_difference": _quote_tests(site_tests, ["measure"], "difference"),
     }
 
 
-def _looking_topics(means: DataFrame, score_matrix: DataFrame) -> dict[str, DataFrame]:
+def _looking_topics(tables: StageTables) -> dict[str, DataFrame]:
+    means = tables.condition_means
     chance = looking_statistics.compare_with_chance(means)
     paired = t_test_paired(means, "prop", "trial_type", TRIAL_TYPES, PARTICIPANT)
     icc = format_numbers("%s, 90%% CI [%s, %s]", "icc", "ci_low", "ci_high", digits=2)
-    reliability = looking_statistics.estimate_reliability(score_matrix)
+    reliability = looking_statistics.estimate_reliability(tables.score_matrix)
     return {
         "looking": _quote_numbers(looking_statistics.describe_looking(means), ["site", "trial_type"]),
         "looking_vs_chance": _quote_tests(chance, ["trial_type"], "M"),
@@ -104,18 +152,22 @@ def _looking_topics(means: DataFrame, score_matrix: DataFrame) -> dict[str, Data
     }
 
 
-def _growth_topics(growth: Growth) -> dict[str, DataFrame]:
-    quoted = {name: growth_models.PUBLISHED[name] for name in _QUOTED_MODELS}
-    fits = growth.fit(quoted).fits
-    effects = model_tables.fixed_effects(growth.participants.sparkSession, fits)
-    return {"growth_curve": _quote_tests(effects, ["model", "term"], "b", digits=4)}
+def _growth_topics(tables: StageTables) -> dict[str, DataFrame]:
+    spark, fitted = tables.exports.spark, tables.growth.fit(growth_models.PUBLISHED, with_parents=True)
+    effects = model_tables.fixed_effects(spark, fitted.fits)
+    ladder = model_tables.model_ladder(spark, fitted.fits, fitted.parents).where("parent IS NOT NULL")
+    return {
+        "growth_curve": _quote_tests(effects, ["model", "term"], "b", digits=4),
+        "model_comparison": _keyed(ladder, ["model"], _test_cells("chi_sq")),
+    }
 
 
-def _pupil_topics(cleaned: pupillometry.Pupillometry, exclusions: DataFrame) -> dict[str, DataFrame]:
-    corrected = materialize(cleaned.corrected.drop("sample_seq", "smoothed", "baseline"))
-    kept = pupillometry.retention(cleaned.gaze_trials, pupillometry.count_pupil_trials(corrected))
-    tests = pupillometry.compare_dilation(epoch_means(corrected, pupillometry.EPOCHS), ["epoch"])
-    windows = pupillometry.compare_windows(window_means(corrected, pupillometry.EPOCHS), exclusions)
+def _pupil_topics(tables: StageTables) -> dict[str, DataFrame]:
+    corrected, epochs = tables.corrected_samples(), pupillometry.EPOCHS
+    kept = pupillometry.retention(tables.gaze_trials, pupillometry.count_pupil_trials(corrected))
+    tests = pupillometry.compare_dilation(epoch_means(corrected, epochs), ["epoch"])
+    struck = tables.exports.table("pupil_exclusions")
+    windows = pupillometry.compare_windows(window_means(corrected, epochs), struck)
     return {
         "pupil_trials": _quote_numbers(kept, ["trial_type"], digits=0),
         "pupil_dilation": _quote_tests(tests, ["epoch"], "Md", digits=3),
@@ -123,29 +175,20 @@ def _pupil_topics(cleaned: pupillometry.Pupillometry, exclusions: DataFrame) ->
     }
 
 
-def report_inline_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_inline_statistics(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Every count, range and test that the report and its supplement quote, as one keyed table.
 
     A row is identified by ``topic``, ``subject`` and ``statistic``; for example 'measures',
     'tracked/edu_years' and 'mean'. ``value`` is the unrounded number, and ``text`` is what the
     sentence prints, such as 't(29) = 2.31' or 'M = 0.71, 95% CI [0.66, 0.76]'.
+
+    The stage tables come from ``run_dir``, the output of a full run, or else are built anew.
     """
     exports = Exports(spark, data_dir)
-    looking = BinnedLooking.from_exports(exports)
-    growth, roster = Growth.from_looking(looking), materialize(looking.analysed_roster)
-    onsets = exports.table("article_onsets")
-    sections = (
-        lambda: _participant_topics(roster, exports.exclusion_counts),
-        lambda: _method_topics(roster, looking.participant_trackloss, onsets),
-        lambda: _looking_topics(looking.condition_means, looking.score_matrix),
-        lambda: _growth_topics(growth),
-        lambda: _pupil_topics(
-            pupillometry.Pupillometry.from_exports(exports, looking),
-            exports.table("pupil_exclusions"),
-        ),
-    )
+    tables = StageTables.read(exports, TableStore(spark, run_dir)) if run_dir else StageTables.build(exports)
 
-    def compute(section: Callable[[], dict[str, DataFrame]]) -> DataFrame:
-        return materialize(stack_labelled("topic", section()))
+    def compute(section: Callable[[StageTables], dict[str, DataFrame]]) -> DataFrame:
+        return materialize(stack_labelled("topic", section(tables)))
 
+    sections = (_participant_topics, _method_topics, _looking_topics, _growth_topics, _pupil_topics)
     return append(side_by_side(spark, *(partial(compute, section) for section in sections)))

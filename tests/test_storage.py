@@ -184,6 +184,12 @@ def test_summaries_are_exported_as_csv(spark, resumed_run):
     assert_same_table(exported, roster)
 
 
+def test_the_report_is_the_same_from_stored_tables(spark, tiny_study, resumed_run):
+    cli.main(["report", tiny_study, resumed_run.store.folder])
+    exported = read_csv(spark, resumed_run.store.path("csv/report_inline_statistics"))
+    assert_same_table(exported, QUERIES["report_inline_statistics"](spark, tiny_study))
+
+
 def test_only_outdated_stages_run_again(spark, own_copy, tmp_path, monkeypatch):
     def stages_run():
         ran = watch_stages(monkeypatch, dry=True)
