@@ -78,6 +78,8 @@ class Likelihood:
     """The deviance at given variance ratios, minimised over coefficients and residual variance."""
 
     def __init__(self, sums: np.ndarray, ratios: np.ndarray, n_fixed: int, n_obs: int) -> None:
+        if not np.isfinite(sums).all():
+            raise NoMaximumError("the data hold numbers too large to square")
         shapes = _shapes(len(ratios), n_fixed + 1)
         parts = np.split(sums, np.cumsum([int(np.prod(shape)) for shape in shapes])[:-1])
         log_det, traces, squares, plain, weighted, first, second = map(np.reshape, parts, shapes)
