@@ -7,7 +7,8 @@ many copies one row has.
 
 from pyspark.sql import DataFrame
 
-from gazeframe.operators.groups import Measured, measure
+from gazeframe.functions.quoting import literals
+from gazeframe.operators.groups import Measured, max_group_rows, measure
 from gazeframe.operators.tables import derive, summarize
 
 POSITION = "sample_seq"
@@ -30,13 +31,27 @@ def position_bitmap(rows: DataFrame) -> DataFrame:
     return summarize(derive(rows, word=WORD), ["word"], bits=bitmap(), n_rows="count(*)")
 
 
+def thin_floods(rows: DataFrame) -> DataFrame:
+    """Reduce rows that came too often for one task to single copies, ahead of a shuffle by position.
+
+    Finding them scans one column. Each such word stands for a task's worth of rows, so they are few.
+    """
+    floods = position_bitmap(rows).where(f"n_rows - bit_count(bits) > {max_group_rows(rows.sparkSession)}")
+    words = [row.word for row in floods.select("word").collect()]
+    if not words:
+        return rows
+    flooded = f"{WORD} IN ({literals(words)})"
+    return rows.where(f"NOT {flooded}").union(rows.where(flooded).dropDuplicates([POSITION]))
+
+
 def keep_unseen(rows: DataFrame, suspects: Measured) -> DataFrame:
     """Keep one copy of each row that has not been seen before.
 
     ``suspects`` lists every ``word`` that holds a repeat, with the bits ``seen`` earlier. Only the
     rows in those words are compared with each other; all others pass straight through.
     """
-    rows, words = derive(rows, word=WORD), suspects.as_lookup()
+    rows = derive(rows if suspects.fits_broadcast else thin_floods(rows), word=WORD)
+    words = suspects.as_lookup()
     checked = rows.join(words, "word").where(f"seen & {BIT} = 0").dropDuplicates([POSITION])
     return rows.join(words, "word", "left_anti").unionByName(checked.drop("seen")).drop("word")
 

@@ -20,7 +20,7 @@ from gazeframe.functions.numbers import finite
 from gazeframe.functions.quoting import literals
 from gazeframe.functions.text import name_field, strip_patterns
 from gazeframe.operators.aoi import aoi_hits
-from gazeframe.operators.copies import BIT, POSITION, WORD
+from gazeframe.operators.copies import BIT, POSITION, WORD, thin_floods
 from gazeframe.operators.groups import Measured, attach_group_stats, lookup_join, measure, run_id
 from gazeframe.operators.tables import append, derive, over, patch_values, summarize
 
@@ -172,9 +172,13 @@ def list_trials(index: DataFrame) -> DataFrame:
 
 
 def join_pieces(log: DataFrame, pieces: Measured) -> DataFrame:
-    """The log's rows that are samples of one of the pieces, with that piece's columns."""
+    """The log's rows that are samples of one of the pieces, with that piece's columns.
+
+    A repeated row comes at least once, but not necessarily as often as it was delivered.
+    """
+    rows = log if pieces.fits_broadcast else thin_floods(log)
     return (
-        derive(log.drop(*pieces.df.columns), chunk=_CHUNK)
+        derive(rows.drop(*pieces.df.columns), chunk=_CHUNK)
         .join(pieces.as_lookup(), "chunk")
         .where(f"{POSITION} >= first_seq AND {POSITION} <= last_seq")
         .where(f"sample_bits[{_WORD_IN_CHUNK}] & {BIT} != 0")

@@ -1,11 +1,13 @@
 """The load stage: rosters and gaze samples of both sites, built from the raw tables."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gazeframe.design import CODED, COVARIATES, NOUN_ONSET_MS, SITES, TRACKED
+from gazeframe.functions.quoting import literal
 from gazeframe.operators import aoi, gaze, hand_coded, roster, tracker
 from gazeframe.operators.groups import Measured, measure
 from gazeframe.operators.tables import derive, stack_labelled
@@ -42,6 +44,14 @@ def _with_covariates(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
     return samples.selectExpr(*dict.fromkeys([*columns, *COVARIATES]))
 
 
+def _narrowed(index: Measured, site: str, trials: DataFrame | None) -> Measured:
+    """Pick trials on a site's index, before any sample is read. Its row count stays an upper bound."""
+    if trials is None:
+        return index
+    own = trials.where(f"site = {literal(site)}")
+    return replace(index, df=index.df.join(own, ["study_id", "trial_number"], "left_semi"))
+
+
 class Exports:
     """A study's raw tables, and what is loaded from them."""
 
@@ -116,11 +126,11 @@ class Exports:
         """The index of the whole tracker export."""
         return self.index_log(self.table("tracker_samples"))
 
-    @cached_property
-    def tracker_samples(self) -> DataFrame:
-        """The tracked site's classified samples, with the participants' covariates."""
-        samples = tracker.trial_samples(self.table("tracker_samples"), self.trial_index)
-        return _with_covariates(tracker.classify_samples(samples), tracker.SAMPLE_COLUMNS)
+    def tracker_samples(self, trials: DataFrame | None = None) -> DataFrame:
+        """The tracked site's classified samples with covariates; only those of ``trials`` if given."""
+        index = _narrowed(self.trial_index, TRACKED, trials)
+        samples = tracker.classify_samples(tracker.trial_samples(self.table("tracker_samples"), index))
+        return _with_covariates(samples, tracker.SAMPLE_COLUMNS)
 
     @cached_property
     def chosen_lines(self) -> Measured:
@@ -129,9 +139,12 @@ class Exports:
         lines, orders = self.table("coded_trials"), self.table("trial_orders")
         return measure(hand_coded.choose_lines(lines, listed, orders))
 
-    def coded_samples(self, span: tuple[int, int] | None = None) -> DataFrame:
-        """The coded site's samples, with the participants' covariates; only a ``span`` if given."""
-        frames = hand_coded.unpivot_frames(self.table("coded_trials"), span, self.chosen_lines)
+    def coded_samples(
+        self, span: tuple[int, int] | None = None, trials: DataFrame | None = None
+    ) -> DataFrame:
+        """The coded site's samples with covariates; only those of ``span`` and ``trials`` if given."""
+        chosen = _narrowed(self.chosen_lines, CODED, trials)
+        frames = hand_coded.unpivot_frames(self.table("coded_trials"), span, chosen)
         return _with_covariates(hand_coded.decode_looks(frames), hand_coded.SAMPLE_COLUMNS)
 
     @cached_property
@@ -142,10 +155,19 @@ class Exports:
         return stack_labelled("site", keys).distinct()
 
     def gaze_samples(
-        self, sites: Sequence[str] = SITES, span: tuple[int, int] | None = None
+        self,
+        sites: Sequence[str] = SITES,
+        span: tuple[int, int] | None = None,
+        trials: DataFrame | None = None,
     ) -> DataFrame:
-        """The given sites' samples in one table, optionally only a ``span`` of the noun's clock."""
-        loaders = {TRACKED: lambda: self.tracker_samples, CODED: lambda: self.coded_samples(span)}
+        """The given sites' samples in one table.
+
+        ``span`` keeps only a stretch of the noun's clock, and ``trials`` only the trials it lists.
+        """
+        loaders = {
+            TRACKED: lambda: self.tracker_samples(trials),
+            CODED: lambda: self.coded_samples(span, trials),
+        }
         loaded = side_by_side(self.spark, *(loaders[site] for site in sites))
         samples = combine_sites(dict(zip(sites, loaded, strict=True)))
         return samples if span is None else gaze.response_window(samples, span)

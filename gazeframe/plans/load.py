@@ -27,7 +27,7 @@ def store_tracked_site(exports: Exports, store: TableStore) -> DataFrame:
     boxes = exports.table("aoi_boxes")
     samples, *_ = side_by_side(
         exports.spark,
-        lambda: store.write("ingest_tracker", exports.tracker_samples),
+        lambda: store.write("ingest_tracker", exports.tracker_samples()),
         lambda: store.write("tracked_roster", exports.tracked_roster),
         lambda: store.write("tracked_exclusions", exports.tracked_exclusions),
         lambda: _store_findings(

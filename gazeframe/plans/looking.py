@@ -12,7 +12,6 @@ from gazeframe.operators.groups import Measured, measure_parts
 from gazeframe.operators.summaries import mean_se
 from gazeframe.operators.tables import append, derive, over, summarize
 from gazeframe.plans.exports import Exports
-from gazeframe.session import side_by_side
 from gazeframe.sources.store import TableStore
 
 TRIALS_PER_TYPE = 8
@@ -21,24 +20,31 @@ _TRIAL_FACTS = (*TRIAL, "trial_type", "trial_number_type", "target")
 _SHARES = ("samples_in_aoi", "samples_total", "prop", "elog", "weight", "logit_adjusted", "arcsine")
 _MIXING_COST = "prop_single - prop_mixed AS difference"
 
-Loader = Callable[[], DataFrame]
+# Gives the samples of the listed trials, or all samples for None.
+Loader = Callable[[DataFrame | None], DataFrame]
 
 
 class Looking:
     """The gated analysis of combined gaze samples.
 
-    Each of the ``loaders`` gives some trials' samples, such as one site's. They are read once, side
+    Each of the ``loaders`` gives one source of samples, such as a site. They are read once, side
     by side, into stored counts per trial. Everything except ``clean_samples`` comes from those.
     """
 
-    def __init__(self, spark: SparkSession, loaders: Sequence[Loader], roster: Loader, gates: Gates) -> None:
+    def __init__(
+        self, spark: SparkSession, loaders: Sequence[Loader], roster: Callable[[], DataFrame], gates: Gates
+    ) -> None:
         self._spark, self._loaders, self._load_roster = spark, loaders, roster
         self.gates = gates
 
     @classmethod
     def from_samples(cls, samples: DataFrame, roster: DataFrame, gates: Gates = GATES) -> Self:
         """Analyse a table of samples."""
-        return cls(samples.sparkSession, [lambda: samples], lambda: roster, gates)
+
+        def load(trials: DataFrame | None) -> DataFrame:
+            return samples if trials is None else gaze.keep_trials(samples, trials)
+
+        return cls(samples.sparkSession, [load], lambda: roster, gates)
 
     @classmethod
     def from_exports(cls, exports: Exports, sites: Sequence[str] = SITES, gates: Gates = GATES) -> Self:
@@ -57,7 +63,7 @@ class Looking:
     @cached_property
     def _counts(self) -> Measured:
         def count(load: Loader) -> DataFrame:
-            return self._count(gaze.response_window(load(), self.gates.window))
+            return self._count(gaze.response_window(load(None), self.gates.window))
 
         return measure_parts(self._spark, [partial(count, load) for load in self._loaders])
 
@@ -89,9 +95,8 @@ class Looking:
     @cached_property
     def clean_samples(self) -> DataFrame:
         """The analysed trials' samples in the response window, lost ones included."""
-        trials = self.analysed_trials
-        samples = append(side_by_side(self._spark, *self._loaders))
-        return gaze.keep_trials(gaze.response_window(samples, self.gates.window), trials)
+        samples = append(load(self.analysed_trials) for load in self._loaders)
+        return gaze.response_window(samples, self.gates.window)
 
     def only_analysed(self, df: DataFrame) -> DataFrame:
         """The analysed participants' rows of a table with only a few rows per participant."""
@@ -281,7 +286,7 @@ def looking_time_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean target looking with its standard error in every bin of the whole analysed trials."""
     exports = Exports(spark, data_dir)
     analysed = Looking.from_exports(exports).analysed_trials
-    samples = gaze.bin_time(gaze.keep_trials(exports.gaze_samples(), analysed))
+    samples = gaze.bin_time(exports.gaze_samples(trials=analysed))
     bins = gaze.looking_share(gaze.count_looks(samples, [*TRIAL, "trial_type", "bin_start"]))
     curve = mean_se(bins.where("prop IS NOT NULL"), "prop", ["site", "trial_type", "bin_start"])
     return curve.withColumnRenamed("mean", "prop")

@@ -7,7 +7,7 @@ from itertools import accumulate, groupby
 import pytest
 
 from gazeframe.operators import groups
-from gazeframe.operators.copies import drop_copies
+from gazeframe.operators.copies import drop_copies, thin_floods
 from gazeframe.operators.tables import complete, with_overall
 from tests.support import frame, settings, tuples
 
@@ -104,6 +104,14 @@ def test_copies_are_dropped_wherever_they_lie(spark):
     assert tuples(drop_copies(table)) == [(p, str(p)) for p in positions]
 
 
+def test_a_flood_of_copies_is_thinned_before_any_join(spark):
+    delivered = [(5,)] * 200 + [(6,), (100,), (100,)]
+    table = frame(spark, "sample_seq bigint", *delivered)
+    with settings(spark, {groups.MAX_GROUP_ROWS_SETTING: "50", groups.MAX_BROADCAST_ROWS_SETTING: "0"}):
+        assert tuples(thin_floods(table)) == [(5,), (6,), (100,), (100,)]
+        assert tuples(drop_copies(table)) == [(5,), (6,), (100,)]
+
+
 def test_missing_combinations_are_filled_in(spark):
     counts = with_overall(frame(spark, "site string, n bigint, mean double", ("a", 2, 0.5)), "site")
     filled = complete(counts, {"site": ["a", "b", "all"]}, zeros=["n"])

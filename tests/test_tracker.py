@@ -59,7 +59,7 @@ def random_log(seed):
             videos[who] = rng.choice([A, B, "Moose_EngSingle_R.wmv"])
         event = "OperatorNote" if rng.random() < 0.1 else None
         row = logged(position, videos[who], rng.randrange(10**6), event, f"Study_{who}_E1")
-        rows += [row] * rng.choice([1] * 500 + [2, 5])
+        rows += [row] * rng.choice([1] * 500 + [2, 5, 40])
     return rows
 
 
