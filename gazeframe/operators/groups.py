@@ -6,6 +6,7 @@ into one participant. Each operator here therefore has a second plan with the sa
 spreads a group over many tasks. ``needs_splitting`` measures which one a table calls for.
 """
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,14 +14,15 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from gazeframe.functions.quoting import identifiers
+from gazeframe.functions.quoting import identifier, identifiers
 from gazeframe.operators.tables import derive, join_null_safe, over, summarize
 from gazeframe.session import side_by_side
 from gazeframe.sources.scratch import materialize, scratch_path
 
 MAX_GROUP_ROWS_SETTING = "spark.gazeframe.maxGroupRows"
-MAX_BROADCAST_ROWS_SETTING = "spark.gazeframe.maxBroadcastRows"
+BROADCAST_BYTES_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 _DEFAULT_MAX_ROWS = "500000"
 
 # A salted key has at most this many slots, each taking this many neighbouring values in turn.
@@ -33,6 +35,12 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, _DEFAULT_MAX_ROWS))
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The session's limit for broadcasts, which is negative where they are switched off."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(BROADCAST_BYTES_SETTING).lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def needs_splitting(df: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group is too large for one task. This runs a job, so ``df`` should be stored."""
     largest = summarize(df, keys, size="count(*)").selectExpr("max(size)").first()[0]
@@ -41,10 +49,11 @@ def needs_splitting(df: DataFrame, keys: Sequence[str]) -> bool:
 
 @dataclass(frozen=True)
 class Measured:
-    """A stored table with its number of rows, so that plans can be chosen by its real size."""
+    """A stored table with its rows and bytes in memory, so that plans can go by its real size."""
 
     df: DataFrame
     n_rows: int
+    n_bytes: int
     facts: Mapping[str, Any]
 
     def needs_splitting(self, keys: Sequence[str]) -> bool:
@@ -53,27 +62,40 @@ class Measured:
 
     @property
     def fits_broadcast(self) -> bool:
-        """Whether the table is small enough to broadcast, and the session allows broadcasts."""
-        conf = self.df.sparkSession.conf
-        allowed = not conf.get("spark.sql.autoBroadcastJoinThreshold").startswith(("-", "0"))
-        return allowed and self.n_rows <= int(conf.get(MAX_BROADCAST_ROWS_SETTING, _DEFAULT_MAX_ROWS))
+        """Whether the table, unpacked, stays within the session's limit for broadcasts."""
+        return self.n_bytes <= max_broadcast_bytes(self.df.sparkSession)
 
     def as_lookup(self) -> DataFrame:
-        """The table as the small side of a join: broadcast if it fits, else hashed per partition.
+        """The table as the small side of a join: broadcast if it fits, else merged, which can spill.
 
         Left to itself, Spark would go by file sizes, and might broadcast the other side: raw gaze
         data is a hundred times larger in memory than on disk.
         """
-        return self.df.hint("broadcast" if self.fits_broadcast else "shuffle_hash")
+        return self.df.hint("broadcast" if self.fits_broadcast else "merge")
+
+
+def _bytes_in_memory(value: str, kind: DataType) -> str:
+    """SQL for the size of a value in one of Spark's rows: a word, and whatever that points to."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"coalesce(12L + octet_length({value}), 8L)"
+    if isinstance(kind, ArrayType):
+        item = _bytes_in_memory("item", kind.elementType)
+        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {item}), 8L)"
+    if isinstance(kind, StructType):
+        fields = (_bytes_in_memory(f"{value}.{identifier(field.name)}", field.dataType) for field in kind)
+        return " + ".join(["16L", *fields])
+    return "8L"
 
 
 def measure(df: DataFrame, path: str | None = None, /, **facts: str) -> Measured:
-    """Materialize ``df``, taking its row count and the SQL aggregates ``facts`` on the way."""
+    """Materialize ``df``, taking its size and the SQL aggregates ``facts`` on the way."""
+    row = " + ".join(["8L", *(_bytes_in_memory(identifier(f.name), f.dataType) for f in df.schema)])
+    facts = {"n_rows": "count(*)", "n_bytes": f"coalesce(sum({row}), 0)", **facts}
     observation = Observation()
-    named = (F.expr(f"{sql} AS {name}") for name, sql in {"n_rows": "count(*)", **facts}.items())
+    named = (F.expr(f"{sql} AS {name}") for name, sql in facts.items())
     stored = materialize(df.observe(observation, *named), path)
     found = observation.get
-    return Measured(stored, found.pop("n_rows"), found)
+    return Measured(stored, found.pop("n_rows"), found.pop("n_bytes"), found)
 
 
 def measure_parts(spark: SparkSession, parts: Sequence[Callable[[], DataFrame]]) -> Measured:
@@ -85,7 +107,7 @@ def measure_parts(spark: SparkSession, parts: Sequence[Callable[[], DataFrame]])
 
     stored = side_by_side(spark, *(partial(store, *job) for job in zip(parts, paths, strict=True)))
     table = spark.read.schema(stored[0].df.schema).parquet(*paths)
-    return Measured(table, sum(part.n_rows for part in stored), facts={})
+    return Measured(table, sum(p.n_rows for p in stored), sum(p.n_bytes for p in stored), facts={})
 
 
 def lookup_join(

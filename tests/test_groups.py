@@ -87,7 +87,7 @@ def test_splitting_is_called_for_only_by_a_large_group(spark, rows, table):
 def test_only_a_small_table_is_broadcast(spark, table):
     measured = groups.measure(table)
     assert measured.fits_broadcast
-    with settings(spark, {groups.MAX_BROADCAST_ROWS_SETTING: "2999"}):
+    with settings(spark, {groups.BROADCAST_BYTES_SETTING: str(measured.n_bytes - 1)}):
         assert not measured.fits_broadcast
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert not measured.fits_broadcast
@@ -107,7 +107,7 @@ def test_copies_are_dropped_wherever_they_lie(spark):
 def test_a_flood_of_copies_is_thinned_before_any_join(spark):
     delivered = [(5,)] * 200 + [(6,), (100,), (100,)]
     table = frame(spark, "sample_seq bigint", *delivered)
-    with settings(spark, {groups.MAX_GROUP_ROWS_SETTING: "50", groups.MAX_BROADCAST_ROWS_SETTING: "0"}):
+    with settings(spark, {groups.MAX_GROUP_ROWS_SETTING: "50", groups.BROADCAST_BYTES_SETTING: "-1"}):
         assert tuples(thin_floods(table)) == [(5,), (6,), (100,), (100,)]
         assert tuples(drop_copies(table)) == [(5,), (6,), (100,)]
 

@@ -7,7 +7,7 @@ from itertools import groupby
 import pytest
 
 from gazeframe.operators import audits, tracker
-from gazeframe.operators.groups import MAX_BROADCAST_ROWS_SETTING, MAX_GROUP_ROWS_SETTING, measure
+from gazeframe.operators.groups import BROADCAST_BYTES_SETTING, MAX_GROUP_ROWS_SETTING, measure
 from tests.support import frame, raw_rows, settings, tuples
 
 A, B = "Otter_EngSingle_L.wmv", "Heron_FrMixed_R.wmv"
@@ -83,7 +83,7 @@ def samples_by_loop(rows):
         {},
         {
             MAX_GROUP_ROWS_SETTING: "5",
-            MAX_BROADCAST_ROWS_SETTING: "0",
+            BROADCAST_BYTES_SETTING: "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         },
     ],
