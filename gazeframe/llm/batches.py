@@ -55,6 +55,15 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
+def _repaired(column: pa.Array) -> pa.Array:
+    """Spark lets a text hold bytes that are not UTF-8. They become U+FFFD, as in its own functions."""
+    try:
+        column.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([raw.decode(errors="replace") for raw in column.cast(pa.binary()).to_pylist()])
+    return column
+
+
 def with_computed(
     df: DataFrame,
     inputs: Sequence[Column],
@@ -72,7 +81,7 @@ def with_computed(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            columns = batch.flatten()
+            columns = [_repaired(column) for column in batch.flatten()]
             for rows in slices(columns[0], slice_size):
                 results = zip(compute(*(column[rows] for column in columns)), fields, strict=True)
                 arrays = [pa.array(result, field.type) for result, field in results]

@@ -7,9 +7,8 @@ reproduced exactly.
 
 import json
 import re
-import unicodedata
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
 from pathlib import Path
@@ -22,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-from gazeframe.llm.batches import binaries, bounds_of, joined_bytes, lengths_of, ranges, with_computed
+from gazeframe.llm.batches import binaries, bounds_of, joined_bytes, lengths_of, ranges, slices, with_computed
 from gazeframe.llm.bpe_trie import PrefixEncoder
 from gazeframe.llm.columns import text_of
 from gazeframe.llm.words import CASED_SPACE_SEPARATED, split_words
 
 # More text at once shares more words and prefixes, and takes more memory.
-_TRIE_BYTES = 1 << 23
+_TRIE_BYTES = 20_000_000
+_BEYOND_LATIN = r"[^\x20-\x{024F}]"
 
 _NORMALIZERS = [
     {"type": "NFC"},
@@ -90,59 +90,76 @@ class Vocabulary:
         return spelled
 
 
-def _word_finder(pattern: str) -> Callable[[str], list[str]]:
-    """A function that normalises a text and returns the matches of ``pattern`` in it.
-
-    Python and the tokenizers library follow different Unicode versions. They agree on the Latin
-    blocks, where Python is much faster; other text goes through the library's own normaliser.
-    """
-    find_words = regex.compile(pattern).findall
-    beyond_latin = re.compile("[^\x20-ɏ]").search
-    normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-    splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
-
-    def words_of(text: str) -> list[str]:
-        if beyond_latin(text):
-            return [word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
-        return find_words(unicodedata.normalize("NFC", text).lower())
-
-    return words_of
-
-
-def _encode_runs(runs: pa.Array, vocabulary: Vocabulary, encoder: PrefixEncoder) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of distinct runs of non-space characters end to end, and each run's bounds in them."""
-    words_of, specials = _word_finder(vocabulary.word_pattern), vocabulary.special_ids
-    longest_first = sorted(specials, key=len, reverse=True)
-    around_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-    # Pieces are numbered as they are met, after the special tokens. No word is spelled like those.
-    numbers = dict(zip(specials, count()))
-    pieces, run_ends = array("q"), array("q", [0])
-    for run in runs.cast(pa.string()).to_numpy(False):
-        for part in around_specials(run):
-            if part in specials:
-                pieces.append(numbers[part])
-                continue
-            for word in words_of(part):
+class TextEncoder:
+    """Encodes a slice of texts. No token spans white space, so each distinct run between it is done once."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._trie_encoder = PrefixEncoder(vocabulary.spellings(), vocabulary.merges)
+        self._pattern, self._special_ids = vocabulary.word_pattern, vocabulary.special_ids
+
+    def _latin_words(self, runs: pa.Array) -> pa.Array:
+        """The words of many runs in one call, with a line feed after each run's."""
+        text = "\n".join([*runs.to_numpy(False), ""]).lower()
+        return pa.array(regex.findall(f"\n|{self._pattern}", text), pa.string())
+
+    def _other_words(self, runs: pa.Array) -> pa.Array:
+        """The same through the tokenizers library's normaliser, with special tokens as words."""
+        normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        splitter = pre_tokenizers.Split(Regex(self._pattern), "removed", invert=True)
+        marks = "|".join(map(re.escape, sorted([*self._special_ids, "\n"], key=len, reverse=True)))
+        parts, words = re.split(f"({marks})", "\n".join([*runs.to_numpy(False), ""])), []
+        for part, mark in zip(parts[::2], parts[1::2]):
+            words += [word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(part))]
+            words.append(mark)
+        return pa.array(words, pa.string())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The list of ids of each distinct word. A line feed has none."""
+        ids, numbers = array("i"), {}
+        starts, lengths = array("q", [0]) * len(words), array("q", [0]) * len(words)
+        for number, word in enumerate(words.to_numpy(False)):
+            if word in self._special_ids:
+                starts[number], lengths[number] = len(ids), 1
+                ids.append(self._special_ids[word])
+            elif word != "\n":
                 symbols = word.encode().decode("latin-1")
-                pieces.append(numbers.setdefault(symbols[:-1] + _CLOSING[symbols[-1]], len(numbers)))
-        run_ends.append(len(pieces))
-
-    ids = array("i", specials.values())
-    starts, lengths = array("q", range(len(numbers))), array("q", [1]) * len(numbers)
-    for word, tokens in encoder.encode(word for word in numbers if word not in specials):
-        number = numbers[word]
-        starts[number], lengths[number] = len(ids), len(tokens)
-        ids.fromlist(tokens)
-    starts, lengths = np.asarray(starts)[np.asarray(pieces)], np.asarray(lengths)[np.asarray(pieces)]
-    return np.asarray(ids)[ranges(starts, lengths)], bounds_of(lengths)[np.asarray(run_ends)]
-
-
-def _encode_texts(texts: pa.Array, vocabulary: Vocabulary, encoder: PrefixEncoder) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and each text's bounds in them. No token spans white space."""
-    runs = split_words(texts, CASED_SPACE_SEPARATED)
-    ids, bounds = _encode_runs(runs.distinct, vocabulary, encoder)
-    in_order = pa.LargeListArray.from_arrays(bounds, ids).take(runs.codes)
-    return in_order.flatten().to_numpy(), bounds_of(lengths_of(in_order))[runs.bounds]
+                numbers[symbols[:-1] + _CLOSING[symbols[-1]]] = number
+        for symbols, tokens in self._trie_encoder.encode(numbers):
+            number = numbers[symbols]
+            starts[number], lengths[number] = len(ids), len(tokens)
+            ids.fromlist(tokens)
+        starts, lengths = np.asarray(starts), np.asarray(lengths)
+        return pa.LargeListArray.from_arrays(bounds_of(lengths), np.asarray(ids)[ranges(starts, lengths)])
+
+    def _encode_runs(self, runs: pa.Array) -> pa.Array:
+        """The list of ids of each distinct run.
+
+        Python and the tokenizers library follow different Unicode versions. They agree on the Latin
+        blocks, which NFC leaves alone and where Python is much faster.
+        """
+        is_other = pc.match_substring_regex(runs, "|".join([_BEYOND_LATIN, *map(re.escape, self._special_ids)]))
+        groups = [(self._latin_words, runs.filter(pc.invert(is_other))), (self._other_words, runs.filter(is_other))]
+        found = [words_of(group[rows]) for words_of, group in groups for rows in slices(group)]
+        words = pa.chunked_array(found, pa.string()).combine_chunks()
+        run_bounds = np.append(0, np.flatnonzero(pc.equal(words, "\n").to_numpy(False)) + 1)
+        coded = words.dictionary_encode()
+        by_run = _concatenate(self._encode_words(coded.dictionary).take(coded.indices), run_bounds)
+        return by_run.take(np.argsort(np.argsort(is_other.to_numpy(False), kind="stable")))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The list of ids of each text."""
+        coded, n_runs = [], []
+        for rows in slices(texts):
+            runs = split_words(texts[rows], CASED_SPACE_SEPARATED)
+            coded.append(pa.DictionaryArray.from_arrays(runs.codes, runs.distinct.cast(pa.string())))
+            n_runs.append(np.diff(runs.bounds))
+        runs = pa.chunked_array(coded).unify_dictionaries().combine_chunks()
+        return _concatenate(self._encode_runs(runs.dictionary).take(runs.indices), bounds_of(np.hstack(n_runs)))
+
+
+def _concatenate(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Join the lists from each bound up to the next."""
+    return pa.LargeListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, text_column: str = "text") -> DataFrame:
@@ -155,12 +172,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, text_c
     Repeated rows are encoded alike. Other columns pass through, except that these two are replaced.
     An empty table gives an empty result.
     """
-    encoder = PrefixEncoder(vocabulary.spellings(), vocabulary.merges)
+    encoder = TextEncoder(vocabulary)
 
     def compute(texts: pa.Array) -> list:
-        ids, bounds = _encode_texts(texts, vocabulary, encoder)
-        column = binaries(ids.astype("<u4"), 4 * bounds) if packed else pa.ListArray.from_arrays(bounds, ids)
-        return [column, np.diff(bounds)]
+        ids = encoder.encode(texts)
+        lengths = lengths_of(ids)
+        return [binaries(np.asarray(ids.flatten(), "<i4"), 4 * bounds_of(lengths)) if packed else ids, lengths]
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
     return with_computed(docs, [text_of(text_column)], compute, schema, _TRIE_BYTES)

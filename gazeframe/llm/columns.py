@@ -10,8 +10,8 @@ _BLOCK = 256
 
 
 def text_of(column: str) -> Column:
-    """A text column with NULL as the empty text, and U+FFFD for bytes that are not UTF-8."""
-    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
+    """A text column with NULL as the empty text."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def ascii_lower(text: Column) -> Column:

@@ -7,6 +7,7 @@ broadcast.
 """
 
 import math
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,26 +21,34 @@ from gazeframe.sources.scratch import materialize
 _SPACE = r"[\x20\x09-\x0D]"
 _NOT_SPACE = r"[^\x20\x09-\x0D]"
 
-# A character belongs to the first class that has it; a last class takes the rest.
+# The histogram's first class is white space. Any other character belongs to the first of these that
+# has it, and a last class takes the rest.
 CHARACTER_CLASSES = {
     "lower": r"[\p{Ll}\p{Lo}\p{M}]",
-    "space": _SPACE,
-    "upper": r"\p{L}",
     "symbol": r"[#*$%&|<>]",
     "punctuation": r"\p{P}",
+    "upper": r"\p{L}",
     "digit": r"\p{N}",
 }
-_N_CLASSES = len(CHARACTER_CLASSES) + 1
+_N_CLASSES = len(CHARACTER_CLASSES) + 2
+
+# White space and most of the next class. Java tests a spelled-out class by bitmap, which is fastest.
+_BULK = f"[{string.whitespace}{string.ascii_lowercase}]+"
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits for ``assess_quality``. Distances run from 0 (equal histograms) to 1 (disjoint ones)."""
+    """Limits for ``assess_quality``. Distances run from 0 (equal histograms) to 1 (disjoint ones).
+
+    A language's common words are its function words: the most frequent that consist of at most
+    ``common_word_letters`` letters.
+    """
 
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
     n_common_words: int = 24
+    common_word_letters: int = 5
     max_character_distance: float = 0.17
     max_word_distance: float = 0.36
     min_histogram_characters: int = 100
@@ -48,25 +57,29 @@ class QualityRules:
     noise_allowance: float = 3.0
 
 
-def _pieces(text: Column, separator: str) -> Column:
-    return F.array_remove(F.split(text, separator), "")
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, _SPACE), "")
 
 
-def _letter_runs(text: Column) -> Column:
-    return _pieces(F.lower(text), r"\P{L}+")
+def _character_counts(text: Column, words: Column) -> Column:
+    """Count the classes by deleting one after the other, so that each pass reads less."""
 
+    def remaining(rest: Column, n_left: Column, classes: Sequence[str]) -> Column:
+        if not classes:
+            return F.array(n_left)
+        return let(
+            F.regexp_replace(rest, f"{classes[0]}+", ""),
+            lambda less: F.array_prepend(remaining(less, F.length(less), classes[1:]), n_left - F.length(less)),
+        )
 
-def _class_counts(text: Column, classes: Sequence[str]) -> Column:
-    """Count classes by deleting one after the other, so that each pass reads less."""
-    if not classes:
-        return F.array(F.length(text))
-    return let(
-        F.regexp_replace(text, f"{classes[0]}+", ""),
-        lambda rest: F.array_prepend(_class_counts(rest, classes[1:]), F.length(text) - F.length(rest)),
-    )
+    def all_classes(n_in_words: Column) -> Column:
+        counts = remaining(F.regexp_replace(text, _BULK, ""), n_in_words, list(CHARACTER_CLASSES.values()))
+        return F.array_prepend(counts, F.length(text) - n_in_words)
+
+    return let(F.length(F.concat_ws("", words)), all_classes)
 
 
-def _common_word_counts(text: Column, common_words: Column, n_common: int) -> Column:
+def _common_word_counts(words: Column, common_words: Column, n_common: int) -> Column:
     """Occurrences of all other words, then of each word in the comma-separated ``common_words``."""
 
     def tally(ranks: Column) -> Column:
@@ -79,7 +92,7 @@ def _common_word_counts(text: Column, common_words: Column, n_common: int) -> Co
 
         return let(F.array_remove(ranks, 0), by_rank)
 
-    return let(F.transform(_letter_runs(text), lambda word: F.find_in_set(word, common_words)), tally)
+    return let(F.transform(words, lambda word: F.find_in_set(word, common_words)), tally)
 
 
 def _n_duplicate_lines(text: Column) -> Column:
@@ -87,8 +100,22 @@ def _n_duplicate_lines(text: Column) -> Column:
     return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
+def _window_hashes(hashes: Column, width: int, covered: int = 1) -> Column:
+    """Widen hashes of windows of ``covered`` words to ``width``, doubling at each step."""
+    step = min(covered, width - covered)
+    if not step:
+        return hashes
+
+    def widen(narrow: Column) -> Column:
+        n = F.size(narrow) - step
+        heads, tails = F.slice(narrow, 1, n), F.slice(narrow, step + 1, n)
+        return F.zip_with(heads, tails, lambda head, tail: F.shiftleft(head, covered).bitwiseXOR(tail))
+
+    return _window_hashes(let(hashes, widen), width, covered + step)
+
+
 def _n_repeated_words(words: Column, width: int) -> Column:
-    """How many words lie in a window that occurs twice. Windows are compared by 64-bit hash."""
+    """How many words lie in a window that occurs twice. Windows are compared by hash."""
 
     def with_a_twin(ranked: Column) -> Column:
         def has_twin(window: Column, i: Column) -> Column:
@@ -104,8 +131,7 @@ def _n_repeated_words(words: Column, width: int) -> Column:
         has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(has_repeats, let(let(F.sort_array(windows), with_a_twin), n_covered)).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    window_hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
+    window_hashes = _window_hashes(F.transform(words, lambda word: F.xxhash64(word)), width)
     return F.when(F.size(words) > width, let(window_hashes, count)).otherwise(0)
 
 
@@ -122,40 +148,35 @@ def jensen_shannon_distance(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.abs(array_sum(terms, "double")))
 
 
-def _common_words(texts: DataFrame, n_common: int) -> DataFrame:
-    """Each language's commonest words, comma-separated, and its number of documents."""
-    counts = texts.select("lang", F.explode(_letter_runs(F.col("text"))).alias("word"))
-    counts = counts.groupBy("lang", "word").count()
+def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each language's common words, comma-separated, and its number of documents."""
+    words = texts.select("lang", F.explode(F.split("text", _SPACE)).alias("word"))
+    counts = words.where(F.length("word") <= rules.common_word_letters).groupBy("lang", "word").count()
+    counts = counts.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"))
     # Spark applies the rank limit before the shuffle, so a language's task gets few rows.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    top = counts.withColumn("rank", rank).where(F.col("rank") <= n_common)
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= rules.n_common_words)
     lists = top.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("word")), ",").alias("common"))
     return texts.groupBy("lang").agg(F.count("*").alias("load")).join(lists, "lang", "left")
 
 
 def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """Reduce each text to its counts and histograms."""
-    text = F.col("text")
-    word_lists = store_lookup(_common_words(texts, rules.n_common_words))
-    texts = spread_join(texts, word_lists, "lang", F.col("id"))
-    word_counts = let(
-        _pieces(text, f"{_SPACE}+"),
-        lambda words: F.struct(
+    text, common = F.col("text"), F.coalesce("common", F.lit(""))
+
+    def profile(words: Column) -> Column:
+        return F.struct(
             F.size(words).cast("long").alias("n_words"),
             _n_repeated_words(words, rules.repeat_window).alias("n_repeat_words"),
-        ),
-    )
+            _n_duplicate_lines(text).cast("long").alias("n_dup_lines"),
+            _character_counts(text, words).alias("characters"),
+            _common_word_counts(words, common, rules.n_common_words).alias("words"),
+        )
+
+    texts = spread_join(texts, store_lookup(_common_words(texts, rules)), "lang", F.col("id"))
+    profiles = with_fields(texts, let(_words(text), profile)).drop("text", "common")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    return with_fields(texts, word_counts).select(
-        "id",
-        "lang",
-        "n_words",
-        "n_repeat_words",
-        _n_duplicate_lines(text).cast("long").alias("n_dup_lines"),
-        ((F.col("n_words") < rules.min_words) | too_repetitive).alias("base_failed"),
-        _class_counts(text, list(CHARACTER_CLASSES.values())).alias("characters"),
-        _common_word_counts(text, F.coalesce("common", F.lit("")), rules.n_common_words).alias("words"),
-    )
+    return profiles.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
 
 
 def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
@@ -234,7 +255,7 @@ def assess_quality(
     odd_words = _diverges(
         "word_distance", "words", rules.max_word_distance, rules.min_histogram_words, rules.noise_allowance
     )
-    count_of = {name: F.col("characters")[i].cast("long") for i, name in enumerate(CHARACTER_CLASSES)}
+    count_of = {name: F.col("characters")[i].cast("long") for i, name in enumerate(["space", *CHARACTER_CLASSES])}
     return compared.select(
         F.col("id").alias(id_column),
         "n_words",

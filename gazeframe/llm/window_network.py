@@ -1,11 +1,10 @@
 """A small network that predicts a token from its neighbours on both sides, in NumPy.
 
-Each neighbour adds a vector that depends on the token and on its offset, and ``tanh`` of the sum is
-the hidden layer. The softmax is factored: first one of ``n`` classes, then one of the class's ``n``
+Each neighbour adds a vector that depends on the token and on its offset, and the sum, clipped to
+[-1, 1], is the hidden layer. The softmax is factored: first one of ``n`` classes, then one of the class's ``n``
 tokens, so that a prediction costs ``2n`` scores instead of ``n`` squared.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +15,7 @@ BATCH_TOKENS = 4096
 
 _INITIAL_SCALE = 0.1
 _INITIAL_SQUARES = 1.0
+_SQUARINGS = 7
 
 
 class Network(NamedTuple):
@@ -50,59 +50,69 @@ def initial_network(counts: np.ndarray, n_classes: int, reach: int, n_hidden: in
 
 
 class _Batch:
-    """The forward pass for some tokens, which are sorted by class. Scores have one column per token."""
+    """The forward pass for some tokens, which are sorted by class. Matrices have one column per token."""
 
     def __init__(self, network: Network, padded: np.ndarray, places: np.ndarray):
         n_offsets, _, n_hidden = network.embeddings.shape
         n_classes = len(network.class_weights)
-        self.order = np.argsort(padded[places], kind="stable")
+        self.order = np.argsort((padded[places] // n_classes).astype(np.uint8), kind="stable")
         places = places[self.order]
-        self.classes, self.members = np.divmod(padded[places], n_classes)
-        self.neighbours = [padded[places + step] for step in range(-n_offsets // 2, n_offsets // 2 + 1) if step]
-
-        summed = sum(table.take(tokens, axis=0) for table, tokens in zip(network.embeddings, self.neighbours))
-        self.hidden = np.ones((len(places), n_hidden + 1), np.float32)
-        self.hidden[:, :-1] = np.tanh(summed)
-        edges = np.searchsorted(self.classes, np.arange(n_classes + 1)).tolist()
+        classes, members = np.divmod(padded[places].astype(np.intp), n_classes)
+        self.answers = np.stack([classes, n_classes + members]) * len(places) + np.arange(len(places))
+        edges = np.searchsorted(classes, np.arange(n_classes + 1)).tolist()
         self.groups = [(k, slice(edges[k], edges[k + 1])) for k in range(n_classes) if edges[k] < edges[k + 1]]
-        member_scores = np.empty((n_classes, len(places)), np.float32)
+        steps = [step for step in range(-n_offsets // 2, n_offsets // 2 + 1) if step]
+        self.neighbours = [padded[places + step].astype(np.intp) for step in steps]
+
+        summed = np.zeros((len(places), n_hidden), np.float32)
+        for table, tokens in zip(network.embeddings, self.neighbours, strict=True):
+            summed += table.take(tokens, axis=0)
+        self.hidden = np.ones((n_hidden + 1, len(places)), np.float32)
+        self.hidden[:-1] = np.minimum(np.maximum(summed, -1, out=summed), 1, out=summed).T
+
+        # Scores of the classes, and below them of the members of each token's own class.
+        scores = np.empty((2, n_classes, len(places)), np.float32)
+        np.matmul(network.class_weights, self.hidden, out=scores[0])
         for k, group in self.groups:
-            np.matmul(network.token_weights[k], self.hidden[group].T, out=member_scores[:, group])
-        self.class_shares = _softmax(network.class_weights @ self.hidden.T)
-        self.member_shares = _softmax(member_scores)
+            np.matmul(network.token_weights[k], self.hidden[:, group], out=scores[1, :, group])
+        self.odds = _exponentiate(scores)
+        self.totals = self.odds.sum(axis=1)
 
     def log_probabilities(self) -> np.ndarray:
         """Of each token given its neighbours, in the order in which the tokens were given."""
-        columns = np.arange(len(self.order))
-        shares = self.class_shares[self.classes, columns].astype(float) * self.member_shares[self.members, columns]
-        result = np.empty(len(columns))
-        result[self.order] = np.log(np.maximum(shares, np.finfo(np.float32).tiny))
+        result = np.empty(len(self.order))
+        result[self.order] = np.log(self.odds.take(self.answers) / self.totals).sum(axis=0)
         return result
 
-    def gradients(self, network: Network) -> Iterator[tuple[int, tuple, np.ndarray]]:
-        """The gradient of the summed loss, as (part of the network, index into it, values) where not zero."""
-        columns = np.arange(len(self.order))
-        class_errors, member_errors = self.class_shares, self.member_shares
-        class_errors[self.classes, columns] -= 1
-        member_errors[self.members, columns] -= 1
-        to_hidden = class_errors.T @ network.class_weights
+    def gradient(self, network: Network) -> Network:
+        """The gradient of the summed cross-entropy. This uses the batch up."""
+        errors = self.odds
+        errors *= 1 / self.totals[:, None]
+        errors.ravel()[self.answers] -= 1
+        to_hidden = network.class_weights.T @ errors[0]
         to_members = np.zeros_like(network.token_weights)
         for k, group in self.groups:
-            to_hidden[group] += member_errors[:, group].T @ network.token_weights[k]
-            to_members[k] = member_errors[:, group] @ self.hidden[group]
-        yield 1, (), class_errors @ self.hidden
-        yield 2, (), to_members
-        to_sum = np.ascontiguousarray((to_hidden * (1 - self.hidden**2))[:, :-1])
-        for offset, tokens in enumerate(self.neighbours):
-            order = np.argsort(tokens, kind="stable")
-            starts = np.flatnonzero(np.diff(tokens[order].astype(int), prepend=-1))
-            yield 0, (offset, tokens[order[starts]]), np.add.reduceat(to_sum.take(order, axis=0), starts)
-
-
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(axis=0)
-    np.exp(scores, out=scores)
-    scores *= 1 / scores.sum(axis=0)
+            to_hidden[:, group] += network.token_weights[k].T @ errors[1, :, group]
+            np.matmul(errors[1, :, group], self.hidden[:, group].T, out=to_members[k])
+        to_sum = (to_hidden * (np.abs(self.hidden) < 1))[:-1].astype(float)
+        to_embeddings = np.empty_like(network.embeddings)
+        for table, tokens in zip(to_embeddings, self.neighbours, strict=True):
+            for unit, values in enumerate(to_sum):
+                table[:, unit] = np.bincount(tokens, values, len(table))
+        return Network(to_embeddings, errors[0] @ self.hidden.T, to_members)
+
+
+def _exponentiate(scores: np.ndarray) -> np.ndarray:
+    """``exp`` in place as ``(1 + x/128) ** 128``, which takes a third of the time.
+
+    Shares are normalised afterwards, so they are true probabilities all the same. The floor keeps
+    them above zero.
+    """
+    scores *= 2.0**-_SQUARINGS
+    scores += 1
+    np.maximum(scores, 0.75, out=scores)
+    for _ in range(_SQUARINGS):
+        np.square(scores, out=scores)
     return scores
 
 
@@ -135,7 +145,7 @@ def trained(network: Network, tokens: np.ndarray, bounds: np.ndarray, rate: floa
     np.random.default_rng(seed).shuffle(places)
     for start in range(0, len(places), BATCH_TOKENS):
         batch = _Batch(network, padded, places[start : start + BATCH_TOKENS])
-        for part, where, gradient in batch.gradients(network):
-            squares[part][where] = total = squares[part][where] + gradient**2
-            network[part][where] -= rate * gradient / np.sqrt(total)
+        for part, total, gradient in zip(network, squares, batch.gradient(network), strict=True):
+            total += gradient**2
+            part -= rate * gradient / np.sqrt(total)
     return network
