@@ -105,10 +105,12 @@ def _shrink(groups: DataFrame, key: str) -> Measured:
 
     The prior mean leaves the group's own pages out, so that they count once. The prior's strength
     comes from the method of moments: with correlation ``1 / (strength + 1)`` between pages of one
-    group, its squared Pearson residual is ``1 + (n - 1) * correlation`` on average.
+    group, its squared Pearson residual is ``1 + (n - 1) * correlation`` on average. It never
+    exceeds the evidence behind the prior mean, so that a crawl without labels blocks nothing.
     """
     n, bad, mean = F.col("n_rated"), F.col("n_bad"), F.col("prior_mean")
-    rest = (F.col("alpha") - bad) / (F.col("alpha") + F.col("beta") - n)
+    n_rest = F.col("alpha") + F.col("beta") - n
+    rest = (F.col("alpha") - bad) / n_rest
     groups = groups.withColumn("prior_mean", F.least(F.greatest(rest, F.lit(0.001)), F.lit(0.999)))
     excess = F.when(n > 1, (bad - n * mean) ** 2 / (n * mean * (1 - mean)) - 1)
     stored = measure(
@@ -116,7 +118,7 @@ def _shrink(groups: DataFrame, key: str) -> Measured:
         correlation="coalesce(sum(excess) / sum(if(n_rated > 1, n_rated - 1, NULL)), 0)",
     )
     correlation = max(stored.facts["correlation"], 1 / (_MAX_STRENGTH + 1))
-    strength = max(1 / correlation - 1, _MIN_STRENGTH)
+    strength = F.least(F.lit(max(1 / correlation - 1, _MIN_STRENGTH)), n_rest)
     alpha, beta = strength * mean + bad, strength * (1 - mean) + n - bad
     return store_lookup(stored.df.select(key, "load", n, bad, alpha.alias("alpha"), beta.alias("beta")))
 
