@@ -31,6 +31,14 @@ def derive(df: DataFrame, /, **columns: Expression) -> DataFrame:
     return df.withColumns({name: _column(expression) for name, expression in columns.items()})
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """A name for a working column that none of the columns of ``df`` has."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def summarize(df: DataFrame, keys: Sequence[str], /, **aggregates: Expression) -> DataFrame:
     """One row per group, or exactly one row without keys, with the named aggregates."""
     return df.groupBy(*keys).agg(*(_named(name, value) for name, value in aggregates.items()))
