@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gazeframe.llm.joins import spread_join, store_lookup
 from gazeframe.operators.groups import measure
+from gazeframe.operators.skew import spread_join, store_lookup
 from gazeframe.sources.scratch import materialize
 
 

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazeframe.llm.batches import with_computed
-from gazeframe.llm.columns import free_name, text_of
+from gazeframe.llm.columns import text_of
 from gazeframe.llm.words import ALPHANUMERIC, Words, character_spans, split_words
 from gazeframe.operators.groups import measure
-from gazeframe.operators.tables import append
+from gazeframe.operators.tables import append, free_name
 from gazeframe.sources.scratch import materialize
 
 MAX_AUTOMATON_BYTES = 2_000_000

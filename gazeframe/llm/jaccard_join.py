@@ -22,12 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gazeframe.llm.batches import lengths_of, with_computed
-from gazeframe.llm.columns import free_name, text_of
+from gazeframe.llm.columns import text_of
 from gazeframe.llm.components import smallest_reachable
-from gazeframe.llm.joins import spread_join, store_lookup
 from gazeframe.llm.set_skipping import BlockIndex, similar_sets
 from gazeframe.llm.words import SPACE_SEPARATED, hash_shingles, split_words
 from gazeframe.operators.groups import measure
+from gazeframe.operators.skew import spread_join, store_lookup
+from gazeframe.operators.tables import free_name
 from gazeframe.sources.scratch import materialize
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

@@ -8,9 +8,10 @@ alone are shuffled until the last join, which brings each document the numbers o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gazeframe.llm.columns import free_name, let, text_of
-from gazeframe.llm.joins import spread_join, store_lookup
+from gazeframe.llm.columns import let, text_of
 from gazeframe.operators.groups import measure
+from gazeframe.operators.skew import spread_join, store_lookup
+from gazeframe.operators.tables import free_name
 from gazeframe.sources.scratch import materialize
 
 MIN_SITES = 5

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazeframe.llm.columns import array_sum, let, text_of, with_fields
-from gazeframe.llm.joins import spread_join, store_lookup
+from gazeframe.operators.skew import spread_join, store_lookup
 from gazeframe.sources.scratch import materialize
 
 _SPACE = r"[\x20\x09-\x0D]"

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazeframe.llm.columns import ascii_lower, let, text_of
-from gazeframe.llm.joins import spread_join, store_lookup
 from gazeframe.operators.groups import Measured, measure
+from gazeframe.operators.skew import spread_join, store_lookup
 from gazeframe.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"

@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 from gazeframe.llm.batches import slices, with_computed
 from gazeframe.llm.columns import running_totals
 from gazeframe.llm.components import smallest_reachable
-from gazeframe.llm.joins import spread_join, store_lookup
 from gazeframe.llm.words import ALPHANUMERIC, SPACE_SEPARATED, split_words
-from tests.llm.support import NO_BROADCAST, alphanumeric_words, ascii_lower, spaced_words
-from tests.support import settings
+from tests.llm.support import alphanumeric_words, ascii_lower, spaced_words
 
 
 @given(st.lists(st.text("aB3 \n.é😀", max_size=12), min_size=2, max_size=6))
@@ -44,17 +42,6 @@ def test_running_totals_carry_across_blocks(spark):
         assert totals == list(accumulate(items))
 
 
-def test_a_hot_key_and_nulls_are_spread_over_the_tasks(spark):
-    rows = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
-    lookup = rows.dropna().groupBy("key").agg(F.count("*").alias("load"), (F.col("key") + 1).alias("value"))
-    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
-        joined = spread_join(rows, store_lookup(lookup), "key", F.col("id"))
-        found = joined.withColumn("task", F.spark_partition_id()).collect()
-    assert sorted(row.id for row in found) == list(range(9000))
-    assert all(row.value == (None if row.key is None else row.key + 1) for row in found)
-    assert np.bincount([row.task for row in found]).max() < 2500
-
-
 def test_components_of_a_long_shuffled_path_and_a_star(spark):
     path = random.Random(0).sample(range(100, 164), 64)
     edges = [(max(pair), min(pair)) for pair in zip(path, path[1:])] + [(50, leaf) for leaf in range(20)]
