@@ -1,26 +1,43 @@
 """Columns for models: orthogonal time polynomials and coded factors."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import numpy as np
+from numpy.polynomial.legendre import leg2poly
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazeframe.functions.quoting import Scalar, literal
 from gazeframe.functions.text import recode
-from gazeframe.operators.tables import small_table
+from gazeframe.operators.groups import max_group_rows, measure, running_total
+from gazeframe.operators.tables import derive
 
-# A basis is for time bins, whose number the analysis window fixes, not for raw timestamps.
-MAX_TIME_BINS = 10_000
+# Orthogonalising loses as many digits as the Gram matrix's condition number has. Beyond this one, as
+# with tightly clustered times, the result is orthogonalised again.
+_WELL_CONDITIONED = 1e4
+_MAX_PASSES = 4
 
 
-def _orthonormal_polynomials(times: Sequence[int], degree: int) -> np.ndarray:
-    """One column per degree from 1, as far as the number of times allows."""
-    if len(times) < 2:
-        return np.empty((len(times), 0))
-    scaled = np.interp(times, (times[0], times[-1]), (-1, 1))
-    q, r = np.linalg.qr(np.polynomial.legendre.legvander(scaled, min(degree, len(times) - 1)))
-    return (q * np.sign(r.diagonal()))[:, 1:]
+def _polynomial_sql(coefficients: np.ndarray) -> str:
+    """A polynomial in the column ``scaled``, from its coefficients in rising order."""
+    constant, *higher = coefficients.tolist()
+    rest = f" + scaled * ({_polynomial_sql(coefficients[1:])})" if any(higher) else ""
+    return literal(constant) + rest
+
+
+def _orthonormal_polynomials(times: DataFrame, degree: int) -> np.ndarray:
+    """One row of coefficients per degree from 0. Only their Gram matrix leaves the executors."""
+    size = degree + 1
+    polynomials = np.array([np.pad(leg2poly(np.eye(k + 1)[k]), (0, degree - k)) for k in range(size)])
+    for _ in range(_MAX_PASSES):
+        values = times.selectExpr(*(f"{_polynomial_sql(row)} AS p{k}" for k, row in enumerate(polynomials)))
+        sums = (f"sum(p{min(a, b)} * p{max(a, b)})" for a in range(size) for b in range(size))
+        gram = np.reshape(values.selectExpr(f"array({', '.join(sums)})").first()[0], (size, size))
+        jitter = np.finfo(float).eps * np.trace(gram) * np.eye(size)
+        polynomials = np.tril(np.linalg.solve(np.linalg.cholesky(gram + size * jitter), polynomials))
+        if np.linalg.cond(gram) < _WELL_CONDITIONED:
+            break
+    return polynomials
 
 
 def orthogonal_time(df: DataFrame, time: str, degree: int) -> DataFrame:
@@ -29,18 +46,16 @@ def orthogonal_time(df: DataFrame, time: str, degree: int) -> DataFrame:
     Over these rows the polynomials sum to 0, have unit length and are orthogonal to each other,
     and their leading coefficients are positive. A degree needs more times than itself, or is NULL.
     """
-    found = df.select(time).dropna().distinct().limit(MAX_TIME_BINS + 1).collect()
-    if len(found) > MAX_TIME_BINS:
-        raise ValueError(f"{time} has more than {MAX_TIME_BINS} distinct values; bin it first")
-    times = sorted(row[0] for row in found)
-    names = [f"poly{k}" for k in range(1, degree + 1)]
-    values = _orthonormal_polynomials(times, degree).tolist()
-    rows = (
-        {time: times[i], "time_index": i + 1, **dict(zip(names, values[i], strict=False))}
-        for i in range(len(times))
-    )
-    schema = [f"{time} {dict(df.dtypes)[time]}", "time_index int", *(f"{n} double" for n in names)]
-    return small_table(df.sparkSession, rows, ", ".join(schema))
+    times = measure(df.select(time).dropna().distinct(), low=f"min({time})", high=f"max({time})")
+    rows, polynomials = times.df, ["double(NULL)"] * degree
+    if times.n_rows > 1:
+        low, high = times.facts["low"], times.facts["high"]
+        rows = derive(rows, scaled=f"2 * (({time} - {literal(low)}) / {literal(float(high - low))}) - 1")
+        found = _orthonormal_polynomials(rows, min(degree, times.n_rows - 1))[1:]
+        polynomials[: len(found)] = map(_polynomial_sql, found)
+    ranked = running_total(rows, [], [time], "rank", split=times.n_rows > max_group_rows(df.sparkSession))
+    named = (f"{sql} AS poly{k}" for k, sql in enumerate(polynomials, start=1))
+    return ranked.selectExpr(time, "int(rank) AS time_index", *named)
 
 
 def code_contrast(df: DataFrame, factor: str, out: str, codes: Mapping[str, float]) -> DataFrame:
