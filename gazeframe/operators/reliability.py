@@ -28,6 +28,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A residual sum of squares below this share of the scores' is rounding error.
 _NO_RESIDUAL = 1e-12
 
+# The grid search leaves the ratios closer to the optimum than this, relative to 1 + ratio.
+_SEARCH_ERROR = 1e-4
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -57,6 +60,28 @@ def _minimise(deviance: Callable[[np.ndarray], np.ndarray], n_searches: int) ->
     return np.expm1(best)
 
 
+def _solve_scores(deviance: Callable[[np.ndarray], complex], ratios: np.ndarray) -> np.ndarray:
+    """Move nearly optimal ratios to the root of the deviance's gradient by Newton's method.
+
+    The deviance is so flat at its minimum that comparing values finds only half the digits, and
+    rounding picks the rest. The gradient, taken exactly by a complex step, has no such limit.
+    """
+    axes = np.eye(len(ratios))
+
+    def gradient(at: np.ndarray) -> np.ndarray:
+        return np.array([deviance(at + 1e-30j * axis).imag * 1e30 for axis in axes])
+
+    for _ in range(3):
+        slope, reach = gradient(ratios), _SEARCH_ERROR * (1 + ratios)
+        hessian = np.array([(gradient(ratios + h * axis) - slope) / h for h, axis in zip(reach / 100, axes)])
+        free = (ratios > 0) | (slope < 0)
+        moved = np.maximum(ratios - np.linalg.pinv(hessian * np.outer(free, free)) @ slope, 0)
+        if (np.abs(moved - ratios) > reach).any():
+            break
+        ratios = moved
+    return ratios
+
+
 def _crossed_variances(sums: np.ndarray, n_with: np.ndarray) -> tuple[float, float, float] | None:
     """The participant, item and residual variances; ``None`` if the scores are exactly additive."""
     cells, by_count = sums[0], sums[1:]
@@ -69,7 +94,7 @@ def _crossed_variances(sums: np.ndarray, n_with: np.ndarray) -> tuple[float, flo
         return None
 
     def best_item_ratio(ratios: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each participant ratio: the least deviance, its residual squares and its item ratio."""
+        """For each participant ratio: the least deviance, and the item ratio that gives it."""
         growth = 1 + np.outer(ratios, counts)
         weighted = within + np.tensordot(1 / (counts * growth), by_count, 1)
         scales, axes = np.linalg.eigh(weighted[:, :-1, :-1])
@@ -77,21 +102,33 @@ def _crossed_variances(sums: np.ndarray, n_with: np.ndarray) -> tuple[float, flo
         mean = axes.sum(axis=1)[:, None]
         score = np.einsum("nab,na->nb", axes, weighted[:, :-1, -1])[:, None]
 
-        def evaluate(item_ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def evaluate(item_ratios: np.ndarray) -> np.ndarray:
             shrink = 1 / (1 + item_ratios[..., None] * scales)
             xx, xy = (mean**2 * scales * shrink).sum(-1), (mean * score * shrink).sum(-1)
             yy = weighted[:, -1:, -1] - item_ratios * (score**2 * shrink).sum(-1)
             squares = yy - xy**2 / xx
             log_det = (np.log(growth) @ n_with)[:, None] - np.log(shrink).sum(-1) + np.log(xx)
-            return log_det + (n_cells - 1) * np.log(np.where(squares > 0, squares, np.inf)), squares
+            return log_det + (n_cells - 1) * np.log(np.where(squares > 0, squares, np.inf))
 
-        item_ratios = _minimise(lambda grid: evaluate(grid)[0], len(ratios))[:, None]
-        return (*evaluate(item_ratios), item_ratios)
+        item_ratios = _minimise(evaluate, len(ratios))[:, None]
+        return evaluate(item_ratios), item_ratios
+
+    def at_one_point(ratios: np.ndarray) -> tuple[complex, complex]:
+        """The same deviance and residual squares, in operations that also take complex ratios."""
+        growth = 1 + ratios[0] * counts
+        weighted = within + np.tensordot(1 / (counts * growth), by_count, 1)
+        with_mean = weighted[:-1].sum(axis=0)
+        centred = weighted - np.outer(with_mean, with_mean) / with_mean[:-1].sum()
+        items = np.eye(len(centred) - 1) + ratios[1] * centred[:-1, :-1]
+        squares = centred[-1, -1] - ratios[1] * centred[-1, :-1] @ np.linalg.solve(items, centred[:-1, -1])
+        phase, log_size = np.linalg.slogdet(items)
+        log_det = np.log(growth) @ n_with + np.log(with_mean[:-1].sum() * phase) + log_size
+        return log_det + (n_cells - 1) * np.log(squares), squares
 
     ratio = _minimise(lambda grid: best_item_ratio(grid[0])[0].T, 1)
-    _, squares, item_ratio = (value.item() for value in best_item_ratio(ratio))
-    residual = squares / (n_cells - 1)
-    return ratio.item() * residual, item_ratio * residual, residual
+    ratios = _solve_scores(lambda at: at_one_point(at)[0], np.append(ratio, best_item_ratio(ratio)[1]))
+    residual = float(at_one_point(ratios)[1] / (n_cells - 1))
+    return *(ratios * residual).tolist(), residual
 
 
 def _reliability(sums: np.ndarray, level: float) -> dict[str, Any]:

@@ -179,3 +179,15 @@ def test_exactly_additive_scores_give_only_counts(spark):
     scores = np.add.outer([0.1, 0.5, 0.3], [0.0, 0.2, 0.7])
     scores[1, 1] = np.nan
     assert list(reliability_of(spark, scores).values()) == ["all", 3, 3, *[None] * 7]
+
+
+@pytest.mark.parametrize("item_sd", [0.0, 0.1])
+def test_reliability_ignores_row_order_and_partitioning(spark, item_sd):
+    rng = np.random.default_rng(11)
+    scores = rng.normal(0.6, 0.1, (9, 1)) + rng.normal(0, item_sd, 8) + rng.normal(0, 0.25, (9, 8))
+    table = pd.DataFrame(np.where(rng.random(scores.shape) < 0.2, np.nan, scores)).add_prefix("item")
+    found = []
+    for n_partitions in (1, 2, 4, 8):
+        shuffled = to_spark(spark, table.sample(frac=1, random_state=n_partitions)).repartition(n_partitions)
+        found += tuples(intraclass_correlations(shuffled, {"all": Scope(list(table))}).drop("scope"))
+    assert found == [approx(found[0], abs=1e-11)] * 4
