@@ -11,13 +11,16 @@ from gazeframe.functions.quoting import literal
 # Stricter than a cast, which also takes '12f', '0x1p3' and 'Infinity'.
 _DECIMAL_NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
-# Means and differences that are equal on paper come out about 1e-16 apart.
+# Means and differences that are equal on paper come out about 1e-16 of their inputs apart.
 _ROUNDING_ERROR = 1e-12
 
 
-def varies_sql(value: str) -> str:
-    """The SQL aggregate that tells whether values differ by more than rounding error."""
-    return f"(max({value}) - min({value}) > {literal(_ROUNDING_ERROR)})"
+def varies_sql(value: str, scale: str | None = None) -> str:
+    """The SQL aggregate that tells whether values differ by more than rounding error, in any unit.
+
+    For differences, ``scale`` should be the size of the numbers that were subtracted.
+    """
+    return f"(max({value}) - min({value}) > {literal(_ROUNDING_ERROR)} * max(abs({scale or value})))"
 
 
 def is_finite_sql(value: str) -> str:

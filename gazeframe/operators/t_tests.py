@@ -33,13 +33,15 @@ def t_test_one_sample(
     mu: float = 0.0,
     by: Sequence[str] = (),
     level: float = CONFIDENCE,
+    scale: str | None = None,
     **others: str,
 ) -> DataFrame:
     """Test each group's mean of ``n`` values against ``mu``; the interval is that of the mean.
 
-    ``others`` are further SQL aggregates to report beside the test.
+    If the values are differences, ``scale`` is SQL for the size of what was subtracted, which sets
+    their rounding error. ``others`` are further SQL aggregates to report beside the test.
     """
-    varies = varies_sql(value)
+    varies = varies_sql(value, scale)
     moments = summarize(
         df,
         by,
@@ -67,8 +69,10 @@ def t_test_paired(
     one test per window.
     """
     first, second = (f"avg(IF({condition} = {literal(one)}, {value}, NULL))" for one in levels)
-    pairs = summarize(df, [*by, *pair_key], difference=f"{first} - {second}")
-    tests = t_test_one_sample(pairs.where("difference IS NOT NULL"), "difference", 0.0, by, level)
+    pairs = summarize(
+        df, [*by, *pair_key], difference=f"{first} - {second}", scale=f"greatest(abs({first}), abs({second}))"
+    )
+    tests = t_test_one_sample(pairs.where("difference IS NOT NULL"), "difference", 0.0, by, level, "scale")
     return tests.withColumnRenamed("n", "n_pairs")
 
 
