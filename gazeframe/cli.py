@@ -7,8 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gazeframe.design import BIN_MS, GATES, Gates, Settings
 from gazeframe.plans.catalog import QUERIES, stores_tables
-from gazeframe.plans.full_run import full_study_run
+from gazeframe.plans.full_run import list_tables, run_study
 from gazeframe.plans.report import report_inline_statistics
 from gazeframe.session import build_session
 from gazeframe.sources.raw import SCHEMAS
@@ -27,16 +28,20 @@ STREAMS = {
 }
 
 _DATA_HELP = "folder with one <table>.parquet per raw table"
-_BUCKETS_HELP = "for tables partitioned by participant or recording"
+_SHEETS_HELP = "folder with the lab's <table>.csv files, for all tables but the tracker's export"
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return full_study_run(spark, args.data_dir, args.output_dir)
+    try:
+        settings = Settings(Gates(*args.window, args.max_loss, args.min_trials), args.bin_ms)
+    except ValueError as impossible:
+        raise SystemExit(str(impossible)) from None
+    return list_tables(run_study(spark, args.data_dir, args.output_dir, settings, args.sheets_dir))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    statements = report_inline_statistics(spark, args.data_dir, args.run_dir)
-    TableStore(spark, args.run_dir).export_csv(report_inline_statistics=statements)
+    statements = report_inline_statistics(spark, args.data_dir, args.run_dir, args.sheets_dir)
+    TableStore(spark, args.output_dir).export_csv(report_inline_statistics=statements)
     return statements
 
 
@@ -49,12 +54,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return result
 
 
-def _given(args: argparse.Namespace, *names: str) -> dict[str, str | int]:
-    return {name: value for name in names if (value := getattr(args, name)) is not None}
-
-
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    kind, options = STREAMS[args.name], _given(args, "data_dir", "n_buckets", "days_per_partition")
+    kind, options = STREAMS[args.name], {"data_dir": args.data_dir} if args.data_dir else {}
     try:
         inspect.signature(kind).bind(spark, args.folder, **options)
     except TypeError as mismatch:
@@ -65,7 +66,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    refresher = TrialRefresher(spark, args.folder, **_given(args, "data_dir", "n_buckets"))
+    refresher = TrialRefresher(spark, args.folder, args.data_dir)
     refresher.apply(args.name, spark.read.schema(SCHEMAS["tracker_samples"]).parquet(args.delivery))
     return refresher.result()
 
@@ -79,11 +80,18 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run all five stages, resuming an earlier run")
     run.add_argument("data_dir", help=_DATA_HELP)
     run.add_argument("output_dir")
+    run.add_argument("--sheets-dir", help=_SHEETS_HELP)
+    run.add_argument("--window", nargs=2, type=int, default=GATES.window, help="start and end, in ms after the noun")
+    run.add_argument("--max-loss", type=float, default=GATES.max_loss, help="share that a trial may lose")
+    run.add_argument("--min-trials", type=int, default=GATES.min_trials, help="needed of each trial type")
+    run.add_argument("--bin-ms", type=int, default=BIN_MS, help="width of the time bins")
     run.set_defaults(action=_run)
 
     report = commands.add_parser("report", help="export the numbers to quote from a finished run")
     report.add_argument("data_dir", help=_DATA_HELP)
     report.add_argument("run_dir", help="the run's output folder")
+    report.add_argument("output_dir")
+    report.add_argument("--sheets-dir", help=_SHEETS_HELP)
     report.set_defaults(action=_report)
 
     query = commands.add_parser("query", help="compute one table from the raw tables and store it")
@@ -100,8 +108,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--data-dir", help=_DATA_HELP)
     stream.add_argument("--every", help="keep running and poll this often, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--n-buckets", type=int, help=_BUCKETS_HELP)
-    stream.add_argument("--days-per-partition", type=int, help="for tables partitioned by time")
     stream.set_defaults(action=_stream)
 
     refresh = commands.add_parser("refresh", help="rescore the participants in a tracker delivery")
@@ -109,7 +115,6 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("delivery", help="the delivery's Parquet file or folder")
     refresh.add_argument("folder", help="folder for the raw rows and the trial table")
     refresh.add_argument("--data-dir", required=True, help=_DATA_HELP)
-    refresh.add_argument("--n-buckets", type=int, help=_BUCKETS_HELP)
     refresh.set_defaults(action=_refresh)
     return parser
 

@@ -51,6 +51,18 @@ class Gates:
         return self.window_start, self.window_end
 
 
+@dataclass(frozen=True)
+class Settings:
+    """What a user may choose for a whole run: the gates, and the width of the time bins."""
+
+    gates: Gates = Gates()
+    bin_ms: int = BIN_MS
+
+    def __post_init__(self) -> None:
+        if not isinstance(self.bin_ms, int) or self.bin_ms < 1:
+            raise ValueError("bin_ms must be a whole number of at least 1")
+
+
 @dataclass(frozen=True)
 class GazeColumns:
     """Which columns of a gaze table play which role.
@@ -95,5 +107,6 @@ class PupilColumns:
 
 
 GATES = Gates()
+SETTINGS = Settings()
 GAZE = GazeColumns()
 PUPIL = PupilColumns()

@@ -7,8 +7,7 @@ many copies one row has.
 
 from pyspark.sql import DataFrame
 
-from gazeframe.functions.quoting import literals
-from gazeframe.operators.groups import Measured, max_group_rows, measure
+from gazeframe.operators.groups import max_group_rows, measure
 from gazeframe.operators.tables import derive, summarize
 
 POSITION = "sample_seq"
@@ -31,32 +30,36 @@ def position_bitmap(rows: DataFrame) -> DataFrame:
     return summarize(derive(rows, word=WORD), ["word"], bits=bitmap(), n_rows="count(*)")
 
 
-def thin_floods(rows: DataFrame) -> DataFrame:
-    """Reduce rows that came too often for one task to single copies, ahead of a shuffle by position.
+def is_flood(df: DataFrame, n_repeats: int | None) -> bool:
+    """Whether so many repeats of neighbouring rows would swamp a task in a shuffle by position."""
+    return (n_repeats or 0) > max_group_rows(df.sparkSession)
 
-    Finding them scans one column. Each such word stands for a task's worth of rows, so they are few.
+
+def keep_unseen(rows: DataFrame, words: DataFrame, path: str | None = None) -> DataFrame:
+    """Keep one copy of each row that has not been seen before.
+
+    ``words`` is the rows' ``position_bitmap`` with the bits ``seen`` earlier. The few words that hold
+    a repeat are stored, at ``path`` if given. While they can be broadcast, only their rows are
+    shuffled; otherwise all rows are, once, and a flood of copies is first thinned map-side.
     """
-    floods = position_bitmap(rows).where(f"n_rows - bit_count(bits) > {max_group_rows(rows.sparkSession)}")
-    words = [row.word for row in floods.select("word").collect()]
-    if not words:
-        return rows
-    flooded = f"{WORD} IN ({literals(words)})"
-    return rows.where(f"NOT {flooded}").union(rows.where(flooded).dropDuplicates([POSITION]))
+    repeats = words.selectExpr("word", "seen", "n_rows - bit_count(bits & ~seen) AS n_repeats")
+    suspects = measure(repeats.where("n_repeats > 0"), path, most_repeats="max(n_repeats)")
+    seen, rows = suspects.as_lookup().drop("n_repeats"), derive(rows, word=WORD)
+    if not suspects.fits_broadcast:
+        once = each_once(rows, "word", is_flood(rows, suspects.facts["most_repeats"]))
+        return once.join(seen, "word", "left").where(f"coalesce(seen, 0) & {BIT} = 0").drop("word", "seen")
+    checked = rows.join(seen, "word").where(f"seen & {BIT} = 0").dropDuplicates([POSITION])
+    return rows.join(seen, "word", "left_anti").unionByName(checked.drop("seen")).drop("word")
 
 
-def keep_unseen(rows: DataFrame, suspects: Measured) -> DataFrame:
-    """Keep one copy of each row that has not been seen before.
+def each_once(rows: DataFrame, block: str, flooded: bool) -> DataFrame:
+    """Drop copies ahead of a join on ``block``, a column that numbers short ranges of positions.
 
-    ``suspects`` lists every ``word`` that holds a repeat, with the bits ``seen`` earlier. Only the
-    rows in those words are compared with each other; all others pass straight through.
+    The join reuses this shuffle. Only ``flooded`` rows take one of their own, which combines map-side.
     """
-    rows = derive(rows if suspects.fits_broadcast else thin_floods(rows), word=WORD)
-    words = suspects.as_lookup()
-    checked = rows.join(words, "word").where(f"seen & {BIT} = 0").dropDuplicates([POSITION])
-    return rows.join(words, "word", "left_anti").unionByName(checked.drop("seen")).drop("word")
+    return (rows if flooded else rows.repartition(block)).dropDuplicates([block, POSITION])
 
 
 def drop_copies(rows: DataFrame) -> DataFrame:
     """Keep one copy of each row."""
-    repeats = position_bitmap(rows).where("n_rows > bit_count(bits)")
-    return keep_unseen(rows, measure(repeats.selectExpr("word", "0L AS seen")))
+    return keep_unseen(rows, derive(position_bitmap(rows), seen="0L"))

@@ -7,13 +7,18 @@ proportions then work on those counts, which add up across any coarser grouping.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gazeframe.design import BIN_MS, GATES, GAZE, GazeColumns
 from gazeframe.functions.numbers import floor_to
 from gazeframe.functions.quoting import identifier, literal
 from gazeframe.operators.groups import lookup_join
+from gazeframe.operators.skew import spread_join, store_lookup
 from gazeframe.operators.tables import derive, summarize
 
+# A trial whose first sample comes this late doesn't show where the child looked at the noun's onset.
+MAX_START_MS = 100
+
 
 def prepare_gaze(
     samples: DataFrame, cols: GazeColumns = GAZE, non_aoi_missing: bool = True
@@ -143,9 +148,49 @@ def keep_analysed(
     return lookup_join(trials.where("passes"), eligible, cols.participant, "left_semi", salt_by)
 
 
-def keep_trials(df: DataFrame, trials: DataFrame, cols: GazeColumns = GAZE) -> DataFrame:
-    """The rows of ``df`` that belong to one of the ``trials``."""
-    return df.join(trials.select(*cols.trial_key), list(cols.trial_key), "left_semi")
+def keep_trials(samples: DataFrame, trials: DataFrame, cols: GazeColumns = GAZE) -> DataFrame:
+    """The samples of the ``trials``, whose counts ``n_samples`` tell how widely to spread a huge one."""
+    keys = store_lookup(trials.selectExpr(*cols.trial_key, "n_samples AS load"))
+    return spread_join(samples, keys, cols.trial_key, F.col(cols.time), "left_semi")
+
+
+def first_shifts(
+    samples: DataFrame, keys: Sequence[str], max_start_ms: int = MAX_START_MS, cols: GazeColumns = GAZE
+) -> DataFrame:
+    """Per trial: where gaze starts, when it first leaves there, and when it reaches the other picture.
+
+    ``start_look`` is 'away' if the first samples disagree or come at ``max_start_ms`` or later.
+    ``direct`` tells that gaze never returned between leaving and arriving. Without a starting picture
+    or an arrival it is NULL, as are ``latency_ms`` and ``arrival_ms``. The samples must be limited to
+    a window of time, which bounds the sets of times that are gathered.
+    """
+    one, other = cols.aois
+    state = f"""CASE WHEN {one}_look AND NOT {other}_look THEN {literal(one)}
+                     WHEN {other}_look AND NOT {one}_look THEN {literal(other)} ELSE 'away' END"""
+    times = {f"on_{name}": f"collect_set(IF(state = {literal(name)}, {cols.time}, NULL))" for name in cols.aois}
+    trials = summarize(
+        derive(samples, state=state),
+        keys,
+        **times,
+        first_away=f"min(IF(state = 'away', {cols.time}, NULL))",
+        opening=f"min(struct({cols.time} AS ms, state))",
+    )
+    starts_on_one = f"opening.state = {literal(one)}"
+    trials = derive(
+        trials,
+        stays=f"IF({starts_on_one}, on_{one}, on_{other})",
+        arrives=f"array_min(IF({starts_on_one}, on_{other}, on_{one}))",
+    )
+    trials = derive(trials, leaves="least(arrives, first_away)")
+    is_unclear = f"leaves <=> opening.ms OR opening.ms >= {max_start_ms}"
+    shifts = "start_look != 'away' AND arrives IS NOT NULL"
+    return derive(trials, start_look=f"IF({is_unclear}, 'away', opening.state)").selectExpr(
+        *keys,
+        "start_look",
+        f"IF({shifts}, leaves, NULL) AS latency_ms",
+        f"IF({shifts}, arrives, NULL) AS arrival_ms",
+        f"IF({shifts}, NOT exists(stays, ms -> ms > leaves AND ms < arrives), NULL) AS direct",
+    )
 
 
 def proportion_transforms(df: DataFrame, hits: str, total: str) -> DataFrame:

@@ -117,13 +117,54 @@ def line_fates(
     return judged.selectExpr("line_no", "sub_num", number, "fate")
 
 
-def unplaced_lines(lines: DataFrame, roster: DataFrame, trial_orders: DataFrame) -> DataFrame:
+def unplaced_lines(
+    lines: DataFrame, roster: DataFrame, trial_orders: DataFrame, split: bool = False
+) -> DataFrame:
     """The listed participants' whole lines that match no trial of any running order.
 
-    ``roster`` should be a stored table, so that Spark can broadcast it or split a hot id.
+    Set ``split`` unless the roster can be broadcast: it spreads the lines of a hot id.
     """
     unplaced = _place_lines(drop_export_artifacts(lines), trial_orders).where("trial_number IS NULL")
-    return unplaced.join(roster, "study_id", "left_semi").selectExpr(*lines.columns)
+    listed = lookup_join(unplaced, roster, ["study_id"], "left_semi", "line_no" if split else None)
+    return listed.selectExpr(*lines.columns)
+
+
+def pair_codings(lines: DataFrame, roster: DataFrame, trial_orders: DataFrame) -> DataFrame:
+    """One row per coded trial of the listed participants, with its ``used_line`` and ``other_line``.
+
+    The other line is the first one of another delivery, or NULL: lines delivered together are one coding.
+    """
+    usable = drop_export_artifacts(lines.selectExpr(*_DESCRIBING, "exported_at"))
+    placed, trial = _place_lines(usable, trial_orders).where("trial_number IS NOT NULL"), ["study_id", "trial_number"]
+    codings = summarize(placed, [*trial, "exported_at"], first_line="min(line_no)", last_line="max(line_no)")
+    used = summarize(codings, trial, used_line="max(last_line)").join(roster, "study_id", "left_semi")
+    return summarize(
+        lookup_join(codings, used, trial, "inner", salt_by="first_line"),
+        [*trial, "used_line"],
+        other_line="min(IF(last_line < used_line, first_line, NULL))",
+    )
+
+
+def compare_codings(lines: DataFrame, pairs: Measured) -> DataFrame:
+    """Per recoded trial of ``pair_codings``: the frames that both lines have, and those on which they agree.
+
+    Both are counted again for movement frames, next to which either line holds another code.
+    """
+    times = frame_times(lines.columns)
+    cells = lines.selectExpr("line_no", f"{_codes(sorted(times, key=times.get))} AS codes")
+    recoded = pairs.as_lookup().where("other_line IS NOT NULL")
+    wanted = recoded.selectExpr("study_id", "used_line", "explode(array(used_line, other_line)) AS line_no")
+    both = summarize(cells.join(wanted, "line_no"), ["study_id", "used_line"], two="collect_list(codes)")
+    moves = " OR ".join(f"get(two[{k}], i {step}) != two[{k}][i]" for k in (0, 1) for step in ("- 1", "+ 1"))
+    judged = f"transform(two[0], (code, i) -> struct(code = two[1][i] AS agrees, {moves} AS moves))"
+    return summarize(
+        both.selectExpr("study_id", "used_line", f"inline({judged})").where("agrees IS NOT NULL"),
+        ["study_id", "used_line"],
+        n_frames="count(*)",
+        n_agreeing="count_if(agrees)",
+        n_movement="count_if(moves)",
+        n_movement_agreeing="count_if(moves AND agrees)",
+    )
 
 
 def _frames_within(lines: DataFrame, span: tuple[int, int] | None) -> dict[str, int]:

@@ -67,6 +67,21 @@ def model_parameters(spark: SparkSession, fits: Mapping[str, Fit]) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
+def fit_diagnostics(spark: SparkSession, fits: Mapping[str, Fit]) -> DataFrame:
+    """One row per model: its rows, a column ``var_<term>`` per variance, and how the fit ended."""
+    terms = dict.fromkeys(term for fit in fits.values() for term in fit.variances)
+    rows = (
+        {"model": name, "n_obs": fit.n_obs, "n_participants": fit.rows.n_participants}
+        | {f"var_{term}": value for term, value in fit.variances.items()}
+        | {"deviance": fit.deviance, **_status(fit)}
+        for name, fit in fits.items()
+    )
+    variances = ", ".join(f"var_{term} double" for term in terms)
+    schema = f"""model string, n_obs bigint, n_participants bigint, {variances}, deviance double,
+                 converged boolean, singular boolean"""
+    return small_table(spark, rows, schema)
+
+
 def variance_components(spark: SparkSession, fits: Mapping[str, Fit]) -> DataFrame:
     """Per model: the variance and SD of each random term and the residual, and how the fit ended."""
     rows = (

@@ -83,17 +83,19 @@ def build_tracked_roster(subjects: DataFrame) -> DataFrame:
     )
 
 
-def current_decisions(decisions: DataFrame, weight: str = "1") -> DataFrame:
+def current_decisions(decisions: DataFrame, weight: str = "1", **others: str) -> DataFrame:
     """Each participant's decision in force: the latest, and among those the last one entered.
 
     ``n_decisions`` sums ``weight``, so that rows which already stand for several can be merged.
+    ``others`` are further SQL aggregates.
     """
     return summarize(
         decisions,
         ["study_id"],
         latest="max(struct(decided_at, decision_id, keeper, reason))",
         n_decisions=f"sum({weight})",
-    ).select("study_id", "latest.*", "n_decisions")
+        **others,
+    ).select("study_id", "latest.*", "n_decisions", *others)
 
 
 def build_coded_roster(subjects: DataFrame, scores: DataFrame, decisions: DataFrame) -> DataFrame:

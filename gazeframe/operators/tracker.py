@@ -1,26 +1,28 @@
 """From an eye tracker's log to numbered trials and classified gaze samples.
 
 A trial is a run of log rows that show one video, so finding trials looks like sorting every
-participant's rows. Instead, the log is only ever scanned:
+participant's rows. Instead, the log is scanned twice:
 
 1. ``cut_pieces`` condenses it map-side into *pieces*: the part of a trial that lies in one chunk
    of 256 log positions, with a bitmap of its samples.
 2. ``index_trials`` numbers the trials. Like name repairs and lookups, that happens on the pieces,
    of which there are about two hundred times fewer than rows.
-3. ``trial_samples`` joins the rows to their pieces by chunk. That reads no text column, and no key
-   is hot, whichever participant or video dominates the log.
+3. ``trial_samples`` joins the rows to their pieces by chunk, so no key is hot, whichever participant
+   or video dominates the log. If the pieces are too many to broadcast, the rows are shuffled once,
+   after markers and other videos have been dropped.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gazeframe.design import TRIAL_TYPES
 from gazeframe.functions.numbers import finite
 from gazeframe.functions.quoting import literals
 from gazeframe.functions.text import name_field, strip_patterns
 from gazeframe.operators.aoi import aoi_hits
-from gazeframe.operators.copies import BIT, POSITION, WORD, thin_floods
+from gazeframe.operators.copies import BIT, POSITION, WORD, each_once, is_flood
 from gazeframe.operators.groups import Measured, attach_group_stats, lookup_join, measure, run_id
 from gazeframe.operators.tables import append, derive, over, patch_values, summarize
 
@@ -38,6 +40,7 @@ _WORDS_PER_CHUNK = 4
 _CHUNK = f"shiftright({WORD}, 2)"
 _WORD_IN_CHUNK = f"int({WORD} & {_WORDS_PER_CHUNK - 1})"
 _SHOWING = ("recording_name", "media_name")
+_PIECE_FACTS = {"most_repeats": "max(n_delivered - n_samples)"}
 
 TRIAL_COLUMNS = (
     "study_id",
@@ -92,6 +95,17 @@ def experimental_videos(df: DataFrame, media_fixes: DataFrame) -> DataFrame:
     return typed.where(f"trial_type IN ({literals(TRIAL_TYPES)})")
 
 
+def possible_samples(log: DataFrame, media_fixes: DataFrame) -> DataFrame:
+    """The log without markers, and without videos whose names no repair or parsing can make experimental.
+
+    Parsing only deletes characters, so a name must have a trial type's letters in order, or a fix.
+    """
+    spells_a_type = F.col("media_name").rlike("|".join(".*?".join(name) for name in TRIAL_TYPES))
+    wrong_names = media_fixes.agg(F.collect_set("media_name")).scalar()
+    has_a_fix = F.array_contains(wrong_names, strip_patterns("media_name", [_VIDEO_EXTENSION]))
+    return log.where(IS_SAMPLE).where(spells_a_type | has_a_fix)
+
+
 def _condense(rows: DataFrame, keys: Sequence[str], copies: str = "1") -> DataFrame:
     """One piece per chunk and ``keys``. Each row stands for ``copies`` delivered ones."""
     words = (
@@ -117,6 +131,11 @@ def video_pieces(log: DataFrame, media_fixes: DataFrame) -> DataFrame:
     return experimental_videos(_condense(derive(log, chunk=_CHUNK), _SHOWING), media_fixes)
 
 
+def store_pieces(pieces: DataFrame, path: str | None = None) -> Measured:
+    """Store pieces, and note as ``most_repeats`` how many copies of rows any of them has."""
+    return measure(pieces, path, **_PIECE_FACTS)
+
+
 def cut_pieces(log: DataFrame, media_fixes: DataFrame) -> Measured:
     """Cut every participant's part of every chunk into runs.
 
@@ -127,7 +146,7 @@ def cut_pieces(log: DataFrame, media_fixes: DataFrame) -> Measured:
     in_chunk = ["study_id", "chunk"]
     overlaps = f"first_seq < lag(last_seq) {over(in_chunk, ['first_seq'])}"
     rough = derive(video_pieces(log, media_fixes), tangled=overlaps)
-    pieces = measure(rough, n_tangled="count_if(tangled)")
+    pieces = measure(rough, n_tangled="count_if(tangled)", **_PIECE_FACTS)
     if not pieces.facts["n_tangled"]:
         return pieces
     chunks = measure(pieces.df.where("tangled").select("chunk").distinct()).as_lookup()
@@ -136,7 +155,7 @@ def cut_pieces(log: DataFrame, media_fixes: DataFrame) -> Measured:
     once = summarize(rows, row, n="count(*)")
     runs = run_id(experimental_videos(once, media_fixes), in_chunk, [POSITION], _SHOWING, "run")
     recut = _condense(runs, ["study_id", "run", *_SHOWING, "trial_type", "target", "target_side"], copies="n")
-    return measure(append([pieces.df.join(chunks, "chunk", "left_anti"), recut.drop("run")]))
+    return store_pieces(append([pieces.df.join(chunks, "chunk", "left_anti"), recut.drop("run")]))
 
 
 def index_trials(pieces: Measured, roster: DataFrame) -> DataFrame:
@@ -171,32 +190,38 @@ def list_trials(index: DataFrame) -> DataFrame:
     return summarize(index, TRIAL_COLUMNS, trial_end="max(last_ms)", n_samples="sum(n_samples)")
 
 
-def join_pieces(log: DataFrame, pieces: Measured) -> DataFrame:
+def join_pieces(log: DataFrame, pieces: Measured, media_fixes: DataFrame) -> DataFrame:
     """The log's rows that are samples of one of the pieces, with that piece's columns.
 
-    A repeated row comes at least once, but not necessarily as often as it was delivered.
+    Repeated rows stay repeated while the pieces can be broadcast. Otherwise they come once, as the
+    join's shuffle brings them together anyway.
     """
-    rows = log if pieces.fits_broadcast else thin_floods(log)
+    rows = derive(log, chunk=_CHUNK)
+    if not pieces.fits_broadcast:
+        flooded = is_flood(log, pieces.facts.get("most_repeats"))
+        rows = each_once(possible_samples(rows, media_fixes), "chunk", flooded)
     return (
-        derive(rows.drop(*pieces.df.columns), chunk=_CHUNK)
+        rows.drop(*set(pieces.df.columns) - {"chunk"})
         .join(pieces.as_lookup(), "chunk")
         .where(f"{POSITION} >= first_seq AND {POSITION} <= last_seq")
         .where(f"sample_bits[{_WORD_IN_CHUNK}] & {BIT} != 0")
     )
 
 
-def trial_samples(log: DataFrame, index: Measured) -> DataFrame:
+def trial_samples(log: DataFrame, index: Measured, media_fixes: DataFrame) -> DataFrame:
     """Each sample of the indexed trials once, with its piece's columns and ``time_from_zero``.
 
-    The index knows which pieces had rows delivered twice, so only those pieces' rows are compared
-    to remove the copies.
+    A broadcast index tells which pieces had rows delivered twice. Only those pieces' rows are then
+    shuffled, to remove the copies.
     """
     placed = derive(
-        join_pieces(log, index),
+        join_pieces(log, index, media_fixes),
         time_from_zero="recording_timestamp - trial_start",
         pupil_left=finite("pupil_left"),
         pupil_right=finite("pupil_right"),
     )
+    if not index.fits_broadcast or index.facts.get("most_repeats") == 0:
+        return placed
     # Copies agree in time as well; with it in the key, time filters can run before the shuffle.
     repeated = placed.where("n_delivered > n_samples").dropDuplicates([POSITION, "time_from_zero"])
     return placed.where("n_delivered = n_samples").union(repeated)

@@ -2,17 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gazeframe.design import CODED, COVARIATES, NOUN_ONSET_MS, SITES, TRACKED
-from gazeframe.functions.quoting import literal
 from gazeframe.operators import aoi, gaze, hand_coded, roster, tracker
 from gazeframe.operators.groups import Measured, measure
 from gazeframe.operators.tables import derive, stack_labelled
 from gazeframe.session import side_by_side
-from gazeframe.sources.raw import read_table
+from gazeframe.sources import files, lab_files, raw
 from gazeframe.sources.scratch import materialize
 
 GAZE_COLUMNS = (
@@ -44,38 +44,68 @@ def _with_covariates(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
     return samples.selectExpr(*dict.fromkeys([*columns, *COVARIATES]))
 
 
-def _narrowed(index: Measured, site: str, trials: DataFrame | None) -> Measured:
-    """Pick trials on a site's index, before any sample is read. Its row count stays an upper bound."""
-    if trials is None:
-        return index
-    own = trials.where(f"site = {literal(site)}")
-    return replace(index, df=index.df.join(own, ["study_id", "trial_number"], "left_semi"))
-
-
 class Exports:
-    """A study's raw tables, and what is loaded from them."""
+    """A study's raw tables, and what is loaded from them.
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    They are Parquet in ``data_dir``. With ``sheets_dir``, all but the tracker's export are CSV there.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, sheets_dir: str | None = None) -> None:
         self.spark = spark
-        self.data_dir = data_dir
+        self.data_dir, self.sheets_dir = data_dir, sheets_dir
+        self._sheets = lab_files.SHEETS if sheets_dir else ()
         self._tables: dict[str, DataFrame] = {}
+        self._reading = {name: Lock() for name in raw.SCHEMAS}
+
+    def _read(self, name: str) -> DataFrame:
+        if name in self._sheets:
+            return materialize(lab_files.read_sheet(self.spark, self.sheets_dir, name))
+        return raw.read_table(self.spark, self.data_dir, name)
 
     def table(self, name: str) -> DataFrame:
-        """One raw table, read with its declared schema."""
-        if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.data_dir, name)
+        """One raw table with its declared schema. A sheet is parsed once, into an intermediate table."""
+        with self._reading[name]:
+            if name not in self._tables:
+                self._tables[name] = self._read(name)
         return self._tables[name]
 
+    def check(self) -> None:
+        """Raise one ``SchemaError`` that lists every missing table and every missing or mistyped column."""
+
+        def problems(name: str) -> list[str]:
+            if name in self._sheets:
+                return lab_files.sheet_problems(self.spark, self.sheets_dir, name)
+            return raw.schema_problems(self.spark, self.data_dir, name)
+
+        found = side_by_side(self.spark, *(partial(problems, name) for name in raw.SCHEMAS))
+        if any(found):
+            raise raw.SchemaError("; ".join(problem for listed in found for problem in listed))
+
+    def fingerprint(self) -> str:
+        """A digest that changes whenever a file of any raw table does."""
+        sheets = [lab_files.sheet_path(self.sheets_dir, name) for name in self._sheets]
+        tables = [raw.table_path(self.data_dir, name) for name in raw.SCHEMAS if name not in self._sheets]
+        return files.fingerprint(self.spark, sheets + tables)
+
     @cached_property
     def tracked_roster(self) -> DataFrame:
         """The tracked site's kept participants."""
         return roster.build_tracked_roster(self.table("tracked_subjects"))
 
     @cached_property
+    def _coded_roster(self) -> Measured:
+        lists = ("coded_subjects", "comprehension_scores", "keeper_decisions")
+        return measure(roster.build_coded_roster(*map(self.table, lists)))
+
+    @property
     def coded_roster(self) -> DataFrame:
         """The coded site's kept participants. They take several steps to find, so they are stored."""
-        lists = ("coded_subjects", "comprehension_scores", "keeper_decisions")
-        return materialize(roster.build_coded_roster(*map(self.table, lists)))
+        return self._coded_roster.df
+
+    def unplaced_lines(self, lines: DataFrame) -> DataFrame:
+        """The kept participants' hand-coded lines that match no trial of any running order."""
+        kept, split = self._coded_roster.as_lookup().select("study_id"), not self._coded_roster.fits_broadcast
+        return hand_coded.unplaced_lines(lines, kept, self.table("trial_orders"), split)
 
     def roster(self, sites: Sequence[str] = SITES) -> DataFrame:
         """The kept participants of the given sites."""
@@ -119,17 +149,21 @@ class Exports:
         if only is not None:
             listed = listed.join(only, "study_id", "left_semi")
         index = aoi.attach_boxes(tracker.index_trials(pieces, listed), self.table("picture_pairs"), boxes)
-        return measure(index.drop(*_ONLY_FOR_LISTING), longest_trial="coalesce(max(trial_size), 0)")
+        stored = measure(index.drop(*_ONLY_FOR_LISTING), longest_trial="coalesce(max(trial_size), 0)")
+        return replace(stored, facts={**pieces.facts, **stored.facts})
+
+    def classify_log(self, log: DataFrame, index: Measured) -> DataFrame:
+        """The indexed trials' samples with trackloss and looks, and all columns of the log and the index."""
+        return tracker.classify_samples(tracker.trial_samples(log, index, self.table("media_fixes")))
 
     @cached_property
     def trial_index(self) -> Measured:
         """The index of the whole tracker export."""
         return self.index_log(self.table("tracker_samples"))
 
-    def tracker_samples(self, trials: DataFrame | None = None) -> DataFrame:
-        """The tracked site's classified samples with covariates; only those of ``trials`` if given."""
-        index = _narrowed(self.trial_index, TRACKED, trials)
-        samples = tracker.classify_samples(tracker.trial_samples(self.table("tracker_samples"), index))
+    def tracker_samples(self) -> DataFrame:
+        """The tracked site's classified samples with covariates."""
+        samples = self.classify_log(self.table("tracker_samples"), self.trial_index)
         return _with_covariates(samples, tracker.SAMPLE_COLUMNS)
 
     @cached_property
@@ -139,12 +173,9 @@ class Exports:
         lines, orders = self.table("coded_trials"), self.table("trial_orders")
         return measure(hand_coded.choose_lines(lines, listed, orders))
 
-    def coded_samples(
-        self, span: tuple[int, int] | None = None, trials: DataFrame | None = None
-    ) -> DataFrame:
-        """The coded site's samples with covariates; only those of ``span`` and ``trials`` if given."""
-        chosen = _narrowed(self.chosen_lines, CODED, trials)
-        frames = hand_coded.unpivot_frames(self.table("coded_trials"), span, chosen)
+    def coded_samples(self, span: tuple[int, int] | None = None) -> DataFrame:
+        """The coded site's samples with covariates; only those of ``span`` if given."""
+        frames = hand_coded.unpivot_frames(self.table("coded_trials"), span, self.chosen_lines)
         return _with_covariates(hand_coded.decode_looks(frames), hand_coded.SAMPLE_COLUMNS)
 
     @cached_property
@@ -154,20 +185,9 @@ class Exports:
         keys = {site: df.select("study_id", "trial_number") for site, df in sources.items()}
         return stack_labelled("site", keys).distinct()
 
-    def gaze_samples(
-        self,
-        sites: Sequence[str] = SITES,
-        span: tuple[int, int] | None = None,
-        trials: DataFrame | None = None,
-    ) -> DataFrame:
-        """The given sites' samples in one table.
-
-        ``span`` keeps only a stretch of the noun's clock, and ``trials`` only the trials it lists.
-        """
-        loaders = {
-            TRACKED: lambda: self.tracker_samples(trials),
-            CODED: lambda: self.coded_samples(span, trials),
-        }
+    def gaze_samples(self, sites: Sequence[str] = SITES, span: tuple[int, int] | None = None) -> DataFrame:
+        """The given sites' samples in one table. ``span`` keeps only a stretch of the noun's clock."""
+        loaders = {TRACKED: self.tracker_samples, CODED: partial(self.coded_samples, span)}
         loaded = side_by_side(self.spark, *(loaders[site] for site in sites))
         samples = combine_sites(dict(zip(sites, loaded, strict=True)))
         return samples if span is None else gaze.response_window(samples, span)

@@ -3,56 +3,72 @@
 import logging
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gazeframe.design import CODED, PUPIL, TRACKED
+from gazeframe.design import CODED, PARTICIPANT, PUPIL, SETTINGS, SITES, TRACKED, TRIAL_TYPES, Gates, Settings
 from gazeframe.functions.quoting import literal
 from gazeframe.operators.groups import needs_splitting
 from gazeframe.operators.mixed_models import Predictor
-from gazeframe.operators.tables import stack_labelled
+from gazeframe.operators.roster import merge_counts
+from gazeframe.operators.tables import derive, stack_labelled, summarize
 from gazeframe.plans.exports import Exports, combine_sites
 from gazeframe.plans.figures import fitted_curves, store_figures
 from gazeframe.plans.growth import Growth, store_growth
 from gazeframe.plans.load import store_coded_site, store_tracked_site
-from gazeframe.plans.looking import BinnedLooking, store_looking, stored_trials
-from gazeframe.plans.pupillometry import Pupillometry, store_pupillometry, with_onsets
+from gazeframe.plans.looking import BinnedLooking, store_looking, store_target_looking, stored_trials
+from gazeframe.plans.pupillometry import NOUN, Pupillometry, store_pupillometry, with_onsets
 from gazeframe.session import side_by_side
 from gazeframe.sources import files
-from gazeframe.sources.raw import SCHEMAS, check_schemas, table_path
 from gazeframe.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+# A stricter and finer analysis than the study's own, with an earlier and longer response window.
+ALTERNATIVE_SETTINGS = Settings(Gates(window_start=367, window_end=2500, max_loss=0.4, min_trials=3), bin_ms=50)
 
-def _load(exports: Exports, store: TableStore) -> None:
-    jobs = (partial(job, exports, store) for job in (store_tracked_site, store_coded_site))
-    side_by_side(exports.spark, *jobs)
+
+@dataclass(frozen=True)
+class Run:
+    """What every stage works with."""
+
+    exports: Exports
+    store: TableStore
+    settings: Settings
+
+    def per_site(self, table: str) -> dict[str, DataFrame]:
+        """The stored tables ``<site>_<table>``."""
+        return {site: self.store.read(f"{site}_{table}") for site in SITES}
 
 
-def _looking(exports: Exports, store: TableStore) -> None:
-    samples = {TRACKED: store.read("ingest_tracker"), CODED: store.read("ingest_hand_coded")}
-    rosters = {TRACKED: store.read("tracked_roster"), CODED: store.read("coded_roster")}
-    looking = BinnedLooking.from_samples(combine_sites(samples), stack_labelled("site", rosters))
-    store_looking(looking, exports.exclusion_counts, store)
+def _load(run: Run) -> None:
+    jobs = (partial(job, run.exports, run.store) for job in (store_tracked_site, store_coded_site))
+    side_by_side(run.store.spark, *jobs)
 
 
-def _growth(_: Exports, store: TableStore) -> None:
-    store_growth(Growth.from_store(store), store)
+def _looking(run: Run) -> None:
+    samples = combine_sites({TRACKED: run.store.read("ingest_tracker"), CODED: run.store.read("ingest_hand_coded")})
+    roster = stack_labelled("site", run.per_site("roster"))
+    looking = BinnedLooking.from_samples(samples, roster, run.settings.gates, run.settings.bin_ms)
+    store_looking(looking, merge_counts(run.per_site("exclusions"), "reason"), run.store)
+    store_target_looking(looking, run.store)
 
 
-def _pupil(exports: Exports, store: TableStore) -> None:
-    samples = store.read("ingest_tracker")
-    gaze_trials = stored_trials(store)
+def _growth(run: Run) -> None:
+    store_growth(Growth.from_store(run.store), run.store)
+
+
+def _pupil(run: Run) -> None:
+    samples, gaze_trials = run.store.read("ingest_tracker"), stored_trials(run.store)
     split = needs_splitting(samples, PUPIL.trial_key)
-    samples = with_onsets(samples, gaze_trials, exports.table("article_onsets"))
-    cleaned = Pupillometry(samples, gaze_trials, split)
-    store_pupillometry(cleaned, exports.table("pupil_exclusions"), store)
+    samples = with_onsets(samples, gaze_trials, run.exports.table("article_onsets"), split)
+    store_pupillometry(Pupillometry(samples, gaze_trials, split), run.exports.table("pupil_exclusions"), run.store)
 
 
-def _figures(_: Exports, store: TableStore) -> None:
+def _figures(run: Run) -> None:
+    store = run.store
     terms = store.read("growth_curve_analysis").where("model = 'site'").select("term", "estimate")
     model = Predictor(dict(terms.collect()), store.read("site_model_effects"))
     curves = fitted_curves(store.read("growth_curve_table"), model, by=["site"])
@@ -64,9 +80,10 @@ class Stage:
     """A step of the run and its main tables. The ``summaries`` are exported as CSV as well."""
 
     name: str
-    run: Callable[[Exports, TableStore], None]
+    run: Callable[[Run], None]
     details: tuple[str, ...]
     summaries: tuple[str, ...]
+    uses_settings: bool = False
 
     @property
     def tables(self) -> tuple[str, ...]:
@@ -93,6 +110,7 @@ STAGES = (
             "looking_time_analysis",
             "score_matrix",
         ),
+        uses_settings=True,
     ),
     Stage("growth", _growth, details=("growth_curve_table",), summaries=("growth_curve_analysis",)),
     Stage(
@@ -105,40 +123,100 @@ STAGES = (
 )
 
 
-def _run_stage(stage: Stage, basis: str, exports: Exports, store: TableStore) -> str:
+def _run_stage(position: int, basis: str, run: Run) -> str:
     """Run a stage unless it was finished on this very ``basis``; return the id of its output.
 
-    The stage's note is voided before the first table is touched and filled in after the last is
-    written, so a stop at any point leaves it unfinished.
+    Before the first table is touched, the stage and the tables of all later ones are marked as
+    outdated. Its note is filled in after the last table, so a stop at any point leaves it unfinished.
     """
-    spark, note_path = store.spark, store.path(f"_progress/{stage.name}.json")
+    stage, store, spark = STAGES[position], run.store, run.store.spark
+    if stage.uses_settings:
+        basis += repr(run.settings)
+    note_path = store.path(f"_progress/{stage.name}.json")
     note = files.read_note(spark, note_path)
     if note.get("basis") == basis and all(map(store.has, stage.tables)):
         log.info("stage %s is up to date", stage.name)
         return note["output_id"]
     log.info("running stage %s", stage.name)
     files.write_note(spark, note_path, {})
-    stage.run(exports, store)
+    store.mark_outdated(name for later in STAGES[position:] for name in later.tables)
+    if stage.uses_settings:
+        files.write_note(spark, store.path("settings.json"), asdict(run.settings))
+    stage.run(run)
     store.export_csv(**{name: store.read(name) for name in stage.summaries})
     output_id = uuid.uuid4().hex
     files.write_note(spark, note_path, {"basis": basis, "output_id": output_id})
     return output_id
 
 
-def full_study_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run all stages into ``output_dir``, and list the main tables with their numbers of rows.
+def run_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = SETTINGS,
+    sheets_dir: str | None = None,
+) -> Run:
+    """Check the raw tables, then run all stages into ``output_dir``, with ``settings.json`` beside them.
 
-    Each stage reads what the earlier ones stored. Started again on the same folders, the run skips
-    finished stages; it redoes an unfinished one and all after it, or everything if a raw table has
-    changed.
+    With ``sheets_dir``, only the tracker's export comes from ``data_dir``, and every other table from
+    the lab's ``<table>.csv`` there. Each stage reads what the earlier ones stored. Started again, the
+    run skips finished stages and redoes an unfinished one with all after it. Other settings redo
+    everything after the loading, and a change to any input file redoes everything.
     """
-    check_schemas(spark, data_dir)
-    exports, store = Exports(spark, data_dir), TableStore(spark, output_dir)
-    basis = str([files.summarize_path(spark, table_path(data_dir, name)) for name in SCHEMAS])
-    counts = {}
-    for number, stage in enumerate(STAGES, start=1):
-        basis = _run_stage(stage, basis, exports, store)
-        described = (f"{number} AS stage_number", f"{literal(stage.name)} AS stage")
-        for name in stage.tables:
-            counts[name] = store.read(name).selectExpr(*described, "count(*) AS n_rows")
+    run = Run(Exports(spark, data_dir, sheets_dir), TableStore(spark, output_dir), settings)
+    run.exports.check()
+    basis = run.exports.fingerprint()
+    for position in range(len(STAGES)):
+        basis = _run_stage(position, basis, run)
+    return run
+
+
+def list_tables(run: Run) -> DataFrame:
+    """A finished run's main tables, with their stages and numbers of rows."""
+    counts = {
+        name: run.store.read(name).selectExpr(
+            f"{number} AS stage_number", f"{literal(stage.name)} AS stage", "count(*) AS n_rows"
+        )
+        for number, stage in enumerate(STAGES, start=1)
+        for name in stage.tables
+    }
     return stack_labelled("table_name", counts)
+
+
+def participant_outcomes(run: Run) -> DataFrame:
+    """What became of everyone on the master lists in a finished run, with their main measures."""
+
+    def per_trial_type(means: DataFrame, value: str) -> DataFrame:
+        cells = {f"{value}_{t.lower()}": f"max(IF(trial_type = {literal(t)}, {value}, NULL))" for t in TRIAL_TYPES}
+        return summarize(means, PARTICIPANT, **dict(reversed(cells.items())))
+
+    lists = {site: run.exports.table(f"{site}_subjects").select("study_id") for site in SITES}
+    roster = stack_labelled("site", run.per_site("roster"))
+    dilations = run.store.read("pupil_condition_means").where(f"epoch = {literal(NOUN.name)}")
+    outcomes = stack_labelled("site", lists)
+    for facts in (
+        roster.selectExpr(*PARTICIPANT, "true AS kept"),
+        run.store.read("analysed_roster").selectExpr(*PARTICIPANT, "true AS analysed"),
+        roster.select(*PARTICIPANT, "ethnicity", "vocab_total", "study_lang_dom"),
+        run.store.read("participant_trackloss").select(*PARTICIPANT, "trackloss"),
+        per_trial_type(run.store.read("looking_time_analysis"), "prop"),
+        per_trial_type(derive(dilations, site=literal(TRACKED)), "dilation"),
+    ):
+        outcomes = outcomes.join(facts, list(PARTICIPANT), "left")
+    return outcomes.fillna(False, ["kept", "analysed"])
+
+
+def full_study_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run all stages under the study's own settings, resuming an earlier run, and list the main tables."""
+    return list_tables(run_study(spark, data_dir, output_dir))
+
+
+def configured_study_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = ALTERNATIVE_SETTINGS
+) -> DataFrame:
+    """Run all stages under other settings, and give the figure's curves with the sample behind each."""
+    store, curve = run_study(spark, data_dir, output_dir, settings).store, ["site", "trial_type"]
+    samples = summarize(store.read("looking_time_analysis"), curve, n_participants="count(*)", window_prop="avg(prop)")
+    pupil_counts = derive(store.read("pupil_trial_counts"), site=literal(TRACKED))
+    pupils = summarize(pupil_counts, curve, pupil_trials="sum(n_trials)")
+    return store.read("figure_tables").join(samples, curve).join(pupils, curve, "left").fillna(0, ["pupil_trials"])

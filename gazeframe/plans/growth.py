@@ -13,10 +13,11 @@ from gazeframe.operators import model_tables
 from gazeframe.operators.groups import lookup_join, needs_splitting
 from gazeframe.operators.mixed_models import Fit, MixedModel, MixedModelFitter, Predictor
 from gazeframe.operators.model_terms import code_contrast, indicator, orthogonal_time
-from gazeframe.operators.tables import derive
+from gazeframe.operators.tables import derive, stack_labelled
 from gazeframe.plans import growth_models as models
 from gazeframe.plans.looking import BinnedLooking, analyse_bins, stored_trials
 from gazeframe.session import side_by_side
+from gazeframe.sources.scratch import materialize
 from gazeframe.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -31,6 +32,10 @@ def _with_contrast(df: DataFrame, contrast: str) -> DataFrame:
     return code_contrast(df, factor, contrast, codes)
 
 
+def _with_indicators(df: DataFrame) -> DataFrame:
+    return derive(df, mixed=indicator("trial_type", MIXED), single=indicator("trial_type", SINGLE))
+
+
 @dataclass(frozen=True)
 class GrowthFits:
     """Named fits and, where asked for, each one's parent refitted on the same rows."""
@@ -62,8 +67,8 @@ class Growth:
 
     @classmethod
     def from_looking(cls, looking: BinnedLooking) -> Self:
-        """Model a looking analysis directly, without storing its tables."""
-        return cls(looking.target_bins, looking.roster, looking.lopsided)
+        """Model a looking analysis directly, storing only its gated bins."""
+        return cls(materialize(looking.target_bins.select(*_OBSERVED)), looking.roster, looking.lopsided)
 
     @classmethod
     def from_store(cls, store: TableStore) -> Self:
@@ -76,11 +81,7 @@ class Growth:
     def observations(self) -> DataFrame:
         """Each trial's bins, with the model columns that vary within a participant."""
         basis = orthogonal_time(self._bins, "bin_start", degree=2)
-        return derive(
-            _with_contrast(self._bins.join(basis, "bin_start"), "type_c"),
-            mixed=indicator("trial_type", MIXED),
-            single=indicator("trial_type", SINGLE),
-        )
+        return _with_indicators(_with_contrast(self._bins.join(basis, "bin_start"), "type_c"))
 
     @cached_property
     def table(self) -> DataFrame:
@@ -123,11 +124,9 @@ def model_growth(spark: SparkSession, data_dir: str) -> Growth:
 
 
 def store_growth(growth: Growth, store: TableStore) -> DataFrame:
-    """Store every table of the growth stage, and return the final models' stored fixed effects."""
-    table = growth.table
-
-    def store_table() -> None:
-        store.export_csv(growth_curve_table=store.write("growth_curve_table", table))
+    """Store the model table, fit the final models from it, and return their stored fixed effects."""
+    table = store.write("growth_curve_table", growth.table)
+    growth.observations = _with_indicators(table)
 
     def store_models() -> DataFrame:
         fitted = growth.fit(models.FINAL)
@@ -137,7 +136,7 @@ def store_growth(growth: Growth, store: TableStore) -> DataFrame:
             site_model_effects=fitted.predictor("site").effects,
         )["growth_curve_analysis"]
 
-    return side_by_side(store.spark, store_models, store_table)[0]
+    return side_by_side(store.spark, store_models, lambda: store.export_csv(growth_curve_table=table))[0]
 
 
 def _store_ladder(store: TableStore, name: str, fitted: GrowthFits, **others: DataFrame) -> DataFrame:
@@ -213,6 +212,21 @@ def growth_exploratory_ladder(
     return _store_ladder(TableStore(spark, output_dir), "exploratory", fitted)
 
 
+def growth_fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variances, deviance, convergence and singularity of every final, published and exploratory model."""
+    analyses = {
+        "growth_curve_analysis": models.FINAL,
+        "growth_model_ladder": models.PUBLISHED,
+        "growth_exploratory_ladder": models.EXPLORATORY,
+    }
+    fits = model_growth(spark, data_dir).fit(models.FINAL | models.PUBLISHED | models.EXPLORATORY).fits
+    tables = {
+        analysis: model_tables.fit_diagnostics(spark, {name: fits[name] for name in named})
+        for analysis, named in analyses.items()
+    }
+    return stack_labelled("analysis", tables)
+
+
 def growth_model_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gazeframe.operators import aoi, hand_coded, tracker
+from gazeframe.operators import aoi, fixations, hand_coded, tracker
 from gazeframe.plans.exports import Exports
 from gazeframe.session import side_by_side
 from gazeframe.sources.store import TableStore
@@ -40,14 +40,13 @@ def store_tracked_site(exports: Exports, store: TableStore) -> DataFrame:
 
 def store_coded_site(exports: Exports, store: TableStore) -> DataFrame:
     """Store the coded site's samples, roster, exclusions and stray lines; return the samples."""
-    lines, orders = exports.table("coded_trials"), exports.table("trial_orders")
-    roster = exports.coded_roster
+    lines, roster = exports.table("coded_trials"), exports.coded_roster
     samples, *_ = side_by_side(
         exports.spark,
         lambda: store.write("ingest_hand_coded", exports.coded_samples()),
         lambda: store.write("coded_roster", roster),
         lambda: store.write("coded_exclusions", exports.coded_exclusions),
-        lambda: store.write("lines_without_trial", hand_coded.unplaced_lines(lines, roster, orders)),
+        lambda: store.write("lines_without_trial", exports.unplaced_lines(lines)),
     )
     return samples
 
@@ -92,6 +91,15 @@ def ingest_tracker(spark: SparkSession, data_dir: str, output_dir: str | None =
     return samples.select(*tracker.SAMPLE_COLUMNS)
 
 
+def tracker_fixations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tracked trial's fixations in order, with timing, position, picture and distance from the last."""
+    exports = Exports(spark, data_dir)
+    samples = exports.classify_log(exports.table("tracker_samples"), exports.trial_index)
+    keys = ("study_id", "trial_number", "fixation_index", "fixation_number", "trial_type")
+    measures = ("n_samples", "start_ms", "end_ms", "duration_ms", "x", "y", "aoi", "distance_px")
+    return fixations.order_fixations(fixations.condense_fixations(samples)).select(*keys, *measures)
+
+
 def ingest_hand_coded(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

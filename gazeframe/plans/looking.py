@@ -1,27 +1,30 @@
 """The looking stage: quality gates, and shares of looking per trial, time bin and participant."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gazeframe.design import BIN_MS, COVARIATES, GATES, PARTICIPANT, SITES, TRIAL, Gates
 from gazeframe.operators import gaze
-from gazeframe.operators.groups import Measured, measure_parts
+from gazeframe.operators.groups import Measured, lookup_join, measure_parts
 from gazeframe.operators.summaries import mean_se
 from gazeframe.operators.tables import append, derive, over, summarize
 from gazeframe.plans.exports import Exports
+from gazeframe.sources.scratch import materialize
 from gazeframe.sources.store import TableStore
 
 TRIALS_PER_TYPE = 8
 
+# The stretch after the noun in which a shift of gaze counts as a reaction to it.
+REACTION_SPAN = (0, 2000)
+
 _TRIAL_FACTS = (*TRIAL, "trial_type", "trial_number_type", "target")
 _SHARES = ("samples_in_aoi", "samples_total", "prop", "elog", "weight", "logit_adjusted", "arcsine")
 _MIXING_COST = "prop_single - prop_mixed AS difference"
 
-# Gives the samples of the listed trials, or all samples for None.
-Loader = Callable[[DataFrame | None], DataFrame]
+Loader = Callable[[], DataFrame]
 
 
 class Looking:
@@ -32,25 +35,45 @@ class Looking:
     """
 
     def __init__(
-        self, spark: SparkSession, loaders: Sequence[Loader], roster: Callable[[], DataFrame], gates: Gates
+        self, spark: SparkSession, loaders: Sequence[Loader], roster: Loader, gates: Gates, bin_ms: int
     ) -> None:
-        self._spark, self._loaders, self._load_roster = spark, loaders, roster
-        self.gates = gates
+        self._spark, self._loaders, self._load_roster = spark, [cache(load) for load in loaders], roster
+        self.gates, self.bin_ms = gates, bin_ms
 
     @classmethod
-    def from_samples(cls, samples: DataFrame, roster: DataFrame, gates: Gates = GATES) -> Self:
+    def from_samples(
+        cls, samples: DataFrame, roster: DataFrame, gates: Gates = GATES, bin_ms: int = BIN_MS
+    ) -> Self:
         """Analyse a table of samples."""
-
-        def load(trials: DataFrame | None) -> DataFrame:
-            return samples if trials is None else gaze.keep_trials(samples, trials)
-
-        return cls(samples.sparkSession, [load], lambda: roster, gates)
+        return cls(samples.sparkSession, [lambda: samples], lambda: roster, gates, bin_ms)
 
     @classmethod
-    def from_exports(cls, exports: Exports, sites: Sequence[str] = SITES, gates: Gates = GATES) -> Self:
-        """Analyse the raw exports directly, without storing the samples in between."""
-        loaders = [partial(exports.gaze_samples, [site], gates.window) for site in sites]
-        return cls(exports.spark, loaders, partial(exports.roster, sites), gates)
+    def from_exports(
+        cls,
+        exports: Exports,
+        sites: Sequence[str] = SITES,
+        gates: Gates = GATES,
+        bin_ms: int = BIN_MS,
+        keep_samples: bool = False,
+    ) -> Self:
+        """Analyse the raw exports directly.
+
+        Set ``keep_samples`` if ``clean_samples`` will be used. The response window's samples are then
+        stored on the way, so that the exports are not loaded a second time.
+        """
+
+        def load(site: str) -> DataFrame:
+            samples = exports.gaze_samples([site], gates.window)
+            return materialize(samples) if keep_samples else samples
+
+        loaders = [partial(load, site) for site in sites]
+        return cls(exports.spark, loaders, partial(exports.roster, sites), gates, bin_ms)
+
+    def store_decisions(self) -> Self:
+        """Apply the gates now and store who and what passes, ahead of building several tables on that."""
+        self.participants = materialize(self.participants)
+        self.analysed_trials = materialize(self.analysed_trials)
+        return self
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -63,7 +86,7 @@ class Looking:
     @cached_property
     def _counts(self) -> Measured:
         def count(load: Loader) -> DataFrame:
-            return self._count(gaze.response_window(load(None), self.gates.window))
+            return self._count(gaze.response_window(load(), self.gates.window))
 
         return measure_parts(self._spark, [partial(count, load) for load in self._loaders])
 
@@ -95,8 +118,8 @@ class Looking:
     @cached_property
     def clean_samples(self) -> DataFrame:
         """The analysed trials' samples in the response window, lost ones included."""
-        samples = append(load(self.analysed_trials) for load in self._loaders)
-        return gaze.response_window(samples, self.gates.window)
+        samples = gaze.response_window(append(load() for load in self._loaders), self.gates.window)
+        return gaze.keep_trials(samples, self.analysed_trials)
 
     def only_analysed(self, df: DataFrame) -> DataFrame:
         """The analysed participants' rows of a table with only a few rows per participant."""
@@ -135,6 +158,13 @@ class Looking:
         shares = gaze.aoi_proportions(self.analysed_trials, _TRIAL_FACTS)
         return shares.select(*TRIAL, "aoi", "trial_type", "trial_number_type", "target", *_SHARES)
 
+    @cached_property
+    def trial_target_looking(self) -> DataFrame:
+        """The target's rows of ``trial_proportions``, with the participants' covariates."""
+        trials = self.trial_proportions.where("aoi = 'target'").drop("aoi")
+        covariates = self.roster.select(*PARTICIPANT, *COVARIATES)
+        return lookup_join(trials, covariates, PARTICIPANT, "left", "trial_number" if self.lopsided else None)
+
     @cached_property
     def score_matrix(self) -> DataFrame:
         """The analysed trials' target looking, one row per participant and one column per trial."""
@@ -146,7 +176,7 @@ class BinnedLooking(Looking):
     """``Looking`` in which each trial also carries its counts per time bin."""
 
     def _count(self, samples: DataFrame) -> DataFrame:
-        return gaze.count_looks_with_bins(samples, _TRIAL_FACTS)
+        return gaze.count_looks_with_bins(samples, _TRIAL_FACTS, self.bin_ms)
 
     @cached_property
     def target_bins(self) -> DataFrame:
@@ -157,7 +187,7 @@ class BinnedLooking(Looking):
     def binned_proportions(self) -> DataFrame:
         """Each analysed trial's share of looking at either picture per bin, with its transforms."""
         shares = gaze.aoi_proportions(self.target_bins, [*TRIAL, "bin_start", "trial_type"])
-        numbered = derive(shares, time_bin=f"bin_start div {BIN_MS}")
+        numbered = derive(shares, time_bin=f"bin_start div {self.bin_ms}")
         return numbered.select(*TRIAL, "time_bin", "aoi", "bin_start", "trial_type", *_SHARES)
 
 
@@ -175,6 +205,7 @@ def store_looking(
     looking: BinnedLooking, exclusion_counts: DataFrame, store: TableStore
 ) -> dict[str, DataFrame]:
     """Store every table of the looking stage, and return the stored tables by name."""
+    looking.store_decisions()
     return store.write_all(
         response_window_clean=looking.clean_samples,
         binned_proportions=looking.binned_proportions,
@@ -202,7 +233,7 @@ def looking_time_analysis(
     from them.
     """
     exports = Exports(spark, data_dir)
-    looking, store = BinnedLooking.from_exports(exports), TableStore(spark, output_dir)
+    looking, store = BinnedLooking.from_exports(exports, keep_samples=True), TableStore(spark, output_dir)
     return store_looking(looking, exports.exclusion_counts, store)["looking_time_analysis"]
 
 
@@ -219,7 +250,7 @@ def participant_trackloss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_window_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaze samples that pass all three quality gates, on which the looking analyses rest."""
-    return analyse_looking(spark, data_dir).clean_samples
+    return Looking.from_exports(Exports(spark, data_dir), keep_samples=True).clean_samples
 
 
 def usable_trial_counts(
@@ -244,6 +275,18 @@ def trial_proportions(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyse_looking(spark, data_dir).trial_proportions
 
 
+def store_target_looking(looking: Looking, store: TableStore) -> DataFrame:
+    """Store the trial table with covariates as Parquet and CSV, and return the stored rows."""
+    stored = store.write("trial_target_looking", looking.trial_target_looking)
+    store.export_csv(trial_target_looking=stored)
+    return stored
+
+
+def trial_target_looking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each analysed trial's target looking with its participant's covariates, for trial-level models."""
+    return store_target_looking(analyse_looking(spark, data_dir), TableStore(spark, output_dir))
+
+
 def binned_proportions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares of looking and their transforms per analysed trial and 100 ms bin."""
     return analyse_bins(spark, data_dir).binned_proportions
@@ -285,8 +328,19 @@ def target_difference_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def looking_time_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean target looking with its standard error in every bin of the whole analysed trials."""
     exports = Exports(spark, data_dir)
-    analysed = Looking.from_exports(exports).analysed_trials
-    samples = gaze.bin_time(exports.gaze_samples(trials=analysed))
-    bins = gaze.looking_share(gaze.count_looks(samples, [*TRIAL, "trial_type", "bin_start"]))
+    samples = materialize(exports.gaze_samples())
+    analysed = Looking.from_samples(samples, exports.roster()).analysed_trials
+    bins = gaze.count_looks(gaze.bin_time(samples), [*TRIAL, "trial_type", "bin_start"])
+    bins = gaze.looking_share(lookup_join(bins, analysed.select(*TRIAL), TRIAL, "left_semi", "bin_start div 100"))
     curve = mean_se(bins.where("prop IS NOT NULL"), "prop", ["site", "trial_type", "bin_start"])
     return curve.withColumnRenamed("mean", "prop")
+
+
+def gaze_shift_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each analysed trial's reaction time: how soon after the noun gaze leaves one picture for the other."""
+    exports = Exports(spark, data_dir)
+    both_spans = (min(REACTION_SPAN[0], GATES.window_start), max(REACTION_SPAN[1], GATES.window_end))
+    samples = materialize(exports.gaze_samples(span=both_spans))
+    analysed = Looking.from_samples(samples, exports.roster()).analysed_trials
+    shifts = gaze.first_shifts(gaze.response_window(samples, REACTION_SPAN), [*TRIAL, "trial_type"])
+    return shifts.join(analysed, list(TRIAL), "left_semi")

@@ -4,16 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gazeframe.design import GATES, OVERALL, SINGLE, SITES, TRIAL, TRIAL_TYPES
+from gazeframe.design import GATES, OVERALL, PARTICIPANT, SINGLE, SITES, TRIAL, TRIAL_TYPES
 from gazeframe.functions.quoting import literal, literals
 from gazeframe.operators import gaze
+from gazeframe.operators.cluster_test import cluster_permutation_test
 from gazeframe.operators.model_terms import indicator
 from gazeframe.operators.regression import factorial_anova, linear_trend
 from gazeframe.operators.reliability import Scope, intraclass_correlations
 from gazeframe.operators.t_tests import t_test_one_sample
 from gazeframe.operators.tables import complete, derive, summarize, with_overall
 from gazeframe.plans.exports import Exports
-from gazeframe.plans.looking import TRIALS_PER_TYPE, analyse_looking
+from gazeframe.plans.looking import TRIALS_PER_TYPE, analyse_bins, analyse_looking
 
 # With two pictures on the screen, a child who guesses looks at the target half of the time.
 CHANCE = 0.5
@@ -69,7 +70,7 @@ def looking_vs_chance(spark: SparkSession, data_dir: str) -> DataFrame:
 def looking_paired_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study's main question: a paired t-test of target looking, Mixed minus Single."""
     participants = analyse_looking(spark, data_dir).analysed_participants
-    return t_test_one_sample(participants, _MIXED_MINUS_SINGLE).withColumnRenamed("n", "n_pairs")
+    return t_test_one_sample(participants, _MIXED_MINUS_SINGLE, scale="1").withColumnRenamed("n", "n_pairs")
 
 
 def looking_descriptives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +140,14 @@ def gate_sensitivity(
         "prop_mixed": "avg(prop_mixed)",
     }
     tests = t_test_one_sample(
-        participants.where("eligible"), _MIXED_MINUS_SINGLE, by=list(settings), **described
+        participants.where("eligible"), _MIXED_MINUS_SINGLE, by=list(settings), scale="1", **described
     ).selectExpr(*settings, "n AS n_participants", *described, "t", "p")
     return complete(tests, settings, zeros=["n_participants", "n_trials"])
+
+
+def looking_divergence_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When does looking differ between the trial types? Paired tests per bin, corrected by permutation."""
+    looking = analyse_bins(spark, data_dir)
+    mixed, single = (f"avg(IF(trial_type = {literal(name)}, prop, NULL))" for name in TRIAL_TYPES)
+    differences = summarize(looking.target_bins, [*PARTICIPANT, "bin_start"], difference=f"{mixed} - {single}")
+    return cluster_permutation_test(differences, PARTICIPANT, looking.bin_ms)

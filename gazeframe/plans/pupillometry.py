@@ -4,16 +4,15 @@ Only the tracked site measures pupils, and only trials that pass the gaze gates
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gazeframe.design import NOUN_ONSET_MS, PUPIL, SINGLE, TRACKED, TRIAL_TYPES
+from gazeframe.design import GATES, NOUN_ONSET_MS, PUPIL, SINGLE, TRACKED, TRIAL_TYPES
 from gazeframe.functions.quoting import literal
 from gazeframe.operators import pupil
-from gazeframe.operators.groups import max_group_rows
+from gazeframe.operators.groups import lookup_join, max_group_rows
 from gazeframe.operators.model_terms import indicator
 from gazeframe.operators.pupil import Epoch
 from gazeframe.operators.regression import fit_lines, linear_model
@@ -21,8 +20,7 @@ from gazeframe.operators.smoothing import GRID_STEP_MS, smooth_curve
 from gazeframe.operators.summaries import box_summary
 from gazeframe.operators.t_tests import t_test_paired
 from gazeframe.operators.tables import derive, stack_labelled, summarize
-from gazeframe.operators.tracker import trial_samples
-from gazeframe.plans.exports import Exports
+from gazeframe.plans.exports import Exports, combine_sites
 from gazeframe.plans.looking import Looking
 from gazeframe.session import side_by_side
 from gazeframe.sources.scratch import materialize
@@ -42,12 +40,14 @@ PLOTTED = (Epoch("article", _ARTICLE_CLOCK, 0, 2500), Epoch("noun", _NOUN_CLOCK,
 _TRIAL = list(PUPIL.trial_key)
 _SENTENCE = ["target", "study_language", "trial_type"]
 _SAMPLE = ("sample_seq", *_TRIAL, "trial_type", "time_from_zero", "time_from_article")
+_UNUSED = ("gaze_x", "gaze_y", "target_side", "distractor")
 _AT_TRACKED_SITE = f"site = {literal(TRACKED)}"
 
 
-def with_onsets(df: DataFrame, gaze_trials: DataFrame, onsets: DataFrame) -> DataFrame:
-    """The tracked rows that belong to one of the gaze trials, with its sentence's article onset."""
-    analysed = df.join(gaze_trials.where(_AT_TRACKED_SITE).select(*_TRIAL), _TRIAL, "left_semi")
+def with_onsets(samples: DataFrame, gaze_trials: DataFrame, onsets: DataFrame, split: bool) -> DataFrame:
+    """The tracker samples of the gaze trials, with their article's onset. ``split`` spreads a huge trial."""
+    trials = gaze_trials.where(_AT_TRACKED_SITE).select(*_TRIAL)
+    analysed = lookup_join(samples, trials, _TRIAL, "left_semi", PUPIL.position if split else None)
     return analysed.join(onsets.where(_AT_TRACKED_SITE).drop("site"), _SENTENCE)
 
 
@@ -71,13 +71,21 @@ class Pupillometry:
     def from_exports(
         cls, exports: Exports, looking: Looking | None = None, carry: Sequence[str] = ()
     ) -> Self:
-        """Clean the raw export directly. Pass ``looking`` if the gates have been applied already."""
-        trials = (looking or Looking.from_exports(exports, [TRACKED])).analysed_trials
-        index = exports.trial_index
-        # Trials are picked on the index, before any sample is read. That can only make it smaller.
-        picked = replace(index, df=with_onsets(index.df, trials, exports.table("article_onsets")))
-        split = index.facts["longest_trial"] > max_group_rows(exports.spark)
-        return cls(trial_samples(exports.table("tracker_samples"), picked), trials, split, carry)
+        """Clean the raw export directly. Pass ``looking`` if the gates have been applied already.
+
+        Otherwise the export is loaded once, for gaze and pupils together, and the stretch of each
+        trial that either of them needs is stored.
+        """
+        samples, onsets = exports.tracker_samples(), exports.table("article_onsets")
+        if looking is None:
+            start, end = (NOUN_ONSET_MS + ms for ms in GATES.window)
+            earliest = onsets.selectExpr(f"least(min(article_onset) - {pupil.BASELINE_MS}, {start})").scalar()
+            needed = samples[PUPIL.time].between(earliest, max(end, pupil.LAST_TRIAL_MS))
+            samples = materialize(samples.where(needed).drop(*_UNUSED))
+            looking = Looking.from_samples(combine_sites({TRACKED: samples}), exports.roster([TRACKED]))
+        trials = materialize(looking.analysed_trials.drop("bins"))
+        split = exports.trial_index.facts["longest_trial"] > max_group_rows(exports.spark)
+        return cls(with_onsets(samples, trials, onsets, split), trials, split, carry)
 
     @cached_property
     def trials(self) -> DataFrame:

@@ -175,7 +175,9 @@ def _pupil_topics(tables: StageTables) -> dict[str, DataFrame]:
     }
 
 
-def report_inline_statistics(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def report_inline_statistics(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, sheets_dir: str | None = None
+) -> DataFrame:
     """Every count, range and test that the report and its supplement quote, as one keyed table.
 
     A row is identified by ``topic``, ``subject`` and ``statistic``; for example 'measures',
@@ -183,8 +185,9 @@ def report_inline_statistics(spark: SparkSession, data_dir: str, run_dir: str |
     sentence prints, such as 't(29) = 2.31' or 'M = 0.71, 95% CI [0.66, 0.76]'.
 
     The stage tables come from ``run_dir``, the output of a full run, or else are built anew.
+    ``sheets_dir`` is as in ``run_study``.
     """
-    exports = Exports(spark, data_dir)
+    exports = Exports(spark, data_dir, sheets_dir)
     tables = StageTables.read(exports, TableStore(spark, run_dir)) if run_dir else StageTables.build(exports)
 
     def compute(section: Callable[[StageTables], dict[str, DataFrame]]) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gazeframe.design import TRIAL
 from gazeframe.functions.numbers import finite
 from gazeframe.functions.quoting import literals
 from gazeframe.functions.text import name_field
 from gazeframe.operators import audits, gaze, hand_coded
 from gazeframe.operators.copies import drop_copies
-from gazeframe.operators.tables import derive, stack_labelled, summarize, with_overall
+from gazeframe.operators.groups import measure
+from gazeframe.operators.tables import append, derive, stack_labelled, summarize, with_overall
 from gazeframe.operators.tracker import IS_SAMPLE
 from gazeframe.plans.exports import Exports
 from gazeframe.sources.scratch import materialize
@@ -94,22 +94,46 @@ def approx_pupil_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_bin_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many participants and trials give usable gaze in each time bin, before any gate.
 
-    Samples and trials are counted exactly. Participants are estimated with HyperLogLog sketches,
-    whose union gives both trial types together without another pass.
+    Samples are counted exactly. Participants and trials are estimated with HyperLogLog sketches, so
+    that each task sends only one row per bin. The sketches' union gives both trial types together.
     """
     usable = gaze.bin_time(Exports(spark, data_dir).gaze_samples().where("NOT trackloss"))
     cell = ["site", "trial_type", "bin_start"]
     per_type = summarize(
-        summarize(usable, [*TRIAL, "trial_type", "bin_start"], n_samples="count(*)"),
+        usable,
         cell,
-        n_samples="sum(n_samples)",
+        n_samples="count(*)",
         participants=f"hll_sketch_agg(xxhash64(study_id), {_SKETCH_BITS})",
-        n_trials="count(*)",
+        trials=f"hll_sketch_agg(xxhash64(study_id, trial_number), {_SKETCH_BITS})",
     )
     return summarize(
         with_overall(per_type, "trial_type"),
         cell,
         n_samples="sum(n_samples)",
         n_participants="hll_sketch_estimate(hll_union_agg(participants))",
-        n_trials="sum(n_trials)",
+        n_trials="hll_sketch_estimate(hll_union_agg(trials))",
+    )
+
+
+def coder_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much video was coded twice and how well the codings agree, overall and around eye movements.
+
+    There is one row per participant, and a total whose ``study_id`` is NULL.
+    """
+    exports = Exports(spark, data_dir)
+    lines = exports.table("coded_trials")
+    pairs = measure(hand_coded.pair_codings(lines, exports.coded_roster, exports.table("trial_orders")))
+    trials = pairs.df.selectExpr("study_id", "1L AS n_trials", "bigint(other_line IS NOT NULL) AS n_recoded")
+    counts = append([trials, hand_coded.compare_codings(lines, pairs).drop("used_line")])
+    sums = {name: f"coalesce(sum({name}), 0)" for name in counts.columns[1:]}
+    each = materialize(summarize(counts, ["study_id"], **sums, recoded_share="double(max(n_recoded))"))
+    return append([each, summarize(each, [], **sums, recoded_share="avg(recoded_share)")]).selectExpr(
+        "study_id",
+        "n_trials",
+        "n_recoded",
+        "n_frames",
+        "n_movement",
+        "try_divide(n_agreeing, n_frames) AS agreement",
+        "try_divide(n_movement_agreeing, n_movement) AS movement_agreement",
+        "recoded_share",
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -32,10 +33,10 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs at once, so that small ones don't leave the cluster idle.
 
-    The jobs inherit the caller's job group and scheduler pool. Results come in the jobs' order.
+    The jobs inherit the caller's job group, scheduler pool and context. Results come in their order.
     """
     if len(jobs) <= 1:
         return [job() for job in jobs]
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

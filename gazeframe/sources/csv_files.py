@@ -29,6 +29,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_TO_THE_MICROSECOND = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def _charset(encoding: str) -> str:
@@ -78,7 +79,8 @@ def write_csv(
         if re.search(r'[",\r\n]', first):
             raise ValueError(f"a byte-order mark cannot precede the quoted header {first!r}")
         df = df.toDF(_BYTE_ORDER_MARK + first, *others)
-    df.write.options(**_DIALECT, encoding=charset, nullValue=null).mode(mode).csv(path)
+    writer = df.write.options(**_DIALECT, encoding=charset, nullValue=null, timestampNTZFormat=_TO_THE_MICROSECOND)
+    writer.mode(mode).csv(path)
 
 
 def _reader(spark: SparkSession, encoding: str) -> DataFrameReader:

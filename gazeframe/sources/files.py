@@ -2,19 +2,13 @@
 
 import json
 import uuid
-from typing import Any, NamedTuple
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-class FolderSummary(NamedTuple):
-    """The number and total size of the files at a path, and when the path last changed."""
-
-    n_files: int
-    n_bytes: int
-    modified_ms: int
-
-
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -26,12 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def summarize_path(spark: SparkSession, path: str) -> FolderSummary:
-    """Describe a file, or a folder with everything below it."""
-    file_system, location = _resolve(spark, path)
-    content = file_system.getContentSummary(location)
-    modified = file_system.getFileStatus(location).getModificationTime()
-    return FolderSummary(content.getFileCount(), content.getLength(), modified)
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the name, size and modification time of every data file at or below the paths."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    digest = "concat_ws(':', count(*), bit_xor(xxhash64(path, length, modificationTime)))"
+    return listing.selectExpr(digest).first()[0]
 
 
 def make_transient_folder(spark: SparkSession, parent: str) -> str:
@@ -43,6 +36,18 @@ def make_transient_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, uniquely named folder in ``parent`` that goes away at the end of the block."""
+    path = make_transient_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
     """Store a small JSON document, replacing an earlier one."""
     file_system, location = _resolve(spark, path)

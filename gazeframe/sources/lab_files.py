@@ -1,11 +1,13 @@
-"""The coded site's own CSV files: its master list, and the export of its coding tool."""
+"""The labs' own CSV files: participant lists, design sheets and the export of the coding tool."""
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gazeframe.sources import csv_files
-from gazeframe.sources.raw import frame_column, frame_times
+from gazeframe.sources.raw import SCHEMAS, frame_column, frame_times
 
 # The lab's header for each column. A frame's header is its signed time in ms.
 LAB_HEADERS = {
@@ -36,6 +38,23 @@ MISSING_TOKENS = ("", ".", "-")
 _RENAMED = {"months": "age_months", "order": "order_name", "condition": "condition_name"}
 _TYPES = {"line_no": "bigint", "exported_at": "timestamp_ntz"}
 
+# Text columns that are always filled in, so that an id such as 'NA' is an id and not a gap.
+_ALWAYS_FILLED = {
+    "tracked_subjects": ("study_id",),
+    "coded_subjects": ("study_id",),
+    "comprehension_scores": ("subj_id",),
+    "keeper_decisions": ("study_id",),
+    "pupil_exclusions": ("study_id", "epoch"),
+    "aoi_boxes": ("aoi_name",),
+    "picture_pairs": ("target", "distractor"),
+    "trial_orders": ("study_order", "target", "target_side", "trial_type"),
+    "article_onsets": ("target", "study_language", "trial_type", "site"),
+    "media_fixes": ("media_name", "study_order", "fixed_name"),
+}
+
+# The raw tables that labs keep as CSV: all but the tracker's export.
+SHEETS = ("coded_trials", *_ALWAYS_FILLED)
+
 # The columns of the master list that analyses use.
 SUBJECT_TYPES = {
     "study_id": "string",
@@ -82,3 +101,37 @@ def read_coded_export(spark: SparkSession, path: str) -> DataFrame:
     names = (frame_column(int(h)) if re.fullmatch(r"-?\d+", h) else h for h in text.columns)
     lines = csv_files.clean_names(text.toDF(*names)).withColumnsRenamed(_RENAMED)
     return csv_files.coerce_types(lines, {name: _TYPES[name] for name in lines.columns if name in _TYPES})
+
+
+def sheet_path(sheets_dir: str, name: str) -> str:
+    """Where a raw table lies as CSV: one headed UTF-8 file, or a folder of them."""
+    return f"{sheets_dir}/{name}.csv"
+
+
+def _sheet_cells(spark: SparkSession, sheets_dir: str, name: str) -> DataFrame:
+    path = sheet_path(sheets_dir, name)
+    if name == "coded_trials":
+        return read_coded_export(spark, path)
+    cells = csv_files.clean_names(csv_files.read_csv_text(spark, path, na=()))
+    optional = [column for column in cells.columns if column not in _ALWAYS_FILLED[name]]
+    return cells.replace(dict.fromkeys(["", "NA"]), subset=optional)
+
+
+def read_sheet(spark: SparkSession, sheets_dir: str, name: str) -> DataFrame:
+    """Read one of the ``SHEETS`` with its table's schema, binding columns by their cleaned headers.
+
+    Outside the hand-coded export, a cell that is empty or 'NA' is NULL. So is one that doesn't fit its type.
+    """
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
+    cells = _sheet_cells(spark, sheets_dir, name).selectExpr(*types)
+    return csv_files.coerce_types(cells, {column: kind for column, kind in types.items() if kind != "string"})
+
+
+def sheet_problems(spark: SparkSession, sheets_dir: str, name: str) -> list[str]:
+    """That a sheet is missing, or which of its table's columns are. Only its header is read."""
+    try:
+        found = _sheet_cells(spark, sheets_dir, name).columns
+    except AnalysisException as error:
+        return [f"{sheet_path(sheets_dir, name)} cannot be read ({error.getCondition()})"]
+    absent = (column for column in StructType.fromDDL(SCHEMAS[name]).names if column not in found)
+    return [f"{sheet_path(sheets_dir, name)} lacks the column {column}" for column in absent]

@@ -6,8 +6,6 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from gazeframe.session import side_by_side
-
 # Hand-coded video has 30 frames per second, from 3100 ms before the noun to 4767 ms after it.
 FRAME_TIMES = tuple(round(frame * 1000 / 30) for frame in range(-93, 144))
 
@@ -87,7 +85,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def _schema_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+def schema_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """Every way in which a table differs from its declared schema. Undeclared columns do no harm."""
     try:
         stored = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
     except AnalysisException as error:
@@ -97,11 +96,3 @@ def _schema_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]
         for column, declared in read_table(spark, data_dir, name).dtypes
         if stored.get(column) not in (declared, *_ALSO_READABLE.get(declared, ()))
     ]
-
-
-def check_schemas(spark: SparkSession, data_dir: str, names: Iterable[str] = SCHEMAS) -> None:
-    """Raise one ``SchemaError`` that lists every mismatch. Undeclared columns do no harm."""
-    checks = (lambda name=name: _schema_problems(spark, data_dir, name) for name in names)
-    problems = [problem for found in side_by_side(spark, *checks) for problem in found]
-    if problems:
-        raise SchemaError("; ".join(problems))

@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gazeframe.sources.files import make_transient_folder
+from gazeframe.sources.files import make_transient_folder, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -31,12 +34,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-_scratch_folder = cache(make_transient_folder)
+_application_folder = cache(make_transient_folder)
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, for files that last until the application ends."""
-    return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    folder = _block_folder.get() or _application_folder(spark, shared_folder(spark))
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Let the intermediate tables made in this block go at its end, so that a repeated job leaves none."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def materialize(df: DataFrame, path: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """A folder of named stage tables: typed Parquet for later jobs, CSV for people."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -49,10 +49,10 @@ class TableStore:
         files.write_note(self.spark, note, schema.jsonValue())
         log.info("wrote %s", path)
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
+    def write(self, name: str, df: DataFrame, **parquet_options: str) -> DataFrame:
         """Store a table with its types and column metadata, and return the stored rows."""
         with self._replacing(name, df.schema) as path:
-            df.write.mode("overwrite").parquet(path)
+            df.write.options(**parquet_options).mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -69,6 +69,12 @@ class TableStore:
 
         side_by_side(self.spark, *(partial(export, *table) for table in tables.items()))
 
+    def mark_outdated(self, names: Iterable[str]) -> None:
+        """Make tables and their CSV exports count as unfinished until they are written again."""
+        for note in (self._note(prefix + name) for name in names for prefix in ("", "csv/")):
+            if files.exists(self.spark, note):
+                files.write_note(self.spark, note, {})
+
     def _schema(self, name: str) -> StructType | None:
         note = files.read_note(self.spark, self._note(name))
         return StructType.fromJson(note) if note and files.exists(self.spark, self.path(name)) else None

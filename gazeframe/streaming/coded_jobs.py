@@ -6,19 +6,13 @@ from gazeframe.design import GATES, Gates
 from gazeframe.functions.text import recode
 from gazeframe.operators import gaze, hand_coded
 from gazeframe.operators.roster import current_decisions
-from gazeframe.operators.tables import append, derive, small_table, summarize
+from gazeframe.operators.tables import derive, small_table, summarize
 from gazeframe.plans.exports import Exports
 from gazeframe.session import side_by_side
 from gazeframe.sources.raw import SCHEMAS, read_table
 from gazeframe.sources.store import TableStore
 from gazeframe.streaming.deliveries import DeliveryJob
-from gazeframe.streaming.state import (
-    DEFAULT_BUCKETS,
-    UpdatedTable,
-    by_hash,
-    read_batches,
-    write_batch,
-)
+from gazeframe.streaming.state import MergedTable, read_batches, write_batch
 
 
 class CodedTimeCourse(DeliveryJob):
@@ -60,20 +54,13 @@ class CodedTrialScores(DeliveryJob):
     raw_table = "coded_trials"
     _SCORES = "line_no, trial_type, n_target, n_usable, prop, passes"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        data_dir: str,
-        gates: Gates = GATES,
-        n_buckets: int = DEFAULT_BUCKETS,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, data_dir: str, gates: Gates = GATES) -> None:
         super().__init__(spark, folder)
         self._exports, self._gates = Exports(spark, data_dir), gates
         self._strays = f"{folder}/lines_without_trial"
         schema = """study_id string, trial_number int, line_no bigint, trial_type string,
                     n_target int, n_usable int, prop double, passes boolean"""
-        self._table = UpdatedTable(spark, folder, schema, by_hash("study_id", n_buckets))
+        self._table = MergedTable(spark, f"{folder}/table", schema, self._keep_last)
 
     def _keep_last(self, codings: DataFrame) -> DataFrame:
         trials = summarize(codings, ["study_id", "trial_number"], last=f"max(struct({self._SCORES}))")
@@ -91,11 +78,10 @@ class CodedTrialScores(DeliveryJob):
                 n_lost="n_missing + n_other",
                 n_samples=" + ".join(counts),
             )
-            scores = gaze.score_trials(codings, self._gates.max_loss)
-            self._table.merge(batch_id, scores, self._keep_last)
+            self._table.add(batch_id, gaze.score_trials(codings, self._gates.max_loss))
 
         def keep_strays() -> None:
-            write_batch(hand_coded.unplaced_lines(batch, kept, orders), self._strays, batch_id)
+            write_batch(self._exports.unplaced_lines(batch), self._strays, batch_id)
 
         side_by_side(self.spark, upsert_scores, keep_strays)
 
@@ -113,28 +99,22 @@ class KeeperStatus(DeliveryJob):
 
     raw_table = "keeper_decisions"
 
-    def __init__(
-        self, spark: SparkSession, folder: str, data_dir: str, n_buckets: int = DEFAULT_BUCKETS
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, data_dir: str) -> None:
         super().__init__(spark, folder)
         schema = """study_id string, decision_id bigint, decided_at timestamp_ntz, keeper string,
-                    reason string, status string, n_decisions bigint"""
-        self._table = UpdatedTable(spark, folder, schema, by_hash("study_id", n_buckets))
-        if self._table.is_new():
+                    reason string, status string, n_decisions bigint, listed boolean"""
+        self._table = MergedTable(spark, f"{folder}/table", schema, self._decide)
+        if not self._table.n_batches:
             subjects = read_table(spark, data_dir, "coded_subjects")
-            undecided = subjects.selectExpr("study_id", "0L AS n_decisions")
-            self._table.merge("master list", undecided, self._decide)
+            self._table.add("master list", subjects.selectExpr("study_id", "0L AS n_decisions", "true AS listed"))
 
     @staticmethod
     def _decide(decisions: DataFrame) -> DataFrame:
         status = recode("keeper", {"Y": "kept", "N": "excluded"}, default="undecided")
-        return derive(current_decisions(decisions, weight="n_decisions"), status=status)
+        return derive(current_decisions(decisions, weight="n_decisions", listed="bool_or(listed)"), status=status)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return self._decide(append([stored, new.join(stored, "study_id", "left_semi")]))
-
-        self._table.update(batch_id, current_decisions(batch), combine)
+        self._table.add(batch_id, derive(batch, n_decisions="1L"))
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().where("listed").drop("listed")

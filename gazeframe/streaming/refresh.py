@@ -4,80 +4,99 @@ import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gazeframe.design import GATES, TRACKED, Gates
+from gazeframe.functions.quoting import literals
 from gazeframe.functions.text import name_field
-from gazeframe.operators import gaze, tracker
-from gazeframe.operators.tables import append, derive
+from gazeframe.operators import gaze
+from gazeframe.operators.groups import Measured, lookup_join, measure
+from gazeframe.operators.tables import append, derive, summarize
 from gazeframe.plans.exports import Exports, combine_sites
 from gazeframe.sources import files
-from gazeframe.sources.raw import SCHEMAS
-from gazeframe.sources.scratch import materialize
-from gazeframe.streaming.state import DEFAULT_BUCKETS, UpdatedTable, by_hash
+from gazeframe.sources.scratch import materialize, short_lived_tables
+from gazeframe.sources.store import TableStore
+from gazeframe.streaming.state import MergedTable
 
 log = logging.getLogger(__name__)
 
 _TRIAL_FACTS = ("study_id", "trial_number", "trial_number_type", "trial_type")
 
+# Up to this many ids go into the scan as a filter, with which Parquet skips the others' pages.
+_MAX_PUSHED_IDS = 1000
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+
+
+def _latest_scorings(trials: DataFrame) -> DataFrame:
+    """Each participant's rows from their last ``scoring``, which always include one without a trial."""
+    latest = summarize(trials, ["study_id"], scoring="max(scoring)")
+    return lookup_join(trials, latest, ["study_id", "scoring"], "left_semi", salt_by="trial_number")
+
 
 class TrialRefresher:
     """Rescores the participants whom a delivery of tracker rows touches.
 
     A late row can move a trial's start and renumber all later trials, so scores cannot be patched.
-    Instead the raw rows are kept under ``folder``, bucketed by participant, and a touched
-    participant is redone from all their rows. The other tables in ``data_dir`` stand still.
+    Instead the raw rows are kept under ``folder``, sorted by participant, with a catalogue of who
+    occurs in which file. A touched participant is redone from all their rows, and only their files
+    are opened. The other tables in ``data_dir`` stand still.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        data_dir: str,
-        gates: Gates = GATES,
-        n_buckets: int = DEFAULT_BUCKETS,
-    ) -> None:
-        self._spark, self._folder, self._gates = spark, folder, gates
-        self._exports = Exports(spark, data_dir)
-        self._bucket = by_hash("study_id", n_buckets)
+    def __init__(self, spark: SparkSession, folder: str, data_dir: str, gates: Gates = GATES) -> None:
+        self._spark, self._folder, self._data_dir, self._gates = spark, folder, data_dir, gates
+        self._archive = TableStore(spark, f"{folder}/raw")
+        self._catalogue = MergedTable(
+            spark,
+            f"{folder}/catalogue",
+            "study_id string, file string",
+            lambda entries: entries.distinct().sortWithinPartitions("study_id"),
+        )
         schema = """study_id string, trial_number int, trial_number_type int, trial_type string,
-                    n_samples bigint, n_lost bigint, n_target bigint, prop double, passes boolean"""
-        self._trials = UpdatedTable(spark, folder, schema, self._bucket)
+                    n_samples bigint, n_lost bigint, n_target bigint, prop double, passes boolean,
+                    scoring int"""
+        self._trials = MergedTable(spark, f"{folder}/table", schema, _latest_scorings)
 
-    def _archive(self, delivery: str, rows: DataFrame) -> DataFrame:
-        """Store a delivery's rows, and return all rows received so far."""
-        named = derive(rows, study_id=name_field("recording_name", 1))
-        writer = derive(named, bucket=self._bucket).write.partitionBy("bucket")
-        writer.mode("overwrite").parquet(f"{self._folder}/raw/delivery={delivery}")
-        schema = f"{SCHEMAS['tracker_samples']}, study_id string, delivery string, bucket bigint"
-        return self._spark.read.schema(schema).parquet(f"{self._folder}/raw")
+    def _receive(self, delivery: str, rows: DataFrame) -> Measured:
+        """Archive and catalogue a delivery once, and return the ids in it."""
+        if not self._archive.has(delivery):
+            named = derive(rows, study_id=name_field("recording_name", 1))
+            self._archive.write(delivery, named.sortWithinPartitions("study_id"), **_SMALL_PAGES)
+        located = self._archive.read(delivery).selectExpr("study_id", "_metadata.file_name AS file")
+        entries = measure(derive(located.dropna().distinct(), file=f"concat('{delivery}/', file)"))
+        self._catalogue.add(delivery, entries.df)
+        return measure(entries.df.select("study_id").distinct())
+
+    def _rows_of(self, touched: Measured, delivery: str) -> DataFrame:
+        """The delivery's rows, and its participants' earlier ones from the files that have any."""
+        theirs = "true"
+        if touched.n_rows <= _MAX_PUSHED_IDS:
+            theirs = f"study_id IN ({literals(row.study_id for row in touched.df.collect())})"
+        entries = self._catalogue.changes_before(delivery).where(f"{theirs} AND NOT startswith(file, '{delivery}/')")
+        names = entries.join(touched.as_lookup(), "study_id", "left_semi").select("file").distinct()
+        new, paths = self._archive.read(delivery), [self._archive.path(row.file) for row in names.collect()]
+        return new.union(self._spark.read.schema(new.schema).parquet(*paths).where(theirs)) if paths else new
 
     def _score(self, rows: DataFrame, participants: DataFrame) -> DataFrame:
-        index = self._exports.index_log(rows, only=participants)
-        samples = tracker.classify_samples(tracker.trial_samples(rows, index))
+        exports = Exports(self._spark, self._data_dir)
+        samples = exports.classify_log(rows, exports.index_log(rows, only=participants))
         in_window = gaze.response_window(combine_sites({TRACKED: samples}), self._gates.window)
         return gaze.score_trials(gaze.count_looks(in_window, _TRIAL_FACTS), self._gates.max_loss)
 
     def apply(self, delivery: str, rows: DataFrame) -> None:
         """Apply a named delivery, unless that was done before. An interrupted one is redone."""
-        if not re.fullmatch(r"[\w.-]+", delivery):
+        if not re.fullmatch(r"[^\W_][\w.-]*", delivery):
             raise ValueError(f"a delivery's name must be usable as a file name: {delivery!r}")
         receipt = f"{self._folder}/applied/{delivery}.json"
         if files.read_note(self._spark, receipt):
             log.info("delivery %s has been applied already", delivery)
             return
-        received = self._archive(delivery, rows)
-        delivered = received.where(F.col("delivery") == delivery)
-        touched = materialize(delivered.select("study_id").distinct())
-        buckets = [row[0] for row in touched.selectExpr(self._bucket).distinct().collect()]
-        scores = self._score(received.where(F.col("bucket").isin(buckets)), touched)
-
-        def replace_trials(stored: DataFrame, participants: DataFrame) -> DataFrame:
-            return append([stored.join(participants, "study_id", "left_anti"), scores])
-
-        self._trials.update(delivery, touched, replace_trials, deletes=True)
-        files.write_note(self._spark, receipt, {"buckets": sorted(buckets)})
+        with short_lived_tables(self._spark):
+            touched = self._receive(delivery, rows)
+            if touched.n_rows:
+                scores = materialize(self._score(self._rows_of(touched, delivery), touched.df))
+                # The row without a trial replaces the old ones even of someone who has no trial left.
+                self._trials.add(delivery, derive(append([touched.df, scores]), scoring=str(self._trials.n_batches)))
+        files.write_note(self._spark, receipt, {"n_participants": touched.n_rows})
 
     def result(self) -> DataFrame:
         """Every trial with samples in the response window, with its counts and gate."""
-        return self._trials.read()
+        return self._trials.read().where("trial_number IS NOT NULL").drop("scoring")

@@ -4,7 +4,6 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gazeframe.functions.quoting import literal
@@ -13,115 +12,91 @@ from gazeframe.operators.groups import measure
 from gazeframe.operators.tables import append, derive, small_table, summarize
 from gazeframe.sources import files
 
-DEFAULT_BUCKETS = 8
+# This many stored parts of one level are merged into one part of the next.
+FAN_IN = 8
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
-
-def by_hash(column: str, n_buckets: int = DEFAULT_BUCKETS) -> str:
-    """A partitioning into hash buckets. More buckets mean that a delivery rewrites less."""
-    return f"pmod(xxhash64({column}), {n_buckets})"
-
-
-def by_days(column: str, n_days: int) -> str:
-    """A partitioning into periods of time, so that a delivery rewrites only the recent ones."""
-    return f"unix_date(date({column})) div {n_days}"
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if files.exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return small_table(spark, [], schema)
+BatchId = int | str
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table that grows by one ``batch=<id>`` folder at a time, and may not exist yet."""
-    return _read_or_empty(spark, path, f"{schema}, batch bigint")
-
-
-def _batch_path(path: str, batch_id: int) -> str:
-    return f"{path}/batch={batch_id}"
+    if files.exists(spark, path):
+        return spark.read.schema(f"{schema}, batch bigint").parquet(path)
+    return small_table(spark, [], f"{schema}, batch bigint")
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Append one batch to such a table. Repeating the batch replaces its earlier attempt."""
-    rows.write.mode("overwrite").parquet(_batch_path(path, batch_id))
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-class UpdatedTable:
-    """A partitioned Parquet table in ``<folder>/table``, which each batch updates exactly once.
+class MergedTable:
+    """A table stored as the changes of its batches, which ``merge`` combines when it is read.
 
-    ``partition`` is an integer SQL expression on the table's key. A batch first writes the new
-    contents of the partitions that it touches to a staging table, seals that with a note, and only
-    then overwrites those partitions. After a stop it starts over if the staging table is not
-    sealed, and else just repeats the overwrite, so no change is lost or applied twice.
+    ``merge`` must give the same rows however they were merged before. Parts are compacted the way a
+    counter carries: a batch that would fill a level merges that level into one part of the next. So
+    most batches write only their own rows, a row is rewritten once per level, and the live parts
+    follow from the number of batches alone. A batch writes to a folder that is not live and then
+    raises that number, so a stop at any point loses and repeats nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: str) -> None:
-        self._spark, self._partition = spark, partition
-        self._schema = f"{schema}, part bigint"
-        self._columns = StructType.fromDDL(schema).names
-        self._table, self._staging = f"{folder}/table", f"{folder}/staging"
-        self._seal, self._receipt = f"{self._staging}/_batch.json", f"{folder}/published.json"
-        if files.read_note(spark, self._receipt).get("partition", partition) != partition:
-            raise ValueError(f"the table in {folder} is not partitioned by {partition}")
-
-    def _stored(self) -> DataFrame:
-        return _read_or_empty(self._spark, self._table, self._schema)
+    def __init__(self, spark: SparkSession, folder: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+        self._spark, self._folder, self._schema, self._merge = spark, folder, schema, merge
 
-    def _staged(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._staging)
+    def _note(self, n_batches: int) -> str:
+        # Two notes take turns, so that one which is cut off leaves the other.
+        return f"{self._folder}/committed-{n_batches % 2}.json"
 
-    def _parts(self, df: DataFrame) -> set[int]:
-        return {row[0] for row in df.selectExpr(self._partition).distinct().collect()}
+    def _progress(self) -> dict[str, Any]:
+        notes = (files.read_note(self._spark, self._note(turn)) for turn in (0, 1))
+        return max(filter(None, notes), key=lambda note: note["n_batches"], default={"n_batches": 0, "last": None})
 
-    def _publish(self, seal: dict[str, Any]) -> None:
-        staged = self._staged()
-        writer = staged.write.partitionBy("part").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self._table)
-        for part in seal["emptied"]:
-            staged.drop("part").limit(0).write.mode("overwrite").parquet(f"{self._table}/part={part}")
-        files.write_note(self._spark, self._receipt, seal)
+    def _parts(self, n_batches: int) -> list[str]:
+        """The folders that hold the first so many batches, newest first."""
+        parts, level = [], 0
+        while n_batches:
+            n_batches, n_parts = divmod(n_batches, FAN_IN)
+            parts += (f"{self._folder}/level-{level}/part-{part}" for part in reversed(range(n_parts)))
+            level += 1
+        return parts
 
-    def read(self) -> DataFrame:
-        """The table's rows."""
-        return self._stored().drop("part")
+    def _rows(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return small_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*parts)
 
-    def is_new(self) -> bool:
-        """Whether no batch has been staged yet."""
-        return not any(files.read_note(self._spark, note) for note in (self._seal, self._receipt))
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._merge(rows).select(*StructType.fromDDL(self._schema).names)
 
-    def update(
-        self, batch_id: int | str, changes: DataFrame, combine: Combine, deletes: bool = False
-    ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``.
+    @property
+    def n_batches(self) -> int:
+        """How many batches have been added."""
+        return self._progress()["n_batches"]
 
-        Set ``deletes`` if that may leave a partition without any row.
-        """
-        seal = files.read_note(self._spark, self._seal)
-        if seal and seal != files.read_note(self._spark, self._receipt):
-            self._publish(seal)
-        if seal.get("batch") == batch_id:
+    def read(self) -> DataFrame:
+        """The table's rows. They stay readable until the second batch from now."""
+        return self._merged(self._rows(self._parts(self.n_batches)))
+
+    def changes_before(self, batch_id: BatchId) -> DataFrame:
+        """The unmerged rows of all batches before this one, which is the next or the last."""
+        progress = self._progress()
+        return self._rows(self._parts(progress["n_batches"] - (progress["last"] == batch_id)))
+
+    def add(self, batch_id: BatchId, changes: DataFrame) -> None:
+        """Add a batch's changes, unless that batch was the last one added."""
+        progress = self._progress()
+        if progress["last"] == batch_id:
             return
-        changes = changes.persist()
-        try:
-            touched = self._parts(changes)
-            stored = self._stored().where(F.col("part").isin(touched)).drop("part")
-            rows = combine(stored, changes).select(*self._columns)
-            rows = derive(rows, part=f"bigint({self._partition})").hint("rebalance", "part")
-            rows.write.mode("overwrite").parquet(self._staging)
-        finally:
-            changes.unpersist()
-        emptied = sorted(touched - self._parts(self._staged())) if deletes else []
-        seal = {"batch": batch_id, "partition": self._partition, "emptied": emptied}
-        files.write_note(self._spark, self._seal, seal)
-        self._publish(seal)
-
-    def merge(
-        self, batch_id: int | str, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """``update`` with a function that takes the stored rows and the changes as one table."""
-        self.update(batch_id, changes, lambda stored, new: merge(append([stored, new])))
+        n_batches = progress["n_batches"] + 1
+        target, *untouched = self._parts(n_batches)
+        carried = [part for part in self._parts(n_batches - 1) if part not in untouched]
+        self._merged(append([self._rows(carried), changes])).write.mode("overwrite").parquet(target)
+        files.write_note(self._spark, self._note(n_batches), {"n_batches": n_batches, "last": batch_id})
+
+
+def _merge_bitmaps(entries: DataFrame) -> DataFrame:
+    # Sorted files let a later batch skip the positions that it doesn't touch.
+    return summarize(entries, ["word"], bits="bit_or(bits)").sortWithinPartitions("word")
 
 
 class SampleLedger:
@@ -131,24 +106,22 @@ class SampleLedger:
     of positions. Repeating a batch therefore gives the same answer.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark, self._path = spark, path
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder = folder
+        self._bitmaps = MergedTable(spark, folder, "word bigint, bits bigint", _merge_bitmaps)
 
     def _record(self, entries: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's bitmaps, and return them with the bits of their words ``seen`` earlier."""
-        stored = measure(entries, _batch_path(self._path, batch_id), low="min(word)", high="max(word)")
+        stored = measure(entries, f"{self._folder}/last_batch", low="min(word)", high="max(word)")
+        self._bitmaps.add(batch_id, stored.df)
         low, high = (literal(stored.facts[end]) for end in ("low", "high"))
-        earlier = read_batches(self._spark, self._path, "word bigint, bits bigint").where(
-            f"batch < {batch_id} AND word >= {low} AND word <= {high}"
-        )
+        earlier = self._bitmaps.changes_before(batch_id).where(f"word >= {low} AND word <= {high}")
         seen = summarize(earlier, ["word"], seen="bit_or(bits)")
         return stored.df.join(seen, "word", "left").fillna(0, ["seen"])
 
     def unseen_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch, and return once each of its rows that no earlier batch had."""
-        words = self._record(position_bitmap(batch), batch_id)
-        suspects = words.where("n_rows > bit_count(bits & ~seen)").select("word", "seen")
-        return keep_unseen(batch, measure(suspects, f"{self._path}_twice"))
+        return keep_unseen(batch, self._record(position_bitmap(batch), batch_id), f"{self._folder}/last_repeats")
 
     def count_unseen(
         self,

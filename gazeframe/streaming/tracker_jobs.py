@@ -1,25 +1,17 @@
 """Streaming jobs over the eye tracker's deliveries. Each counts a repeated row only once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gazeframe.operators import aoi, gaze, monitoring, tracker
-from gazeframe.operators.groups import measure
 from gazeframe.operators.tables import summarize
 from gazeframe.plans.exports import Exports
 from gazeframe.sources.raw import SCHEMAS
 from gazeframe.streaming.deliveries import DeliveryJob
-from gazeframe.streaming.state import (
-    DEFAULT_BUCKETS,
-    SampleLedger,
-    UpdatedTable,
-    by_days,
-    by_hash,
-    read_batches,
-    write_batch,
-)
+from gazeframe.streaming.state import MergedTable, SampleLedger, read_batches, write_batch
 
 LATE_AFTER_HOURS = 24
-DEFAULT_DAYS_PER_PARTITION = 28
 
 _IDENTITY = ("sample_seq", "recording_name", "studio_event")
 _CLOCK = ("recording_start", "recording_timestamp")
@@ -59,9 +51,11 @@ class TrackerLanding(_TrackerJob):
 class _SampleSummary(_TrackerJob):
     """Merges what each batch's new samples add into a table."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, merge: Callable[[DataFrame], DataFrame]
+    ) -> None:
         super().__init__(spark, folder)
-        self._table = UpdatedTable(spark, folder, schema, partition)
+        self._table = MergedTable(spark, f"{folder}/table", schema, merge)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(tracker.IS_SAMPLE)
@@ -75,18 +69,16 @@ class TracklossMonitor(_SampleSummary):
 
     columns = (*_IDENTITY, *_CLOCK, *_GAZE)
 
-    def __init__(
-        self, spark: SparkSession, folder: str, days_per_partition: int = DEFAULT_DAYS_PER_PARTITION
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = """recording_name string, window_start timestamp_ntz, n_samples bigint,
                     n_lost bigint, loss double, alert boolean"""
-        super().__init__(spark, folder, schema, by_days("window_start", days_per_partition))
+        super().__init__(spark, folder, schema, monitoring.merge_stretches)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         keys, conditions = monitoring.STRETCH, monitoring.STRETCH_COUNTS
         samples = monitoring.label_stretches(batch)
         counts = self._ledger.count_unseen(samples, batch_id, keys, conditions)
-        self._table.merge(batch_id, counts, monitoring.merge_stretches)
+        self._table.add(batch_id, counts)
 
 
 class MediaShowings(_SampleSummary):
@@ -97,18 +89,16 @@ class MediaShowings(_SampleSummary):
 
     columns = (*_IDENTITY, *_CLOCK, "media_name", "pupil_left", "pupil_right")
 
-    def __init__(
-        self, spark: SparkSession, folder: str, days_per_partition: int = DEFAULT_DAYS_PER_PARTITION
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = """recording_name string, recording_start timestamp_ntz, media_name string,
                     first_ms bigint, last_ms bigint, n_samples bigint, n_both_eyes bigint"""
-        super().__init__(spark, folder, schema, by_days("recording_start", days_per_partition))
+        super().__init__(spark, folder, schema, monitoring.merge_showings)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         keys, conditions = monitoring.SLOT, monitoring.SLOT_COUNTS
         samples = monitoring.label_slots(batch)
         slots = self._ledger.count_unseen(samples, batch_id, keys, conditions, **monitoring.SLOT_SPAN)
-        self._table.merge(batch_id, monitoring.merge_slots(slots), monitoring.merge_showings)
+        self._table.add(batch_id, monitoring.merge_slots(slots))
 
 
 class VideoLooks(_SampleSummary):
@@ -119,19 +109,17 @@ class VideoLooks(_SampleSummary):
 
     columns = (*_IDENTITY, "media_name", "recording_timestamp", *_GAZE)
 
-    def __init__(
-        self, spark: SparkSession, folder: str, data_dir: str, n_buckets: int = DEFAULT_BUCKETS
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, data_dir: str) -> None:
         schema = """recording_name string, media_name string, trial_type string, n_samples bigint,
                     n_usable bigint, n_target bigint, n_distractor bigint, prop double"""
-        super().__init__(spark, folder, schema, by_hash("recording_name", n_buckets))
+        super().__init__(spark, folder, schema, monitoring.merge_video_looks)
         self._exports = Exports(spark, data_dir)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        videos = tracker.video_pieces(batch, self._exports.table("media_fixes"))
-        videos = aoi.attach_boxes(videos, self._exports.table("picture_pairs"), self._exports.boxes)
-        shown = tracker.join_pieces(batch, measure(videos, f"{self.folder}/pieces"))
+        fixes, pairs = self._exports.table("media_fixes"), self._exports.table("picture_pairs")
+        videos = aoi.attach_boxes(tracker.video_pieces(batch, fixes), pairs, self._exports.boxes)
+        shown = tracker.join_pieces(batch, tracker.store_pieces(videos, f"{self.folder}/pieces"), fixes)
         samples = gaze.prepare_gaze(tracker.classify_samples(shown))
         keys, conditions = monitoring.VIDEO, monitoring.VIDEO_COUNTS
         counts = self._ledger.count_unseen(samples, batch_id, keys, conditions)
-        self._table.merge(batch_id, counts, monitoring.merge_video_looks)
+        self._table.add(batch_id, counts)

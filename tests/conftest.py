@@ -7,7 +7,7 @@ import pytest
 from gazeframe.session import build_session
 from gazeframe.sources.scratch import CHECKPOINT_SETTING
 from tests.odd_study import write_odd_study
-from tests.support import PlainTables
+from tests.support import AS_IF_HUGE, PlainTables, settings
 
 
 @pytest.fixture(scope="session")
@@ -24,14 +24,27 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(params=["small", "as_if_huge"])
+def at_either_scale(request, spark):
+    """Run a test twice: with the plans for small tables, and with those for tables of any size."""
+    with settings(spark, AS_IF_HUGE if request.param == "as_if_huge" else {}):
+        yield
+
+
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def tiny_study():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def study():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,8 @@
 """Helpers shared by the tests: DuckDB over a folder of raw tables, and comparing tables."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -13,11 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gazeframe.operators.groups import BROADCAST_BYTES_SETTING, MAX_GROUP_ROWS_SETTING
 from gazeframe.operators.tables import small_table
 from gazeframe.plans import plain_sql
 from gazeframe.plans.catalog import QUERIES
 from gazeframe.sources.raw import SCHEMAS, table_path
 
+# Makes the small tables take the plans meant for tables of any size.
+AS_IF_HUGE = {MAX_GROUP_ROWS_SETTING: "20", BROADCAST_BYTES_SETTING: "-1"}
+
 
 class PlainTables:
     """The tables of the plain SQL over one folder, each computed once and only when needed."""
@@ -80,7 +85,8 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns, strict=True):
         if pa.types.is_floating(got.type):
             assert got.is_null().equals(wanted.is_null()), name
-            np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-10, err_msg=name)
+            differing = ~np.isclose(got, wanted, rtol=1e-9, atol=1e-10, equal_nan=True)
+            assert not differing.any(), (name, *(t.filter(differing)[:5].to_pylist() for t in (actual, expected)))
         else:
             assert got.equals(wanted), name
 
@@ -108,6 +114,20 @@ def run_queries(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dic
         return dict(zip(names, tables, strict=True))
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the Spark jobs of an action read from files, by Spark's own task metrics."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in jobs.getJobIdsForGroup(group) for stage in jobs.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if jobs.getStageInfo(stage))
+
+
 def raw_rows(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
     """Rows of a raw table; the columns that they leave out are NULL."""
     return small_table(spark, rows, SCHEMAS[table])

@@ -127,3 +127,30 @@ def test_uneven_times_give_polynomials_in_time_not_in_rank(spark):
         assert np.polyval(coefficients, times) == approx(basis[:, degree - 1])
     assert np.isnan(basis[:, 3:]).all()
     assert np.isnan(basis_of(spark, [400], 2)).all()
+
+
+@pytest.mark.usefixtures("at_either_scale")
+@pytest.mark.parametrize("times", [[10**12 + k * k for k in range(30_000)], [0, 1, 2, 3, 4, 5, 60, 61, 62]])
+def test_any_number_and_spacing_of_times_gives_an_orthonormal_basis(spark, times):
+    table = np.array(tuples(orthogonal_time(frame(spark, "t bigint", *((t,) for t in times)), "t", 7)))
+    assert table[:, 1].tolist() == list(range(1, len(times) + 1))
+    assert table[:, 2:].T @ table[:, 2:] == approx(np.eye(7), abs=1e-9)
+    assert table[:, 2:].sum(axis=0) == approx(np.zeros(7), abs=1e-9)
+
+
+@pytest.mark.parametrize(
+    ("states", "expected"),
+    [
+        ("0T 33T 67- 100D", ("target", 67, 100, True)),
+        ("0D 33- 67D 100T", ("distractor", 33, 100, False)),
+        ("0T 33T 33D", ("target", 33, 33, True)),
+        ("0T 33- 67T", ("target", None, None, None)),
+        ("0T 0D 33D", ("away", None, None, None)),
+        ("0T 0- 33D", ("away", None, None, None)),
+        ("100T 133D", ("away", None, None, None)),
+    ],
+)
+def test_the_first_shift_of_gaze(spark, states, expected):
+    rows = [(1, int(state[:-1]), state[-1] == "T", state[-1] == "D") for state in states.split()]
+    samples = frame(spark, "trial int, time_from_noun bigint, target_look boolean, distractor_look boolean", *rows)
+    assert tuples(gaze.first_shifts(samples, ["trial"])) == [(1, *expected)]

@@ -5,9 +5,11 @@ from collections import Counter
 from itertools import accumulate, groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from gazeframe.operators import groups
-from gazeframe.operators.copies import drop_copies, thin_floods
+from gazeframe.operators.copies import drop_copies
+from gazeframe.operators.skew import spread_join, store_lookup
 from gazeframe.operators.tables import complete, with_overall
 from tests.support import frame, settings, tuples
 
@@ -93,6 +95,22 @@ def test_only_a_small_table_is_broadcast(spark, table):
         assert not measured.fits_broadcast
 
 
+def test_a_few_wide_rows_are_not_broadcast(spark):
+    wide = spark.range(20).selectExpr("array(struct(repeat('x', 1000000))) AS nested")
+    assert not groups.measure(wide).fits_broadcast
+
+
+def test_a_hot_key_and_nulls_are_spread_over_the_tasks(spark):
+    rows = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    lookup = rows.dropna().groupBy("key").agg(F.count("*").alias("load"), (F.col("key") + 1).alias("value"))
+    with settings(spark, {groups.BROADCAST_BYTES_SETTING: "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = spread_join(rows, store_lookup(lookup), "key", F.col("id"))
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in found) == list(range(9000))
+    assert all(row.value == (None if row.key is None else row.key + 1) for row in found)
+    assert max(Counter(row.task for row in found).values()) < 2500
+
+
 def test_an_empty_table_can_be_measured(table):
     assert groups.measure(table.where("false")).n_rows == 0
 
@@ -104,12 +122,15 @@ def test_copies_are_dropped_wherever_they_lie(spark):
     assert tuples(drop_copies(table)) == [(p, str(p)) for p in positions]
 
 
-def test_a_flood_of_copies_is_thinned_before_any_join(spark):
+@pytest.mark.parametrize(("max_rows", "map_side"), [("50", True), ("500", False)])
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark, capsys, max_rows, map_side):
     delivered = [(5,)] * 200 + [(6,), (100,), (100,)]
     table = frame(spark, "sample_seq bigint", *delivered)
-    with settings(spark, {groups.MAX_GROUP_ROWS_SETTING: "50", groups.BROADCAST_BYTES_SETTING: "-1"}):
-        assert tuples(thin_floods(table)) == [(5,), (6,), (100,), (100,)]
-        assert tuples(drop_copies(table)) == [(5,), (6,), (100,)]
+    with settings(spark, {groups.MAX_GROUP_ROWS_SETTING: max_rows, groups.BROADCAST_BYTES_SETTING: "-1"}):
+        once = drop_copies(table)
+        once.explain()
+        assert tuples(once) == [(5,), (6,), (100,)]
+    assert ("REPARTITION" not in capsys.readouterr().out) is map_side
 
 
 def test_missing_combinations_are_filled_in(spark):

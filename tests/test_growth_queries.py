@@ -11,7 +11,7 @@ from gazeframe.plans import growth_models as models
 from gazeframe.plans.growth import model_growth
 from gazeframe.sources.store import TableStore
 from tests import brute_force
-from tests.support import assert_same_table, keyed, run_queries
+from tests.support import AS_IF_HUGE, assert_same_table, keyed, run_queries, settings
 
 NAMES = [
     "orthogonal_time_basis",
@@ -23,6 +23,7 @@ NAMES = [
     "growth_curve_analysis",
     "growth_model_ladder",
     "growth_exploratory_ladder",
+    "growth_fit_diagnostics",
     "growth_model_report",
     "growth_participant_effects",
     "growth_predictions",
@@ -34,6 +35,33 @@ NAMES = [
 ]
 CURVE = ["trial_type", "bin_start"]
 
+# Each model's fixed terms beyond the intercept and the two time polynomials, and its parent.
+SITE = "type_c site_c type_c:site_c site_c:poly1 site_c:poly2"
+TERMS = {
+    "base": ("", None),
+    "m1": ("type_c", "base"),
+    "m2": ("type_c type_c:poly1", "m1"),
+    "m3": ("type_c dom_c type_c:dom_c", "m1"),
+    "m4": ("type_c site_c type_c:site_c", "m1"),
+    "m5": ("type_c edu_years type_c:edu_years", "m1"),
+    "m6": ("type_c vocab_total type_c:vocab_total", "m1"),
+    "site_0": ("type_c site_c type_c:site_c", "m1"),
+    "site_1": ("type_c site_c type_c:site_c site_c:poly1", "site_0"),
+    "site_2": (SITE, "site_1"),
+    "site_dom": (f"{SITE} dom_c", "site_2"),
+    "edu_0": ("type_c edu_years type_c:edu_years", "m1"),
+    "edu_1": ("type_c edu_years type_c:edu_years edu_years:poly1", "edu_0"),
+    "edu_2": ("type_c edu_years type_c:edu_years edu_years:poly1 edu_years:poly2", "edu_1"),
+    "mix_0": ("type_c lang_mix type_c:lang_mix", "m1"),
+    "mix_1": ("type_c lang_mix type_c:lang_mix lang_mix:poly1", "mix_0"),
+    "mix_2": ("type_c lang_mix type_c:lang_mix lang_mix:poly1 lang_mix:poly2", "mix_1"),
+    "vocab_0": ("type_c vocab_total type_c:vocab_total", "m1"),
+    "vocab_1": ("type_c vocab_total type_c:vocab_total vocab_total:poly1", "vocab_0"),
+    "site": (SITE, None),
+    "site_type_dom": (f"{SITE} mixed:dom_c single:dom_c", None),
+    "site_dominant_only": (SITE, None),
+}
+
 # The model table, with the closed form of the polynomials for 16 evenly spaced bins.
 MODEL_TABLE = """
     SELECT site, study_id, trial_number, bin_start, trial_type, prop,
@@ -109,6 +137,37 @@ def test_the_model_table(results, plain):
     assert_same_table(results["orthogonal_time_basis"].select(range(4)), basis)
 
 
+def test_every_model_has_its_terms_and_its_parent(results):
+    curve, every = ("intercept", "poly1", "poly2"), models.PUBLISHED | models.EXPLORATORY | models.FINAL
+    assert {name: (m.fixed, m.random) for name, m in every.items()} == {
+        name: ((*curve, *terms.split()), curve) for name, (terms, _) in TERMS.items()
+    }
+    assert {name: m.requires for name, m in every.items() if m.requires} == {"site_dominant_only": {"heard_dominant"}}
+    assert {name: (m.fixed, m.random) for name, m in models.RANDOM_SLOPES.items()} == {
+        name: (every[name].fixed, (*curve, "type_c")) for name in ("site_2", "edu_1", "mix_1")
+    }
+    for query in ("growth_model_ladder", "growth_exploratory_ladder"):
+        assert all(row["parent"] == TERMS[row["model"]][1] for row in results[query].to_pylist())
+
+
+def test_the_diagnostics_of_all_three_analyses(results, optimum):
+    every = models.PUBLISHED | models.EXPLORATORY | models.FINAL
+    found = keyed(results["growth_fit_diagnostics"], "analysis", "model")
+    assert len(found) == 23
+    for (_, name), row in found.items():
+        check, variances = optimum(every[name])
+        expected = [len(check.y), len(set(check.groups)), *variances, check.solve(variances)[0]]
+        assert list(row.values())[2:-2] == approx(expected)
+        assert (row["converged"], row["singular"]) == (True, variances.min() < 1e-9)
+
+
+def test_the_plans_for_huge_tables_give_the_same_curves(spark, study, results):
+    with settings(spark, AS_IF_HUGE):
+        again = run_queries(spark, study, ["growth_curve_table", "growth_predictions", "figure_tables"])
+    for name, table in again.items():
+        assert_same_table(table, results[name])
+
+
 def test_a_snapshot_keeps_level_order_and_contrasts(spark, growth, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.write("table", growth.table)

@@ -5,12 +5,14 @@ from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from gazeframe import cli
 from gazeframe.plans import full_run, plain_sql
 from gazeframe.plans.catalog import QUERIES
+from gazeframe.session import side_by_side
 from gazeframe.sources import files, scratch
 from gazeframe.sources.csv_files import read_csv
 from gazeframe.sources.raw import SchemaError, table_path
@@ -84,12 +86,12 @@ def watch_stages(patch, stop_in=None, dry=False):
     ran = []
 
     def watched(stage):
-        def run(exports, store):
+        def run(job):
             ran.append(stage.name)
             if dry:
-                store.write_all(**dict.fromkeys(stage.tables[:1], exports.spark.range(1)))
+                job.store.write_all(**dict.fromkeys(stage.tables[:1], job.store.spark.range(1)))
             else:
-                stage.run(exports, store)
+                stage.run(job)
             if stage.name == stop_in:
                 raise Stopped
 
@@ -137,6 +139,7 @@ SIDE_TABLES = {
     "ingest_tracker": """
         SELECT sample_seq, edu_years, vocab_total, lang_mix
         FROM ingest_tracker JOIN tracked_roster USING (study_id)""",
+    "trial_target_looking": "FROM trial_target_looking",
     "pupil_trial_counts": "FROM pupil_trial_counts",
     "pupil_epoch_samples": "SELECT epoch, sample_seq, dilation FROM pupil_epoch_samples",
     "pupil_plot_samples": """
@@ -184,27 +187,56 @@ def test_summaries_are_exported_as_csv(spark, resumed_run):
     assert_same_table(exported, roster)
 
 
-def test_the_report_is_the_same_from_stored_tables(spark, tiny_study, resumed_run):
-    cli.main(["report", tiny_study, resumed_run.store.folder])
-    exported = read_csv(spark, resumed_run.store.path("csv/report_inline_statistics"))
+def test_the_report_is_the_same_from_stored_tables(spark, tiny_study, resumed_run, tmp_path):
+    cli.main(["report", tiny_study, resumed_run.store.folder, str(tmp_path)])
+    exported = read_csv(spark, str(tmp_path / "csv/report_inline_statistics"))
     assert_same_table(exported, QUERIES["report_inline_statistics"](spark, tiny_study))
 
 
 def test_only_outdated_stages_run_again(spark, own_copy, tmp_path, monkeypatch):
-    def stages_run():
+    def stages_run(*options):
         ran = watch_stages(monkeypatch, dry=True)
-        full_run.full_study_run(spark, own_copy, str(tmp_path / "out"))
+        cli.main(["run", own_copy, str(tmp_path / "out"), *options])
         return ran
 
     assert len(stages_run()) == 5
     assert stages_run() == []
     files.write_note(spark, str(tmp_path / "out/_tables/pupil_corrected_samples.json"), {})
     assert stages_run() == ["pupil", "figures"]
+    assert stages_run("--bin-ms", "50") == ["looking", "growth", "pupil", "figures"]
+    assert stages_run("--bin-ms", "50") == []
     fixes = table_path(own_copy, "media_fixes")
     pq.write_table(pq.read_table(fixes)[:1], fixes)
     assert len(stages_run()) == 5
 
 
+def test_a_part_file_corrected_at_the_same_size_is_noticed(spark, own_copy, tmp_path, monkeypatch):
+    folder = Path(table_path(str(tmp_path / "split"), "tracked_subjects"))
+    shutil.copytree(own_copy, folder.parent, ignore=shutil.ignore_patterns(folder.name))
+    folder.parent.chmod(0o755)
+    folder.mkdir()
+    subjects = pq.read_table(table_path(own_copy, "tracked_subjects"))
+    monkeypatch.setattr(full_run, "STAGES", full_run.STAGES[:1])
+
+    def size_and_roster(keeper):
+        keepers = pa.array([keeper] + [1] * (len(subjects) - 1), pa.int32())
+        corrected = subjects.set_column(subjects.column_names.index("keeper"), "keeper", keepers)
+        pq.write_table(corrected, folder / "part-0.parquet", compression="none", use_dictionary=False)
+        run = full_run.run_study(spark, str(folder.parent), str(tmp_path / "out"))
+        return (folder / "part-0.parquet").stat().st_size, run.store.read("tracked_roster").count()
+
+    size, n_kept = size_and_roster(1)
+    assert size_and_roster(0) == (size, n_kept - 1)
+
+
+def test_short_lived_tables_go_with_their_block(spark):
+    with scratch.short_lived_tables(spark):
+        tables = side_by_side(spark, *[lambda: scratch.materialize(spark.range(3))] * 2)
+        names = [name for table in tables for name in table.inputFiles()]
+        assert all(files.exists(spark, name) for name in names)
+    assert not any(files.exists(spark, name) for name in names)
+
+
 def test_the_command_line_stores_a_query_with_its_side_tables(spark, study, plain, tmp_path):
     cli.main(["query", "canonical_aois", study, str(tmp_path), "--csv"])
     store = TableStore(spark, str(tmp_path))

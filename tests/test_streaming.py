@@ -3,17 +3,17 @@
 import math
 from datetime import datetime, timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gazeframe import cli
-from gazeframe.sources import files
+from gazeframe.sources import files, scratch
 from gazeframe.sources.raw import read_table
-from gazeframe.streaming import coded_jobs, tracker_jobs
+from gazeframe.streaming import coded_jobs, state, tracker_jobs
 from gazeframe.streaming.refresh import TrialRefresher
-from gazeframe.streaming.state import UpdatedTable, by_hash
-from tests.support import assert_same_table, frame, keyed, raw_rows, settings, tuples
+from tests.support import assert_same_table, frame, keyed, raw_rows, rows_read, settings, tuples
 
 START = datetime(2024, 3, 10, 2, 30, 4)
 
@@ -60,33 +60,45 @@ def add_up(rows):
     return rows.groupBy("key").sum("n").toDF("key", "n")
 
 
-@pytest.mark.parametrize("note", ["_batch.json", "published.json"])
-def test_an_interrupted_update_counts_exactly_once(spark, tmp_path, monkeypatch, note):
-    def table():
-        return UpdatedTable(spark, str(tmp_path), "key int, n bigint", "key div 10")
+def counts_in(spark, folder):
+    return state.MergedTable(spark, str(folder), "key int, n bigint", add_up)
 
-    table().merge(0, frame(spark, "key int, n bigint", (1, 1), (2, 1), (11, 1)), add_up)
-    untouched = list((tmp_path / "table/part=1").iterdir())
-    changes = frame(spark, "key int, n bigint", (1, 5), (21, 5))
-    stop_before_note(monkeypatch, note)
-    with pytest.raises(Stopped):
-        table().merge(1, changes, add_up)
-    for _ in range(2):
-        table().merge(1, changes, add_up)
-    assert tuples(table().read()) == [(1, 6), (2, 1), (11, 1), (21, 5)]
-    assert list((tmp_path / "table/part=1").iterdir()) == untouched
-    with pytest.raises(ValueError, match="not partitioned by"):
-        UpdatedTable(spark, str(tmp_path), "key int, n bigint", by_hash("key"))
+
+def test_a_stop_in_any_batch_or_compaction_counts_exactly_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "FAN_IN", 2)
+    for batch in range(5):
+        changes = frame(spark, "key int, n bigint", (-1, 1), (batch, 5))
+        before = tuples(counts_in(spark, tmp_path).read())
+        note = f"committed-{(batch + 1) % 2}.json"
+        stop_before_note(pytest.MonkeyPatch(), note)
+        with pytest.raises(Stopped):
+            counts_in(spark, tmp_path).add(batch, changes)
+        files.write_note(spark, str(tmp_path / note), {})
+        assert tuples(counts_in(spark, tmp_path).read()) == before
+        for _ in range(2):
+            counts_in(spark, tmp_path).add(batch, changes)
+        assert tuples(add_up(counts_in(spark, tmp_path).changes_before(batch))) == before
+    assert tuples(counts_in(spark, tmp_path).read()) == [(key, 5) for key in range(-1, 5)]
+
+
+def test_a_small_batch_reads_no_stored_row_and_parts_stay_few(spark, tmp_path):
+    table, one = counts_in(spark, tmp_path), frame(spark, "key int, n bigint", (0, 1))
+    table.add("history", spark.range(10_000).selectExpr("int(id) AS key", "1L AS n"))
+    costs = [rows_read(spark, lambda: table.add(batch, one)) for batch in range(state.FAN_IN + 1)]
+    assert sum(cost > 1 for cost in costs) == 1
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 3
+    assert tuples(table.read().where("n > 1")) == [(0, state.FAN_IN + 2)]
 
 
-def test_an_update_can_empty_a_partition(spark, tmp_path):
-    table = UpdatedTable(spark, str(tmp_path), "key int, n bigint", "key div 10")
-    table.merge(0, frame(spark, "key int, n bigint", (1, 1), (11, 1)), add_up)
-    gone = frame(spark, "key int", (11,))
-    table.update(1, gone, lambda stored, keys: stored.join(keys, "key", "left_anti"), deletes=True)
-    assert tuples(table.read()) == [(1, 1)]
+def test_the_ledger_remembers_across_compactions_and_replays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "FAN_IN", 2)
+    ledger = state.SampleLedger(spark, str(tmp_path))
+    for batch in (0, 1, 1, 2, 3, 3):
+        rows = spark.range(50 * (batch + 1)).toDF("sample_seq")
+        assert tuples(ledger.unseen_rows(rows, batch)) == [(p,) for p in range(50 * batch, 50 * (batch + 1))]
 
 
+@pytest.mark.usefixtures("at_either_scale")
 def test_every_row_lands_once(deliver):
     late = sample(1, 0, exported_at=START + timedelta(hours=24, seconds=1), studio_event="MovieStart")
     on_time = sample(3, 20, exported_at=START + timedelta(hours=24))
@@ -103,7 +115,7 @@ def test_the_monitor_resumes_and_puts_late_rows_in_their_own_window(spark, deliv
     # The start time doesn't exist in this zone, whose clocks skip an hour that night.
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         deliver(tracker_jobs.TracklossMonitor, [sample(1, 0), sample(3, 6000), marker])
-        stop_before_note(monkeypatch, "published.json")
+        stop_before_note(monkeypatch, "table/committed-0.json")
         with pytest.raises(StreamingQueryException):
             deliver(tracker_jobs.TracklossMonitor, [lost, sample(1, 0)])
         job = deliver(tracker_jobs.TracklossMonitor, [lost])
@@ -119,7 +131,7 @@ def test_the_command_line_runs_a_stream(spark, tmp_path, capsys):
     raw_rows(spark, "tracker_samples", [sample(1, 0)]).write.parquet(inbox)
     with pytest.raises(SystemExit, match="data_dir"):
         cli.main(["stream", "video_looks", inbox, folder])
-    cli.main(["stream", "media_showings", inbox, folder, "--days-per-partition", "1"])
+    cli.main(["stream", "media_showings", inbox, folder])
     assert "Study_S1_E1" in capsys.readouterr().out
 
 
@@ -138,15 +150,19 @@ def overlapping(rows, key):
     return [rows.where(f"pmod(hash({key}), 3) != {left_out}") for left_out in (0, 1)]
 
 
+@pytest.mark.usefixtures("at_either_scale")
 def test_running_look_totals_equal_those_of_all_rows(spark, deliver, tiny_study, tiny_plain):
     for rows in overlapping(read_table(spark, tiny_study, "tracker_samples"), "sample_seq div 50"):
         job = deliver(tracker_jobs.VideoLooks, rows, tiny_study)
     expected = tiny_plain.query(
-        """SELECT recording_name, media_name, count(*) AS n_samples,
-                  avg(target_look::INT) FILTER (NOT trackloss AND (target_look OR distractor_look)) AS prop
-           FROM experimental_rows JOIN classified_gaze USING (sample_seq) GROUP BY ALL"""
+        """SELECT recording_name, media_name, e.trial_type, count(*) AS n_samples,
+                  count(*) FILTER (NOT trackloss AND (target_look OR distractor_look)) AS n_usable,
+                  count(*) FILTER (NOT trackloss AND target_look) AS n_target,
+                  count(*) FILTER (NOT trackloss AND distractor_look) AS n_distractor,
+                  n_target / nullif(n_usable, 0) AS prop
+           FROM experimental_rows e JOIN classified_gaze USING (sample_seq) GROUP BY 1, 2, 3"""
     )
-    assert_same_table(job.result().select(*expected.column_names), expected)
+    assert_same_table(job.result(), expected)
 
 
 def test_the_coded_curve_grows_with_each_delivery(deliver):
@@ -159,15 +175,17 @@ def test_the_coded_curve_grows_with_each_delivery(deliver):
     assert curve["Single", 0] == (0, 0, 6, None)
 
 
+@pytest.mark.usefixtures("at_either_scale")
 def test_the_highest_line_number_wins_in_any_order(spark, deliver, study, plain):
     for rows in overlapping(read_table(spark, study, "coded_trials"), "line_no"):
         job = deliver(coded_jobs.CodedTrialScores, rows.union(rows), study)
     expected = plain.query(
-        """SELECT study_id, trial_number, line_no, count_if(target_look)::INT AS n_target,
-                  count_if(target_look OR distractor_look) >= 26 AS passes
-           FROM ingest_hand_coded WHERE time_from_noun BETWEEN 400 AND 1999 GROUP BY ALL"""
+        """SELECT study_id, trial_number, line_no, trial_type, count_if(target_look)::INT AS n_target,
+                  count_if(target_look OR distractor_look)::INT AS n_usable,
+                  n_target / nullif(n_usable, 0) AS prop, n_usable >= 26 AS passes
+           FROM ingest_hand_coded WHERE time_from_noun BETWEEN 400 AND 1999 GROUP BY 1, 2, 3, 4"""
     )
-    assert_same_table(job.result().select(*expected.column_names), expected)
+    assert_same_table(job.result(), expected)
     strays = plain.query("SELECT line_no FROM coded_line_audit WHERE fate = 'no_trial'")
     assert_same_table(job.lines_without_trial().select("line_no"), strays)
 
@@ -184,6 +202,7 @@ def test_an_older_decision_that_comes_late_changes_only_the_count(deliver, tiny_
     )
 
 
+@pytest.mark.usefixtures("at_either_scale")
 def test_late_rows_renumber_refreshed_trials(spark, tiny_study, tiny_plain, tmp_path, monkeypatch):
     def refresher():
         return TrialRefresher(spark, str(tmp_path), tiny_study)
@@ -199,8 +218,38 @@ def test_late_rows_renumber_refreshed_trials(spark, tiny_study, tiny_plain, tmp_
     for _ in range(2):
         cli.main(["refresh", "second", str(tmp_path / "late"), str(tmp_path), "--data-dir", tiny_study])
     expected = tiny_plain.query(
-        """SELECT study_id, trial_number, trial_number_type, l.n_samples, n_lost, passes
-           FROM trial_trackloss l JOIN tracker_trials USING (study_id, trial_number)
-           WHERE site = 'tracked'"""
+        """SELECT study_id, trial_number, trial_number_type, trial_type, count(*) AS n_samples,
+                  count(*) FILTER (trackloss) AS n_lost, count(*) FILTER (target_look) AS n_target,
+                  avg(target_look::INT) AS prop, n_lost / n_samples <= 0.469 AS passes
+           FROM combined_gaze_samples WHERE site = 'tracked' AND time_from_noun BETWEEN 400 AND 1999
+           GROUP BY 1, 2, 3, 4"""
     )
-    assert_same_table(refresher().result().select(*expected.column_names), expected)
+    assert_same_table(refresher().result(), expected)
+
+
+def test_a_late_row_can_take_away_a_participants_only_trial(spark, tiny_study, tiny_plain, tmp_path):
+    trial = tiny_plain["tracker_trials"].to_pylist()[0]
+    shown = {name: trial[name] for name in ("recording_name", "media_name")}
+    refresher = TrialRefresher(spark, str(tmp_path), tiny_study)
+    refresher.apply("first", raw_rows(spark, "tracker_samples", [sample(2, 9000, **shown), sample(3, 12_500, **shown)]))
+    refresher.apply("nameless", raw_rows(spark, "tracker_samples", [sample(4, 0, recording_name="test")]))
+    assert refresher.result().count() == 1
+    refresher.apply("late", raw_rows(spark, "tracker_samples", [sample(1, 0, **shown)]))
+    assert refresher.result().count() == 0
+
+
+def test_a_small_delivery_costs_the_same_beside_many_untouched_participants(spark, study, plain, tmp_path):
+    log = read_table(spark, study, "tracker_samples")
+    own = log.recording_name == min(plain["tracker_trials"]["recording_name"].to_pylist())
+    late = scratch.materialize(log.where(own).limit(12))
+    shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
+
+    def cost(history, folder):
+        refresher = TrialRefresher(spark, str(tmp_path / folder), study)
+        refresher.apply("history", history)
+        return rows_read(spark, lambda: refresher.apply("late", late))
+
+    tables_before = set(shared.glob("*/*"))
+    alone, among_all = cost(log.where(own), "alone"), cost(log, "among_all")
+    assert 0 < among_all < alone + log.count() / 10
+    assert set(shared.glob("*/*")) == tables_before

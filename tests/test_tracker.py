@@ -7,7 +7,7 @@ from itertools import groupby
 import pytest
 
 from gazeframe.operators import audits, tracker
-from gazeframe.operators.groups import BROADCAST_BYTES_SETTING, MAX_GROUP_ROWS_SETTING, measure
+from gazeframe.operators.groups import BROADCAST_BYTES_SETTING, MAX_GROUP_ROWS_SETTING
 from tests.support import frame, raw_rows, settings, tuples
 
 A, B = "Otter_EngSingle_L.wmv", "Heron_FrMixed_R.wmv"
@@ -18,11 +18,15 @@ def logged(position, video, ms, event=None, recording="Study_S1_E1"):
     return row | {"recording_timestamp": ms, "studio_event": event}
 
 
+def media_fixes(spark):
+    fix = {"media_name": "Oter_EngDraft_L", "study_order": "E1", "fixed_name": "Otter_EngSingle_L"}
+    return raw_rows(spark, "media_fixes", [fix])
+
+
 def index_of(spark, rows):
     roster = frame(spark, "study_id string", ("S1",), ("S2",))
-    fix = {"media_name": "Oter_EngDraft_L", "study_order": "E1", "fixed_name": "Otter_EngSingle_L"}
     log = raw_rows(spark, "tracker_samples", rows)
-    pieces = tracker.cut_pieces(log, raw_rows(spark, "media_fixes", [fix]))
+    pieces = tracker.cut_pieces(log, media_fixes(spark))
     return log, tracker.index_trials(pieces, roster)
 
 
@@ -93,7 +97,7 @@ def test_a_chaotic_log_gives_the_samples_of_a_plain_loop(spark, conf):
     rows = random_log(seed=len(conf))
     with settings(spark, conf):
         log, index = index_of(spark, random.Random(0).sample(rows, len(rows)))
-        samples = tracker.trial_samples(log, measure(index))
+        samples = tracker.trial_samples(log, tracker.store_pieces(index), media_fixes(spark))
         shown = ("sample_seq", "study_id", "trial_number", "trial_number_type", "time_from_zero")
         assert tuples(samples, *shown) == sorted(samples_by_loop(rows))
 
