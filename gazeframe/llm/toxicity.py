@@ -38,8 +38,8 @@ EXCEPTION_PHRASES = (
 _HOMOGLYPHS = str.maketrans("авекмнорстухѕіјԁ" "αβεηικμνορτυχ", "abekmhopctyxsijd" "abehikmvoptux")
 _STAND_INS = str.maketrans("013457@$!", "oieastasi")
 
-_FOREIGN_RUN = re.compile("[Ͱ-ԯ]+")
-_INVISIBLE = re.compile("[­̀-ͯ​-‏⁠﻿]")
+_FOREIGN_RUN = re.compile("[\u0370-\u052f]+")
+_INVISIBLE = re.compile("[\u00ad\u0300-\u036f\u200b-\u200f\u2060\ufeff]")
 # A digit stands for a letter next to one; a symbol only before one, or else it is punctuation.
 _STAND_IN = re.compile(r"[013457@$!](?:(?<=[^\W\d_]\d)\d*|(?<![^\w@$]!)(?<!^!)(?=[013457@$]{0,3}[^\W\d_]))")
 _WORD = re.compile(r"[^\W_]+")

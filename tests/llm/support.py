@@ -12,7 +12,7 @@ from gazeframe.operators.tables import small_table
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Deliberately awkward texts: absent, empty, blank, wordless, astral, and with unusual white space.
-ODD_TEXTS = [None, "", " \t\r\n\n", "?!...", "one", "😀 𝒜 é́ 漢字 😀", "a\x0bb\x0cc\x1cd\x85e\xa0f g\x00h"]
+ODD_TEXTS = [None, "", " \t\r\n\n", "?!...", "one", "😀 𝒜 é\u0301 漢字 😀", "a\x0bb\x0cc\x1cd\x85e\xa0f g\x00h"]
 
 # Names of the operators' result and working columns.
 CLASHING_NAMES = (

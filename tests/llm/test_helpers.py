@@ -33,7 +33,7 @@ def test_slices_cover_every_value_and_stay_small():
 def test_bytes_that_are_not_utf8_reach_python_as_replacement_characters(spark):
     broken = spark.range(1).select(F.unhex(F.lit("61ff62")).cast("string").alias("text"))
     echoed = with_computed(broken, [F.col("text")], lambda texts: [texts.to_pylist()], "echo string")
-    assert echoed.select("echo").first().echo == "a�b"
+    assert echoed.select("echo").first().echo == "a\ufffdb"
 
 
 def test_running_totals_carry_across_blocks(spark):

@@ -7,7 +7,17 @@ import pytest
 from gazeframe.llm import queries
 from gazeframe.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups
 from gazeframe.llm.set_skipping import BlockIndex, similar_sets
-from tests.llm.support import NO_BROADCAST, ODD_TEXTS, ascii_lower, assert_passes_through, by_id, documents, invented_words, spaced_words, with_clashes
+from tests.llm.support import (
+    NO_BROADCAST,
+    ODD_TEXTS,
+    ascii_lower,
+    assert_passes_through,
+    by_id,
+    documents,
+    invented_words,
+    spaced_words,
+    with_clashes,
+)
 from tests.support import settings
 
 

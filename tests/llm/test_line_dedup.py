@@ -5,7 +5,15 @@ import pytest
 
 from gazeframe.llm import queries
 from gazeframe.llm.line_dedup import find_boilerplate, hash_lines, remove_boilerplate
-from tests.llm.support import NO_BROADCAST, ODD_TEXTS, assert_native, assert_passes_through, by_id, documents, with_clashes
+from tests.llm.support import (
+    NO_BROADCAST,
+    ODD_TEXTS,
+    assert_native,
+    assert_passes_through,
+    by_id,
+    documents,
+    with_clashes,
+)
 from tests.support import settings
 
 

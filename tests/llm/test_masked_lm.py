@@ -8,7 +8,15 @@ import pytest
 from gazeframe.llm import queries
 from gazeframe.llm.masked_lm import Training, count_words, score_pseudo_likelihood, train_masked_model
 from gazeframe.llm.window_network import initial_network, token_log_probabilities, trained
-from tests.llm.support import ODD_TEXTS, alphanumeric_words, assert_passes_through, by_id, documents, invented_words, with_clashes
+from tests.llm.support import (
+    ODD_TEXTS,
+    alphanumeric_words,
+    assert_passes_through,
+    by_id,
+    documents,
+    invented_words,
+    with_clashes,
+)
 
 
 @pytest.fixture

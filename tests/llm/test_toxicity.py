@@ -18,7 +18,7 @@ from tests.llm.support import ODD_TEXTS, assert_passes_through, by_id, documents
     [
         ("1D10T", " idiot "),
         ("іdіοt", " idiot "),
-        ("ｍｏ​ｒｏｎ", " moron "),
+        ("ｍｏ\u200bｒｏｎ", " moron "),
         ("$tup!d l0$3r", " stupid loser "),
         ("stupid!! trash$$$", " stupid trash "),
         ("!scum, in 1750", " scum in 1750 "),

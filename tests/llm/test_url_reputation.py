@@ -14,7 +14,8 @@ from tests.support import settings
 
 
 def judge(spark, labelled_urls, rules=()):
-    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(labelled_urls)], "page_id long, url string, bad boolean")
+    rows = [(i, *row) for i, row in enumerate(labelled_urls)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, bad boolean")
     return by_id(judge_urls(with_clashes(pages), F.col("bad"), rules), "page_id")
 
 
