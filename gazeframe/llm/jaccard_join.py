@@ -3,7 +3,8 @@
 1. Documents with equal sets of shingles collapse into one set.
 2. A screen on each set's smallest hashes clears the sets that can have no partner: most of them.
 3. The rest are ordered rarest shingle first. A shingle's *home* is the smallest set that has it,
-   and a set visits the homes of its prefix. Similar sets share a prefix shingle, so they meet.
+   and a set visits the homes of its prefix. Similar sets share a prefix shingle, so they meet. Where
+   stock phrases make for many visits, ``parity_bitmaps`` first cancel those that cannot find a partner.
 4. The visitors of a home are cut into blocks, and ``set_skipping`` joins each pair of blocks in a
    task. It returns a spanning forest and counts of links, never the pairs.
 5. The forests merge into connected components.
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from gazeframe.llm.batches import lengths_of, with_computed
 from gazeframe.llm.columns import text_of
 from gazeframe.llm.components import smallest_reachable
+from gazeframe.llm.parity_bitmaps import may_be_similar, with_bitmaps
 from gazeframe.llm.set_skipping import BlockIndex, similar_sets
 from gazeframe.llm.words import SPACE_SEPARATED, hash_shingles, split_words
 from gazeframe.operators.groups import measure
@@ -42,13 +44,15 @@ class Similarity:
     """Sets of ``shingle_words``-word shingles link if they share ``percent`` of their union.
 
     A block holds about ``block_sets`` sets or ``block_shingles`` shingles, whichever is less, and a
-    task two blocks. These two bound the memory and leave the result unchanged.
+    task two blocks. Bitmaps go ahead if sets would be copied more than ``max_copies`` times on average.
+    These three bound memory and shuffles, and leave the result unchanged.
     """
 
     shingle_words: int = 5
     percent: int = 80
     block_sets: int = 1_000
     block_shingles: int = 500_000
+    max_copies: float = 4.0
 
     def __post_init__(self) -> None:
         if not 0 < self.percent <= 100:
@@ -125,7 +129,7 @@ def _homes(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _tiles(sets: DataFrame, homes: DataFrame, similarity: Similarity) -> DataFrame:
-    """A copy of each set for every pair of blocks, ``low`` and ``high``, that it belongs to at a home."""
+    """A copy of each set's row for every pair of blocks, ``low`` and ``high``, that it belongs to at a home."""
     crowds = (
         homes.select("size", F.explode("homes").alias("home"))
         .groupBy("home")
@@ -138,7 +142,7 @@ def _tiles(sets: DataFrame, homes: DataFrame, similarity: Similarity) -> DataFra
     visits = visits.groupBy("id").agg(F.collect_list(F.struct("home", "n_blocks")).alias("visits"))
     copies = (
         sets.join(visits, "id")
-        .select("id", "n_docs", "shingles", F.col("visits.home").alias("homes"), F.inline("visits"))
+        .select(*sets.columns, F.col("visits.home").alias("homes"), F.inline("visits"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
     )
@@ -147,13 +151,24 @@ def _tiles(sets: DataFrame, homes: DataFrame, similarity: Similarity) -> DataFra
         F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"),
         "block",
-        "id",
-        "n_docs",
-        "shingles",
+        *sets.columns,
         F.filter("homes", lambda home: home < F.col("home")).alias("earlier_homes"),
     )
 
 
+def _promising_homes(sets: DataFrame, homes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set's homes without those where its bitmap rules out every other visitor."""
+    sketches = with_bitmaps(sets, "shingles").select("id", "size", "bitmap", "folded")
+    tiles = _tiles(sketches, homes, similarity).groupBy("home", "low", "high")
+    tiles = tiles.agg(F.collect_list(F.struct(*sketches.columns)).alias("visitors"))
+
+    def has_a_chance(x: Column) -> Column:
+        return F.exists("visitors", lambda y: (x["id"] != y["id"]) & may_be_similar(x, y, similarity.percent))
+
+    visits = tiles.select("home", F.inline(F.filter("visitors", has_a_chance)))
+    return visits.groupBy("id").agg(F.collect_set("home").alias("homes"), F.max("size").alias("size"))
+
+
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Each linked set's number of linked documents in a tile, and the smallest set it reaches there.
 
@@ -188,7 +203,11 @@ def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
 
 def _link_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component_id`` and ``n_links`` to documents of other sets, for the sets that have any."""
-    tiles = _tiles(sets, materialize(_homes(sets, similarity)), similarity)
+    planned = measure(_homes(sets, similarity), n_copies="coalesce(sum(size * size(homes)) / sum(size), 0)")
+    homes = planned.df
+    if planned.facts["n_copies"] > similarity.max_copies:
+        homes = materialize(_promising_homes(sets, homes, similarity))
+    tiles = _tiles(sets.drop("size"), homes, similarity)
     forests = materialize(
         tiles.groupBy("home", "low", "high").applyInArrow(
             lambda tile: _join_tile(tile, similarity.percent), "id long, root long, n_links long"

@@ -3,9 +3,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gazeframe.llm import queries
 from gazeframe.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups
+from gazeframe.llm.parity_bitmaps import may_be_similar, with_bitmaps
 from gazeframe.llm.set_skipping import BlockIndex, similar_sets
 from tests.llm.support import (
     NO_BROADCAST,
@@ -78,7 +80,11 @@ def test_near_copies_are_answered_from_one_probe(monkeypatch):
 
 @pytest.mark.parametrize(
     ("similarity", "conf"),
-    [(Similarity(), {}), (Similarity(block_sets=15), NO_BROADCAST), (Similarity(2, 60, block_shingles=2000), {})],
+    [
+        (Similarity(), {}),
+        (Similarity(block_sets=15, max_copies=0), NO_BROADCAST),
+        (Similarity(2, 60, block_shingles=2000), {}),
+    ],
 )
 def test_groups_and_link_counts_match_brute_force(spark, similarity, conf):
     rng = random.Random(12)
@@ -90,13 +96,27 @@ def test_groups_and_link_counts_match_brute_force(spark, similarity, conf):
     assert found == brute_force(texts, similarity.shingle_words, similarity.percent)
 
 
-def test_exactly_the_threshold_links_at_every_size(spark):
+def test_bitmaps_rule_out_unrelated_sets_and_no_similar_ones(spark):
+    rng = np.random.default_rng(19)
+    sets = []
+    for n in range(15, 600, 7):
+        own, other = rng.integers(-(2**63), 2**63, (2, 5 * n)).tolist()
+        sets += [(n, "whole", own), (n, "most", own[: 4 * n]), (n, "other", other)]
+    table = with_bitmaps(spark.createDataFrame(sets, "n int, kind string, hashes array<long>"), "hashes")
+    sketches = table.selectExpr("n", "kind", "struct(size(hashes) AS size, bitmap, folded) AS sketch")
+    row = sketches.groupBy("n").pivot("kind", ["whole", "most", "other"]).agg(F.first("sketch"))
+    verdicts = row.select(may_be_similar(row.most, row.whole, 80), may_be_similar(row.other, row.whole, 80))
+    assert set(verdicts.collect()) == {(True, False)}
+
+
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(max_copies=0)])
+def test_exactly_the_threshold_links_at_every_size(spark, similarity):
     rng = random.Random(13)
     texts = []
     for n in range(1, 60):
         words = invented_words(rng, 5 * n + 5)
         texts += [" ".join(words[: size + 4]) for size in (4 * n, 5 * n + n % 2)]
-    found = by_id(near_duplicate_groups(documents(spark, texts)))
+    found = by_id(near_duplicate_groups(documents(spark, texts), similarity))
     assert [row.n_links for row in found[::2]] == [1 - n % 2 for n in range(1, 60)]
 
 
