@@ -222,7 +222,7 @@ def decontaminate(
     Repeated documents are treated alike. Other columns pass through, except that these six are
     replaced. Empty ``docs`` give an empty result, and an empty benchmark changes nothing.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("id"), text_of("text").alias("text"))
+    items = benchmark.select(F.col("item_id").cast("string"), F.make_valid_utf8(text_of("text"))).toDF("id", "text")
     n_automata, automata = _automata(items, limits, max_automaton_bytes)
     text, key, earlier = text_of(text_column), free_name(docs, "document"), free_name(docs, "earlier")
     keyed = docs.withColumn(key, F.struct(id_column, F.xxhash64(text).alias("text_hash")))

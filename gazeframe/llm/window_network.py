@@ -105,12 +105,12 @@ class _Batch:
 def _exponentiate(scores: np.ndarray) -> np.ndarray:
     """``exp`` in place as ``(1 + x/128) ** 128``, which takes a third of the time.
 
-    Shares are normalised afterwards, so they are true probabilities all the same. The floor keeps
-    them above zero.
+    Shares are normalised afterwards, so they are true probabilities all the same. The limits keep
+    them positive and finite.
     """
     scores *= 2.0**-_SQUARINGS
     scores += 1
-    np.maximum(scores, 0.75, out=scores)
+    np.minimum(np.maximum(scores, 0.75, out=scores), 1.25, out=scores)
     for _ in range(_SQUARINGS):
         np.square(scores, out=scores)
     return scores
