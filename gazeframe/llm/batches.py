@@ -86,6 +86,7 @@ def with_computed(
                 results = zip(compute(*(column[rows] for column in columns)), fields, strict=True)
                 arrays = [pa.array(result, field.type) for result, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+                pa.default_memory_pool().release_unused()
 
     packed = F.struct(*(column.alias(f"input_{i}") for i, column in enumerate(inputs)))
     return with_fields(df, F.arrow_udf(apply, struct)(packed))

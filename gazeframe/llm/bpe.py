@@ -27,7 +27,8 @@ from gazeframe.llm.columns import text_of
 from gazeframe.llm.words import CASED_SPACE_SEPARATED, split_words
 
 # More text at once shares more words and prefixes, and takes more memory.
-_TRIE_BYTES = 20_000_000
+_TRIE_BYTES = 7_000_000
+_IDS_AT_ONCE = 1 << 18
 _BEYOND_LATIN = r"[^\x20-\x{024F}]"
 
 _NORMALIZERS = [
@@ -162,41 +163,68 @@ def _concatenate(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.LargeListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, text_column: str = "text") -> DataFrame:
+def _readable_pieces(vocabulary: Vocabulary) -> list[bytes | None]:
+    opened = str.maketrans({closing: f"{symbol} " for symbol, closing in _CLOSING.items()})
+    pieces = {n: symbols.translate(opened).encode("latin-1") for n, symbols in vocabulary.spellings().items()}
+    pieces |= {n: f"{token} ".encode() for token, n in vocabulary.special_ids.items()}
+    return [pieces.get(number) for number in range(len(vocabulary.tokens))]
+
+
+class TextDecoder:
+    """Decodes a slice of lists of ids, or of packed ones."""
+
+    def __init__(self, vocabulary: Vocabulary, readable: bool):
+        pieces = _readable_pieces(vocabulary) if readable else vocabulary.tokens
+        self._pieces, self._gap = pa.array(pieces, pa.binary()), b"" if readable else b" "
+        self._is_known = np.array([*(piece is not None for piece in pieces), False])
+
+    def _decode_some(self, column: pa.Array) -> pa.Array:
+        if pa.types.is_nested(column.type):
+            ids, bounds = column.flatten().fill_null(-1).to_numpy(), bounds_of(lengths_of(column))
+        else:
+            data, byte_bounds = joined_bytes(column.fill_null(b""))
+            ids, bounds = np.frombuffer(data, "<i4"), byte_bounds // 4
+        known = self._is_known[np.clip(ids, -1, len(self._pieces))]
+        tokens = pa.ListArray.from_arrays(bounds_of(known)[bounds], self._pieces.take(ids[known]))
+        joined = pc.binary_join(tokens, pa.scalar(self._gap))
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
+    def decode(self, column: pa.Array) -> pa.Array:
+        """The text of each list."""
+        return pa.concat_arrays([self._decode_some(column[rows]) for rows in slices(column, _IDS_AT_ONCE)])
+
+
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    packed: bool = False,
+    round_trip: bool = False,
+    text_column: str = "text",
+) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``. Nothing is added, padded or truncated.
 
     The ids are an array, or with ``packed`` a binary of little-endian 32-bit integers, which can be
     appended to a training shard as it is. A special token spelled out in a text gets its own id.
+    ``round_trip`` also adds the ids' ``decoded`` text as ``decode`` would, in the same Python worker.
 
     NULL and empty texts have no tokens. Long texts and long words are encoded whole, in linear time.
-    Repeated rows are encoded alike. Other columns pass through, except that these two are replaced.
+    Repeated rows are encoded alike. Other columns pass through, except that the new ones are replaced.
     An empty table gives an empty result.
     """
-    encoder = TextEncoder(vocabulary)
+    encoder, decoder = TextEncoder(vocabulary), TextDecoder(vocabulary, readable=False)
 
     def compute(texts: pa.Array) -> list:
         ids = encoder.encode(texts)
         lengths = lengths_of(ids)
-        return [binaries(np.asarray(ids.flatten(), "<i4"), 4 * bounds_of(lengths)) if packed else ids, lengths]
+        if packed:
+            ids = binaries(np.asarray(ids.flatten(), "<i4"), 4 * bounds_of(lengths))
+        return [ids, lengths, decoder.decode(ids)] if round_trip else [ids, lengths]
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
+    schema += ", decoded string" if round_trip else ""
     return with_computed(docs, [text_of(text_column)], compute, schema, _TRIE_BYTES)
 
 
-def _readable_pieces(vocabulary: Vocabulary) -> list[bytes | None]:
-    opened = str.maketrans({closing: f"{symbol} " for symbol, closing in _CLOSING.items()})
-    pieces = {n: symbols.translate(opened).encode("latin-1") for n, symbols in vocabulary.spellings().items()}
-    pieces |= {n: f"{token} ".encode() for token, n in vocabulary.special_ids.items()}
-    return [pieces.get(number) for number in range(len(vocabulary.tokens))]
-
-
-def _unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    if pa.types.is_nested(column.type):
-        return column.flatten().fill_null(-1).to_numpy(), bounds_of(lengths_of(column))
-    data, bounds = joined_bytes(column.fill_null(b""))
-    return np.frombuffer(data, "<i4"), bounds // 4
-
-
 def decode(
     encoded: DataFrame, vocabulary: Vocabulary, readable: bool = False, ids_column: str = "token_ids"
 ) -> DataFrame:
@@ -207,15 +235,5 @@ def decode(
     words, each followed by a space. NULL and unknown ids are skipped, and NULL decodes as empty.
     Other columns pass through, except that ``decoded`` is replaced.
     """
-    pieces = _readable_pieces(vocabulary) if readable else vocabulary.tokens
-    table = pa.array(pieces, pa.binary())
-    is_known = np.array([*(piece is not None for piece in pieces), False])
-
-    def compute(column: pa.Array) -> list:
-        ids, bounds = _unpack(column)
-        known = is_known[np.clip(ids, -1, len(table))]
-        tokens = pa.ListArray.from_arrays(bounds_of(known)[bounds], table.take(ids[known]))
-        joined = pc.binary_join(tokens, pa.scalar(b"" if readable else b" "))
-        return [[text.decode(errors="replace") for text in joined.to_pylist()]]
-
-    return with_computed(encoded, [F.col(ids_column)], compute, "decoded string")
+    decoder = TextDecoder(vocabulary, readable)
+    return with_computed(encoded, [F.col(ids_column)], lambda ids: [decoder.decode(ids)], "decoded string")

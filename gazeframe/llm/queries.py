@@ -110,9 +110,8 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoding."""
-    vocabulary = corpus_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary, packed=True)
-    return bpe.decode(encoded, vocabulary).select(
+    docs, vocabulary = read_table(spark, data_dir, "documents"), corpus_vocabulary(tokenizer_dir)
+    return bpe.encode(docs, vocabulary, packed=True, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
