@@ -69,9 +69,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     NULL and empty texts have no tokens. Extra columns are left behind.
     """
-    vocabulary = corpus_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary, packed=True), vocabulary)
-    return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "decoded")
+    encoded = bpe.encode(docs, corpus_vocabulary(), packed=True, round_trip=True)
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "decoded")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
