@@ -6,7 +6,6 @@ into one participant. Each operator here therefore has a second plan with the sa
 spreads a group over many tasks. ``needs_splitting`` measures which one a table calls for.
 """
 
-import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,7 +17,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from gazeframe.functions.quoting import identifier, identifiers
 from gazeframe.operators.tables import derive, join_null_safe, over, summarize
-from gazeframe.session import side_by_side
+from gazeframe.session import bytes_setting, side_by_side
 from gazeframe.sources.scratch import materialize, scratch_path
 
 MAX_GROUP_ROWS_SETTING = "spark.gazeframe.maxGroupRows"
@@ -35,12 +34,6 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, _DEFAULT_MAX_ROWS))
 
 
-def max_broadcast_bytes(spark: SparkSession) -> int:
-    """The session's limit for broadcasts, which is negative where they are switched off."""
-    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(BROADCAST_BYTES_SETTING).lower()).groups()
-    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
-
-
 def needs_splitting(df: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group is too large for one task. This runs a job, so ``df`` should be stored."""
     largest = summarize(df, keys, size="count(*)").selectExpr("max(size)").first()[0]
@@ -63,7 +56,7 @@ class Measured:
     @property
     def fits_broadcast(self) -> bool:
         """Whether the table, unpacked, stays within the session's limit for broadcasts."""
-        return self.n_bytes <= max_broadcast_bytes(self.df.sparkSession)
+        return self.n_bytes <= bytes_setting(self.df.sparkSession, BROADCAST_BYTES_SETTING)
 
     def as_lookup(self) -> DataFrame:
         """The table as the small side of a join: broadcast if it fits, else merged, which can spill.

@@ -40,22 +40,40 @@ def _orthonormal_polynomials(times: DataFrame, degree: int) -> np.ndarray:
     return polynomials
 
 
-def orthogonal_time(df: DataFrame, time: str, degree: int) -> DataFrame:
-    """One row per distinct time, with its rank ``time_index`` and ``poly1`` to ``poly<degree>``.
+class TimeBasis:
+    """Polynomials ``poly1`` to ``poly<degree>`` over the distinct times of a table, however many.
 
-    Over these rows the polynomials sum to 0, have unit length and are orthogonal to each other,
-    and their leading coefficients are positive. A degree needs more times than itself, or is NULL.
+    Over those times they sum to 0, have unit length and are orthogonal to each other, and their
+    leading coefficients are positive. A degree needs more times than itself, or is NULL.
     """
-    times = measure(df.select(time).dropna().distinct(), low=f"min({time})", high=f"max({time})")
-    rows, polynomials = times.df, ["double(NULL)"] * degree
-    if times.n_rows > 1:
-        low, high = times.facts["low"], times.facts["high"]
-        rows = derive(rows, scaled=f"2 * (({time} - {literal(low)}) / {literal(float(high - low))}) - 1")
-        found = _orthonormal_polynomials(rows, min(degree, times.n_rows - 1))[1:]
-        polynomials[: len(found)] = map(_polynomial_sql, found)
-    ranked = running_total(rows, [], [time], "rank", split=times.n_rows > max_group_rows(df.sparkSession))
-    named = (f"{sql} AS poly{k}" for k, sql in enumerate(polynomials, start=1))
-    return ranked.selectExpr(time, "int(rank) AS time_index", *named)
+
+    def __init__(self, df: DataFrame, time: str, degree: int) -> None:
+        self._time, self._scaled, self._polynomials = time, "0", ["double(NULL)"] * degree
+        self._times = measure(df.select(time).dropna().distinct(), low=f"min({time})", high=f"max({time})")
+        if self._times.n_rows > 1:
+            low, high = self._times.facts["low"], self._times.facts["high"]
+            self._scaled = f"2 * (({time} - {literal(low)}) / {literal(float(high - low))}) - 1"
+            scaled = derive(self._times.df, scaled=self._scaled)
+            found = _orthonormal_polynomials(scaled, min(degree, self._times.n_rows - 1))[1:]
+            self._polynomials[: len(found)] = map(_polynomial_sql, found)
+
+    def add_to(self, df: DataFrame) -> DataFrame:
+        """Add the polynomials to any table with the time column. This takes no join."""
+        named = {f"poly{k}": sql for k, sql in enumerate(self._polynomials, start=1)}
+        return derive(derive(df, scaled=self._scaled), **named).drop("scaled")
+
+    def ranks(self) -> DataFrame:
+        """One row per distinct time, with its rank ``time_index`` from 1."""
+        times = self._times.df
+        split = self._times.n_rows > max_group_rows(times.sparkSession)
+        ranked = running_total(times, [], [self._time], "rank", split=split)
+        return ranked.selectExpr(self._time, "int(rank) AS time_index")
+
+
+def orthogonal_time(df: DataFrame, time: str, degree: int) -> DataFrame:
+    """One row per distinct time, with its ``time_index`` and the polynomials of a ``TimeBasis``."""
+    basis = TimeBasis(df, time, degree)
+    return basis.add_to(basis.ranks())
 
 
 def code_contrast(df: DataFrame, factor: str, out: str, codes: Mapping[str, float]) -> DataFrame:

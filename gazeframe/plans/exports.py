@@ -153,7 +153,15 @@ class Exports:
         return replace(stored, facts={**pieces.facts, **stored.facts})
 
     def classify_log(self, log: DataFrame, index: Measured) -> DataFrame:
-        """The indexed trials' samples with trackloss and looks, and all columns of the log and the index."""
+        """The indexed trials' samples with trackloss and looks, and all columns of the log and the index.
+
+        An index too large to broadcast has far fewer participants than rows. While they can be
+        broadcast, everyone else's rows are dropped before the shuffle.
+        """
+        if not index.fits_broadcast:
+            indexed = measure(index.df.select("study_id").distinct())
+            if indexed.fits_broadcast:
+                log = tracker.parse_recording(log).join(indexed.as_lookup(), "study_id", "left_semi")
         return tracker.classify_samples(tracker.trial_samples(log, index, self.table("media_fixes")))
 
     @cached_property

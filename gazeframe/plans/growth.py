@@ -12,7 +12,7 @@ from gazeframe.design import COVARIATES, MIXED, PARTICIPANT, SINGLE, TRIAL
 from gazeframe.operators import model_tables
 from gazeframe.operators.groups import lookup_join, needs_splitting
 from gazeframe.operators.mixed_models import Fit, MixedModel, MixedModelFitter, Predictor
-from gazeframe.operators.model_terms import code_contrast, indicator, orthogonal_time
+from gazeframe.operators.model_terms import TimeBasis, code_contrast, indicator, orthogonal_time
 from gazeframe.operators.tables import derive, stack_labelled
 from gazeframe.plans import growth_models as models
 from gazeframe.plans.looking import BinnedLooking, analyse_bins, stored_trials
@@ -32,10 +32,6 @@ def _with_contrast(df: DataFrame, contrast: str) -> DataFrame:
     return code_contrast(df, factor, contrast, codes)
 
 
-def _with_indicators(df: DataFrame) -> DataFrame:
-    return derive(df, mixed=indicator("trial_type", MIXED), single=indicator("trial_type", SINGLE))
-
-
 @dataclass(frozen=True)
 class GrowthFits:
     """Named fits and, where asked for, each one's parent refitted on the same rows."""
@@ -77,16 +73,24 @@ class Growth:
         split = needs_splitting(stored_trials(store), PARTICIPANT)
         return cls(target_bins, store.read("analysed_roster"), split)
 
+    @cached_property
+    def _basis(self) -> TimeBasis:
+        return TimeBasis(self._bins, "bin_start", degree=2)
+
     @cached_property
     def observations(self) -> DataFrame:
         """Each trial's bins, with the model columns that vary within a participant."""
-        basis = orthogonal_time(self._bins, "bin_start", degree=2)
-        return _with_indicators(_with_contrast(self._bins.join(basis, "bin_start"), "type_c"))
+        return derive(
+            _with_contrast(self._basis.add_to(self._bins), "type_c"),
+            mixed=indicator("trial_type", MIXED),
+            single=indicator("trial_type", SINGLE),
+        )
 
     @cached_property
     def table(self) -> DataFrame:
         """The model table: every bin with its time polynomials, contrasts and covariates."""
-        rows = lookup_join(self.observations, self.participants, PARTICIPANT, "left", self._salt_by)
+        ranked = self.observations.join(self._basis.ranks(), "bin_start")
+        rows = lookup_join(ranked, self.participants, PARTICIPANT, "left", self._salt_by)
         # The join keeps the observations' copy of the site column, which has no level order yet.
         return _with_contrast(rows, "site_c").selectExpr(
             *_OBSERVED, "time_index", "poly1", "poly2", *models.CONTRASTS, *COVARIATES
@@ -124,9 +128,14 @@ def model_growth(spark: SparkSession, data_dir: str) -> Growth:
 
 
 def store_growth(growth: Growth, store: TableStore) -> DataFrame:
-    """Store the model table, fit the final models from it, and return their stored fixed effects."""
-    table = store.write("growth_curve_table", growth.table)
-    growth.observations = _with_indicators(table)
+    """Store every table of the growth stage, and return the final models' stored fixed effects.
+
+    The model table and the fits both come straight from the stored bins, so neither waits for the other.
+    """
+    table = growth.table
+
+    def store_table() -> None:
+        store.export_csv(growth_curve_table=store.write("growth_curve_table", table))
 
     def store_models() -> DataFrame:
         fitted = growth.fit(models.FINAL)
@@ -136,7 +145,7 @@ def store_growth(growth: Growth, store: TableStore) -> DataFrame:
             site_model_effects=fitted.predictor("site").effects,
         )["growth_curve_analysis"]
 
-    return side_by_side(store.spark, store_models, lambda: store.export_csv(growth_curve_table=table))[0]
+    return side_by_side(store.spark, store_models, store_table)[0]
 
 
 def _store_ladder(store: TableStore, name: str, fitted: GrowthFits, **others: DataFrame) -> DataFrame:

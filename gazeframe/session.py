@@ -1,5 +1,6 @@
 """Spark session set-up, and running independent jobs side by side."""
 
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -18,6 +19,11 @@ _DEFAULTS = {
     # One analysis compiles a few hundred classes, and the next needs mostly the same ones.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An analysis runs a hundred short stages, and Spark would describe and validate the plan after each.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.lightweightPlanChangeValidation": "false",
+    # With one session, tasks need not fetch the classes that generated code names.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -30,6 +36,12 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as '10m', '64MB' or '-1', in bytes."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs at once, so that small ones don't leave the cluster idle.
 
