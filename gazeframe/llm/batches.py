@@ -12,9 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gazeframe.llm.columns import with_fields
+from gazeframe.session import bytes_setting
 
 SLICE_SIZE = 1 << 21
 
+# A task holds about four copies of an Arrow batch outside the JVM's heap, and Spark allows 64 MB each.
+BATCH_BYTES = 7_000_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def lengths_of(values: pa.Array) -> np.ndarray:
     """Each value's length: bytes of a text or binary, elements of a list, 0 for NULL."""
@@ -74,8 +79,11 @@ def with_computed(
     """Add the columns of ``schema``, replacing those of the same name.
 
     ``compute`` gets one Arrow array per input and returns one array or list per new column. Batches
-    are sliced by the length of the first input, so that its working memory is bounded.
+    are sliced by the length of the first input, so that its working memory is bounded. For the same
+    reason, the session's limit for Arrow batches is lowered to ``BATCH_BYTES`` if it is higher.
     """
+    if bytes_setting(df.sparkSession, _BATCH_SETTING) > BATCH_BYTES:
+        df.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 

@@ -27,7 +27,7 @@ from gazeframe.llm.columns import text_of
 from gazeframe.llm.words import CASED_SPACE_SEPARATED, split_words
 
 # More text at once shares more words and prefixes, and takes more memory.
-_TRIE_BYTES = 7_000_000
+_TRIE_BYTES = 8_000_000
 _IDS_AT_ONCE = 1 << 18
 _BEYOND_LATIN = r"[^\x20-\x{024F}]"
 
