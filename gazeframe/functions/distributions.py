@@ -8,7 +8,7 @@ import sys
 from collections.abc import Callable
 from itertools import count
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -72,12 +72,12 @@ def f_quantile(share: float, df1: float, df2: float) -> float:
 
 
 def _per_test(function: Callable[..., float], *arguments: str) -> Column:
-    def evaluate(*columns: pd.Series) -> pd.Series:
-        rows = zip(*(column.tolist() for column in columns), strict=True)
-        results = [None if any(map(math.isnan, row)) else function(*row) for row in rows]
-        return pd.Series(results, dtype="float64")
+    def evaluate(*columns: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in columns), strict=True)
+        results = [None if None in row or any(map(math.isnan, row)) else function(*row) for row in rows]
+        return pa.array(results, pa.float64())
 
-    return F.pandas_udf(evaluate, DoubleType())(*(F.expr(f"double({a})") for a in arguments))
+    return F.arrow_udf(evaluate, DoubleType())(*(F.expr(f"double({a})") for a in arguments))
 
 
 def t_p_value(t: str, df: str) -> Column:

@@ -6,7 +6,7 @@ into one participant. Each operator here therefore has a second plan with the sa
 spreads a group over many tasks. ``needs_splitting`` measures which one a table calls for.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -67,22 +67,25 @@ class Measured:
         return self.df.hint("broadcast" if self.fits_broadcast else "merge")
 
 
-def _bytes_in_memory(value: str, kind: DataType) -> str:
-    """SQL for the size of a value in one of Spark's rows: a word, and whatever that points to."""
-    if isinstance(kind, StringType | BinaryType):
-        return f"coalesce(12L + octet_length({value}), 8L)"
-    if isinstance(kind, ArrayType):
-        item = _bytes_in_memory("item", kind.elementType)
-        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {item}), 8L)"
-    if isinstance(kind, StructType):
-        fields = (_bytes_in_memory(f"{value}.{identifier(field.name)}", field.dataType) for field in kind)
-        return " + ".join(["16L", *fields])
-    return "8L"
+def _bytes_in_memory(values: Iterable[tuple[str, DataType]]) -> str:
+    """SQL for the size of a Spark row of these values: a word each, and whatever the words point to."""
+    n_words, pointed_to = 1, []
+    for value, kind in values:
+        n_words += 1
+        if isinstance(kind, StringType | BinaryType):
+            pointed_to.append(f"coalesce(octet_length({value}), 0)")
+        elif isinstance(kind, StructType):
+            pointed_to.append(_bytes_in_memory((f"{value}.{identifier(f.name)}", f.dataType) for f in kind))
+        elif isinstance(kind, ArrayType):
+            each = _bytes_in_memory([("item", kind.elementType)])
+            summed = f"aggregate({value}, 0L, (total, item) -> total + {each})"
+            pointed_to.append(f"greatest({summed if 'item' in each else f'size({value}) * ({each})'}, 0)")
+    return " + ".join([f"{8 * n_words}L", *pointed_to])
 
 
 def measure(df: DataFrame, path: str | None = None, /, **facts: str) -> Measured:
     """Materialize ``df``, taking its size and the SQL aggregates ``facts`` on the way."""
-    row = " + ".join(["8L", *(_bytes_in_memory(identifier(f.name), f.dataType) for f in df.schema)])
+    row = _bytes_in_memory((identifier(field.name), field.dataType) for field in df.schema)
     facts = {"n_rows": "count(*)", "n_bytes": f"coalesce(sum({row}), 0)", **facts}
     observation = Observation()
     named = (F.expr(f"{sql} AS {name}") for name, sql in facts.items())
