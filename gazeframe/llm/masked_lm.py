@@ -1,38 +1,38 @@
 """Scoring documents by masked pseudo-likelihood under a model of the corpus itself.
 
-Every token is predicted from its neighbours on both sides, and the log-probabilities are summed.
-The vocabulary comes from exact counts over all documents, and training sees every token: in each
-step, tasks train copies of the network on their part of one share of the corpus, and the copies
-are averaged.
+Every word is predicted from its neighbours on both sides, and the log-probabilities are summed. A
+network predicts the word's token, and the corpus's exact counts divide that among the token's words,
+so the model grows with the vocabulary. Training sees every token: in each step, tasks train copies
+of the network on their part of one share of the corpus, and the copies are averaged.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gazeframe.llm.batches import binaries, joined_bytes, lengths_of, slices, with_computed
+from gazeframe.llm.batches import binaries, joined_bytes, with_computed
 from gazeframe.llm.columns import text_of
 from gazeframe.llm.window_network import Network, initial_network, token_log_probabilities, trained
+from gazeframe.llm.word_counts import N_SHARED_TOKENS, HeldVocabulary, gather_vocabulary
 from gazeframe.llm.words import ALPHANUMERIC, split_words
+from gazeframe.operators.groups import Measured, measure
 from gazeframe.operators.reduction import sum_over_batches
+from gazeframe.operators.skew import spread_join
+from gazeframe.operators.tables import free_name
 from gazeframe.sources.scratch import materialize, scratch_path
 
-# Words outside the vocabulary share one token per length in bytes, the last for all longer ones.
-_N_RARE_TOKENS = 24
-_COUNTING_BYTES = 1 << 23
-
 
 @dataclass(frozen=True)
 class Training:
     """The model's size and how it is trained. It has ``n_classes`` squared tokens.
 
     ``reach`` neighbours on each side are seen. The corpus is dealt into ``n_shares`` shares, and the
-    tasks' networks are averaged after each.
+    tasks' networks are averaged after each. Tasks hold the counts of at most ``max_held_words`` words,
+    and the others are joined: that bounds memory, and leaves the scores unchanged.
     """
 
     n_classes: int = 32
@@ -42,66 +42,28 @@ class Training:
     n_epochs: int = 1
     learning_rate: float = 0.1
     seed: int = 0
+    max_held_words: int = 500_000
 
     def __post_init__(self) -> None:
-        if not _N_RARE_TOKENS < self.n_classes**2 < 2**16:
+        if not N_SHARED_TOKENS < self.n_classes**2 < 2**16:
             raise ValueError("n_classes must be from 5 to 255")
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A network with its vocabulary. The first tokens stand for rare words, the others for ``words``.
-
-    ``n_spellings`` is the number of words that share each token. They are taken as equally likely,
-    so that a text gains nothing from being full of rare words.
-    """
+    """A network with the corpus's word counts: those that tasks hold, and a stored table of the rest."""
 
-    words: pa.Array
-    n_spellings: np.ndarray
     network: Network
-
-    def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of some texts end to end, and each text's bounds in them."""
-        found = split_words(texts, ALPHANUMERIC)
-        known = pc.index_in(found.distinct, self.words).fill_null(-1).to_numpy()
-        rare = np.minimum(lengths_of(found.distinct), _N_RARE_TOKENS) - 1
-        return np.where(known < 0, rare, known + _N_RARE_TOKENS).astype("<u2")[found.codes], found.bounds
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """Each distinct ``word`` of the column ``text`` with its count ``n``, summed first within tasks."""
-
-    def count(batches):
-        for batch in batches:
-            for rows in slices(batch["text"], _COUNTING_BYTES):
-                words = split_words(batch["text"][rows], ALPHANUMERIC)
-                yield pa.record_batch({"word": words.distinct, "n": np.bincount(words.codes)})
-
-    return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    vocabulary: HeldVocabulary
+    tail: Measured
 
 
-def _untrained_model(texts: DataFrame, training: Training) -> MaskedModel:
-    n_tokens = training.n_classes**2
-    rare_token = (F.least(F.length("word"), F.lit(_N_RARE_TOKENS)) - 1).alias("rare_token")
-    counts = materialize(count_words(texts)).select("word", "n", rare_token)
-    common = counts.orderBy(F.desc("n"), "word").limit(n_tokens - _N_RARE_TOKENS).collect()
-    frequencies, n_spellings = np.zeros(n_tokens), np.ones(n_tokens)
-    for token, n, n_words in counts.groupBy("rare_token").agg(F.sum("n"), F.count("*")).collect():
-        frequencies[token], n_spellings[token] = n, n_words + 1
-    for token, row in enumerate(common, _N_RARE_TOKENS):
-        frequencies[token] = row.n
-        frequencies[row.rare_token] -= row.n
-        n_spellings[row.rare_token] -= 1
-    network = initial_network(frequencies, training.n_classes, training.reach, training.n_hidden, training.seed)
-    return MaskedModel(pa.array([bytes(row.word) for row in common], pa.binary()), n_spellings, network)
-
-
-def _stored_shares(texts: DataFrame, model: MaskedModel, n_shares: int) -> list[DataFrame]:
+def _stored_shares(texts: DataFrame, vocabulary: HeldVocabulary, n_shares: int) -> list[DataFrame]:
     """The tokenized corpus, stored so that each share can be read alone."""
 
     def tokenize(part: pa.Array) -> list:
-        tokens, bounds = model.tokenize(part)
-        return [binaries(tokens, 2 * bounds)]
+        words = split_words(part, ALPHANUMERIC)
+        return [binaries(vocabulary.tokens_of(words), 2 * words.bounds)]
 
     tokens = with_computed(texts, [F.col("text")], tokenize, "tokens binary")
     tokens = tokens.select("tokens", F.pmod(F.xxhash64("tokens"), n_shares).alias("share"))
@@ -119,37 +81,68 @@ def _weighted_copy(network: Network, rate: float, seed: int, batch: pa.RecordBat
 
 
 def train_masked_model(docs: DataFrame, training: Training = Training(), text_column: str = "text") -> MaskedModel:
-    """Train on every word of every row. Only the vocabulary and sums of networks leave the executors.
+    """Train on every word of every row. Only the held words and sums of networks leave the executors.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. Equally
-    frequent ones enter the vocabulary in byte order. The result is repeatable for the same files and
-    settings, but differs slightly with the partitioning. A corpus without words gives a flat model.
+    frequent ones get tokens in byte order. The result is repeatable for the same files and settings,
+    but differs slightly with the partitioning. A corpus without words gives a flat model.
     """
-    texts = docs.select(text_of(text_column).alias("text"))
-    model = _untrained_model(texts, training)
-    network, shares = model.network, _stored_shares(texts, model, training.n_shares)
-    for step, share in enumerate(shares * training.n_epochs):
+    texts = docs.select(F.make_valid_utf8(text_of(text_column)).alias("text"))
+    vocabulary, tail = gather_vocabulary(texts, training.n_classes**2, training.max_held_words)
+    network = initial_network(vocabulary.totals, training.n_classes, training.reach, training.n_hidden, training.seed)
+    for step, share in enumerate(_stored_shares(texts, vocabulary, training.n_shares) * training.n_epochs):
         rate = training.learning_rate / (step + 1) ** 0.5
         total = sum_over_batches(share, partial(_weighted_copy, network, rate, training.seed + step))
         if total is not None and total[0]:
             network = network.filled_from(total[1:] / total[0])
-    return replace(model, network=network)
-
-
-def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel, text_column: str = "text") -> DataFrame:
-    """Add ``n_tokens``, ``log_likelihood`` (natural, summed over all tokens) and ``pseudo_perplexity``.
-
-    NULL and empty texts have no tokens, a log-likelihood of 0 and a NULL perplexity. Long texts are
-    scored whole, and no context crosses from one text to the next. Repeated rows score alike, up to
-    rounding. Other columns pass through, except that these three are replaced. An empty table gives
-    an empty result.
+    return MaskedModel(network, vocabulary, tail)
+
+
+def _score_without_tail(network: Network, vocabulary: HeldVocabulary, texts: pa.Array) -> list:
+    """Each text's length, its log-likelihood but for the counts in the tail, and the words to look up there."""
+    words = split_words(texts, ALPHANUMERIC)
+    tokens, lengths = vocabulary.tokens_of(words), np.diff(words.bounds)
+    log_shares, missing = vocabulary.log_shares(words, tokens)
+    each = token_log_probabilities(network, tokens, words.bounds) + log_shares
+    return [lengths, np.bincount(np.repeat(np.arange(len(texts)), lengths), each, len(texts)).astype(float), missing]
+
+
+def _scores(texts: DataFrame, model: MaskedModel) -> DataFrame:
+    """``n_tokens`` and ``log_likelihood`` for each distinct ``id`` and ``text_hash``."""
+    score = partial(_score_without_tail, model.network, model.vocabulary)
+    rows = with_computed(texts, [F.col("text")], score, "n_tokens long, term double, missing array<binary>")
+    rows = materialize(rows.drop("text"))
+    asked = rows.select("id", "text_hash", F.explode("missing").alias("word"))
+    counted = spread_join(asked, model.tail, "word", F.struct("id", "text_hash"), "inner")
+    terms = counted.select("id", "text_hash", F.log("n").alias("term"))
+    terms = rows.drop("missing").unionByName(terms, allowMissingColumns=True)
+    n_copies = F.count("n_tokens")
+    return terms.groupBy("id", "text_hash").agg(
+        F.max("n_tokens").alias("n_tokens"), (F.sum("term") / n_copies).alias("log_likelihood")
+    )
+
+
+def score_pseudo_likelihood(
+    docs: DataFrame, model: MaskedModel, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Add ``n_tokens``, ``log_likelihood`` (natural, summed over all words) and ``pseudo_perplexity``.
+
+    A word that training never saw counts as seen once. NULL and empty texts have no tokens, a
+    log-likelihood of 0 and a NULL perplexity. Long texts are scored whole, and no context crosses from
+    one text to the next. Every row is scored, repeated ones alike, whatever its id. Other columns pass
+    through, except that these three are replaced. An empty table gives an empty result.
     """
-
-    def score(texts: pa.Array) -> list:
-        tokens, bounds = model.tokenize(texts)
-        each = token_log_probabilities(model.network, tokens, bounds) - np.log(model.n_spellings)[tokens]
-        lengths = np.diff(bounds)
-        return [lengths, np.bincount(np.repeat(np.arange(len(texts)), lengths), each, len(texts)).astype(float)]
-
-    scored = with_computed(docs, [text_of(text_column)], score, "n_tokens long, log_likelihood double")
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    text = text_of(text_column)
+    identity = [F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash")]
+    key, score = free_name(docs, "document"), free_name(docs, "score")
+    scores = _scores(docs.select(*identity, F.make_valid_utf8(text).alias("text")), model)
+    scores = scores.select(F.struct("id", "text_hash").alias(key), F.struct("n_tokens", "log_likelihood").alias(score))
+    scored = docs.withColumn(key, F.struct(*identity)).join(measure(scores).as_lookup(), key, "left")
+    n_tokens, log_likelihood = F.col(score)["n_tokens"], F.col(score)["log_likelihood"]
+    return scored.withColumns(
+        {
+            "n_tokens": n_tokens,
+            "log_likelihood": log_likelihood,
+            "pseudo_perplexity": F.exp(-F.try_divide(log_likelihood, n_tokens)),
+        }
+    ).drop(key, score)

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from gazeframe.llm import queries
-from gazeframe.llm.masked_lm import Training, count_words, score_pseudo_likelihood, train_masked_model
+from gazeframe.llm.masked_lm import Training, score_pseudo_likelihood, train_masked_model
 from gazeframe.llm.window_network import initial_network, token_log_probabilities, trained
+from gazeframe.llm.word_counts import count_words
 from tests.llm.support import (
+    NO_BROADCAST,
     ODD_TEXTS,
     alphanumeric_words,
     assert_passes_through,
@@ -17,6 +19,7 @@ from tests.llm.support import (
     invented_words,
     with_clashes,
 )
+from tests.support import settings
 
 
 @pytest.fixture
@@ -73,6 +76,36 @@ def test_held_out_text_in_order_beats_the_same_words_shuffled(spark):
     assert max(perplexities[::2]) < 8 and min(perplexities[1::2]) > 40
 
 
+def brute_force(network, corpus, texts):
+    counts = Counter(word for text in corpus for word in alphanumeric_words(text))
+    short = sorted((word for word in counts if len(word) <= 64), key=lambda word: (-counts[word], word.encode()))
+    own = {word: token for token, word in enumerate(short[:12], 24)}
+
+    def token_of(word):
+        return own.get(word, min(len(word.encode()), 24) - 1)
+
+    totals = Counter(map(token_of, counts.elements()))
+    for words in map(alphanumeric_words, texts):
+        tokens = np.array(list(map(token_of, words)), int)
+        shares = (max(counts[word], 1) / (totals[token_of(word)] + 1) for word in words if word not in own)
+        yield token_log_probabilities(network, tokens, np.array([0, len(words)])).sum() + sum(map(math.log, shares))
+
+
+@pytest.mark.parametrize(("max_held_words", "conf"), [(10_000, {}), (40, {}), (0, NO_BROADCAST)])
+def test_every_word_is_scored_by_its_own_count_wherever_that_is_kept(spark, max_held_words, conf):
+    rng = random.Random(19)
+    words = ["y" * 100, *(word[: rng.randint(3, 8)] for word in invented_words(rng, 900))]
+    weights = [1 / rank for rank in range(1, len(words) + 1)]
+    corpus = ODD_TEXTS + [" ".join(rng.choices(words, weights, k=80)) for _ in range(60)]
+    texts = [*corpus, "neverseen words", corpus[-1], corpus[-1]]
+    ids = [*range(len(texts) - 2), None, None]
+    with settings(spark, conf):
+        model = train_masked_model(documents(spark, corpus), Training(6, n_shares=1, max_held_words=max_held_words))
+        rows = by_id(score_pseudo_likelihood(documents(spark, texts, doc_id=ids), model))
+    assert len(model.vocabulary.frequent_words) <= max_held_words and model.tail.n_rows
+    assert [row.log_likelihood for row in rows] == pytest.approx(list(brute_force(model.network, corpus, texts)), 1e-5)
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, " ".join(invented_words(random.Random(17), 50_000)), "x" * 9000] * 2
     docs = with_clashes(documents(spark, texts))
