@@ -1,22 +1,23 @@
 """Removing benchmark material from training texts.
 
-The normalised test items make one generalised suffix automaton over words. Streaming a text through
-it gives, at every word, the length of the longest stretch ending there that occurs in some item. A
-stretch is cut once it reaches the length limit, or covers enough of an item that is shorter.
+Texts are streamed through the ``suffix_automaton`` of the normalised test items, and the stretches
+that give an item away are cut. The words on both sides of a cut become neighbours and may spell out
+an item in turn, so what is left is scanned again until it is clean. A benchmark of any size gives
+the same result: beyond one automaton, ``benchmark_shards`` bring texts and items together.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazeframe.llm.batches import with_computed
+from gazeframe.llm.benchmark_shards import ShardedBenchmark
 from gazeframe.llm.columns import text_of
+from gazeframe.llm.suffix_automaton import ItemAutomaton, OverlapLimits, covered, runs_of
 from gazeframe.llm.words import ALPHANUMERIC, Words, character_spans, split_words
 from gazeframe.operators.groups import measure
 from gazeframe.operators.tables import append, free_name
@@ -24,179 +25,57 @@ from gazeframe.sources.scratch import materialize
 
 MAX_AUTOMATON_BYTES = 2_000_000
 
-_FINDING = "struct<stretches: array<array<long>>, items: array<string>, longest: long>"
 _RESULT = (
     "clean_text string, spans array<struct<start: long, end: long>>, n_words long, n_hit long, "
     "longest_match long, item_ids array<string>"
 )
 
 
-@dataclass(frozen=True)
-class OverlapLimits:
-    """A stretch is cut if it has ``length`` words of an item, or ``coverage`` of the item's words."""
-
-    length: int = 10
-    coverage: float = 1.0
-
-    def window(self, n_item_words: int) -> int:
-        """The fewest consecutive words that give away an item of this length."""
-        return max(min(self.length, math.ceil(self.coverage * n_item_words - 1e-9)), 1)
-
-
-class ItemAutomaton:
-    """The generalised suffix automaton of some items' words. State 0 is the empty stretch.
-
-    A state stands for stretches that end at the same places in the items. ``windows`` notes those
-    that give an item away, and ``reports`` leads along suffix links to the next state that has any.
-    """
-
-    def __init__(self, item_ids: list[str | None], texts: pa.Array, limits: OverlapLimits):
-        words = split_words(texts, ALPHANUMERIC)
-        self.vocabulary = words.distinct
-        self.moves: list[dict[int, int]] = [{}]
-        self.links, self.lengths = [-1], [0]
-        items = [item.tolist() for item in np.split(words.codes, words.bounds[1:-1])]
-        for item in items:
-            state = 0
-            for word in item:
-                state = self._extend(state, word)
-
-        self.shortest_window = min((limits.window(len(item)) for item in items if item), default=1)
-        self.windows: dict[int, dict[int, set[str | None]]] = {}
-        for item_id, item in zip(item_ids, items):
-            self._note_windows(item_id, item, limits.window(len(item)))
-        self.reports = [0] * len(self.links)
-        for state in sorted(range(1, len(self.links)), key=self.lengths.__getitem__):
-            self.reports[state] = state if state in self.windows else self.reports[self.links[state]]
-
-    def _add_state(self, length: int, link: int, moves: dict[int, int]) -> int:
-        self.lengths.append(length)
-        self.links.append(link)
-        self.moves.append(moves)
-        return len(self.moves) - 1
-
-    def _exact_successor(self, state: int, word: int) -> int:
-        """The state whose longest stretch is that of ``state`` and then ``word``, split off if need be."""
-        target = self.moves[state][word]
-        if self.lengths[target] == self.lengths[state] + 1:
-            return target
-        clone = self._add_state(self.lengths[state] + 1, self.links[target], dict(self.moves[target]))
-        self.links[target] = clone
-        while state >= 0 and self.moves[state].get(word) == target:
-            self.moves[state][word] = clone
-            state = self.links[state]
-        return clone
-
-    def _extend(self, state: int, word: int) -> int:
-        if word in self.moves[state]:
-            return self._exact_successor(state, word)
-        added = self._add_state(self.lengths[state] + 1, 0, {})
-        while state >= 0 and word not in self.moves[state]:
-            self.moves[state][word] = added
-            state = self.links[state]
-        if state >= 0:
-            self.links[added] = self._exact_successor(state, word)
-        return added
-
-    def _note_windows(self, item_id: str | None, item: list[int], width: int) -> None:
-        state = 0
-        for n_read, word in enumerate(item, 1):
-            state = self.moves[state][word]
-            while self.lengths[self.links[state]] >= width:
-                state = self.links[state]
-            if n_read >= width:
-                self.windows.setdefault(state, {}).setdefault(width, set()).add(item_id)
-
-    def word_ids(self, words: Words) -> np.ndarray:
-        """Each word's number in the items, or -1 if they lack it."""
-        return pc.index_in(words.distinct, self.vocabulary).fill_null(-1).to_numpy()[words.codes]
-
-    def scan(self, word_ids: np.ndarray) -> dict | None:
-        """The ``stretches`` of a text that give ``items`` away, and the ``longest`` such match."""
-        moves, links, lengths, reports = self.moves, self.links, self.lengths, self.reports
-        stretches, seen, longest = [], set(), 0
-        # An unknown word resets the automaton, so only long enough runs of known ones can match.
-        for first, stop in _runs(word_ids >= 0, self.shortest_window):
-            state = matched = 0
-            for end, word in enumerate(word_ids[first:stop].tolist(), first + 1):
-                while word not in moves[state]:
-                    state = links[state]
-                    matched = lengths[state]
-                state, matched = moves[state][word], matched + 1
-                reporting = reports[state]
-                while reporting:
-                    for width in self.windows[reporting]:
-                        if width <= matched:
-                            stretches.append((end - width, end))
-                            seen.add((reporting, width))
-                            longest = max(longest, matched)
-                    reporting = reports[links[reporting]]
-        if not stretches:
-            return None
-        items = set().union(*(self.windows[state][width] for state, width in seen)) - {None}
-        merged = _runs(_covered(stretches, len(word_ids)))
-        return {"stretches": merged, "items": list(items), "longest": longest}
-
-
-def _runs(mask: np.ndarray, min_length: int = 1) -> list[list[int]]:
-    """Where the runs of True start and stop."""
-    padded = np.concatenate(([False], mask, [False]))
-    edges = np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
-    return edges[edges[:, 1] - edges[:, 0] >= min_length].tolist()
-
-
-def _covered(stretches: Iterable, n_words: int) -> np.ndarray:
-    mask = np.zeros(n_words, bool)
-    for first, stop in stretches:
-        mask[first:stop] = True
-    return mask
-
-
-def _automata(items: DataFrame, limits: OverlapLimits, max_bytes: int) -> tuple[int, Iterator[ItemAutomaton]]:
-    """Deal the items into as many automata as keep each near ``max_bytes`` of text, built one by one."""
-    stored = measure(items.distinct())
-    n_shards = max(math.ceil(stored.n_bytes / max_bytes), 1)
-
-    def build(shard: int) -> ItemAutomaton:
-        part = stored.df.where(F.pmod(F.xxhash64("id", "text"), n_shards) == shard).toArrow()
-        return ItemAutomaton(part["id"].to_pylist(), pa.array(part["text"].to_pylist(), pa.string()), limits)
-
-    return n_shards, map(build, range(n_shards))
-
-
-def _findings(docs: DataFrame, text: Column, automaton: ItemAutomaton) -> DataFrame:
-    """What one automaton finds, for the documents in which it finds anything."""
-
-    def find(texts: pa.Array) -> list:
-        words = split_words(texts, ALPHANUMERIC)
-        return [[automaton.scan(ids) for ids in np.split(automaton.word_ids(words), words.bounds[1:-1])]]
-
-    return with_computed(docs, [text], find, f"finding {_FINDING}").where("finding IS NOT NULL")
-
-
-def _clean(texts: pa.Array, earlier: pa.Array, automaton: ItemAutomaton) -> list:
-    words = split_words(texts, ALPHANUMERIC)
-    by_text = np.split(automaton.word_ids(words), words.bounds[1:-1])
+def _cut(texts: pa.Array, words: Words, scans_by_text: list) -> list:
+    """The result columns. A scan is a list of findings among the words that the scans before it left."""
     rows = []
-    for i, (ids, findings) in enumerate(zip(by_text, earlier.to_pylist(), strict=True)):
-        findings = [found for found in [automaton.scan(ids), *(findings or [])] if found]
-        if not findings:
-            rows.append((None, [], len(ids), 0, 0, []))
+    for i, (n_words, scans) in enumerate(zip(np.diff(words.bounds).tolist(), scans_by_text, strict=True)):
+        if not scans:
+            rows.append((None, [], n_words, 0, 0, []))
             continue
-        cut = _covered((stretch for found in findings for stretch in found["stretches"]), len(ids))
-        n_hit = int(cut.sum())
-        # The words on both sides of a cut become neighbours, and may spell out an item in turn.
-        while exposed := automaton.scan(ids[~cut]):
-            cut[~cut] = _covered(exposed["stretches"], int((~cut).sum()))
-        raw, spans = texts[i].as_py().encode(), [words.byte_span(i, *run) for run in _runs(cut)]
+        cut, n_cut = np.zeros(n_words, bool), [0]
+        for findings in scans:
+            cut[~cut] = covered((run for found in findings for run in found["stretches"]), n_words - n_cut[-1])
+            n_cut.append(int(cut.sum()))
+        raw, spans = texts[i].as_py().encode(), [words.byte_span(i, *run) for run in runs_of(cut)]
         edges = [0, *(edge for span in spans for edge in span), len(raw)]
         rest = b"".join(raw[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
         located = [{"start": start, "end": end} for start, end in character_spans(raw, spans)]
-        items = sorted({item for found in findings for item in found["items"]})
-        rows.append((rest.decode(), located, len(ids), n_hit, max(f["longest"] for f in findings), items))
+        items = sorted({item for found in scans[0] for item in found["items"]})
+        rows.append((rest.decode(), located, n_words, n_cut[1], max(found["longest"] for found in scans[0]), items))
     return list(zip(*rows, strict=True))
 
 
+def _scan_and_cut(automaton: ItemAutomaton, texts: pa.Array) -> list:
+    words = split_words(texts, ALPHANUMERIC)
+    by_text = np.split(automaton.word_ids(words), words.bounds[1:-1])
+    return _cut(texts, words, [[[found] for found in automaton.scan_until_clean(ids)] for ids in by_text])
+
+
+def _cut_as_scanned(texts: pa.Array, scans: pa.Array) -> list:
+    return _cut(texts, split_words(texts, ALPHANUMERIC), scans.to_pylist())
+
+
+def _scan_shards_until_clean(texts: DataFrame, benchmark: ShardedBenchmark) -> DataFrame:
+    """The ``scans`` of each ``document`` with findings. Each reads only the texts that the last one cut."""
+    scans: list[DataFrame] = []
+    while True:
+        routed = benchmark.route(texts)
+        found = measure(benchmark.scan(routed))
+        scans.append(found.df.withColumn("depth", F.lit(len(scans))))
+        if not found.n_rows:
+            in_order = F.sort_array(F.collect_list(F.struct("depth", "findings")))
+            return append(scans).groupBy("document").agg(in_order["findings"].alias("scans"))
+        hit = routed.join(found.as_lookup(), "document")
+        rest = with_computed(hit, [F.col("text"), F.array("findings")], _cut_as_scanned, _RESULT)
+        texts = materialize(rest.select("document", F.col("clean_text").alias("text")))
+
+
 def decontaminate(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -214,26 +93,26 @@ def decontaminate(
     - ``spans``: the code points that are cut; ``clean_text``: the text without them.
 
     The benchmark is measured first. Up to ``max_automaton_bytes`` it makes one automaton, and the
-    texts are read once and never shuffled. A larger one is dealt into several automata, each with a
-    pass of its own; only the last of them looks again at the seams that cutting leaves.
+    texts are read once and never shuffled. A larger one stays on the executors in shards of that
+    size, and the texts are read three times, however many shards there are.
 
     NULL and empty texts have no words and stay as they are; long ones are read whole. Items without
     words match nothing, those without an id are cut but not listed, and repeated ones count once.
     Repeated documents are treated alike. Other columns pass through, except that these six are
     replaced. Empty ``docs`` give an empty result, and an empty benchmark changes nothing.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), F.make_valid_utf8(text_of("text"))).toDF("id", "text")
-    n_automata, automata = _automata(items, limits, max_automaton_bytes)
-    text, key, earlier = text_of(text_column), free_name(docs, "document"), free_name(docs, "earlier")
-    keyed = docs.withColumn(key, F.struct(id_column, F.xxhash64(text).alias("text_hash")))
-    passes = [
-        materialize(_findings(keyed, text, next(automata)).select(key, "finding")) for _ in range(n_automata - 1)
-    ]
-    if passes:
-        found = measure(append(passes).groupBy(key).agg(F.collect_set("finding").alias(earlier)))
-        keyed = keyed.join(found.as_lookup(), key, "left")
+    items = benchmark.select(F.col("item_id").cast("string"), F.make_valid_utf8(text_of("text")))
+    items, text = measure(items.toDF("id", "text").distinct()), text_of(text_column)
+    if items.n_bytes <= max_automaton_bytes:
+        held = items.df.toArrow()
+        automaton = ItemAutomaton(held["id"].to_pylist(), pa.array(held["text"].to_pylist(), pa.string()), limits)
+        cleaned = with_computed(docs, [text], partial(_scan_and_cut, automaton), _RESULT)
     else:
-        keyed = keyed.withColumn(earlier, F.lit(None).cast(f"array<{_FINDING}>"))
-    last = next(automata)
-    cleaned = with_computed(keyed, [text, F.col(earlier)], lambda *inputs: _clean(*inputs, last), _RESULT)
-    return cleaned.withColumn("clean_text", F.coalesce("clean_text", text_column)).drop(key, earlier)
+        shards = ShardedBenchmark(items.df, math.ceil(items.n_bytes / max_automaton_bytes), limits)
+        key, scans = free_name(docs, "document"), free_name(docs, "scans")
+        keyed = docs.withColumn(key, F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash")))
+        texts = keyed.select(key, F.make_valid_utf8(text)).toDF("document", "text")
+        found = measure(_scan_shards_until_clean(texts, shards).toDF(key, scans))
+        scanned = keyed.join(found.as_lookup(), key, "left")
+        cleaned = with_computed(scanned, [text, F.col(scans)], _cut_as_scanned, _RESULT).drop(key, scans)
+    return cleaned.withColumn("clean_text", F.coalesce("clean_text", text_column))

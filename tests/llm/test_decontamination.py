@@ -3,10 +3,23 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from gazeframe.llm import queries
-from gazeframe.llm.decontamination import MAX_AUTOMATON_BYTES, OverlapLimits, decontaminate
-from tests.llm.support import ODD_TEXTS, alphanumeric_words, assert_passes_through, by_id, documents, with_clashes
+from gazeframe.llm.benchmark_shards import ShardedBenchmark
+from gazeframe.llm.decontamination import MAX_AUTOMATON_BYTES, decontaminate
+from gazeframe.llm.suffix_automaton import OverlapLimits
+from tests.llm.support import (
+    NO_BROADCAST,
+    ODD_TEXTS,
+    alphanumeric_words,
+    assert_passes_through,
+    by_id,
+    documents,
+    prose,
+    with_clashes,
+)
+from tests.support import settings
 
 
 def benchmark_of(spark, items):
@@ -54,19 +67,48 @@ def test_spans_are_cut_and_so_is_what_the_seam_spells(spark):
     assert (second.clean_text, second.n_hit, second.item_ids) == ("so  on", 3, ["1"])
 
 
+def test_many_shards_cut_the_same_seams_and_read_the_corpus_three_times(spark):
+    rng, n_read = random.Random(20), spark.sparkContext.accumulator(0)
+    items = [(1, "in out"), (2, "left right"), (3, "up down"), *((i, prose(rng, 30)) for i in range(4, 40))]
+    texts = ["so up left in out right down on", *ODD_TEXTS, *(f"{prose(rng, 20)} {text}" for _, text in items)]
+    docs, benchmark = documents(spark, texts), benchmark_of(spark, items)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    with settings(spark, NO_BROADCAST):
+        sharded = by_id(decontaminate(docs.mapInArrow(count_rows, docs.schema), benchmark, max_automaton_bytes=200))
+    assert sharded == by_id(decontaminate(docs, benchmark))
+    assert sharded[0].clean_text == "so  on" and n_read.value == 3 * len(texts)
+
+
+def test_a_shard_that_most_texts_visit_is_scanned_in_blocks_and_clean_texts_stay_behind(spark):
+    items = spark.createDataFrame([("hot", "a leak"), ("cold", "never used")], "id string, text string")
+    shards = ShardedBenchmark(items, 2, OverlapLimits(), block_bytes=300)
+    texts = documents(spark, [f"text {i} has {'a' if i % 4 else 'no'} leak" for i in range(60)])
+    routed = shards.route(texts.select(F.col("doc_id").alias("document"), "text"))
+    found = {document: [tuple(finding) for finding in findings] for document, findings in shards.scan(routed).collect()}
+    assert found == {i: [([[3, 5]], ["hot"], 2)] for i in range(60) if i % 4} and routed.count() == len(found)
+
+
 def test_covering_enough_of_a_short_item_counts(spark):
     docs, items = documents(spark, ["a b c x", "x b c d e"]), benchmark_of(spark, [(1, "a b c d e f g h")])
     assert [row.n_hit for row in by_id(decontaminate(docs, items, OverlapLimits(10, coverage=0.5)))] == [0, 4]
 
 
-def test_repeated_rows_clashing_names_and_empty_tables(spark):
+@pytest.mark.parametrize("max_bytes", [MAX_AUTOMATON_BYTES, 10])
+def test_repeated_rows_clashing_names_and_empty_tables(spark, max_bytes):
     docs = with_clashes(documents(spark, ["a leak", "a leak"], doc_id=[None, None]))
     items = with_clashes(benchmark_of(spark, [(1, "leak")]))
-    found = decontaminate(docs, items)
+    found = decontaminate(docs, items, max_automaton_bytes=max_bytes)
     assert [row.clean_text for row in found.collect()] == ["a "] * 2
     assert_passes_through(found, "n_words", "spans", "clean_text")
-    assert [row.clean_text for row in decontaminate(docs, benchmark_of(spark, [])).collect()] == ["a leak"] * 2
-    assert decontaminate(documents(spark, []), items).count() == 0
+    for harmless in ([], [(1, "...")]):
+        unchanged = decontaminate(docs, benchmark_of(spark, harmless), max_automaton_bytes=max_bytes)
+        assert [row.clean_text for row in unchanged.collect()] == ["a leak"] * 2
+    assert decontaminate(documents(spark, []), items, max_automaton_bytes=max_bytes).count() == 0
 
 
 def test_the_sample_corpus_matches_brute_force(spark, study, corpus):
