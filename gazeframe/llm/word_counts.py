@@ -50,10 +50,12 @@ class HeldVocabulary:
 
         Those count as seen once here. Adding the log of their count in the tail makes the share exact.
         """
-        at = pc.index_in(words.distinct, self.frequent_words).fill_null(-1).to_numpy()
-        log_counts = np.log(np.append(self.frequent_counts, 1)[at])[words.codes]
+        # The hash table is built on the few words at hand. The other frequent words land in a spare slot.
+        counts = np.ones(len(words.distinct) + 1)
+        counts[pc.index_in(self.frequent_words, words.distinct).fill_null(-1).to_numpy()] = self.frequent_counts
+        log_counts = np.log(counts)[words.codes]
         is_shared = tokens < N_SHARED_TOKENS
-        is_missing = is_shared & (at < 0)[words.codes]
+        is_missing = is_shared & (log_counts == 0)
         missing = words.distinct.take(words.codes[is_missing])
         return (
             is_shared * (log_counts - np.log(self.totals + 1)[tokens]),
