@@ -71,11 +71,12 @@ def _solve_scores(deviance: Callable[[np.ndarray], complex], ratios: np.ndarray)
     def gradient(at: np.ndarray) -> np.ndarray:
         return np.array([deviance(at + 1e-30j * axis).imag * 1e30 for axis in axes])
 
-    for _ in range(3):
+    for _ in range(4):
         slope, reach = gradient(ratios), _SEARCH_ERROR * (1 + ratios)
         hessian = np.array([(gradient(ratios + h * axis) - slope) / h for h, axis in zip(reach / 100, axes)])
-        free = (ratios > 0) | (slope < 0)
-        moved = np.maximum(ratios - np.linalg.pinv(hessian * np.outer(free, free)) @ slope, 0)
+        # Rounding can leave a ratio whose optimum is zero just above it.
+        free = (ratios > slope / np.abs(hessian.diagonal()).clip(1e-12)) | (slope < 0)
+        moved = free * np.maximum(ratios - np.linalg.pinv(hessian * np.outer(free, free)) @ slope, 0)
         if (np.abs(moved - ratios) > reach).any():
             break
         ratios = moved
