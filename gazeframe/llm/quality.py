@@ -34,23 +34,27 @@ _N_CLASSES = len(CHARACTER_CLASSES) + 2
 
 # White space and most of the next class. Java tests a spelled-out class by bitmap, which is fastest.
 _BULK = f"[{string.whitespace}{string.ascii_lowercase}]+"
+_NOT_LETTERS = r"[^\p{L}\p{M}]+"
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """Limits for ``assess_quality``. Distances run from 0 (equal histograms) to 1 (disjoint ones).
 
-    A language's common words are its function words: the most frequent that consist of at most
-    ``common_word_letters`` letters.
+    A language's common words are its most frequent runs of letters, lower-cased. How far a text can
+    stray from them depends on how much of the language they cover, so the ``relative`` limits are shares
+    of the distance of a text that has none. The allowance for chance lifts the word limit no higher than
+    ``relative_word_ceiling``, unless chance alone takes a text beyond ``max_relative_word_noise``.
     """
 
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
-    n_common_words: int = 24
-    common_word_letters: int = 5
+    n_common_words: int = 64
     max_character_distance: float = 0.17
-    max_word_distance: float = 0.36
+    max_relative_word_distance: float = 0.5
+    relative_word_ceiling: float = 0.95
+    max_relative_word_noise: float = 0.9
     min_histogram_characters: int = 100
     min_histogram_words: int = 50
     min_reference_documents: int = 10
@@ -61,6 +65,10 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, _SPACE), "")
 
 
+def _letter_runs(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), _NOT_LETTERS), "")
+
+
 def _character_counts(text: Column, words: Column) -> Column:
     """Count the classes by deleting one after the other, so that each pass reads less."""
 
@@ -82,13 +90,18 @@ def _character_counts(text: Column, words: Column) -> Column:
 def _common_word_counts(words: Column, common_words: Column, n_common: int) -> Column:
     """Occurrences of all other words, then of each word in the comma-separated ``common_words``."""
 
+    def run_starts(ranked: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(ranked))
+        return F.filter(places, lambda i: ~F.get(ranked, i).eqNullSafe(F.get(ranked, i - 1)))
+
+    def run_lengths(starts: Column) -> Column:
+        return F.transform(F.slice(starts, 2, n_common), lambda stop, i: stop - starts[i] - 1)
+
     def tally(ranks: Column) -> Column:
         def by_rank(hits: Column) -> Column:
-            counts = F.transform(
-                F.sequence(F.lit(1), F.lit(n_common)),
-                lambda rank: F.size(hits) - F.size(F.array_remove(hits, rank)),
-            )
-            return F.array_prepend(counts, F.size(ranks) - F.size(hits))
+            # Every rank is added once, so that each has a run in the sorted array.
+            ranked = F.sort_array(F.concat(hits, F.sequence(F.lit(1), F.lit(n_common))))
+            return F.array_prepend(let(let(ranked, run_starts), run_lengths), F.size(ranks) - F.size(hits))
 
         return let(F.array_remove(ranks, 0), by_rank)
 
@@ -150,9 +163,8 @@ def jensen_shannon_distance(counts: Column, reference: Column) -> Column:
 
 def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """Each language's common words, comma-separated, and its number of documents."""
-    words = texts.select("lang", F.explode(F.split("text", _SPACE)).alias("word"))
-    counts = words.where(F.length("word") <= rules.common_word_letters).groupBy("lang", "word").count()
-    counts = counts.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"))
+    words = texts.select("lang", F.explode(F.split(F.lower("text"), _NOT_LETTERS)).alias("word"))
+    counts = words.where(F.col("word") != "").groupBy("lang", "word").count()
     # Spark applies the rank limit before the shuffle, so a language's task gets few rows.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     top = counts.withColumn("rank", rank).where(F.col("rank") <= rules.n_common_words)
@@ -170,7 +182,7 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
             _n_repeated_words(words, rules.repeat_window).alias("n_repeat_words"),
             _n_duplicate_lines(text).cast("long").alias("n_dup_lines"),
             _character_counts(text, words).alias("characters"),
-            _common_word_counts(words, common, rules.n_common_words).alias("words"),
+            _common_word_counts(_letter_runs(text), common, rules.n_common_words).alias("words"),
         )
 
     texts = spread_join(texts, store_lookup(_common_words(texts, rules)), "lang", F.col("id"))
@@ -183,7 +195,8 @@ def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     """Each language's usual histograms, from its documents that pass the base rules.
 
     Character shares are medians, which junk cannot pull towards itself. They are rounded to
-    thousandths first, which bounds the aggregate's state. Word counts are pooled.
+    thousandths first, which bounds the aggregate's state. Word counts are pooled, and
+    ``gibberish_distance`` is how far from them a text without any common word lies.
     """
     passes = ~F.col("base_failed")
     shares = (F.round(F.try_divide(F.col("characters")[i], "n_characters"), 3) for i in range(_N_CLASSES))
@@ -191,6 +204,7 @@ def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     usual_characters = F.array(*(F.median(F.when(passes, share)) for share in shares))
     usual_words = F.array(*(F.sum(F.when(passes, count)) for count in counts))
     enough = F.count_if(passes) >= rules.min_reference_documents
+    gibberish = F.array_prepend(F.array_repeat(F.lit(0), rules.n_common_words), 1)
     return (
         profiles.withColumn("n_characters", array_sum(F.col("characters")))
         .groupBy("lang")
@@ -199,15 +213,40 @@ def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
             F.when(enough, usual_characters).alias("usual_characters"),
             F.when(enough & (F.col("lang") != ""), usual_words).alias("usual_words"),
         )
+        .withColumn("gibberish_distance", jensen_shannon_distance(gibberish, F.col("usual_words")))
     )
 
 
-def _diverges(distance: str, histogram: str, limit: float, min_count: int, allowance: float) -> Column:
-    """Whether a distance exceeds its limit by more than a sample of this size does by chance."""
-    n = array_sum(F.col(histogram))
-    by_chance = F.try_divide(F.size(histogram) - 1, 8 * math.log(2) * n)
-    too_far = F.col(distance) ** 2 > limit**2 + allowance * by_chance
-    return F.coalesce((n >= min_count) & too_far, F.lit(False))
+def _odd_characters(rules: QualityRules) -> Column:
+    """Whether the character distance exceeds its limit by more than a sample of this size does by chance."""
+    n = array_sum(F.col("characters"))
+    by_chance = F.try_divide(F.lit(_N_CLASSES - 1), 8 * math.log(2) * n)
+    too_far = F.col("character_distance") ** 2 > rules.max_character_distance**2 + rules.noise_allowance * by_chance
+    return F.coalesce((n >= rules.min_histogram_characters) & too_far, F.lit(False))
+
+
+def _chance_divergence(reference: Column, n: Column) -> Column:
+    """About the mean squared distance from a histogram of ``n`` draws from it.
+
+    A bin adds its share while it is seldom drawn, and levels off at a quarter of a bit over ``n``.
+    """
+
+    def total(scale: Column) -> Column:
+        return array_sum(F.transform(reference, lambda count: 1 - F.exp(-4 * scale * count)), "double")
+
+    return F.try_divide(let(F.try_divide(n, array_sum(reference)), total), 4 * n)
+
+
+def _odd_words(rules: QualityRules) -> Column:
+    """Whether the word distance exceeds what the text's language and length allow."""
+    n, unit = array_sum(F.col("words")), F.col("gibberish_distance") ** 2
+
+    def limit(by_chance: Column) -> Column:
+        ceiling = F.when(by_chance <= rules.max_relative_word_noise**2, rules.relative_word_ceiling**2)
+        return F.least(rules.max_relative_word_distance**2 + by_chance, ceiling)
+
+    allowed = unit * let(F.try_divide(_chance_divergence(F.col("usual_words"), n), unit), limit)
+    return F.coalesce((n >= rules.min_histogram_words) & (F.col("word_distance") ** 2 > allowed), F.lit(False))
 
 
 def assess_quality(
@@ -245,16 +284,6 @@ def assess_quality(
             "word_distance": jensen_shannon_distance(F.col("words"), F.col("usual_words")),
         }
     )
-    odd_characters = _diverges(
-        "character_distance",
-        "characters",
-        rules.max_character_distance,
-        rules.min_histogram_characters,
-        rules.noise_allowance,
-    )
-    odd_words = _diverges(
-        "word_distance", "words", rules.max_word_distance, rules.min_histogram_words, rules.noise_allowance
-    )
     count_of = {name: F.col("characters")[i].cast("long") for i, name in enumerate(["space", *CHARACTER_CLASSES])}
     return compared.select(
         F.col("id").alias(id_column),
@@ -264,7 +293,7 @@ def assess_quality(
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        (~(F.col("base_failed") | odd_characters | odd_words)).alias("kept"),
+        (~(F.col("base_failed") | _odd_characters(rules) | _odd_words(rules))).alias("kept"),
         "character_distance",
         "word_distance",
     )
