@@ -44,7 +44,8 @@ class QualityRules:
     A language's common words are its most frequent runs of letters, lower-cased. How far a text can
     stray from them depends on how much of the language they cover, so the ``relative`` limits are shares
     of the distance of a text that has none. The allowance for chance lifts the word limit no higher than
-    ``relative_word_ceiling``, unless chance alone takes a text beyond ``max_relative_word_noise``.
+    ``relative_word_ceiling``. Where chance alone takes a text beyond ``max_relative_word_noise``, its words
+    cannot tell it from gibberish, and reject nothing.
     """
 
     min_words: int = 20
@@ -242,8 +243,8 @@ def _odd_words(rules: QualityRules) -> Column:
     n, unit = array_sum(F.col("words")), F.col("gibberish_distance") ** 2
 
     def limit(by_chance: Column) -> Column:
-        ceiling = F.when(by_chance <= rules.max_relative_word_noise**2, rules.relative_word_ceiling**2)
-        return F.least(rules.max_relative_word_distance**2 + by_chance, ceiling)
+        lifted = F.least(rules.max_relative_word_distance**2 + by_chance, F.lit(rules.relative_word_ceiling**2))
+        return F.when(by_chance <= rules.max_relative_word_noise**2, lifted)
 
     allowed = unit * let(F.try_divide(_chance_divergence(F.col("usual_words"), n), unit), limit)
     return F.coalesce((n >= rules.min_histogram_words) & (F.col("word_distance") ** 2 > allowed), F.lit(False))
