@@ -30,12 +30,14 @@ from gazeframe.sources.scratch import materialize, scratch_path
 class Training:
     """The model's size and how it is trained. It has ``n_classes`` squared tokens.
 
+    The network knows a word that is too rare for a token of its own only by its length.
+
     ``reach`` neighbours on each side are seen. The corpus is dealt into ``n_shares`` shares, and the
     tasks' networks are averaged after each. Tasks hold the counts of at most ``max_held_words`` words,
     and the others are joined: that bounds memory, and leaves the scores unchanged.
     """
 
-    n_classes: int = 32
+    n_classes: int = 80
     reach: int = 2
     n_hidden: int = 15
     n_shares: int = 3

@@ -76,6 +76,15 @@ def test_held_out_text_in_order_beats_the_same_words_shuffled(spark):
     assert max(perplexities[::2]) < 8 and min(perplexities[1::2]) > 40
 
 
+def test_order_matters_among_thousands_of_equally_long_words(spark):
+    words = sorted(set(invented_words(random.Random(20), 6000)))
+    model = train_masked_model(documents(spark, [" ".join(words)] * 90))
+    last = words[-200:]
+    texts = [" ".join(last), " ".join(random.Random(21).sample(last, 200))]
+    in_order, shuffled = by_id(score_pseudo_likelihood(documents(spark, texts), model))
+    assert in_order.pseudo_perplexity < shuffled.pseudo_perplexity / 2
+
+
 def brute_force(network, corpus, texts):
     counts = Counter(word for text in corpus for word in alphanumeric_words(text))
     short = sorted((word for word in counts if len(word) <= 64), key=lambda word: (-counts[word], word.encode()))
