@@ -26,32 +26,74 @@ _GNU = {
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
 }
 
-# Customary one-line notices, and the opening sentences of the licenses' standard headers.
+_MIT_OPENING = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+    'associated documentation files (the "Software"), to deal in the Software without restriction'
+)
+_MIT = (
+    f"{_MIT_OPENING}, including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+    "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to "
+    "do so, subject to the following conditions: The above copyright notice and this permission notice shall be "
+    'included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT '
+    "WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, "
+    "FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE "
+    "LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, "
+    "ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+_BSD_OPENING = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    "provided that the following conditions are met"
+)
+_BSD_NO_ENDORSEMENT = (
+    "nor the names of its contributors may be used to endorse or promote products derived from this "
+    "software without specific prior written permission."
+)
+_BSD_2_CONDITIONS = (
+    f"{_BSD_OPENING}: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above "
+    "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+    "materials provided with the distribution."
+)
+_BSD_3_CONDITIONS = f"{_BSD_2_CONDITIONS} 3. Neither the name of the copyright holder {_BSD_NO_ENDORSEMENT}"
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+    "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+    "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+    "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER "
+    "CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE "
+    "OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH "
+    "DAMAGE."
+)
+_ISC_OPENING = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+    "fee is hereby granted, provided that the above copyright notice and this permission notice appear"
+)
+_ISC = (
+    f'{_ISC_OPENING} in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH '
+    "REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL "
+    "THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER "
+    "RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS "
+    "ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
+)
+
+# Customary one-line notices, the opening sentences of standard headers, and the licenses that are quoted
+# whole. Those have templates for their parts too, which find a notice that was cut short.
 TEMPLATES = (
     Template("LicenseRef-Proprietary", "All rights reserved."),
     Template("MIT", "Released under the MIT License."),
     Template("MIT", "Licensed under the MIT License."),
-    Template(
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software without restriction',
-    ),
+    Template("MIT", _MIT_OPENING),
+    Template("MIT", _MIT),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    Template(
-        "BSD-2-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met",
-    ),
-    Template(
-        "BSD-3-Clause",
-        "nor the names of its contributors may be used to endorse or promote products derived from this "
-        "software without specific prior written permission.",
-    ),
-    Template(
-        "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
-        "fee is hereby granted, provided that the above copyright notice and this permission notice appear",
-    ),
+    Template("BSD-2-Clause", _BSD_OPENING),
+    Template("BSD-2-Clause", _BSD_2_CONDITIONS),
+    Template("BSD-2-Clause", f"{_BSD_2_CONDITIONS} {_BSD_DISCLAIMER}"),
+    Template("BSD-3-Clause", _BSD_NO_ENDORSEMENT),
+    Template("BSD-3-Clause", _BSD_3_CONDITIONS),
+    Template("BSD-3-Clause", f"{_BSD_3_CONDITIONS} {_BSD_DISCLAIMER}"),
+    Template("ISC", _ISC_OPENING),
+    Template("ISC", _ISC),
     Template("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     Template("Unlicense", "This is free and unencumbered software released into the public domain."),
     Template("CC0-1.0", "CC0 1.0 Universal"),

@@ -11,6 +11,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -51,11 +52,12 @@ class Match(NamedTuple):
 
 
 class _Pattern(NamedTuple):
-    """A template's distinct shingles, how many must be found, and within what stretch."""
+    """A template's distinct shingles, how many must be found, within what stretch, and the first of them."""
 
     shingles: np.ndarray
     n_needed: int
     stretch: int
+    opening: int
 
     @property
     def window(self) -> int:
@@ -103,11 +105,29 @@ def _best_stretch(shingles: np.ndarray, pattern: _Pattern) -> tuple[int, int, in
             if not inside[values[left]]:
                 del inside[values[left]]
             left += 1
-        if len(inside) > best[0]:
+        # A template may end in words that it has used before.
+        if len(inside) > best[0] or (len(inside), positions[left], position) == best:
             best = (len(inside), positions[left], position + 1)
     return best
 
 
+def _occurrences(shingles: np.ndarray, pattern: _Pattern) -> list[tuple[int, int, int]]:
+    """The stretches that hold enough of a template.
+
+    Notices in a row are parted where the template opens, so that no stretch joins the end of one to the
+    start of the next. If no part holds enough, the shingles are tried whole.
+    """
+    whole = _best_stretch(shingles, pattern)
+    if whole[0] < pattern.n_needed:
+        return []
+    found = []
+    for start, end in pairwise([0, *np.flatnonzero(shingles == pattern.opening).tolist(), len(shingles)]):
+        n_found, first, stop = _best_stretch(shingles[start:end], pattern)
+        if n_found >= pattern.n_needed:
+            found.append((n_found, start + first, start + stop))
+    return found or [whole]
+
+
 class TemplateFinder:
     """Retrieves and verifies templates in the hashed shingles of one text at a time."""
 
@@ -120,7 +140,8 @@ class TemplateFinder:
         for start, stop in zip(bounds, bounds[1:]):
             distinct = np.unique(self.all_shingles[start:stop])
             n_needed = math.ceil(rules.min_containment * len(distinct) - 1e-9)
-            self._patterns.append(_Pattern(distinct, n_needed, math.ceil(_STRETCH * (stop - start))))
+            stretch = math.ceil(_STRETCH * (stop - start))
+            self._patterns.append(_Pattern(distinct, n_needed, stretch, self.all_shingles[start]))
         self.indexes = [
             BandIndex(window, {i: p for i, p in enumerate(self._patterns) if p.window == window}, rules)
             for window in sorted({pattern.window for pattern in self._patterns})
@@ -136,15 +157,18 @@ class TemplateFinder:
                 window = shingles[start : start + index.window]
                 for template in index.retrieve(window):
                     pattern = self._patterns[template]
-                    n_found, first, stop = _best_stretch(window, pattern)
-                    if n_found >= pattern.n_needed:
+                    for n_found, first, stop in _occurrences(window, pattern):
                         yield Match(n_found / len(pattern.shingles), start + first, start + stop, template)
 
+    def _evidence(self, match: Match) -> int:
+        """The template's shingles that were found, less those that were not."""
+        return round((2 * match.containment - 1) * len(self._patterns[match.template].shingles))
+
     def find(self, shingles: np.ndarray, in_a_template: np.ndarray) -> list[Match]:
-        """The matches in text order. Of overlapping ones, the fullest, then the longest, stays."""
+        """The matches in text order. Of overlapping ones, that with the most evidence, then the fullest, stays."""
         matches = set(self._verified(shingles, in_a_template))
         taken, chosen = np.zeros(len(shingles), bool), []
-        for match in sorted(matches, key=lambda m: (-m.containment, m.first - m.stop, m.template, m.first)):
+        for match in sorted(matches, key=lambda m: (-self._evidence(m), -m.containment, m.template, m.first, -m.stop)):
             if not taken[match.first : match.stop].any():
                 taken[match.first : match.stop] = True
                 chosen.append(match)
@@ -159,8 +183,9 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``licenses``: each notice's ``license``, ``containment``, and ``start`` and ``end`` in code points.
 
-    Case, punctuation and line breaks are ignored. Similar licenses compete for a passage: the best
-    contained wins, and among equals the longer and then the first listed.
+    Case, punctuation and line breaks are ignored. Similar licenses compete for a passage: the one whose
+    found shingles most outnumber its missing ones wins, so a whole license with its owner's name filled in
+    beats a sentence of it. Among equals the best contained wins, and then the first listed.
 
     NULL and empty texts have no notices, and long ones are read whole. Rows are scanned one by one,
     repeated ones alike, and nothing is shuffled. Other columns pass through, except that

@@ -11,6 +11,36 @@ from gazeframe.llm.licenses import MatchRules, TemplateFinder, scan_licenses
 from gazeframe.llm.words import ALPHANUMERIC, hash_shingles, split_words
 from tests.llm.support import ODD_TEXTS, assert_passes_through, by_id, documents, invented_words, prose, with_clashes
 
+# The parts of a BSD notice. Its owner is made up for the tests.
+TWO_CLAUSES = """
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+ * Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+ * Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+"""
+THIRD_CLAUSE = """
+ * Neither the name of Example Labs nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+"""
+DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY EXAMPLE LABS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED.  IN NO EVENT SHALL EXAMPLE LABS OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY
+OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF
+SUCH DAMAGE.
+"""
+
 
 def best_containment(words, template):
     own, theirs = (list(zip(w, w[1:], w[2:])) for w in (words, template))
@@ -49,6 +79,18 @@ def test_every_built_in_notice_is_told_from_its_relatives_and_located(spark):
         assert row.text[notice.start : notice.end] == template.text.upper().rstrip(".")
 
 
+def test_a_bsd_notice_is_found_once_and_whole_alone_or_in_a_row(spark):
+    two = ("BSD-2-Clause", TWO_CLAUSES + DISCLAIMER)
+    three = ("BSD-3-Clause", TWO_CLAUSES + THIRD_CLAUSE + DISCLAIMER)
+    cut_short = ("BSD-3-Clause", TWO_CLAUSES + THIRD_CLAUSE)
+    reserved = ("LicenseRef-Proprietary", "All rights reserved.")
+    cases = [[three], [two], [cut_short], [two, three], [three, two], [reserved, three] * 7]
+    texts = ["".join(text for _, text in case) for case in cases]
+    for row, case in zip(by_id(scan_licenses(documents(spark, texts))), cases, strict=True):
+        found = [(notice.license, row.text[notice.start : notice.end]) for notice in row.licenses]
+        assert found == [(name, text.strip(".\n")) for name, text in case]
+
+
 def test_odd_rows(spark):
     long_text = f"All rights reserved. {prose(random.Random(5), 300_000)} Released under the MIT\nLicense"
     docs = with_clashes(documents(spark, [*ODD_TEXTS, "all rights", "reserved", long_text]))
