@@ -1,6 +1,6 @@
 """Each corpus operator, with its production settings, on the whole tables of a folder.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
 ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), each as ``<table>.parquet``.
 """
 
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from gazeframe.llm import bpe
 from gazeframe.llm.decontamination import decontaminate
+from gazeframe.llm.html_extraction import extract_main_text
 from gazeframe.llm.jaccard_join import near_duplicate_groups
+from gazeframe.llm.junk_classifier import learn_junk_classifier, visible_text
 from gazeframe.llm.lexicon_learning import learn_lexicon
 from gazeframe.llm.licenses import scan_licenses
 from gazeframe.llm.line_dedup import remove_boilerplate
@@ -19,7 +21,7 @@ from gazeframe.llm.masked_lm import score_pseudo_likelihood, train_masked_model
 from gazeframe.llm.quality import assess_quality
 from gazeframe.llm.secret_scan import ENTROPY_KIND, PATTERNS, scan_secrets
 from gazeframe.llm.toxicity import Lexicon, score_toxicity
-from gazeframe.llm.url_reputation import ALLOW, BLOCK, UrlRule, judge_urls, looks_like_spam
+from gazeframe.llm.url_reputation import ALLOW, BLOCK, UrlRule, has_spam_host, judge_urls
 
 TOXIC_FROM = 0.5
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -104,8 +106,13 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict, by rule or by its host's record of pages that look like spam."""
-    return judge_urls(read_table(spark, data_dir, "pages"), looks_like_spam(F.col("html")), URL_RULES)
+    """Each page's verdict, by rule or by its host's record of bad pages.
+
+    A page is bad if it reads like the documents that were rated as junk, or if its host is named like spam.
+    """
+    docs, labels, pages = (read_table(spark, data_dir, name) for name in ("documents", "labels", "pages"))
+    is_junk = learn_junk_classifier(docs, labels, F.col("quality") == 0).is_junk(visible_text(F.col("html")))
+    return judge_urls(pages, F.when(has_spam_host(F.col("url")), True).otherwise(is_junk), URL_RULES)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -143,3 +150,10 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scored = score_pseudo_likelihood(docs, train_masked_model(docs))
     return scored.select("doc_id", "n_tokens", "log_likelihood", "pseudo_perplexity")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text, and the path where its host keeps it."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "content_path", "by_consensus")

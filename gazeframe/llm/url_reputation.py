@@ -6,7 +6,6 @@ level is pulled to the one above is estimated from the data. A host is blocked o
 bound of its posterior is too high, so a few bad pages condemn no host in a good neighbourhood.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -14,20 +13,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gazeframe.llm.columns import ascii_lower, let, text_of
+from gazeframe.llm.columns import text_of
+from gazeframe.llm.urls import SuffixRules, domain_and_suffix, split_url
 from gazeframe.operators.groups import Measured, measure
 from gazeframe.operators.skew import spread_join, store_lookup
 from gazeframe.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# Common public suffixes of more than one label. Any last label is a suffix as well.
-PUBLIC_SUFFIXES = (
-    "ac.jp", "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au",
-    "com.br", "com.cn", "com.mx", "com.tr", "com.tw", "edu.au", "gov.uk", "net.au", "org.au", "org.uk",
-)
-
-# Words that give away gambling, pharmacy and loan spam.
+# Words with which gambling, pharmacy and loan spammers name their hosts.
 SPAM_WORDS = ("bets", "betting", "casino", "cialis", "jackpot", "payday", "pills", "poker", "viagra")
 
 # A prior counts for at least and at most this many pages.
@@ -52,46 +46,12 @@ class ReputationRules:
 
     max_bad_rate: float = 0.4
     z: float = 1.645
-    public_suffixes: Sequence[str] = PUBLIC_SUFFIXES
-
-
-def looks_like_spam(html: Column, spam_words: Sequence[str] = SPAM_WORDS, max_symbols: float = 0.05) -> Column:
-    """A weak label for pages that nobody rated: the visible text has a spam word or too many symbols.
-
-    It is NULL for a page that shows no text.
-    """
-    markup = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w{1,8};"
-
-    def judge(text: Column) -> Column:
-        has_spam_word = text.rlike(rf"(?i)\b(?:{'|'.join(map(re.escape, spam_words))})\b")
-        is_cluttered = F.regexp_count(text, F.lit("[#*$%&|!]")) > max_symbols * F.length(text)
-        return F.when(text.rlike(r"\S"), is_cluttered | has_spam_word)
+    suffixes: SuffixRules = SuffixRules()
 
-    return let(F.regexp_replace(html, markup, " "), judge)
 
-
-def split_url(url: Column) -> tuple[Column, Column]:
-    """The host, lower-cased but with any user and port, and the path. Both are empty without ``://``."""
-    parts = r"://([^/?#]*)([^?#]*)"
-    return ascii_lower(F.regexp_extract(url, parts, 1)), F.regexp_extract(url, parts, 2)
-
-
-def domain_and_suffix(host: Column, public_suffixes: Sequence[str]) -> tuple[Column, Column]:
-    """A host's registered domain and public suffix. An IP address is its own domain, with no suffix."""
-    name = F.regexp_replace(host, r"^.*@|\.?(:[0-9]*)?\z", "")
-    is_address = name.rlike(r"^(\[.*\]|[0-9.]+)\z")
-    n_labels = F.lit(1)
-    for length in sorted({suffix.count(".") + 1 for suffix in public_suffixes}):
-        listed = [suffix for suffix in public_suffixes if suffix.count(".") + 1 == length]
-        n_labels = F.when(F.substring_index(name, ".", -length).isin(listed), length).otherwise(n_labels)
-
-    def last_labels(n: Column) -> Column:
-        return F.call_function("substring_index", name, F.lit("."), -n)
-
-    return (
-        F.when(is_address, name).otherwise(last_labels(n_labels + 1)),
-        F.when(is_address, "").otherwise(last_labels(n_labels)),
-    )
+def has_spam_host(url: Column, spam_words: Sequence[str] = SPAM_WORDS) -> Column:
+    """Whether a whole word of a URL's host advertises spam, which a page's fluent text need not show."""
+    return F.arrays_overlap(F.split(split_url(url)[0], "[^a-z]+"), F.lit(list(spam_words)))
 
 
 def _tally(hosts: DataFrame, *keys: str) -> DataFrame:
@@ -123,9 +83,9 @@ def _shrink(groups: DataFrame, key: str) -> Measured:
     return store_lookup(stored.df.select(key, "load", n, bad, alpha.alias("alpha"), beta.alias("beta")))
 
 
-def host_posteriors(pages: DataFrame, public_suffixes: Sequence[str] = PUBLIC_SUFFIXES) -> Measured:
+def host_posteriors(pages: DataFrame, suffixes: SuffixRules = SuffixRules()) -> Measured:
     """The beta posterior (``alpha``, ``beta``) of each ``host``, from a nullable boolean ``bad``."""
-    domain, suffix = domain_and_suffix(F.col("host"), public_suffixes)
+    domain, suffix = domain_and_suffix(F.col("host"), suffixes)
     hosts = pages.groupBy("host").agg(
         F.count("*").alias("load"), F.count("bad").alias("n_rated"), F.count_if("bad").alias("n_bad")
     )
@@ -178,14 +138,15 @@ def judge_urls(
     posterior ``bad_rate`` and ``bad_rate_lower``. A host without labels inherits from its domain.
 
     URLs that are NULL or lack ``://`` have an empty host and path, and share one reputation. URLs of
-    any length are read whole. Repeated rows each count and are each returned, as are NULL ids. An
-    empty table gives an empty result.
+    any length are read whole, and so is whatever ``is_bad`` reads, such as very long HTML: once, before
+    any shuffle. Repeated rows each count and are each returned, as are NULL ids. Other columns are left
+    behind, whatever their names. An empty table gives an empty result.
     """
     host, path = split_url(text_of(url_column))
     urls = materialize(
         pages.select(F.col(id_column).alias("id"), host.alias("host"), path.alias("path"), is_bad.alias("bad"))
     )
-    rated = spread_join(urls, host_posteriors(urls, reputation.public_suffixes), "host", F.struct("id", "path"))
+    rated = spread_join(urls, host_posteriors(urls, reputation.suffixes), "host", F.struct("id", "path"))
     alpha, beta = F.col("alpha"), F.col("beta")
     bound = lower_bound(alpha, beta, reputation.z)
     rule = _fitting_rule(F.col("host"), F.col("path"), rules)

@@ -1,15 +1,18 @@
 """Every address and page in these tests is made up for them."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gazeframe.llm import queries
-from gazeframe.llm.url_reputation import PUBLIC_SUFFIXES, domain_and_suffix, judge_urls, looks_like_spam, lower_bound
-from tests.llm.support import NO_BROADCAST, by_id, with_clashes
+from gazeframe.llm.url_reputation import judge_urls, lower_bound
+from gazeframe.llm.urls import SuffixRules, domain_and_suffix
+from tests.llm.support import NO_BROADCAST, assert_native, by_id, with_clashes
 from tests.support import settings
 
 
@@ -48,9 +51,74 @@ def test_domains_and_suffixes(spark):
         "me@www.example.com.:8080": ("example.com", "com"),
         "192.0.2.1": ("192.0.2.1", ""),
         "localhost": ("localhost", "localhost"),
+        "www.school.co.id": ("school.co.id", "co.id"),
+        "www.co.test": ("co.test", "test"),
+        "docs.someone.github.io": ("someone.github.io", "github.io"),
+        "github.io": ("github.io", "github.io"),
+        "a.b.c.kobe.jp": ("b.c.kobe.jp", "c.kobe.jp"),
+        "www.city.kobe.jp": ("city.kobe.jp", "kobe.jp"),
+        "a.shop.any.ck": ("shop.any.ck", "any.ck"),
+        "a.www.ck": ("www.ck", "ck"),
+        "": ("", ""),
     }
     hosts = spark.createDataFrame([(host,) for host in cases], "host string")
-    assert hosts.select(*domain_and_suffix(F.col("host"), PUBLIC_SUFFIXES)).collect() == [*cases.values()]
+    assert hosts.select(*domain_and_suffix(F.col("host"))).collect() == [*cases.values()]
+
+
+def test_a_suffix_list_replaces_the_default_rules(spark, tmp_path):
+    (tmp_path / "list.dat").write_text("// made up\n\ntest\n*.deep.test  a note\n!own.deep.test\nbücher.test\n", "utf-8")
+    rules = SuffixRules.from_list(spark, str(tmp_path / "list.dat"))
+    cases = {
+        "a.b.c.deep.test": "b.c.deep.test",
+        "a.own.deep.test": "own.deep.test",
+        "a.b.bücher.test": "b.bücher.test",
+        "a.b.xn--bcher-kva.test": "b.xn--bcher-kva.test",
+        "school.co.id": "co.id",
+    }
+    hosts = spark.createDataFrame([(host,) for host in cases], "host string")
+    assert [row[0] for row in hosts.select(*domain_and_suffix(F.col("host"), rules)).collect()] == [*cases.values()]
+
+
+def plain_posteriors(crawl):
+    """Each host's alpha and beta, from the whole crawl down through its last one, two and all labels."""
+    rated = [bad for _, bad in crawl if bad is not None]
+    posteriors = {host: (sum(rated) + 1, len(rated) - sum(rated) + 1) for host, _ in crawl}
+    for n_labels in (1, 2, 99):
+        group_of = {host: ".".join(host.split(".")[-n_labels:]) for host in posteriors}
+        n = Counter(group_of[host] for host, bad in crawl if bad is not None)
+        n_bad = Counter(group_of[host] for host, bad in crawl if bad)
+        parents = {group: posteriors[host] for host, group in group_of.items()}
+        n_rest = {g: alpha + beta - n[g] for g, (alpha, beta) in parents.items()}
+        mean = {g: min(max((alpha - n_bad[g]) / n_rest[g], 0.001), 0.999) for g, (alpha, _) in parents.items()}
+        several = [g for g in parents if n[g] > 1]
+        excess = sum((n_bad[g] - n[g] * mean[g]) ** 2 / (n[g] * mean[g] * (1 - mean[g])) - 1 for g in several)
+        correlation = max(excess / sum(n[g] - 1 for g in several), 1 / 1001)
+        for host, g in group_of.items():
+            strength = min(max(1 / correlation - 1, 1), n_rest[g])
+            posteriors[host] = (strength * mean[g] + n_bad[g], strength * (1 - mean[g]) + n[g] - n_bad[g])
+    return posteriors
+
+
+@pytest.mark.parametrize("conf", [{}, NO_BROADCAST])
+def test_every_posterior_and_verdict_matches_plain_python(spark, conf):
+    rng, crawl = random.Random(34), []
+    for suffix in range(5):
+        suffix_rate = rng.uniform(0.1, 0.6)
+        for domain in range(rng.randint(1, 8)):
+            domain_rate = rng.betavariate(6 * suffix_rate, 6 * (1 - suffix_rate))
+            for host in range(rng.randint(1, 6)):
+                rate = rng.betavariate(20 * domain_rate, 20 * (1 - domain_rate))
+                labels = (rng.random() < rate if rng.random() < 0.8 else None for _ in range(rng.choice([1, 3, 60])))
+                crawl += [(f"h{host}.d{domain}.test{suffix}", label) for label in labels]
+    with settings(spark, conf):
+        rows = judge(spark, [(f"http://{host}/", bad) for host, bad in crawl])
+    posteriors, z = plain_posteriors(crawl), 1.645
+    for row, (host, _) in zip(rows, crawl, strict=True):
+        n, rate = sum(posteriors[host]), posteriors[host][0] / sum(posteriors[host])
+        bound = (rate + z * z / (2 * n) - z * math.sqrt(rate * (1 - rate) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+        assert (row.bad_rate, row.bad_rate_lower) == pytest.approx((rate, bound), rel=1e-9)
+        assert row.verdict == ("block" if bound > 0.4 else "allow")
+    assert {row.verdict for row in rows} == {"allow", "block"}
 
 
 @pytest.mark.parametrize("conf", [{}, NO_BROADCAST])
@@ -74,20 +142,10 @@ def test_the_bound_is_near_the_beta_quantile(spark, alpha, beta):
     assert bound == pytest.approx(np.quantile(np.random.default_rng(0).beta(alpha, beta, 100_000), 0.05), abs=0.035)
 
 
-def test_weak_labels_read_only_the_visible_text(spark):
-    cases = {
-        "<p>Best CASINO</p>": True,
-        "<p>buy### now$$$</p>": True,
-        '<script>casino("</p>$$$$")</script><!-- pills --><a href="poker">Two alphabets &amp; a cat</a>': False,
-        "<br>": None,
-        None: None,
-    }
-    pages = spark.createDataFrame([(html,) for html in cases], "html string")
-    assert [row[0] for row in pages.select(looks_like_spam(F.col("html"))).collect()] == [*cases.values()]
-
-
 def test_only_the_sample_crawls_spam_hosts_are_blocked_by_reputation(spark, study, corpus):
-    rows = by_id(queries.url_filter(spark, study), "page_id")
+    judged = queries.url_filter(spark, study)
+    rows = by_id(judged, "page_id")
+    assert_native(judged)
     assert [row.page_id for row in rows] == [page["page_id"] for page in corpus["pages"]]
     blocked = {row.host for row in rows if row.rule is None and row.verdict == "block"}
     assert blocked and all(re.search("casino|bets|pills", host) for host in blocked)
