@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Batch jobs want throughput, not short pauses.
@@ -26,6 +28,8 @@ _DEFAULTS = {
     "spark.sql.lightweightPlanChangeValidation": "false",
     # With one session, tasks need not fetch the classes that generated code names.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A task holds about four copies of an Arrow batch outside the JVM's heap, and Spark allows 64 MB each.
+    ARROW_BATCH_SETTING: "7000000",
 }
 
 
@@ -38,6 +42,12 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the library's limit for Arrow batches, unless it names its own."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, _DEFAULTS[ARROW_BATCH_SETTING])
+
+
 def bytes_setting(spark: SparkSession, name: str) -> int:
     """A setting such as '10m', '64MB' or '-1', in bytes."""
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
