@@ -22,6 +22,7 @@ from gazeframe.llm.quality import assess_quality
 from gazeframe.llm.secret_scan import ENTROPY_KIND, PATTERNS, scan_secrets
 from gazeframe.llm.toxicity import Lexicon, score_toxicity
 from gazeframe.llm.url_reputation import ALLOW, BLOCK, UrlRule, has_spam_host, judge_urls
+from gazeframe.session import limit_arrow_batches
 
 TOXIC_FROM = 0.5
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -34,7 +35,8 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the folder's tables."""
+    """One of the folder's tables. Every job starts here, so this also readies a foreign session for long texts."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
