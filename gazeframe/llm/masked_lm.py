@@ -1,9 +1,9 @@
 """Scoring documents by masked pseudo-likelihood under a model of the corpus itself.
 
-Every word is predicted from its neighbours on both sides, and the log-probabilities are summed. A
-network predicts the word's token, and the corpus's exact counts divide that among the token's words,
-so the model grows with the vocabulary. Training sees every token: in each step, tasks train copies
-of the network on their part of one share of the corpus, and the copies are averaged.
+Every word is masked in turn and predicted from its neighbours on both sides, and the log-probabilities are
+summed. The ``window_network`` reads words by their spelling, so the vocabulary has no limit: it says how much
+likelier a word is here than in general, and the word's exact count in the corpus says how likely that is.
+``shard_training`` takes the network through every word of the corpus.
 """
 
 from dataclasses import dataclass
@@ -14,104 +14,63 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gazeframe.llm.batches import binaries, joined_bytes, with_computed
+from gazeframe.llm.batches import with_computed
 from gazeframe.llm.columns import text_of
-from gazeframe.llm.window_network import Network, initial_network, token_log_probabilities, trained
-from gazeframe.llm.word_counts import N_SHARED_TOKENS, HeldVocabulary, gather_vocabulary
+from gazeframe.llm.shard_training import Training, train_network
+from gazeframe.llm.window_network import Network, log_lifts
+from gazeframe.llm.word_counts import HeldCounts, count_words, split_by_frequency
 from gazeframe.llm.words import ALPHANUMERIC, split_words
 from gazeframe.operators.groups import Measured, measure
 from gazeframe.operators.reduction import sum_over_batches
 from gazeframe.operators.skew import spread_join
 from gazeframe.operators.tables import free_name
-from gazeframe.sources.scratch import materialize, scratch_path
-
-
-@dataclass(frozen=True)
-class Training:
-    """The model's size and how it is trained. It has ``n_classes`` squared tokens.
-
-    The network knows a word that is too rare for a token of its own only by its length.
-
-    ``reach`` neighbours on each side are seen. The corpus is dealt into ``n_shares`` shares, and the
-    tasks' networks are averaged after each. Tasks hold the counts of at most ``max_held_words`` words,
-    and the others are joined: that bounds memory, and leaves the scores unchanged.
-    """
-
-    n_classes: int = 80
-    reach: int = 2
-    n_hidden: int = 15
-    n_shares: int = 3
-    n_epochs: int = 1
-    learning_rate: float = 0.1
-    seed: int = 0
-    max_held_words: int = 500_000
-
-    def __post_init__(self) -> None:
-        if not N_SHARED_TOKENS < self.n_classes**2 < 2**16:
-            raise ValueError("n_classes must be from 5 to 255")
+from gazeframe.session import side_by_side
+from gazeframe.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A network with the corpus's word counts: those that tasks hold, and a stored table of the rest."""
+    """A network, the corpus's moments, and the word counts: those that tasks hold, and the rest."""
 
     network: Network
-    vocabulary: HeldVocabulary
+    moments: np.ndarray
+    held: HeldCounts
     tail: Measured
 
 
-def _stored_shares(texts: DataFrame, vocabulary: HeldVocabulary, n_shares: int) -> list[DataFrame]:
-    """The tokenized corpus, stored so that each share can be read alone."""
-
-    def tokenize(part: pa.Array) -> list:
-        words = split_words(part, ALPHANUMERIC)
-        return [binaries(vocabulary.tokens_of(words), 2 * words.bounds)]
-
-    tokens = with_computed(texts, [F.col("text")], tokenize, "tokens binary")
-    tokens = tokens.select("tokens", F.pmod(F.xxhash64("tokens"), n_shares).alias("share"))
-    path = scratch_path(texts.sparkSession)
-    tokens.write.partitionBy("share").parquet(path)
-    stored = texts.sparkSession.read.schema(tokens.schema).parquet(path)
-    return [stored.where(F.col("share") == share).select("tokens") for share in range(n_shares)]
+def _summed_moments(network: Network, counts: pa.RecordBatch) -> np.ndarray:
+    return network.summed_moments(counts["word"], counts["n"].to_numpy()).ravel()
 
 
-def _weighted_copy(network: Network, rate: float, seed: int, batch: pa.RecordBatch) -> np.ndarray:
-    """A batch's number of tokens, followed by that many times the network trained on it."""
-    data, bounds = joined_bytes(batch["tokens"])
-    tokens = np.frombuffer(data, "<u2")
-    return len(tokens) * np.append(1.0, trained(network, tokens, bounds // 2, rate, seed).flattened())
+def train_masked_model(
+    docs: DataFrame, training: Training = Training(), id_column: str = "doc_id", text_column: str = "text"
+) -> MaskedModel:
+    """Count and train on every word. The model is the same for any order and partitioning of the rows.
 
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. NULL and empty
+    texts have none, and long ones are read whole. Repeated rows are all counted, and trained on once. Ids
+    only spread copies over the shards, and may be NULL. A corpus without words gives an untrained model.
+    """
+    texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).cast("binary").alias("text"))
+    network, counts = side_by_side(
+        docs.sparkSession, lambda: train_network(texts, training), lambda: materialize(count_words(texts.drop("id")))
+    )
+    sums, size = sum_over_batches(counts, partial(_summed_moments, network)), training.width + 1
+    moments = np.eye(size) if sums is None else sums.reshape(size, size) / sums[-1]
+    return MaskedModel(network, moments, *split_by_frequency(counts, training.max_held_words))
 
-def train_masked_model(docs: DataFrame, training: Training = Training(), text_column: str = "text") -> MaskedModel:
-    """Train on every word of every row. Only the held words and sums of networks leave the executors.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. Equally
-    frequent ones get tokens in byte order. The result is repeatable for the same files and settings,
-    but differs slightly with the partitioning. A corpus without words gives a flat model.
-    """
-    texts = docs.select(F.make_valid_utf8(text_of(text_column)).alias("text"))
-    vocabulary, tail = gather_vocabulary(texts, training.n_classes**2, training.max_held_words)
-    network = initial_network(vocabulary.totals, training.n_classes, training.reach, training.n_hidden, training.seed)
-    for step, share in enumerate(_stored_shares(texts, vocabulary, training.n_shares) * training.n_epochs):
-        rate = training.learning_rate / (step + 1) ** 0.5
-        total = sum_over_batches(share, partial(_weighted_copy, network, rate, training.seed + step))
-        if total is not None and total[0]:
-            network = network.filled_from(total[1:] / total[0])
-    return MaskedModel(network, vocabulary, tail)
-
-
-def _score_without_tail(network: Network, vocabulary: HeldVocabulary, texts: pa.Array) -> list:
+def _score_without_tail(network: Network, moments: np.ndarray, held: HeldCounts, texts: pa.Array) -> list:
     """Each text's length, its log-likelihood but for the counts in the tail, and the words to look up there."""
     words = split_words(texts, ALPHANUMERIC)
-    tokens, lengths = vocabulary.tokens_of(words), np.diff(words.bounds)
-    log_shares, missing = vocabulary.log_shares(words, tokens)
-    each = token_log_probabilities(network, tokens, words.bounds) + log_shares
+    (each, missing), lengths = held.log_frequencies(words), np.diff(words.bounds)
+    each += log_lifts(network, moments, network.spell_texts(words))
     return [lengths, np.bincount(np.repeat(np.arange(len(texts)), lengths), each, len(texts)).astype(float), missing]
 
 
 def _scores(texts: DataFrame, model: MaskedModel) -> DataFrame:
     """``n_tokens`` and ``log_likelihood`` for each distinct ``id`` and ``text_hash``."""
-    score = partial(_score_without_tail, model.network, model.vocabulary)
+    score = partial(_score_without_tail, model.network, model.moments, model.held)
     rows = with_computed(texts, [F.col("text")], score, "n_tokens long, term double, missing array<binary>")
     rows = materialize(rows.drop("text"))
     asked = rows.select("id", "text_hash", F.explode("missing").alias("word"))
@@ -137,7 +96,7 @@ def score_pseudo_likelihood(
     text = text_of(text_column)
     identity = [F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash")]
     key, score = free_name(docs, "document"), free_name(docs, "score")
-    scores = _scores(docs.select(*identity, F.make_valid_utf8(text).alias("text")), model)
+    scores = _scores(docs.select(*identity, text.cast("binary").alias("text")), model)
     scores = scores.select(F.struct("id", "text_hash").alias(key), F.struct("n_tokens", "log_likelihood").alias(score))
     scored = docs.withColumn(key, F.struct(*identity)).join(measure(scores).as_lookup(), key, "left")
     n_tokens, log_likelihood = F.col(score)["n_tokens"], F.col(score)["log_likelihood"]

@@ -1,151 +1,200 @@
-"""A small network that predicts a token from its neighbours on both sides, in NumPy.
+"""A small network that predicts a word from its neighbours on both sides, in NumPy, for any vocabulary.
 
-Each neighbour adds a vector that depends on the token and on its offset, and the sum, clipped to
-[-1, 1], is the hidden layer. The softmax is factored: first one of ``n`` classes, then one of the class's ``n``
-tokens, so that a prediction costs ``2n`` scores instead of ``n`` squared.
+The network has no list of words. A word's vector is the sum of the vectors of its hashed *pieces*: its
+opening, its ending and the word as a whole (Bojanowski, Grave, Joulin and Mikolov 2017). The neighbours'
+vectors pass through a hidden layer to a *query*, and a word's odds are its count in the corpus times
+``1 + (query . vector) ** 2``. In this spherical softmax (de Brébisson and Vincent 2016) the odds of all words
+add up to a quadratic form in the corpus's *moments*, the mean of ``vector x vector`` over its running words:
+
+    P(word | neighbours) = P(word) * (1 + (query . vector) ** 2) / (1 + query . moments . query).
+
+The fraction is the word's *lift*. The probabilities add up to exactly one over the whole vocabulary, yet a
+prediction costs the same however large that is.
 """
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 
-from gazeframe.llm.batches import bounds_of, ranges
+from gazeframe.llm.batches import bounds_of, joined_bytes, ranges
+from gazeframe.llm.words import Words
 
-BATCH_TOKENS = 4096
+_AFFIX_BYTES = 3
+_EDGE = 0
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-_INITIAL_SCALE = 0.1
-_INITIAL_SQUARES = 1.0
-_SQUARINGS = 7
+# A step of training predicts so many strips of so many consecutive words.
+_STRIPS, _STRIP_WORDS = 64, 28
+_SCORING_WORDS = 2048
+_INITIAL_SQUARES = 1e-2
+# The layers learn at this share of the pieces' rate, or they would saturate before words have drawn apart.
+_LAYER_PACE = 0.3
 
 
 class Network(NamedTuple):
-    """The parameters. The hidden layer has an extra unit that is always 1, and carries the biases.
+    """The parameters. Row 0 of ``pieces`` stands for the edge of a text."""
+
+    pieces: np.ndarray
+    window: np.ndarray
+    hidden_bias: np.ndarray
+    output: np.ndarray
+    output_bias: np.ndarray
+
+    @property
+    def reach(self) -> int:
+        return self.window.shape[1] // self.pieces.shape[1] // 2
+
+    def spell(self, words: pa.Array) -> np.ndarray:
+        """The rows of the three pieces of each non-empty word, as one column per word."""
+        data, bounds = joined_bytes(words)
+        data, keys = np.frombuffer(data, np.uint8), np.empty((3, len(words)), np.uint64)
+        keys[0], keys[1], keys[2] = np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(False)), np.uint64), 1, 2
+        for i in range(_AFFIX_BYTES):
+            keys[1:] <<= np.uint64(8)
+            keys[1:] |= data.take([bounds[:-1] + i, bounds[1:] - 1 - i], mode="clip") * (np.diff(bounds) > i)
+        return 1 + ((keys * _ODD_MULTIPLIER >> np.uint64(32)) % np.uint64(len(self.pieces) - 1)).astype(np.int32)
+
+    def spell_texts(self, words: Words) -> np.ndarray:
+        """The pieces of the running words of some texts, with ``reach`` edges around each text."""
+        lengths = np.diff(words.bounds)
+        starts = bounds_of(lengths + self.reach) + self.reach
+        codes = np.zeros(starts[-1], np.intp)
+        codes[ranges(starts[:-1], lengths)] = words.codes + 1
+        return np.insert(self.spell(words.distinct), 0, _EDGE, axis=1).take(codes, axis=1)
+
+    def vectors(self, spelling: np.ndarray) -> np.ndarray:
+        """One column per word. The last row is always one."""
+        vectors = np.ones((self.pieces.shape[1] + 1, spelling.shape[1]), np.float32)
+        vectors[:-1] = self.pieces.take(spelling, axis=0).sum(axis=0).T
+        return vectors
+
+    def summed_moments(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
+        """The sum of ``vector x vector`` over so many occurrences of each word."""
+        vectors = self.vectors(self.spell(words)).astype(float)
+        return (vectors * counts) @ vectors.T
+
+
+def initial_network(n_pieces: int, width: int, n_hidden: int, reach: int, seed: int) -> Network:
+    """A random network, whose lifts are near one."""
+    random, n_inputs = np.random.default_rng(seed), 2 * reach * width
+    shapes = [(n_pieces, width), (n_hidden, n_inputs), (n_hidden, 1), (width + 1, n_hidden), (width + 1, 1)]
+    scales = [0.05, n_inputs**-0.5, 0.0, n_hidden**-0.5, 0.0]
+    network = Network(*(random.standard_normal(shape, np.float32) * scale for shape, scale in zip(shapes, scales)))
+    network.output_bias[-1] = 1
+    return network
 
-    ``embeddings`` is indexed by offset, token and unit; its last token is the edge of the text.
-    ``class_weights`` is indexed by class and unit, and ``token_weights`` by class, member and unit.
-    """
 
-    embeddings: np.ndarray
-    class_weights: np.ndarray
-    token_weights: np.ndarray
+def _dot(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return (one * other).sum(axis=0)
+
+
+class _Pass:
+    """The forward pass for all but the first and last ``reach`` of some running words, one column each."""
+
+    def __init__(self, network: Network, spelling: np.ndarray):
+        vectors, n = network.vectors(spelling), spelling.shape[1] - 2 * network.reach
+        self.network = network
+        self.offsets = [np.s_[:, start : start + n] for start in range(2 * network.reach + 1)]
+        self.masked = self.offsets.pop(network.reach)
+        self.answers = vectors[self.masked]
+        self.neighbours = np.concatenate([vectors[:-1][offset] for offset in self.offsets])
+        self.hidden = np.tanh(network.window @ self.neighbours + network.hidden_bias)
+        self.queries = network.output @ self.hidden + network.output_bias
+        self.matches = _dot(self.queries, self.answers)
+
+    def lifts(self, moments: np.ndarray) -> np.ndarray:
+        return (1 + self.matches**2) / (1 + _dot(self.queries, moments @ self.queries))
+
+    def gradient(self, counted: np.ndarray) -> Network:
+        """Of minus half the summed log lifts of the ``counted`` words, with the moments of these words.
+
+        In place of the pieces' gradient comes that of the running words' vectors.
+        """
+        network, answers, queries = self.network, self.answers * counted, self.queries
+        spread = (answers @ self.answers.T / counted.sum()) @ queries
+        raising, lowering = counted * self.matches / (1 + self.matches**2), counted / (1 + _dot(queries, spread))
+        to_queries = lowering * spread - raising * answers
+        to_answers = ((queries * lowering) @ queries.T / counted.sum()) @ answers - raising * queries
+        to_summed = (network.output.T @ to_queries) * (1 - self.hidden**2)
+
+        to_vectors = np.zeros((len(answers) - 1, len(counted) + 2 * network.reach), np.float32)
+        to_vectors[self.masked] = to_answers[:-1]
+        to_neighbours = (network.window.T @ to_summed).reshape(len(self.offsets), len(to_vectors), -1)
+        for offset, gradient in zip(self.offsets, to_neighbours, strict=True):
+            to_vectors[offset] += gradient
+        return Network(
+            to_vectors,
+            to_summed @ self.neighbours.T,
+            to_summed.sum(axis=1, keepdims=True),
+            to_queries @ self.hidden.T,
+            to_queries.sum(axis=1, keepdims=True),
+        )
+
+
+def log_lifts(network: Network, moments: np.ndarray, spelling: np.ndarray) -> np.ndarray:
+    """The log of every word's lift, with itself masked, in the result of ``spell_texts``."""
+    reach, moments, lifts = network.reach, moments.astype(np.float32), [np.empty(0)]
+    for start in range(0, spelling.shape[1] - 2 * reach, _SCORING_WORDS):
+        lifts.append(_Pass(network, spelling[:, start : start + _SCORING_WORDS + 2 * reach]).lifts(moments))
+    return np.log(np.concatenate(lifts)[spelling[0, reach:-reach] != _EDGE])
+
+
+class Learner(NamedTuple):
+    """A network with Adagrad's sums of squared gradients: one per piece, and one per other parameter."""
+
+    network: Network
+    squares: Network
+
+    @classmethod
+    def starting_from(cls, network: Network) -> Self:
+        parts = network._replace(pieces=network.pieces[:, 0])
+        return cls(network, Network(*(np.full_like(part, _INITIAL_SQUARES) for part in parts)))
 
     def flattened(self) -> np.ndarray:
-        return np.concatenate([part.ravel() for part in self])
-
-    def filled_from(self, flat: np.ndarray) -> "Network":
-        """A network of this shape with the values of a flattened one."""
-        pieces = np.split(flat.astype(np.float32), np.cumsum([part.size for part in self])[:-1])
-        return Network(*(piece.reshape(part.shape) for piece, part in zip(pieces, self, strict=True)))
-
-
-def initial_network(counts: np.ndarray, n_classes: int, reach: int, n_hidden: int, seed: int) -> Network:
-    """A network that predicts about the smoothed frequencies of ``counts``, whatever the context."""
-    random = np.random.default_rng(seed)
-    shapes = [(2 * reach, len(counts) + 1, n_hidden), (n_classes, n_hidden + 1), (n_classes, n_classes, n_hidden + 1)]
-    network = Network(*(random.normal(0, _INITIAL_SCALE, shape).astype(np.float32) for shape in shapes))
-    smoothed = counts.reshape(n_classes, n_classes) + 0.1
-    network.class_weights[:, -1] = np.log(smoothed.sum(axis=1) / smoothed.sum())
-    network.token_weights[:, :, -1] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    return network
-
-
-class _Batch:
-    """The forward pass for some tokens, which are sorted by class. Matrices have one column per token."""
-
-    def __init__(self, network: Network, padded: np.ndarray, places: np.ndarray):
-        n_offsets, _, n_hidden = network.embeddings.shape
-        n_classes = len(network.class_weights)
-        self.order = np.argsort((padded[places] // n_classes).astype(np.uint8), kind="stable")
-        places = places[self.order]
-        classes, members = np.divmod(padded[places].astype(np.intp), n_classes)
-        self.answers = np.stack([classes, n_classes + members]) * len(places) + np.arange(len(places))
-        edges = np.searchsorted(classes, np.arange(n_classes + 1)).tolist()
-        self.groups = [(k, slice(edges[k], edges[k + 1])) for k in range(n_classes) if edges[k] < edges[k + 1]]
-        steps = [step for step in range(-n_offsets // 2, n_offsets // 2 + 1) if step]
-        self.neighbours = [padded[places + step].astype(np.intp) for step in steps]
-
-        summed = np.zeros((len(places), n_hidden), np.float32)
-        for table, tokens in zip(network.embeddings, self.neighbours, strict=True):
-            summed += table.take(tokens, axis=0)
-        self.hidden = np.ones((n_hidden + 1, len(places)), np.float32)
-        self.hidden[:-1] = np.minimum(np.maximum(summed, -1, out=summed), 1, out=summed).T
-
-        # Scores of the classes, and below them of the members of each token's own class.
-        scores = np.empty((2, n_classes, len(places)), np.float32)
-        np.matmul(network.class_weights, self.hidden, out=scores[0])
-        for k, group in self.groups:
-            np.matmul(network.token_weights[k], self.hidden[:, group], out=scores[1, :, group])
-        self.odds = _exponentiate(scores)
-        self.totals = self.odds.sum(axis=1)
-
-    def log_probabilities(self) -> np.ndarray:
-        """Of each token given its neighbours, in the order in which the tokens were given."""
-        result = np.empty(len(self.order))
-        result[self.order] = np.log(self.odds.take(self.answers) / self.totals).sum(axis=0)
-        return result
-
-    def gradient(self, network: Network) -> Network:
-        """The gradient of the summed cross-entropy. This uses the batch up."""
-        errors = self.odds
-        errors *= 1 / self.totals[:, None]
-        errors.ravel()[self.answers] -= 1
-        to_hidden = network.class_weights.T @ errors[0]
-        to_members = np.zeros_like(network.token_weights)
-        for k, group in self.groups:
-            to_hidden[:, group] += network.token_weights[k].T @ errors[1, :, group]
-            np.matmul(errors[1, :, group], self.hidden[:, group].T, out=to_members[k])
-        to_sum = (to_hidden * (np.abs(self.hidden) < 1))[:-1].astype(float)
-        to_embeddings = np.empty_like(network.embeddings)
-        for table, tokens in zip(to_embeddings, self.neighbours, strict=True):
-            for unit, values in enumerate(to_sum):
-                table[:, unit] = np.bincount(tokens, values, len(table))
-        return Network(to_embeddings, errors[0] @ self.hidden.T, to_members)
-
-
-def _exponentiate(scores: np.ndarray) -> np.ndarray:
-    """``exp`` in place as ``(1 + x/128) ** 128``, which takes a third of the time.
-
-    Shares are normalised afterwards, so they are true probabilities all the same. The limits keep
-    them positive and finite.
-    """
-    scores *= 2.0**-_SQUARINGS
-    scores += 1
-    np.minimum(np.maximum(scores, 0.75, out=scores), 1.25, out=scores)
-    for _ in range(_SQUARINGS):
-        np.square(scores, out=scores)
-    return scores
-
-
-def _pad(network: Network, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Put edge tokens around every text. Returns them all, and the places of the real ones."""
-    reach, edge = len(network.embeddings) // 2, network.embeddings.shape[1] - 1
-    lengths = np.diff(bounds)
-    starts = bounds_of(lengths + reach) + reach
-    places = ranges(starts[:-1], lengths)
-    padded = np.full(starts[-1], edge, np.uint16)
-    padded[places] = tokens
-    return padded, places
-
-
-def token_log_probabilities(network: Network, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The log-probability of every token, with itself masked, in texts given end to end."""
-    padded, places = _pad(network, tokens, bounds)
-    result = np.empty(len(tokens))
-    for start in range(0, len(tokens), BATCH_TOKENS):
-        batch = slice(start, start + BATCH_TOKENS)
-        result[batch] = _Batch(network, padded, places[batch]).log_probabilities()
-    return result
-
-
-def trained(network: Network, tokens: np.ndarray, bounds: np.ndarray, rate: float, seed: int) -> Network:
-    """A copy of the network after one pass of Adagrad over all the tokens, in random order."""
-    network = Network(*(part.copy() for part in network))
-    squares = [np.full_like(part, _INITIAL_SQUARES) for part in network]
-    padded, places = _pad(network, tokens, bounds)
-    np.random.default_rng(seed).shuffle(places)
-    for start in range(0, len(places), BATCH_TOKENS):
-        batch = _Batch(network, padded, places[start : start + BATCH_TOKENS])
-        for part, total, gradient in zip(network, squares, batch.gradient(network), strict=True):
-            total += gradient**2
-            part -= rate * gradient / np.sqrt(total)
-    return network
+        return np.concatenate([part.ravel() for part in (*self.network, *self.squares)])
+
+    def filled_from(self, flat: np.ndarray) -> Self:
+        """A learner of this shape with a copy of the values of a flattened one."""
+        like = (*self.network, *self.squares)
+        values = np.split(flat.astype(np.float32), np.cumsum([part.size for part in like])[:-1])
+        parts = [own.reshape(part.shape) for own, part in zip(values, like, strict=True)]
+        return Learner(Network(*parts[: len(self.network)]), Network(*parts[len(self.network) :]))
+
+    def learn(self, spelling: np.ndarray, rate: float, seed: int) -> None:
+        """Mask and predict every word in the result of ``spell_texts`` once, strip by strip in random order."""
+        reach = self.network.reach
+        starts = np.random.default_rng(seed).permutation(np.arange(0, spelling.shape[1], _STRIP_WORDS))
+        offsets = np.arange(_STRIP_WORDS + 2 * reach)
+        is_inner = (offsets >= reach) & (offsets < reach + _STRIP_WORDS)
+        for strips in np.array_split(starts, -(-len(starts) // _STRIPS)):
+            batch = spelling.take(strips[:, None] + offsets, axis=1, mode="clip")
+            counted = (is_inner & (batch[0] != _EDGE)).ravel()[reach:-reach].astype(np.float32)
+            if counted.any():
+                self._step(batch.reshape(len(batch), -1), counted, rate)
+
+    def _step(self, spelling: np.ndarray, counted: np.ndarray, rate: float) -> None:
+        to_vectors, *to_layers = _Pass(self.network, spelling).gradient(counted)
+        for part, squares, gradient in zip(self.network[1:], self.squares[1:], to_layers, strict=True):
+            squares += gradient**2
+            part -= _LAYER_PACE * rate * gradient / np.sqrt(squares)
+        rows, gradient = _sum_by_piece(spelling, to_vectors, len(self.network.pieces))
+        squares = self.squares.pieces[rows] + np.einsum("ij,ij->i", gradient, gradient) / len(to_vectors)
+        gradient *= (rate / np.sqrt(squares))[:, None]
+        self.squares.pieces[rows], self.network.pieces[rows] = squares, self.network.pieces.take(rows, 0) - gradient
+
+
+def _sum_by_piece(spelling: np.ndarray, columns: np.ndarray, n_pieces: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pieces of some words, found without sorting, and for each the sum of its words' columns."""
+    pieces, slots = spelling.ravel().astype(np.intp), np.empty(n_pieces, np.int32)
+    slots[pieces] = places = np.arange(len(pieces), dtype=np.int32)
+    distinct = pieces.compress(slots[pieces] == places)
+    slots[distinct] = places[: len(distinct)]
+    sums = np.zeros((len(distinct), len(columns)), np.float32)
+    # Seen as complex numbers, two values are added at a time.
+    pairs, addends = sums.view(np.complex64), np.ascontiguousarray(columns.T).view(np.complex64).ravel()
+    cells = np.arange(pairs.size).reshape(pairs.shape)
+    for own in slots[pieces].reshape(spelling.shape):
+        np.add.at(pairs.ravel(), cells.take(own, axis=0).ravel(), addends)
+    return distinct, sums

@@ -1,8 +1,7 @@
-"""The whole vocabulary of a corpus, with exact counts, for models that have few tokens.
+"""The whole vocabulary of a corpus, with exact counts.
 
-The commonest words are tokens of their own. Every other word shares a token with those of its length,
-and takes the part of it that its count earns. Tasks hold the counts of a bounded number of frequent
-words. The long tail grows with the corpus, so it stays a table, to be joined.
+Tasks hold the counts of a bounded number of frequent words. The long tail grows with the corpus, so it
+stays a table, to be joined.
 """
 
 from dataclasses import dataclass
@@ -10,17 +9,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gazeframe.llm.batches import bounds_of, lengths_of, slices
+from gazeframe.llm.batches import bounds_of, slices
 from gazeframe.llm.words import ALPHANUMERIC, Words, split_words
 from gazeframe.operators.groups import Measured
 from gazeframe.operators.skew import store_lookup
-from gazeframe.sources.scratch import materialize
-
-# One shared token per length in bytes, the last for all longer words.
-N_SHARED_TOKENS = 24
 
 # Longer words go to the tail however frequent they are, which bounds the bytes that tasks hold.
 _LONGEST_HELD_WORD = 64
@@ -28,37 +23,26 @@ _COUNTING_BYTES = 1 << 23
 
 
 @dataclass(frozen=True)
-class HeldVocabulary:
-    """The part of a vocabulary that every task holds. The shared tokens come first, then ``own_words``.
-
-    ``totals`` counts each token's occurrences, and ``frequent_counts`` those of ``frequent_words``.
-    """
+class HeldCounts:
+    """The ``counts`` of the frequent ``words``, which every task holds, and the corpus's ``n_words`` in all."""
 
-    own_words: pa.Array
-    totals: np.ndarray
-    frequent_words: pa.Array
-    frequent_counts: np.ndarray
+    words: pa.Array
+    counts: np.ndarray
+    n_words: int
 
-    def tokens_of(self, words: Words) -> np.ndarray:
-        """The token of every word."""
-        own = pc.index_in(words.distinct, self.own_words).fill_null(-1).to_numpy()
-        shared = np.minimum(lengths_of(words.distinct), N_SHARED_TOKENS) - 1
-        return np.where(own < 0, shared, own + N_SHARED_TOKENS).astype("<u2")[words.codes]
-
-    def log_shares(self, words: Words, tokens: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-        """The log of every word's share of its token, and each text's list of the words that are not held.
+    def log_frequencies(self, words: Words) -> tuple[np.ndarray, pa.Array]:
+        """The log of every word's share of the corpus, and each text's list of the words that are not held.
 
         Those count as seen once here. Adding the log of their count in the tail makes the share exact.
         """
-        # The hash table is built on the few words at hand. The other frequent words land in a spare slot.
+        # The hash table is built on the few words at hand. The other held words land in a spare slot.
         counts = np.ones(len(words.distinct) + 1)
-        counts[pc.index_in(self.frequent_words, words.distinct).fill_null(-1).to_numpy()] = self.frequent_counts
+        counts[pc.index_in(self.words, words.distinct).fill_null(-1).to_numpy()] = self.counts
         log_counts = np.log(counts)[words.codes]
-        is_shared = tokens < N_SHARED_TOKENS
-        is_missing = is_shared & (log_counts == 0)
+        is_missing = log_counts == 0
         missing = words.distinct.take(words.codes[is_missing])
         return (
-            is_shared * (log_counts - np.log(self.totals + 1)[tokens]),
+            log_counts - np.log(max(self.n_words, 1)),
             pa.LargeListArray.from_arrays(bounds_of(is_missing)[words.bounds], missing),
         )
 
@@ -75,41 +59,17 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _is_frequent(levels: dict[int, int], max_words: int) -> Column:
-    """Selects the highest levels of frequency that together have at most ``max_words`` words."""
-    highest_first = sorted(levels, reverse=True)
-    n_fitting = np.searchsorted(np.cumsum([levels[level] for level in highest_first]), max_words, "right")
-    return F.col("level").isin(highest_first[:n_fitting])
-
-
-def gather_vocabulary(texts: DataFrame, n_tokens: int, max_held_words: int) -> tuple[HeldVocabulary, Measured]:
-    """Count all words of the column ``text``. Returns what tasks hold, and the tail as ``word`` and ``n``.
+def split_by_frequency(counts: DataFrame, max_held_words: int) -> tuple[HeldCounts, Measured]:
+    """Split the stored result of ``count_words`` into what tasks hold, and the tail as ``word`` and ``n``.
 
-    Equally frequent words get tokens in byte order. Words seen once need no entry anywhere.
+    Equally frequent words stay together. Words seen once need no entry anywhere.
     """
-    length, n = F.length("word"), F.col("n")
-    counts = materialize(count_words(texts)).withColumns(
-        {
-            "shared_token": F.least(length, F.lit(N_SHARED_TOKENS)) - 1,
-            # Four levels per doubling of the count, so there are at most 256. Level 0 is never held.
-            "level": F.when(length <= _LONGEST_HELD_WORD, F.floor(4 * F.log2(n))).otherwise(0),
-        }
-    )
-    short = counts.where(length <= _LONGEST_HELD_WORD)
-    commonest = short.orderBy(n.desc(), "word").limit(n_tokens - N_SHARED_TOKENS).collect()
-    histogram = counts.groupBy("shared_token", "level").agg(F.sum(n), F.count("*")).collect()
-
-    totals, levels = np.zeros(n_tokens), {}
-    for token, level, n_occurrences, n_words in histogram:
-        totals[token] += n_occurrences
-        if level:
-            levels[level] = levels.get(level, 0) + n_words
-    for token, row in enumerate(commonest, N_SHARED_TOKENS):
-        totals[token] = row.n
-        totals[row.shared_token] -= row.n
-
-    is_frequent = _is_frequent(levels, max_held_words)
-    frequent = counts.where(is_frequent).select("word", "n").toArrow()
-    own_words = pa.array([bytes(row.word) for row in commonest], pa.binary())
-    held = HeldVocabulary(own_words, totals, frequent["word"].combine_chunks(), frequent["n"].to_numpy())
-    return held, store_lookup(counts.where(~is_frequent & (n > 1)).select("word", n, n.alias("load")))
+    # Four levels per doubling of the count, so there are at most 256. Level 0 is never held.
+    n = F.col("n")
+    level = F.when(F.length("word") <= _LONGEST_HELD_WORD, F.floor(4 * F.log2(n))).otherwise(0)
+    histogram = sorted(counts.groupBy(level).agg(F.count("*"), F.sum(n)).collect(), reverse=True)
+    levels, n_distinct, n_running = np.array(histogram, np.int64).reshape(-1, 3).T
+    is_held = level.isin(levels[(levels > 0) & (np.cumsum(n_distinct) <= max_held_words)].tolist())
+    frequent = counts.where(is_held).toArrow()
+    held = HeldCounts(frequent["word"].combine_chunks(), frequent["n"].to_numpy(), int(n_running.sum()))
+    return held, store_lookup(counts.where(~is_held & (n > 1)).withColumn("load", n))

@@ -1,14 +1,19 @@
 import math
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gazeframe.llm import queries
-from gazeframe.llm.masked_lm import Training, score_pseudo_likelihood, train_masked_model
-from gazeframe.llm.window_network import initial_network, token_log_probabilities, trained
+from gazeframe.llm.masked_lm import score_pseudo_likelihood, train_masked_model
+from gazeframe.llm.shard_training import Training
+from gazeframe.llm.window_network import Learner, initial_network, log_lifts
 from gazeframe.llm.word_counts import count_words
+from gazeframe.llm.words import ALPHANUMERIC, split_words
+from gazeframe.sources.scratch import materialize
 from tests.llm.support import (
     NO_BROADCAST,
     ODD_TEXTS,
@@ -24,40 +29,65 @@ from tests.support import settings
 
 @pytest.fixture
 def network():
-    return initial_network(np.arange(25.0), n_classes=5, reach=2, n_hidden=4, seed=1)
+    start = initial_network(n_pieces=500, width=4, n_hidden=5, reach=2, seed=1)
+    return start._replace(pieces=20 * start.pieces)
+
+
+def spelled(network, texts):
+    return network.spell_texts(split_words(pa.array(texts), ALPHANUMERIC))
+
+
+def brute_force(network, corpus, texts):
+    """Each text's log-likelihood, one word at a time, against the odds of every word of the vocabulary."""
+    counts = Counter(word for text in corpus for word in alphanumeric_words(text))
+
+    @cache
+    def vector(word):
+        rows = network.spell(pa.array([word.encode()]))[:, 0] if word else [0, 0, 0]
+        return network.pieces[rows].sum(axis=0, dtype=float)
+
+    vocabulary, n = np.array([[*vector(word), 1] for word in counts]), np.array(list(counts.values()))
+    for words in map(alphanumeric_words, texts):
+        padded, log_likelihood = [None, None, *words, None, None], 0.0
+        for at, word in enumerate(words):
+            around = np.concatenate([vector(padded[at + offset]) for offset in (0, 1, 3, 4)])[:, None]
+            query = (network.output @ np.tanh(network.window @ around + network.hidden_bias) + network.output_bias)[:, 0]
+            odds = max(counts[word], 1) * (1 + (query @ [*vector(word), 1]) ** 2)
+            log_likelihood += math.log(odds / (n @ (1 + (vocabulary @ query) ** 2)))
+        yield log_likelihood
+
+
+def log_probabilities(network, corpus, texts):
+    """Every word's log-probability by the batched network."""
+    running = [word for text in corpus for word in alphanumeric_words(text)]
+    moments, counts = network.summed_moments(pa.array(running).cast(pa.binary()), 1 / len(running)), Counter(running)
+    frequencies = [counts[word] / len(running) for text in texts for word in alphanumeric_words(text)]
+    return log_lifts(network, moments, spelled(network, texts)) + np.log(frequencies)
 
 
 def test_batched_scores_equal_one_token_at_a_time(network):
-    def share(scores, answer):
-        odds = (1 + scores / 128) ** 128
-        return odds[answer] / odds.sum()
-
-    rng = np.random.default_rng(2)
-    texts, expected = [rng.integers(0, 25, n) for n in (1, 0, 3, 5000, 7)], []
-    for text in texts:
-        padded = [25, 25, *text, 25, 25]
-        for at, token in enumerate(text):
-            around = padded[at : at + 2] + padded[at + 3 : at + 5]
-            hidden = np.append(np.clip(network.embeddings[range(4), around].sum(axis=0), -1, 1), 1.0)
-            group, member = divmod(token, 5)
-            chance = share(network.class_weights @ hidden, group) * share(network.token_weights[group] @ hidden, member)
-            expected.append(math.log(chance))
-    found = token_log_probabilities(network, np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
-    assert found == pytest.approx(expected, abs=1e-3)
+    rng = random.Random(2)
+    words = [word[: rng.randint(1, 8)] for word in invented_words(rng, 300)]
+    texts = [" ".join(rng.choices(words, k=n)) for n in (1, 0, 3, 5000, 7)]
+    found = np.split(log_probabilities(network, texts, texts), [1, 1, 4, 5004])
+    assert [each.sum() for each in found] == pytest.approx(list(brute_force(network, texts, texts)), rel=1e-6)
 
 
 def test_the_probabilities_at_a_masked_place_sum_to_one(network):
-    tokens = np.array([[3, 8, masked, 1, 20] for masked in range(25)]).ravel()
-    assert np.exp(token_log_probabilities(network, tokens, np.arange(26) * 5)[2::5]).sum() == pytest.approx(1, abs=1e-4)
+    rng = random.Random(4)
+    corpus = [" ".join(rng.choices(invented_words(rng, 20_000), k=50_000))]
+    first, second, *vocabulary = sorted(set(corpus[0].split()))
+    texts = [f"{first} {second} {masked} {second} {first}" for masked in [first, second, *vocabulary]]
+    assert np.exp(log_probabilities(network, corpus, texts)[2::5]).sum() == pytest.approx(1, abs=1e-4)
 
 
 @pytest.mark.parametrize("place", [0, 1])
-def test_either_side_alone_predicts_a_held_out_token(network, place):
-    first = np.random.default_rng(3).integers(0, 4, 200_000)
-    pairs = np.column_stack([first, 5 * first + 7])
+def test_either_side_alone_predicts_a_held_out_token(place):
+    pairs = [f"left{i} right{i}" for i in np.random.default_rng(3).integers(0, 4, 200_000)]
+    learner = Learner.starting_from(initial_network(n_pieces=500, width=12, n_hidden=16, reach=2, seed=1))
     for epoch in range(2):
-        network = trained(network, pairs[100:].ravel(), np.arange(len(pairs) - 99) * 2, rate=0.2, seed=epoch)
-    assert np.exp(token_log_probabilities(network, pairs[:100].ravel(), np.arange(101) * 2)[place::2]).min() > 0.8
+        learner.learn(spelled(learner.network, pairs[100:]), rate=0.15, seed=epoch)
+    assert np.exp(log_probabilities(learner.network, pairs[100:], pairs[:100])[place::2]).min() > 0.8
 
 
 def test_held_out_text_in_order_beats_the_same_words_shuffled(spark):
@@ -69,7 +99,7 @@ def test_held_out_text_in_order_beats_the_same_words_shuffled(spark):
         return [words[at := (at + rng.choice([1, 2])) % 40] for _ in range(200)]
 
     docs = documents(spark, [" ".join(walk()) for _ in range(1500)])
-    model = train_masked_model(docs, Training(n_classes=8, n_shares=2, n_epochs=2))
+    model = train_masked_model(docs, Training(shard_bytes=500_000, growth=2, n_epochs=2))
     held_out = [walk() for _ in range(10)]
     texts = [" ".join(order) for text in held_out for order in (text, rng.sample(text, 200))]
     perplexities = [row.pseudo_perplexity for row in by_id(score_pseudo_likelihood(documents(spark, texts), model))]
@@ -85,19 +115,30 @@ def test_order_matters_among_thousands_of_equally_long_words(spark):
     assert in_order.pseudo_perplexity < shuffled.pseudo_perplexity / 2
 
 
-def brute_force(network, corpus, texts):
-    counts = Counter(word for text in corpus for word in alphanumeric_words(text))
-    short = sorted((word for word in counts if len(word) <= 64), key=lambda word: (-counts[word], word.encode()))
-    own = {word: token for token, word in enumerate(short[:12], 24)}
+def test_the_model_and_its_scores_ignore_the_partitioning(spark, corpus):
+    docs = documents(spark, [doc["text"] for doc in corpus["documents"][:300]])
+    docs, training = docs.union(docs.where("doc_id < 20")), Training(shard_bytes=60_000, growth=10)
+    one, *others = (train_masked_model(materialize(docs.repartition(n)), training) for n in (1, 32, 211))
+    for other in others:
+        assert all(map(np.array_equal, one.network, other.network))
+        assert other.moments == pytest.approx(one.moments, rel=1e-6)
+    whole, split = (by_id(score_pseudo_likelihood(docs.repartition(n), one)) for n in (1, 32))
+    assert [row.log_likelihood for row in split] == pytest.approx([row.log_likelihood for row in whole], rel=1e-6)
 
-    def token_of(word):
-        return own.get(word, min(len(word.encode()), 24) - 1)
 
-    totals = Counter(map(token_of, counts.elements()))
-    for words in map(alphanumeric_words, texts):
-        tokens = np.array(list(map(token_of, words)), int)
-        shares = (max(counts[word], 1) / (totals[token_of(word)] + 1) for word in words if word not in own)
-        yield token_log_probabilities(network, tokens, np.array([0, len(words)])).sum() + sum(map(math.log, shares))
+def test_even_words_seen_once_are_told_apart_by_their_spelling(spark):
+    rng = random.Random(22)
+    subjects, verbs = ([word + ending for word in invented_words(rng, 60_000)] for ending in ("ion", "ate"))
+    sentences = [f"the {subject} will {verb} it" for subject, verb in zip(subjects, verbs, strict=True)]
+    model = train_masked_model(documents(spark, [" ".join(sentences[i::300]) for i in range(300)]))
+    texts = [sentences[0], f"the {verbs[0]} will {subjects[0]} it"]
+    right, swapped = by_id(score_pseudo_likelihood(documents(spark, texts), model))
+    assert right.log_likelihood > swapped.log_likelihood + 5
+
+
+def test_rounds_cover_every_shard_and_stay_few():
+    assert Training(growth=4).rounds(30) == [range(0, 1), range(1, 5), range(5, 21), range(21, 30)]
+    assert len(Training().rounds(10**7)) == 10 and Training().rounds(0) == []
 
 
 @pytest.mark.parametrize(("max_held_words", "conf"), [(10_000, {}), (40, {}), (0, NO_BROADCAST)])
@@ -109,9 +150,9 @@ def test_every_word_is_scored_by_its_own_count_wherever_that_is_kept(spark, max_
     texts = [*corpus, "neverseen words", corpus[-1], corpus[-1]]
     ids = [*range(len(texts) - 2), None, None]
     with settings(spark, conf):
-        model = train_masked_model(documents(spark, corpus), Training(6, n_shares=1, max_held_words=max_held_words))
+        model = train_masked_model(documents(spark, corpus), Training(max_held_words=max_held_words))
         rows = by_id(score_pseudo_likelihood(documents(spark, texts, doc_id=ids), model))
-    assert len(model.vocabulary.frequent_words) <= max_held_words and model.tail.n_rows
+    assert len(model.held.words) <= max_held_words and model.tail.n_rows
     assert [row.log_likelihood for row in rows] == pytest.approx(list(brute_force(model.network, corpus, texts)), 1e-5)
 
 
