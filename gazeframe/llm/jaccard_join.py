@@ -2,12 +2,13 @@
 
 1. Documents with equal sets of shingles collapse into one set.
 2. A screen on each set's smallest hashes clears the sets that can have no partner: most of them.
-3. The rest are ordered rarest shingle first. A shingle's *home* is the smallest set that has it,
-   and a set visits the homes of its prefix. Similar sets share a prefix shingle, so they meet. Where
-   stock phrases make for many visits, ``parity_bitmaps`` first cancel those that cannot find a partner.
-4. The visitors of a home are cut into blocks, and ``set_skipping`` joins each pair of blocks in a
-   task. It returns a spanning forest and counts of links, never the pairs.
-5. The forests merge into connected components.
+3. The rest go to their ``meetings``. Where stock phrases make for many, ``parity_bitmaps`` first cancel
+   those at which a set cannot find a partner.
+4. The sets mingle in small blocks, which ``set_skipping`` joins in a task each. It returns a spanning
+   forest, never the pairs, and the forests merge into connected components. This takes linear work, and
+   unites a group of near copies however large it is.
+5. Crowds that still hold several components are joined exhaustively, by the shingles that different
+   components share. Two sets of a crowd's largest component never meet again.
 
 No step drops a link. Shingles are compared by 64-bit hash and whole sets by 128-bit hash.
 """
@@ -19,18 +20,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazeframe.llm.batches import lengths_of, with_computed
 from gazeframe.llm.columns import text_of
 from gazeframe.llm.components import smallest_reachable
+from gazeframe.llm.meetings import TILE, Blocks, count_crowds, exhaustive_seats, mingling_seats, plan_visits
 from gazeframe.llm.parity_bitmaps import may_be_similar, with_bitmaps
+from gazeframe.llm.repeats import count_keys, first_of_each_key
 from gazeframe.llm.set_skipping import BlockIndex, similar_sets
 from gazeframe.llm.words import SPACE_SEPARATED, hash_shingles, split_words
-from gazeframe.operators.groups import measure
+from gazeframe.operators.groups import Measured, measure
 from gazeframe.operators.skew import spread_join, store_lookup
-from gazeframe.operators.tables import free_name
+from gazeframe.operators.tables import summarize
 from gazeframe.sources.scratch import materialize
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -41,18 +44,11 @@ _SCREEN_PERCENT = 8
 
 @dataclass(frozen=True)
 class Similarity:
-    """Sets of ``shingle_words``-word shingles link if they share ``percent`` of their union.
-
-    A block holds about ``block_sets`` sets or ``block_shingles`` shingles, whichever is less, and a
-    task two blocks. Bitmaps go ahead if sets would be copied more than ``max_copies`` times on average.
-    These three bound memory and shuffles, and leave the result unchanged.
-    """
+    """Sets of ``shingle_words``-word shingles link if they share ``percent`` of their union."""
 
     shingle_words: int = 5
     percent: int = 80
-    block_sets: int = 1_000
-    block_shingles: int = 500_000
-    max_copies: float = 4.0
+    blocks: Blocks = Blocks()
 
     def __post_init__(self) -> None:
         if not 0 < self.percent <= 100:
@@ -115,64 +111,25 @@ def _pass_screen(profiles: DataFrame, documents: DataFrame, similarity: Similari
     return counted.where(n_recurring >= similarity.n_screened_in_common(F.col("size"))).select("id")
 
 
-def _homes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's ``homes``: those of the shared shingles that enough others follow in rarest-first order."""
-    entries = sets.select("id", "size", F.explode("shingles").alias("shingle"))
-    lists = entries.groupBy("shingle").agg(F.count("*").alias("load"), F.min("id").alias("home"))
-    shared = store_lookup(lists.where("load > 1").withColumn("n_holders", F.col("load")))
-    runs = spread_join(entries, shared, "shingle", F.col("id"), "inner")
-    runs = runs.groupBy("id", "size", "n_holders", "home").count()
-    from_the_end = Window.partitionBy("id").orderBy(F.desc("n_holders"), F.desc("home"))
-    runs = runs.withColumn("n_from_here", F.sum("count").over(from_the_end))
-    prefix = runs.where(100 * F.col("n_from_here") >= similarity.percent * F.col("size"))
-    return prefix.groupBy("id").agg(F.collect_set("home").alias("homes"), F.max("size").alias("size"))
-
-
-def _tiles(sets: DataFrame, homes: DataFrame, similarity: Similarity) -> DataFrame:
-    """A copy of each set's row for every pair of blocks, ``low`` and ``high``, that it belongs to at a home."""
-    crowds = (
-        homes.select("size", F.explode("homes").alias("home"))
-        .groupBy("home")
-        .agg(F.count("*").alias("load"), F.sum("size").alias("n_shingles"))
-        .where("load > 1")
-    )
-    fill = F.greatest(F.col("load") / similarity.block_sets, F.col("n_shingles") / similarity.block_shingles)
-    crowds = store_lookup(crowds.select("home", "load", F.ceil(fill).alias("n_blocks")))
-    visits = spread_join(homes.select("id", F.explode("homes").alias("home")), crowds, "home", F.col("id"), "inner")
-    visits = visits.groupBy("id").agg(F.collect_list(F.struct("home", "n_blocks")).alias("visits"))
-    copies = (
-        sets.join(visits, "id")
-        .select(*sets.columns, F.col("visits.home").alias("homes"), F.inline("visits"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
-    )
-    return copies.select(
-        "home",
-        F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"),
-        "block",
-        *sets.columns,
-        F.filter("homes", lambda home: home < F.col("home")).alias("earlier_homes"),
-    )
-
-
-def _promising_homes(sets: DataFrame, homes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's homes without those where its bitmap rules out every other visitor."""
-    sketches = with_bitmaps(sets, "shingles").select("id", "size", "bitmap", "folded")
-    tiles = _tiles(sketches, homes, similarity).groupBy("home", "low", "high")
-    tiles = tiles.agg(F.collect_list(F.struct(*sketches.columns)).alias("visitors"))
+def _promising(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The seats without those where a set's bitmap rules out everyone else in the tile."""
+    sketches = with_bitmaps(sets, "shingles").select("id", "bitmap", "folded")
+    guest = F.struct("id", "size", "block", "bitmap", "folded")
+    tiles = seats.join(sketches, "id").groupBy(*TILE).agg(F.collect_list(guest).alias("guests"))
 
     def has_a_chance(x: Column) -> Column:
-        return F.exists("visitors", lambda y: (x["id"] != y["id"]) & may_be_similar(x, y, similarity.percent))
+        def is_opposite(y: Column) -> Column:
+            return F.when(F.col("low") == F.col("high"), x["id"] != y["id"]).otherwise(x["block"] != y["block"])
+
+        return F.exists("guests", lambda y: is_opposite(y) & may_be_similar(x, y, percent))
 
-    visits = tiles.select("home", F.inline(F.filter("visitors", has_a_chance)))
-    return visits.groupBy("id").agg(F.collect_set("home").alias("homes"), F.max("size").alias("size"))
+    return tiles.select(*TILE, F.inline(F.filter("guests", has_a_chance))).drop("bitmap", "folded")
 
 
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Each linked set's number of linked documents in a tile, and the smallest set it reaches there.
 
-    Two sets that also visit an earlier home together are left to that one, so a link counts once.
+    Two sets that have one of their ``earlier_homes`` in common are left to that one, so a link counts once.
     """
     ids, n_docs, blocks = (tile[name].to_numpy() for name in ("id", "n_docs", "block"))
     shingles, earlier = tile["shingles"].combine_chunks(), tile["earlier_homes"].to_pylist()
@@ -201,32 +158,67 @@ def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table({"id": ids[linked], "root": roots[linked], "n_links": n_links[linked]})
 
 
-def _link_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _forests(seats: DataFrame, sets: Measured, similarity: Similarity, count_once: bool = False) -> DataFrame:
+    """Store the results of all tiles. Links are counted ``count_once`` only if the seats are exhaustive."""
+    planned = measure(seats, n_shingles="coalesce(sum(size), 0)")
+    if planned.facts["n_shingles"] > similarity.blocks.max_copies * sets.facts["n_shingles"]:
+        planned = measure(_promising(planned.df, sets.df, similarity.percent))
+    tiles = sets.df.select("id", "n_docs", "shingles").join(planned.as_lookup().drop("size"), "id")
+    earlier = F.array().cast("array<long>")
+    if count_once:
+        tiles = tiles.join(planned.df.groupBy("id").agg(F.collect_set("home").alias("earlier_homes")), "id")
+        earlier = F.filter("earlier_homes", lambda home: home < F.col("home"))
+    tiles, percent = tiles.withColumn("earlier_homes", earlier).groupBy(*TILE), similarity.percent
+    return materialize(tiles.applyInArrow(lambda tile: _join_tile(tile, percent), "id long, root long, n_links long"))
+
+
+def _edges(forests: DataFrame) -> DataFrame:
+    return forests.where("root < id").select("id", "root").toDF("node", "parent")
+
+
+def _components(sets: Measured, similarity: Similarity) -> DataFrame:
+    """The ``component_id`` of each set that is not the smallest of its component."""
+    visits = plan_visits(sets.df, similarity.percent).df
+    crowds = count_crowds(visits, similarity.blocks)
+    roots = smallest_reachable(_edges(_forests(mingling_seats(visits, crowds), sets, similarity)))
+
+    crowded = spread_join(visits, crowds, "home", F.col("id"), "inner").where("n_blocks > 1")
+    crowded = crowded.join(roots.toDF("id", "root"), "id", "left")
+    crowded = materialize(crowded.select("id", "home", F.coalesce("root", "id").alias("component_id")))
+    divided = summarize(crowded, ["home"], load="count(*)", is_divided="min(component_id) < max(component_id)")
+    divided = store_lookup(divided.where("is_divided"))
+    if divided.n_rows:
+        unsettled = spread_join(crowded, divided, "home", F.col("id"), "inner").select("id", "component_id")
+        unsettled = measure(unsettled.distinct()).as_lookup()
+        again = plan_visits(materialize(sets.df.join(unsettled, "id")), similarity.percent, owner="component_id")
+        if again.n_rows:
+            forests = _forests(exhaustive_seats(again.df.join(unsettled, "id"), similarity.blocks), sets, similarity)
+            roots = smallest_reachable(roots.union(_edges(forests)))
+    return roots.toDF("id", "component_id")
+
+
+def _components_and_degrees(sets: Measured, similarity: Similarity) -> DataFrame:
     """The ``component_id`` and ``n_links`` to documents of other sets, for the sets that have any."""
-    planned = measure(_homes(sets, similarity), n_copies="coalesce(sum(size * size(homes)) / sum(size), 0)")
-    homes = planned.df
-    if planned.facts["n_copies"] > similarity.max_copies:
-        homes = materialize(_promising_homes(sets, homes, similarity))
-    tiles = _tiles(sets.drop("size"), homes, similarity)
-    forests = materialize(
-        tiles.groupBy("home", "low", "high").applyInArrow(
-            lambda tile: _join_tile(tile, similarity.percent), "id long, root long, n_links long"
-        )
-    )
-    roots = smallest_reachable(forests.where("root < id").select("id", "root").toDF("node", "parent"))
+    visits = plan_visits(sets.df, similarity.percent).df.withColumn("component_id", F.col("id"))
+    forests = _forests(exhaustive_seats(visits, similarity.blocks), sets, similarity, count_once=True)
     degrees = forests.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    return degrees.join(roots.toDF("id", "component_id"), "id", "left")
+    return degrees.join(smallest_reachable(_edges(forests)).toDF("id", "component_id"), "id", "left")
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    count_links: bool = False,
 ) -> DataFrame:
-    """One row per integer id, with ``n_shingles``, ``component_id`` and ``n_links``, and no other columns.
+    """One row per integer id, with ``n_shingles`` and ``component_id``, and no other columns.
 
     Words are runs between ASCII white space, with A to Z lower-cased. ``component_id`` is the smallest
-    id that links lead to, and ``n_links`` the number of other documents linked directly. A similarity
-    of exactly ``percent`` links. Exact copies cost one set however many they are. Counting the links
-    among n different near copies takes n-squared work, spread over tasks of bounded size.
+    id that links lead to. A similarity of exactly ``percent`` links. Exact copies cost one set however
+    many they are, and a group of near copies costs work in proportion to its size. ``count_links`` adds
+    ``n_links``, the number of other documents linked directly. For n different near copies that takes
+    n-squared work, spread over tasks of bounded size.
 
     A text shorter than a shingle is one shingle. NULL and empty texts link with nothing, and long
     ones are read whole. Rows with a NULL id are left out. Rows that share an id are one document,
@@ -246,7 +238,11 @@ def near_duplicate_groups(
         suspects = measure(classes.join(_pass_screen(profiles, documents, similarity), "id")).as_lookup()
         sets = _shingle(texts.join(suspects.withColumnRenamed("fingerprint", "wanted"), "id"), similarity, True)
         sets = sets.where("fingerprint = wanted").select("id", "n_docs", "size", "shingles")
-        linked = _link_sets(materialize(sets.dropDuplicates(["id"])), similarity)
+        sets = measure(sets.dropDuplicates(["id"]), n_shingles="coalesce(sum(size), 0)")
+        if count_links:
+            linked = _components_and_degrees(sets, similarity)
+        else:
+            linked = _components(sets, similarity).withColumn("n_links", F.lit(1))
 
         outcomes = store_lookup(
             classes.join(linked, "id", "left")
@@ -263,7 +259,7 @@ def near_duplicate_groups(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
     )
 
 
@@ -276,8 +272,7 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, similarity, id_column, text_column)
     surplus = measure(groups.where(F.col(id_column) != F.col("component_id")).select(id_column))
-    is_named, rank = F.col(id_column).isNotNull(), free_name(docs, "rank")
-    longest_first = Window.partitionBy(id_column).orderBy(F.octet_length(text_column).desc(), text_column)
+    is_named = F.col(id_column).isNotNull()
     kept = docs.where(is_named).join(surplus.as_lookup(), id_column, "left_anti")
-    kept = kept.withColumn(rank, F.row_number().over(longest_first)).where(F.col(rank) == 1).drop(rank)
-    return docs.where(~is_named).unionByName(kept)
+    longest_first = [F.octet_length(text_column).desc(), F.col(text_column)]
+    return docs.where(~is_named).unionByName(first_of_each_key(kept, count_keys(docs, id_column), id_column, longest_first))

@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gazeframe.llm import queries
+from gazeframe.llm import jaccard_join, queries
 from gazeframe.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups
+from gazeframe.llm.meetings import Blocks
 from gazeframe.llm.parity_bitmaps import may_be_similar, with_bitmaps
 from gazeframe.llm.set_skipping import BlockIndex, similar_sets
 from tests.llm.support import (
@@ -79,21 +80,46 @@ def test_near_copies_are_answered_from_one_probe(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("similarity", "conf"),
+    ("similarity", "conf", "count_links"),
     [
-        (Similarity(), {}),
-        (Similarity(block_sets=15, max_copies=0), NO_BROADCAST),
-        (Similarity(2, 60, block_shingles=2000), {}),
+        (Similarity(), {}, True),
+        (Similarity(blocks=Blocks(n_sets=15, max_copies=0)), NO_BROADCAST, True),
+        (Similarity(2, 60, Blocks(n_shingles=2000)), {}, True),
+        (Similarity(blocks=Blocks(n_sets=5, n_mingling=2, max_copies=0)), NO_BROADCAST, False),
     ],
 )
-def test_groups_and_link_counts_match_brute_force(spark, similarity, conf):
+def test_groups_and_link_counts_match_brute_force(spark, similarity, conf, count_links):
     rng = random.Random(12)
     texts = [" ".join(words) for words in families(rng, 25, 400)] + ODD_TEXTS * 2 + ["A b", "a\nB", "a b c"]
     long_text = invented_words(rng, 60_000)
     texts += [" ".join(long_text), " ".join(long_text[:50_000])]
     with settings(spark, conf):
-        found = by_id(near_duplicate_groups(documents(spark, texts), similarity))
-    assert found == brute_force(texts, similarity.shingle_words, similarity.percent)
+        found = by_id(near_duplicate_groups(documents(spark, texts), similarity, count_links=count_links))
+    assert found == [row[: 3 + count_links] for row in brute_force(texts, similarity.shingle_words, similarity.percent)]
+
+
+def test_four_times_as_many_near_copies_shuffle_at_most_five_times_as_many_sets(spark, monkeypatch):
+    """Copies that all resemble each other, a rival group that just misses them, and copies that need their original."""
+    n_shuffled, join_tiles = [], jaccard_join._forests
+
+    def counting(seats, *rest):
+        n_shuffled[-1] += seats.count()
+        return join_tiles(seats, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_forests", counting)
+    rng = random.Random(23)
+    article, other = invented_words(rng, 104), invented_words(rng, 104)
+    originals = [(article, 1), (article[:90] + invented_words(rng, 14), 1), (other, 2)]
+    for n_copies in (2_000, 8_000):
+        texts = [" ".join(words) for words, _ in originals]
+        for i in range(3, n_copies):
+            words, n_edits = originals[i % 3]
+            edited = rng.sample(range(85), n_edits)
+            texts.append(" ".join(f"edit{i}" if at in edited else word for at, word in enumerate(words)))
+        n_shuffled.append(0)
+        found = by_id(near_duplicate_groups(documents(spark, texts)))
+        assert [row.component_id for row in found] == [i % 3 for i in range(n_copies)]
+    assert n_shuffled[1] <= 5 * n_shuffled[0] and n_shuffled[1] <= 4 * 8_000
 
 
 def test_bitmaps_rule_out_unrelated_sets_and_no_similar_ones(spark):
@@ -109,14 +135,14 @@ def test_bitmaps_rule_out_unrelated_sets_and_no_similar_ones(spark):
     assert set(verdicts.collect()) == {(True, False)}
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(max_copies=0)])
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(blocks=Blocks(max_copies=0))])
 def test_exactly_the_threshold_links_at_every_size(spark, similarity):
     rng = random.Random(13)
     texts = []
     for n in range(1, 60):
         words = invented_words(rng, 5 * n + 5)
         texts += [" ".join(words[: size + 4]) for size in (4 * n, 5 * n + n % 2)]
-    found = by_id(near_duplicate_groups(documents(spark, texts), similarity))
+    found = by_id(near_duplicate_groups(documents(spark, texts), similarity, count_links=True))
     assert [row.n_links for row in found[::2]] == [1 - n % 2 for n in range(1, 60)]
 
 
@@ -124,7 +150,7 @@ def test_repeated_and_null_ids_clashing_names_and_an_empty_table(spark):
     text = " ".join(invented_words(random.Random(14), 30))
     docs = documents(spark, [text, text, "other", f"{text} more", text, None], doc_id=[-3, -3, -3, 7, None, 9])
     docs = with_clashes(docs)
-    assert by_id(near_duplicate_groups(docs)) == [(-3, 26, -3, 1), (7, 27, -3, 1), (9, 0, 9, 0)]
+    assert by_id(near_duplicate_groups(docs, count_links=True)) == [(-3, 26, -3, 1), (7, 27, -3, 1), (9, 0, 9, 0)]
     kept = drop_near_duplicates(docs)
     assert [(row.doc_id, row.text) for row in by_id(kept)] == [(-3, text), (9, None), (None, text)]
     assert_passes_through(kept)
@@ -132,4 +158,5 @@ def test_repeated_and_null_ids_clashing_names_and_an_empty_table(spark):
 
 
 def test_the_sample_corpus_matches_brute_force(spark, study, corpus):
-    assert by_id(queries.jaccard_join(spark, study)) == brute_force([doc["text"] for doc in corpus["documents"]])
+    expected = brute_force([doc["text"] for doc in corpus["documents"]])
+    assert by_id(queries.jaccard_join(spark, study)) == [row[:3] for row in expected]
