@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from gazeframe.llm.batches import with_computed
 from gazeframe.llm.columns import text_of
+from gazeframe.llm.examples import labelled_examples
 from gazeframe.llm.toxicity import Lexicon, TermMatcher, fold, sigmoid
 from gazeframe.operators.groups import measure
 from gazeframe.sources.scratch import materialize
 
 MAX_EXAMPLES = 10_000
-MAX_CANDIDATES = 1_000
 
 _STEM_LENGTHS = range(3, 11)
 _MIN_CONTEXTS = 3
@@ -30,18 +30,16 @@ _SWEEPS = 12
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """At most ``max_examples`` folded texts with their label, chosen by the hash of their ids."""
-    labels = labels.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
-    chosen = F.broadcast(labels.orderBy(F.xxhash64("id"), "id").limit(max_examples))
-    texts = docs.join(chosen, "id").groupBy("id", "toxic").agg(F.max("text").alias("text"))
+    """Store the sample's folded texts with their label."""
+    texts = labelled_examples(docs, labels, max_examples).withColumnRenamed("label", "toxic")
     folded = with_computed(
         texts, [F.col("text")], lambda part: [[fold(text) for text in part.to_pylist()]], "folded string"
     )
     return materialize(folded.select("id", "toxic", "folded"))
 
 
-def _candidates(examples: DataFrame, max_candidates: int) -> list[str]:
-    """The words and stems most over-represented in toxic examples, by Poisson likelihood ratio.
+def _candidates(examples: DataFrame) -> list[str]:
+    """Every word and stem that is over-represented in toxic examples, by falling Poisson likelihood ratio.
 
     A word counts once per pair of neighbours, so copied documents and lines add no evidence.
     """
@@ -67,7 +65,7 @@ def _candidates(examples: DataFrame, max_candidates: int) -> list[str]:
     expected = (n - n_toxic + 1) * share / (1 - share)
     evidence = n_toxic * F.log(n_toxic / expected) - n_toxic + expected
     enriched = terms.where((n_toxic >= _MIN_CONTEXTS) & (n_toxic >= _MIN_ENRICHMENT * expected))
-    return [row.term for row in enriched.orderBy(evidence.desc(), "term").limit(max_candidates).collect()]
+    return [term for _, term in sorted(enriched.select(-evidence, "term").collect())]
 
 
 def _term_counts(examples: DataFrame, matcher: TermMatcher) -> pa.Table:
@@ -120,26 +118,26 @@ def learn_lexicon(
     labels: DataFrame,
     seed: Lexicon = Lexicon(),
     max_examples: int = MAX_EXAMPLES,
-    max_candidates: int = MAX_CANDIDATES,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> Lexicon:
     """Reweight ``seed`` and add terms to it, from the documents that ``labels`` marks 1 or 0.
 
-    At most ``max_examples`` labelled documents are used, and only their counts of at most
-    ``max_candidates`` new terms leave the executors. Labels with a NULL id or value are ignored. A
-    repeated id counts once, as toxic if any of its labels says so. Without examples, ``seed`` is
-    returned as it is.
+    At most ``max_examples`` labelled documents are used, whole, and only their sparse counts of the
+    candidate terms leave the executors. Evidence alone makes a candidate, however many there are; those
+    with equal evidence are tried in alphabetical order. NULL and empty texts are examples without terms.
+    Labels with a NULL id or value are ignored. A repeated id counts once, as toxic if any of its labels
+    says so. Other columns are ignored. Without examples, ``seed`` is returned as it is.
     """
     examples = _examples(
         docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text")),
-        labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("boolean").alias("toxic")),
+        labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("boolean").alias("label")),
         max_examples,
     )
     if examples.isEmpty():
         return seed
-    terms = list(dict.fromkeys([*seed.weights, *_candidates(examples, max_candidates)]))
+    terms = list(dict.fromkeys([*seed.weights, *_candidates(examples)]))
     prior = np.array([seed.weights.get(term, 0.0) for term in terms])
     weights, bias = _fit(_term_counts(examples, TermMatcher(terms, seed.exceptions)), prior, seed)
     return replace(seed, weights={t: w for t, w in zip(terms, weights.tolist(), strict=True) if w}, bias=bias)

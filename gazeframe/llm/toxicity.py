@@ -34,14 +34,17 @@ EXCEPTION_PHRASES = (
     "trash bin*", "trash can", "trash cans", "winners and losers",
 )
 
-# Lower-case Cyrillic and Greek letters that pass for Latin ones, themselves or as capitals.
-_HOMOGLYPHS = str.maketrans("авекмнорстухѕіјԁ" "αβεηικμνορτυχ", "abekmhopctyxsijd" "abehikmvoptux")
-_STAND_INS = str.maketrans("013457@$!", "oieastasi")
+# Cyrillic and Greek capitals and small letters that pass for Latin ones, then digits and symbols that do.
+_HOMOGLYPHS = str.maketrans(
+    "АВЕКМНОРСТУХЅІЈ" "авекмнорстухѕіјԁ" "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ" "αβεηικμνορτυχ",
+    "ABEKMHOPCTYXSIJ" "abekmhopctyxsijd" "ABEZHIKMNOPTYX" "abenikuvoptux",
+)
+_STAND_INS = str.maketrans("0123456789@$!", "oizeasgtbgasi")
 
 _FOREIGN_RUN = re.compile("[\u0370-\u052f]+")
 _INVISIBLE = re.compile("[\u00ad\u0300-\u036f\u200b-\u200f\u2060\ufeff]")
 # A digit stands for a letter next to one; a symbol only before one, or else it is punctuation.
-_STAND_IN = re.compile(r"[013457@$!](?:(?<=[^\W\d_]\d)\d*|(?<![^\w@$]!)(?<!^!)(?=[013457@$]{0,3}[^\W\d_]))")
+_STAND_IN = re.compile(r"[0-9@$!](?:(?<=[^\W\d_]\d)\d*|(?<![^\w@$]!)(?<!^!)(?=[0-9@$]{0,3}[^\W\d_]))")
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -66,30 +69,36 @@ class Lexicon:
 
 def fold(text: str) -> str:
     """A text's words, lower-cased and undisguised, with one space around each. Accents stay."""
-    text = unicodedata.normalize("NFKC", text).lower()
+    text = unicodedata.normalize("NFKC", text)
     if not text.isascii():
-        text = _FOREIGN_RUN.sub(lambda run: run[0].translate(_HOMOGLYPHS), _INVISIBLE.sub("", text))
-    text = _STAND_IN.sub(lambda run: run[0].translate(_STAND_INS), text)
+        text = _FOREIGN_RUN.sub(lambda run: run[0].translate(_HOMOGLYPHS), text)
+        text = _INVISIBLE.sub("", text.lower())
+    text = _STAND_IN.sub(lambda run: run[0].translate(_STAND_INS), text.lower())
     return " ".join(["", *_WORD.findall(text), ""])
 
 
+def _skeleton(folded: str) -> str:
+    """A 1 or a capital I stands for i as often as for l, so the two letters are matched as one."""
+    return folded.replace("l", "i")
+
+
 class TermMatcher:
-    """Finds terms, by their index, in folded texts."""
+    """Finds terms, by their index, in folded texts. Of terms that fold alike, the first is reported."""
 
     _EXCEPTION = -1
 
     def __init__(self, terms: Sequence[str], exceptions: Sequence[str]):
         self._automaton = ahocorasick.Automaton()
-        for index, term in [*enumerate(terms), *((self._EXCEPTION, phrase) for phrase in exceptions)]:
-            words = fold(term).strip()
-            if words:
-                pattern = f" {words}" if term.endswith("*") else f" {words} "
+        for index, term in [*((self._EXCEPTION, phrase) for phrase in exceptions), *enumerate(terms)]:
+            words = _skeleton(fold(term)).strip()
+            pattern = f" {words}" if term.endswith("*") else f" {words} "
+            if words and pattern not in self._automaton:
                 self._automaton.add_word(pattern, (index, len(pattern), len(words)))
         self._automaton.make_automaton()
 
     def find(self, folded: str) -> list[int]:
         """Every occurrence of a term that does not lie within exception phrases."""
-        matches = self._automaton.iter(folded) if len(self._automaton) else ()
+        matches = self._automaton.iter(_skeleton(folded)) if len(self._automaton) else ()
         hits = [(index, end - width + 2, length) for end, (index, width, length) in matches]
         excused = {
             position

@@ -1,5 +1,6 @@
 """The insults in these tests, disguised or not, are made up for them and aimed at nobody."""
 
+import itertools
 import math
 import random
 import zlib
@@ -44,6 +45,50 @@ def test_terms_match_at_word_edges_outside_exceptions(text, found):
     assert TermMatcher(["trash", "moron*", "shut up"], ["trash can"]).find(fold(text)) == found
 
 
+@pytest.mark.parametrize(
+    ("text", "term"),
+    [
+        ("1oser", "loser*"),
+        ("Ioser", "loser*"),
+        ("ki11 yourself", "kill yourself"),
+        ("worth1ess", "worthless"),
+        ("1mbec11e", "imbecile*"),
+        ("dum8", "dumb"),
+        ("dis9usting", "disgusting"),
+        ("MΟRΟΝ", "moron*"),
+        ("ТRАSН", "trash"),
+    ],
+)
+def test_a_disguised_term_matches_itself(text, term):
+    terms = list(Lexicon().weights)
+    assert TermMatcher(terms, Lexicon().exceptions).find(fold(f"you {text}, you")) == [terms.index(term)]
+
+
+def scanned_terms(text, lexicon):
+    """Every occurrence of a term outside the exceptions, by trying each phrase at each place."""
+
+    def places(phrase):
+        words = fold(phrase).replace("l", "i").strip()
+        pattern = f" {words}" + ("" if phrase.endswith("*") else " ")
+        return [range(at + 1, at + 1 + len(words)) for at in range(len(folded)) if folded.startswith(pattern, at)]
+
+    folded = fold(text or "").replace("l", "i")
+    excused = {at for phrase in lexicon.exceptions for place in places(phrase) for at in place}
+    return [term for term in lexicon.weights for place in places(term) if not set(place) <= excused]
+
+
+def test_scores_equal_those_of_a_plain_substring_scan(spark, corpus):
+    rng, lexicon = random.Random(21), Lexicon()
+    pieces = [phrase.rstrip("*") for phrase in (*lexicon.weights, *lexicon.exceptions)] + ["1oser", "can", "up", "ic"]
+    salads = ["".join(rng.choice(pieces) + rng.choice([" ", ", ", "", "\n"]) for _ in range(n)) for n in range(150)]
+    texts = [*ODD_TEXTS, *salads, *(doc["text"] for doc in corpus["documents"] if doc["n_chars"] < 600)]
+    for row, text in zip(by_id(score_toxicity(documents(spark, texts))), texts, strict=True):
+        found = scanned_terms(text, lexicon)
+        logit = -4 + sum(lexicon.weights[term] for term in found) * (200 / (len(fold(text or "").split()) + 100)) ** 0.75
+        assert (row.n_toxic_terms, row.toxic_terms) == (len(found), sorted(set(found)))
+        assert row.toxicity == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
 def test_the_score_is_the_length_normalised_sum_of_weights(spark):
     lexicon = Lexicon({"idiot": 3.0, "scum*": 2.0}, exceptions=[], bias=-4.0)
     lengths = [10, 100, 200_000]
@@ -74,6 +119,16 @@ def test_a_stem_is_learnt_and_the_words_of_a_copied_document_are_not(spark):
     assert [row.toxicity >= 0.5 for row in by_id(score_toxicity(unseen, lexicon))] == [True, True, False]
 
 
+def test_any_number_of_terms_can_be_learnt(spark):
+    rng = random.Random(22)
+    planted = ["".join(letters) for letters in itertools.product("bcdfghjkmnp", repeat=3)]
+    texts = [f"{prose(rng, 6)} {term} {prose(rng, 6)}" for term in planted for _ in range(4)]
+    texts += [prose(rng, 40) for _ in range(3_000)]
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", f"int(id < {4 * len(planted)}) AS toxic")
+    learnt = learn_lexicon(documents(spark, texts), labels).weights
+    assert len(planted) > 1_000 and set(planted) <= {term.rstrip("*") for term in learnt}
+
+
 @pytest.mark.parametrize("labels", [[], [(None, 1), (0, None), (99, 1)], [(0, 1), (0, 0), (1, 0)], [(4, 0), (5, 0)]])
 def test_odd_labels_add_no_terms(spark, labels):
     docs = with_clashes(documents(spark, ODD_TEXTS))
