@@ -6,16 +6,18 @@ in blocks of bounded size, to tasks that build the shard's automaton. Hashes onl
 a shard in vain; what counts as a match is decided there.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gazeframe.llm.batches import slices, with_computed
+from gazeframe.llm.batches import bounds_of, ranges, slices, with_computed
 from gazeframe.llm.suffix_automaton import FINDING, ItemAutomaton, OverlapLimits
 from gazeframe.llm.words import ALPHANUMERIC, hash_shingles, split_words
 from gazeframe.operators.groups import Measured, measure
@@ -59,20 +61,35 @@ def _passing_windows(widths: list[int], cells: np.ndarray, texts: pa.Array) -> l
     return [pa.LargeListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), hashes)]
 
 
-def _scan_block(limits: OverlapLimits, schema: pa.Schema, block: pa.Table, items: pa.Table) -> pa.Table:
-    automaton = ItemAutomaton(items["id"].to_pylist(), items["text"].combine_chunks(), limits)
-    texts, findings = block["text"].combine_chunks(), []
+def _scan_block(limits: OverlapLimits, texts: pa.Array, items: pa.Table) -> list:
+    automaton, findings = ItemAutomaton(items["id"].to_pylist(), items["text"].combine_chunks(), limits), []
     for rows in slices(texts):
         words = split_words(texts[rows], ALPHANUMERIC)
         findings += map(automaton.scan, np.split(automaton.word_ids(words), words.bounds[1:-1]))
-    return pa.table([block["document"], pa.array(findings, schema.field("finding").type)], schema=schema)
+    return findings
+
+
+def _spellable_windows(limits: OverlapLimits, texts: pa.Array, items: pa.Table) -> list:
+    """For each text, the items' distinct windows that have no word which it lacks; None if there are none."""
+    words, found = split_words(items["text"].combine_chunks(), ALPHANUMERIC), []
+    widths = np.array([limits.window(n_words) for n_words in np.diff(words.bounds).tolist()], int)
+    n_windows = np.diff(words.bounds) - widths + 1
+    firsts, spelling = ranges(words.bounds[:-1], n_windows), words.distinct.to_numpy(False)
+    stops = firsts + np.repeat(widths, n_windows)
+    for i in range(len(texts)):
+        is_known = pc.is_in(words.distinct, split_words(texts[i : i + 1], ALPHANUMERIC).distinct).to_numpy(False)
+        n_lacking = bounds_of(~is_known[words.codes])
+        whole = n_lacking[firsts] == n_lacking[stops]
+        spelled = {b" ".join(spelling[words.codes[a:b]]).decode() for a, b in zip(firsts[whole], stops[whole])}
+        found.append(list(spelled) or None)
+    return found
 
 
 class ShardedBenchmark:
     """A stored table of items (``id``, ``text``) in ``n_shards`` shards. No item leaves the executors."""
 
     def __init__(self, items: DataFrame, n_shards: int, limits: OverlapLimits, block_bytes: int = BLOCK_BYTES):
-        self._limits, self._block_bytes = limits, block_bytes
+        self._n_shards, self._limits, self._block_bytes = n_shards, limits, block_bytes
         self._items = items.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(n_shards)))
         windows = with_computed(
             self._items, [F.col("text")], partial(_item_windows, limits), "width long, grams array<long>"
@@ -93,8 +110,8 @@ class ShardedBenchmark:
         visits = measure(visits.groupBy("document").agg(F.collect_set("shard").alias("shards")))
         return materialize(texts.join(visits.as_lookup(), "document").dropDuplicates(["document"]))
 
-    def scan(self, routed: DataFrame) -> DataFrame:
-        """The ``findings`` of each routed ``document`` that has any: at most one per shard."""
+    def _ask(self, routed: DataFrame, answer: Callable[..., list], kind: str) -> DataFrame:
+        """Take texts to their ``shards``, and gather per ``document`` the ``answers`` that are not NULL."""
         visits = routed.select("document", "text", F.explode("shards").alias("shard"))
         n_blocks = F.ceil(F.sum(F.octet_length("text") + _ROW_OVERHEAD) / self._block_bytes)
         crowds = store_lookup(visits.groupBy("shard").agg(F.count("*").alias("load"), n_blocks.alias("n_blocks")))
@@ -102,12 +119,30 @@ class ShardedBenchmark:
         blocks = blocks.withColumn("block", F.pmod(F.xxhash64("document"), "n_blocks"))
         copies = self._items.join(crowds.as_lookup(), "shard")
         copies = copies.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        schema = StructType([routed.schema["document"], *StructType.fromDDL(f"finding {FINDING}")])
-        scan_block = partial(_scan_block, self._limits, to_arrow_schema(schema))
-        found = (
+        schema = StructType([routed.schema["document"], *StructType.fromDDL(f"answer {kind}")])
+        limits, fields = self._limits, to_arrow_schema(schema)
+
+        def answer_block(block: pa.Table, items: pa.Table) -> pa.Table:
+            answers = answer(limits, block["text"].combine_chunks(), items) if len(items) else [None] * len(block)
+            return pa.table([block["document"], pa.array(answers, fields.field("answer").type)], schema=fields)
+
+        answered = (
             blocks.select("shard", "block", "document", "text")
             .groupBy("shard", "block")
             .cogroup(copies.select("shard", "block", "id", "text").groupBy("shard", "block"))
-            .applyInArrow(lambda block, items: scan_block(block, items), schema)
+            .applyInArrow(answer_block, schema)
         )
-        return found.where("finding IS NOT NULL").groupBy("document").agg(F.collect_list("finding").alias("findings"))
+        return answered.where("answer IS NOT NULL").groupBy("document").agg(F.collect_list("answer").alias("answers"))
+
+    def scan(self, routed: DataFrame) -> DataFrame:
+        """The ``findings`` of each routed ``document`` that has any: at most one per shard."""
+        return self._ask(routed, _scan_block, FINDING).withColumnRenamed("answers", "findings")
+
+    def spellable_windows(self, texts: DataFrame) -> DataFrame:
+        """Per ``document``, the ``windows`` that cutting words from its text could ever bring about.
+
+        Every text visits every shard, so this is for the rare text in which items lie inside each other.
+        """
+        everywhere = texts.withColumn("shards", F.sequence(F.lit(0).cast("long"), F.lit(self._n_shards - 1)))
+        asked = self._ask(everywhere, _spellable_windows, "array<string>")
+        return asked.select("document", F.flatten("answers").alias("windows"))

@@ -2,11 +2,12 @@
 
 Texts are streamed through the ``suffix_automaton`` of the normalised test items, and the stretches
 that give an item away are cut. The words on both sides of a cut become neighbours and may spell out
-an item in turn, so what is left is scanned again until it is clean. A benchmark of any size gives
-the same result: beyond one automaton, ``benchmark_shards`` bring texts and items together.
+an item in turn; one more pass closes all such seams, however deeply items are nested. A benchmark of
+any size gives the same result: beyond one automaton, ``benchmark_shards`` bring texts and items together.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -20,7 +21,7 @@ from gazeframe.llm.columns import text_of
 from gazeframe.llm.suffix_automaton import ItemAutomaton, OverlapLimits, covered, runs_of
 from gazeframe.llm.words import ALPHANUMERIC, Words, character_spans, split_words
 from gazeframe.operators.groups import measure
-from gazeframe.operators.tables import append, free_name
+from gazeframe.operators.tables import free_name
 from gazeframe.sources.scratch import materialize
 
 MAX_AUTOMATON_BYTES = 2_000_000
@@ -31,49 +32,59 @@ _RESULT = (
 )
 
 
-def _cut(texts: pa.Array, words: Words, scans_by_text: list) -> list:
-    """The result columns. A scan is a list of findings among the words that the scans before it left."""
+def _cut(texts: pa.Array, words: Words, findings_by_text: list, widen: Callable[[int, np.ndarray], np.ndarray]) -> list:
+    """The result columns. ``widen`` takes a text's number and the mask of its hit words, and says what to cut."""
     rows = []
-    for i, (n_words, scans) in enumerate(zip(np.diff(words.bounds).tolist(), scans_by_text, strict=True)):
-        if not scans:
+    for i, (n_words, findings) in enumerate(zip(np.diff(words.bounds).tolist(), findings_by_text, strict=True)):
+        if not findings:
             rows.append((None, [], n_words, 0, 0, []))
             continue
-        cut, n_cut = np.zeros(n_words, bool), [0]
-        for findings in scans:
-            cut[~cut] = covered((run for found in findings for run in found["stretches"]), n_words - n_cut[-1])
-            n_cut.append(int(cut.sum()))
+        hit = covered((run for found in findings for run in found["stretches"]), n_words)
+        cut = widen(i, hit)
         raw, spans = texts[i].as_py().encode(), [words.byte_span(i, *run) for run in runs_of(cut)]
         edges = [0, *(edge for span in spans for edge in span), len(raw)]
         rest = b"".join(raw[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
         located = [{"start": start, "end": end} for start, end in character_spans(raw, spans)]
-        items = sorted({item for found in scans[0] for item in found["items"]})
-        rows.append((rest.decode(), located, n_words, n_cut[1], max(found["longest"] for found in scans[0]), items))
+        items = sorted({item for found in findings for item in found["items"]})
+        longest = max(found["longest"] for found in findings)
+        rows.append((rest.decode(), located, n_words, int(hit.sum()), longest, items))
     return list(zip(*rows, strict=True))
 
 
-def _scan_and_cut(automaton: ItemAutomaton, texts: pa.Array) -> list:
+def _scan_and_cut(automaton: ItemAutomaton, close_seams: bool, texts: pa.Array) -> list:
     words = split_words(texts, ALPHANUMERIC)
     by_text = np.split(automaton.word_ids(words), words.bounds[1:-1])
-    return _cut(texts, words, [[[found] for found in automaton.scan_until_clean(ids)] for ids in by_text])
+    findings = [found and [found] for found in map(automaton.scan, by_text)]
+    return _cut(texts, words, findings, lambda i, hit: automaton.close_seams(by_text[i], hit) if close_seams else hit)
 
 
-def _cut_as_scanned(texts: pa.Array, scans: pa.Array) -> list:
-    return _cut(texts, split_words(texts, ALPHANUMERIC), scans.to_pylist())
+def _cut_as_scanned(limits: OverlapLimits, texts: pa.Array, scans: pa.StructArray) -> list:
+    """Cut what the shards found. A text that brings ``windows`` has its seams closed by their automaton."""
+    findings, windows = scans.flatten()
 
+    def widen(i: int, hit: np.ndarray) -> np.ndarray:
+        if not windows[i].is_valid:
+            return hit
+        automaton = ItemAutomaton([None] * len(windows[i]), windows[i].values, OverlapLimits(limits.length))
+        return automaton.close_seams(automaton.word_ids(split_words(texts[i : i + 1], ALPHANUMERIC)), hit)
 
-def _scan_shards_until_clean(texts: DataFrame, benchmark: ShardedBenchmark) -> DataFrame:
-    """The ``scans`` of each ``document`` with findings. Each reads only the texts that the last one cut."""
-    scans: list[DataFrame] = []
-    while True:
-        routed = benchmark.route(texts)
-        found = measure(benchmark.scan(routed))
-        scans.append(found.df.withColumn("depth", F.lit(len(scans))))
-        if not found.n_rows:
-            in_order = F.sort_array(F.collect_list(F.struct("depth", "findings")))
-            return append(scans).groupBy("document").agg(in_order["findings"].alias("scans"))
-        hit = routed.join(found.as_lookup(), "document")
-        rest = with_computed(hit, [F.col("text"), F.array("findings")], _cut_as_scanned, _RESULT)
-        texts = materialize(rest.select("document", F.col("clean_text").alias("text")))
+    return _cut(texts, split_words(texts, ALPHANUMERIC), findings.to_pylist(), widen)
+
+
+def _scan_shards(texts: DataFrame, benchmark: ShardedBenchmark, limits: OverlapLimits, close_seams: bool) -> DataFrame:
+    """Each hit ``document``'s ``findings``, and the ``windows`` that it needs if a seam spells out an item."""
+    routed = benchmark.route(texts)
+    found = measure(benchmark.scan(routed))
+    no_windows = F.lit(None).cast("array<string>").alias("windows")
+    if close_seams and found.n_rows:
+        inputs = [F.col("text"), F.struct("findings", no_windows)]
+        cut = with_computed(routed.join(found.as_lookup(), "document"), inputs, partial(_cut_as_scanned, limits), _RESULT)
+        rest = benchmark.route(materialize(cut.select("document", F.col("clean_text").alias("text"))))
+        nested = measure(benchmark.scan(rest).select("document"))
+        if nested.n_rows:
+            windows = benchmark.spellable_windows(rest.join(nested.as_lookup(), "document"))
+            return found.df.join(windows, "document", "left")
+    return found.df.select("*", no_windows)
 
 
 def decontaminate(
@@ -81,6 +92,7 @@ def decontaminate(
     benchmark: DataFrame,
     limits: OverlapLimits = OverlapLimits(),
     max_automaton_bytes: int = MAX_AUTOMATON_BYTES,
+    close_seams: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -90,11 +102,13 @@ def decontaminate(
 
     - ``n_words``, and ``n_hit``: the words inside stretches that reach ``limits``.
     - ``item_ids``: the items given away, as sorted text; ``longest_match``: the longest stretch.
-    - ``spans``: the code points that are cut; ``clean_text``: the text without them.
+    - ``spans``: the code points that are cut; ``clean_text``: the text without them. With ``close_seams``
+      they include what the words around a cut spell out, so that ``clean_text`` gives no item away.
 
     The benchmark is measured first. Up to ``max_automaton_bytes`` it makes one automaton, and the
     texts are read once and never shuffled. A larger one stays on the executors in shards of that
-    size, and the texts are read three times, however many shards there are.
+    size, and the texts are read three times, however many shards there are. Either way a text costs
+    linear time, and the number of Spark jobs is bounded.
 
     NULL and empty texts have no words and stay as they are; long ones are read whole. Items without
     words match nothing, those without an id are cut but not listed, and repeated ones count once.
@@ -106,13 +120,13 @@ def decontaminate(
     if items.n_bytes <= max_automaton_bytes:
         held = items.df.toArrow()
         automaton = ItemAutomaton(held["id"].to_pylist(), pa.array(held["text"].to_pylist(), pa.string()), limits)
-        cleaned = with_computed(docs, [text], partial(_scan_and_cut, automaton), _RESULT)
+        cleaned = with_computed(docs, [text], partial(_scan_and_cut, automaton, close_seams), _RESULT)
     else:
         shards = ShardedBenchmark(items.df, math.ceil(items.n_bytes / max_automaton_bytes), limits)
-        key, scans = free_name(docs, "document"), free_name(docs, "scans")
+        key, scan = free_name(docs, "document"), free_name(docs, "scan")
         keyed = docs.withColumn(key, F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash")))
         texts = keyed.select(key, F.make_valid_utf8(text)).toDF("document", "text")
-        found = measure(_scan_shards_until_clean(texts, shards).toDF(key, scans))
-        scanned = keyed.join(found.as_lookup(), key, "left")
-        cleaned = with_computed(scanned, [text, F.col(scans)], _cut_as_scanned, _RESULT).drop(key, scans)
+        found = _scan_shards(texts, shards, limits, close_seams).select("document", F.struct("findings", "windows"))
+        scanned = keyed.join(measure(found.toDF(key, scan)).as_lookup(), key, "left")
+        cleaned = with_computed(scanned, [text, F.col(scan)], partial(_cut_as_scanned, limits), _RESULT).drop(key, scan)
     return cleaned.withColumn("clean_text", F.coalesce("clean_text", text_column))

@@ -129,14 +129,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, and how many documents it links with."""
+    """Each document's number of shingles and its group of near duplicates."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark material, and from which items."""
-    found = decontaminate(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return found.select(
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return decontaminate(docs, benchmark, close_seams=False).select(
         "doc_id",
         "n_words",
         "n_hit",

@@ -6,7 +6,7 @@ of an item that is shorter.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -125,11 +125,43 @@ class ItemAutomaton:
         merged = runs_of(covered(stretches, len(word_ids)))
         return {"stretches": merged, "items": list(items), "longest": longest}
 
-    def scan_until_clean(self, word_ids: np.ndarray) -> Iterator[dict]:
-        """Scan a text, and then what each finding leaves: the words around a cut may spell out an item."""
-        while finding := self.scan(word_ids):
-            yield finding
-            word_ids = word_ids[~covered(finding["stretches"], len(word_ids))]
+    def _step(self, state: int, matched: int, word: int) -> tuple[int, int, int]:
+        """The state and matched length after one more word, and the widest window that ends there, or 0."""
+        if word < 0:
+            return 0, 0, 0
+        while word not in self.moves[state]:
+            state = self.links[state]
+            matched = self.lengths[state]
+        state, matched, widest = self.moves[state][word], matched + 1, 0
+        reporting = self.reports[state]
+        while reporting and not widest:
+            widest = max((width for width in self.windows[reporting] if width <= matched), default=0)
+            reporting = self.reports[self.links[reporting]]
+        return state, matched, widest
+
+    def close_seams(self, word_ids: np.ndarray, cut: np.ndarray) -> np.ndarray:
+        """Widen the mask ``cut`` until the words that are left give no item away, in one pass over them.
+
+        The words around a cut become neighbours, and may spell out an item in turn. So every kept word goes
+        on a stack with the automaton's state. A window is popped as soon as it is complete, words that carry
+        its passage on go with it, and reading resumes from the state beneath.
+        """
+        if not self.scan(word_ids[~cut]):
+            return cut
+        kept, states, passage = [], [(0, 0)], None
+        for at, word in zip(np.flatnonzero(~cut).tolist(), word_ids[~cut].tolist(), strict=True):
+            if passage:
+                *passage, width = self._step(*passage, word)
+                if width:
+                    continue
+            *reached, width = self._step(*states[-1], word)
+            kept.append(at)
+            states.append(reached)
+            passage = reached if width else None
+            del kept[len(kept) - width :], states[len(states) - width :]
+        wider = np.ones(len(cut), bool)
+        wider[kept] = False
+        return wider
 
 
 def runs_of(mask: np.ndarray, min_length: int = 1) -> list[list[int]]:

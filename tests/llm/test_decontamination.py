@@ -1,14 +1,18 @@
 import hashlib
 import random
+import uuid
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from gazeframe.llm import queries
 from gazeframe.llm.benchmark_shards import ShardedBenchmark
 from gazeframe.llm.decontamination import MAX_AUTOMATON_BYTES, decontaminate
-from gazeframe.llm.suffix_automaton import OverlapLimits
+from gazeframe.llm.suffix_automaton import ItemAutomaton, OverlapLimits, covered
+from gazeframe.llm.words import ALPHANUMERIC, split_words
 from tests.llm.support import (
     NO_BROADCAST,
     ODD_TEXTS,
@@ -84,6 +88,46 @@ def test_many_shards_cut_the_same_seams_and_read_the_corpus_three_times(spark):
     assert sharded[0].clean_text == "so  on" and n_read.value == 3 * len(texts)
 
 
+def nested(depth):
+    """An item's first half many times over and then its second half, so that each cut exposes one more match."""
+    return "before " + "a b c d e " * depth + "f g h i j " * depth + "after"
+
+
+def test_seams_are_closed_in_two_steps_a_word_at_most(monkeypatch):
+    automaton = ItemAutomaton(["1"], pa.array(["a b c d e f g h i j"]), OverlapLimits())
+    word_ids, steps = automaton.word_ids(split_words(pa.array([nested(2_000)]), ALPHANUMERIC)), []
+    monkeypatch.setattr(automaton, "_step", lambda *args: steps.append(args) or ItemAutomaton._step(automaton, *args))
+    cut = automaton.close_seams(word_ids, covered(automaton.scan(word_ids)["stretches"], len(word_ids)))
+    assert np.flatnonzero(~cut).tolist() == [0, 20_001] and len(steps) <= 2 * len(word_ids)
+
+
+@pytest.mark.parametrize("max_bytes", [MAX_AUTOMATON_BYTES, 20])
+def test_the_number_of_jobs_does_not_grow_with_the_nesting(spark, max_bytes):
+    def n_jobs(depth):
+        group, docs = uuid.uuid4().hex, documents(spark, [nested(depth)])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            (row,) = decontaminate(docs, items, max_automaton_bytes=max_bytes).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert (row.clean_text, row.n_hit) == ("before  after", 10)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    items = benchmark_of(spark, [(1, "a b c d e f g h i j")])
+    assert n_jobs(2_000) <= n_jobs(2) + 1
+
+
+def test_what_is_left_gives_no_item_away_and_is_the_same_with_shards(spark):
+    rng = random.Random(23)
+    items = [(i, " ".join(rng.choices("abcde", k=rng.choice([3, 4, 4, 9])))) for i in range(30)]
+    docs = documents(spark, [" ".join(rng.choices("abcde", k=rng.randrange(200))) for _ in range(150)])
+    whole, sharded, open_seams = (
+        [row.clean_text for row in by_id(decontaminate(docs, benchmark_of(spark, items), OverlapLimits(4), *rest))]
+        for rest in ([], [400], [MAX_AUTOMATON_BYTES, False])
+    )
+    assert whole == sharded and not any(n_hit for _, n_hit, _ in brute_force(whole, items, 4))
+    assert any(n_hit for _, n_hit, _ in brute_force(open_seams, items, 4))
+
+
 def test_a_shard_that_most_texts_visit_is_scanned_in_blocks_and_clean_texts_stay_behind(spark):
     items = spark.createDataFrame([("hot", "a leak"), ("cold", "never used")], "id string, text string")
     shards = ShardedBenchmark(items, 2, OverlapLimits(), block_bytes=300)
