@@ -79,7 +79,7 @@ _ISC = (
 
 # Customary one-line notices, the opening sentences of standard headers, and the licenses that are quoted
 # whole. Those have templates for their parts too, which find a notice that was cut short.
-TEMPLATES = (
+_NOTICES = (
     Template("LicenseRef-Proprietary", "All rights reserved."),
     Template("MIT", "Released under the MIT License."),
     Template("MIT", "Licensed under the MIT License."),
@@ -107,11 +107,17 @@ TEMPLATES = (
         )
     ),
     *(
-        Template(f"CC-{code}-4.0", wording.format(code=code, name=name))
+        Template(f"CC-{code}-{version}", wording.format(code=code, name=name, version=version, scope=scope))
+        for version, scope in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"))
         for code, name in _CREATIVE_COMMONS.items()
         for wording in (
-            "Licensed under CC {code} 4.0.",
-            "licensed under a Creative Commons {name} 4.0 International License.",
+            "Licensed under CC {code} {version}.",
+            "licensed under a Creative Commons {name} {version} {scope} License.",
+            "Creative Commons {name} {version}",
         )
     ),
 )
+
+# Source files also name their license in a one-line tag.
+_LICENSES = dict.fromkeys(notice.license for notice in _NOTICES)
+TEMPLATES = (*_NOTICES, *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _LICENSES))

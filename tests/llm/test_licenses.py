@@ -9,7 +9,16 @@ from gazeframe.llm import queries
 from gazeframe.llm.license_templates import TEMPLATES, Template
 from gazeframe.llm.licenses import MatchRules, TemplateFinder, scan_licenses
 from gazeframe.llm.words import ALPHANUMERIC, hash_shingles, split_words
-from tests.llm.support import ODD_TEXTS, assert_passes_through, by_id, documents, invented_words, prose, with_clashes
+from tests.llm.support import (
+    ODD_TEXTS,
+    alphanumeric_words,
+    assert_passes_through,
+    by_id,
+    documents,
+    invented_words,
+    prose,
+    with_clashes,
+)
 
 # The parts of a BSD notice. Its owner is made up for the tests.
 TWO_CLAUSES = """
@@ -112,3 +121,25 @@ def test_the_sample_corpus_has_notices_exactly_where_its_text_says_so(spark, stu
     expected = [",".join(name for name, mark in marks.items() if mark in doc["text"]) for doc in corpus["documents"]]
     assert [row.license_ids for row in by_id(queries.license_scan(spark, study))] == expected
     assert any(expected)
+
+
+def test_tags_and_older_creative_commons_notices_are_found(spark):
+    notices = {
+        "// SPDX-License-Identifier: MIT\nint main;": "MIT",
+        "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+        "Text is available under the Creative Commons Attribution-ShareAlike 3.0 License.": "CC-BY-SA-3.0",
+        "Licensed under a Creative Commons Attribution-NonCommercial 3.0 United States License.": "CC-BY-NC-3.0",
+    }
+    found = [[notice.license for notice in row.licenses] for row in by_id(scan_licenses(documents(spark, notices)))]
+    assert found == [[spdx] for spdx in notices.values()]
+
+
+def test_the_query_finds_what_comparing_every_template_with_every_stretch_finds(spark, study, corpus):
+    templates = [(template.license, alphanumeric_words(template.text)) for template in TEMPLATES]
+    for row, doc in zip(by_id(queries.license_scan(spark, study)), corpus["documents"], strict=True):
+        words = alphanumeric_words(doc["text"])
+        shingles = set(zip(words, words[1:], words[2:]))
+        touched = [(name, own) for name, own in templates if not shingles.isdisjoint(zip(own, own[1:], own[2:]))]
+        present = {(name, share) for name, own in touched if (share := best_containment(words, own)) >= 0.8}
+        reported = {(notice.license, notice.containment) for notice in row.notices}
+        assert {match for match in present if match[1] == 1} <= reported <= present and bool(reported) == bool(present)
