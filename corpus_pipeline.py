@@ -20,6 +20,9 @@ from gazeframe.sources.scratch import materialize
 
 MAX_CONTAMINATED_SHARE = 0.5
 
+# Shared lines this long in all are a copied passage, and no longer a site's menus and notices.
+MIN_COPIED_CHARS = 500
+
 
 def _with_original(docs: DataFrame) -> DataFrame:
     """The columns that operators read, with the whole row set aside where they cannot replace it."""
@@ -39,14 +42,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that many sources share from all but their first document, and drop documents left blank.
+    """Cut lines that many sources share from all but their first document, and drop what is a mere remnant.
 
-    Keeping the first lets a widely copied article survive once. Texts that were NULL or empty stay,
-    and repeated rows fare alike.
+    Keeping the first lets a widely copied article survive once. A remnant is blank, or has lost most of its
+    text as a copied passage: the few edited lines of a near copy, which would no longer resemble the article.
+    Texts that were NULL or empty stay, and repeated rows fare alike.
     """
     cleaned = remove_boilerplate(_with_original(docs), keep_first=True)
-    changed = F.col("n_lines_removed") > 0
-    return _rewritten(cleaned.where(~changed | F.col("text").rlike(r"\S")), changed, F.col("text"))
+    changed, n_lost = F.col("n_lines_removed") > 0, F.length("original.text") - F.length("text")
+    is_remnant = ~F.col("text").rlike(r"\S") | ((n_lost >= MIN_COPIED_CHARS) & (n_lost > F.length("text")))
+    return _rewritten(cleaned.where(~(changed & is_remnant)), changed, F.col("text"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +72,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its packed ``token_ids``, their number and their decoding.
 
-    NULL and empty texts have no tokens. Extra columns are left behind.
+    NULL and empty texts have no tokens. Repeated rows are each encoded and returned. Extra columns are left behind.
     """
     encoded = bpe.encode(docs, corpus_vocabulary(), packed=True, round_trip=True)
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "decoded")

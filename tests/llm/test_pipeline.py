@@ -51,6 +51,19 @@ def test_each_planted_case_is_caught_and_odd_rows_come_through(spark, side_table
     assert tokens[-1].decoded == "no</w> id</w>"
 
 
+def test_ten_near_copies_on_ten_sites_leave_one_document_and_short_clean_pages_stay(spark, side_tables):
+    rng = random.Random(24)
+    paragraphs = [prose(rng, 40) for _ in range(12)]
+    copies = ["\n".join(f"Edited {p}" if i == edit else p for i, p in enumerate(paragraphs, 1)) for edit in range(10)]
+    notes, footer = [prose(rng, 5) for _ in range(10)], prose(rng, 30)
+    docs = documents(spark, copies + [f"{note}\n{footer}" for note in notes], source=list("abcdefghij") * 2)
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = materialize(stage(spark, docs, side_tables))
+    assert [row.text for row in by_id(docs)] == [copies[0], f"{notes[0]}\n{footer}", *notes[1:]]
+    tokens = by_id(corpus_pipeline.tokenize(spark, docs.union(docs), side_tables))
+    assert len(tokens) == 22 and tokens[::2] == tokens[1::2]
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, side_tables):
     documents(spark, []).write.parquet(f"{side_tables}/documents.parquet")
     assert corpus_pipeline.run(spark, side_tables).count() == 0
