@@ -199,3 +199,22 @@ def run_id(
     blocks = derive(blocks, n_new=f"n_runs - int(opens_with <=> lag(closes_with) {in_turn})")
     blocks = derive(blocks, _carry=f"sum(n_new) {in_turn} - n_runs")
     return _add_carry(counted, blocks, keys, out)
+
+
+def nearest_values(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], split: bool = False
+) -> DataFrame:
+    """Add ``<column>_before`` and ``<column>_after``: the nearest value on either side that is not NULL."""
+    sides = (("before", "lag", "max_by"), ("after", "lead", "min_by"))
+    wanted = {f"{column}_{side}": (column, step, end) for column in columns for side, step, end in sides}
+    if not split:
+        window = over(keys, order)
+        return derive(df, **{out: f"{step}({column}) IGNORE NULLS {window}" for out, (column, step, _) in wanted.items()})
+    rows, block, place = _cut_into_blocks(df, keys, order), [*keys, "_block"], f"struct({identifiers(order)})"
+    ends = {out: f"{end}({column}, {place}) FILTER (WHERE {column} IS NOT NULL)" for out, (column, _, end) in wanted.items()}
+    lent = {f"_{out}": f"{step}({out}) IGNORE NULLS {over(keys, ['_block'])}" for out, (_, step, _) in wanted.items()}
+    blocks = derive(summarize(rows, block, **ends), **lent).drop(*ends)
+    # Only the first and the last group of a block can reach beyond it: at most two rows per partition.
+    carried = F.broadcast(blocks.dropna(how="all", subset=list(lent)))
+    joined = join_null_safe(nearest_values(rows, block, order, columns), carried, block, "left")
+    return derive(joined, **{out: f"coalesce({out}, _{out})" for out in wanted}).drop(*lent)

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gazeframe.functions.quoting import literal
-from gazeframe.operators.groups import needs_splitting, running_total
+from gazeframe.functions.quoting import identifiers, literal
+from gazeframe.operators.groups import attach_group_stats, lookup_join, needs_splitting, running_total
 from gazeframe.operators.tables import derive, join_null_safe, summarize
 from gazeframe.sources.scratch import materialize
 
@@ -99,6 +99,22 @@ def _quartiles(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summarize(join_null_safe(ranked, sizes, keys, "inner"), [*keys, "n"], **quartiles)
 
 
+def attach_medians(df: DataFrame, keys: Sequence[str], columns: Sequence[str], salt_by: str | None = None) -> DataFrame:
+    """Repeat each group's exact ``<column>_median`` on its rows.
+
+    With ``salt_by`` no task holds a whole group: values are ranked by a distributed sort, and the medians
+    are joined back as in ``lookup_join``.
+    """
+    if salt_by is None:
+        return attach_group_stats(df, keys, **{f"{column}_median": f"percentile({column}, 0.5)" for column in columns})
+    rows, ranked_by = derive(materialize(df), _group=f"struct({identifiers(keys)})"), ["_group", "_column"]
+    values = melt(rows, ["_group"], columns, "_column").where("value IS NOT NULL")
+    levels = materialize(summarize(values, [*ranked_by, "value"], copies="count(*)"))
+    medians = {f"{column}_median": f"max(IF(_column = {literal(column)}, median, NULL))" for column in columns}
+    groups = summarize(_quartiles(levels, ranked_by), ["_group"], **medians)
+    return lookup_join(rows, groups, ["_group"], "left", salt_by).drop("_group")
+
+
 def box_summary(df: DataFrame, value: str, keys: Sequence[str], reach: float = 1.5) -> DataFrame:
     """Exact quartiles, whiskers and the number of outliers per group.
 

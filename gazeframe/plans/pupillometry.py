@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gazeframe.design import GATES, NOUN_ONSET_MS, PUPIL, SINGLE, TRACKED, TRIAL_TYPES
 from gazeframe.functions.quoting import literal
-from gazeframe.operators import pupil
+from gazeframe.operators import blinks, pupil
 from gazeframe.operators.groups import lookup_join, max_group_rows
 from gazeframe.operators.model_terms import indicator
 from gazeframe.operators.pupil import Epoch
@@ -183,6 +183,20 @@ def pupillometry_analysis(
     return store_pupillometry(cleaned, exports.table("pupil_exclusions"), store)
 
 
+def pupil_blink_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every tracker sample's pupil sizes without spikes and with blinks bridged, and what became of each.
+
+    The stored table keeps the measured sizes beside them, and ``pupil_repair_counts`` accounts for each trial.
+    """
+    exports, store = Exports(spark, data_dir), TableStore(spark, output_dir)
+    measured = (PUPIL.left, PUPIL.right)
+    samples = exports.tracker_samples().select(PUPIL.position, *PUPIL.trial_key, PUPIL.condition, PUPIL.time, *measured)
+    split = exports.trial_index.facts["longest_trial"] > max_group_rows(spark)
+    repaired = store.write("pupil_blink_repair", blinks.repair_blinks(samples, split=split))
+    store.write("pupil_repair_counts", blinks.count_repairs(repaired))
+    return repaired.drop(*measured)
+
+
 def pupil_aligned_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracker samples timed from their sentence's article, for the trials with usable pupils."""
     return _clean(spark, data_dir).aligned
