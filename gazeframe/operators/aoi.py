@@ -92,3 +92,22 @@ def aoi_hits(df: DataFrame, x: str = "gaze_x", y: str = "gaze_y") -> DataFrame:
         for role in ROLES
     }
     return derive(df, **inside)
+
+
+def best_overlap(df: DataFrame) -> DataFrame:
+    """For rectangles (``EDGES``) that carry both pictures' boxes, add the ``aoi`` that fits best and its ``overlap``.
+
+    That is their intersection over their union. The target wins a tie. Without common area they are NULL and 0.
+    """
+
+    def overlap(role: str) -> str:
+        wide = f"greatest(least(x_right, {role}_x_right) - greatest(x_left, {role}_x_left), 0)"
+        high = f"greatest(least(y_bottom, {role}_y_bottom) - greatest(y_top, {role}_y_top), 0)"
+        areas = (f"({box}x_right - {box}x_left) * ({box}y_bottom - {box}y_top)" for box in ("", f"{role}_"))
+        return f"coalesce(try_divide(nullif({wide} * {high}, 0), {' + '.join(areas)} - {wide} * {high}), 0D)"
+
+    return derive(
+        derive(df, **{f"_on_{role}": overlap(role) for role in ROLES}),
+        aoi="CASE WHEN _on_distractor > _on_target THEN 'distractor' WHEN _on_target > 0 THEN 'target' END",
+        overlap="greatest(_on_target, _on_distractor)",
+    ).drop(*(f"_on_{role}" for role in ROLES))

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gazeframe.operators import aoi, fixations, hand_coded, tracker
+from gazeframe.operators import aoi, fixations, hand_coded, heat_maps, tracker
 from gazeframe.plans.exports import Exports
 from gazeframe.session import side_by_side
 from gazeframe.sources.store import TableStore
@@ -100,6 +100,18 @@ def tracker_fixations(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixations.order_fixations(fixations.condense_fixations(samples)).select(*keys, *measures)
 
 
+def gaze_derived_aois(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The regions of each display that children really look at, and how well the drawn boxes fit them.
+
+    Each display's heat map is stored as ``gaze_heat_maps``.
+    """
+    exports, display = Exports(spark, data_dir), ["target", "target_side"]
+    maps = heat_maps.heat_maps(exports.tracker_samples().where("NOT trackloss"), display)
+    regions = heat_maps.hot_regions(TableStore(spark, output_dir).write("gaze_heat_maps", maps), display)
+    boxed = aoi.attach_boxes(regions, exports.table("picture_pairs"), exports.boxes)
+    return aoi.best_overlap(boxed).select(*regions.columns, "aoi", "overlap")
+
+
 def ingest_hand_coded(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
