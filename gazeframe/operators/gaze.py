@@ -155,14 +155,14 @@ def keep_trials(samples: DataFrame, trials: DataFrame, cols: GazeColumns = GAZE)
 
 
 def first_shifts(
-    samples: DataFrame, keys: Sequence[str], max_start_ms: int = MAX_START_MS, cols: GazeColumns = GAZE
+    samples: DataFrame, keys: Sequence[str], max_start_ms: int = MAX_START_MS, cols: GazeColumns = GAZE, **others: str
 ) -> DataFrame:
     """Per trial: where gaze starts, when it first leaves there, and when it reaches the other picture.
 
     ``start_look`` is 'away' if the first samples disagree or come at ``max_start_ms`` or later.
     ``direct`` tells that gaze never returned between leaving and arriving. Without a starting picture
     or an arrival it is NULL, as are ``latency_ms`` and ``arrival_ms``. The samples must be limited to
-    a window of time, which bounds the sets of times that are gathered.
+    a window of time, which bounds the sets of times that are gathered. ``others`` are further aggregates.
     """
     one, other = cols.aois
     state = f"""CASE WHEN {one}_look AND NOT {other}_look THEN {literal(one)}
@@ -174,6 +174,7 @@ def first_shifts(
         **times,
         first_away=f"min(IF(state = 'away', {cols.time}, NULL))",
         opening=f"min(struct({cols.time} AS ms, state))",
+        **others,
     )
     starts_on_one = f"opening.state = {literal(one)}"
     trials = derive(
@@ -190,6 +191,7 @@ def first_shifts(
         f"IF({shifts}, leaves, NULL) AS latency_ms",
         f"IF({shifts}, arrives, NULL) AS arrival_ms",
         f"IF({shifts}, NOT exists(stays, ms -> ms > leaves AND ms < arrives), NULL) AS direct",
+        *others,
     )
 
 

@@ -6,10 +6,12 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gazeframe.design import BIN_MS, COVARIATES, GATES, PARTICIPANT, SITES, TRIAL, Gates
+from gazeframe.design import BIN_MS, COVARIATES, GATES, MIXED, PARTICIPANT, SITES, TRIAL, Gates
+from gazeframe.functions.quoting import literal
 from gazeframe.operators import gaze
 from gazeframe.operators.groups import Measured, lookup_join, measure_parts
 from gazeframe.operators.summaries import mean_se
+from gazeframe.operators.survival import hazard_ratios, kaplan_meier
 from gazeframe.operators.tables import append, derive, over, summarize
 from gazeframe.plans.exports import Exports
 from gazeframe.sources.scratch import materialize
@@ -336,11 +338,30 @@ def looking_time_course(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve.withColumnRenamed("mean", "prop")
 
 
-def gaze_shift_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each analysed trial's reaction time: how soon after the noun gaze leaves one picture for the other."""
-    exports = Exports(spark, data_dir)
+def _analysed_shifts(exports: Exports) -> DataFrame:
+    """Each analysed trial's first shift of gaze after the noun, and the time of its last sample, ``last_ms``."""
     both_spans = (min(REACTION_SPAN[0], GATES.window_start), max(REACTION_SPAN[1], GATES.window_end))
     samples = materialize(exports.gaze_samples(span=both_spans))
     analysed = Looking.from_samples(samples, exports.roster()).analysed_trials
-    shifts = gaze.first_shifts(gaze.response_window(samples, REACTION_SPAN), [*TRIAL, "trial_type"])
+    reactions = gaze.response_window(samples, REACTION_SPAN)
+    shifts = gaze.first_shifts(reactions, [*TRIAL, "trial_type"], last_ms="max(time_from_noun)")
     return shifts.join(analysed, list(TRIAL), "left_semi")
+
+
+def gaze_shift_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each analysed trial's reaction time: how soon after the noun gaze leaves one picture for the other."""
+    return _analysed_shifts(Exports(spark, data_dir)).drop("last_ms")
+
+
+def gaze_shift_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival curves of staying on the first picture, and the hazard of shifting in Mixed against Single trials.
+
+    Mean reaction times leave out the trials in which a child never shifts. Here such a trial counts for as
+    long as it was recorded.
+    """
+    trials = _analysed_shifts(Exports(spark, data_dir)).where("start_look != 'away'")
+    spell = ("coalesce(latency_ms, last_ms) AS time_ms", "latency_ms IS NOT NULL AS ended")
+    spells = materialize(trials.selectExpr(*PARTICIPANT, "start_look", "trial_type", *spell))
+    curves = kaplan_meier(spells, ["site", "start_look", "trial_type"]).withColumnRenamed("n_events", "n_shifts")
+    ratios = hazard_ratios(spells, f"trial_type = {literal(MIXED)}", ["start_look"], ["site"], PARTICIPANT)
+    return curves.join(ratios, "start_look", "left").select(*curves.columns, "log_hazard_ratio", "log_hazard_se")
