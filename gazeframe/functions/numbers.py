@@ -67,3 +67,14 @@ def threshold_bands(value: str, low: float, high: float) -> Column:
                  WHEN {value} > {literal(high)} THEN 'high'
                  WHEN {value} IS NOT NULL THEN 'middle' END"""
     )
+
+
+def _log_factorial_sql(n: str) -> str:
+    # From 21 on, where factorials overflow, Stirling's series is exact to twelve decimals.
+    series = f"1 / (12D * {n}) - 1 / (360 * pow({n}, 3)) + 1 / (1260 * pow({n}, 5))"
+    return f"IF({n} <= 20, ln(factorial(int({n}))), {n} * ln({n}) - {n} + ln(2 * pi() * {n}) / 2 + {series})"
+
+
+def log_choose_sql(n: str, k: str) -> str:
+    """SQL for the logarithm of the binomial coefficient of two integer columns."""
+    return f"{_log_factorial_sql(n)} - {_log_factorial_sql(k)} - {_log_factorial_sql(f'({n} - {k})')}"

@@ -62,7 +62,7 @@ def sums_length(n_random: int, n_fixed: int) -> int:
     return sum(int(np.prod(shape)) for shape in _shapes(n_random, n_fixed + 1))
 
 
-def _bounded_step(gradient: np.ndarray, curvature: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+def bounded_step(gradient: np.ndarray, curvature: np.ndarray, ratios: np.ndarray) -> np.ndarray:
     """Minimise a quadratic model of the deviance without letting a ratio fall below zero."""
     step = np.zeros_like(ratios)
     for _ in range(200):
@@ -74,6 +74,22 @@ def _bounded_step(gradient: np.ndarray, curvature: np.ndarray, ratios: np.ndarra
     return step
 
 
+def require_independent(products: np.ndarray) -> None:
+    """Raise ``NoMaximumError`` unless the fixed terms with these cross-products can be told apart."""
+    lengths = np.sqrt(products.diagonal())
+    if not lengths.all():
+        raise NoMaximumError("a fixed term is zero on all rows")
+    if np.linalg.eigvalsh(products / np.outer(lengths, lengths))[0] < _COLLINEAR:
+        raise NoMaximumError("the fixed terms are collinear")
+
+
+def zeroed_starts(ratios: np.ndarray, curvature: np.ndarray) -> list[np.ndarray]:
+    """The ratios with one, or all, of those set to zero that the deviance's curvature leaves in doubt."""
+    doubtful = (ratios > 0) & (ratios**2 * curvature.diagonal() / 2 < _CLEARLY_POSITIVE_Z**2)
+    masks = list(np.diag(doubtful)[doubtful]) + [doubtful] * bool(doubtful.sum() > 1)
+    return [np.where(mask, 0.0, ratios) for mask in masks]
+
+
 class Likelihood:
     """The deviance at given variance ratios, minimised over coefficients and residual variance."""
 
@@ -84,11 +100,7 @@ class Likelihood:
         parts = np.split(sums, np.cumsum([int(np.prod(shape)) for shape in shapes])[:-1])
         log_det, traces, squares, plain, weighted, first, second = map(np.reshape, parts, shapes)
 
-        lengths = np.sqrt(plain.diagonal()[:-1])
-        if not lengths.all():
-            raise NoMaximumError("a fixed term is zero on all rows")
-        if np.linalg.eigvalsh(plain[:-1, :-1] / np.outer(lengths, lengths))[0] < _COLLINEAR:
-            raise NoMaximumError("the fixed terms are collinear")
+        require_independent(plain[:-1, :-1])
         self._inverse = np.linalg.inv(weighted[:-1, :-1])
         self.coefficients = self._inverse @ weighted[:-1, -1]
         to_residuals = np.append(-self.coefficients, 1)
@@ -112,22 +124,19 @@ class Likelihood:
         """Better ratios, and about how far they would lower the deviance."""
         gradient, expected = self._gradient, self._expected
         # Scoring moves the variances, so a falling residual variance stretches the ratios' step.
-        step = _bounded_step(gradient, expected, self.ratios)
+        step = bounded_step(gradient, expected, self.ratios)
         stretch = 1 / max(1 - self._traces @ step / self.n_obs, 1e-3)
-        step = _bounded_step(gradient * stretch, expected, self.ratios)
+        step = bounded_step(gradient * stretch, expected, self.ratios)
 
         free = (self.ratios > 0) | (gradient < 0)
         near = np.all(np.abs(step) * expected.diagonal() <= _NEWTON_RANGE * self._traces)
         if near and np.all(np.linalg.eigvalsh(self._observed[np.ix_(free, free)]) > 0):
-            step = _bounded_step(gradient, self._observed * np.outer(free, free), self.ratios)
+            step = bounded_step(gradient, self._observed * np.outer(free, free), self.ratios)
         return self.ratios + step, float(-gradient @ step / 2)
 
     def rival_starts(self) -> list[np.ndarray]:
         """These ratios with one, or all, of those set to zero that are not clearly above it."""
-        squared_z = self.ratios**2 * self._expected.diagonal() / 2
-        doubtful = (self.ratios > 0) & (squared_z < _CLEARLY_POSITIVE_Z**2)
-        masks = list(np.diag(doubtful)[doubtful]) + [doubtful] * bool(doubtful.sum() > 1)
-        return [np.where(mask, 0.0, self.ratios) for mask in masks]
+        return zeroed_starts(self.ratios, self._expected)
 
     @property
     def standard_errors(self) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping
+from itertools import zip_longest
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gazeframe.functions.distributions import chi_squared_tail, t_tail
 from gazeframe.functions.text import format_numbers, format_p
+from gazeframe.operators.binomial_models import BinomialFit
 from gazeframe.operators.mixed_models import Fit, factors
 from gazeframe.operators.tables import derive, small_table
 
@@ -67,6 +69,23 @@ def model_parameters(spark: SparkSession, fits: Mapping[str, Fit]) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
+def binomial_parameters(spark: SparkSession, fits: Mapping[str, BinomialFit]) -> DataFrame:
+    """``model_parameters`` for logistic models, with the standard errors of their fixed terms."""
+    rows = []
+    for name, fit in fits.items():
+        kinds = {"fixed": fit.model.fixed, "variance": fit.model.random, "fit": ["deviance"]}
+        labels = ({"model": name, "kind": kind, "term": term} for kind, terms in kinds.items() for term in terms)
+        estimates = [*fit.optimum.point.tolist(), fit.deviance] if fit.optimum else []
+        errors = fit.optimum.standard_errors.tolist() if fit.optimum else []
+        rows += (
+            label | {"n_obs": fit.n_obs, "estimate": estimate, "std_error": error, "converged": fit.converged}
+            for label, estimate, error in zip_longest(labels, estimates, errors)
+        )
+    schema = """model string, kind string, term string, n_obs bigint, estimate double, std_error double,
+                converged boolean"""
+    return small_table(spark, rows, schema)
+
+
 def fit_diagnostics(spark: SparkSession, fits: Mapping[str, Fit]) -> DataFrame:
     """One row per model: its rows, a column ``var_<term>`` per variance, and how the fit ended."""
     terms = dict.fromkeys(term for fit in fits.values() for term in fit.variances)

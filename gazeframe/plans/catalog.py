@@ -9,6 +9,7 @@ from gazeframe.plans import (
     figures,
     full_run,
     growth,
+    growth_checks,
     load,
     looking,
     looking_statistics,
@@ -27,6 +28,7 @@ _MODULES = (
     looking_statistics,
     participants,
     growth,
+    growth_checks,
     figures,
     pupillometry,
     report,

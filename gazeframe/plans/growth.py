@@ -1,7 +1,7 @@
 """The growth stage: mixed-effects models of how target looking rises after the noun."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -48,11 +48,12 @@ class GrowthFits:
 class Growth:
     """Growth curves of the target's ``prop`` per trial and bin, with the covariates of a roster.
 
-    ``split`` must be set if a participant has too many trials for one task.
+    ``split`` must be set if a participant has too many trials for one task. ``counts`` names further
+    columns of the bins for ``observations`` to carry.
     """
 
-    def __init__(self, target_bins: DataFrame, roster: DataFrame, split: bool) -> None:
-        self._bins = target_bins.selectExpr(*_OBSERVED)
+    def __init__(self, target_bins: DataFrame, roster: DataFrame, split: bool, counts: Sequence[str] = ()) -> None:
+        self._bins = target_bins.selectExpr(*_OBSERVED, *counts)
         self._salt_by = "trial_number" if split else None
         self.participants = (
             roster.selectExpr(*PARTICIPANT, *COVARIATES)
@@ -62,9 +63,10 @@ class Growth:
         )
 
     @classmethod
-    def from_looking(cls, looking: BinnedLooking) -> Self:
+    def from_looking(cls, looking: BinnedLooking, counts: Sequence[str] = ()) -> Self:
         """Model a looking analysis directly, storing only its gated bins."""
-        return cls(materialize(looking.target_bins.select(*_OBSERVED)), looking.roster, looking.lopsided)
+        bins = materialize(looking.target_bins.select(*_OBSERVED, *counts))
+        return cls(bins, looking.roster, looking.lopsided, counts)
 
     @classmethod
     def from_store(cls, store: TableStore) -> Self:

@@ -148,3 +148,68 @@ def is_crossed_optimum(scores: np.ndarray, variances) -> bool:
     steps = np.diag(np.maximum(variances * 1e-3, 1e-7))
     nearby = (point for h in steps for point in (variances + h, variances - h) if min(point) >= 0)
     return all(crossed_deviance(scores, point) > here - 1e-9 for point in nearby)
+
+
+def design_matrix(rows, terms) -> np.ndarray:
+    """One column per term of a model, from a pandas table."""
+    products = (rows.assign(intercept=1.0)[term.split(":")].prod(axis=1, skipna=False) for term in terms)
+    return np.column_stack([*products]).astype(float)
+
+
+def _by_group(values: np.ndarray, members: np.ndarray) -> np.ndarray:
+    sums = [np.bincount(members, column) for column in values.reshape(len(values), -1).T]
+    return np.transpose(sums).reshape(-1, *values.shape[1:])
+
+
+def mixed_model_by_em(x: np.ndarray, z: np.ndarray, y: np.ndarray, groups) -> tuple[np.ndarray, np.ndarray]:
+    """The maximum-likelihood coefficients and their variances, by expectation and maximisation."""
+    both, members = np.column_stack([x, y]), groups.factorize()[0]
+    zz, zc, cc = _by_group(z[..., None] * z[:, None], members), _by_group(z[..., None] * both[:, None], members), both.T @ both
+    variances, residual = np.full(z.shape[1], 0.01), y.var()
+    for _ in range(150):
+        posterior = np.linalg.inv(zz + np.diag(residual / variances))
+        weighted = cc - (zc.mT @ posterior @ zc).sum(axis=0)
+        to_residuals = np.append(-np.linalg.solve(weighted[:-1, :-1], weighted[:-1, -1]), 1)
+        variances = ((posterior @ zc @ to_residuals) ** 2 + residual * posterior.diagonal(0, 1, 2)).mean(axis=0)
+        residual = to_residuals @ weighted @ to_residuals / len(y)
+    return -to_residuals[:-1], residual * np.linalg.inv(weighted[:-1, :-1]).diagonal()
+
+
+class DenseBinomialModel:
+    """A logistic mixed model on its original rows, with random terms in units of their standard deviations."""
+
+    def __init__(self, x: np.ndarray, z: np.ndarray, hits, totals, groups) -> None:
+        self.x, self.z, self.members = x, z, groups.factorize()[0]
+        self.hits, self.totals = hits.to_numpy(), totals.to_numpy()
+        self.constant = sum(math.log(math.comb(n, k)) for n, k in zip(totals, hits))
+        self.modes = np.zeros((self.members.max() + 1, z.shape[1]))
+
+    def deviance(self, beta: np.ndarray, variances: np.ndarray) -> float:
+        z, modes = self.z * np.sqrt(variances), self.modes
+        for _ in range(500):
+            log_odds = self.x @ beta + (z * modes[self.members]).sum(axis=1)
+            chance = 1 / (1 + np.exp(-log_odds))
+            weighted = z * (self.totals * chance * (1 - chance))[:, None]
+            curvature = np.eye(len(variances)) + _by_group(weighted[..., None] * z[:, None], self.members)
+            slope = _by_group(z * (self.hits - self.totals * chance)[:, None], self.members) - modes
+            step = np.linalg.solve(curvature, slope[..., None])[..., 0]
+            if np.abs(step).max() < 1e-13:
+                break
+            modes += step / np.maximum(np.abs(step) @ np.sqrt(variances), 1)[:, None]
+        fit = self.constant + math.fsum(self.hits * log_odds - self.totals * np.logaddexp(0, log_odds))
+        return -2 * fit + np.square(modes).sum() + np.linalg.slogdet(curvature)[1].sum()
+
+    def newton_step(self, beta: np.ndarray, variances: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The way to the best coefficients, and their standard errors, in the given units."""
+        size = 1e-3
+        shifts = size * np.eye(len(beta))
+
+        def rise(shift: np.ndarray) -> float:
+            return self.deviance(beta + units * shift, variances) - here
+
+        here, curvature = self.deviance(beta, variances), np.zeros(shifts.shape)
+        ups, downs = (np.array([rise(sign * shift) for shift in shifts]) for sign in (1, -1))
+        for i, j in zip(*np.triu_indices(len(beta), 1)):
+            curvature[i, j] = (rise(shifts[i] + shifts[j]) + rise(-shifts[i] - shifts[j]) - (ups + downs)[[i, j]].sum()) / 2
+        inverse = np.linalg.inv(curvature + curvature.T + np.diag(ups + downs)) * size**2
+        return inverse @ (downs - ups) / (2 * size), np.sqrt(2 * inverse.diagonal())
