@@ -233,7 +233,8 @@ def decode(
     By default it is the tokens as the vocabulary writes them, joined by spaces, which is what the
     tokenizers library returns for a file without a decoder. With ``readable`` it is the normalised
     words, each followed by a space. NULL and unknown ids are skipped, and NULL decodes as empty.
-    Other columns pass through, except that ``decoded`` is replaced.
+    Long lists are decoded whole, and repeated rows alike. Other columns pass through, except that
+    ``decoded`` is replaced. An empty table gives an empty result.
     """
     decoder = TextDecoder(vocabulary, readable)
     return with_computed(encoded, [F.col(ids_column)], lambda ids: [decoder.decode(ids)], "decoded string")
