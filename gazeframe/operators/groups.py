@@ -34,6 +34,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, _DEFAULT_MAX_ROWS))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may take in memory and still be broadcast."""
+    return bytes_setting(spark, BROADCAST_BYTES_SETTING)
+
+
 def needs_splitting(df: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group is too large for one task. This runs a job, so ``df`` should be stored."""
     largest = summarize(df, keys, size="count(*)").selectExpr("max(size)").first()[0]
@@ -56,7 +61,7 @@ class Measured:
     @property
     def fits_broadcast(self) -> bool:
         """Whether the table, unpacked, stays within the session's limit for broadcasts."""
-        return self.n_bytes <= bytes_setting(self.df.sparkSession, BROADCAST_BYTES_SETTING)
+        return self.n_bytes <= broadcast_limit(self.df.sparkSession)
 
     def as_lookup(self) -> DataFrame:
         """The table as the small side of a join: broadcast if it fits, else merged, which can spill.

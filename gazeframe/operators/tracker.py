@@ -8,11 +8,12 @@ participant's rows. Instead, the log is scanned twice:
 2. ``index_trials`` numbers the trials. Like name repairs and lookups, that happens on the pieces,
    of which there are about two hundred times fewer than rows.
 3. ``trial_samples`` joins the rows to their pieces by chunk, so no key is hot, whichever participant
-   or video dominates the log. If the pieces are too many to broadcast, the rows are shuffled once,
-   after markers and other videos have been dropped.
+   or video dominates the log. An index too large to broadcast is first taken apart into narrow layers.
+   If those are too large as well, the rows are shuffled once, without markers and other videos.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ from gazeframe.functions.quoting import literals
 from gazeframe.functions.text import name_field, strip_patterns
 from gazeframe.operators.aoi import aoi_hits
 from gazeframe.operators.copies import BIT, POSITION, WORD, each_once, is_flood
-from gazeframe.operators.groups import Measured, attach_group_stats, lookup_join, measure, run_id
-from gazeframe.operators.tables import append, derive, over, patch_values, summarize
+from gazeframe.operators.groups import Measured, attach_group_stats, broadcast_limit, lookup_join, measure, run_id
+from gazeframe.operators.tables import append, derive, join_null_safe, over, patch_values, summarize
+from gazeframe.session import side_by_side
 
 # The log's other rows are event markers, which carry no measurements.
 IS_SAMPLE = "studio_event IS NULL"
@@ -42,6 +44,17 @@ _WORD_IN_CHUNK = f"int({WORD} & {_WORDS_PER_CHUNK - 1})"
 _SHOWING = ("recording_name", "media_name")
 _PIECE_FACTS = {"most_repeats": "max(n_delivered - n_samples)"}
 
+# All that a sample needs of its piece, and of its trial.
+_BITMAP = [f"bits_{word}" for word in range(_WORDS_PER_CHUNK)]
+_HAS_COPIES = "n_delivered > n_samples"
+_OF_PIECE = (
+    "chunk",
+    "trial_id",
+    f"{_HAS_COPIES} AS has_copies",
+    *(f"sample_bits[{word}] AS {name}" for word, name in enumerate(_BITMAP)),
+)
+_OF_TRIAL = ("study_id", "trial_number", "trial_number_type", "trial_type", "target", "target_side", "trial_start")
+
 TRIAL_COLUMNS = (
     "study_id",
     "trial_number",
@@ -164,6 +177,7 @@ def index_trials(pieces: Measured, roster: DataFrame) -> DataFrame:
     ``trial_number`` counts a participant's runs, markers included, so a skipped video leaves a
     gap. ``trial_number_type`` counts, per trial type, only the trials that have samples.
     ``trial_start`` is the time of the trial's earliest sample, and ``trial_size`` their number.
+    ``trial_id`` is a position in the log that belongs to this trial alone.
     """
     split = pieces.needs_splitting(["study_id"])
     salt_by = "chunk" if split else None
@@ -179,6 +193,7 @@ def index_trials(pieces: Measured, roster: DataFrame) -> DataFrame:
             salt_by,
             trial_start="min(first_ms)",
             trial_size="sum(n_samples)",
+            trial_id="min(first_seq)",
         )
         .transform(derive, trial_number="int(number)", trial_number_type="int(ordinal)")
         .drop("number", "ordinal", "tangled", "study_order")
@@ -208,23 +223,47 @@ def join_pieces(log: DataFrame, pieces: Measured, media_fixes: DataFrame) -> Dat
     )
 
 
-def trial_samples(log: DataFrame, index: Measured, media_fixes: DataFrame) -> DataFrame:
-    """Each sample of the indexed trials once, with its piece's columns and ``time_from_zero``.
-
-    A broadcast index tells which pieces had rows delivered twice. Only those pieces' rows are then
-    shuffled, to remove the copies.
-    """
-    placed = derive(
-        join_pieces(log, index, media_fixes),
+def _on_trial_clock(placed: DataFrame, may_repeat: bool) -> DataFrame:
+    """Add ``time_from_zero``. If rows ``may_repeat``, shuffle just those of pieces with copies to remove them."""
+    timed = derive(
+        placed,
         time_from_zero="recording_timestamp - trial_start",
         pupil_left=finite("pupil_left"),
         pupil_right=finite("pupil_right"),
     )
-    if not index.fits_broadcast or index.facts.get("most_repeats") == 0:
-        return placed
+    if not may_repeat:
+        return timed
     # Copies agree in time as well; with it in the key, time filters can run before the shuffle.
-    repeated = placed.where("n_delivered > n_samples").dropDuplicates([POSITION, "time_from_zero"])
-    return placed.where("n_delivered = n_samples").union(repeated)
+    return timed.where("NOT has_copies").union(timed.where("has_copies").dropDuplicates([POSITION, "time_from_zero"]))
+
+
+def trial_samples(log: DataFrame, index: Measured, media_fixes: DataFrame) -> DataFrame:
+    """Each sample of the indexed trials once, with its piece's columns and ``time_from_zero``."""
+    placed = derive(join_pieces(log, index, media_fixes), has_copies=_HAS_COPIES)
+    return _on_trial_clock(placed, index.fits_broadcast and index.facts.get("most_repeats") != 0)
+
+
+def layered_samples(
+    log: DataFrame, index: Measured, details: Mapping[tuple[str, ...], Sequence[str]]
+) -> DataFrame | None:
+    """``trial_samples`` by broadcasts alone for an index about five times too large for one; else ``None``.
+
+    A piece repeats the columns of its trial, and a trial those in ``details``, which lists them under the keys
+    on which they depend. Each of these layers is stored apart, and the pieces keep only their bitmaps.
+    """
+    if 8 * (len(_OF_PIECE) + 1) * index.n_rows > broadcast_limit(log.sparkSession):
+        return None
+    details = {("trial_id",): _OF_TRIAL, **details}
+    tables = [index.df.selectExpr(*_OF_PIECE), *(index.df.select(*keys, *details[keys]).distinct() for keys in details)]
+    pieces, *layers = side_by_side(log.sparkSession, *(partial(measure, table) for table in tables))
+    if not all(layer.fits_broadcast for layer in (pieces, *layers)):
+        return None
+    word = " ".join(f"WHEN {number} THEN {name}" for number, name in enumerate(_BITMAP))
+    placed = derive(log, chunk=_CHUNK).join(pieces.as_lookup(), "chunk")
+    placed = placed.where(f"(CASE {_WORD_IN_CHUNK} {word} END) & {BIT} != 0")
+    for (keys, columns), layer in zip(details.items(), layers, strict=True):
+        placed = join_null_safe(placed.drop(*columns), layer.as_lookup(), keys, "left")
+    return _on_trial_clock(placed, index.facts.get("most_repeats") != 0)
 
 
 def flag_trackloss(df: DataFrame, max_validity: int = MAX_VALIDITY) -> DataFrame:

@@ -30,6 +30,12 @@ GAZE_COLUMNS = (
 # Columns of the trial index that no sample needs.
 _ONLY_FOR_LISTING = ("recording_name", "media_name", "first_ms", "last_ms", "distractor_side")
 
+# Those that all trials of a participant, or of a display, share.
+_SHARED_BY = {
+    ("study_id",): ("study_language", *COVARIATES),
+    ("target", "target_side"): ("distractor", *(f"{role}_{edge}" for role in aoi.ROLES for edge in aoi.EDGES)),
+}
+
 
 def combine_sites(samples: Mapping[str, DataFrame]) -> DataFrame:
     """Append the sites' samples on the noun's clock, counting a look at neither picture as lost."""
@@ -153,12 +159,14 @@ class Exports:
         return replace(stored, facts={**pieces.facts, **stored.facts})
 
     def classify_log(self, log: DataFrame, index: Measured) -> DataFrame:
-        """The indexed trials' samples with trackloss and looks, and all columns of the log and the index.
+        """The indexed trials' samples with trackloss and looks, and the columns of the log and of their trials.
 
-        An index too large to broadcast has far fewer participants than rows. While they can be
-        broadcast, everyone else's rows are dropped before the shuffle.
+        An index too large to broadcast even in layers has far fewer participants than rows. While they
+        can be broadcast, everyone else's rows are dropped before the shuffle.
         """
         if not index.fits_broadcast:
+            if (samples := tracker.layered_samples(log, index, _SHARED_BY)) is not None:
+                return tracker.classify_samples(samples)
             indexed = measure(index.df.select("study_id").distinct())
             if indexed.fits_broadcast:
                 log = tracker.parse_recording(log).join(indexed.as_lookup(), "study_id", "left_semi")
