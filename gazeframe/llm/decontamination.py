@@ -78,7 +78,8 @@ def _scan_shards(texts: DataFrame, benchmark: ShardedBenchmark, limits: OverlapL
     no_windows = F.lit(None).cast("array<string>").alias("windows")
     if close_seams and found.n_rows:
         inputs = [F.col("text"), F.struct("findings", no_windows)]
-        cut = with_computed(routed.join(found.as_lookup(), "document"), inputs, partial(_cut_as_scanned, limits), _RESULT)
+        hit = routed.join(found.as_lookup(), "document")
+        cut = with_computed(hit, inputs, partial(_cut_as_scanned, limits), _RESULT)
         rest = benchmark.route(materialize(cut.select("document", F.col("clean_text").alias("text"))))
         nested = measure(benchmark.scan(rest).select("document"))
         if nested.n_rows:

@@ -275,4 +275,5 @@ def drop_near_duplicates(
     is_named = F.col(id_column).isNotNull()
     kept = docs.where(is_named).join(surplus.as_lookup(), id_column, "left_anti")
     longest_first = [F.octet_length(text_column).desc(), F.col(text_column)]
-    return docs.where(~is_named).unionByName(first_of_each_key(kept, count_keys(docs, id_column), id_column, longest_first))
+    once = first_of_each_key(kept, count_keys(docs, id_column), id_column, longest_first)
+    return docs.where(~is_named).unionByName(once)

@@ -125,7 +125,8 @@ def learn_junk_classifier(
     )
     measured = with_fields(examples, F.struct(text_measures(F.col("text")).alias("measures"))).dropna()
     bands = (_band(F.col("measures"), name).alias(name) for name in BAND_EDGES)
-    cells = sorted(measured.select("label", *bands).groupBy(*BAND_EDGES).agg(F.count_if("label"), F.count("*")).collect())
+    counts = measured.select("label", *bands).groupBy(*BAND_EDGES).agg(F.count_if("label"), F.count("*"))
+    cells = sorted(counts.collect())
     *by_measure, n_junk, n = np.array(cells, float).reshape(-1, len(BAND_EDGES) + 2).T
     reached = [band[:, None] > np.arange(len(edges)) for band, edges in zip(by_measure, BAND_EDGES.values())]
     weights = _fit(np.hstack([np.ones((len(n), 1)), *reached]), n_junk, n)

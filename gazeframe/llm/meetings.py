@@ -48,7 +48,8 @@ def plan_visits(sets: DataFrame, percent: int, owner: str = "id") -> Measured:
     lists = summarize(holders, ["shingle"], load="count(*)", home="min(owner)", is_shared=is_shared)
     shared = store_lookup(lists.where("is_shared").select("shingle", "home", "load", F.col("load").alias("n_holders")))
     entries = sets.select("id", "size", F.explode("shingles").alias("shingle"))
-    runs = spread_join(entries, shared, "shingle", F.col("id"), "inner").groupBy("id", "size", "n_holders", "home").count()
+    entries = spread_join(entries, shared, "shingle", F.col("id"), "inner")
+    runs = entries.groupBy("id", "size", "n_holders", "home").count()
     whole_set = Window.partitionBy("id")
     runs = runs.withColumns(
         {
@@ -57,10 +58,12 @@ def plan_visits(sets: DataFrame, percent: int, owner: str = "id") -> Measured:
         }
     )
     prefix = runs.where(100 * F.col("n_from_here") >= percent * F.col("size"))
-    visits = materialize(summarize(prefix, ["id", "size", "home"], centrality="max(centrality)", reach="max(n_from_here)"))
+    visits = summarize(prefix, ["id", "size", "home"], centrality="max(centrality)", reach="max(n_from_here)")
+    visits = materialize(visits)
     homes = store_lookup(summarize(visits, ["home"], load="count(*)", smallest="min(size)").where("load > 1"))
     has_a_chance = (100 + percent) * F.col("reach") >= percent * (F.col("size") + F.col("smallest"))
-    return measure(spread_join(visits, homes, "home", F.col("id"), "inner").where(has_a_chance).drop("reach", "smallest"))
+    promising = spread_join(visits, homes, "home", F.col("id"), "inner").where(has_a_chance)
+    return measure(promising.drop("reach", "smallest"))
 
 
 def count_crowds(visits: DataFrame, blocks: Blocks) -> Measured:
@@ -103,7 +106,8 @@ def exhaustive_seats(visits: DataFrame, blocks: Blocks) -> DataFrame:
     )
     # Blocks as small as the strays are few spread the work, and copy the strays no more than the component.
     matching = F.least(F.greatest("n_strays", F.lit(blocks.n_mingling)), F.lit(blocks.n_sets))
-    n_low, n_high = blocks.needed("n_strays", "stray_total", blocks.n_sets), blocks.needed("n_main", "main_total", matching)
+    n_low = blocks.needed("n_strays", "stray_total", blocks.n_sets)
+    n_high = blocks.needed("n_main", "main_total", matching)
     crowds = store_lookup(crowds.select("home", "load", "main_id", n_low.alias("n_low"), n_high.alias("n_high")))
     seats = spread_join(visits, crowds, "home", F.col("id"), "inner").selectExpr(
         "id",

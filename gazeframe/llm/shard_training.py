@@ -89,7 +89,8 @@ def _result(shard: int, weight: int, flat: np.ndarray) -> pa.Table:
 
 def _train_shard(start: Learner, rate: float, seed: int, shard: pa.Table) -> pa.Table:
     learner, texts = start.filled_from(start.flattened()), shard.sort_by("key")["text"].combine_chunks()
-    spelling = np.hstack([learner.network.spell_texts(split_words(texts[rows], ALPHANUMERIC)) for rows in slices(texts)])
+    words = (split_words(texts[rows], ALPHANUMERIC) for rows in slices(texts))
+    spelling = np.hstack([learner.network.spell_texts(part) for part in words])
     learner.learn(spelling, rate, seed)
     return _result(shard["shard"][0].as_py(), spelling.shape[1], learner.flattened())
 

@@ -51,7 +51,8 @@ def brute_force(network, corpus, texts):
         padded, log_likelihood = [None, None, *words, None, None], 0.0
         for at, word in enumerate(words):
             around = np.concatenate([vector(padded[at + offset]) for offset in (0, 1, 3, 4)])[:, None]
-            query = (network.output @ np.tanh(network.window @ around + network.hidden_bias) + network.output_bias)[:, 0]
+            hidden = np.tanh(network.window @ around + network.hidden_bias)
+            query = (network.output @ hidden + network.output_bias)[:, 0]
             odds = max(counts[word], 1) * (1 + (query @ [*vector(word), 1]) ** 2)
             log_likelihood += math.log(odds / (n @ (1 + (vocabulary @ query) ** 2)))
         yield log_likelihood

@@ -84,7 +84,8 @@ def test_scores_equal_those_of_a_plain_substring_scan(spark, corpus):
     texts = [*ODD_TEXTS, *salads, *(doc["text"] for doc in corpus["documents"] if doc["n_chars"] < 600)]
     for row, text in zip(by_id(score_toxicity(documents(spark, texts))), texts, strict=True):
         found = scanned_terms(text, lexicon)
-        logit = -4 + sum(lexicon.weights[term] for term in found) * (200 / (len(fold(text or "").split()) + 100)) ** 0.75
+        n_words = len(fold(text or "").split())
+        logit = -4 + sum(lexicon.weights[term] for term in found) * (200 / (n_words + 100)) ** 0.75
         assert (row.n_toxic_terms, row.toxic_terms) == (len(found), sorted(set(found)))
         assert row.toxicity == pytest.approx(1 / (1 + math.exp(-logit)))
 

@@ -66,7 +66,8 @@ def test_domains_and_suffixes(spark):
 
 
 def test_a_suffix_list_replaces_the_default_rules(spark, tmp_path):
-    (tmp_path / "list.dat").write_text("// made up\n\ntest\n*.deep.test  a note\n!own.deep.test\nbücher.test\n", "utf-8")
+    listed = "// made up\n\ntest\n*.deep.test  a note\n!own.deep.test\nbücher.test\n"
+    (tmp_path / "list.dat").write_text(listed, "utf-8")
     rules = SuffixRules.from_list(spark, str(tmp_path / "list.dat"))
     cases = {
         "a.b.c.deep.test": "b.c.deep.test",
