@@ -214,9 +214,10 @@ def nearest_values(
     wanted = {f"{column}_{side}": (column, step, end) for column in columns for side, step, end in sides}
     if not split:
         window = over(keys, order)
-        return derive(df, **{out: f"{step}({column}) IGNORE NULLS {window}" for out, (column, step, _) in wanted.items()})
+        calls = {out: f"{step}({column}) IGNORE NULLS {window}" for out, (column, step, _) in wanted.items()}
+        return derive(df, **calls)
     rows, block, place = _cut_into_blocks(df, keys, order), [*keys, "_block"], f"struct({identifiers(order)})"
-    ends = {out: f"{end}({column}, {place}) FILTER (WHERE {column} IS NOT NULL)" for out, (column, _, end) in wanted.items()}
+    ends = {out: f"{end}({name}, {place}) FILTER (WHERE {name} IS NOT NULL)" for out, (name, _, end) in wanted.items()}
     lent = {f"_{out}": f"{step}({out}) IGNORE NULLS {over(keys, ['_block'])}" for out, (_, step, _) in wanted.items()}
     blocks = derive(summarize(rows, block, **ends), **lent).drop(*ends)
     # Only the first and the last group of a block can reach beyond it: at most two rows per partition.

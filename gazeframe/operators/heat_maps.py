@@ -83,7 +83,8 @@ def heat_maps(
         regions = label_regions(heat > heat.mean()).ravel()
         names = display.select(list(keys)).take(np.zeros(counts.size, int)).columns
         places = np.indices(grid.shape, np.int32).reshape(2, -1)
-        return pa.table([*names, *places, counts.ravel(), heat.ravel(), pa.array(regions, mask=regions == 0)], schema.names)
+        values = [counts.ravel(), heat.ravel(), pa.array(regions, mask=regions == 0)]
+        return pa.table([*names, *places, *values], schema.names)
 
     return cells.groupBy(*keys).applyInArrow(draw, schema)
 

@@ -95,7 +95,8 @@ class _Imputer:
         rows = derive(copies, _weight=weight, _pattern=self._pattern)
         size, sums = len(self._scaled), {}
         upper, lower = np.triu_indices(size), np.triu_indices(size)[::-1]
-        for pattern, number, found in summarize(rows, ["_pattern", "imputation"], sums=f"array({', '.join(products)})").collect():
+        summed = summarize(rows, ["_pattern", "imputation"], sums=f"array({', '.join(products)})")
+        for pattern, number, found in summed.collect():
             matrix = sums.setdefault(pattern, np.zeros((self._plan.n_imputations, size, size)))[number - 1]
             matrix[upper] = matrix[lower] = found
         return joint_moments(sums)
@@ -130,7 +131,9 @@ class _Imputer:
     def complete(self) -> DataFrame:
         gaps = ", ".join(f"IF({name} IS NULL, {literal(name)}, NULL)" for name in self._columns)
         copies = self._stored.df.selectExpr(
-            "*", f"explode(sequence(1, {self._plan.n_imputations})) AS imputation", f"array_compact(array({gaps})) AS imputed"
+            "*",
+            f"explode(sequence(1, {self._plan.n_imputations})) AS imputation",
+            f"array_compact(array({gaps})) AS imputed",
         )
         fillable = [j for j in range(len(self._columns)) if 0 < self._stored.facts[f"count_{j}"] < self._stored.n_rows]
         moments = self._moments(copies) if fillable else None

@@ -49,7 +49,8 @@ class Cells:
         """The cells' residuals and weights, and each participant's G."""
         rarer = np.exp(-np.abs(log_odds))
         rarer /= 1 + rarer
-        residuals = np.where(log_odds < 0, self.hits - self.totals * rarer, self.hits - self.totals + self.totals * rarer)
+        n_rarer = self.totals * rarer
+        residuals = np.where(log_odds < 0, self.hits - n_rarer, self.hits - self.totals + n_rarer)
         weights = self.totals * rarer * (1 - rarer)
         return residuals, weights, self.z.mT @ (self.z * weights[..., None])
 
@@ -98,7 +99,8 @@ class Cells:
             nudged = np.array([self._evaluate(point + nudge, modes)[2] for nudge in np.diag(nudges)])
             observed = (nudged - gradient) / nudges[:, None]
         design = (self.x.mT @ (self.x * self.totals[..., None])).sum(axis=0)
-        return np.concatenate([np.ravel(part) for part in (self.totals.sum(), deviance, gradient, expected, observed, design)])
+        parts = (self.totals.sum(), deviance, gradient, expected, observed, design)
+        return np.concatenate([np.ravel(part) for part in parts])
 
 
 def _shapes(n_fixed: int, n_random: int) -> list[tuple[int, ...]]:

@@ -101,7 +101,7 @@ class Likelihood:
         log_det, traces, squares, plain, weighted, first, second = map(np.reshape, parts, shapes)
 
         require_independent(plain[:-1, :-1])
-        self._inverse = np.linalg.inv(weighted[:-1, :-1])
+        self._information, self._inverse = weighted[:-1, :-1], np.linalg.inv(weighted[:-1, :-1])
         self.coefficients = self._inverse @ weighted[:-1, -1]
         to_residuals = np.append(-self.coefficients, 1)
         residual = to_residuals @ weighted @ to_residuals
@@ -143,6 +143,16 @@ class Likelihood:
         """The coefficients' generalised least-squares standard errors."""
         return np.sqrt(self.residual_variance * self._inverse.diagonal())
 
+    def influence(self, zz: np.ndarray, zc: np.ndarray, cc: np.ndarray) -> np.ndarray:
+        """For a stack of participants by term: the coefficient without each, their DFBETAS and Cook's distance."""
+        own = cc - (zc * self.ratios[:, None]).mT @ project(zz, zc, self.ratios)
+        rest, lengths = self._information - own[:, :-1, :-1], np.sqrt(self._information.diagonal())
+        can_go = np.linalg.eigvalsh(rest / np.outer(lengths, lengths))[:, 0] >= _COLLINEAR
+        scores, pulls = own[:, :-1] @ np.append(-self.coefficients, 1), np.full(rest.shape[:2], np.nan)
+        pulls[can_go] = np.linalg.solve(rest[can_go], scores[can_go, :, None])[..., 0]
+        distances = (pulls @ self._information * pulls).mean(axis=1, keepdims=True) / self.residual_variance
+        return np.array(np.broadcast_arrays(self.coefficients - pulls, pulls / self.standard_errors, distances))
+
     @property
     def degrees_of_freedom(self) -> np.ndarray:
         """Satterthwaite's approximation per coefficient, from the observed curvature.

@@ -150,8 +150,8 @@ class _Layout:
             scales.append(values[:, constant].prod(axis=1))
         return parts, np.column_stack(scales)
 
-    def unpack(self, batch: pa.RecordBatch, model: MixedModel) -> tuple[np.ndarray, ...]:
-        """The mask of the batch's participants in the model, their Z'Z and Z'C, and the sum of C'C."""
+    def unpack(self, batch: pa.RecordBatch, model: MixedModel, summed: bool = True) -> tuple[np.ndarray, ...]:
+        """The mask of the batch's participants in the model, their Z'Z and Z'C, and their C'C or its sum."""
         values = as_matrix(batch["covariates"])
         needed = [i for i, name in enumerate(self.covariates) if name in model.columns]
         used = np.isfinite(values[:, needed]).all(axis=1)
@@ -160,7 +160,7 @@ class _Layout:
         c, c_scale = self._locate((*model.fixed, *self.parts[-1]), values[used])
         zz = np.einsum("nab,na,nb->nab", products[:, z][:, :, z], z_scale, z_scale)
         zc = np.einsum("nab,na,nb->nab", products[:, z][:, :, c], z_scale, c_scale)
-        cc = np.einsum("nab,na,nb->ab", products[:, c][:, :, c], c_scale, c_scale)
+        cc = np.einsum(f"nab,na,nb->{'ab' if summed else 'nab'}", products[:, c][:, :, c], c_scale, c_scale)
         return used, zz, zc, cc
 
 
@@ -289,6 +289,27 @@ class MixedModelFitter:
         }
         return derive(estimated, **covariates).drop("covariates")
 
+    def influence(self, fit: Fit) -> DataFrame:
+        """Per participant and fixed ``term``: the ``estimate_without`` them, and their pull on it as ``dfbetas``.
+
+        That is in standard errors, and ``cooks_distance`` sums it up over all terms. The variances are held
+        fixed, so one pass stands for as many refits as there are participants. The values are NULL where the
+        model cannot be fitted, with or without the participant.
+        """
+        layout, keys, terms = self._layout, self._keys, fit.model.fixed
+        names = ["estimate_without", "dfbetas", "cooks_distance"]
+
+        def leave_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                used, zz, zc, cc = layout.unpack(batch, fit.model, summed=False)
+                found = fit.optimum.influence(zz, zc, cc) if fit.optimum else np.full((3, len(zz), len(terms)), np.nan)
+                who = batch.select(keys).take(np.repeat(np.flatnonzero(used), len(terms))).columns
+                values = [pa.array(part.ravel(), from_pandas=True) for part in found]
+                yield pa.record_batch([*who, pa.array(terms * len(zz), pa.string()), *values], [*keys, "term", *names])
+
+        blanks = ("string(NULL) AS term", *(f"double(NULL) AS {name}" for name in names))
+        return self._table.mapInArrow(leave_out, self._table.selectExpr(*keys, *blanks).schema)
+
 
 @dataclass(frozen=True)
 class Predictor:

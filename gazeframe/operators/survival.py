@@ -72,7 +72,8 @@ def _with_log_ratio(risk_sets: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     expected = f"(s.events.treated + s.events.control) * {_treated_share('s.at_risk', 'guess')}"
     score = f"aggregate(sets, 0D, (total, s) -> total + (s.events.treated - {expected}))"
-    root = f"aggregate(sequence(1, {_HALVINGS}), 0D, (guess, i) -> guess + sign({score}) * {_MAX_LOG_RATIO} / pow(2, i))"
+    closer = f"(guess, i) -> guess + sign({score}) * {_MAX_LOG_RATIO} / pow(2, i)"
+    root = f"aggregate(sequence(1, {_HALVINGS}), 0D, {closer})"
     solved = groups.where("has_peak").selectExpr(*by, "sets", f"explode(array({root})) AS log_hazard_ratio")
     return solved.selectExpr(*by, "log_hazard_ratio", "inline(sets)")
 
@@ -108,5 +109,6 @@ def hazard_ratios(
     placed = spread_join(spells, store_lookup(baseline), [*keys, "time_ms"], F.struct(*cluster), "inner")
     owed = "exp(log_hazard_ratio * treated) * (treated * hazard_so_far - treated_hazard_so_far)"
     fit = [*by, "log_hazard_ratio", "information"]
-    clusters = summarize(placed, list(dict.fromkeys([*fit, *cluster])), score=f"sum(IF(ended, treated - share, 0) - {owed})")
+    residual = f"IF(ended, treated - share, 0) - {owed}"
+    clusters = summarize(placed, list(dict.fromkeys([*fit, *cluster])), score=f"sum({residual})")
     return summarize(clusters, fit, log_hazard_se="sqrt(sum(score * score)) / information").drop("information")

@@ -259,6 +259,12 @@ def growth_participant_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_growth(spark, data_dir).predictor("m1", models.PUBLISHED).effects
 
 
+def growth_participant_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each participant alone moves each fixed effect of the main model."""
+    fitted = model_growth(spark, data_dir).fit({"m1": models.TRIAL_TYPE_MODEL})
+    return fitted.fitter.influence(fitted.fits["m1"])
+
+
 def growth_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trial bin scored by the main and the final model, with the participant's effects."""
     named = {"pred_type": models.TRIAL_TYPE_MODEL, "pred_site": models.SITE_MODEL}

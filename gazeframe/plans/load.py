@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gazeframe.operators import aoi, fixations, hand_coded, heat_maps, tracker
+from gazeframe.operators import aoi, fixation_detection, fixations, hand_coded, heat_maps, tracker
 from gazeframe.plans.exports import Exports
 from gazeframe.session import side_by_side
 from gazeframe.sources.store import TableStore
@@ -100,6 +100,19 @@ def tracker_fixations(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixations.order_fixations(fixations.condense_fixations(samples)).select(*keys, *measures)
 
 
+def detected_fixations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tracked trial's fixations as a hidden Markov model finds them in the raw points, with their picture.
+
+    Unlike ``tracker_fixations``, they do not depend on the settings of the tracker's own software.
+    """
+    exports, trial = Exports(spark, data_dir), ("study_id", "trial_number", "trial_type", "target", "target_side")
+    tracks = fixation_detection.gaze_tracks(exports.tracker_samples(), trial)
+    found = fixation_detection.detect_fixations(tracks, fixation_detection.fit_movements(tracks))
+    placed = aoi.aoi_hits(aoi.attach_boxes(found, exports.table("picture_pairs"), exports.boxes), "x", "y")
+    picture = "CASE WHEN target_look THEN 'target' WHEN distractor_look THEN 'distractor' ELSE 'neither' END AS aoi"
+    return placed.selectExpr(*found.columns, picture)
+
+
 def gaze_derived_aois(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The regions of each display that children really look at, and how well the drawn boxes fit them.
 

@@ -21,7 +21,8 @@ WITH eyes AS (
     WINDOW earlier AS (PARTITION BY study_id, trial_number, eye ORDER BY ms, sample_seq),
            later AS (PARTITION BY study_id, trial_number, eye ORDER BY ms DESC, sample_seq DESC)
 ), repaired AS (
-    SELECT *, coalesce(good, if(b_ms - a_ms BETWEEN 1 AND 250, a + (b - a) * (ms - a_ms) / (b_ms - a_ms), NULL)) AS value,
+    SELECT *, a + (b - a) * (ms - a_ms) / (b_ms - a_ms) AS bridged,
+           coalesce(good, if(b_ms - a_ms BETWEEN 1 AND 250, bridged, NULL)) AS value,
            CASE WHEN good IS NOT NULL THEN 'observed'
                 WHEN value IS NOT NULL THEN if(size IS NULL, 'filled', 'replaced')
                 ELSE if(size IS NULL, 'missing', 'rejected') END AS state

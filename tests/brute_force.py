@@ -164,7 +164,8 @@ def _by_group(values: np.ndarray, members: np.ndarray) -> np.ndarray:
 def mixed_model_by_em(x: np.ndarray, z: np.ndarray, y: np.ndarray, groups) -> tuple[np.ndarray, np.ndarray]:
     """The maximum-likelihood coefficients and their variances, by expectation and maximisation."""
     both, members = np.column_stack([x, y]), groups.factorize()[0]
-    zz, zc, cc = _by_group(z[..., None] * z[:, None], members), _by_group(z[..., None] * both[:, None], members), both.T @ both
+    zz, zc = (_by_group(z[..., None] * other[:, None], members) for other in (z, both))
+    cc = both.T @ both
     variances, residual = np.full(z.shape[1], 0.01), y.var()
     for _ in range(150):
         posterior = np.linalg.inv(zz + np.diag(residual / variances))
@@ -210,6 +211,7 @@ class DenseBinomialModel:
         here, curvature = self.deviance(beta, variances), np.zeros(shifts.shape)
         ups, downs = (np.array([rise(sign * shift) for shift in shifts]) for sign in (1, -1))
         for i, j in zip(*np.triu_indices(len(beta), 1)):
-            curvature[i, j] = (rise(shifts[i] + shifts[j]) + rise(-shifts[i] - shifts[j]) - (ups + downs)[[i, j]].sum()) / 2
+            together = rise(shifts[i] + shifts[j]) + rise(-shifts[i] - shifts[j])
+            curvature[i, j] = (together - (ups + downs)[[i, j]].sum()) / 2
         inverse = np.linalg.inv(curvature + curvature.T + np.diag(ups + downs)) * size**2
         return inverse @ (downs - ups) / (2 * size), np.sqrt(2 * inverse.diagonal())

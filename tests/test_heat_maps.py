@@ -33,15 +33,17 @@ def test_cells_include_their_left_and_top_edges_and_null_is_a_display(spark):
 
 def test_the_box_that_overlaps_most_is_named(spark):
     region, half, touching, absent = (0, 10, 0, 10), (5.0, 15.0, 0.0, 10.0), (10.0, 20.0, 0.0, 10.0), (None,) * 4
-    cases = [(half, half), (half, (0.0, 10.0, 0.0, 5.0)), (touching, absent), (absent, half), ((9.0, 1.0, 9.0, 1.0), absent)]
-    edges = [f"{edge} int" for edge in aoi.EDGES] + [f"{role}_{edge} double" for role in aoi.ROLES for edge in aoi.EDGES]
+    upper, inverted = (0.0, 10.0, 0.0, 5.0), (9.0, 1.0, 9.0, 1.0)
+    cases = [(half, half), (half, upper), (touching, absent), (absent, half), (inverted, absent)]
+    edges = [f"{edge} int" for edge in aoi.EDGES]
+    edges += [f"{role}_{edge} double" for role in aoi.ROLES for edge in aoi.EDGES]
     rows = frame(spark, ", ".join(["i int", *edges]), *((i, *region, *a, *b) for i, (a, b) in enumerate(cases)))
     found = [row[1:] for row in tuples(aoi.best_overlap(rows), "i", "aoi", "overlap")]
     assert found == [("target", 1 / 3), ("distractor", 0.5), (None, 0), ("distractor", 1 / 3), (None, 0)]
 
 
 def plain_regions(points, boxes):
-    """Regions by warming all cells sample by sample, and by spreading the smallest cell number until nothing changes."""
+    """Regions by warming all cells from each one in turn, and spreading the smallest cell number among hot ones."""
     y, x = np.indices((60, 96))
     heat, counts = np.zeros((2, 60, 96))
     for (row, column), n in points.groupby([points.gaze_y // 20, points.gaze_x // 20]).size().items():
@@ -55,7 +57,8 @@ def plain_regions(points, boxes):
         labels = np.where(is_hot, np.minimum.reduce(nearby), np.inf)
     for label in np.unique(labels[is_hot]):
         own = labels == label
-        left, right, top, bottom = edges = 20 * np.array([x[own].min(), x[own].max() + 1, y[own].min(), y[own].max() + 1])
+        edges = 20 * np.array([x[own].min(), x[own].max() + 1, y[own].min(), y[own].max() + 1])
+        left, right, top, bottom = edges
         overlaps = {None: 0}
         for role, box in boxes.items():
             wide = max(min(right, box["x_right"]) - max(left, box["x_left"]), 0)

@@ -56,7 +56,8 @@ def plain_cox(trials):
 @pytest.fixture(scope="module")
 def expected(odd_plain):
     trials = odd_plain.query(
-        """SELECT site, study_id, start_look, trial_type, trial_type = 'Mixed' AS mixed, latency_ms IS NOT NULL AS ended,
+        """SELECT site, study_id, start_look, trial_type, trial_type = 'Mixed' AS mixed,
+                  latency_ms IS NOT NULL AS ended,
                   coalesce(latency_ms, last_ms) AS time_ms
            FROM gaze_shift_latency
            JOIN (SELECT site, study_id, trial_number, max(time_from_noun) AS last_ms FROM combined_gaze_samples

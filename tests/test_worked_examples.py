@@ -36,7 +36,8 @@ def box(name, left, top):
 
 def coding(number, picture, day, cells):
     line = {"line_no": number, "sub_num": "1", "order_name": "Study_e1", "target_side": "l", "target_image": picture}
-    return line | {"exported_at": datetime(2020, 1, day)} | dict(zip(("f_0", "f_33", "f_67", "f_100", "f_133", "f_167"), cells))
+    frames = dict(zip(("f_0", "f_33", "f_67", "f_100", "f_133", "f_167"), cells))
+    return line | frames | {"exported_at": datetime(2020, 1, day)}
 
 
 @pytest.fixture(scope="module")
