@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from gazeframe.llm.manifest import Layout, build_manifest
 from gazeframe.llm.merkle_tree import TreeShape, block_proofs, leaf_proofs
