@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazeframe.llm.columns import let, text_of
+from gazeframe.llm.remnants import find_remnants
 from gazeframe.operators.groups import measure
 from gazeframe.operators.skew import spread_join, store_lookup
 from gazeframe.operators.tables import free_name
@@ -83,27 +84,41 @@ def remove_boilerplate(
     id_column: str = "doc_id",
     text_column: str = "text",
     site_column: str = "source",
+    drop_remnants: bool = False,
 ) -> DataFrame:
     """Cut from every text the lines found on ``min_sites`` sites or more, and add ``n_lines_removed``.
 
     With ``keep_first``, a line stays in the document with the smallest id that has it. An article
-    that many sites copied then survives once instead of vanishing.
+    that many sites copied then survives once instead of vanishing. ``drop_remnants`` goes with it, and
+    drops the documents left blank and the ``remnants`` of near copies of a document that keeps their lines.
 
     Lines end at a line feed and are compared without their outer white space. Blank lines stay, and
     a text that loses all its lines is empty. NULL and empty texts are returned as they are; long
-    ones are read whole. A NULL site counts as no site, but its documents are cleaned too. Every row
+    ones are read whole. A NULL site counts as no site, but its documents are cleaned too. Every other row
     is returned, repeated ones alike; a NULL id comes last for ``keep_first``. Other columns pass
     through, except that ``n_lines_removed`` is replaced. An empty table gives an empty result.
     """
+    if drop_remnants and not keep_first:
+        raise ValueError("drop_remnants needs keep_first, or no document would keep the cut lines")
     lines = materialize(hash_lines(docs, id_column, text_column, site_column))
     boilerplate = store_lookup(find_boilerplate(lines, min_sites, sketch_bits).drop("n_sites", "is_exact"))
     doomed = spread_join(lines, boilerplate, "line", F.struct("document", "position"), "inner")
     if keep_first:
         doomed = doomed.where(F.col("document") != F.col("first_document"))
-    key, cut = free_name(docs, "document"), free_name(docs, "cut")
-    cuts = measure(doomed.groupBy(F.col("document").alias(key)).agg(F.collect_set("position").alias(cut)))
-    marked = docs.withColumn(key, _document_key(id_column, text_column)).join(cuts.as_lookup(), key, "left")
-    is_cut = F.col(cut).isNotNull()
-    cleaned = F.when(is_cut, _without_lines(text_of(text_column), F.col(cut))).otherwise(F.col(text_column))
+    key, cut, keepers = (free_name(docs, name) for name in ("document", "cut", "keepers"))
+    aggregates = [F.collect_set("position").alias(cut)]
+    if drop_remnants:
+        # The original keeps most of the cut lines, or else the one that turns up last: menus turn up early.
+        likeliest = F.array(F.mode("first_document", deterministic=True), F.max("first_document"))
+        aggregates.append(F.array_distinct(likeliest).alias(keepers))
+    cuts = measure(doomed.groupBy(F.col("document").alias(key)).agg(*aggregates))
+    keyed, text = docs.withColumn(key, _document_key(id_column, text_column)), text_of(text_column)
+    marked, is_cut = keyed.join(cuts.as_lookup(), key, "left"), F.col(cut).isNotNull()
+    cleaned = F.when(is_cut, _without_lines(text, F.col(cut))).otherwise(F.col(text_column))
+    if drop_remnants:
+        marked = marked.where(~is_cut | cleaned.rlike(r"\S"))
+        shortened = marked.where(is_cut).select(key, keepers, text, cleaned).toDF("document", "keepers", "text", "rest")
+        remnants = measure(find_remnants(shortened, keyed.select(key, text)).toDF(key))
+        marked = marked.join(remnants.as_lookup(), key, "left_anti").drop(keepers)
     n_removed = F.when(is_cut, F.size(cut)).otherwise(0).cast("long")
     return marked.withColumns({text_column: cleaned, "n_lines_removed": n_removed}).drop(key, cut)

@@ -12,6 +12,7 @@ from tests.llm.support import (
     assert_passes_through,
     by_id,
     documents,
+    prose,
     with_clashes,
 )
 from tests.support import settings
@@ -72,3 +73,16 @@ def test_repeated_and_null_ids_clashing_names_and_an_empty_table(spark):
 def test_the_sample_corpus_matches_brute_force(spark, study, corpus):
     cleaned = [(row.text, row.n_lines_removed) for row in by_id(queries.line_dedup(spark, study))]
     assert cleaned == list(brute_force(corpus["documents"], 5))
+
+
+@pytest.mark.parametrize("conf", [{}, NO_BROADCAST])
+def test_remnants_of_near_copies_go_and_texts_of_their_own_stay(spark, conf):
+    rng = random.Random(26)
+    shared, middle, own = prose(rng, 100), prose(rng, 300), prose(rng, 20)
+    edited = (f"{shared}\n{edit} {middle}" for edit in ("Update:", prose(rng, 150)))
+    texts = [f"{shared}\n{middle}", *edited, shared, f"{shared}\n{own}", *ODD_TEXTS]
+    docs = with_clashes(documents(spark, texts, source=list(map(str, range(len(texts))))))
+    with settings(spark, conf):
+        cleaned = remove_boilerplate(docs.union(docs), keep_first=True, drop_remnants=True)
+        assert [row.text for row in by_id(cleaned)] == [text for text in (texts[0], own, *ODD_TEXTS) for _ in range(2)]
+    assert cleaned.columns == [*docs.columns, "n_lines_removed"]

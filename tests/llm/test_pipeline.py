@@ -55,7 +55,7 @@ def test_ten_near_copies_on_ten_sites_leave_one_document_and_short_clean_pages_s
     rng = random.Random(24)
     paragraphs = [prose(rng, 40) for _ in range(12)]
     copies = ["\n".join(f"Edited {p}" if i == edit else p for i, p in enumerate(paragraphs, 1)) for edit in range(10)]
-    notes, footer = [prose(rng, 5) for _ in range(10)], prose(rng, 30)
+    notes, footer = [prose(rng, 25) for _ in range(10)], prose(rng, 120)
     docs = documents(spark, copies + [f"{note}\n{footer}" for note in notes], source=list("abcdefghij") * 2)
     for _, stage in corpus_pipeline.STAGES[1:3]:
         docs = materialize(stage(spark, docs, side_tables))
