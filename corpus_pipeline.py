@@ -20,9 +20,6 @@ from gazeframe.sources.scratch import materialize
 
 MAX_CONTAMINATED_SHARE = 0.5
 
-# Shared lines this long in all are a copied passage, and no longer a site's menus and notices.
-MIN_COPIED_CHARS = 500
-
 
 def _with_original(docs: DataFrame) -> DataFrame:
     """The columns that operators read, with the whole row set aside where they cannot replace it."""
@@ -44,14 +41,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that many sources share from all but their first document, and drop what is a mere remnant.
 
-    Keeping the first lets a widely copied article survive once. A remnant is blank, or has lost most of its
-    text as a copied passage: the few edited lines of a near copy, which would no longer resemble the article.
-    Texts that were NULL or empty stay, and repeated rows fare alike.
+    Keeping the first lets a widely copied article survive once. A remnant is blank, or the few edited lines of
+    a near copy, which the next stage could no longer match with the article. A document with text of its own
+    stays however much it loses. Texts that were NULL or empty stay, and repeated rows fare alike.
     """
-    cleaned = remove_boilerplate(_with_original(docs), keep_first=True)
-    changed, n_lost = F.col("n_lines_removed") > 0, F.length("original.text") - F.length("text")
-    is_remnant = ~F.col("text").rlike(r"\S") | ((n_lost >= MIN_COPIED_CHARS) & (n_lost > F.length("text")))
-    return _rewritten(cleaned.where(~(changed & is_remnant)), changed, F.col("text"))
+    cleaned = remove_boilerplate(_with_original(docs), keep_first=True, drop_remnants=True)
+    return _rewritten(cleaned, F.col("n_lines_removed") > 0, F.col("text"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
