@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gazeframe.design import BIN_MS, COVARIATES, GATES, MIXED, PARTICIPANT, SITES, TRIAL, Gates
 from gazeframe.functions.quoting import literal
-from gazeframe.operators import gaze
+from gazeframe.operators import gaze, scan_paths
 from gazeframe.operators.groups import Measured, lookup_join, measure_parts
 from gazeframe.operators.summaries import mean_se
 from gazeframe.operators.survival import hazard_ratios, kaplan_meier
@@ -192,6 +192,12 @@ class BinnedLooking(Looking):
         numbered = derive(shares, time_bin=f"bin_start div {self.bin_ms}")
         return numbered.select(*TRIAL, "time_bin", "aoi", "bin_start", "trial_type", *_SHARES)
 
+    @cached_property
+    def similar_scan_paths(self) -> DataFrame:
+        """Each analysed trial's looks as a string with a letter per bin, and its family of similar strings."""
+        spelt = scan_paths.spell_scan_paths(self.analysed_trials, self.gates.window, self.bin_ms)
+        return scan_paths.group_scan_paths(materialize(spelt.select(*TRIAL, "trial_type", "scan_path")))
+
 
 def analyse_looking(spark: SparkSession, data_dir: str) -> Looking:
     """The looking analysis of a folder of raw tables, under the default gates."""
@@ -338,6 +344,16 @@ def looking_time_course(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve.withColumnRenamed("mean", "prop")
 
 
+def similar_scan_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each analysed trial's sequence of looks, how many trials resemble it, and the typical path of its family."""
+    return analyse_bins(spark, data_dir).similar_scan_paths
+
+
+def scan_path_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical ways of searching a display, and how much commoner each is in Mixed than in Single trials."""
+    return scan_paths.compare_families(similar_scan_paths(spark, data_dir))
+
+
 def _analysed_shifts(exports: Exports) -> DataFrame:
     """Each analysed trial's first shift of gaze after the noun, and the time of its last sample, ``last_ms``."""
     both_spans = (min(REACTION_SPAN[0], GATES.window_start), max(REACTION_SPAN[1], GATES.window_end))
