@@ -4,6 +4,7 @@ import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gazeframe.design import GATES, TRACKED, Gates
 from gazeframe.functions.quoting import literals
@@ -25,6 +26,9 @@ _TRIAL_FACTS = ("study_id", "trial_number", "trial_number_type", "trial_type")
 _MAX_PUSHED_IDS = 1000
 _SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 
+# Up to this many archived files are opened by name. The tracker's default name can occur in all of them.
+MAX_NAMED_FILES = 10_000
+
 
 def _latest_scorings(trials: DataFrame) -> DataFrame:
     """Each participant's rows from their last ``scoring``, which always include one without a trial."""
@@ -72,8 +76,18 @@ class TrialRefresher:
             theirs = f"study_id IN ({literals(row.study_id for row in touched.df.collect())})"
         entries = self._catalogue.changes_before(delivery).where(f"{theirs} AND NOT startswith(file, '{delivery}/')")
         names = entries.join(touched.as_lookup(), "study_id", "left_semi").select("file").distinct()
-        new, paths = self._archive.read(delivery), [self._archive.path(row.file) for row in names.collect()]
-        return new.union(self._spark.read.schema(new.schema).parquet(*paths).where(theirs)) if paths else new
+        new, names = self._archive.read(delivery), measure(names)
+        return new.union(self._read_files(names, new.schema).where(theirs)) if names.n_rows else new
+
+    def _read_files(self, names: Measured, schema: StructType) -> DataFrame:
+        """The rows of some archived files. Too many to name are picked by a join from a scan of the archive."""
+        reader = self._spark.read.schema(schema)
+        if names.n_rows <= MAX_NAMED_FILES:
+            return reader.parquet(*(self._archive.path(row.file) for row in names.df.collect()))
+        archive = derive(reader.parquet(self._archive.folder, recursiveFileLookup=True), file="_metadata.file_name")
+        # Spark puts a random id into each file's name, so the name alone tells the delivery.
+        wanted = derive(names.as_lookup(), file="substring_index(file, '/', -1)")
+        return archive.join(wanted, "file", "left_semi").select(*schema.names)
 
     def _score(self, rows: DataFrame, participants: DataFrame) -> DataFrame:
         exports = Exports(self._spark, self._data_dir)
