@@ -15,6 +15,7 @@ from gazeframe.session import build_session
 from gazeframe.sources.raw import SCHEMAS
 from gazeframe.sources.store import TableStore
 from gazeframe.streaming import coded_jobs, tracker_jobs
+from gazeframe.streaming.onset_gaze import OnsetGaze
 from gazeframe.streaming.refresh import TrialRefresher
 
 STREAMS = {
@@ -22,6 +23,7 @@ STREAMS = {
     "trackloss_monitor": tracker_jobs.TracklossMonitor,
     "media_showings": tracker_jobs.MediaShowings,
     "video_looks": tracker_jobs.VideoLooks,
+    "onset_gaze": OnsetGaze,
     "coded_time_course": coded_jobs.CodedTimeCourse,
     "coded_trial_scores": coded_jobs.CodedTrialScores,
     "keeper_status": coded_jobs.KeeperStatus,
@@ -61,8 +63,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     except TypeError as mismatch:
         raise SystemExit(f"wrong options for {args.name}: {mismatch}") from None
     job = kind(spark, args.folder, **options)
-    job.start(args.inbox, args.files_per_batch, args.every).awaitTermination()
-    return job.result()
+    return job.follow(job.start(args.inbox, args.files_per_batch, args.every))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

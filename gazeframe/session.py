@@ -28,6 +28,10 @@ _DEFAULTS = {
     "spark.sql.lightweightPlanChangeValidation": "false",
     # With one session, tasks need not fetch the classes that generated code names.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A stream join remembers weeks of samples, which do not belong on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A task holds about four copies of an Arrow batch outside the JVM's heap, and Spark allows 64 MB each.
     ARROW_BATCH_SETTING: "7000000",
 }

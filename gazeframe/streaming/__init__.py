@@ -2,5 +2,6 @@
 
 Rows may come twice or weeks late, and none may be dropped, so no watermark could bound the state of
 a streaming aggregation. Where state grows with the data it is therefore kept in Parquet tables, of
-which a delivery reads and rewrites only the parts that it touches.
+which a delivery reads and rewrites only the parts that it touches. Only ``onset_gaze`` uses Spark's own
+state, and it leads overdue rows around its watermark.
 """

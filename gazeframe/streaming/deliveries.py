@@ -1,5 +1,6 @@
 """The frame of a job that consumes a folder into which exports are delivered."""
 
+import logging
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -8,6 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gazeframe.sources.raw import SCHEMAS
 
+log = logging.getLogger(__name__)
+
+_REVIEW_SECONDS = 10
+
 
 class DeliveryJob(ABC):
     """Streams Parquet deliveries of one raw table into stored tables under ``folder``.
@@ -56,7 +61,18 @@ class DeliveryJob(ABC):
             .start()
         )
 
+    def follow(self, query: StreamingQuery) -> DataFrame:
+        """Wait for a started stream to end, and return the result. Warn of rows that came behind a watermark."""
+        reviewed, has_ended = -1, False
+        while not has_ended:
+            has_ended = query.awaitTermination(_REVIEW_SECONDS)
+            for batch in query.recentProgress:
+                n_dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+                if n_dropped and batch.batchId > reviewed:
+                    log.warning("batch %d came out of order, so %d rows missed the join", batch.batchId, n_dropped)
+                    reviewed = batch.batchId
+        return self.result()
+
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
         """Apply everything that has been delivered so far, and return the result."""
-        self.start(inbox, files_per_batch).awaitTermination()
-        return self.result()
+        return self.follow(self.start(inbox, files_per_batch))

@@ -12,6 +12,7 @@ from gazeframe import cli
 from gazeframe.sources import files, scratch
 from gazeframe.sources.raw import read_table
 from gazeframe.streaming import coded_jobs, state, tracker_jobs
+from gazeframe.streaming.onset_gaze import OnsetGaze
 from gazeframe.streaming.refresh import TrialRefresher
 from tests.support import assert_same_table, frame, keyed, raw_rows, rows_read, settings, tuples
 
@@ -145,6 +146,61 @@ def test_a_late_row_joins_two_showings(deliver):
     assert tuples(job.result(), *shown) == [(0, 1001, 4, 1), (hour - 1, hour, 2, 0)]
 
 
+def start_marker(position, ms, **others):
+    return sample(position, ms, studio_event="MovieStart", **others)
+
+
+def recorded(day, exported=None):
+    return {"recording_start": START + timedelta(day), "exported_at": START + timedelta(exported or day)}
+
+
+ONSET_RESULTS = ("marker_seq", "timely", "n_samples", "n_with_gaze", "first_sample_ms", "first_gaze_ms")
+
+
+@pytest.fixture
+def one_state_partition(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        yield
+
+
+@pytest.mark.usefixtures("one_state_partition")
+def test_markers_and_samples_wait_for_each_other_across_stops(deliver, monkeypatch):
+    lost, stranger = sample(3, 1500, gaze_point_x_adc_spx=None), sample(90, 1600, recording_name="Study_S2_E1")
+    early = [sample(1, 1499), lost, sample(70, 2499), sample(71, 2500), stranger, start_marker(80, 9000)]
+    assert tuples(deliver(OnsetGaze, early).result(), *ONSET_RESULTS) == [(80, True, 0, 0, None, None)]
+    stop_before_note(monkeypatch, "table/committed-1.json")
+    with pytest.raises(StreamingQueryException):
+        deliver(OnsetGaze, [start_marker(2, 1500), lost])
+    job = deliver(OnsetGaze, [start_marker(2, 1500), sample(81, 9017), sample(81, 9017)])
+    assert tuples(job.result(), *ONSET_RESULTS) == [(2, True, 2, 1, 0, 999), (80, True, 1, 1, 17, 17)]
+
+
+@pytest.mark.usefixtures("one_state_partition")
+def test_overdue_rows_and_wrong_clocks_bypass_the_watermark(deliver, caplog):
+    wrong_clock = [start_marker(10, 0, **recorded(900, 1)), sample(11, 5, **recorded(900, 1))]
+    deliver(OnsetGaze, [start_marker(1, 0), *wrong_clock])
+    later = [start_marker(20, 0, **recorded(100)), sample(21, 9, **recorded(100))]
+    deliver(OnsetGaze, [sample(3, 30, **recorded(0, 29)), *later])
+    job = deliver(OnsetGaze, [sample(2, 10, **recorded(0, 101))])
+    assert tuples(job.result(), *ONSET_RESULTS) == [
+        (1, True, 2, 2, 10, 10),
+        (10, False, 1, 1, 5, 5),
+        (20, True, 1, 1, 9, 9),
+    ]
+    assert "missed the join" not in caplog.text
+
+
+@pytest.mark.usefixtures("one_state_partition")
+def test_old_rows_leave_the_state_and_a_delivery_out_of_order_is_reported(spark, deliver, tmp_path, caplog):
+    old = [start_marker(0, 0), *(sample(position, position) for position in range(1, 500))]
+    job = deliver(OnsetGaze, [*old, start_marker(600, 0, **recorded(40)), sample(601, 0, **recorded(40))])
+    raw_rows(spark, job.raw_table, [sample(500, 500)]).write.parquet(str(tmp_path / "inbox/mislaid"))
+    query = job.start(str(tmp_path / "inbox"))
+    assert tuples(job.follow(query), "marker_seq", "n_samples") == [(0, 499), (600, 1)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+    assert "1 rows missed the join" in caplog.text
+
+
 def overlapping(rows, key):
     """Two deliveries that share a third of the rows and ignore their order."""
     return [rows.where(f"pmod(hash({key}), 3) != {left_out}") for left_out in (0, 1)]
@@ -238,6 +294,17 @@ def test_a_late_row_can_take_away_a_participants_only_trial(spark, tiny_study, t
     assert refresher.result().count() == 0
 
 
+def test_a_participant_in_too_many_files_to_name_is_rescored_alike(spark, tiny_study, tmp_path, monkeypatch):
+    log = read_table(spark, tiny_study, "tracker_samples")
+    at_once, piecemeal = (TrialRefresher(spark, str(tmp_path / name), tiny_study) for name in ("at once", "piecemeal"))
+    at_once.apply("all", log)
+    monkeypatch.setattr("gazeframe.streaming.refresh.MAX_NAMED_FILES", 0)
+    for number, rows in enumerate(overlapping(log, "sample_seq div 50")):
+        piecemeal.apply(f"export-{number}", rows)
+    assert at_once.result().count()
+    assert_same_table(piecemeal.result(), at_once.result())
+
+
 def test_a_small_delivery_costs_the_same_beside_many_untouched_participants(spark, study, plain, tmp_path):
     log = read_table(spark, study, "tracker_samples")
     own = log.recording_name == min(plain["tracker_trials"]["recording_name"].to_pylist())
