@@ -1,6 +1,6 @@
 """Scoring the containers of one page, and reading the text of some of them."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from gazeframe.llm.page_outline import Block, Outline
 
@@ -15,33 +15,68 @@ def _prose(block: Block) -> int:
 class ScoredPage(Outline):
     """An outline with a score per container: its own text outside links, plus a share of its children's scores.
 
-    Furniture scores nothing, nor does anything in it. A header counts as furniture outside an article. A
-    container that has the page's headline and most of its text is a wrapper, whatever it is called.
+    Furniture scores nothing, nor does anything in it. A header counts as furniture outside an article, and an
+    article without a headline does inside one that has paragraphs of its own: that is how HTML marks comments.
     """
 
     def __init__(self, html: str):
         super().__init__(html)
         n = len(self.containers)
-        self._own, has_headline = [0] * n, [False] * n
+        self._own, self._article = [0] * n, [0] * n
         for block in self.blocks:
             self._own[block.container] += _prose(block)
-            has_headline[block.container] |= block.tag == "h1"
-        total = self._own.copy()
-        for i in range(n - 1, 0, -1):
-            total[self.containers[i].parent] += total[i]
-            has_headline[self.containers[i].parent] |= has_headline[i]
-
-        self._is_furniture, self._article = [False] * n, [0] * n
+        marked = set()
         for i, (parent, _, element) in enumerate(self.containers):
             self._article[i] = i if element.is_article else self._article[parent]
-            is_marked = element.is_furniture or (element.is_header and not self._article[i])
-            is_wrapper = has_headline[i] and 2 * total[i] > total[0] and not element.step.startswith("header")
-            self._is_furniture[i] = self._is_furniture[parent] or (is_marked and not is_wrapper)
+            if element.is_furniture or (element.is_header and not self._article[i]):
+                marked.add(i)
+        headed = self._around(block.container for block in self.blocks if block.tag == "h1")
+        marked -= self._wrappers(headed)
+        self._is_furniture = self._inside(marked)
+        if replies := self._replies() - headed:
+            self._is_furniture = self._inside(marked | replies)
 
         self.scores = [0.0 if is_furniture else own for own, is_furniture in zip(self._own, self._is_furniture)]
         for i in range(n - 1, 0, -1):
             self.scores[self.containers[i].parent] += _INHERITED * self.scores[i]
 
+    def _around(self, containers: Iterable[int]) -> set[int]:
+        """The given containers and all that hold them."""
+        found = set()
+        for i in containers:
+            while i not in found:
+                found.add(i)
+                i = self.containers[i].parent
+        return found
+
+    def _inside(self, outer: Collection[int]) -> list[bool]:
+        """Whether each container is one of the given ones, or lies in one."""
+        found = [False] * len(self.containers)
+        for i, container in enumerate(self.containers):
+            found[i] = found[container.parent] or i in outer
+        return found
+
+    def _wrappers(self, headed: set[int]) -> set[int]:
+        """The containers that hold the article, whatever they are called.
+
+        They hold the page's main part, or most of its text together with the headline. Some sites put the whole
+        page into one form, so for a form a likely name within it stands in for the headline.
+        """
+        total, elements = self._own.copy(), [container.element for container in self.containers]
+        for i in range(len(total) - 1, 0, -1):
+            total[self.containers[i].parent] += total[i]
+        named = self._around(i for i, element in enumerate(elements) if element.is_content)
+        likely = {i for i in named if elements[i].step.startswith("form")}
+        likely |= {i for i in headed if not elements[i].step.startswith("header")}
+        declared = self._around(i for i, element in enumerate(elements) if element.is_main)
+        return declared | {i for i in likely if 2 * total[i] > total[0]}
+
+    def _replies(self) -> set[int]:
+        """The articles directly within one that has paragraphs of its own."""
+        paragraphs = (block.container for block in self.blocks if block.tag == "p")
+        written = {self._article[i] for i in paragraphs if not self._is_furniture[i]} - {0}
+        return {i for i in set(self._article) if i and self._article[self.containers[i].parent] in written}
+
     def candidates(self) -> list[int]:
         """The containers that are not furniture."""
         return [i for i, is_furniture in enumerate(self._is_furniture) if not is_furniture]

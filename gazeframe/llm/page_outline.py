@@ -32,18 +32,29 @@ _CLOSED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
-# Words in classes, ids and roles that name a page's furniture.
+# Words in classes, ids and roles that name a page's furniture: those that hardly mean anything else, and
+# everyday ones, which may also turn up in an id that spells out a section's heading.
 _FURNITURE_WORD = re.compile(
-    r"ads?|advert\w*|alert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|dialog|"
-    r"footer|gdpr|masthead|menu\w*|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|"
-    r"related|replies|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget"
+    r"ads?|ads(?:bygoogle|ense|lot)|advert\w*|breadcrumbs?|comments?(?:area|box|form|list)?|contentinfo|cookies?|"
+    r"disqus|footer|gdpr|masthead|nav|navbar|newsletter|outbrain|pagination|popup|promo\w*|replies|sidebar|signup|"
+    r"sponsor\w*|subscribe|taboola|topbar"
 )
+_EVERYDAY_FURNITURE_WORD = re.compile(
+    r"alert\w*|banner|complementary|consent|dialog|menu\w*|modal|navigation|notice|related|respond|search|share|"
+    r"sharing|social|toolbar|widget"
+)
+# Classes and ids that customarily name the container of an article.
+_CONTENT_NAME = re.compile(r"content|(?:article|entry|main|post|story)(?:[-_]?(?:body|content|text))?", re.IGNORECASE)
 # Classes that tell of one page's state or subject, and not of an element's place in the template.
-_PASSING_CLASS = re.compile(r"(?:has|is|no|with|js|tag|category|author|lang)[-_].*|active|current|even|odd|first|last")
+_PASSING_CLASS = re.compile(
+    r"(?:has|is|no|with|js|tag|category|author|lang)[-_].*|.*[-_](?:open|closed|enabled|disabled|highlight)|"
+    r"active|current|even|odd|first|last"
+)
 
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
-    |(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)(?=[\s/>])[^>]*>?|\Z)
+    |(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>])
+        (?:[^>]*+(?<=/)>|.*?(?:</(?P=raw)(?=[\s/>])[^>]*>?|\Z))
     |(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
     |[!?/][^>]*>?)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -53,12 +64,17 @@ _TELLING_ATTRIBUTE = re.compile(r"class|id|role|style|itemprop", re.IGNORECASE)
 
 
 class Element(NamedTuple):
-    """What a start tag says: its ``step`` in a path, and whether it is the article or surely not."""
+    """What a start tag says: its ``step`` in a path, and whether it is the article or surely not.
+
+    ``is_main`` is the page's own declaration of its main part, while ``is_content`` is only a likely name.
+    """
 
     step: str
     is_furniture: bool = False
     is_header: bool = False
     is_article: bool = False
+    is_main: bool = False
+    is_content: bool = False
 
 
 class Container(NamedTuple):
@@ -85,11 +101,15 @@ def _named_element(tag: str, classes: str, name: str, role: str) -> Element:
     # The ids of headings and of inline anchors spell out their text.
     naming = " ".join([*lasting, role, name if tag in _BLOCKS and tag not in _HEADINGS else ""])
     words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", naming)}
+    is_slug = tag == "section" and "-" in name and not lasting and not role
+    telling = (_FURNITURE_WORD,) if is_slug else (_FURNITURE_WORD, _EVERYDAY_FURNITURE_WORD)
     return Element(
         ".".join([tag, *generalised]),
-        is_furniture=(tag in _FURNITURE and tag != "header") or any(map(_FURNITURE_WORD.fullmatch, words)),
+        is_furniture=(tag in _FURNITURE and tag != "header") or any(p.fullmatch(w) for p in telling for w in words),
         is_header=tag == "header" or (tag in _CONTAINERS and "header" in words),
         is_article=tag == "article" or role == "article",
+        is_main=tag == "main" or role == "main",
+        is_content=any(map(_CONTENT_NAME.fullmatch, [tag, name, *lasting])),
     )
 
 
@@ -158,7 +178,9 @@ class Outline:
             self._after_break = True
         if tag in _EMPTY or (tag not in _BLOCKS and attributes.endswith(('"/', "'/", " /")) or attributes == "/"):
             return
-        element, (_, block_tag, container, is_muted) = _element(tag, attributes), self._open[-1]
+        # Within a listing, classes such as 'comment' only colour the code.
+        element = _element(tag, "" if self._open[-1].block_tag == "pre" and tag not in _BLOCKS else attributes)
+        _, block_tag, container, is_muted = self._open[-1]
         if tag not in _BLOCKS:
             is_muted |= element.is_furniture
         elif tag in _CONTAINERS or element.is_furniture:
