@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazeframe.functions.quoting import literal
-from gazeframe.operators.skew import spread_join, store_lookup
-from gazeframe.operators.tables import summarize
+from gazeframe.operators.groups import measure
+from gazeframe.operators.tables import append, derive, summarize
 from gazeframe.sources.scratch import materialize
 
 
@@ -46,29 +46,38 @@ def edit_distance_join(strings: DataFrame, alphabet: str, max_edits: int) -> Dat
     return pairs.withColumn("edits", F.levenshtein("text", "other"))
 
 
-def _climb(steps: DataFrame) -> DataFrame:
-    """Replace each stored ``text``'s ``peak`` by the end of its chain of steps. A pass halves all chains."""
-    while True:
-        onwards = steps.where("text != peak").selectExpr("text AS peak", "peak AS higher")
-        passed = store_lookup(summarize(steps, ["peak"], load="count(*)").join(onwards.hint("merge"), "peak"))
-        if not passed.n_rows:
-            return steps
-        skipping = spread_join(steps, passed, "peak", F.col("text"))
-        steps = materialize(skipping.withColumn("peak", F.coalesce("higher", "peak")).drop("higher"))
+def _greedy_centres(yielding: DataFrame) -> DataFrame:
+    """The strings chosen by going down the ranks and skipping the neighbours of those already chosen.
+
+    ``yielding`` pairs each ``text`` with itself and every ``other`` neighbour that outranks it. Each pass chooses
+    all strings that no undecided one outranks, so few passes are needed (Blelloch, Fineman and Shun 2012).
+    """
+    undecided, chosen = measure(yielding), [yielding.select("other").limit(0)]
+    while undecided.n_rows:
+        tops = measure(summarize(undecided.df, ["text"], n="count(*)").where("n = 1").selectExpr("text AS other"))
+        decided = measure(undecided.df.join(tops.as_lookup(), "other").select("text").distinct()).as_lookup()
+        left = undecided.df.join(decided, "text", "left_anti")
+        undecided = measure(left.join(decided.toDF("other"), "other", "left_anti"))
+        chosen.append(tops.df)
+    return append(chosen)
 
 
-def density_peaks(counts: DataFrame, alphabet: str, max_edits: int) -> DataFrame:
-    """Group a stored table of unique ``text`` and its count ``n`` around the strings where counts crowd most.
+def group_around_centres(counts: DataFrame, alphabet: str, max_edits: int) -> DataFrame:
+    """Group a stored table of unique ``text`` and its count ``n`` around its commonest strings.
 
-    Returns ``text``, ``n``, ``n_similar``, which adds up the counts within ``max_edits``, and ``peak``. A string's
-    density is that sum with weights that fall linearly with the edits. Each string steps to its densest
-    neighbour, among equals the last in sort order, until that is the string itself (Koontz, Narendra and
-    Fukunaga 1976). Unlike connected components, a thin chain of rare strings does not merge two crowds.
+    From the commonest down, a string becomes a centre unless one lies within ``max_edits``. Equally common strings
+    go by their digests. Each string gets its nearest ``centre``, of equally near ones the commonest, the ``edits``
+    to it, and ``n_similar``, the sum of the counts within ``max_edits``. Connected components would merge
+    everything once the data is dense. Here no string is ever further than ``max_edits`` from its centre.
     """
-    weights = counts.selectExpr("text AS other", "n").hint("merge")
-    pairs = materialize(edit_distance_join(counts, alphabet, max_edits).join(weights, "other"))
-    sums = {"n": "sum(IF(edits = 0, n, 0))", "n_similar": "sum(n)", "density": f"sum(n * ({max_edits + 1} - edits))"}
-    crowds = materialize(summarize(pairs, ["text"], **sums)).hint("merge")
-    neighbours = pairs.join(crowds.selectExpr("text AS other", "density"), "other")
-    steps = summarize(neighbours, ["text"], peak="max(struct(density, other)).other")
-    return _climb(materialize(crowds.join(steps, "text").drop("density"))).select("text", "n", "n_similar", "peak")
+    ranks = counts.selectExpr("text", "struct(n, md5(text) AS digest) AS rank").hint("merge")
+    pairs = materialize(edit_distance_join(counts, alphabet, max_edits).join(ranks.toDF("other", "theirs"), "other"))
+    centres = _greedy_centres(pairs.join(ranks, "text").where("theirs >= rank").select("text", "other"))
+    grouped = summarize(
+        pairs.join(derive(centres, is_centre="true").hint("merge"), "other", "left"),
+        ["text"],
+        n="sum(IF(edits = 0, theirs.n, 0))",
+        n_similar="sum(theirs.n)",
+        nearest="max(struct(-edits, theirs, other AS centre, edits)) FILTER (WHERE is_centre)",
+    )
+    return grouped.select("text", "n", "n_similar", "nearest.centre", "nearest.edits")

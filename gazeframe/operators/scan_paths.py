@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gazeframe.design import BIN_MS, GATES, GAZE, GazeColumns
 from gazeframe.functions.quoting import identifier, literal
-from gazeframe.operators.edit_distance import density_peaks
+from gazeframe.operators.edit_distance import group_around_centres
 from gazeframe.operators.skew import spread_join, store_lookup
 from gazeframe.operators.tables import derive, summarize
 from gazeframe.sources.scratch import materialize
@@ -51,16 +51,10 @@ def group_scan_paths(trials: DataFrame, max_edits: int = MAX_EDITS, cols: GazeCo
     without a path keeps its row, with NULLs.
     """
     counts = materialize(summarize(trials, ["scan_path"], n="count(*)").toDF("text", "n"))
-    peaks = density_peaks(counts, "".join([*_initials(cols), AWAY]), max_edits).selectExpr(
-        "text AS scan_path",
-        "n AS load",
-        "n AS n_same",
-        "n_similar",
-        "peak AS typical_path",
-        "levenshtein(text, peak) AS edits_from_typical",
-    )
-    grouped = spread_join(trials, store_lookup(peaks), "scan_path", F.struct(*cols.trial_key))
-    return grouped.select(*trials.columns, *peaks.drop("scan_path", "load").columns)
+    families = group_around_centres(counts, "".join([*_initials(cols), AWAY]), max_edits)
+    added = ("n_same", "n_similar", "typical_path", "edits_from_typical")
+    lookup = store_lookup(derive(families.toDF("scan_path", *added), load="n_same"))
+    return spread_join(trials, lookup, "scan_path", F.struct(*cols.trial_key)).select(*trials.columns, *added)
 
 
 def compare_families(trials: DataFrame, cols: GazeColumns = GAZE) -> DataFrame:

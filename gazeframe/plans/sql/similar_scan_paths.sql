@@ -1,4 +1,4 @@
--- Each analysed trial's scan path, compared with every other and led uphill to its typical path.
+-- Each analysed trial's scan path, compared with every other. Typical paths are chosen one at a time.
 WITH RECURSIVE letters AS (
     SELECT site, study_id, trial_number, trial_type, time_from_noun // 100 AS bin,
            CASE WHEN 2 * count(*) FILTER (target_look) > count(*) THEN 'T'
@@ -10,21 +10,22 @@ WITH RECURSIVE letters AS (
     LEFT JOIN letters USING (site, study_id, trial_number, trial_type, bin)
     GROUP BY ALL
 ), paths AS (
-    SELECT scan_path, count(*) AS n_same FROM spelt GROUP BY ALL
+    SELECT scan_path, count(*) AS n_same, row_number() OVER (ORDER BY count(*) DESC, md5(scan_path) DESC) AS place
+    FROM spelt GROUP BY scan_path
+), choices AS (
+    SELECT 0::BIGINT AS n_seen, []::VARCHAR[] AS chosen
+    UNION ALL
+    SELECT place, CASE WHEN list_min([levenshtein(known, scan_path) FOR known IN chosen]) <= 2 THEN chosen
+                       ELSE list_append(chosen, scan_path) END
+    FROM choices JOIN paths ON place = n_seen + 1
 ), near AS (
-    SELECT a.scan_path, b.scan_path AS other, b.n_same, levenshtein(a.scan_path, b.scan_path) AS edits
+    SELECT a.scan_path, a.n_same, b.scan_path AS other, b.n_same AS n_other, b.place,
+           levenshtein(a.scan_path, b.scan_path) AS edits, other IN (SELECT unnest(chosen) FROM choices) AS is_typical
     FROM paths a JOIN paths b ON levenshtein(a.scan_path, b.scan_path) <= 2
-), crowds AS (
-    SELECT scan_path, sum(n_same)::BIGINT AS n_similar, sum(n_same * (3 - edits)) AS density FROM near GROUP BY ALL
-), steps AS (
-    SELECT near.scan_path AS here, first(other ORDER BY density DESC, other DESC) AS there
-    FROM near JOIN crowds ON crowds.scan_path = other GROUP BY ALL
-), climbs AS (
-    SELECT scan_path, scan_path AS here FROM paths
-    UNION
-    SELECT scan_path, there FROM climbs JOIN steps USING (here)
+), families AS (
+    SELECT scan_path, n_same, sum(n_other)::BIGINT AS n_similar,
+           first(other ORDER BY edits, place) FILTER (is_typical) AS typical_path,
+           (min(edits) FILTER (is_typical))::INT AS edits_from_typical
+    FROM near GROUP BY ALL
 )
-SELECT spelt.*, n_same, n_similar, here AS typical_path, levenshtein(scan_path, here)::INT AS edits_from_typical
-FROM spelt JOIN paths USING (scan_path) JOIN crowds USING (scan_path)
-JOIN climbs USING (scan_path) JOIN steps USING (here)
-WHERE here = there
+SELECT * FROM spelt JOIN families USING (scan_path)

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from hashlib import md5
 from itertools import product
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 
 from gazeframe.design import GazeColumns
 from gazeframe.operators import gaze
-from gazeframe.operators.edit_distance import density_peaks, edit_distance_join
+from gazeframe.operators.edit_distance import edit_distance_join, group_around_centres
 from gazeframe.operators.scan_paths import compare_families, group_scan_paths, spell_scan_paths
 from tests.support import frame, keyed, tuples
 
@@ -45,28 +46,30 @@ def test_a_foreign_letter_fails_the_join(spark):
 
 
 @pytest.mark.usefixtures("at_either_scale")
-def test_peaks_equal_those_of_plain_hill_climbing(spark):
-    counts = random_strings(300)
-    near = {one: {other: d for other in counts if (d := edits_between(one, other)) <= 2} for one in counts}
-    density = {one: sum(counts[other] * (3 - d) for other, d in near[one].items()) for one in counts}
+def test_groups_equal_those_of_choosing_one_centre_at_a_time(spark):
+    counts, centres = random_strings(300), []
+    for text in sorted(counts, key=lambda text: (counts[text], md5(text.encode()).hexdigest()), reverse=True):
+        if all(edits_between(text, centre) > 2 for centre in centres):
+            centres.append(text)
 
-    def peak(text):
-        best = max(near[text], key=lambda other: (density[other], other))
-        return text if best == text else peak(best)
+    def described(text):
+        centre = min(centres, key=lambda centre: edits_between(text, centre))
+        n_similar = sum(n for other, n in counts.items() if edits_between(text, other) <= 2)
+        return text, counts[text], n_similar, centre, edits_between(text, centre)
 
-    expected = [(text, n, sum(map(counts.get, near[text])), peak(text)) for text, n in sorted(counts.items())]
-    assert tuples(density_peaks(frame(spark, "text string, n bigint", *counts.items()), "TD-", 2)) == expected
+    grouped = group_around_centres(frame(spark, "text string, n bigint", *counts.items()), "TD-", 2)
+    assert tuples(grouped) == sorted(map(described, counts))
 
 
 @pytest.mark.usefixtures("at_either_scale")
-def test_a_chain_of_rare_paths_does_not_merge_two_families(spark):
-    paths = ["TTTTTTT"] * 200 + ["DDDDDDD"] * 50 + ["D" * k + "T" * (7 - k) for k in range(1, 7)] + [None]
+def test_ever_later_shifts_do_not_chain_into_one_family(spark):
+    paths = ["D" * k + "T" * (7 - k) for k in range(8) for _ in range(2 ** (7 - k))] + [None]
     rows = (("a", number, path) for number, path in enumerate(paths))
     trials = frame(spark, "child string, trial_number int, scan_path string", *rows)
     grouped = keyed(group_scan_paths(trials, cols=COLS), "trial_number")
     assert len(grouped) == len(paths)
-    assert {row["typical_path"] for row in grouped.values()} == {"TTTTTTT", "DDDDDDD", None}
-    assert list(grouped[paths.index("DDDDDDT")].values())[2:] == ["DDDDDDT", 1, 53, "DDDDDDD", 1]
+    assert {row["typical_path"] for row in grouped.values()} == {"TTTTTTT", "DDDTTTT", "DDDDDDT", None}
+    assert list(grouped[paths.index("DDTTTTT")].values())[2:] == ["DDTTTTT", 32, 248, "DDDTTTT", 1]
 
 
 def test_a_bin_needs_a_majority_of_all_its_samples(spark):
