@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,3 +42,8 @@ def sum_over_batches(df: DataFrame, measure: Measure) -> np.ndarray | None:
         partial = _sum_partitions(partial.repartition(MAX_PARTIAL_SUMS), _sum_rows)
     sums = [_sum_rows(batch) for batch in partial.toArrow().to_batches() if batch.num_rows]
     return sum(sums) if sums else None
+
+
+def start_python_workers(spark: SparkSession) -> None:
+    """Run a trivial sum. The first one waits seconds for Python to start, which other work can overlap."""
+    sum_over_batches(spark.range(1, numPartitions=1).selectExpr("array(0D) AS total"), _sum_rows)

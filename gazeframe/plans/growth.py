@@ -13,6 +13,7 @@ from gazeframe.operators import model_tables
 from gazeframe.operators.groups import lookup_join, needs_splitting
 from gazeframe.operators.mixed_models import Fit, MixedModel, MixedModelFitter, Predictor
 from gazeframe.operators.model_terms import TimeBasis, code_contrast, indicator, orthogonal_time
+from gazeframe.operators.reduction import start_python_workers
 from gazeframe.operators.tables import derive, stack_labelled
 from gazeframe.plans import growth_models as models
 from gazeframe.plans.looking import BinnedLooking, analyse_bins, stored_trials
@@ -126,7 +127,8 @@ class Growth:
 
 def model_growth(spark: SparkSession, data_dir: str) -> Growth:
     """The growth curves of a folder of raw tables, under the default gates."""
-    return Growth.from_looking(analyse_bins(spark, data_dir))
+    looking = analyse_bins(spark, data_dir)
+    return side_by_side(spark, lambda: Growth.from_looking(looking), lambda: start_python_workers(spark))[0]
 
 
 def store_growth(growth: Growth, store: TableStore) -> DataFrame:
