@@ -4,20 +4,32 @@ Each group of rows, such as a source, has a tree of its own, with the leaves in
 groups' subroots, in order of the groups, are the leaves of a top tree. Whoever trusts the root can then
 check any single row, or any one group, without seeing the rest. Rows are hashed where they are read, and
 only digests are shuffled. Leaves are numbered by range, so a huge group is spread over all tasks.
+
+A publisher calls ``build_manifest`` and ``Manifest.save``. Whoever gets the whole dataset checks it with
+``load_manifest`` and ``Manifest.verify``; whoever gets some rows with their proofs needs only ``verify_excerpt``.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazeframe.functions.quoting import identifier
-from gazeframe.llm.merkle_tree import TreeShape, block_proofs, digest, fold_proof, leaf_proofs
+from gazeframe.llm.merkle_tree import TreeShape, block_proofs, digest, fold_proof, is_well_formed, leaf_proofs
 from gazeframe.operators.groups import Measured, measure, running_total
 from gazeframe.operators.skew import spread_join, store_lookup
 from gazeframe.operators.tables import append
+from gazeframe.sources import files
 from gazeframe.sources.scratch import materialize
+from gazeframe.sources.store import TableStore, UnfinishedTableError
+
+_HEADER = "manifest.json"
+_LEAVES = "leaves"
+
+
+class RootMismatchError(ValueError):
+    """A saved manifest's leaves do not lead to the root that was expected."""
 
 
 @dataclass(frozen=True)
@@ -71,6 +83,13 @@ class Manifest:
         names = F.col("id").alias(self.layout.id_column), F.col("tree.name").alias(self.layout.group_column)
         return entries.select(*names, "position", "leaf", "subroot", "root", "proof", *more)
 
+    def save(self, folder: str) -> None:
+        """Write the table ``leaves``, and then ``manifest.json`` with the root and layout. Proofs follow from these."""
+        store = TableStore(self.entries.df.sparkSession, folder)
+        store.write(_LEAVES, self.entries.df.drop("position"))
+        header = {"root": self.root, "n_rows": self.entries.n_rows, "layout": asdict(self.layout)}
+        files.write_note(store.spark, store.path(_HEADER), header)
+
     def proofs(self) -> DataFrame:
         """Each row's id and group, its ``position`` there, ``leaf``, ``subroot``, ``root`` and ``proof``."""
         return self._report(leaf_proofs(self.entries.df, self.blocks.as_lookup(), self.layout.shape))
@@ -101,8 +120,12 @@ def build_manifest(rows: DataFrame, layout: Layout = Layout()) -> Manifest:
     digest, and repeated rows each get a leaf. Columns outside the layout are ignored, whatever their
     names. An empty table has no root and no proofs.
     """
+    return _grow_trees(materialize(layout.entries(rows)), layout)
+
+
+def _grow_trees(stored_entries: DataFrame, layout: Layout) -> Manifest:
     shape = layout.shape
-    entries = measure(_in_order(materialize(layout.entries(rows)), "id", "leaf"))
+    entries = measure(_in_order(stored_entries, "id", "leaf"))
     lower = materialize(block_proofs(entries.df, shape).withColumnRenamed("root", "subroot"))
 
     groups = lower.groupBy(F.col("tree").alias("id")).agg(F.max("subroot").alias("leaf"), F.count("*").alias("load"))
@@ -113,3 +136,33 @@ def build_manifest(rows: DataFrame, layout: Layout = Layout()) -> Manifest:
     blocks = spread_join(lower, upper, "tree", F.col("block"))
     blocks = measure(blocks.withColumn("proof", F.concat("proof", "above")).drop("above"), root="max(root)")
     return Manifest(layout, blocks.facts["root"], entries, blocks)
+
+
+def load_manifest(spark: SparkSession, folder: str, trusted_root: str | None = None) -> Manifest:
+    """Read a saved manifest, and rebuild its trees from the digests alone.
+
+    Leaves that were changed, added or lost raise ``RootMismatchError``. The folder's own root only guards
+    against accidents, as a forger would replace it too; pass a ``trusted_root`` that came another way.
+    """
+    store = TableStore(spark, folder)
+    header = files.read_note(spark, store.path(_HEADER))
+    if not header:
+        raise UnfinishedTableError(f"{folder} holds no finished manifest")
+    saved, expected = header["layout"], header["root"] if trusted_root is None else trusted_root
+    layout = Layout(**saved | {"fields": tuple(saved["fields"]), "shape": TreeShape(**saved["shape"])})
+    # A copy of its own, so that the leaves cannot change after they have been checked.
+    manifest = _grow_trees(materialize(store.read(_LEAVES)), layout)
+    if manifest.root != expected:
+        raise RootMismatchError(f"the leaves in {folder} lead to {manifest.root}, not to {expected}")
+    return manifest
+
+
+def verify_excerpt(rows: DataFrame, root: str, layout: Layout = Layout(), proof_column: str = "proof") -> DataFrame:
+    """Add ``verified``: whether a row and the proof that it carries lead to ``root``. Nothing is shuffled.
+
+    A NULL or malformed proof fails. Rows are hashed as in ``build_manifest``, and repeated ones fare alike.
+    Other columns pass through, except that ``verified`` is replaced. An empty table gives an empty result.
+    """
+    proof = F.col(identifier(proof_column))
+    holds = is_well_formed(proof, layout.shape) & (fold_proof(layout.leaf(), proof) == root)
+    return rows.withColumn("verified", F.coalesce(holds, F.lit(False)))

@@ -50,6 +50,15 @@ def fold_proof(leaf: Column, proof: Column) -> Column:
     return F.aggregate(proof, leaf, lambda node, step: F.sha2(F.concat(step["before"], node, step["after"]), 256))
 
 
+def is_well_formed(proof: Column, shape: TreeShape) -> Column:
+    """Whether every step holds only a run's worth of digests.
+
+    A step of free text could pass a row off as a parent, and so prove any leaf whose digest that row quotes.
+    """
+    digests = rf"\A(?:[0-9a-f]{{64}}){{0,{shape.fanout - 1}}}\z"
+    return F.forall(proof, lambda step: step["before"].rlike(digests) & step["after"].rlike(digests))
+
+
 def _quotient(number: Column, divisor: Column | int) -> Column:
     return F.call_function("div", number.cast("long"), F.lit(divisor).cast("long"))
 

@@ -2,10 +2,11 @@ import random
 
 import pytest
 
-from gazeframe.llm.manifest import Layout, build_manifest
-from gazeframe.llm.merkle_tree import TreeShape, block_proofs, leaf_proofs
+from gazeframe.llm.manifest import Layout, RootMismatchError, build_manifest, load_manifest, verify_excerpt
+from gazeframe.llm.merkle_tree import PROOF, TreeShape, block_proofs, leaf_proofs
+from gazeframe.sources.store import TableStore, UnfinishedTableError
 from tests.llm.plain_versions import folded, leaf_of, manifest_of, sha256, tree_of
-from tests.llm.support import ODD_TEXTS, assert_native, by_id, documents, with_clashes
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, assert_native, assert_passes_through, by_id, documents, with_clashes
 from tests.support import AS_IF_HUGE, frame, settings
 
 
@@ -67,3 +68,50 @@ def test_a_lone_row_is_the_root_and_an_empty_table_has_none(spark):
 def test_impossible_shapes_are_refused():
     with pytest.raises(ValueError, match="fanout"):
         TreeShape(fanout=1)
+
+
+def test_a_saved_manifest_comes_back_with_its_layout_and_proofs(spark, tmp_path):
+    docs = documents(spark, ODD_TEXTS, source=[None, "a", "a", "b", "a", None, "a"])
+    built = build_manifest(docs, Layout(shape=TreeShape(2, 1)))
+    built.save(str(tmp_path))
+    loaded = load_manifest(spark, str(tmp_path), built.root)
+    assert (loaded.layout, loaded.root) == (built.layout, built.root)
+    assert in_leaf_order(loaded.verify(docs)) == [(*row, built.root, True) for row in manifest_of(docs.collect(), 2)]
+
+
+def test_an_absent_damaged_or_replaced_manifest_is_refused(spark, tmp_path):
+    folder, built = str(tmp_path), build_manifest(documents(spark, ["one", "two", "three"]))
+    with pytest.raises(UnfinishedTableError):
+        load_manifest(spark, folder)
+    built.save(folder)
+    # The saved leaves are deliberately corrupted, and then replaced together with their root.
+    TableStore(spark, folder).write("leaves", built.entries.df.drop("position").where("id != 1"))
+    with pytest.raises(RootMismatchError):
+        load_manifest(spark, folder)
+    build_manifest(documents(spark, [])).save(folder)
+    assert load_manifest(spark, folder).root is None
+    with pytest.raises(RootMismatchError):
+        load_manifest(spark, folder, built.root)
+
+
+def test_an_excerpt_is_verified_by_the_root_alone(spark):
+    def row(doc_id, text):
+        return {"doc_id": doc_id, "text": text, "lang": None, "source": f"site{doc_id % 2}", "n_chars": 1}
+
+    # A made-up forgery: a real row quotes the digest of an outsider, and poses as its parent.
+    outsider = row(99, "never published")
+    rows = [row(i, text) for i, text in enumerate([leaf_of(outsider), *ODD_TEXTS, "x" * 2_000_000])]
+    listed = sorted(manifest_of(rows))
+    root, proofs = listed[0][5], [entry[6] for entry in listed]
+    forged = [("1:05:site0-1:164:", ""), *proofs[0]]
+    assert folded(leaf_of(outsider), forged) == root
+
+    sound = [own | {"proof": proof} for own, proof in zip(rows, proofs, strict=True)]
+    unsound = [outsider | {"proof": forged}, sound[1] | {"text": ""}]
+    unsound += [rows[2] | {"proof": proof} for proof in (None, [], [None], [(None, "")], proofs[3])]
+    excerpt = with_clashes(spark.createDataFrame(sound * 2 + unsound, f"{DOCUMENTS}, proof {PROOF}"))
+    checked = verify_excerpt(excerpt, root)
+    assert [found.verified for found in checked.collect()] == [True] * 2 * len(sound) + [False] * len(unsound)
+    assert_passes_through(checked)
+    assert_native(checked)
+    assert verify_excerpt(excerpt.limit(0), root).count() == 0
