@@ -10,17 +10,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gazeframe.llm.batches import bounds_of, with_computed
 from gazeframe.llm.columns import text_of
 from gazeframe.llm.suffix_array import maximal_runs
-from gazeframe.llm.words import CASED_SPACE_SEPARATED, split_words
+from gazeframe.llm.words import CASED_SPACE_SEPARATED, character_spans, split_words
+from gazeframe.operators.tables import free_name
 
 MIN_RUN_WORDS = 12
 
 # The arrays of a slice this small stay in the processor's cache.
 _SLICE_BYTES = 1 << 19
 _RESULT = "n_words long, runs array<struct<start: long, length: long, period: long>>, n_dropped long, collapsed string"
+_CUT = "clean_text string, spans array<struct<start: long, end: long>>"
+
+
+def _is_kept(n_words: int, starts: np.ndarray, lengths: np.ndarray, periods: np.ndarray) -> np.ndarray:
+    """Which words lie beyond the first period of no run."""
+    n_places = n_words + 1
+    changes = np.bincount(starts + periods, minlength=n_places) - np.bincount(starts + lengths, minlength=n_places)
+    return np.cumsum(changes[:-1]) == 0
 
 
 def _find_and_collapse(min_words: int, texts: pa.Array) -> list:
@@ -30,9 +40,7 @@ def _find_and_collapse(min_words: int, texts: pa.Array) -> list:
     within_text = starts - np.repeat(words.bounds[:-1], np.diff(run_bounds))
     runs = pa.StructArray.from_arrays([within_text, lengths, periods], ["start", "length", "period"])
 
-    n_places = len(words.codes) + 1
-    changes = np.bincount(starts + periods, minlength=n_places) - np.bincount(starts + lengths, minlength=n_places)
-    is_kept = np.cumsum(changes[:-1]) == 0
+    is_kept = _is_kept(len(words.codes), starts, lengths, periods)
     kept_bounds = bounds_of(is_kept)[words.bounds]
     kept = pa.LargeListArray.from_arrays(kept_bounds, words.distinct.take(words.codes[is_kept]))
     return [
@@ -56,3 +64,35 @@ def find_periodic_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS, text_col
     pass through, except that these four are replaced. An empty table gives an empty result.
     """
     return with_computed(docs, [text_of(text_column)], partial(_find_and_collapse, min_words), _RESULT, _SLICE_BYTES)
+
+
+def _cut(min_words: int, texts: pa.Array) -> list:
+    """Each text without its repetitions, or None if it has none, and the spans that were cut."""
+    words = split_words(texts, CASED_SPACE_SEPARATED)
+    is_kept = _is_kept(len(words.codes), *maximal_runs(words.codes, words.bounds, min_words))
+    # A text's first word is always kept, so a cut can begin where the word before it ends.
+    stretches = np.flatnonzero(np.diff(is_kept, prepend=True, append=True)).reshape(-1, 2)
+    bounds = np.searchsorted(stretches[:, 0], words.bounds)
+    cleaned, located = [None] * len(texts), [[]] * len(texts)
+    for i in np.flatnonzero(np.diff(bounds)).tolist():
+        raw, spans = texts[i].as_py().encode(), words.ends[stretches[bounds[i] : bounds[i + 1]] - 1] - words.origins[i]
+        edges = [0, *spans.ravel().tolist(), len(raw)]
+        cleaned[i] = b"".join(raw[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)).decode()
+        located[i] = [{"start": start, "end": end} for start, end in character_spans(raw, spans.tolist())]
+    return [cleaned, located]
+
+
+def cut_periodic_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS, text_column: str = "text") -> DataFrame:
+    """Add ``clean_text``, which has the collapsed text's words in their original layout, and the ``spans`` cut.
+
+    Each word that ``find_periodic_runs`` drops goes together with the white space before it, so lines and
+    paragraphs stay as they were elsewhere. Spans count code points, without their ``end``.
+
+    NULL and empty texts stay as they are, like all without a run. Long texts are searched whole, and repeated
+    rows fare alike. Other columns pass through, except that these two are replaced. An empty table gives an
+    empty result.
+    """
+    given = free_name(docs, "given")
+    docs = docs.withColumn(given, F.col(text_column))
+    found = with_computed(docs, [text_of(given)], partial(_cut, min_words), _CUT, _SLICE_BYTES)
+    return found.withColumn("clean_text", F.coalesce("clean_text", given)).drop(given)

@@ -5,7 +5,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gazeframe.llm.periodic_runs import find_periodic_runs
+from gazeframe.llm.periodic_runs import cut_periodic_runs, find_periodic_runs
 from gazeframe.llm.suffix_array import SuffixArray, branching_squares, maximal_runs
 from tests.llm.plain_versions import collapsed, runs_of
 from tests.llm.support import (
@@ -67,3 +67,26 @@ def test_very_long_texts_with_the_shortest_and_a_very_long_period(spark):
     rows = by_id(find_periodic_runs(documents(spark, ["no " * 200_000, " ".join(["Once", *passage, *passage, "end"])])))
     assert [row.runs for row in rows] == [[(0, 200_000, 1)], [(1, 80_000, 40_000)]]
     assert [row.collapsed for row in rows] == ["no", " ".join(["Once", *passage, "end"])]
+
+
+def test_cutting_keeps_the_layout_and_can_follow_another_cleaning_step(spark):
+    texts = ["Été\n\n  ha ha\tha ha\n\n- end 😀 😀 😀 😀 ", "no\n\nloop"]
+    docs = documents(spark, texts).withColumnRenamed("text", "clean_text")
+    rows = by_id(cut_periodic_runs(docs, min_words=4, text_column="clean_text"))
+    assert [row.clean_text for row in rows] == ["Été\n\n  ha\n\n- end 😀 ", "no\n\nloop"]
+    assert [row.spans for row in rows] == [[(9, 18), (27, 33)], []]
+
+
+def test_cutting_leaves_the_collapsed_words_and_all_that_lies_outside_the_spans(spark):
+    rng = random.Random(32)
+    noisy = ["".join(rng.choice("aé") + rng.choice([" ", "\n\n", "\t "]) for _ in range(n)) for n in range(60)]
+    texts = [*ODD_TEXTS, *noisy, noisy[-1]]
+    cut = cut_periodic_runs(with_clashes(documents(spark, [*texts, "no " * 200_000])), min_words=5)
+    *rows, longest = by_id(cut)
+    for row, text in zip(rows, texts, strict=True):
+        gone = {at for start, end in row.spans for at in range(start, end)}
+        assert row.clean_text == (text and "".join(letter for at, letter in enumerate(text) if at not in gone))
+        assert " ".join(spaced_words(row.clean_text)) == collapsed(spaced_words(text), runs_of(spaced_words(text), 5))
+    assert longest.clean_text == "no "
+    assert_passes_through(cut, "clean_text", "spans")
+    assert cut_periodic_runs(documents(spark, [])).count() == 0
