@@ -53,7 +53,7 @@ _PASSING_CLASS = re.compile(
 
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
-    |(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>])
+    |(?P<raw>script|style|title|textarea|noscript|noembed|noframes|iframe)(?=[\s/>])
         (?:[^>]*+(?<=/)>|.*?(?:</(?P=raw)(?=[\s/>])[^>]*>?|\Z))
     |(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
     |[!?/][^>]*>?)""",
@@ -61,6 +61,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TELLING_ATTRIBUTE = re.compile(r"class|id|role|style|itemprop", re.IGNORECASE)
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 
 class Element(NamedTuple):
@@ -123,6 +124,13 @@ def _element(tag: str, attributes: str) -> Element:
     return element._replace(is_furniture=True) if is_hidden else element
 
 
+def _decoded(raw: str) -> str:
+    """Decode character references. Python refuses very long numbers, and eight digits are beyond Unicode already."""
+    if "&#" in raw:
+        raw = _LONG_REFERENCE.sub(lambda found: "&#0" + found[1].lstrip("0")[:8], raw)
+    return unescape(raw)
+
+
 class _Open(NamedTuple):
     """An element that is not yet closed, with what holds for the text inside it."""
 
@@ -156,7 +164,7 @@ class Outline:
 
     def _add_text(self, raw: str) -> None:
         if not self._open[-1].is_muted:
-            self._pieces.append(unescape(raw))
+            self._pieces.append(_decoded(raw))
             self._after_break &= raw.isspace()
             if self._n_open["a"]:
                 self._n_linked += len(self._pieces[-1])
