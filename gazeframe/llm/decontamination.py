@@ -102,7 +102,8 @@ def decontaminate(
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. Adds:
 
     - ``n_words``, and ``n_hit``: the words inside stretches that reach ``limits``.
-    - ``item_ids``: the items given away, as sorted text; ``longest_match``: the longest stretch.
+    - ``item_ids``: the items given away, as sorted text; ``longest_match``: the longest stretch of one of
+      them, or the widest window if none reaches the length limit.
     - ``spans``: the code points that are cut; ``clean_text``: the text without them. With ``close_seams``
       they include what the words around a cut spell out, so that ``clean_text`` gives no item away.
 

@@ -40,7 +40,7 @@ class ItemAutomaton:
 
     def __init__(self, item_ids: list[str | None], texts: pa.Array, limits: OverlapLimits):
         words = split_words(texts, ALPHANUMERIC)
-        self.vocabulary = words.distinct
+        self.vocabulary, self.limits = words.distinct, limits
         self.moves: list[dict[int, int]] = [{}]
         self.links, self.lengths = [-1], [0]
         items = [item.tolist() for item in np.split(words.codes, words.bounds[1:-1])]
@@ -100,7 +100,10 @@ class ItemAutomaton:
         return pc.index_in(words.distinct, self.vocabulary).fill_null(-1).to_numpy()[words.codes]
 
     def scan(self, word_ids: np.ndarray) -> dict | None:
-        """The ``stretches`` of a text that give ``items`` away, and the ``longest`` such match."""
+        """The ``stretches`` of a text that give ``items`` away, and the ``longest`` such match.
+
+        Items that the text does not give away have no bearing on the result, so they may be left out.
+        """
         moves, links, lengths, reports = self.moves, self.links, self.lengths, self.reports
         stretches, seen, longest = [], set(), 0
         # An unknown word resets the automaton, so only long enough runs of known ones can match.
@@ -117,7 +120,8 @@ class ItemAutomaton:
                         if width <= matched:
                             stretches.append((end - width, end))
                             seen.add((reporting, width))
-                            longest = max(longest, matched)
+                            # Below the length limit, the match may be with another item that stays hidden.
+                            longest = max(longest, matched if matched >= self.limits.length else width)
                     reporting = reports[links[reporting]]
         if not stretches:
             return None

@@ -163,3 +163,10 @@ def test_the_sample_corpus_matches_brute_force(spark, study, corpus):
     ]
     assert [row[1:6] for row in by_id(queries.decontamination(spark, study))] == expected
     assert any(row[-1] for row in expected)
+
+
+def test_an_item_that_is_not_given_away_leaves_the_longest_match_alone():
+    words = split_words(pa.array(["w x y z a b c"]), ALPHANUMERIC)
+    for items in (["a b c"], ["a b c", "p q r s w x y z a b c d"]):
+        automaton = ItemAutomaton(items, pa.array(items), OverlapLimits())
+        assert automaton.scan(automaton.word_ids(words)) == {"stretches": [[4, 7]], "items": ["a b c"], "longest": 3}
