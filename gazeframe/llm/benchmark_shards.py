@@ -2,8 +2,8 @@
 
 The items are dealt into shards. A Bloom filter of their hashed windows clears most texts where they
 are read. The windows that pass are joined to the shards that have them, and only those texts travel,
-in blocks of bounded size, to tasks that build the shard's automaton. Hashes only ever send a text to
-a shard in vain; what counts as a match is decided there.
+in blocks of bounded size, to tasks that build the automaton of the shard's items which the block touches.
+Hashes only ever bring a text and an item together in vain; what counts as a match is decided there.
 """
 
 from collections.abc import Callable
@@ -61,7 +61,21 @@ def _passing_windows(widths: list[int], cells: np.ndarray, texts: pa.Array) -> l
     return [pa.LargeListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), hashes)]
 
 
+def _items_at_stake(limits: OverlapLimits, texts: pa.Array, items: pa.Table) -> pa.Table:
+    """The items that share a hashed window with some text. Hashing costs far less than the others' automaton."""
+    widths, windows = _item_windows(limits, items["text"].combine_chunks())
+    hashes, places = np.unique(np.concatenate(windows), return_inverse=True)
+    known, is_met = pa.array(hashes), np.zeros(len(hashes), bool)
+    for rows in slices(texts):
+        words = split_words(texts[rows], ALPHANUMERIC)
+        asked = np.concatenate([hash_shingles(words, width)[0] for width in set(widths)])
+        is_met[pc.index_in(asked, known).drop_null().to_numpy()] = True
+    owners = np.repeat(np.arange(len(items)), list(map(len, windows)))
+    return items.take(np.unique(owners[is_met[places]]))
+
+
 def _scan_block(limits: OverlapLimits, texts: pa.Array, items: pa.Table) -> list:
+    items = _items_at_stake(limits, texts, items)
     automaton, findings = ItemAutomaton(items["id"].to_pylist(), items["text"].combine_chunks(), limits), []
     for rows in slices(texts):
         words = split_words(texts[rows], ALPHANUMERIC)
