@@ -333,14 +333,18 @@ def target_difference_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return looking.only_analysed(scores)
 
 
-def looking_time_course(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean target looking with its standard error in every bin of the whole analysed trials."""
-    exports = Exports(spark, data_dir)
-    samples = materialize(exports.gaze_samples())
+def analysed_shares(exports: Exports, span: tuple[int, int] | None = None) -> DataFrame:
+    """The analysed trials' target looking per bin: throughout, or in a ``span`` that holds the response window."""
+    samples = materialize(exports.gaze_samples(span=span))
     analysed = Looking.from_samples(samples, exports.roster()).analysed_trials
     bins = gaze.count_looks(gaze.bin_time(samples), [*TRIAL, "trial_type", "bin_start"])
     bins = gaze.looking_share(lookup_join(bins, analysed.select(*TRIAL), TRIAL, "left_semi", "bin_start div 100"))
-    curve = mean_se(bins.where("prop IS NOT NULL"), "prop", ["site", "trial_type", "bin_start"])
+    return bins.where("prop IS NOT NULL")
+
+
+def looking_time_course(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean target looking with its standard error in every bin of the whole analysed trials."""
+    curve = mean_se(analysed_shares(Exports(spark, data_dir)), "prop", ["site", "trial_type", "bin_start"])
     return curve.withColumnRenamed("mean", "prop")
 
 

@@ -4,17 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gazeframe.design import GATES, OVERALL, PARTICIPANT, SINGLE, SITES, TRIAL, TRIAL_TYPES
+from gazeframe.design import BIN_MS, GATES, OVERALL, PARTICIPANT, SINGLE, SITES, TRIAL, TRIAL_TYPES
 from gazeframe.functions.quoting import literal, literals
-from gazeframe.operators import gaze
+from gazeframe.operators import gaze, split_half
 from gazeframe.operators.cluster_test import cluster_permutation_test
+from gazeframe.operators.latencies import Resampling, bootstrap_latencies
 from gazeframe.operators.model_terms import indicator
 from gazeframe.operators.regression import factorial_anova, linear_trend
 from gazeframe.operators.reliability import Scope, intraclass_correlations
 from gazeframe.operators.t_tests import t_test_one_sample
 from gazeframe.operators.tables import complete, derive, summarize, with_overall
 from gazeframe.plans.exports import Exports
-from gazeframe.plans.looking import TRIALS_PER_TYPE, analyse_bins, analyse_looking
+from gazeframe.plans.looking import REACTION_SPAN, TRIALS_PER_TYPE, analyse_bins, analyse_looking, analysed_shares
 
 # With two pictures on the screen, a child who guesses looks at the target half of the time.
 CHANCE = 0.5
@@ -151,3 +152,16 @@ def looking_divergence_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     mixed, single = (f"avg(IF(trial_type = {literal(name)}, prop, NULL))" for name in TRIAL_TYPES)
     differences = summarize(looking.target_bins, [*PARTICIPANT, "bin_start"], difference=f"{mixed} - {single}")
     return cluster_permutation_test(differences, PARTICIPANT, looking.bin_ms)
+
+
+def looking_onset_latencies(spark: SparkSession, data_dir: str, plan: Resampling = Resampling()) -> DataFrame:
+    """How soon after the noun does looking rise above chance, and how much later in Mixed trials? With intervals."""
+    shares = analysed_shares(Exports(spark, data_dir), REACTION_SPAN)
+    return bootstrap_latencies(shares, f"prop - {literal(CHANCE)}", range(*REACTION_SPAN, BIN_MS), plan=plan)
+
+
+def split_half_reliability(spark: SparkSession, data_dir: str, n_splits: int = split_half.N_SPLITS) -> DataFrame:
+    """How reliably each trial type's looking, and their difference, rank the participants: by site and overall."""
+    looking = analyse_looking(spark, data_dir)
+    dealt = split_half.deal_halves(looking.analysed_trials, "prop", n_splits, lopsided=looking.lopsided)
+    return split_half.correlate_halves(with_overall(split_half.score_halves(dealt, "prop"), "site"), ["site"])
