@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gazeframe.design import GATES, NOUN_ONSET_MS, PUPIL, SINGLE, TRACKED, TRIAL_TYPES
 from gazeframe.functions.quoting import literal
-from gazeframe.operators import blinks, pupil
+from gazeframe.operators import blinks, pupil, pupil_response
 from gazeframe.operators.groups import lookup_join, max_group_rows
 from gazeframe.operators.model_terms import indicator
 from gazeframe.operators.pupil import Epoch
 from gazeframe.operators.regression import fit_lines, linear_model
 from gazeframe.operators.smoothing import GRID_STEP_MS, smooth_curve
-from gazeframe.operators.summaries import box_summary
+from gazeframe.operators.summaries import box_summary, melt
 from gazeframe.operators.t_tests import t_test_paired
 from gazeframe.operators.tables import derive, stack_labelled, summarize
 from gazeframe.plans.exports import Exports, combine_sites
@@ -37,6 +37,7 @@ EPOCHS = (ARTICLE, NOUN)
 # Figures show 500 ms more, so that the two plots cover about the same part of the trial.
 PLOTTED = (Epoch("article", _ARTICLE_CLOCK, 0, 2500), Epoch("noun", _NOUN_CLOCK, -500, 1998))
 
+_EVENT_CLOCKS = {epoch.name: epoch.clock for epoch in EPOCHS}
 _TRIAL = list(PUPIL.trial_key)
 _SENTENCE = ["target", "study_language", "trial_type"]
 _SAMPLE = ("sample_seq", *_TRIAL, "trial_type", "time_from_zero", "time_from_article")
@@ -304,3 +305,28 @@ def gaze_pupil_association(spark: SparkSession, data_dir: str) -> DataFrame:
         "IF(correlation IS NULL, NULL, intercept) AS intercept",
         "correlation",
     )
+
+
+def pupil_response_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well pulses of each speed and sharpness, one at the article and one at the noun, explain dilation."""
+    return pupil_response.compare_shapes(pupil_corrected_samples(spark, data_dir), _EVENT_CLOCKS, ["trial_type"])
+
+
+def pupil_response_heights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trial's dilation, in mm, split into a response to the article and one to the noun."""
+    trial = [*_TRIAL, "trial_type"]
+    needed = (*trial, PUPIL.time, PUPIL.event_time, "dilation")
+    samples = materialize(pupil_corrected_samples(spark, data_dir).select(*needed))
+    shapes = pupil_response.compare_shapes(samples, _EVENT_CLOCKS, ["trial_type"])
+    return pupil_response.pulse_heights(samples, _EVENT_CLOCKS, trial, materialize(shapes))
+
+
+def pupil_response_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Is it the article or the noun that takes more effort in mixed sentences? A paired test of each one's response.
+
+    A participant's height is the mean of their trials', weighted by the number of samples.
+    """
+    trials = pupil_response_heights(spark, data_dir)
+    heights = melt(trials, ["study_id", "trial_type", "n_samples"], list(_EVENT_CLOCKS), "event").dropna()
+    means = summarize(heights, ["event", "study_id", "trial_type"], dilation="sum(n_samples * value) / sum(n_samples)")
+    return compare_dilation(means, ["event"])
