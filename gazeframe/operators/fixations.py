@@ -1,22 +1,26 @@
 """From classified gaze samples to each trial's sequence of fixations."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from gazeframe.operators.groups import measure, running_total
 from gazeframe.operators.tables import derive, over, summarize
 
+IS_FIXATED = "gaze_event_type = 'Fixation' AND fixation_index IS NOT NULL AND NOT trackloss"
+
 _TRIAL = ("study_id", "trial_number")
 
 
-def condense_fixations(samples: DataFrame) -> DataFrame:
+def condense_fixations(samples: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per trial and ``fixation_index`` of the tracker, even if blinks interrupt it.
 
-    ``aoi`` is the picture on which more than half of its samples lie, or 'neither'.
+    ``aoi`` is the picture on which more than half of its samples lie, or 'neither'. ``carry`` names further
+    columns of the trial to keep.
     """
-    fixated = samples.where("gaze_event_type = 'Fixation' AND fixation_index IS NOT NULL AND NOT trackloss")
     return summarize(
-        fixated,
-        [*_TRIAL, "fixation_index", "trial_type"],
+        samples.where(IS_FIXATED),
+        [*_TRIAL, "fixation_index", "trial_type", *carry],
         n_samples="count(*)",
         start_ms="min(time_from_zero)",
         end_ms="max(time_from_zero)",

@@ -17,6 +17,7 @@ from gazeframe.plans import (
     pupillometry,
     report,
     screening,
+    tracking_quality,
 )
 
 Query = Callable[..., DataFrame]
@@ -24,6 +25,7 @@ Query = Callable[..., DataFrame]
 _MODULES = (
     screening,
     load,
+    tracking_quality,
     looking,
     looking_statistics,
     participants,
