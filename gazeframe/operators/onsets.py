@@ -4,9 +4,13 @@ Every time in a trial counts from its first sample. If that sample lags behind t
 shifted; if gaze is found only much later, the child was not watching when the video began.
 
 The functions take tables and streams alike. The interval join is keyed by session and by a slot of time as long
-as the interval, so a sample meets only the markers next to it, however long a session is.
+as the interval, so a sample meets only the markers next to it, however long a session is. A stream pays for
+every row that it remembers, so the samples of a slot enter the join packed into one row.
 """
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +27,9 @@ ONSET = ("marker_seq", *SESSION, "media_name", "onset_ms")
 # Watermarks need an instant. Counting from the epoch keeps the session's time zone out of it.
 _MOMENT = "timestamp_millis(1000 * bigint(recording_start - TIMESTAMP_NTZ '1970-01-01') + {})"
 
+# A packed sample keeps only these low bits of its position, which fit a smallint.
+_LOW_BITS = 2**15 - 1
+
 
 def start_markers(log: DataFrame, *more_columns: str) -> DataFrame:
     """The log's markers of a video's start, with the columns ``ONSET``."""
@@ -35,6 +42,36 @@ def narrow_samples(log: DataFrame) -> DataFrame:
     return flag_trackloss(log.where(IS_SAMPLE)).select(*SESSION, "sample_seq", "recording_timestamp", "trackloss")
 
 
+def _gather(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Collect ``values`` into parallel arrays wherever the other columns agree within one Arrow batch.
+
+    A streaming ``groupBy`` would hold each group back until the watermark has passed it.
+    """
+    keys = [name for name in rows.columns if name not in values]
+    schema = rows.select(*keys, *(F.array(name).alias(name) for name in values)).schema.toNullable()
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(keys, use_threads=False).aggregate([(name, "list") for name in values])
+            lists = (groups[f"{name}_list"] for name in values)
+            yield from pa.table([*groups.select(keys).columns, *lists], schema.names).to_batches()
+
+    return rows.mapInArrow(gather, schema)
+
+
+def _pack(samples: DataFrame, span_ms: int) -> DataFrame:
+    """``narrow_samples`` in a few rows per session and ``slot``, each sample as small offsets from its row."""
+    offsets = derive(samples, slot=floor_to("recording_timestamp", span_ms)).selectExpr(
+        *SESSION,
+        "slot",
+        f"sample_seq & ~{_LOW_BITS}L AS base_seq",
+        f"smallint(sample_seq & {_LOW_BITS}) AS seq_offset",
+        "int(recording_timestamp - slot) AS ms_offset",
+        "trackloss",
+    )
+    return _gather(offsets, ["seq_offset", "ms_offset", "trackloss"])
+
+
 def match_samples(
     markers: DataFrame, samples: DataFrame, span_ms: int = ONSET_SPAN_MS, watermark: str | None = None
 ) -> DataFrame:
@@ -45,13 +82,20 @@ def match_samples(
     """
     slot = floor_to("onset_ms", span_ms)
     waiting = derive(markers, slot=F.explode(F.array(slot, slot + span_ms)), moment=_MOMENT.format("onset_ms"))
-    timed = derive(samples, slot=floor_to("recording_timestamp", span_ms), moment=_MOMENT.format("recording_timestamp"))
+    timed = derive(_pack(samples, span_ms), moment=_MOMENT.format("slot + array_max(ms_offset)"))
     if watermark:
         waiting, timed = (side.withWatermark("moment", watermark) for side in (waiting, timed))
     same = " AND ".join(f"m.{key} = s.{key}" for key in (*SESSION, "slot"))
-    within = f"s.moment >= m.moment AND s.moment < m.moment + INTERVAL {span_ms} MILLISECONDS"
-    pairs = waiting.alias("m").join(timed.alias("s"), F.expr(f"{same} AND {within}"))
-    return pairs.select(*(f"m.{name}" for name in markers.columns), *samples.drop(*SESSION).columns)
+    near = f"s.moment >= m.moment AND s.moment < m.moment + INTERVAL {2 * span_ms} MILLISECONDS"
+    packs = waiting.alias("m").join(timed.alias("s"), F.expr(f"{same} AND {near}"))
+    unpacked = "inline(arrays_zip(seq_offset, ms_offset, trackloss))"
+    pairs = derive(
+        packs.selectExpr(*(f"m.{name}" for name in markers.columns), "s.slot", "base_seq", unpacked),
+        sample_seq="base_seq + seq_offset",
+        recording_timestamp="slot + ms_offset",
+    )
+    within = f"recording_timestamp >= onset_ms AND recording_timestamp < onset_ms + {span_ms}"
+    return pairs.where(within).select(*markers.columns, *samples.drop(*SESSION).columns)
 
 
 def as_bitmaps(pairs: DataFrame) -> DataFrame:

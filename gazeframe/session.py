@@ -1,8 +1,9 @@
 """Spark session set-up, and running independent jobs side by side."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -10,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -29,9 +31,7 @@ _DEFAULTS = {
     # With one session, tasks need not fetch the classes that generated code names.
     "spark.sql.artifact.isolation.enabled": "false",
     # A stream join remembers weeks of samples, which do not belong on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # A task holds about four copies of an Arrow batch outside the JVM's heap, and Spark allows 64 MB each.
     ARROW_BATCH_SETTING: "7000000",
 }
@@ -52,6 +52,19 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_SETTING, _DEFAULTS[ARROW_BATCH_SETTING])
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give the streams started in this block the library's state store, unless the session names its own."""
+    is_unset = spark.conf.get(STATE_STORE_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(STATE_STORE_SETTING, _DEFAULTS[STATE_STORE_SETTING])
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(STATE_STORE_SETTING)
+
+
 def bytes_setting(spark: SparkSession, name: str) -> int:
     """A setting such as '10m', '64MB' or '-1', in bytes."""
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()

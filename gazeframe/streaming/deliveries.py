@@ -69,7 +69,7 @@ class DeliveryJob(ABC):
             for batch in query.recentProgress:
                 n_dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
                 if n_dropped and batch.batchId > reviewed:
-                    log.warning("batch %d came out of order, so %d rows missed the join", batch.batchId, n_dropped)
+                    log.warning("batch %d is out of order: at least %d rows missed the join", batch.batchId, n_dropped)
                     reviewed = batch.batchId
         return self.result()
 

@@ -1,9 +1,11 @@
 """A live check of each video's start, by a watermarked join of the markers' stream to the samples' stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from gazeframe.operators import onsets
 from gazeframe.operators.tables import append, derive
+from gazeframe.session import state_on_disk
 from gazeframe.sources.scratch import materialize
 from gazeframe.streaming.deliveries import DeliveryJob
 from gazeframe.streaming.state import MergedTable
@@ -14,6 +16,9 @@ MAX_DELAY_DAYS = 30
 _SLACK_DAYS = 1
 _DAYS_TO_EXPORT = "(bigint(exported_at - recording_start) - recording_timestamp / 1000) / 86400"
 
+_CLOCK = ("recording_timestamp", "exported_at")
+_GAZE = ("gaze_point_x_adc_spx", "gaze_point_y_adc_spx", "validity_left", "validity_right")
+
 _SESSION = "recording_name string, recording_start timestamp_ntz"
 _SAMPLES = f"{_SESSION}, sample_seq bigint, recording_timestamp bigint, trackloss boolean"
 _BITMAPS = f"""marker_seq bigint, {_SESSION}, media_name string, onset_ms bigint, timely boolean, word bigint,
@@ -31,6 +36,7 @@ class OnsetGaze(DeliveryJob):
     """
 
     raw_table = "tracker_samples"
+    columns = ("sample_seq", *onsets.SESSION, "media_name", "studio_event", *_CLOCK, *_GAZE)
 
     def __init__(self, spark: SparkSession, folder: str, max_delay_days: int = MAX_DELAY_DAYS) -> None:
         super().__init__(spark, folder)
@@ -38,6 +44,10 @@ class OnsetGaze(DeliveryJob):
         self._table = MergedTable(spark, f"{folder}/table", _BITMAPS, lambda rows: onsets.merge_bitmaps(rows, "timely"))
         self._overdue = MergedTable(spark, f"{folder}/overdue", _SAMPLES, lambda rows: rows.distinct())
 
+    def start(self, inbox: str, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
+        with state_on_disk(self.spark):
+            return super().start(inbox, files_per_batch, every)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         log = derive(stream, timely=f"{_DAYS_TO_EXPORT} BETWEEN -{_SLACK_DAYS} AND {self._max_delay_days}")
         markers, samples = onsets.start_markers(log, "timely"), onsets.narrow_samples(log.where("timely"))

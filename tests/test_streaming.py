@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gazeframe import cli
+from gazeframe.session import STATE_STORE_SETTING
 from gazeframe.sources import files, scratch
 from gazeframe.sources.raw import read_table
 from gazeframe.streaming import coded_jobs, state, tracker_jobs
@@ -201,6 +202,22 @@ def test_old_rows_leave_the_state_and_a_delivery_out_of_order_is_reported(spark,
     assert "1 rows missed the join" in caplog.text
 
 
+@pytest.mark.usefixtures("one_state_partition")
+def test_the_state_holds_a_row_per_second_and_lies_on_disk_in_any_session(spark, tmp_path):
+    job, inbox, first = OnsetGaze(spark, str(tmp_path / "job")), str(tmp_path / "inbox"), 2**40 - 175
+    samples = [sample(first + k, 10 * k, gaze_point_x_adc_spx=1.0 if k % 4 == 0 else None) for k in range(1000)]
+    raw_rows(spark, job.raw_table, [*samples[::2], start_marker(0, 1495), *samples]).coalesce(1).write.parquet(inbox)
+    with settings(spark, {STATE_STORE_SETTING: ""}):
+        spark.conf.unset(STATE_STORE_SETTING)
+        query = job.start(inbox)
+        assert spark.conf.get(STATE_STORE_SETTING, None) is None
+        assert tuples(job.follow(query), *ONSET_RESULTS) == [(0, True, 100, 25, 5, 25)]
+    (join,) = query.lastProgress.stateOperators
+    # Ten seconds, one of them cut where the positions' high bits change, and the marker in two slots.
+    assert join.numRowsTotal == 11 + 2
+    assert "rocksdbSstFileSize" in join.customMetrics
+
+
 def overlapping(rows, key):
     """Two deliveries that share a third of the rows and ignore their order."""
     return [rows.where(f"pmod(hash({key}), 3) != {left_out}") for left_out in (0, 1)]
