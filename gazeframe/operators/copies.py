@@ -7,7 +7,7 @@ many copies one row has.
 
 from pyspark.sql import DataFrame
 
-from gazeframe.operators.groups import max_group_rows, measure
+from gazeframe.operators.groups import deal, max_group_rows, measure
 from gazeframe.operators.tables import derive, summarize
 
 POSITION = "sample_seq"
@@ -46,18 +46,20 @@ def keep_unseen(rows: DataFrame, words: DataFrame, path: str | None = None) -> D
     suspects = measure(repeats.where("n_repeats > 0"), path, most_repeats="max(n_repeats)")
     seen, rows = suspects.as_lookup().drop("n_repeats"), derive(rows, word=WORD)
     if not suspects.fits_broadcast:
-        once = each_once(rows, "word", is_flood(rows, suspects.facts["most_repeats"]))
+        once = each_once(rows, "word", is_flood(rows, suspects.facts["most_repeats"]), rows.count())
         return once.join(seen, "word", "left").where(f"coalesce(seen, 0) & {BIT} = 0").drop("word", "seen")
     checked = rows.join(seen, "word").where(f"seen & {BIT} = 0").dropDuplicates([POSITION])
     return rows.join(seen, "word", "left_anti").unionByName(checked.drop("seen")).drop("word")
 
 
-def each_once(rows: DataFrame, block: str, flooded: bool) -> DataFrame:
-    """Drop copies ahead of a join on ``block``, a column that numbers short ranges of positions.
+def each_once(rows: DataFrame, block: str, flooded: bool, n_rows: int) -> DataFrame:
+    """Drop copies from about ``n_rows`` ahead of a join on ``block``, a column that numbers short ranges of positions.
 
     The join reuses this shuffle. Only ``flooded`` rows take one of their own, which combines map-side.
     """
-    return (rows if flooded else rows.repartition(block)).dropDuplicates([block, POSITION])
+    if flooded:
+        return deal(rows.dropDuplicates([block, POSITION]), [block], n_rows)
+    return deal(rows, [block], n_rows).dropDuplicates([block, POSITION])
 
 
 def drop_copies(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ into one participant. Each operator here therefore has a second plan with the sa
 spreads a group over many tasks. ``needs_splitting`` measures which one a table calls for.
 """
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -22,7 +23,9 @@ from gazeframe.sources.scratch import materialize, scratch_path
 
 MAX_GROUP_ROWS_SETTING = "spark.gazeframe.maxGroupRows"
 BROADCAST_BYTES_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+TASK_ROWS_SETTING = "spark.gazeframe.rowsPerTask"
 _DEFAULT_MAX_ROWS = "500000"
+_DEFAULT_TASK_ROWS = "1000000"
 
 # A salted key has at most this many slots, each taking this many neighbouring values in turn.
 _SLOTS = 4096
@@ -39,6 +42,19 @@ def broadcast_limit(spark: SparkSession) -> int:
     return bytes_setting(spark, BROADCAST_BYTES_SETTING)
 
 
+def deal(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle by ``keys`` into as many tasks as ``n_rows`` call for: the rows of ``df``, or those it unfolds into.
+
+    Spark would go by compressed bytes, and never beyond the session's number of partitions. Gaze data compresses
+    so well that a task would then hold ever more rows. A join or grouping by these keys reuses the shuffle.
+    """
+    spark = df.sparkSession
+    n_tasks = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, _DEFAULT_TASK_ROWS)))
+    if n_tasks <= 1:
+        return df.repartition(*keys)
+    return df.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def needs_splitting(df: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group is too large for one task. This runs a job, so ``df`` should be stored."""
     largest = summarize(df, keys, size="count(*)").selectExpr("max(size)").first()[0]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from gazeframe.design import MIXED, SINGLE
 from gazeframe.functions.quoting import identifiers, literals
 from gazeframe.functions.text import name_field, recode
-from gazeframe.operators.groups import Measured, lookup_join
+from gazeframe.operators.groups import Measured, deal, lookup_join
 from gazeframe.operators.tables import derive, over, summarize
 from gazeframe.sources.raw import frame_times
 
@@ -176,6 +176,11 @@ def _codes(frames: Iterable[str]) -> str:
     return f"CAST(array({identifiers(frames)}) AS array<string>)"
 
 
+def count_frames(lines: DataFrame, span: tuple[int, int] | None, trials: Measured) -> int:
+    """How many rows ``unpivot_frames`` makes of the ``trials``."""
+    return trials.n_rows * len(_frames_within(lines, span))
+
+
 def unpivot_frames(
     lines: DataFrame, span: tuple[int, int] | None = None, trials: Measured | None = None
 ) -> DataFrame:

@@ -42,7 +42,7 @@ _WORDS_PER_CHUNK = 4
 _CHUNK = f"shiftright({WORD}, 2)"
 _WORD_IN_CHUNK = f"int({WORD} & {_WORDS_PER_CHUNK - 1})"
 _SHOWING = ("recording_name", "media_name")
-_PIECE_FACTS = {"most_repeats": "max(n_delivered - n_samples)"}
+_PIECE_FACTS = {"most_repeats": "max(n_delivered - n_samples)", "n_log_rows": "coalesce(sum(n_delivered), 0)"}
 
 # All that a sample needs of its piece, and of its trial.
 _BITMAP = [f"bits_{word}" for word in range(_WORDS_PER_CHUNK)]
@@ -145,7 +145,7 @@ def video_pieces(log: DataFrame, media_fixes: DataFrame) -> DataFrame:
 
 
 def store_pieces(pieces: DataFrame, path: str | None = None) -> Measured:
-    """Store pieces, and note as ``most_repeats`` how many copies of rows any of them has."""
+    """Store pieces, and note the ``n_log_rows`` in all of them and the ``most_repeats`` of rows in any one."""
     return measure(pieces, path, **_PIECE_FACTS)
 
 
@@ -214,7 +214,7 @@ def join_pieces(log: DataFrame, pieces: Measured, media_fixes: DataFrame) -> Dat
     rows = derive(log, chunk=_CHUNK)
     if not pieces.fits_broadcast:
         flooded = is_flood(log, pieces.facts.get("most_repeats"))
-        rows = each_once(possible_samples(rows, media_fixes), "chunk", flooded)
+        rows = each_once(possible_samples(rows, media_fixes), "chunk", flooded, pieces.facts.get("n_log_rows", 0))
     return (
         rows.drop(*set(pieces.df.columns) - {"chunk"})
         .join(pieces.as_lookup(), "chunk")

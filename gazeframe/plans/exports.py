@@ -207,3 +207,8 @@ class Exports:
         loaded = side_by_side(self.spark, *(loaders[site] for site in sites))
         samples = combine_sites(dict(zip(sites, loaded, strict=True)))
         return samples if span is None else gaze.response_window(samples, span)
+
+    def most_samples(self, span: tuple[int, int] | None = None) -> int:
+        """An upper bound on the rows of both sites' ``gaze_samples``, known without loading them."""
+        n_frames = hand_coded.count_frames(self.table("coded_trials"), span, self.chosen_lines)
+        return self.trial_index.facts["n_log_rows"] + n_frames

@@ -5,11 +5,13 @@ from functools import cache, cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gazeframe.design import BIN_MS, COVARIATES, GATES, MIXED, PARTICIPANT, SITES, TRIAL, Gates
+from gazeframe.functions.numbers import floor_to
 from gazeframe.functions.quoting import literal
 from gazeframe.operators import gaze, scan_paths
-from gazeframe.operators.groups import Measured, lookup_join, measure_parts
+from gazeframe.operators.groups import Measured, deal, lookup_join, measure, measure_parts
 from gazeframe.operators.summaries import mean_se
 from gazeframe.operators.survival import hazard_ratios, kaplan_meier
 from gazeframe.operators.tables import append, derive, over, summarize
@@ -22,6 +24,9 @@ TRIALS_PER_TYPE = 8
 # The stretch after the noun in which a shift of gaze counts as a reaction to it.
 REACTION_SPAN = (0, 2000)
 
+# However long a trial is, at most this many of its bins are counted together and stored in one row.
+_BINS_PER_STRETCH = 256
+
 _TRIAL_FACTS = (*TRIAL, "trial_type", "trial_number_type", "target")
 _SHARES = ("samples_in_aoi", "samples_total", "prop", "elog", "weight", "logit_adjusted", "arcsine")
 _MIXING_COST = "prop_single - prop_mixed AS difference"
@@ -199,6 +204,13 @@ class BinnedLooking(Looking):
         return scan_paths.group_scan_paths(materialize(spelt.select(*TRIAL, "trial_type", "scan_path")))
 
 
+class _CountedLooking(Looking):
+    """``Looking`` on counts per time bin in place of samples. The response window must consist of whole bins."""
+
+    def _count(self, samples: DataFrame) -> DataFrame:
+        return gaze.add_up_looks(samples, _TRIAL_FACTS)
+
+
 def analyse_looking(spark: SparkSession, data_dir: str) -> Looking:
     """The looking analysis of a folder of raw tables, under the default gates."""
     return Looking.from_exports(Exports(spark, data_dir))
@@ -335,11 +347,16 @@ def target_difference_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysed_shares(exports: Exports, span: tuple[int, int] | None = None) -> DataFrame:
     """The analysed trials' target looking per bin: throughout, or in a ``span`` that holds the response window."""
-    samples = materialize(exports.gaze_samples(span=span))
-    analysed = Looking.from_samples(samples, exports.roster()).analysed_trials
-    bins = gaze.count_looks(gaze.bin_time(samples), [*TRIAL, "trial_type", "bin_start"])
-    bins = gaze.looking_share(lookup_join(bins, analysed.select(*TRIAL), TRIAL, "left_semi", "bin_start div 100"))
-    return bins.where("prop IS NOT NULL")
+    stretch, keys = F.coalesce(floor_to("time_from_noun", _BINS_PER_STRETCH * BIN_MS), F.lit(0)), [*TRIAL, "stretch"]
+    samples = deal(derive(exports.gaze_samples(span=span), stretch=stretch), keys, exports.most_samples(span))
+    counted = gaze.count_looks_with_bins(samples, [*_TRIAL_FACTS, "stretch"])
+    stored = measure(counted, n_bins="coalesce(sum(size(bins)), 0)")
+    bins = derive(stored.df.selectExpr(*_TRIAL_FACTS, "inline(bins)"), time_from_noun="bin_start")
+    analysed = _CountedLooking.from_samples(bins, exports.roster()).analysed_trials
+    wanted = lookup_join(stored.df.select(*keys).distinct(), analysed.select(*TRIAL), TRIAL, "left_semi")
+    # An inner join, since Spark would move a semi join ahead of the shuffle that sizes its tasks.
+    kept = deal(stored.df, keys, stored.facts["n_bins"]).join(wanted.hint("merge"), keys)
+    return gaze.looking_share(kept.selectExpr(*TRIAL, "trial_type", "inline(bins)")).where("prop IS NOT NULL")
 
 
 def looking_time_course(spark: SparkSession, data_dir: str) -> DataFrame:
