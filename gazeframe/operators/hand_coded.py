@@ -193,10 +193,13 @@ def unpivot_frames(
     others = f"* EXCEPT ({identifiers(frame_times(lines.columns))})"
     packed = lines.selectExpr(others, f"{_codes(times)} AS codes")
     if trials is not None:
-        packed = packed.select("line_no", "codes").join(trials.as_lookup(), "line_no")
+        packed = packed.select("line_no", "codes")
         if trials.fits_broadcast:
             # So few lines are read by a task or two, but they unfold into work for all cores.
+            packed = packed.join(trials.as_lookup(), "line_no")
             packed = packed.repartition(lines.sparkSession.sparkContext.defaultParallelism, "line_no")
+        else:
+            packed = deal(packed, ["line_no"], count_frames(lines, span, trials)).join(trials.as_lookup(), "line_no")
     frames = packed.selectExpr("* EXCEPT (codes)", "posexplode(codes) AS (frame, code)")
     clock = f"CAST(array({literals(times.values())}) AS array<bigint>)"
     return derive(frames, time_from_noun=f"{clock}[frame]").drop("frame")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gazeframe.design import TRIAL_TYPES
 from gazeframe.functions.numbers import finite
-from gazeframe.functions.quoting import literals
+from gazeframe.functions.quoting import literal, literals
 from gazeframe.functions.text import name_field, strip_patterns
 from gazeframe.operators.aoi import aoi_hits
 from gazeframe.operators.copies import BIT, POSITION, WORD, each_once, is_flood
@@ -113,10 +113,12 @@ def possible_samples(log: DataFrame, media_fixes: DataFrame) -> DataFrame:
 
     Parsing only deletes characters, so a name must have a trial type's letters in order, or a fix.
     """
+    # Most rows name their type outright, which is far cheaper to see than a match of a pattern.
+    names_a_type = F.expr(" OR ".join(f"contains(media_name, {literal(name)})" for name in TRIAL_TYPES))
     spells_a_type = F.col("media_name").rlike("|".join(".*?".join(name) for name in TRIAL_TYPES))
     wrong_names = media_fixes.agg(F.collect_set("media_name")).scalar()
     has_a_fix = F.array_contains(wrong_names, strip_patterns("media_name", [_VIDEO_EXTENSION]))
-    return log.where(IS_SAMPLE).where(spells_a_type | has_a_fix)
+    return log.where(IS_SAMPLE).where(names_a_type | spells_a_type | has_a_fix)
 
 
 def _condense(rows: DataFrame, keys: Sequence[str], copies: str = "1") -> DataFrame:

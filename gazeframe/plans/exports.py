@@ -169,7 +169,9 @@ class Exports:
                 return tracker.classify_samples(samples)
             indexed = measure(index.df.select("study_id").distinct())
             if indexed.fits_broadcast:
-                log = tracker.parse_recording(log).join(indexed.as_lookup(), "study_id", "left_semi")
+                # Cheaper than parsing. A malformed name may pass here, but then meets no piece.
+                named = derive(log, study_id="substring_index(substring_index(recording_name, '_', 2), '_', -1)")
+                log = named.join(indexed.as_lookup(), "study_id", "left_semi")
         return tracker.classify_samples(tracker.trial_samples(log, index, self.table("media_fixes")))
 
     @cached_property
