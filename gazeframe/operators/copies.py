@@ -7,7 +7,7 @@ many copies one row has.
 
 from pyspark.sql import DataFrame
 
-from gazeframe.operators.groups import deal, max_group_rows, measure
+from gazeframe.operators.groups import deal, max_group_rows, measure, tasks_for
 from gazeframe.operators.tables import derive, summarize
 
 POSITION = "sample_seq"
@@ -58,7 +58,8 @@ def each_once(rows: DataFrame, block: str, flooded: bool, n_rows: int) -> DataFr
     The join reuses this shuffle. Only ``flooded`` rows take one of their own, which combines map-side.
     """
     if flooded:
-        return deal(rows.dropDuplicates([block, POSITION]), [block], n_rows)
+        thinned = rows.dropDuplicates([block, POSITION])
+        return deal(thinned, [block], n_rows) if tasks_for(rows.sparkSession, n_rows) > 1 else thinned
     return deal(rows, [block], n_rows).dropDuplicates([block, POSITION])
 
 

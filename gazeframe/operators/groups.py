@@ -42,6 +42,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return bytes_setting(spark, BROADCAST_BYTES_SETTING)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks so many rows call for."""
+    return math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, _DEFAULT_TASK_ROWS)))
+
+
 def deal(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     """Shuffle by ``keys`` into as many tasks as ``n_rows`` call for: the rows of ``df``, or those it unfolds into.
 
@@ -49,7 +54,7 @@ def deal(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     so well that a task would then hold ever more rows. A join or grouping by these keys reuses the shuffle.
     """
     spark = df.sparkSession
-    n_tasks = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, _DEFAULT_TASK_ROWS)))
+    n_tasks = tasks_for(spark, n_rows)
     if n_tasks <= 1:
         return df.repartition(*keys)
     return df.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
