@@ -22,8 +22,7 @@ def _variants(text: str, alphabet: str, n_edits: int) -> str:
     letters = [literal(letter) for letter in ("", *alphabet)]
     at_place = ", ".join(f"overlay(known, {letter}, place, {n_cut})" for letter in letters for n_cut in (0, 1))
     once = f"flatten(transform(sequence(1, length(known) + 1), place -> array({at_place})))"
-    complaint = literal(f"a string has letters other than {alphabet}")
-    found = f"array(IF(translate({text}, {literal(alphabet)}, '') = '', {text}, raise_error({complaint})))"
+    found = f"array({text})"
     for _ in range(n_edits):
         found = f"array_distinct(flatten(transform({found}, known -> {once})))"
     return found
@@ -38,7 +37,10 @@ def edit_distance_join(strings: DataFrame, alphabet: str, max_edits: int) -> Dat
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
     known = strings.where("text IS NOT NULL")
-    out, back = (_variants("text", alphabet, n_edits) for n_edits in (max_edits // 2, (max_edits + 1) // 2))
+    complaint = literal(f"a string has letters other than {alphabet}")
+    # Only one side checks the letters: if both failed at once, Spark would bury the complaint in another error.
+    checked = f"IF(translate(text, {literal(alphabet)}, '') = '', text, raise_error({complaint}))"
+    out, back = _variants(checked, alphabet, max_edits // 2), _variants("text", alphabet, (max_edits + 1) // 2)
     # Spark would judge these sides by their size before the explosion, and broadcast one.
     ones = known.selectExpr("text", f"explode({out}) AS midway").hint("merge")
     others = known.selectExpr("text AS other", f"explode({back}) AS midway")
