@@ -354,8 +354,9 @@ def analysed_shares(exports: Exports, span: tuple[int, int] | None = None) -> Da
     bins = derive(stored.df.selectExpr(*_TRIAL_FACTS, "inline(bins)"), time_from_noun="bin_start")
     analysed = _CountedLooking.from_samples(bins, exports.roster()).analysed_trials
     wanted = lookup_join(stored.df.select(*keys).distinct(), analysed.select(*TRIAL), TRIAL, "left_semi")
-    # An inner join, since Spark would move a semi join ahead of the shuffle that sizes its tasks.
-    kept = deal(stored.df, keys, stored.facts["n_bins"]).join(wanted.hint("merge"), keys)
+    # Spark would move a semi join ahead of the shuffle that sizes its tasks, or adopt an undealt side's tasks.
+    stretches, wanted = (deal(side, keys, stored.facts["n_bins"]) for side in (stored.df, wanted))
+    kept = stretches.join(wanted.hint("merge"), keys)
     return gaze.looking_share(kept.selectExpr(*TRIAL, "trial_type", "inline(bins)")).where("prop IS NOT NULL")
 
 
