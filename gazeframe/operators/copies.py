@@ -8,7 +8,7 @@ many copies one row has.
 from pyspark.sql import DataFrame
 
 from gazeframe.operators.groups import deal, max_group_rows, measure, tasks_for
-from gazeframe.operators.tables import derive, summarize
+from gazeframe.operators.tables import derive, over, summarize
 
 POSITION = "sample_seq"
 WORD = f"shiftright({POSITION}, 6)"
@@ -55,12 +55,14 @@ def keep_unseen(rows: DataFrame, words: DataFrame, path: str | None = None) -> D
 def each_once(rows: DataFrame, block: str, flooded: bool, n_rows: int) -> DataFrame:
     """Drop copies from about ``n_rows`` ahead of a join on ``block``, a column that numbers short ranges of positions.
 
-    The join reuses this shuffle. Only ``flooded`` rows take one of their own, which combines map-side.
+    Sorted by position, a copy follows its original, so a task needs no hash table of its rows. The join reuses both
+    the shuffle and the sort. Only ``flooded`` rows take a shuffle of their own, which combines map-side.
     """
     if flooded:
         thinned = rows.dropDuplicates([block, POSITION])
         return deal(thinned, [block], n_rows) if tasks_for(rows.sparkSession, n_rows) > 1 else thinned
-    return deal(rows, [block], n_rows).dropDuplicates([block, POSITION])
+    is_copy = f"{POSITION} = lag({POSITION}) {over([block], [POSITION])}"
+    return derive(deal(rows, [block], n_rows), _is_copy=is_copy).where("_is_copy IS NOT TRUE").drop("_is_copy")
 
 
 def drop_copies(rows: DataFrame) -> DataFrame:
