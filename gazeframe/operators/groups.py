@@ -60,6 +60,17 @@ def deal(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     return df.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
 
 
+def outgrows_session(spark: SparkSession, n_rows: int) -> bool:
+    """Whether so many rows call for more tasks than Spark is sure to give a scan or a shuffle."""
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return tasks_for(spark, n_rows) > min(n_partitions, spark.sparkContext.defaultParallelism)
+
+
+def deal_if_large(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """``deal`` ahead of a grouping into many groups. Fewer rows keep Spark's own shuffle, which combines map-side."""
+    return deal(df, keys, n_rows) if outgrows_session(df.sparkSession, n_rows) else df
+
+
 def needs_splitting(df: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group is too large for one task. This runs a job, so ``df`` should be stored."""
     largest = summarize(df, keys, size="count(*)").selectExpr("max(size)").first()[0]

@@ -210,7 +210,10 @@ class Exports:
         samples = combine_sites(dict(zip(sites, loaded, strict=True)))
         return samples if span is None else gaze.response_window(samples, span)
 
-    def most_samples(self, span: tuple[int, int] | None = None) -> int:
-        """An upper bound on the rows of both sites' ``gaze_samples``, known without loading them."""
-        n_frames = hand_coded.count_frames(self.table("coded_trials"), span, self.chosen_lines)
-        return self.trial_index.facts["n_log_rows"] + n_frames
+    def most_samples(self, span: tuple[int, int] | None = None, sites: Sequence[str] = SITES) -> int:
+        """An upper bound on the rows of the given sites' ``gaze_samples``, known without loading them."""
+        bounds = {
+            TRACKED: lambda: self.trial_index.facts["n_log_rows"],
+            CODED: lambda: hand_coded.count_frames(self.table("coded_trials"), span, self.chosen_lines),
+        }
+        return sum(bounds[site]() for site in sites)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import cache, cached_property, partial
+from itertools import zip_longest
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from gazeframe.design import BIN_MS, COVARIATES, GATES, MIXED, PARTICIPANT, SITE
 from gazeframe.functions.numbers import floor_to
 from gazeframe.functions.quoting import literal
 from gazeframe.operators import gaze, scan_paths
-from gazeframe.operators.groups import Measured, deal, lookup_join, measure, measure_parts
+from gazeframe.operators.groups import Measured, deal, deal_if_large, lookup_join, measure, measure_parts
 from gazeframe.operators.summaries import mean_se
 from gazeframe.operators.survival import hazard_ratios, kaplan_meier
 from gazeframe.operators.tables import append, derive, over, summarize
@@ -32,6 +33,7 @@ _SHARES = ("samples_in_aoi", "samples_total", "prop", "elog", "weight", "logit_a
 _MIXING_COST = "prop_single - prop_mixed AS difference"
 
 Loader = Callable[[], DataFrame]
+Size = Callable[[], int]
 
 
 class Looking:
@@ -39,12 +41,20 @@ class Looking:
 
     Each of the ``loaders`` gives one source of samples, such as a site. They are read once, side
     by side, into stored counts per trial. Everything except ``clean_samples`` comes from those.
+    ``sizes`` bound each source's rows. Without them, a source is counted if its size is needed.
     """
 
     def __init__(
-        self, spark: SparkSession, loaders: Sequence[Loader], roster: Loader, gates: Gates, bin_ms: int
+        self,
+        spark: SparkSession,
+        loaders: Sequence[Loader],
+        roster: Loader,
+        gates: Gates,
+        bin_ms: int,
+        sizes: Sequence[Size] = (),
     ) -> None:
         self._spark, self._loaders, self._load_roster = spark, [cache(load) for load in loaders], roster
+        self._sizes = sizes
         self.gates, self.bin_ms = gates, bin_ms
 
     @classmethod
@@ -74,7 +84,8 @@ class Looking:
             return materialize(samples) if keep_samples else samples
 
         loaders = [partial(load, site) for site in sites]
-        return cls(exports.spark, loaders, partial(exports.roster, sites), gates, bin_ms)
+        sizes = [partial(exports.most_samples, gates.window, [site]) for site in sites]
+        return cls(exports.spark, loaders, partial(exports.roster, sites), gates, bin_ms, sizes)
 
     def store_decisions(self) -> Self:
         """Apply the gates now and store who and what passes, ahead of building several tables on that."""
@@ -87,15 +98,17 @@ class Looking:
         """The kept participants, before any gate."""
         return self._load_roster()
 
-    def _count(self, samples: DataFrame) -> DataFrame:
+    def _count(self, samples: DataFrame, size: Size) -> DataFrame:
         return gaze.count_looks(samples, _TRIAL_FACTS)
 
     @cached_property
     def _counts(self) -> Measured:
-        def count(load: Loader) -> DataFrame:
-            return self._count(gaze.response_window(load(), self.gates.window))
+        def count(load: Loader, size: Size | None) -> DataFrame:
+            samples = gaze.response_window(load(), self.gates.window)
+            return self._count(samples, size or samples.count)
 
-        return measure_parts(self._spark, [partial(count, load) for load in self._loaders])
+        sources = zip_longest(self._loaders, self._sizes)
+        return measure_parts(self._spark, [partial(count, *source) for source in sources])
 
     @cached_property
     def trials(self) -> DataFrame:
@@ -182,8 +195,10 @@ class Looking:
 class BinnedLooking(Looking):
     """``Looking`` in which each trial also carries its counts per time bin."""
 
-    def _count(self, samples: DataFrame) -> DataFrame:
-        return gaze.count_looks_with_bins(samples, _TRIAL_FACTS, self.bin_ms)
+    def _count(self, samples: DataFrame, size: Size) -> DataFrame:
+        # Spark drops a constant site from a grouping's keys, and would not reuse a shuffle that names it.
+        by_trial = deal_if_large(samples, ["study_id", "trial_number"], size())
+        return gaze.count_looks_with_bins(by_trial, _TRIAL_FACTS, self.bin_ms)
 
     @cached_property
     def target_bins(self) -> DataFrame:
@@ -207,7 +222,7 @@ class BinnedLooking(Looking):
 class _CountedLooking(Looking):
     """``Looking`` on counts per time bin in place of samples. The response window must consist of whole bins."""
 
-    def _count(self, samples: DataFrame) -> DataFrame:
+    def _count(self, samples: DataFrame, size: Size) -> DataFrame:
         return gaze.add_up_looks(samples, _TRIAL_FACTS)
 
 

@@ -18,6 +18,7 @@ CROWDED = {TASK_ROWS_SETTING: "1000", BROADCAST_BYTES_SETTING: "-1", "spark.sql.
 
 ANALYSES = [
     "gaze_derived_aois",
+    "binned_proportions",
 ]
 
 
@@ -29,6 +30,12 @@ class Run(NamedTuple):
     result: pa.Table
     plans: str
 
+    def has_unsized_shuffle(self, *keys):
+        """Whether a shuffle by at least these keys is left to the session's number of partitions."""
+        shuffles = re.findall(r"Exchange hashpartitioning\((.*)\), ENSURE_REQUIREMENTS", self.plans)
+        assert shuffles
+        return any(set(keys) <= set(re.findall(r"(\w+)#", shuffle)) for shuffle in shuffles)
+
 
 @pytest.fixture(scope="module")
 def crowded(spark, tiny_study):
@@ -72,3 +79,9 @@ def test_each_position_comes_once_wherever_its_copies_lie(spark, flooded):
     once = [(None, None, "unplaced"), (-1, -3, "early"), (0, 1, None), (0, 2, "b"), (1, 64, "b")]
     rows = frame(spark, "word bigint, sample_seq bigint, note string", *once, *once[:1:-1], once[2])
     assert tuples(each_once(rows, "word", flooded, 9)) == once
+
+
+@pytest.mark.parametrize("name", ANALYSES)
+def test_the_bins_of_trials_and_participants_are_grouped_in_sized_tasks(crowded, name):
+    assert not crowded(name).has_unsized_shuffle("study_id", "bin_start")
+    assert not crowded(name).has_unsized_shuffle("study_id", "trial_number", "trial_number_type")
