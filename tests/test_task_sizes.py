@@ -7,9 +7,10 @@ from typing import NamedTuple
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from gazeframe.operators.copies import each_once
-from gazeframe.operators.groups import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
+from gazeframe.operators.groups import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING, lookup_join
 from gazeframe.plans.catalog import QUERIES
 from tests.support import assert_same_table, frame, run_queries, settings, tuples
 
@@ -19,6 +20,7 @@ CROWDED = {TASK_ROWS_SETTING: "1000", BROADCAST_BYTES_SETTING: "-1", "spark.sql.
 ANALYSES = [
     "gaze_derived_aois",
     "binned_proportions",
+    "figure_tables",
 ]
 
 
@@ -26,6 +28,10 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def n_busy_tasks(df):
+    return len({row["task"] for row in df.withColumn("task", F.spark_partition_id()).collect()})
+
+
 class Run(NamedTuple):
     result: pa.Table
     plans: str
@@ -85,3 +91,14 @@ def test_each_position_comes_once_wherever_its_copies_lie(spark, flooded):
 def test_the_bins_of_trials_and_participants_are_grouped_in_sized_tasks(crowded, name):
     assert not crowded(name).has_unsized_shuffle("study_id", "bin_start")
     assert not crowded(name).has_unsized_shuffle("study_id", "trial_number", "trial_number_type")
+
+
+@pytest.mark.parametrize("salt_by", [None, "id"])
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_lookup_for_many_rows_is_spread_and_keeps_null_and_repeated_keys(spark, how, salt_by):
+    rows = spark.range(4000).selectExpr("nullif(id % 100, 7) AS who", "id")
+    lookup = spark.range(90).selectExpr("nullif(id % 80, 3) AS who", "id AS effect")
+    with settings(spark, CROWDED):
+        joined = lookup_join(rows, lookup, ["who"], how, salt_by, n_rows=4000)
+        assert n_busy_tasks(joined) >= 4
+        assert_same_table(joined, rows.join(lookup, "who", how))
