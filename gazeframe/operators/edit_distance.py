@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazeframe.functions.quoting import literal
-from gazeframe.operators.groups import measure
+from gazeframe.operators.groups import deal_if_large, measure, sized_join
 from gazeframe.operators.tables import append, derive, summarize
 from gazeframe.sources.scratch import materialize
 
@@ -28,6 +28,12 @@ def _variants(text: str, alphabet: str, n_edits: int) -> str:
     return found
 
 
+def _most_variants(strings: DataFrame, alphabet: str, n_edits: int) -> int:
+    """About the most ``_variants`` that a table's texts can have in all."""
+    per_edit = f"{2 * len(alphabet)} * (length(text) + 1)"
+    return int(strings.selectExpr(f"sum(pow({per_edit}, {n_edits}))").first()[0] or 0)
+
+
 def edit_distance_join(strings: DataFrame, alphabet: str, max_edits: int) -> DataFrame:
     """Pair each value of the unique column ``text`` with every ``other`` at most ``max_edits`` ``edits`` away.
 
@@ -44,7 +50,9 @@ def edit_distance_join(strings: DataFrame, alphabet: str, max_edits: int) -> Dat
     # Spark would judge these sides by their size before the explosion, and broadcast one.
     ones = known.selectExpr("text", f"explode({out}) AS midway").hint("merge")
     others = known.selectExpr("text AS other", f"explode({back}) AS midway")
-    pairs = ones.join(others, "midway").select("text", "other").distinct()
+    n_variants = _most_variants(known, alphabet, (max_edits + 1) // 2)
+    meetings = sized_join(ones, others, ["midway"], "inner", n_variants).select("text", "other")
+    pairs = deal_if_large(meetings, ["other"], n_variants).distinct()
     return pairs.withColumn("edits", F.levenshtein("text", "other"))
 
 

@@ -21,6 +21,7 @@ ANALYSES = [
     "gaze_derived_aois",
     "binned_proportions",
     "figure_tables",
+    "scan_path_families",
 ]
 
 
@@ -102,3 +103,8 @@ def test_a_lookup_for_many_rows_is_spread_and_keeps_null_and_repeated_keys(spark
         joined = lookup_join(rows, lookup, ["who"], how, salt_by, n_rows=4000)
         assert n_busy_tasks(joined) >= 4
         assert_same_table(joined, rows.join(lookup, "who", how))
+
+
+def test_the_variants_of_scan_paths_meet_in_sized_tasks(crowded):
+    assert not crowded("scan_path_families").has_unsized_shuffle("midway")
+    assert not crowded("scan_path_families").has_unsized_shuffle("text", "other")
