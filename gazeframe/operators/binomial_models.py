@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame
 
 from gazeframe.functions.numbers import log_choose_sql
 from gazeframe.functions.quoting import identifiers
+from gazeframe.operators.groups import deal_if_large
 from gazeframe.operators.laplace import Approximation, Cells, sums_length
 from gazeframe.operators.likelihood import NoMaximumError
 from gazeframe.operators.mixed_models import MixedModel, factors
 from gazeframe.operators.reduction import sum_over_batches
-from gazeframe.operators.tables import summarize
+from gazeframe.operators.tables import derive, summarize
 from gazeframe.sources.scratch import materialize
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
@@ -101,7 +102,8 @@ class BinomialModelFitter:
 
     ``participants`` has one row per ``keys`` with the covariates. Every other column of a model comes from
     ``observations``, and must be one of the design, with few distinct values. An observation with a total of 0, or
-    with NULL in such a column of any of the ``models``, is left out of them all.
+    with NULL in such a column of any of the ``models``, is left out of them all. Given the number of
+    observations ``n_rows``, they are condensed in as many tasks as that calls for.
     """
 
     def __init__(
@@ -112,20 +114,24 @@ class BinomialModelFitter:
         hits: str,
         total: str,
         models: Sequence[MixedModel],
+        n_rows: int = 0,
     ) -> None:
         columns = frozenset().union(*(model.columns for model in models))
         covariates, varying = sorted(columns & {*participants.columns}), sorted(columns - {*participants.columns})
         counts = observations.selectExpr(*keys, *varying, f"{hits} AS _hits", f"{total} AS _total")
+        usable = counts.dropna(subset=[*varying, "_hits"]).where("_total > 0")
+        # A grouping normalises floating-point keys, and would not reuse a shuffle by those columns themselves.
+        hashed = derive(usable, _cell=f"hash({identifiers([*keys, *varying])})")
         cells = summarize(
-            counts.dropna(subset=[*varying, "_hits"]).where("_total > 0"),
-            [*keys, *varying],
+            deal_if_large(hashed, ["_cell"], n_rows),
+            ["_cell", *keys, *varying],
             _n_obs="count(*)",
             _log_choices=f"sum({log_choose_sql('_total', '_hits')})",
             _hits="sum(_hits)",
             _total="sum(_total)",
         )
         gathered = summarize(
-            cells,
+            deal_if_large(cells, keys, n_rows),
             keys,
             _n_obs="sum(_n_obs)",
             _log_choices="sum(_log_choices)",

@@ -76,6 +76,11 @@ class Growth:
         split = needs_splitting(stored_trials(store), PARTICIPANT)
         return cls(target_bins, store.read("analysed_roster"), split)
 
+    @cached_property
+    def n_bins(self) -> int:
+        """The number of ``observations``."""
+        return self._bins.count()
+
     @cached_property
     def _basis(self) -> TimeBasis:
         return TimeBasis(self._bins, "bin_start", degree=2)

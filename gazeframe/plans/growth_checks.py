@@ -30,7 +30,7 @@ def growth_binomial_models(spark: SparkSession, data_dir: str) -> DataFrame:
     growth = Growth.from_looking(analyse_bins(spark, data_dir), counts=("n_target", "n_samples", "n_lost"))
     wanted = list(models.PUBLISHED.values())
     fitter = BinomialModelFitter(
-        growth.observations, growth.participants, PARTICIPANT, "n_target", "n_samples - n_lost", wanted
+        growth.observations, growth.participants, PARTICIPANT, "n_target", "n_samples - n_lost", wanted, growth.n_bins
     )
     fits = fitter.fit(wanted)
     return model_tables.binomial_parameters(spark, {name: fits[model] for name, model in models.PUBLISHED.items()})

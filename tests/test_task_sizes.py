@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gazeframe.operators.copies import each_once
 from gazeframe.operators.groups import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING, lookup_join
 from gazeframe.plans.catalog import QUERIES
-from tests.support import assert_same_table, frame, run_queries, settings, tuples
+from tests.support import assert_same_table, frame, keyed, run_queries, settings, tuples
 
 # Makes the smallest sample study too large for broadcasts and for the session's own partitions.
 CROWDED = {TASK_ROWS_SETTING: "1000", BROADCAST_BYTES_SETTING: "-1", "spark.sql.shuffle.partitions": "1"}
@@ -22,6 +22,7 @@ ANALYSES = [
     "binned_proportions",
     "figure_tables",
     "scan_path_families",
+    "growth_binomial_models",
 ]
 
 
@@ -72,8 +73,16 @@ def uncrowded(spark, tiny_study):
 
 @pytest.mark.parametrize("name", ANALYSES)
 def test_the_plans_for_large_tables_give_the_same_rows(crowded, uncrowded, name):
+    tables = crowded(name).result, uncrowded[name]
+    if name == "growth_binomial_models":
+        # These errors come from differences of gradients, which magnify rounding a millionfold.
+        keys = ["model", "kind", "term"]
+        rows = (keyed(table.select([*keys, "std_error"]).drop_null(), *keys) for table in tables)
+        actual, expected = ({key: row["std_error"] for key, row in found.items()} for found in rows)
+        assert actual == pytest.approx(expected, rel=1e-7)
+        tables = [table.drop_columns("std_error") for table in tables]
     assert uncrowded[name].num_rows
-    assert_same_table(crowded(name).result, uncrowded[name])
+    assert_same_table(*tables)
 
 
 @pytest.mark.parametrize("name", ANALYSES)
@@ -108,3 +117,9 @@ def test_a_lookup_for_many_rows_is_spread_and_keeps_null_and_repeated_keys(spark
 def test_the_variants_of_scan_paths_meet_in_sized_tasks(crowded):
     assert not crowded("scan_path_families").has_unsized_shuffle("midway")
     assert not crowded("scan_path_families").has_unsized_shuffle("text", "other")
+
+
+def test_the_cells_of_logistic_models_are_summed_and_gathered_in_sized_tasks(crowded):
+    run = crowded("growth_binomial_models")
+    assert not run.has_unsized_shuffle("study_id", "poly1")
+    assert not re.search(r"ENSURE_REQUIREMENTS.*\n.*partial_sum\(_n_obs", run.plans)
