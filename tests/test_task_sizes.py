@@ -23,6 +23,7 @@ ANALYSES = [
     "figure_tables",
     "scan_path_families",
     "growth_binomial_models",
+    "growth_covariate_panels",
 ]
 
 
@@ -123,3 +124,9 @@ def test_the_cells_of_logistic_models_are_summed_and_gathered_in_sized_tasks(cro
     run = crowded("growth_binomial_models")
     assert not run.has_unsized_shuffle("study_id", "poly1")
     assert not re.search(r"ENSURE_REQUIREMENTS.*\n.*partial_sum\(_n_obs", run.plans)
+
+
+def test_cells_meet_the_members_of_their_panels_in_sized_tasks(crowded):
+    plans = crowded("growth_covariate_panels").plans
+    shuffles = re.findall(r"Exchange .*\), (\w+),.*\n(?:(?!.*Exchange).*\n)*?.*FileScan parquet \[panel#", plans)
+    assert "REPARTITION_BY_NUM" in shuffles
