@@ -98,7 +98,7 @@ class Growth:
     def table(self) -> DataFrame:
         """The model table: every bin with its time polynomials, contrasts and covariates."""
         ranked = self.observations.join(self._basis.ranks(), "bin_start")
-        rows = lookup_join(ranked, self.participants, PARTICIPANT, "left", self._salt_by)
+        rows = lookup_join(ranked, self.participants, PARTICIPANT, "left", self._salt_by, self.n_bins)
         # The join keeps the observations' copy of the site column, which has no level order yet.
         return _with_contrast(rows, "site_c").selectExpr(
             *_OBSERVED, "time_index", "poly1", "poly2", *models.CONTRASTS, *COVARIATES
@@ -126,7 +126,7 @@ class Growth:
         """Every bin with one column of predictions per model, under the model's name."""
         fitted, rows = self.fit(named), self.observations
         for name in named:
-            rows = fitted.predictor(name).predict(rows, PARTICIPANT, name, self._salt_by)
+            rows = fitted.predictor(name).predict(rows, PARTICIPANT, name, self._salt_by, self.n_bins)
         return rows.select(*_OBSERVED, *named)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gazeframe.operators.copies import each_once
 from gazeframe.operators.groups import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING, lookup_join
 from gazeframe.plans.catalog import QUERIES
+from gazeframe.plans.growth import model_growth
 from tests.support import assert_same_table, frame, keyed, run_queries, settings, tuples
 
 # Makes the smallest sample study too large for broadcasts and for the session's own partitions.
@@ -24,6 +25,7 @@ ANALYSES = [
     "scan_path_families",
     "growth_binomial_models",
     "growth_covariate_panels",
+    "growth_curve_analysis",
 ]
 
 
@@ -130,3 +132,11 @@ def test_cells_meet_the_members_of_their_panels_in_sized_tasks(crowded):
     plans = crowded("growth_covariate_panels").plans
     shuffles = re.findall(r"Exchange .*\), (\w+),.*\n(?:(?!.*Exchange).*\n)*?.*FileScan parquet \[panel#", plans)
     assert "REPARTITION_BY_NUM" in shuffles
+
+
+def test_the_model_table_is_joined_in_sized_tasks_and_keeps_its_coding(spark, tiny_study):
+    with settings(spark, CROWDED):
+        table = model_growth(spark, tiny_study).table
+        assert n_busy_tasks(table) > 1
+    assert table.schema["type_c"].metadata["factor"] == "trial_type"
+    assert table.schema["dom_c"].metadata["factor"] == "study_lang_dom"
