@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gazeframe.design import PARTICIPANT
 from gazeframe.operators import model_tables
 from gazeframe.operators.binomial_models import BinomialModelFitter
+from gazeframe.operators.groups import deal
 from gazeframe.operators.imputation import Imputation, impute, list_draws, pool_estimates
 from gazeframe.operators.mixed_models import Fit, MixedModel, MixedModelFitter
 from gazeframe.operators.tables import append, small_table, summarize
@@ -57,7 +58,8 @@ def fit_imputations(
     copies = {_copy_of(name, i): f"max(IF(imputation = {i}, {name}, NULL))" for name in INCOMPLETE for i in numbers}
     variants = {name: [_on_imputation(model, i) for i in numbers] for name, model in named.items()}
     wanted = [model for family in variants.values() for model in family]
-    roster = summarize(completed, PARTICIPANT, **copies)
+    # The rows are stored by imputation, so combining them map-side would bring every participant into every task.
+    roster = summarize(deal(completed, PARTICIPANT, completed.count()), PARTICIPANT, **copies)
     fits = MixedModelFitter(growth.observations, roster, PARTICIPANT, "prop", wanted).fit(wanted)
     return {name: [fits[model] for model in family] for name, family in variants.items()}
 

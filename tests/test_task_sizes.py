@@ -31,6 +31,7 @@ ANALYSES = [
     "growth_exploratory_ladder",
     "growth_fit_diagnostics",
     "growth_fixed_effects",
+    "growth_imputed_covariates",
 ]
 
 
@@ -145,3 +146,8 @@ def test_the_model_table_is_joined_in_sized_tasks_and_keeps_its_coding(spark, ti
         assert n_busy_tasks(table) > 1
     assert table.schema["type_c"].metadata["factor"] == "trial_type"
     assert table.schema["dom_c"].metadata["factor"] == "study_lang_dom"
+
+
+def test_a_participants_imputations_are_laid_side_by_side_in_one_task_only(crowded):
+    plans = crowded("growth_imputed_covariates").plans
+    assert re.search(r"partial_max\(if \(\(imputation.*\n.*Exchange .*REPARTITION_BY", plans)
