@@ -78,9 +78,12 @@ def sized_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str,
     return rows.join(other, list(keys), how)
 
 
-def needs_splitting(df: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group is too large for one task. This runs a job, so ``df`` should be stored."""
-    largest = summarize(df, keys, size="count(*)").selectExpr("max(size)").first()[0]
+def needs_splitting(df: DataFrame, keys: Sequence[str], size: str = "count(*)") -> bool:
+    """Whether some group is too large for one task. This runs a job, so ``df`` should be stored.
+
+    ``size`` is the SQL aggregate that gives a group's rows, or those it unfolds into.
+    """
+    largest = summarize(df, keys, size=size).selectExpr("max(size)").first()[0]
     return (largest or 0) > max_group_rows(df.sparkSession)
 
 
@@ -138,16 +141,20 @@ def measure(df: DataFrame, path: str | None = None, /, **facts: str) -> Measured
     return Measured(stored, found.pop("n_rows"), found.pop("n_bytes"), found)
 
 
-def measure_parts(spark: SparkSession, parts: Sequence[Callable[[], DataFrame]]) -> Measured:
-    """Build and materialize the parts of one table side by side, so that none waits for another."""
+def measure_parts(spark: SparkSession, parts: Sequence[Callable[[], DataFrame]], **totals: str) -> Measured:
+    """Build and materialize the parts of one table side by side, so that none waits for another.
+
+    The SQL aggregates ``totals`` are added up over the parts, as the table's facts.
+    """
     paths = [scratch_path(spark) for _ in parts]
 
     def store(part: Callable[[], DataFrame], path: str) -> Measured:
-        return measure(part(), path)
+        return measure(part(), path, **totals)
 
     stored = side_by_side(spark, *(partial(store, *job) for job in zip(parts, paths, strict=True)))
     table = spark.read.schema(stored[0].df.schema).parquet(*paths)
-    return Measured(table, sum(p.n_rows for p in stored), sum(p.n_bytes for p in stored), facts={})
+    facts = {name: sum(p.facts[name] or 0 for p in stored) for name in totals}
+    return Measured(table, sum(p.n_rows for p in stored), sum(p.n_bytes for p in stored), facts)
 
 
 def lookup_join(

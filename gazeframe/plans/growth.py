@@ -16,7 +16,7 @@ from gazeframe.operators.model_terms import TimeBasis, code_contrast, indicator,
 from gazeframe.operators.reduction import start_python_workers
 from gazeframe.operators.tables import derive, stack_labelled
 from gazeframe.plans import growth_models as models
-from gazeframe.plans.looking import BinnedLooking, analyse_bins, stored_trials
+from gazeframe.plans.looking import BinnedLooking, analyse_bins
 from gazeframe.session import side_by_side
 from gazeframe.sources.scratch import materialize
 from gazeframe.sources.store import TableStore
@@ -49,7 +49,7 @@ class GrowthFits:
 class Growth:
     """Growth curves of the target's ``prop`` per trial and bin, with the covariates of a roster.
 
-    ``split`` must be set if a participant has too many trials for one task. ``counts`` names further
+    ``split`` must be set if a participant has too many bins for one task. ``counts`` names further
     columns of the bins for ``observations`` to carry.
     """
 
@@ -73,7 +73,7 @@ class Growth:
     def from_store(cls, store: TableStore) -> Self:
         """Model the tables that the looking stage has stored."""
         target_bins = store.read("binned_proportions").where("aoi = 'target'")
-        split = needs_splitting(stored_trials(store), PARTICIPANT)
+        split = needs_splitting(target_bins, PARTICIPANT)
         return cls(target_bins, store.read("analysed_roster"), split)
 
     @cached_property

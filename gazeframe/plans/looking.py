@@ -12,7 +12,16 @@ from gazeframe.design import BIN_MS, COVARIATES, GATES, MIXED, PARTICIPANT, SITE
 from gazeframe.functions.numbers import floor_to
 from gazeframe.functions.quoting import literal
 from gazeframe.operators import gaze, scan_paths
-from gazeframe.operators.groups import Measured, deal, deal_if_large, lookup_join, measure, measure_parts
+from gazeframe.operators.groups import (
+    Measured,
+    deal,
+    deal_if_large,
+    lookup_join,
+    max_group_rows,
+    measure,
+    measure_parts,
+    needs_splitting,
+)
 from gazeframe.operators.summaries import mean_se
 from gazeframe.operators.survival import hazard_ratios, kaplan_meier
 from gazeframe.operators.tables import append, derive, over, summarize
@@ -44,6 +53,9 @@ class Looking:
     ``sizes`` bound each source's rows. Without them, a source is counted if its size is needed.
     """
 
+    # How many rows a set of counted trials unfolds into.
+    _UNFOLDED_ROWS = "count(*)"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -107,8 +119,8 @@ class Looking:
             samples = gaze.response_window(load(), self.gates.window)
             return self._count(samples, size or samples.count)
 
-        sources = zip_longest(self._loaders, self._sizes)
-        return measure_parts(self._spark, [partial(count, *source) for source in sources])
+        parts = [partial(count, *source) for source in zip_longest(self._loaders, self._sizes)]
+        return measure_parts(self._spark, parts, n_unfolded=self._UNFOLDED_ROWS)
 
     @cached_property
     def trials(self) -> DataFrame:
@@ -117,8 +129,9 @@ class Looking:
 
     @cached_property
     def lopsided(self) -> bool:
-        """Whether a participant has so many trials that joins by participant must be salted."""
-        return self._counts.needs_splitting(PARTICIPANT)
+        """Whether a participant has so many trials, or bins in them, that joins by participant must be salted."""
+        is_large = self._counts.facts["n_unfolded"] > max_group_rows(self._spark)
+        return is_large and needs_splitting(self._counts.df, PARTICIPANT, self._UNFOLDED_ROWS)
 
     @cached_property
     def participants(self) -> DataFrame:
@@ -195,6 +208,8 @@ class Looking:
 class BinnedLooking(Looking):
     """``Looking`` in which each trial also carries its counts per time bin."""
 
+    _UNFOLDED_ROWS = "sum(size(bins.bin_start))"
+
     def _count(self, samples: DataFrame, size: Size) -> DataFrame:
         # Spark drops a constant site from a grouping's keys, and would not reuse a shuffle that names it.
         by_trial = deal_if_large(samples, ["study_id", "trial_number"], size())

@@ -1,6 +1,7 @@
 """Large inputs must get more tasks rather than larger ones, and still give the same results."""
 
 import re
+from collections import Counter
 from functools import cache
 from typing import NamedTuple
 
@@ -9,10 +10,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from gazeframe.design import GATES
 from gazeframe.operators.copies import each_once
-from gazeframe.operators.groups import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING, lookup_join
+from gazeframe.operators.groups import BROADCAST_BYTES_SETTING, MAX_GROUP_ROWS_SETTING, TASK_ROWS_SETTING, lookup_join
 from gazeframe.plans.catalog import QUERIES
-from gazeframe.plans.growth import model_growth
+from gazeframe.plans.growth import Growth, model_growth
+from gazeframe.plans.looking import BinnedLooking
+from gazeframe.sources.store import TableStore
 from tests.support import assert_same_table, frame, keyed, run_queries, settings, tuples
 
 # Makes the smallest sample study too large for broadcasts and for the session's own partitions.
@@ -45,6 +49,30 @@ def n_busy_tasks(df):
     return len({row["task"] for row in df.withColumn("task", F.spark_partition_id()).collect()})
 
 
+def largest_task(df):
+    return max(Counter(row["task"] for row in df.withColumn("task", F.spark_partition_id()).collect()).values())
+
+
+def binned_looking(spark, study_id):
+    """400 trials of ten bins each. ``study_id`` is SQL that numbers the participant of a ``trial_number``."""
+    trials = spark.range(4000).selectExpr(
+        "int(id div 10 * 64) AS trial_number", f"{GATES.window_start} + id % 10 * 100 AS time_from_noun"
+    )
+    samples = trials.selectExpr(
+        "*",
+        f"IF(({study_id}) % 2 = 0, 'tracked', 'coded') AS site",
+        f"string({study_id}) AS study_id",
+        "IF(trial_number % 128 = 0, 'Single', 'Mixed') AS trial_type",
+        "trial_number AS trial_number_type",
+        "'Otter' AS target",
+        "false AS trackloss",
+        "true AS target_look",
+        "false AS distractor_look",
+    )
+    covariates = ("'dom' AS study_lang_dom", "12 AS edu_years", "90D AS vocab_total", "3 AS lang_mix")
+    return BinnedLooking.from_samples(samples, samples.selectExpr("site", "study_id", *covariates).distinct())
+
+
 class Run(NamedTuple):
     result: pa.Table
     plans: str
@@ -153,3 +181,15 @@ def test_the_model_table_is_joined_in_sized_tasks_and_keeps_its_coding(spark, ti
 def test_a_participants_imputations_are_laid_side_by_side_in_one_task_only(crowded):
     plans = crowded("growth_imputed_covariates").plans
     assert re.search(r"partial_max\(if \(\(imputation.*\n.*Exchange .*REPARTITION_BY", plans)
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_a_participant_with_few_trials_but_many_bins_is_spread_over_the_model_table(spark, stored):
+    with settings(spark, {**CROWDED, MAX_GROUP_ROWS_SETTING: "1000"}):
+        looking, store = binned_looking(spark, "0"), TableStore(spark)
+        if stored:
+            for name in ("binned_proportions", "trial_proportions", "analysed_roster"):
+                store.write(name, getattr(looking, name))
+        table = (Growth.from_store(store) if stored else Growth.from_looking(looking)).table
+        assert largest_task(table) < 2000
+        assert table.where("edu_years = 12").count() == table.count() == 4000
