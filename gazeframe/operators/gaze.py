@@ -140,12 +140,15 @@ def by_condition(participants: DataFrame, cols: GazeColumns = GAZE) -> DataFrame
 
 
 def keep_analysed(
-    trials: DataFrame, participants: DataFrame, cols: GazeColumns = GAZE, split: bool = False
+    trials: DataFrame, participants: DataFrame, cols: GazeColumns = GAZE, split: bool = False, n_rows: int = 0
 ) -> DataFrame:
-    """The passing trials of eligible participants. ``split`` spreads a huge participant's trials."""
+    """The passing trials of eligible participants. ``split`` spreads a huge participant's trials.
+
+    The join gets as many tasks as ``n_rows`` call for: the trials, or the bins that they carry.
+    """
     eligible = participants.where("eligible").select(*cols.participant)
     salt_by = cols.trial if split else None
-    return lookup_join(trials.where("passes"), eligible, cols.participant, "left_semi", salt_by)
+    return lookup_join(trials.where("passes"), eligible, cols.participant, "left_semi", salt_by, n_rows)
 
 
 def keep_trials(samples: DataFrame, trials: DataFrame, cols: GazeColumns = GAZE) -> DataFrame:

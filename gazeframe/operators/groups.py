@@ -73,9 +73,13 @@ def deal_if_large(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
 
 def sized_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, n_rows: int) -> DataFrame:
     """A join in as many tasks as ``n_rows`` call for. Both sides are dealt, or Spark might adopt the other's tasks."""
-    if outgrows_session(rows.sparkSession, n_rows):
-        rows, other = deal(rows, keys, n_rows), deal(other, keys, n_rows).hint("merge")
-    return rows.join(other, list(keys), how)
+    if not outgrows_session(rows.sparkSession, n_rows):
+        return rows.join(other, list(keys), how)
+    rows, other = deal(rows, keys, n_rows), deal(other, keys, n_rows)
+    if how == "left_semi":
+        # Spark would move a semi join ahead of the shuffle that sizes its tasks.
+        other, how = other.select(*keys).distinct(), "inner"
+    return rows.join(other.hint("merge"), list(keys), how)
 
 
 def needs_splitting(df: DataFrame, keys: Sequence[str], size: str = "count(*)") -> bool:

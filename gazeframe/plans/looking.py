@@ -146,7 +146,8 @@ class Looking:
     @cached_property
     def analysed_trials(self) -> DataFrame:
         """The trials that pass all gates."""
-        return gaze.keep_analysed(self.trials, self.participants, split=self.lopsided)
+        n_rows = self._counts.facts["n_unfolded"]
+        return gaze.keep_analysed(self.trials, self.participants, split=self.lopsided, n_rows=n_rows)
 
     @cached_property
     def clean_samples(self) -> DataFrame:

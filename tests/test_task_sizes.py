@@ -193,3 +193,21 @@ def test_a_participant_with_few_trials_but_many_bins_is_spread_over_the_model_ta
         table = (Growth.from_store(store) if stored else Growth.from_looking(looking)).table
         assert largest_task(table) < 2000
         assert table.where("edu_years = 12").count() == table.count() == 4000
+
+
+def test_trials_pass_the_gates_in_as_many_tasks_as_their_bins_call_for(spark):
+    with settings(spark, CROWDED):
+        bins = binned_looking(spark, "trial_number div 512").target_bins
+        assert largest_task(bins) < 2000
+        assert bins.count() == 4000
+
+
+@pytest.mark.parametrize("salt_by", [None, "id"])
+def test_a_semi_join_for_many_rows_is_spread_and_neither_adds_nor_merges_rows(spark, salt_by):
+    rows = spark.range(4000).selectExpr("nullif(id % 100, 7) AS who", "id % 3000 AS id")
+    lookup = spark.range(90).selectExpr("nullif(id % 80, 3) AS who", "id AS effect")
+    with settings(spark, CROWDED):
+        kept = lookup_join(rows, lookup, ["who"], "left_semi", salt_by, n_rows=4000)
+        assert plan_text(kept).index("Join") < plan_text(kept).index("Exchange")
+        assert largest_task(kept) < 2000
+        assert_same_table(kept, rows.join(lookup, "who", "left_semi"))
