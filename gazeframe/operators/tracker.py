@@ -24,7 +24,15 @@ from gazeframe.functions.quoting import literal, literals
 from gazeframe.functions.text import name_field, strip_patterns
 from gazeframe.operators.aoi import aoi_hits
 from gazeframe.operators.copies import BIT, POSITION, WORD, each_once, is_flood
-from gazeframe.operators.groups import Measured, attach_group_stats, broadcast_limit, lookup_join, measure, run_id
+from gazeframe.operators.groups import (
+    Measured,
+    attach_group_stats,
+    broadcast_limit,
+    deal_if_large,
+    lookup_join,
+    measure,
+    run_id,
+)
 from gazeframe.operators.tables import append, derive, join_null_safe, over, patch_values, summarize
 from gazeframe.session import side_by_side
 
@@ -44,6 +52,9 @@ _WORD_IN_CHUNK = f"int({WORD} & {_WORDS_PER_CHUNK - 1})"
 _SHOWING = ("recording_name", "media_name")
 _PIECE_FACTS = {"most_repeats": "max(n_delivered - n_samples)", "n_log_rows": "coalesce(sum(n_delivered), 0)"}
 
+# A piece is a wide row that one task sorts three times, so it counts as this many samples in sizing tasks.
+_PIECE_WEIGHT = 16
+
 # All that a sample needs of its piece, and of its trial.
 _BITMAP = [f"bits_{word}" for word in range(_WORDS_PER_CHUNK)]
 _HAS_COPIES = "n_delivered > n_samples"
@@ -183,9 +194,9 @@ def index_trials(pieces: Measured, roster: DataFrame) -> DataFrame:
     """
     split = pieces.needs_splitting(["study_id"])
     salt_by = "chunk" if split else None
-    of_type = ["study_id", "trial_type"]
-    return (
-        lookup_join(pieces.df, roster, ["study_id"], "inner", salt_by)
+    of_type, n_rows = ["study_id", "trial_type"], pieces.n_rows * _PIECE_WEIGHT
+    numbered = (
+        lookup_join(pieces.df, roster, ["study_id"], "inner", salt_by, n_rows)
         .transform(run_id, ["study_id"], ["first_seq"], _SHOWING, "number", split)
         .where("n_samples > 0")
         .transform(run_id, of_type, ["number", "first_seq"], ["number"], "ordinal", split)
@@ -200,6 +211,8 @@ def index_trials(pieces: Measured, roster: DataFrame) -> DataFrame:
         .transform(derive, trial_number="int(number)", trial_number_type="int(ordinal)")
         .drop("number", "ordinal", "tangled", "study_order")
     )
+    # Later lookups then run in even tasks of their own, rather than beside the sorts of the largest participant.
+    return deal_if_large(numbered, ["chunk"], n_rows)
 
 
 def list_trials(index: DataFrame) -> DataFrame:

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gazeframe.design import GATES
+from gazeframe.operators import tracker
 from gazeframe.operators.copies import each_once
 from gazeframe.operators.groups import BROADCAST_BYTES_SETTING, MAX_GROUP_ROWS_SETTING, TASK_ROWS_SETTING, lookup_join
 from gazeframe.plans.catalog import QUERIES
 from gazeframe.plans.growth import Growth, model_growth
 from gazeframe.plans.looking import BinnedLooking
 from gazeframe.sources.store import TableStore
-from tests.support import assert_same_table, frame, keyed, run_queries, settings, tuples
+from tests.support import assert_same_table, frame, keyed, raw_rows, run_queries, settings, tuples
 
 # Makes the smallest sample study too large for broadcasts and for the session's own partitions.
 CROWDED = {TASK_ROWS_SETTING: "1000", BROADCAST_BYTES_SETTING: "-1", "spark.sql.shuffle.partitions": "1"}
@@ -73,6 +74,18 @@ def binned_looking(spark, study_id):
     return BinnedLooking.from_samples(samples, samples.selectExpr("site", "study_id", *covariates).distinct())
 
 
+def alternating_pieces(spark, study_id, step):
+    """The pieces of a log of 600 samples that lie ``step`` positions apart and show two videos in turn."""
+    log = spark.range(600).selectExpr(
+        f"id * {step} AS sample_seq",
+        f"concat('Study_', {study_id}, '_E1') AS recording_name",
+        "IF(id % 2 = 0, 'Otter_EngSingle_L.wmv', 'Heron_EngMixed_R.wmv') AS media_name",
+        "id AS recording_timestamp",
+        "string(NULL) AS studio_event",
+    )
+    return tracker.cut_pieces(log, raw_rows(spark, "media_fixes", []))
+
+
 class Run(NamedTuple):
     result: pa.Table
     plans: str
@@ -211,3 +224,12 @@ def test_a_semi_join_for_many_rows_is_spread_and_neither_adds_nor_merges_rows(sp
         assert plan_text(kept).index("Join") < plan_text(kept).index("Exchange")
         assert largest_task(kept) < 2000
         assert_same_table(kept, rows.join(lookup, "who", "left_semi"))
+
+
+def test_trials_are_numbered_in_as_many_tasks_as_their_pieces_call_for(spark):
+    roster = spark.range(60).selectExpr("string(id) AS study_id")
+    with settings(spark, CROWDED):
+        index = tracker.index_trials(alternating_pieces(spark, "id div 10", 256), roster)
+        assert largest_task(index) < 200
+        found = tuples(index, "trial_start", "trial_number", "trial_number_type")
+    assert found == [(k, k % 10 + 1, k % 10 // 2 + 1) for k in range(600)]
