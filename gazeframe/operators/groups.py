@@ -184,23 +184,27 @@ def lookup_join(
 
 
 def attach_group_stats(
-    df: DataFrame, keys: Sequence[str], /, salt_by: str | None = None, **aggregates: str
+    df: DataFrame, keys: Sequence[str], /, salt_by: str | None = None, sized_for: int = 0, **aggregates: str
 ) -> DataFrame:
     """Repeat aggregates of a group on all its rows; each is a single SQL aggregate call.
 
-    With ``salt_by`` the aggregates are combined map-side and joined back as in ``lookup_join``.
+    With ``salt_by`` the aggregates are combined map-side and joined back as in ``lookup_join``, in as many
+    tasks as ``sized_for`` rows call for.
     """
     if salt_by is None:
         return derive(df, **{name: f"{call} {over(keys)}" for name, call in aggregates.items()})
     # Structs compare field by field with NULL equal to NULL, as window partitions do.
     rows = derive(materialize(df), _group=f"struct({identifiers(keys)})")
     stats = summarize(rows, ["_group"], **aggregates)
-    return lookup_join(rows, stats, ["_group"], "left", salt_by).drop("_group")
+    return lookup_join(rows, stats, ["_group"], "left", salt_by, sized_for).drop("_group")
 
 
-def _cut_into_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _cut_into_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int = 0) -> DataFrame:
     """Number ranges of similar size in sort order. Storing them fixes the cuts for all readers."""
-    return materialize(derive(df.repartitionByRange(*keys, *order), _block="spark_partition_id()"))
+    spark = df.sparkSession
+    n_blocks = [tasks_for(spark, n_rows)] if outgrows_session(spark, n_rows) else []
+    blocks = materialize(derive(df.repartitionByRange(*n_blocks, *keys, *order), _block="spark_partition_id()"))
+    return deal_if_large(blocks, [*keys, "_block"], n_rows)
 
 
 def _add_carry(counted: DataFrame, blocks: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
@@ -236,15 +240,19 @@ def run_id(
     values: Sequence[str],
     out: str,
     split: bool = False,
+    n_rows: int = 0,
 ) -> DataFrame:
-    """Number each group's runs of equal ``values`` from 1: A, A, B, A gives 1, 1, 2, 3."""
+    """Number each group's runs of equal ``values`` from 1: A, A, B, A gives 1, 1, 2, 3.
+
+    With ``split``, the table is cut into as many blocks as ``n_rows`` call for.
+    """
     label = f"struct({identifiers(values)})"
     if not split and list(values) == list(order[: len(values)]):
         return derive(df, **{out: f"bigint(dense_rank() {over(keys, values)})"})
     if not split:
         flagged = derive(df, _starts=f"int(NOT {label} <=> lag({label}) {over(keys, order)})")
         return running_total(flagged, keys, order, out, "_starts").drop("_starts")
-    counted = run_id(_cut_into_blocks(df, keys, order), [*keys, "_block"], order, values, out)
+    counted = run_id(_cut_into_blocks(df, keys, order, n_rows), [*keys, "_block"], order, values, out)
     in_turn = over(keys, ["_block"])
     blocks = summarize(
         counted,

@@ -197,13 +197,14 @@ def index_trials(pieces: Measured, roster: DataFrame) -> DataFrame:
     of_type, n_rows = ["study_id", "trial_type"], pieces.n_rows * _PIECE_WEIGHT
     numbered = (
         lookup_join(pieces.df, roster, ["study_id"], "inner", salt_by, n_rows)
-        .transform(run_id, ["study_id"], ["first_seq"], _SHOWING, "number", split)
+        .transform(run_id, ["study_id"], ["first_seq"], _SHOWING, "number", split, n_rows)
         .where("n_samples > 0")
-        .transform(run_id, of_type, ["number", "first_seq"], ["number"], "ordinal", split)
+        .transform(run_id, of_type, ["number", "first_seq"], ["number"], "ordinal", split, n_rows)
         .transform(
             attach_group_stats,
             [*of_type, "number"],
             salt_by,
+            n_rows,
             trial_start="min(first_ms)",
             trial_size="sum(n_samples)",
             trial_id="min(first_seq)",

@@ -118,6 +118,20 @@ def crowded(spark, tiny_study):
     return run
 
 
+@pytest.fixture
+def largest_writes(spark, monkeypatch):
+    """For each table that is stored, the most rows that one task wrote."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        write(writer, path, **options)
+        files = Counter(spark.read.parquet(path).select(F.input_file_name()).collect())
+        sizes.append(max(files.values(), default=0))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return sizes
+
+
 @pytest.fixture(scope="module")
 def uncrowded(spark, tiny_study):
     return run_queries(spark, tiny_study, ANALYSES)
@@ -233,3 +247,13 @@ def test_trials_are_numbered_in_as_many_tasks_as_their_pieces_call_for(spark):
         assert largest_task(index) < 200
         found = tuples(index, "trial_start", "trial_number", "trial_number_type")
     assert found == [(k, k % 10 + 1, k % 10 // 2 + 1) for k in range(600)]
+
+
+def test_a_huge_participants_trials_are_numbered_in_sized_blocks(spark, largest_writes):
+    with settings(spark, {**CROWDED, MAX_GROUP_ROWS_SETTING: "100"}):
+        pieces = alternating_pieces(spark, "'S1'", 256 * 64)
+        largest_writes.clear()
+        index = tracker.index_trials(pieces, frame(spark, "study_id string", ("S1",)))
+        assert max(*largest_writes, largest_task(index)) < 300
+        found = tuples(index, "trial_start", "trial_number", "trial_number_type")
+    assert found == [(k, k + 1, k // 2 + 1) for k in range(600)]
