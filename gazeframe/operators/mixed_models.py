@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazeframe.functions.quoting import identifier, identifiers, literal
-from gazeframe.operators.groups import lookup_join
+from gazeframe.operators.groups import lookup_join, sized_join
 from gazeframe.operators.likelihood import (
     Likelihood,
     NoMaximumError,
@@ -169,7 +169,8 @@ class MixedModelFitter:
 
     ``participants`` has one row per ``keys`` with the covariates; every other column of a model
     comes from ``observations``. An observation with NULL in the outcome or in such a column of any
-    of the ``models`` is left out of them all.
+    of the ``models`` is left out of them all. Given the observations' number ``n_rows``, their sums
+    meet the covariates in as many tasks as that calls for.
     """
 
     def __init__(
@@ -179,6 +180,7 @@ class MixedModelFitter:
         keys: Sequence[str],
         outcome: str,
         models: Sequence[MixedModel],
+        n_rows: int = 0,
     ) -> None:
         columns = frozenset().union(*(model.columns for model in models))
         covariates = tuple(sorted(columns.intersection(participants.columns)))
@@ -192,7 +194,7 @@ class MixedModelFitter:
         complete = observations.dropna(subset=sorted({c for part in parts for c in part}))
         products = summarize(complete, keys, n_obs="count(*)", products=f"array({', '.join(sums)})")
         self._table = materialize(
-            products.join(participants, self._keys).selectExpr(
+            sized_join(products, participants, keys, "inner", n_rows).selectExpr(
                 *keys,
                 "n_obs",
                 "products",

@@ -109,7 +109,7 @@ class Growth:
         steps = [name for name in named if with_parents and name in models.STEPS]
         parents = {name: models.parent_on_same_rows(name) for name in steps}
         wanted = [*named.values(), *parents.values()]
-        fitter = MixedModelFitter(self.observations, self.participants, PARTICIPANT, "prop", wanted)
+        fitter = MixedModelFitter(self.observations, self.participants, PARTICIPANT, "prop", wanted, self.n_bins)
         fitted = fitter.fit(wanted)
         fits = {name: fitted[model] for name, model in named.items()}
         for name, fit in fits.items():

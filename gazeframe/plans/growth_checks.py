@@ -60,7 +60,7 @@ def fit_imputations(
     wanted = [model for family in variants.values() for model in family]
     # The rows are stored by imputation, so combining them map-side would bring every participant into every task.
     roster = summarize(deal(completed, PARTICIPANT, completed.count()), PARTICIPANT, **copies)
-    fits = MixedModelFitter(growth.observations, roster, PARTICIPANT, "prop", wanted).fit(wanted)
+    fits = MixedModelFitter(growth.observations, roster, PARTICIPANT, "prop", wanted, growth.n_bins).fit(wanted)
     return {name: [fits[model] for model in family] for name, family in variants.items()}
 
 

@@ -16,6 +16,7 @@ from gazeframe.operators.copies import each_once
 from gazeframe.operators.groups import BROADCAST_BYTES_SETTING, MAX_GROUP_ROWS_SETTING, TASK_ROWS_SETTING, lookup_join
 from gazeframe.plans.catalog import QUERIES
 from gazeframe.plans.growth import Growth, model_growth
+from gazeframe.plans.growth_models import PUBLISHED
 from gazeframe.plans.looking import BinnedLooking
 from gazeframe.sources.store import TableStore
 from tests.support import assert_same_table, frame, keyed, raw_rows, run_queries, settings, tuples
@@ -257,3 +258,11 @@ def test_a_huge_participants_trials_are_numbered_in_sized_blocks(spark, largest_
         assert max(*largest_writes, largest_task(index)) < 300
         found = tuples(index, "trial_start", "trial_number", "trial_number_type")
     assert found == [(k, k + 1, k // 2 + 1) for k in range(600)]
+
+
+def test_the_sums_of_participants_meet_their_covariates_in_sized_tasks(spark, largest_writes):
+    with settings(spark, CROWDED):
+        growth = Growth.from_looking(binned_looking(spark, "trial_number div 512"))
+        rows = growth.fit({"base": PUBLISHED["base"]}).fits["base"].rows
+    assert (rows.n_obs, rows.n_participants) == (4000, 50)
+    assert largest_writes[-1] < 25
