@@ -179,7 +179,7 @@ def lookup_join(
     if salt_by is None:
         return sized_join(rows, lookup, keys, how, n_rows)
     salted = derive(rows, _slot=f"coalesce(pmod({salt_by} div {_SLOT_WIDTH}, {_SLOTS}), 0)")
-    copies = salted.select(*keys, "_slot").distinct().join(lookup, list(keys))
+    copies = sized_join(salted.select(*keys, "_slot").distinct(), lookup, keys, "inner", n_rows)
     return sized_join(salted, copies, [*keys, "_slot"], how, n_rows).drop("_slot")
 
 

@@ -266,3 +266,12 @@ def test_the_sums_of_participants_meet_their_covariates_in_sized_tasks(spark, la
         rows = growth.fit({"base": PUBLISHED["base"]}).fits["base"].rows
     assert (rows.n_obs, rows.n_participants) == (4000, 50)
     assert largest_writes[-1] < 25
+
+
+def test_a_salted_lookup_for_many_rows_never_gives_a_task_the_whole_lookup_table(spark):
+    rows = spark.range(4000).selectExpr("id % 100 AS who", "id")
+    lookup = spark.range(90).selectExpr("id AS who", "id AS effect")
+    with settings(spark, {**CROWDED, BROADCAST_BYTES_SETTING: "10m"}):
+        joined = lookup_join(rows, lookup, ["who"], "left", "id", n_rows=4000)
+        assert "Broadcast" not in plan_text(joined)
+        assert_same_table(joined, rows.join(lookup, "who", "left"))
