@@ -275,3 +275,11 @@ def test_a_salted_lookup_for_many_rows_never_gives_a_task_the_whole_lookup_table
         joined = lookup_join(rows, lookup, ["who"], "left", "id", n_rows=4000)
         assert "Broadcast" not in plan_text(joined)
         assert_same_table(joined, rows.join(lookup, "who", "left"))
+
+
+def test_no_task_of_a_model_ladder_stores_all_bins_of_a_huge_participant(spark, largest_writes):
+    with settings(spark, {**CROWDED, MAX_GROUP_ROWS_SETTING: "1000"}):
+        growth = Growth.from_looking(binned_looking(spark, "greatest(trial_number div 512, 39)"))
+        rows = growth.fit(PUBLISHED, with_parents=True).fits["base"].rows
+    assert (rows.n_obs, rows.n_participants) == (4000, 11)
+    assert max(largest_writes) < 2000
